@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from boxsieve.functions.masks import WORD_BITS
 
@@ -32,6 +33,23 @@ def as_values(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.where(np.isinf(values), np.nan, values)
 
 
+def as_matrix(arrays: pa.Array | pa.ChunkedArray, places: np.ndarray) -> np.ndarray:
+    """Pick ``places`` from each array, as a (arrays, places) matrix. Absent elements are NaN."""
+    lengths = pc.list_value_length(arrays).fill_null(0).to_numpy()[:, None]
+    flat = as_values(pc.list_flatten(arrays))
+    if (lengths == len(places)).all() and (places == np.arange(len(places))).all():
+        return flat.reshape(len(lengths), len(places))
+    starts = np.cumsum(lengths, axis=0) - lengths
+    present = (places >= 0) & (places < lengths)
+    return np.append(flat, np.nan)[np.where(present, starts + places, -1)]
+
+
+def by_feature(arrays: pa.Array | pa.ChunkedArray, places: dict[int, int]) -> dict[int, np.ndarray]:
+    """Turn one array per object into one column per feature, given each feature's place."""
+    matrix = as_matrix(arrays, np.array(list(places.values()), np.int64))
+    return dict(zip(places, np.ascontiguousarray(matrix.T)))
+
+
 def merge_ranges(
     shape: int | tuple[int, ...],
     places: np.ndarray | tuple[np.ndarray, ...],
@@ -78,7 +96,9 @@ def squared_gaps(values: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """Square the differences of two broadcastable arrays; 0 where either side is missing."""
     with np.errstate(over="ignore"):
         gaps = values - centers
-        return np.fmax(np.square(gaps, out=gaps), 0.0, out=gaps)
+        gaps *= gaps
+    np.copyto(gaps, 0.0, where=np.isnan(gaps))
+    return gaps
 
 
 def own_membership(distances: np.ndarray, own: np.ndarray) -> np.ndarray:
@@ -87,7 +107,8 @@ def own_membership(distances: np.ndarray, own: np.ndarray) -> np.ndarray:
     Classes at distance zero share the whole weight equally.
     """
     with np.errstate(invalid="ignore"):
-        weights = np.fmin(distances.min(axis=0) / distances, 1.0)
+        weights = distances.min(axis=0) / distances
+    np.copyto(weights, 1.0, where=np.isnan(weights))
     return weights[own, np.arange(len(own))] / weights.sum(axis=0)
 
 
@@ -125,7 +146,7 @@ class Block:
 
     def ambiguous(self, features: Collection[int]) -> np.ndarray:
         """Flag the objects that fit some class besides their own."""
-        return self.rivals(features).any(axis=0)
+        return np.bitwise_or.reduce(self.rivals(features), axis=0) != 0
 
     def rivals(self, features: Collection[int]) -> np.ndarray:
         """Return the other classes that each object fits, as a (words, objects) matrix."""
@@ -137,6 +158,10 @@ class Block:
             rivals &= self._masks[feature]
         return rivals
 
+    def row(self, place: int) -> list[float]:
+        """Return one object as its class rank followed by its values."""
+        return [float(column[place]) for column in (self._own, *self._values.values())]
+
     def _boundary_weight(self, features: list[int]) -> float:
         boundary = np.flatnonzero(self.ambiguous(features))
         step = max(1, DISTANCE_CHUNK // max(1, self._n_classes))

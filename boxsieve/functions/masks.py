@@ -5,7 +5,7 @@ The class of rank ``c`` is bit ``c % 64`` of word ``c // 64``, so any number of
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 WORD_BITS = 64
@@ -33,11 +33,14 @@ class MaskLayout:
 
     def intersection(self, *masks: str) -> str:
         """The classes common to ``masks``. A null mask rules out no class."""
-        return array_of(self._common_words(masks))
+        return array_of(
+            " & ".join([self.full_word(word), *(f"nvl({mask}[{word}], -1L)" for mask in masks)])
+            for word in self.words
+        )
 
-    def size(self, *masks: str) -> str:
-        """The number of classes common to ``masks``."""
-        counts = (f"bit_count({word})" for word in self._common_words(masks))
+    def size(self, mask: str) -> str:
+        """The number of classes in ``mask``."""
+        counts = (f"bit_count({mask}[{word}])" for word in self.words)
         return f"bigint({' + '.join(counts)})"
 
     def holds(self, mask: str, class_index: str) -> str:
@@ -50,12 +53,6 @@ class MaskLayout:
         digits = (f"reverse(lpad(bin({mask}[{word}]), {WORD_BITS}, '0'))" for word in self.words)
         return f"substring(concat({', '.join(digits)}), 1, {self.n_classes})"
 
-    def _common_words(self, masks: Sequence[str]) -> list[str]:
-        return [
-            " & ".join([self.full_word(word), *(f"nvl({mask}[{word}], -1L)" for mask in masks)])
-            for word in self.words
-        ]
-
 
 def array_of(elements: Iterable[str]) -> str:
     return f"array({', '.join(elements)})"

@@ -10,16 +10,10 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxsieve.frames import broadcast_if_small, collect_bounded, local_frame, union_all
-from boxsieve.functions.masks import array_of
-from boxsieve.operators.masks import (
-    hypercuboid_masks,
-    masks_per_object,
-    masks_per_set,
-    sets_per_aggregate,
-    subset_masks,
-)
-from boxsieve.sources.dataset import OBJECT_KEY, Dataset
+from boxsieve.frames import broadcast_if_small, local_frame
+from boxsieve.operators.masks import hypercuboid_masks, masks_per_set, subset_masks
+from boxsieve.operators.table import DecisionTable
+from boxsieve.sources.dataset import Dataset
 
 Subsets = Mapping[str, frozenset[int]]
 
@@ -39,32 +33,28 @@ def feature_relevance(data: Dataset) -> DataFrame:
 
 def subset_dependency(data: Dataset, subsets: Subsets) -> DataFrame:
     """Score each subset: subset_name, n_positive, dependency."""
-    counts = broadcast_if_small(_count_positive(data, list(subsets.values())), len(subsets))
-    named = _numbered(data, subsets).join(counts, "set_no", "left")
-    return named.selectExpr(
-        "subset_name",
-        "nvl(n_positive, 0) AS n_positive",
-        f"{data.classes.share('nvl(n_positive, 0)')} AS dependency",
+    positive = masks_per_set(data, list(subsets.values())).where("n_classes = 1")
+    counts = broadcast_if_small(positive.groupBy("set_no").count(), 2 * len(subsets))
+    return (
+        _numbered(data, subsets)
+        .join(counts, "set_no", "left")
+        .selectExpr(
+            "subset_name",
+            "nvl(count, 0) AS n_positive",
+            f"{data.classes.share('n_positive')} AS dependency",
+        )
     )
 
 
 def feature_significance(data: Dataset, subsets: Subsets) -> DataFrame:
     """What each subset loses without each member: subset_name, feature_id, n_lost, significance."""
-    numbers: dict[frozenset[int], int] = {}
-    terms = [
-        (name, feature, numbers.setdefault(measured, len(numbers)), sign)
-        for name, members in subsets.items()
-        for feature in members
-        for measured, sign in ((members, 1), (members - {feature}, -1))
-    ]
-    counts = broadcast_if_small(_count_positive(data, list(numbers)), len(numbers))
-    return (
-        local_frame(data.spark, terms, "subset_name string, feature_id bigint, set_no int, sign int")
-        .join(counts, "set_no", "left")
-        .groupBy("subset_name", "feature_id")
-        .agg(F.expr("nvl(sum(sign * n_positive), 0) AS n_lost"))
-        .selectExpr("*", f"{data.classes.share('n_lost')} AS significance")
-    )
+    omissions = [(name, feature) for name in subsets for feature in sorted(subsets[name])]
+    with DecisionTable(data) as table:
+        counts = table.count(each for name, f in omissions for each in (subsets[name], subsets[name] - {f}))
+        losses = [counts[subsets[name]] - counts[subsets[name] - {f}] for name, f in omissions]
+        rows = [(*left_out, lost, table.share(lost)) for left_out, lost in zip(omissions, losses)]
+    schema = "subset_name string, feature_id bigint, n_lost bigint, significance double"
+    return local_frame(data.spark, rows, schema)
 
 
 def candidate_gain(data: Dataset, subsets: Subsets) -> DataFrame:
@@ -72,49 +62,17 @@ def candidate_gain(data: Dataset, subsets: Subsets) -> DataFrame:
 
     Returns subset_name, feature_id, dependency (of both together), n_gained and gain.
     """
-    sets, features = list(subsets.values()), data.feature_ids
-    n_sets = max(1, min(len(sets), sets_per_aggregate(data) // 2))
-    n_features = sets_per_aggregate(data) - n_sets
-    counts = union_all(
-        _count_gains(data, sets, range(len(sets))[s : s + n_sets], features[f : f + n_features])
-        for s in range(0, max(len(sets), 1), n_sets)
-        for f in range(0, max(len(features), 1), n_features)
-    )
-    return (
-        counts.join(_joinable(data, subsets), "set_no")
-        .where("n_values > 0 AND NOT array_contains(members, feature_id)")
-        .selectExpr(
-            "subset_name",
-            "feature_id",
-            f"{data.classes.share('n_after')} AS dependency",
-            "n_after - n_before AS n_gained",
-            f"{data.classes.share('n_gained')} AS gain",
-        )
-    )
-
-
-def _count_gains(
-    data: Dataset, sets: Sequence[Collection[int]], numbers: range, candidates: Sequence[int]
-) -> DataFrame:
-    """Count positive objects on the numbered sets, before and after each candidate joins them."""
-    layout = data.classes.layout
-    bases = [sets[number] for number in numbers]
-    singles = f"slice(masks, {len(bases) + 1}, {len(candidates)})"
-    ids = f"cast({array_of(map(str, candidates))} AS ARRAY<BIGINT>)"
-    return (
-        masks_per_object(data, bases + [{feature} for feature in candidates])
-        .selectExpr(
-            f"{singles} AS singles", f"posexplode(slice(masks, 1, {len(bases)})) AS (nth_set, base)"
-        )
-        .selectExpr("nth_set", "base", "posexplode(singles) AS (nth_candidate, single)")
-        .groupBy("nth_set", "nth_candidate")
-        .agg(
-            F.expr("count(single[0]) AS n_values"),
-            F.expr(f"count_if({layout.size('base')} = 1) AS n_before"),
-            F.expr(f"count_if({layout.size('base', 'single')} = 1) AS n_after"),
-        )
-        .selectExpr("*", f"nth_set + {numbers.start} AS set_no", f"{ids}[nth_candidate] AS feature_id")
-    )
+    rows = []
+    with DecisionTable(data) as table:
+        for features in table.features_with_values(beside=set().union(*subsets.values())):
+            proposals = _outsiders(subsets, features)
+            counts = table.count([*subsets.values(), *(subsets[name] | {f} for name, f in proposals)])
+            for name, feature in proposals:
+                n_after = counts[subsets[name] | {feature}]
+                n_gained = n_after - counts[subsets[name]]
+                rows.append((name, feature, table.share(n_after), n_gained, table.share(n_gained)))
+    schema = "subset_name string, feature_id bigint, dependency double, n_gained bigint, gain double"
+    return local_frame(data.spark, rows, schema)
 
 
 def relevance_filter(data: Dataset, subsets: Subsets) -> DataFrame:
@@ -123,26 +81,21 @@ def relevance_filter(data: Dataset, subsets: Subsets) -> DataFrame:
     The threshold is the subset's dependency divided by its number of members. Returns subset_name,
     feature_id, relevance and threshold.
     """
-    features = dict(enumerate(data.feature_ids, start=len(subsets)))
-    sets = [*subsets.values(), *({feature} for feature in features.values())]
-    counts = _count_positive(data, sets).where(f"set_no < {len(subsets)} OR has_values")
-    shares = counts.selectExpr("set_no", data.classes.share("n_positive"))
-    share = dict(collect_bounded(shares, "subsets and features"))
-
-    candidates = [(features[number], share[number]) for number in features if number in share]
-    thresholds = [
-        share.get(number, 0.0) / max(len(members), 1)
-        for number, members in enumerate(subsets.values())
-    ]
-    gates = f"cast({array_of(f'{threshold!r}D' for threshold in thresholds)} AS ARRAY<DOUBLE>)"
-    return (
-        local_frame(data.spark, candidates, "feature_id bigint, relevance double")
-        .selectExpr("*", f"posexplode({gates}) AS (set_no, threshold)")
-        .where("relevance > threshold")
-        .join(_joinable(data, subsets), "set_no")
-        .where("NOT array_contains(members, feature_id)")
-        .select("subset_name", "feature_id", "relevance", "threshold")
-    )
+    rows = []
+    with DecisionTable(data) as table:
+        for features in table.features_with_values(beside=set().union(*subsets.values())):
+            counts = table.count([*subsets.values(), *(frozenset([f]) for f in features)])
+            for name, feature in _outsiders(subsets, features):
+                relevance = table.share(counts[frozenset([feature])])
+                threshold = table.share(counts[subsets[name]]) / max(len(subsets[name]), 1)
+                if relevance > threshold:
+                    rows.append((name, feature, relevance, threshold))
+    schema = "subset_name string, feature_id bigint, relevance double, threshold double"
+    return local_frame(data.spark, rows, schema)
+
+
+def _outsiders(subsets: Subsets, features: Sequence[int]) -> list[tuple[str, int]]:
+    return [(name, f) for name, members in subsets.items() for f in features if f not in members]
 
 
 def class_approximations(data: Dataset, subsets: Subsets) -> DataFrame:
@@ -152,7 +105,7 @@ def class_approximations(data: Dataset, subsets: Subsets) -> DataFrame:
     """
     fitting = _count_per_fitting_class(data, masks_per_set(data, list(subsets.values())), "set_no")
     return (
-        fitting.join(_joinable(data, subsets), "set_no")
+        fitting.join(broadcast_if_small(_numbered(data, subsets), len(subsets)), "set_no")
         .join(data.classes.lookup, "class_index")
         .selectExpr(
             "subset_name",
@@ -194,19 +147,5 @@ def _count_per_fitting_class(data: Dataset, masks: DataFrame, key: str) -> DataF
     )
 
 
-def _count_positive(data: Dataset, sets: Sequence[Collection[int]]) -> DataFrame:
-    """Return set_no, n_positive and has_values; no rows if there are no objects."""
-    return (
-        masks_per_set(data, sets)
-        .groupBy("set_no")
-        .agg(F.expr("count_if(n_classes = 1) AS n_positive"), F.expr("any(has_value) AS has_values"))
-    )
-
-
 def _numbered(data: Dataset, subsets: Subsets) -> DataFrame:
-    rows = ((number, name, sorted(subsets[name])) for number, name in enumerate(subsets))
-    return local_frame(data.spark, rows, "set_no int, subset_name string, members array<bigint>")
-
-
-def _joinable(data: Dataset, subsets: Subsets) -> DataFrame:
-    return broadcast_if_small(_numbered(data, subsets), sum(map(len, subsets.values())))
+    return local_frame(data.spark, enumerate(subsets), "set_no int, subset_name string")

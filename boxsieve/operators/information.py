@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 
 from boxsieve.frames import local_frame
 from boxsieve.operators.dependency import Subsets
-from boxsieve.operators.table import DecisionTable, Question
+from boxsieve.operators.rehearsal import Question
+from boxsieve.operators.table import DecisionTable
 from boxsieve.sources.dataset import Dataset
 
 # Scores are sums of doubles in no fixed order, so those this close count as equal.
@@ -30,7 +31,7 @@ class SetScore(NamedTuple):
 def score_sets(table: DecisionTable, sets: Sequence[Collection[int]]) -> list[SetScore]:
     """Measure the dependency and the information of all sets in one pass."""
     measures = ("positives", "boundary_weights")
-    sums = table.answer([Question(0, name, frozenset(each)) for each in sets for name in measures])
+    sums = table.answer([Question(name, frozenset(each)) for each in sets for name in measures])
     n_objects = table.cohorts[0].n_objects
     return [
         SetScore(n_objects - int(n_positive), table.share(n_positive), table.share(weight))

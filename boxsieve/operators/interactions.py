@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxsieve.frames import local_frame, union_all
-from boxsieve.functions.values import value_column
+from boxsieve.functions.blocks import by_feature
 from boxsieve.operators.table import FEATURES_PER_LOAD, DecisionTable
 from boxsieve.sources.dataset import Dataset
 
@@ -53,11 +53,12 @@ def _count_pairs(table: DecisionTable, left: list[int], right: list[int]) -> Dat
     left, right = ([f for f in side if cohort.n_values[f]] for side in (left, right))
     features = sorted({*left, *right})
     pairs = [(a, b) for a in left for b in right if a < b]
+    frame, places = table.rows.packed(features, {cohort.column: F.col("label")})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(pairs), 2), np.int64)
         for rows in batches:
-            block = cohort.block(rows, features)
+            block = cohort.block(rows, by_feature(rows["values"], places))
             rivals = {f: block.rivals([f]) for f in features}
             undecided = {f: rivals[f].any(axis=0) for f in features}
             for place, (a, b) in enumerate(pairs):
@@ -68,8 +69,7 @@ def _count_pairs(table: DecisionTable, left: list[int], right: list[int]) -> Dat
         yield pa.record_batch(list(columns), ["feature_a", "feature_b", "positive", "joint_only"])
 
     return (
-        table.frame.selectExpr(cohort.column, *map(value_column, features))
-        .mapInArrow(count, "feature_a bigint, feature_b bigint, positive bigint, joint_only bigint")
+        frame.mapInArrow(count, "feature_a long, feature_b long, positive long, joint_only long")
         .groupBy("feature_a", "feature_b")
         .agg(F.expr("sum(positive) AS n_positive"), F.expr("sum(joint_only) AS n_joint_only"))
         .selectExpr("*", f"n_positive / {max(cohort.n_objects, 1)}D AS dependency")

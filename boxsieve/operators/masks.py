@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,8 @@ from boxsieve.functions.values import is_among
 from boxsieve.operators.statistics import class_intervals
 from boxsieve.sources.dataset import OBJECT_KEY, Classes, Dataset
 
-# Spark stops generating whole-stage code at 100 columns.
-MAX_MASK_WORDS = 96
+# A wider aggregate would generate a method that is too long for the JVM to compile.
+WORDS_PER_AGGREGATE = 32
 
 
 def hypercuboid_masks(data: Dataset, features: Collection[int] | None = None) -> DataFrame:
@@ -79,59 +79,44 @@ def _range_index(intervals: DataFrame, classes: Classes) -> DataFrame:
     )
 
 
-def masks_per_object(data: Dataset, sets: Sequence[Collection[int]]) -> DataFrame:
-    """One row per object: object_id, label and ``masks``, an array with its mask on each set.
+def masks_per_set(data: Dataset, sets: Sequence[Collection[int]]) -> DataFrame:
+    """One row per set and object: set_no, object_id, label, mask, n_classes.
 
-    A mask's words are null where the object has no value in the set. All sets share one
-    aggregate, which suits up to :func:`sets_per_aggregate` of them.
+    ``set_no`` is the set's place in ``sets``. An object without any value in it fits every class.
     """
+    size = max(1, WORDS_PER_AGGREGATE // len(data.classes.layout.words))
+    numbered = list(enumerate(sets))
+    if not numbered:
+        return _intersect(data, {0: ()}).where("false")
+    parts = (dict(numbered[first : first + size]) for first in range(0, len(sets), size))
+    return union_all(_intersect(data, part) for part in parts)
+
+
+def _intersect(data: Dataset, sets: Mapping[int, Collection[int]]) -> DataFrame:
+    """Intersect each object's masks over several sets in one aggregate, with a column per word."""
     layout = data.classes.layout
-    if not sets:
-        return data.objects.selectExpr("*", "cast(array() AS ARRAY<ARRAY<BIGINT>>) AS masks")
     words = (
-        F.expr(
-            f"bit_and(mask[{word}]) FILTER (WHERE {is_among('feature_id', members)})"
-            f" AS set_{number}_{word}"
-        )
-        for number, members in enumerate(sets)
+        f"bit_and(mask[{word}]) FILTER (WHERE {is_among('feature_id', members)}) AS s{number}_{word}"
+        for number, members in sets.items()
         for word in layout.words
     )
-    measured = hypercuboid_masks(data, set().union(*sets)).groupBy(OBJECT_KEY).agg(*words)
-    masks = array_of(
-        array_of(f"set_{number}_{word}" for word in layout.words) for number in range(len(sets))
-    )
-    everyone = data.objects.join(measured, OBJECT_KEY, "left")
-    return everyone.selectExpr(*OBJECT_KEY, f"{masks} AS masks")
-
-
-def sets_per_aggregate(data: Dataset) -> int:
-    return max(2, MAX_MASK_WORDS // len(data.classes.layout.words))
+    single = hypercuboid_masks(data, set().union(*sets.values()))
+    measured = single.groupBy(OBJECT_KEY).agg(*map(F.expr, words))
 
+    def entry(number: int) -> str:
+        mask = array_of(f"nvl(s{number}_{word}, {layout.full_word(word)})" for word in layout.words)
+        return f"struct({number} AS set_no, {mask} AS mask)"
 
-def masks_per_set(data: Dataset, sets: Sequence[Collection[int]]) -> DataFrame:
-    """One row per set and object: set_no, object_id, label, has_value, mask, n_classes.
-
-    ``set_no`` is the set's place in ``sets``. An object without any value in it fits every class.
-    """
-    layout = data.classes.layout
-    size = sets_per_aggregate(data)
-    return union_all(
-        masks_per_object(data, sets[first : first + size])
-        .selectExpr(*OBJECT_KEY, "posexplode(masks) AS (place, words)")
-        .selectExpr(
-            f"place + {first} AS set_no",
-            *OBJECT_KEY,
-            "words[0] IS NOT NULL AS has_value",
-            f"{layout.intersection('words')} AS mask",
-            f"{layout.size('words')} AS n_classes",
-        )
-        for first in range(0, max(len(sets), 1), size)
+    return (
+        data.objects.join(measured, OBJECT_KEY, "left")
+        .selectExpr(*OBJECT_KEY, f"inline({array_of(map(entry, sets))})")
+        .selectExpr("set_no", *OBJECT_KEY, "mask", f"{layout.size('mask')} AS n_classes")
     )
 
 
 def subset_masks(data: Dataset, features: Collection[int]) -> DataFrame:
     """The classes each object fits on one set: object_id, label, mask, n_classes."""
-    return masks_per_set(data, [features]).drop("set_no", "has_value")
+    return masks_per_set(data, [features]).drop("set_no")
 
 
 def positive_region(data: Dataset, features: Collection[int]) -> DataFrame:

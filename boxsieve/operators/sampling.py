@@ -99,7 +99,8 @@ class _SampledTable(DecisionTable):
         super().__init__(data)
         self._size = size
 
-    def _summarise(self, features: list[int]) -> None:
-        super()._summarise(features)
-        self.frame = self.frame.join(uniform_sample(self.frame.select(OBJECT_KEY), self._size), OBJECT_KEY)
+    def _summarise(self) -> None:
+        super()._summarise()
+        sample = uniform_sample(self.rows.objects, self._size)
+        self.rows = self.rows.with_rows(self.rows.frame.join(sample, OBJECT_KEY))
         self.cohorts = [c._replace(n_objects=min(c.n_objects, self._size)) for c in self.cohorts]

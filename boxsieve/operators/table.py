@@ -1,32 +1,26 @@
-"""The working table of the iterative jobs: one row per object, measured many sets at a time.
-
-A search over feature sets asks one question after another, each depending on the last answer.
-Giving every question its own Spark job would scan the objects hundreds of times. Instead the search
-is first rehearsed on a small pilot sample, which shows the questions it is likely to ask, and one
-pass over all objects answers them together. Then the search is run again on those answers. If it
-strays to a question that is still open, it is rehearsed from there and another pass follows.
-
-Only a run that used nothing but exact answers counts. So the pilot decides how many passes there
-are, and never what the result is.
-"""
+"""The working table of the iterative jobs: one row per object, measured many sets at a time."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from boxsieve.frames import arrow_bounded, collect_bounded
-from boxsieve.functions.blocks import Block, Ranges, as_values, merge_ranges
-from boxsieve.functions.masks import array_of
-from boxsieve.functions.values import value_column
+from boxsieve.frames import arrow_bounded, concurrently, session_setting
+from boxsieve.functions.blocks import Block, by_feature
+from boxsieve.operators.cohorts import Cohort, summarise
+from boxsieve.operators.rehearsal import Agenda, Pilot, Question, Rehearsal, Search
 from boxsieve.sources.dataset import Dataset
+from boxsieve.sources.wide import WideDataset
 from boxsieve.storage import Scratch, spread_out
 
 log = logging.getLogger(__name__)
@@ -35,34 +29,14 @@ T = TypeVar("T")
 
 FEATURES_PER_LOAD = 256
 COHORTS_PER_TABLE = 16
-QUESTIONS_PER_PASS = 20_000
 PILOT_OBJECTS = 4096
+# For this many of the pilot's ties, a pass brings back this many objects that break them.
+TIES_PER_PASS = 1024
+EXAMPLES_PER_TIE = 16
 
-
-class Question(NamedTuple):
-    """A sum over one cohort's objects; ``measure`` names the method of ``Block`` that gives it."""
-
-    cohort: int
-    measure: str
-    features: frozenset[int]
-
-
-class Cohort(NamedTuple):
-    """The classes of some of the table's objects, with their statistics on the loaded features."""
-
-    column: str
-    labels: pa.Array
-    n_objects: int
-    ranges: dict[int, Ranges]
-    n_values: dict[int, int]
-    variance: dict[int, float]
-
-    def block(self, rows: pa.RecordBatch | pa.Table, features: Iterable[int]) -> Block:
-        """Pick this cohort's objects from some rows of the table."""
-        own = pc.index_in(rows[self.column], self.labels).fill_null(-1).to_numpy()
-        members = np.flatnonzero(own >= 0)
-        values = {f: as_values(rows[value_column(f)])[members] for f in features}
-        return Block(own[members], len(self.labels), values, self.ranges)
+# The JVM never compiles a longer method, and wide rows easily lead to one. With this limit, Spark
+# splits the generated code instead.
+_METHOD_SIZE_LIMIT = ("spark.sql.codegen.hugeMethodLimit", "8000")
 
 
 class DecisionTable:
@@ -81,228 +55,225 @@ class DecisionTable:
     ):
         self.data = data
         self.features_per_load = features_per_load
-        #: The loaded features, and the rows that hold them as ``Dataset.wide`` gives them.
+        #: The loaded features, the rows that hold them, and their statistics.
         self.features: frozenset[int] = frozenset()
-        self.frame: DataFrame | None = None
+        self.rows: WideDataset | None = None
         self.cohorts: list[Cohort] = []
         self.n_passes = 0
         classes = [F.col("label")] if cohorts is None else cohorts
         self._class_columns = {f"class_{number}": each for number, each in enumerate(classes)}
+        self._answers: list[dict[Question, float]] = [{} for _ in classes]
         self._pilot_objects = pilot_objects
-        self._pilots: list[Block] = []
-        self._n_rows = 0
-        self._answers: dict[Question, float] = {}
         self._scratch = Scratch(data.spark)
+        self._cleanup = ExitStack()
 
     def __enter__(self) -> DecisionTable:
+        self._cleanup.enter_context(self._scratch)
+        self._cleanup.enter_context(session_setting(self.data.spark, *_METHOD_SIZE_LIMIT))
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._scratch.clear()
+        self._cleanup.close()
 
     def load(self, features: Collection[int]) -> DecisionTable:
-        """Bring ``features`` into the table, with their class statistics, unless they are there."""
-        if self.frame is not None and self.features.issuperset(features):
-            return self
-        self._scratch.clear()
-        frame = self.data.wide(features)
-        spread = frame if self.data.wide_is_costly else spread_out(frame)
-        if self.data.wide_is_costly or spread is not frame:
-            frame = self._scratch.write(spread)
-        self.features = frozenset(features)
-        self.frame = frame.withColumns(self._class_columns)
-        self._pilots = []
-        self._summarise(sorted(self.features))
+        """Bring ``features`` into the table, with their statistics, unless they are there."""
+        if self._load_rows(features):
+            self._summarise()
         return self
 
-    def features_with_values(self) -> Iterator[list[int]]:
-        """Load all features, a batch at a time, and yield those of each that have any value."""
-        features = self.data.feature_ids
-        for batch in self._loaded_batches(features, lambda feature: [feature]):
-            yield [feature for feature in batch if self.cohorts[0].n_values[feature]]
+    def features_with_values(self, beside: Collection[int] = ()) -> Iterator[list[int]]:
+        """Load all features, a batch at a time, and yield those of each that have any value.
+
+        The features ``beside`` are loaded with every batch.
+        """
+        for batch, needed in self._batches(self.data.feature_ids, lambda feature: [feature]):
+            n_values = self.load(needed.union(beside)).cohorts[0].n_values
+            yield [feature for feature in batch if n_values[feature]]
 
     def share(self, count: float) -> float:
         """Return ``count`` as a share of the first cohort's objects; 0 if there are none."""
         return count / max(self.cohorts[0].n_objects, 1)
 
     def positives(self, *sets: Collection[int]) -> list[int]:
-        """Count the positive objects of the first cohort on each set."""
-        return [int(count) for count in self.answer(ask(0, "positives", sets))]
+        """Count the first cohort's positive objects on each set."""
+        counts = self.answer([Question("positives", frozenset(each)) for each in sets])
+        return [int(count) for count in counts]
+
+    def count(self, sets: Iterable[frozenset[int]]) -> dict[frozenset[int], int]:
+        """Like :meth:`positives`, as a lookup by set."""
+        distinct = list(dict.fromkeys(sets))
+        return dict(zip(distinct, self.positives(*distinct)))
 
     def answer(self, questions: Sequence[Question]) -> list[float]:
-        """Answer questions that are known beforehand, in one pass per load of features."""
-        unanswered = [question for question in questions if question not in self._answers]
-        for batch in self._loaded_batches(unanswered, lambda question: question.features):
-            self._measure(batch)
-        return [self._answers[question] for question in questions]
+        """Answer questions about the first cohort, in one pass per load of features."""
+        known = self._answers[0]
+        still_open = [question for question in questions if question not in known]
+        for batch, features in self._batches(still_open, lambda question: question.features):
+            agenda = Agenda()
+            agenda.questions.update(batch)
+            self.load(features)._run_pass({0: agenda})
+        return [known[question] for question in questions]
 
     def solve(self, searches: Sequence[Search]) -> list:
-        """Run searches side by side and return their results, as if every answer had been exact."""
+        """Run searches side by side and return their exact results. See ``rehearsal`` for how."""
         results = {}
-        numbered = list(enumerate(searches))
-        for unsolved in self._loaded_batches(numbered, lambda entry: entry[1].features):
+        for unsolved, features in self._batches(range(len(searches)), lambda n: searches[n].features):
+            pilots = self._load_with_pilots(features)
             while unsolved:
-                guessed = {}
-                for number, search in unsolved:
-                    measures = Rehearsal(self, search.cohort)
-                    results[number] = search.run(measures)
-                    guessed[number] = measures.guessed
-                self._measure([question for asked in guessed.values() for question in asked])
-                unsolved = [entry for entry in unsolved if guessed[entry[0]]]
+                agendas: dict[int, Agenda] = defaultdict(Agenda)
+                for number in list(unsolved):
+                    _, run, c = searches[number]
+                    measures = Rehearsal(self.cohorts[c], self._answers[c], pilots[c], agendas[c])
+                    results[number] = run(measures)
+                    if not measures.guessed:
+                        unsolved.remove(number)
+                for cohort, rare_objects in self._run_pass(agendas).items():
+                    pilots[cohort].add(rare_objects)
         return [results[number] for number in range(len(searches))]
 
-    def known(self, question: Question) -> float | None:
-        """Return the exact answer, if some pass has found it."""
-        return self._answers.get(question)
-
-    def guess(self, question: Question) -> float:
-        """Estimate an answer from the pilot sample."""
-        if not self._pilots:
-            fraction = min(1.0, self._pilot_objects / max(self._n_rows, 1))
-            sample = self._rows(range(len(self.cohorts)), self.features).sample(fraction, seed=0)
-            rows = arrow_bounded(sample, "pilot objects", 2 * self._pilot_objects + 1000)
-            self._pilots = [cohort.block(rows, self.features) for cohort in self.cohorts]
-        pilot = self._pilots[question.cohort]
-        (found,) = getattr(pilot, question.measure)(question.features)
-        return found / max(pilot.n_objects, 1) * self.cohorts[question.cohort].n_objects
-
-    def _loaded_batches(
+    def _batches(
         self, items: Sequence[T], features_of: Callable[[T], Collection[int]]
-    ) -> Iterator[list[T]]:
-        """Cut ``items`` into runs that need a limited number of features, and load each in turn."""
+    ) -> Iterator[tuple[list[T], set[int]]]:
+        """Cut ``items`` into at least one run, each with the limited set of features it needs."""
         batch: list[T] = []
         needed: set[int] = set()
         room = 0
         for item in items:
             features = features_of(item)
             if batch and len(needed.union(features)) > room:
-                self.load(needed)
-                yield batch
+                yield batch, needed
                 batch, needed = [], set()
             if not batch:
                 room = len(features) + self.features_per_load
             batch.append(item)
             needed.update(features)
-        self.load(needed)
-        yield batch
-
-    def _rows(self, cohorts: Iterable[int], features: Iterable[int]) -> DataFrame:
-        classes = [self.cohorts[number].column for number in cohorts]
-        return self.frame.selectExpr(*classes, *map(value_column, sorted(features)))
-
-    def _measure(self, questions: Sequence[Question]) -> None:
-        distinct = list(dict.fromkeys(questions))
-        for first in range(0, len(distinct), QUESTIONS_PER_PASS):
-            self._run_pass(distinct[first : first + QUESTIONS_PER_PASS])
-
-    def _run_pass(self, questions: list[Question]) -> None:
-        """Scan the needed columns once. Each task shuffles one partial sum per question."""
-        places: dict[int, list[int]] = {}
-        needed: dict[int, set[int]] = {}
-        for place, question in enumerate(questions):
-            places.setdefault(question.cohort, []).append(place)
-            needed.setdefault(question.cohort, set()).update(question.features)
-        cohorts = {number: self.cohorts[number] for number in needed}
-
-        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(len(questions))
-            for rows in batches:
-                for number, cohort in cohorts.items():
-                    block = cohort.block(rows, needed[number])
-                    for place in places[number] if block.n_objects else ():
-                        _, measure, features = questions[place]
-                        sums[place] += getattr(block, measure)(features)[0]
-            yield pa.record_batch({"place": np.arange(len(questions)), "part": sums})
-
-        rows = self._rows(needed, set().union(*needed.values()))
-        parts = rows.mapInArrow(partial_sums, "place bigint, part double")
-        totals = dict(collect_bounded(parts.groupBy("place").sum("part"), "questions"))
-        self._answers.update((asked, totals.get(at, 0.0)) for at, asked in enumerate(questions))
-        self.n_passes += 1
-        log.debug("pass %d answered %d questions", self.n_passes, len(questions))
-
-    def _summarise(self, features: list[int]) -> None:
-        """Aggregate once by every combination of classes, then merge these into each cohort's."""
-        # The extra null at place 0 counts the objects, whether or not there are features.
-        values = array_of(["double(NULL)", *map(value_column, features)])
-        summaries = (
-            self.frame.selectExpr(*self._class_columns, f"posexplode({values}) AS (place, value)")
-            .groupBy(*self._class_columns, "place")
-            .agg(
-                F.expr("count(*) AS n_rows"),
-                F.expr("count(value) AS n_values"),
-                F.expr("min(value) AS lo"),
-                F.expr("max(value) AS hi"),
-                F.expr("sum(value) AS total"),
-                F.expr("var_pop(value) AS variance"),
-            )
+        yield batch, needed
+
+    def _load_rows(self, features: Collection[int]) -> bool:
+        """Make ``features`` cheap to scan. Tell whether anything had to change."""
+        if self.rows is not None and self.features.issuperset(features):
+            return False
+        self.features = frozenset(features)
+        if self.data.wide_is_costly:
+            self._scratch.clear()
+            self.rows = WideDataset.of_wide(self._scratch.write(self.data.wide(features)), features)
+        elif self.rows is None:
+            self.rows = self.data
+            spread = spread_out(self.data.frame, len(features) * len(self._class_columns))
+            if spread is not self.data.frame:
+                self.rows = self.data.with_rows(self._scratch.write(spread))
+        return True
+
+    def _summarise(self) -> None:
+        frame, places = self.rows.packed(self.features, self._class_columns)
+        self.cohorts = summarise(frame, list(self._class_columns), places)
+
+    def _load_with_pilots(self, features: Collection[int]) -> list[Pilot]:
+        summaries = [self._summarise] if self._load_rows(features) else []
+        frame, places = self.rows.packed(features, self._class_columns)
+
+        def draw() -> pa.Table:
+            fraction = min(1.0, self._pilot_objects / max(self.rows.objects.count(), 1))
+            sample = frame.sample(fraction, seed=0)
+            return arrow_bounded(sample, "pilot objects", 2 * self._pilot_objects + 1000)
+
+        rows, *_ = concurrently(self.data.spark, draw, *summaries)
+        values = by_feature(rows["values"], places)
+        return [Pilot(cohort.block(rows, values), cohort.n_objects) for cohort in self.cohorts]
+
+    def _run_pass(self, agendas: Mapping[int, Agenda]) -> dict[int, Block]:
+        """Answer the cohorts' questions in one scan, and return the objects that break their ties.
+
+        Objects stay where they are. Each task shuffles one partial sum per question.
+        """
+        n_ties = TIES_PER_PASS // max(len(agendas), 1)
+        inquiries = {
+            number: _Inquiry(self.cohorts[number], list(asked.questions), list(asked.ties)[:n_ties])
+            for number, asked in agendas.items()
+            if asked.questions
+        }
+        if not inquiries:
+            return {}
+        features = set().union(*(inquiry.features() for inquiry in inquiries.values()))
+        columns = (inquiry.cohort.column for inquiry in inquiries.values())
+        frame, places = self.rows.packed(features, {c: self._class_columns[c] for c in columns})
+        findings = (
+            frame.mapInArrow(_inquire(inquiries, places), from_arrow_schema(_FINDING))
+            .groupBy("cohort", "slot")
+            .agg(F.expr("sum(part) AS total"), F.expr("first(example) AS example"))
         )
-        table = arrow_bounded(summaries, "pairs of class and loaded feature")
-        self._n_rows = int(table["n_rows"].to_numpy().sum()) // (len(features) + 1)
-        self.cohorts = [_merge_cohort(table, column, features) for column in self._class_columns]
-
-
-def _merge_cohort(summaries: pa.Table, column: str, features: list[int]) -> Cohort:
-    rows = summaries.filter(pc.is_valid(summaries[column]))
-    labels = pc.unique(rows[column]).sort()
-    place, own = rows["place"].to_numpy(), pc.index_in(rows[column], labels).to_numpy()
-    n_rows, count, lo, hi, total, spread = (
-        rows[name].to_numpy() for name in ("n_rows", "n_values", "lo", "hi", "total", "variance")
-    )
-    n_places = len(features) + 1
-    by_class = merge_ranges((n_places, len(labels)), (place, own), lo, hi, total, count)
-    overall = merge_ranges(n_places, place, lo, hi, total, count)
-    n_values = np.bincount(place, count, n_places)
-    with np.errstate(invalid="ignore", over="ignore"):
-        squares = count * (spread + (total / count - overall.center[place]) ** 2)
-        variance = np.bincount(place, np.where(count > 0, squares, 0.0), n_places) / n_values
-    variance = np.where(overall.lo < overall.hi, variance, 0.0)
-    places = dict(enumerate(features, start=1))
-    return Cohort(
-        column,
-        labels,
-        n_objects=int(n_rows[place == 0].sum()),
-        ranges={f: Ranges(*(part[at] for part in by_class)) for at, f in places.items()},
-        n_values={f: int(n_values[at]) for at, f in places.items()},
-        variance={f: float(variance[at]) for at, f in places.items()},
-    )
-
-
-def ask(cohort: int, measure: str, sets: Iterable[Collection[int]]) -> list[Question]:
-    """Ask for the same measure of several sets."""
-    return [Question(cohort, measure, frozenset(features)) for features in sets]
-
-
-class Rehearsal:
-    """Answers a search's questions exactly where that is known, and from the pilot otherwise."""
-
-    def __init__(self, table: DecisionTable, cohort: int):
-        self.n_objects = table.cohorts[cohort].n_objects
-        #: The number of values of each loaded feature.
-        self.n_values = table.cohorts[cohort].n_values
-        #: The open questions met so far. While it is empty, the search's progress is final.
-        self.guessed: list[Question] = []
-        self._table = table
-        self._cohort = cohort
-
-    def positives(self, *sets: Collection[int]) -> list[float]:
-        return self._answer(ask(self._cohort, "positives", sets))
-
-    def boundary_weights(self, *sets: Collection[int]) -> list[float]:
-        return self._answer(ask(self._cohort, "boundary_weights", sets))
-
-    def _answer(self, questions: list[Question]) -> list[float]:
-        """Sets asked together get compared, so their answers are all exact or all estimated."""
-        answers = [self._table.known(question) for question in questions]
-        if None not in answers:
-            return answers
-        self.guessed += [asked for asked, found in zip(questions, answers) if found is None]
-        return [self._table.guess(question) for question in questions]
-
-
-class Search(NamedTuple):
-    """A procedure that measures sets of ``features`` to reach a result. It may be run repeatedly."""
-
-    features: Collection[int]
-    run: Callable[[Rehearsal], object]
-    cohort: int = 0
+
+        totals, examples = {}, defaultdict(list)
+        for row in arrow_bounded(findings, "questions").to_pylist():
+            if row["example"] is None:
+                totals[row["cohort"], row["slot"]] = row["total"]
+            else:
+                examples[row["cohort"]].append(row["example"])
+        for number, inquiry in inquiries.items():
+            for slot, question in enumerate(inquiry.questions):
+                self._answers[number][question] = totals.get((number, slot), 0.0)
+        self.n_passes += 1
+        log.debug("pass %d answered %d questions", self.n_passes, len(totals))
+        return {number: inquiries[number].block(rows, places) for number, rows in examples.items()}
+
+
+class _Inquiry(NamedTuple):
+    """One cohort's part of a pass."""
+
+    cohort: Cohort
+    questions: list[Question]
+    ties: list[tuple[frozenset[int], frozenset[int]]]
+
+    def features(self) -> set[int]:
+        return set().union(*(q.features for q in self.questions), *(a | b for a, b in self.ties))
+
+    def block(self, examples: list[list[float]], features: Collection[int]) -> Block:
+        """Rebuild objects from rows of their class rank and their values."""
+        own, *columns = np.array(examples).T
+        values = defaultdict(lambda: np.full(len(own), np.nan), zip(features, columns))
+        return Block(own.astype(int), len(self.cohort.labels), values, self.cohort.ranges)
+
+
+# A partial sum has the slot of its question. An example has a negative slot, which it shares with
+# other tasks' examples for the same tie, so that only a bounded number survive the aggregate.
+_FINDING = pa.schema(
+    {
+        "cohort": pa.int32(),
+        "slot": pa.int32(),
+        "part": pa.float64(),
+        "example": pa.list_(pa.float64()),
+    }
+)
+
+
+def _inquire(inquiries: Mapping[int, _Inquiry], places: dict[int, int]) -> Callable:
+    """Return the task of a pass, which turns batches of objects into rows of ``_FINDING``."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {number: np.zeros(len(each.questions)) for number, each in inquiries.items()}
+        examples = defaultdict(list)
+        for rows in batches:
+            values = by_feature(rows["values"], places)
+            for number, (cohort, questions, ties) in inquiries.items():
+                block = cohort.block(rows, values)
+                if not block.n_objects:
+                    continue
+                sums[number] += [getattr(block, name)(features)[0] for name, features in questions]
+                for tie, (one, other) in enumerate(ties):
+                    breaking = np.flatnonzero(block.ambiguous(one) != block.ambiguous(other))
+                    found = examples[number, tie]
+                    found += map(block.row, breaking[: EXAMPLES_PER_TIE - len(found)])
+
+        offset = TaskContext.get().partitionId()
+        findings = [
+            {"cohort": number, "slot": slot, "part": part}
+            for number, parts in sums.items()
+            for slot, part in enumerate(parts)
+        ] + [
+            {"cohort": number, "slot": ~(tie * EXAMPLES_PER_TIE + at % EXAMPLES_PER_TIE), "example": row}
+            for (number, tie), found in examples.items()
+            for at, row in enumerate(found, start=offset)
+        ]
+        yield pa.RecordBatch.from_pylist(findings, _FINDING)
+
+    return task

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxsieve.frames import broadcast_if_small, collect_bounded, local_frame
-from boxsieve.functions.values import id_list, is_among, value_column
+from boxsieve.functions.values import id_list, is_among
 from boxsieve.operators.table import DecisionTable
 from boxsieve.operators.working import drop_features, held_features
 from boxsieve.plans.rules import DEFAULT_RULES, Rules, Selection
@@ -24,8 +24,6 @@ from boxsieve.storage import Ledger, Scratch
 class _Continued(Dataset):
     """New features beside the saved values of the features selected so far."""
 
-    wide_is_costly = True
-
     def __init__(self, working: DataFrame, arrivals: Dataset):
         super().__init__(working.select(OBJECT_KEY))
         self._working = working
@@ -62,8 +60,7 @@ def update_selection(
     data = _Continued(ledger.table("working"), arrivals) if saved else arrivals
     with DecisionTable(data) as table:
         (selection,) = complete(table, [run])
-        columns = map(value_column, sorted(selection.members))
-        working = table.load(selection.members).frame.selectExpr(*OBJECT_KEY, *columns)
+        working = table.load(selection.members).rows.wide(selection.members)
         ledger.commit(
             {"working": working, "trace": decision_trace(data.spark, run.decisions)},
             key=run_id,

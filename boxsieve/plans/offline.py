@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from boxsieve.frames import local_frame
 from boxsieve.functions.values import id_list
 from boxsieve.operators.dependency import Subsets
-from boxsieve.operators.table import FEATURES_PER_LOAD, DecisionTable, Search
+from boxsieve.operators.rehearsal import Search
+from boxsieve.operators.table import FEATURES_PER_LOAD, DecisionTable
 from boxsieve.plans.rules import Measures, shrink
 from boxsieve.plans.selector import select_in
 from boxsieve.sources.dataset import Dataset

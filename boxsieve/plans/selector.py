@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boxsieve.frames import collect_bounded, local_frame
 from boxsieve.operators.dependency import feature_relevance
-from boxsieve.operators.table import FEATURES_PER_LOAD, DecisionTable, Rehearsal, Search
+from boxsieve.operators.rehearsal import Rehearsal, Search
+from boxsieve.operators.table import FEATURES_PER_LOAD, DecisionTable
 from boxsieve.plans.rules import DEFAULT_RULES, Decision, Rules, Selection
 from boxsieve.sources.dataset import Dataset
 from boxsieve.storage import Ledger
@@ -171,18 +172,19 @@ def select_features(
 
 def _keep_journal(run: Run, table: DecisionTable, ledger: Ledger) -> None:
     """Take ``run`` past the decisions saved in ``ledger``, and have it save its further ones."""
-    saved = [facts for facts in ledger.history() if "decisions" in facts]
-    if saved:
-        run.selection = Selection.from_json(saved[-1]["selection"])
-        run.decisions = [Decision(*row) for facts in saved for row in facts["decisions"]]
-        run.pending = [f for f in run.pending if f > run.decisions[-1].feature_id]
 
-    table.load(run.upcoming(table.features_per_load))
-    setting = {**asdict(run.rules), "n_objects": table.cohorts[0].n_objects}
-    if saved and saved[-1]["setting"] != setting:
-        raise ValueError(f"{ledger.root} holds a run with {saved[-1]['setting']}, not {setting}")
+    def setting() -> dict:
+        return {**asdict(run.rules), "n_objects": table.cohorts[0].n_objects}
 
     def save(selection: Selection, decisions: list[Decision]) -> None:
-        ledger.commit(setting=setting, selection=selection.to_json(), decisions=decisions)
+        ledger.commit(setting=setting(), selection=selection.to_json(), decisions=decisions)
 
     run.on_progress = save
+    saved = [facts for facts in ledger.history() if "decisions" in facts]
+    if saved:
+        run.selection = Selection.from_json(saved[-1]["selection"])
+        run.decisions = [Decision(*row) for facts in saved for row in facts["decisions"]]
+        run.pending = [f for f in run.pending if f > run.decisions[-1].feature_id]
+        table.load(run.upcoming(table.features_per_load))
+        if saved[-1]["setting"] != setting():
+            raise ValueError(f"{ledger.root} holds another run, with {saved[-1]['setting']}")

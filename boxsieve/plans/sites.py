@@ -84,8 +84,7 @@ def _select_on_cluster(rows: DataFrame, sites: list, features: list[int], rules:
         stored = scratch.write(rows, ["turn"])
         for turn, first in enumerate(range(0, len(sites), COHORTS_PER_TABLE)):
             group = sites[first : first + COHORTS_PER_TABLE]
-            columns = {feature: value_column(feature) for feature in features}
-            data = WideDataset(stored.where(f"turn = {turn}"), columns, ["site"])
+            data = WideDataset.of_wide(stored.where(f"turn = {turn}"), features)
             cohorts = [F.when(F.col("site") == site, F.col("label")) for site in group]
             with DecisionTable(data, cohorts) as table:
                 runs = [Run(features, rules, cohort=number) for number in range(len(group))]

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 
 from boxsieve.frames import local_frame
 from boxsieve.functions.values import id_list
-from boxsieve.operators.table import DecisionTable, Search
+from boxsieve.operators.rehearsal import Search
+from boxsieve.operators.table import DecisionTable
 from boxsieve.plans.rules import DEFAULT_RULES, Measures, Rules, dispensable
 from boxsieve.sources.dataset import Dataset
 from boxsieve.sources.subsets import Trial

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from boxsieve.frames import arrow_bounded
-from boxsieve.functions.blocks import as_values
+from boxsieve.functions.blocks import as_matrix
 
 # Every probe row holds a reading per sample. Data with more samples belongs in long rows.
 MAX_SAMPLES = 1_000_000
@@ -29,11 +29,7 @@ class Samples(NamedTuple):
 
     def values(self, readings: pa.Array) -> np.ndarray:
         """Line arrays of readings up as a (probes, samples) matrix, with NaN for missing ones."""
-        lengths = pc.list_value_length(readings).fill_null(0).to_numpy()[:, None]
-        flat = np.append(as_values(pc.list_flatten(readings)), np.nan)
-        starts = np.cumsum(lengths, axis=0) - lengths
-        present = (self.places >= 0) & (self.places < lengths)
-        return flat[np.where(present, starts + self.places, -1)]
+        return as_matrix(readings, self.places)
 
 
 def read_samples(samples: DataFrame) -> Samples:

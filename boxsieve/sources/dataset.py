@@ -60,8 +60,8 @@ class Dataset(ABC):
     Null, NaN and infinite values are missing. A missing value rules out no class.
     """
 
-    #: Whether :meth:`wide` shuffles, so that its result is worth storing before repeated scans.
-    wide_is_costly = False
+    #: Whether the result of :meth:`wide` is worth storing before it is scanned repeatedly.
+    wide_is_costly = True
 
     def __init__(self, objects: DataFrame):
         #: One row per object: (object_id, label), neither of them null.

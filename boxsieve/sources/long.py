@@ -35,8 +35,6 @@ class LongDataset(Dataset):
     id and its label. If there are several, or none, the value is missing.
     """
 
-    wide_is_costly = True
-
     def __init__(self, objects: DataFrame, rows: DataFrame):
         """``objects`` holds each id once, as :func:`labelled_objects` makes sure."""
         super().__init__(objects)
@@ -49,7 +47,8 @@ class LongDataset(Dataset):
 
     @cached_property
     def feature_ids(self) -> list[int]:
-        return sorted(feature for feature in self.rows_per_feature if feature is not None)
+        named, _ = concurrently(self.spark, lambda: self.rows_per_feature, lambda: self.has_hot_object)
+        return sorted(feature for feature in named if feature is not None)
 
     @cached_property
     def has_hot_object(self) -> bool:
@@ -58,9 +57,7 @@ class LongDataset(Dataset):
 
     def inspected(self) -> LongDataset:
         """Look up classes, features and skew side by side, instead of one by one on first use."""
-        concurrently(
-            self.spark, lambda: self.classes, lambda: self.feature_ids, lambda: self.has_hot_object
-        )
+        concurrently(self.spark, lambda: self.classes, lambda: self.feature_ids)
         return self
 
     def of_objects(self, objects: DataFrame) -> LongDataset:
@@ -107,8 +104,6 @@ class LongDataset(Dataset):
 class CheckedDataset(Dataset):
     """Long rows that were cleaned before they were stored."""
 
-    wide_is_costly = True
-
     def __init__(
         self,
         objects: DataFrame,

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 
 from boxsieve.functions.values import DECIMAL_PATTERN, INTEGER_PATTERN, is_finite, matches
 from boxsieve.sources.wide import WideDataset
-from boxsieve.storage import Ledger
+from boxsieve.storage import Ledger, spread_out
+
+PARSE_EFFORT = 100
 
 # Possessive quantifiers keep the match iterative, however many pairs a line has.
 BLANK = "[ \\t]"
@@ -23,7 +25,7 @@ def parse_sparse_lines(lines: DataFrame) -> DataFrame:
     null for a good line.
     """
     fields = "split(btrim(line, ' \\t'), '[ \\t:]++')"
-    tokens = lines.selectExpr(
+    tokens = spread_out(lines, PARSE_EFFORT).selectExpr(
         "line_id", "line", f"if({matches('line', LINE_PATTERN)}, {fields}, NULL) AS fields"
     )
     pairs = "array_repeat(0, int(array_size(fields) div 2))"

@@ -5,16 +5,20 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import ArrayType, NumericType
 
+from boxsieve.functions.masks import array_of
 from boxsieve.functions.values import finite, quoted, value_column
 from boxsieve.sources.dataset import OBJECT_KEY, Dataset
+from boxsieve.storage import spread_out
 
 
 class WideDataset(Dataset):
     """Objects whose features are expressions over their own row, so no operator has to shuffle."""
 
+    wide_is_costly = False
+
     def __init__(
         self, frame: DataFrame, expressions: Mapping[int, str], carried: Sequence[str] = ()
     ):
@@ -23,11 +27,15 @@ class WideDataset(Dataset):
         ``expressions`` gives each feature's value as SQL of type double. The ``carried`` columns
         stay beside the features in :meth:`wide`.
         """
+        super().__init__(_labelled(frame).select(OBJECT_KEY))
         self.frame = frame
         self.expressions = dict(expressions)
         self.carried = list(carried)
-        self._labelled = frame.where("label IS NOT NULL")
-        super().__init__(self._labelled.select(OBJECT_KEY))
+
+    @staticmethod
+    def of_wide(frame: DataFrame, features: Collection[int]) -> WideDataset:
+        """Wrap rows as :meth:`Dataset.wide` gives them."""
+        return WideDataset(frame, {feature: value_column(feature) for feature in features})
 
     @property
     def feature_ids(self) -> list[int]:
@@ -35,20 +43,53 @@ class WideDataset(Dataset):
 
     def with_rows(self, frame: DataFrame) -> WideDataset:
         """Return the same features over other rows, such as a part of ``self.frame``."""
-        return WideDataset(frame, self.expressions, self.carried)
+        return type(self)(frame, self.expressions, self.carried)
 
     def wide(self, features: Collection[int]) -> DataFrame:
-        return self.all_rows(features).where("label IS NOT NULL")
+        return _labelled(self.all_rows(features))
 
     def all_rows(self, features: Collection[int]) -> DataFrame:
         """Like :meth:`wide`, with the unlabelled rows too."""
         values = (f"{finite(self._value(f))} AS {value_column(f)}" for f in sorted(features))
         return self.frame.selectExpr(*OBJECT_KEY, *map(quoted, self.carried), *values)
 
+    def cells(self, features: Collection[int] | None = None) -> DataFrame:
+        features = self.feature_ids if features is None else features
+        return Dataset.cells(self.with_rows(spread_out(self.frame, len(self.expressions))), features)
+
+    def packed(
+        self, features: Collection[int], columns: Mapping[str, Column]
+    ) -> tuple[DataFrame, dict[int, int]]:
+        """Give each object ``columns`` and an array ``values``; also say where each feature stands.
+
+        This is the cheapest form to hand to a task. Missing values are left as they were stored.
+        """
+        array, places = self._pack(sorted(features))
+        rows = _labelled(self.frame).withColumns(dict(columns))
+        return rows.selectExpr(*columns, f"{array} AS values"), places
+
+    def _pack(self, features: list[int]) -> tuple[str, dict[int, int]]:
+        array = f"cast({array_of(map(self._value, features))} AS ARRAY<DOUBLE>)"
+        return array, {feature: place for place, feature in enumerate(features)}
+
     def _value(self, feature: int) -> str:
         return self.expressions.get(feature, "double(NULL)")
 
 
+class _ArrayDataset(WideDataset):
+    """Features that are the elements of the column ``vector``."""
+
+    def _pack(self, features: list[int]) -> tuple[str, dict[int, int]]:
+        span = range(features[0], features[-1] + 1) if features else range(0)
+        if span.start < 1 or span.stop > len(self.expressions) + 1 or len(span) > 2 * len(features):
+            return super()._pack(features)
+        return f"slice(vector, {span.start}, {len(span)})", {f: f - span.start for f in features}
+
+
+def _labelled(frame: DataFrame) -> DataFrame:
+    return frame.where("label IS NOT NULL")
+
+
 def from_columns(
     frame: DataFrame,
     id_column: str | None,
@@ -77,7 +118,7 @@ def from_arrays(
     renamed = frame.selectExpr(*_key(id_column, label_column), f"{quoted(array_column)} AS vector")
     (width,) = renamed.where("label IS NOT NULL").selectExpr("max(array_size(vector))").first()
     elements = {place + 1: f"double(get(vector, {place}))" for place in range(width or 0)}
-    return WideDataset(renamed, elements)
+    return _ArrayDataset(renamed, elements)
 
 
 def with_differences(data: WideDataset) -> WideDataset:
@@ -90,6 +131,6 @@ def with_differences(data: WideDataset) -> WideDataset:
 
 
 def _key(id_column: str | None, label_column: str) -> list[str]:
-    """Without an id column the rows are numbered, which is enough for a selection."""
-    object_id = "monotonically_increasing_id()" if id_column is None else quoted(id_column)
+    """A selection never looks at the ids of a wide table, so it can do without them."""
+    object_id = "bigint(NULL)" if id_column is None else quoted(id_column)
     return [f"{object_id} AS object_id", f"{quoted(label_column)} AS label"]

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from boxsieve.frames import concurrently
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-SPREAD_MIN_BYTES = 4 << 20
+SPREAD_MIN_WORK = 32 << 20
 ROW_GROUP_BYTES = 128 << 20
 
 
@@ -90,11 +90,11 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
 
-def spread_out(frame: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
+def spread_out(frame: DataFrame, effort: int) -> DataFrame:
     """Give every core a share of an input that lies in a few files too small to be split.
 
     Any other input is returned as it is: a large one scans in parallel anyway, and a tiny one is
-    not worth a shuffle.
+    not worth a shuffle. ``effort`` is roughly the number of values worked on per row.
     """
     spark = frame.sparkSession
     n_cores = spark.sparkContext.defaultParallelism
@@ -102,7 +102,8 @@ def spread_out(frame: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame
     if len(files) >= n_cores:
         return frame
     size = sum(Location(spark, unquote(file)).size() for file in files)
-    return frame.repartition(n_cores) if min_bytes < size < n_cores * ROW_GROUP_BYTES else frame
+    worthwhile = size * effort > SPREAD_MIN_WORK and size < n_cores * ROW_GROUP_BYTES
+    return frame.repartition(n_cores) if worthwhile else frame
 
 
 class Scratch(Location):
