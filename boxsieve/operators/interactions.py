@@ -14,6 +14,7 @@ from boxsieve.frames import local_frame, union_all
 from boxsieve.functions.blocks import by_feature
 from boxsieve.operators.table import FEATURES_PER_LOAD, DecisionTable
 from boxsieve.sources.dataset import Dataset
+from boxsieve.storage import materialize
 
 
 def dependency_curve(data: Dataset) -> DataFrame:
@@ -43,7 +44,7 @@ def pair_dependency(data: Dataset, features_per_load: int = FEATURES_PER_LOAD) -
     slices = [ids[first : first + size] for first in range(0, max(len(ids), 1), size)]
     with DecisionTable(data) as table:
         return union_all(
-            _count_pairs(table.load({*left, *right}), left, right).checkpoint()
+            materialize(_count_pairs(table.load({*left, *right}), left, right))
             for left, right in combinations_with_replacement(slices, 2)
         )
 

@@ -19,6 +19,7 @@ from boxsieve.frames import column_type, local_frame
 from boxsieve.functions.masks import array_of
 from boxsieve.functions.values import value_column
 from boxsieve.sources.dataset import OBJECT_KEY, Dataset
+from boxsieve.storage import spread_out
 
 N_CURVES = 4
 # Points are taken this many at a time and compared with as many again on either side.
@@ -85,7 +86,9 @@ def nearest_neighbors(data: Dataset, features: Collection[int], seed: int = 42)
     n_rows = N_CURVES * n_points
     n_cores = data.spark.sparkContext.defaultParallelism
     n_tasks = max(min(n_cores, n_rows // MIN_TASK_ROWS), n_rows // MAX_TASK_ROWS + 1)
-    placed = points.mapInArrow(place_on_curves, f"{points.schema.toDDL()}, position binary")
+    placed = spread_out(points, N_CURVES * len(columns)).mapInArrow(
+        place_on_curves, f"{points.schema.toDDL()}, position binary"
+    )
     return (
         placed.repartitionByRange(n_tasks, "position", "object_id")
         .sortWithinPartitions("position", "object_id")

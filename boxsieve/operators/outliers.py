@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from boxsieve.frames import broadcast_if_small
 from boxsieve.operators.statistics import class_intervals
 from boxsieve.sources.dataset import Dataset
+from boxsieve.storage import materialize
 
 _RANGE_KEY = ["feature_id", "label"]
 
@@ -32,12 +33,11 @@ def range_outliers(data: Dataset) -> DataFrame:
             min(object_id) FILTER (WHERE value = {edge}) AS object_id,
             {inwards}(value) FILTER (WHERE value <> {edge}) AS next_value)"""
 
-    ends = (
+    ends = materialize(
         cells.join(broadcast_if_small(class_intervals(cells), 4 * n_ranges), _RANGE_KEY)
         .groupBy(_RANGE_KEY)
         .agg(F.expr(f"array({end('low', 'lo', 'min')}, {end('high', 'hi', 'max')}) AS ends"))
         .selectExpr(*_RANGE_KEY, "inline(ends)")
-        .checkpoint()
     )
     gaps = ends.drop("object_id", "n_at_edge")
     freed = (

@@ -69,7 +69,9 @@ def measure_probes(
 ) -> DataFrame:
     """Return the ``keep`` columns and some of ``MEASURE_TYPES`` for the rows that have any value.
 
-    It works on streams too. Repeated rows stay repeated.
+    ``keep`` must include probe_id; rows that share it are copies. Only the copies within one batch
+    of a task are dropped, which keeps a much repeated probe from flooding a later shuffle. It
+    works on streams too.
     """
     schema = StructType([probes.schema[name] for name in keep])
     for name in measures:
@@ -78,8 +80,9 @@ def measure_probes(
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, batch.num_rows, step):
-                rows = batch.slice(first, step)
+            _, originals = np.unique(batch["probe_id"].to_numpy(), return_index=True)
+            for first in range(0, len(originals), step):
+                rows = batch.take(originals[first : first + step])
                 values = samples.values(rows["readings"])
                 usable = np.flatnonzero(~np.isnan(values).all(axis=1))
                 if len(usable):

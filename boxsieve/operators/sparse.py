@@ -18,10 +18,11 @@ def sparse_feature_relevance(rows: SparseRows) -> DataFrame:
     The written values are located one by one. The zeros of a feature all fit the same classes, so
     they are positive all together or not at all.
     """
-    classes, largest_index = concurrently(
-        rows.labels.sparkSession, lambda: Classes(rows.labels), rows.largest_index
-    )
     entries = rows.entries()
+    mentioned = entries.select("feature_id").distinct()
+    classes, n_features = concurrently(
+        entries.sparkSession, lambda: Classes(rows.labels), mentioned.count
+    )
     intervals = (
         class_statistics(entries)
         .join(classes.lookup, "label")
@@ -37,7 +38,7 @@ def sparse_feature_relevance(rows: SparseRows) -> DataFrame:
         F.expr(f"{len(classes)} - count_if(lo > 0 OR hi < 0) = 1 AS zero_is_positive")
     )
     nonzeros = (
-        locate_values(entries.where("value <> 0"), intervals, classes, largest_index)
+        locate_values(entries.where("value <> 0"), intervals, classes, n_features)
         .groupBy("feature_id")
         .agg(F.expr("count(*) AS n_nonzero"), F.expr("count_if(n_classes = 1) AS n_decisive"))
     )

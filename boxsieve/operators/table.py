@@ -11,7 +11,7 @@ from typing import NamedTuple, TypeVar
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -39,6 +39,28 @@ EXAMPLES_PER_TIE = 16
 _METHOD_SIZE_LIMIT = ("spark.sql.codegen.hugeMethodLimit", "8000")
 
 
+def in_loads(
+    items: Iterable[T], features_of: Callable[[T], Collection[int]], size: int
+) -> Iterator[tuple[list[T], set[int]]]:
+    """Cut ``items`` into at least one run, each with the features that it needs.
+
+    A run needs at most ``size`` features besides those of its first item.
+    """
+    batch: list[T] = []
+    needed: set[int] = set()
+    room = 0
+    for item in items:
+        features = features_of(item)
+        if batch and len(needed.union(features)) > room:
+            yield batch, needed
+            batch, needed = [], set()
+        if not batch:
+            room = len(features) + size
+        batch.append(item)
+        needed.update(features)
+    yield batch, needed
+
+
 class DecisionTable:
     """Measures feature sets over all objects of a data set. Use it in a ``with`` block.
 
@@ -86,7 +108,7 @@ class DecisionTable:
 
         The features ``beside`` are loaded with every batch.
         """
-        for batch, needed in self._batches(self.data.feature_ids, lambda feature: [feature]):
+        for batch, needed in in_loads(self.data.feature_ids, lambda f: [f], self.features_per_load):
             n_values = self.load(needed.union(beside)).cohorts[0].n_values
             yield [feature for feature in batch if n_values[feature]]
 
@@ -108,7 +130,7 @@ class DecisionTable:
         """Answer questions about the first cohort, in one pass per load of features."""
         known = self._answers[0]
         still_open = [question for question in questions if question not in known]
-        for batch, features in self._batches(still_open, lambda question: question.features):
+        for batch, features in in_loads(still_open, lambda q: q.features, self.features_per_load):
             agenda = Agenda()
             agenda.questions.update(batch)
             self.load(features)._run_pass({0: agenda})
@@ -117,7 +139,8 @@ class DecisionTable:
     def solve(self, searches: Sequence[Search]) -> list:
         """Run searches side by side and return their exact results. See ``rehearsal`` for how."""
         results = {}
-        for unsolved, features in self._batches(range(len(searches)), lambda n: searches[n].features):
+        loads = in_loads(range(len(searches)), lambda n: searches[n].features, self.features_per_load)
+        for unsolved, features in loads:
             pilots = self._load_with_pilots(features)
             while unsolved:
                 agendas: dict[int, Agenda] = defaultdict(Agenda)
@@ -131,24 +154,6 @@ class DecisionTable:
                     pilots[cohort].add(rare_objects)
         return [results[number] for number in range(len(searches))]
 
-    def _batches(
-        self, items: Sequence[T], features_of: Callable[[T], Collection[int]]
-    ) -> Iterator[tuple[list[T], set[int]]]:
-        """Cut ``items`` into at least one run, each with the limited set of features it needs."""
-        batch: list[T] = []
-        needed: set[int] = set()
-        room = 0
-        for item in items:
-            features = features_of(item)
-            if batch and len(needed.union(features)) > room:
-                yield batch, needed
-                batch, needed = [], set()
-            if not batch:
-                room = len(features) + self.features_per_load
-            batch.append(item)
-            needed.update(features)
-        yield batch, needed
-
     def _load_rows(self, features: Collection[int]) -> bool:
         """Make ``features`` cheap to scan. Tell whether anything had to change."""
         if self.rows is not None and self.features.issuperset(features):
@@ -169,16 +174,15 @@ class DecisionTable:
         self.cohorts = summarise(frame, list(self._class_columns), places)
 
     def _load_with_pilots(self, features: Collection[int]) -> list[Pilot]:
-        summaries = [self._summarise] if self._load_rows(features) else []
-        frame, places = self.rows.packed(features, self._class_columns)
-
-        def draw() -> pa.Table:
+        def draw() -> tuple[pa.Table, dict[int, np.ndarray]]:
             fraction = min(1.0, self._pilot_objects / max(self.rows.objects.count(), 1))
-            sample = frame.sample(fraction, seed=0)
-            return arrow_bounded(sample, "pilot objects", 2 * self._pilot_objects + 1000)
+            sample = self.rows.with_rows(self.rows.frame.sample(fraction, seed=0))
+            frame, places = sample.packed(features, self._class_columns)
+            rows = arrow_bounded(frame, "pilot objects", 2 * self._pilot_objects + 1000)
+            return rows, by_feature(rows["values"], places)
 
-        rows, *_ = concurrently(self.data.spark, draw, *summaries)
-        values = by_feature(rows["values"], places)
+        summaries = [self._summarise] if self._load_rows(features) else []
+        (rows, values), *_ = concurrently(self.data.spark, draw, *summaries)
         return [Pilot(cohort.block(rows, values), cohort.n_objects) for cohort in self.cohorts]
 
     def _run_pass(self, agendas: Mapping[int, Agenda]) -> dict[int, Block]:

@@ -27,6 +27,15 @@ MAX_PAGE_VALUES = 2_000_000
 GROWTH_ALLOWANCE = 3
 
 
+def with_relevance(probes: DataFrame, samples: Samples, order: Sequence[str]) -> DataFrame:
+    """Score the probes of a table or stream, keeping their readings and their arrival order.
+
+    ``order`` names the bigint columns that give that order. The last one is ``probe_id``.
+    """
+    rows = probes.selectExpr(*order, f"slice(readings, 1, {samples.width}) AS readings")
+    return measure_probes(rows, samples, ["relevance"], rows.columns)
+
+
 @dataclass
 class ProbeSelector:
     """A selection of probes, together with the members' values, which later decisions need."""
@@ -37,19 +46,12 @@ class ProbeSelector:
     values: dict[int, np.ndarray] = field(default_factory=dict)
 
     def advance(
-        self, probes: DataFrame, order: Sequence[str], page_size: int = FIRST_PAGE_PROBES
+        self, scored: DataFrame, order: Sequence[str], page_size: int = FIRST_PAGE_PROBES
     ) -> list[Decision]:
-        """Decide more probes, and return the decisions on those that passed the gate.
-
-        ``order`` names the bigint columns that give the arrival order. The last is ``probe_id``.
-        """
-        width = int(self.samples.places.max(initial=0)) + 1
-        largest_page = max(1, MAX_PAGE_VALUES // width)
-        rows = probes.selectExpr(*order, f"slice(readings, 1, {width}) AS readings")
-        scored = measure_probes(rows, self.samples, ["relevance"], rows.columns)
-
+        """Decide rows of :func:`with_relevance`, and return the decisions on those that passed."""
+        largest_page = max(1, MAX_PAGE_VALUES // self.samples.width)
         decisions: list[Decision] = []
-        with Scratch(probes.sparkSession) as scratch:
+        with Scratch(scored.sparkSession) as scratch:
             # Sorted like this, the files let each page skip the readings of weak probes.
             stored = scratch.write(scored.where("relevance > 0").sortWithinPartitions("relevance"))
             waiting = stored
@@ -105,7 +107,7 @@ def select_from_probes(
     With an ``output`` folder, they are also committed there as the table ``selected``.
     """
     selector = ProbeSelector(samples, rules)
-    selector.advance(probes, ["probe_id"])
+    selector.advance(with_relevance(probes, samples, ["probe_id"]), ["probe_id"])
     selected = selected_features(probes.sparkSession, selector.selection)
     selected = selected.withColumnRenamed("feature_id", "probe_id")
     if output is not None:

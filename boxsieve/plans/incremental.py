@@ -5,19 +5,19 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Collection
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxsieve.frames import broadcast_if_small, collect_bounded, local_frame
-from boxsieve.functions.values import id_list, is_among
-from boxsieve.operators.table import DecisionTable
+from boxsieve.frames import collect_bounded, local_frame
+from boxsieve.functions.values import id_list
+from boxsieve.operators.table import FEATURES_PER_LOAD, DecisionTable, in_loads
 from boxsieve.operators.working import drop_features, held_features
 from boxsieve.plans.rules import DEFAULT_RULES, Rules, Selection
 from boxsieve.plans.selector import Run, complete, decision_trace
 from boxsieve.sources.dataset import OBJECT_KEY, Dataset
-from boxsieve.sources.long import CheckedDataset, LongDataset
+from boxsieve.sources.long import LongDataset
+from boxsieve.sources.wide import WideDataset
 from boxsieve.storage import Ledger, Scratch
 
 
@@ -47,7 +47,7 @@ def update_selection(
     The objects must stay the same from run to run. Of earlier features only the selected ones are
     needed, and their values are saved, so rejected ones are never read or decided again. A run
     takes effect all at once, when it commits the table ``working`` and its part of ``trace``.
-    Repeating a finished ``run_id`` changes nothing.
+    Repeating a finished ``run_id`` changes nothing, and nor does a run without any new value.
     """
     ledger = Ledger(arrivals.spark, folder)
     saved = ledger.last()
@@ -60,6 +60,8 @@ def update_selection(
     data = _Continued(ledger.table("working"), arrivals) if saved else arrivals
     with DecisionTable(data) as table:
         (selection,) = complete(table, [run])
+        if not run.decisions:
+            return selection
         working = table.load(selection.members).rows.wide(selection.members)
         ledger.commit(
             {"working": working, "trace": decision_trace(data.spark, run.decisions)},
@@ -75,24 +77,19 @@ def update_selection(
 def update_by_day(data: LongDataset, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Make one run of :func:`update_selection` per day, and return :func:`daily_history`.
 
-    A feature with any value is due on the day of its latest ``arrived_at``. The rows are cleaned
-    once and stored by due day, so each run reads only its own features.
+    A feature is due on the day of its latest ``arrived_at``. The rows of as many days as fit in one
+    table are cleaned together, and each run then reads only its own columns.
     """
-    due_days = data.rows.groupBy("feature_id").agg(F.expr("date(max(arrived_at)) AS day"))
-    due_days = broadcast_if_small(due_days, 2 * len(data.feature_ids))
-    with Scratch(data.spark) as scratch:
-        cells = scratch.write(data.cells().join(due_days, "feature_id"), ["day"])
-        objects = scratch.write(data.objects)
-        due = defaultdict(list)
-        for day, feature in collect_bounded(cells.select("day", "feature_id").distinct(), "features"):
-            due[day].append(feature)
-
-        def read(day: date, features: Collection[int]) -> DataFrame:
-            return cells.where(f"day = DATE '{day}' AND {is_among('feature_id', features)}")
-
-        for day in sorted(due):
-            arrivals = CheckedDataset(objects, due[day], partial(read, day))
-            update_selection(folder, day, arrivals, rules)
+    finished = data.rows.groupBy("feature_id").agg(F.expr("date(max(arrived_at))")).dropna()
+    due = defaultdict(list)
+    for feature, day in collect_bounded(finished, "features"):
+        due[day].append(feature)
+    for days, features in in_loads(sorted(due), due.get, FEATURES_PER_LOAD):
+        with Scratch(data.spark) as scratch:
+            cleaned = scratch.write(data.wide(features))
+            for day in days:
+                arrivals = WideDataset.of_wide(drop_features(cleaned, features - {*due[day]}), due[day])
+                update_selection(folder, day, arrivals, rules)
     return daily_history(data.spark, folder)
 
 

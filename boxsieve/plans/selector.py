@@ -170,6 +170,11 @@ def select_features(
     return Outcome(run.selection, selected, trace, report)
 
 
+def saved_features(spark: SparkSession, output: str) -> DataFrame:
+    """Read the ids last committed as ``selected`` to a folder, in ascending order."""
+    return Ledger(spark, output).table("selected").select("feature_id").orderBy("feature_id")
+
+
 def _keep_journal(run: Run, table: DecisionTable, ledger: Ledger) -> None:
     """Take ``run`` past the decisions saved in ``ledger``, and have it save its further ones."""
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boxsieve.frames import collect_bounded, concurrently, local_frame
+from boxsieve.functions.values import is_finite
 from boxsieve.operators.validation import with_row_faults
 from boxsieve.sources.long import CheckedDataset
 from boxsieve.storage import Ledger, Scratch, partition_values
@@ -46,16 +47,20 @@ class FeatureFolders:
             return local_frame(spark, [], schema.toDDL())
         return spark.read.schema(schema).parquet(*paths)
 
-    def merge(self, rows: DataFrame, features: Collection[int], how: Mapping[str, str]) -> None:
-        """Merge rows of the given features into the stored ones.
+    def merge(
+        self, rows: DataFrame, features: Collection[int], objects: DataFrame, **how: str
+    ) -> None:
+        """Merge those rows of the given features that match one of ``objects``.
 
         ``how`` names the aggregate, min or max, for each merged column; the other columns are the
-        key. So merging the same rows twice, or in another order, changes nothing.
+        key. So merging the same rows twice, or in another order, changes nothing. The aggregate
+        comes before the join, which then sees even the hottest object only once per feature.
         """
         if self._versions.keys() & features:
             rows = rows.unionByName(self.read(features))
         key = [name for name in rows.columns if name not in how]
         merged = rows.groupBy(key).agg(*(F.expr(f"{how[name]}({name}) AS {name}") for name in how))
+        merged = merged.join(objects, objects.columns)
         version = self._ledger.new_version()
         path = self._ledger.path(version)
         merged.selectExpr("*", "feature_id AS feature").write.partitionBy("feature").parquet(path)
@@ -95,18 +100,18 @@ class FeatureStore:
 
         This store reads them from now on, and everyone else once :meth:`commit` has been called.
         """
-        checked = with_row_faults(rows, objects)
-        usable = checked.where("cause IS NULL").selectExpr(
+        rejected = with_row_faults(rows, objects).where("cause IS NOT NULL")
+        usable = rows.where(f"feature_id IS NOT NULL AND {is_finite('value')}").selectExpr(
             "object_id", "feature_id", "label", "value AS lo", "value AS hi", "arrived_at"
         )
 
         def merge_usable() -> list[int]:
             features = delivered_features(rows)
-            self._folders.merge(usable, features, {"lo": "min", "hi": "max", "arrived_at": "min"})
+            self._folders.merge(usable, features, objects, lo="min", hi="max", arrived_at="min")
             return features
 
         def keep_rejected() -> None:
-            self.ledger.write("rejected", checked.where("cause IS NOT NULL"))
+            self.ledger.write("rejected", rejected)
 
         return concurrently(self.ledger.spark, merge_usable, keep_rejected)[0]
 

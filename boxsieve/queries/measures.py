@@ -17,7 +17,7 @@ from boxsieve.operators import (
 )
 from boxsieve.queries import tables
 from boxsieve.sources.sparse import SparseRows, parse_sparse_lines
-from boxsieve.storage import shared_folder, write_table
+from boxsieve.storage import materialize
 
 
 def class_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,8 +126,7 @@ def dependency_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def sparse_feature_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every index of ``sparse_lines``, counting the omitted zeros."""
     parsed = parse_sparse_lines(tables.read_table(spark, data_dir, "sparse_lines"))
-    rows = SparseRows(write_table(parsed, shared_folder(spark, "sparse")))
-    return sparse.sparse_feature_relevance(rows)
+    return sparse.sparse_feature_relevance(SparseRows(materialize(parsed)))
 
 
 def top_probes(spark: SparkSession, data_dir: str) -> DataFrame:

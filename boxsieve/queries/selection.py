@@ -23,6 +23,13 @@ def decision_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return _select_from_cells(spark, data_dir).trace
 
 
+def selected_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Select from the long data set, then list the saved ids as a later job would read them."""
+    output = shared_folder(spark, "selection")
+    selector.select_features(tables.long_data(spark, data_dir), output)
+    return selector.saved_features(spark, output)
+
+
 def _select_from_cells(spark: SparkSession, data_dir: str) -> selector.Outcome:
     data = tables.long_data(spark, data_dir)
     return selector.select_features(data, shared_folder(spark, "selection"))

@@ -14,6 +14,7 @@ from boxsieve.functions.blocks import as_matrix
 
 # Every probe row holds a reading per sample. Data with more samples belongs in long rows.
 MAX_SAMPLES = 1_000_000
+MAX_ARRAY_LENGTH = 2**31 - 1
 
 PROBE_SCHEMA = "probe_id bigint, probe_name string, arrived_at timestamp_ntz, readings array<float>"
 
@@ -27,6 +28,11 @@ class Samples(NamedTuple):
     own: np.ndarray
     n_classes: int
 
+    @property
+    def width(self) -> int:
+        """How many of a probe's first readings belong to samples."""
+        return min(int(self.places.max(initial=0)) + 1, MAX_ARRAY_LENGTH)
+
     def values(self, readings: pa.Array) -> np.ndarray:
         """Line arrays of readings up as a (probes, samples) matrix, with NaN for missing ones."""
         return as_matrix(readings, self.places)

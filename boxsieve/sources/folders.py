@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from boxsieve.frames import local_frame
 from boxsieve.functions.values import is_finite, matches, parse_decimal, parse_integer
 from boxsieve.sources.dataset import Dataset
-from boxsieve.storage import Ledger, Location, partition_values
+from boxsieve.storage import Ledger, Location, partition_values, spread_out
 
 CLASS_FOLDER = "class"
 FEATURE_FOLDER_PATTERN = "[1-9][0-9]{0,17}"
 LINE_FAULTS = ("short", "no_id", "bad_value", "bad_label")
+PARSE_EFFORT = 30
 
 _FILE_KIND = f"""CASE
     WHEN startswith(file_name, '_') OR startswith(file_name, '.') THEN 'skipped'
@@ -145,9 +146,9 @@ def read_feature_dirs(
 
 
 def _quarantined(parsed: DataFrame, quarantine: str | None) -> DataFrame:
-    if quarantine is None:
-        return parsed
-    return store_parsed(parsed, Ledger(parsed.sparkSession, quarantine))
+    if quarantine is not None:
+        Ledger(parsed.sparkSession, quarantine).commit({"quarantine": bad_lines(parsed)})
+    return parsed
 
 
 def audit_lines(lines: DataFrame, quarantine: str) -> DataFrame:
@@ -156,7 +157,7 @@ def audit_lines(lines: DataFrame, quarantine: str) -> DataFrame:
     ``lines`` has folder, file_name and line. Other columns, such as a line number, go with the
     bad lines.
     """
-    parsed = parse_lines(lines)
+    parsed = parse_lines(spread_out(lines, PARSE_EFFORT))
     ledger = Ledger(lines.sparkSession, quarantine)
     ledger.commit({"quarantine": bad_lines(parsed)})
     # The faults are counted from the quarantine, so that no line is parsed a second time.

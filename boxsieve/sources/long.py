@@ -61,8 +61,11 @@ class LongDataset(Dataset):
         return self
 
     def of_objects(self, objects: DataFrame) -> LongDataset:
-        """Narrow the data set to some of its objects, whose rows alone are then shuffled."""
-        part = LongDataset(objects, self.rows.join(objects, "object_id", "left_semi"))
+        """Narrow the data set to some of its objects."""
+        rows = self.rows
+        if not self.has_hot_object:
+            rows = rows.join(objects, "object_id", "left_semi")
+        part = LongDataset(objects, rows)
         part.feature_ids, part.has_hot_object = self.feature_ids, self.has_hot_object
         return part
 

@@ -59,10 +59,6 @@ class SparseRows:
         #: Every good line, also those without pairs: line_id, label.
         self.labels = self._good.select("line_id", "label")
 
-    def largest_index(self) -> int:
-        """The largest index mentioned, which bounds the number of features."""
-        return self._good.selectExpr("nvl(max(array_max(indices)), 0)").first()[0]
-
     def entries(self) -> DataFrame:
         """One row per written pair: line_id, feature_id, value, label."""
         pairs = self._good.selectExpr("*", "posexplode(indices) AS (place, feature_id)")

@@ -5,10 +5,12 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
-from functools import partial
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping, Sequence
+from functools import cache, partial
+from itertools import islice
 from typing import Any
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,8 +26,8 @@ class Location:
     """A path on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self.path = path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -66,7 +68,10 @@ class Location:
 
 
 def shared_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach."""
+    """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach.
+
+    Only a local session may leave that setting out, and then gets a temporary folder.
+    """
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master
@@ -77,6 +82,11 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame once, into the shared folder, for a result that is read after the job."""
+    return write_table(frame, shared_folder(frame.sparkSession, "result"))
+
+
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return it as read back, free of its lineage."""
     frame.write.parquet(path, partitionBy=list(partition_by))
@@ -113,11 +123,10 @@ class Scratch(Location):
     """
 
     def __init__(self, spark: SparkSession):
-        self._root = shared_folder(spark, "scratch")
-        super().__init__(spark, self._root)
+        super().__init__(spark, shared_folder(spark, "scratch"))
 
     def new_path(self) -> str:
-        return f"{self._root}/{uuid.uuid4().hex}"
+        return f"{self.path}/{uuid.uuid4().hex}"
 
     def write(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         return write_table(frame, self.new_path(), partition_by)
@@ -144,15 +153,16 @@ class Ledger:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._commits = Location(spark, self.path("commits")).children()
+        self._n_commits = self._count_commits()
+        self._facts = cache(lambda number: json.loads(self._commit_file(number).read_text()))
         self._written: dict[str, dict] = {}
 
     def path(self, relative: str) -> str:
         return f"{self.root}/{relative}"
 
     def new_version(self) -> str:
-        """Name an unused subfolder, relative to the root, for the files of the next commit."""
-        return f"v{len(self._commits):06d}-{uuid.uuid4().hex[:8]}"
+        """Name an unused subfolder, relative to the root, for files of the next commit."""
+        return f"v{self._n_commits:06d}-{uuid.uuid4().hex[:8]}"
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Write a table for the next commit, and return it as read back."""
@@ -166,50 +176,52 @@ class Ledger:
     ) -> None:
         """Write ``tables``, then record all new tables together with ``facts``, as JSON.
 
-        ``key`` names the piece of work, so that :meth:`has` can recognise a repeat of it.
+        ``key`` names the piece of work, so that a repeat of it can be recognised.
         """
         concurrently(self.spark, *(partial(self.write, *table) for table in (tables or {}).items()))
-        name = f"{len(self._commits):010d}-{_file_safe(key)}"
         draft = Location(self.spark, self.path(f"{self.new_version()}.json"))
-        draft.write_text(json.dumps({**facts, "tables": self._written}))
-        draft.move_to(self.path(f"commits/{name}"))
-        self._commits.append(name)
+        draft.write_text(json.dumps({**facts, "key": str(key), "tables": self._written}))
+        draft.move_to(self._commit_file(self._n_commits).path)
+        self._n_commits += 1
         self._written = {}
 
     def has(self, key: object) -> bool:
         """Tell whether the work named ``key`` was committed."""
-        return _file_safe(key) in (name.partition("-")[2] for name in self._commits)
+        return any(facts["key"] == str(key) for facts in self._newest_first())
 
     def last(self) -> dict[str, Any]:
         """Return the facts of the latest commit; empty if there is none."""
-        return self._facts(self._commits[-1]) if self._commits else {}
+        return next(self._newest_first(), {})
 
     def history(self) -> list[dict[str, Any]]:
         """Return the facts of every commit, oldest first."""
-        return [self._facts(name) for name in self._commits]
+        return [self._facts(number) for number in range(self._n_commits)]
 
     def table(self, name: str) -> DataFrame:
         """Read the latest committed version of a table."""
-        for commit in reversed(self._commits):
-            part = self._facts(commit)["tables"].get(name)
-            if part:
-                return self._read(name, [part])
-        return self._read(name, [])
+        return self._read(name, n_versions=1)
 
     def appended(self, name: str) -> DataFrame:
         """Read a table to which every commit adds rows."""
-        tables = (facts["tables"] for facts in self.history())
-        return self._read(name, [written[name] for written in tables if name in written])
+        return self._read(name, n_versions=None)
 
-    def _read(self, name: str, parts: list[dict]) -> DataFrame:
+    def _read(self, name: str, n_versions: int | None) -> DataFrame:
+        versions = filter(None, (facts["tables"].get(name) for facts in self._newest_first()))
+        parts = list(islice(versions, n_versions))
         if not parts:
             raise FileNotFoundError(f"no table {name!r} has been committed in {self.root}")
-        reader = self.spark.read.schema(StructType.fromJson(parts[-1]["schema"]))
+        reader = self.spark.read.schema(StructType.fromJson(parts[0]["schema"]))
         return reader.parquet(*(self.path(part["path"]) for part in parts))
 
-    def _facts(self, commit: str) -> dict[str, Any]:
-        return json.loads(Location(self.spark, self.path(f"commits/{commit}")).read_text())
+    def _newest_first(self) -> Iterator[dict[str, Any]]:
+        return map(self._facts, reversed(range(self._n_commits)))
 
+    def _commit_file(self, number: int) -> Location:
+        return Location(self.spark, self.path(f"commits/{number:010d}.json"))
 
-def _file_safe(key: object) -> str:
-    return f"{quote(str(key), safe='')}.json"
+    def _count_commits(self) -> int:
+        """Commits are numbered without gaps, so even a long history takes only a few lookups."""
+        bound = 0
+        while self._commit_file(bound).exists():
+            bound = 2 * bound + 1
+        return bisect_left(range(bound), True, key=lambda n: not self._commit_file(n).exists())

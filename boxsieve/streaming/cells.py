@@ -97,10 +97,8 @@ def start_readiness(
         ledger = Ledger(batch.sparkSession, folder)
         receipts = FeatureFolders(ledger)
         touched = delivered_features(batch)
-        known = batch.join(objects, "object_id", "left_semi").where("feature_id IS NOT NULL")
-        receipts.merge(
-            known.select("feature_id", "object_id", "arrived_at"), touched, {"arrived_at": "min"}
-        )
+        arrivals = batch.select("feature_id", "object_id", "arrived_at").dropna()
+        receipts.merge(arrivals, touched, objects.select("object_id"), arrived_at="min")
 
         received = receipts.read(touched)
         starts = received.groupBy("feature_id").agg(F.expr("min(arrived_at) AS started_at"))

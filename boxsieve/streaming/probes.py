@@ -12,13 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from boxsieve.functions.values import is_among
 from boxsieve.operators.probes import measure_probes
-from boxsieve.plans.assay import ProbeSelector
+from boxsieve.plans.assay import ProbeSelector, with_relevance
 from boxsieve.plans.rules import DEFAULT_RULES, Rules, Selection
 from boxsieve.plans.selector import decision_trace, selected_features
 from boxsieve.sources.assay import PROBE_SCHEMA, Samples
 from boxsieve.storage import Ledger
 from boxsieve.streaming.sinks import append_rows, appended_rows, commit_batches
 
+_INSTANT = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', arrived_at)"
+
 
 def read_probe_stream(spark: SparkSession, path: str, schema: str = PROBE_SCHEMA) -> DataFrame:
     """Stream the Parquet files of probes that land anywhere under ``path``."""
@@ -50,6 +52,7 @@ def start_probe_selection(
     Every batch publishes the table ``selected`` and adds to ``decisions``. The values of the
     selected probes are saved with it, so earlier batches are never read again.
     """
+    order = ["instant", "probe_id"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -57,10 +60,7 @@ def start_probe_selection(
         saved = ledger.last()
         values = {probe: np.array(row, float) for probe, row in saved.get("values", [])}
         selector = ProbeSelector(samples, rules, Selection.from_json(saved.get("selection")), values)
-
-        instant = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', arrived_at)"
-        timed = batch.withColumn("instant", F.expr(instant))
-        decisions = selector.advance(timed, ["instant", "probe_id"])
+        decisions = selector.advance(batch, order)
         ledger.commit(
             {
                 "selected": selected_features(spark, selector.selection),
@@ -71,8 +71,8 @@ def start_probe_selection(
             values=[(probe, row.tolist()) for probe, row in selector.values.items()],
         )
 
-    first_deliveries = probes.select("probe_id", "arrived_at", "readings").dropDuplicates(["probe_id"])
-    return commit_batches(first_deliveries, folder, drain, handle)
+    scored = with_relevance(probes.withColumn("instant", F.expr(_INSTANT)), samples, order)
+    return commit_batches(scored.dropDuplicates(["probe_id"]), folder, drain, handle)
 
 
 def probe_decisions(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,11 +32,11 @@ def commit_batches(
 ) -> StreamingQuery:
     """Pass each batch to ``handle``, which must commit to the folder's ledger under the batch's id.
 
-    A batch that is replayed after its commit is skipped.
+    Spark only ever replays the latest batch. If that one was committed, it is skipped.
     """
 
     def handle_once(batch: DataFrame, batch_id: int) -> None:
-        if Ledger(batch.sparkSession, folder).has(batch_id):
+        if Ledger(batch.sparkSession, folder).last().get("key") == str(batch_id):
             # Stateful steps before the sink save their state only if the batch is consumed.
             batch.write.format("noop").mode("append").save()
         else:

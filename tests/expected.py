@@ -125,6 +125,9 @@ class BruteForce:
     def select_features(self):
         return self.tables.long.selected_rows()
 
+    def selected_features(self):
+        return [row[:1] for row in self.select_features()]
+
     def decision_trace(self):
         return self.tables.long.select()[2]
 
