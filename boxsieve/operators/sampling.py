@@ -10,7 +10,7 @@ from boxsieve.operators.dependency import Subsets
 from boxsieve.operators.information import score_sets
 from boxsieve.operators.masks import locate_values
 from boxsieve.operators.statistics import class_intervals
-from boxsieve.operators.table import DecisionTable
+from boxsieve.operators.table import FEATURES_PER_LOAD, DecisionTable, in_loads
 from boxsieve.sources.dataset import OBJECT_KEY, Dataset
 
 # A share estimated from this many objects has a standard error of at most 0.005.
@@ -81,26 +81,12 @@ def estimate_information(data: Dataset, subsets: Subsets, size: int = SAMPLE_OBJ
 
     Returns subset_name, dependency_estimate, information_estimate and n_sampled.
     """
-    with _SampledTable(data, size) as table:
-        scores = score_sets(table, list(subsets.values()))
-        n_sampled = table.cohorts[0].n_objects
-    return local_frame(
-        data.spark,
-        ((name, *score[1:], n_sampled) for name, score in zip(subsets, scores)),
-        "subset_name string, dependency_estimate double, information_estimate double,"
-        " n_sampled bigint",
-    )
-
-
-class _SampledTable(DecisionTable):
-    """A table that takes its class statistics from all objects but measures only a sample."""
-
-    def __init__(self, data: Dataset, size: int):
-        super().__init__(data)
-        self._size = size
-
-    def _summarise(self) -> None:
-        super()._summarise()
-        sample = uniform_sample(self.rows.objects, self._size)
-        self.rows = self.rows.with_rows(self.rows.frame.join(sample, OBJECT_KEY))
-        self.cohorts = [c._replace(n_objects=min(c.n_objects, self._size)) for c in self.cohorts]
+    rows = []
+    for names, features in in_loads(subsets, subsets.get, FEATURES_PER_LOAD):
+        with DecisionTable(data) as table:
+            n_sampled = min(size, table.load(features).cohorts[0].n_objects)
+            table.narrow(uniform_sample(table.rows.objects, size), n_sampled)
+            for name, score in zip(names, score_sets(table, [subsets[name] for name in names])):
+                rows.append((name, score.dependency, score.information, n_sampled))
+    estimates = "dependency_estimate double, information_estimate double"
+    return local_frame(data.spark, rows, f"subset_name string, {estimates}, n_sampled bigint")

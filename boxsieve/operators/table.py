@@ -19,7 +19,7 @@ from boxsieve.frames import arrow_bounded, concurrently, session_setting
 from boxsieve.functions.blocks import Block, by_feature
 from boxsieve.operators.cohorts import Cohort, summarise
 from boxsieve.operators.rehearsal import Agenda, Pilot, Question, Rehearsal, Search
-from boxsieve.sources.dataset import Dataset
+from boxsieve.sources.dataset import OBJECT_KEY, Dataset
 from boxsieve.sources.wide import WideDataset
 from boxsieve.storage import Scratch, spread_out
 
@@ -30,6 +30,7 @@ T = TypeVar("T")
 FEATURES_PER_LOAD = 256
 COHORTS_PER_TABLE = 16
 PILOT_OBJECTS = 4096
+MAX_PILOT_SHARE = 0.5
 # For this many of the pilot's ties, a pass brings back this many objects that break them.
 TIES_PER_PASS = 1024
 EXAMPLES_PER_TIE = 16
@@ -103,6 +104,11 @@ class DecisionTable:
             self._summarise()
         return self
 
+    def narrow(self, objects: DataFrame, n_objects: int) -> None:
+        """Measure only some objects against the loaded statistics. Load nothing after this."""
+        self.rows = self.rows.with_rows(self.rows.frame.join(objects, OBJECT_KEY))
+        self.cohorts = [cohort._replace(n_objects=n_objects) for cohort in self.cohorts]
+
     def features_with_values(self, beside: Collection[int] = ()) -> Iterator[list[int]]:
         """Load all features, a batch at a time, and yield those of each that have any value.
 
@@ -175,7 +181,7 @@ class DecisionTable:
 
     def _load_with_pilots(self, features: Collection[int]) -> list[Pilot]:
         def draw() -> tuple[pa.Table, dict[int, np.ndarray]]:
-            fraction = min(1.0, self._pilot_objects / max(self.rows.objects.count(), 1))
+            fraction = min(MAX_PILOT_SHARE, self._pilot_objects / max(self.rows.objects.count(), 1))
             sample = self.rows.with_rows(self.rows.frame.sample(fraction, seed=0))
             frame, places = sample.packed(features, self._class_columns)
             rows = arrow_bounded(frame, "pilot objects", 2 * self._pilot_objects + 1000)

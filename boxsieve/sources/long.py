@@ -74,7 +74,7 @@ class LongDataset(Dataset):
         return known.select("object_id", "feature_id", "value", "label")
 
     def wide(self, features: Collection[int]) -> DataFrame:
-        return pivot_onto(self.objects, self._agreed_values(features), features)
+        return _pivot_onto(self.objects, self._agreed_values(features), features)
 
     def rows_left_out(self, n_values: Mapping[int, int]) -> int:
         counted = n_values.keys() >= set(self.feature_ids)
@@ -94,14 +94,18 @@ class LongDataset(Dataset):
             f"object_id IS NOT NULL AND label IS NOT NULL AND {is_finite('value')} AND "
             + ("feature_id IS NOT NULL" if features is None else is_among("feature_id", features))
         )
-        if not self.has_hot_object:
-            rows = rows.repartition(*OBJECT_KEY)
-        return (
-            rows.groupBy(*OBJECT_KEY, "feature_id")
-            .agg(F.expr("min(value) AS value"), F.expr("max(value) AS largest"))
-            .where("value = largest")
-            .drop("largest")
-        )
+        if self.has_hot_object:
+            return _where_agreed(rows).repartition(*OBJECT_KEY)
+        return _where_agreed(rows.repartition(*OBJECT_KEY))
+
+
+def _where_agreed(rows: DataFrame) -> DataFrame:
+    return (
+        rows.groupBy(*OBJECT_KEY, "feature_id")
+        .agg(F.expr("min(value) AS value"), F.expr("max(value) AS largest"))
+        .where("value = largest")
+        .drop("largest")
+    )
 
 
 class CheckedDataset(Dataset):
@@ -127,11 +131,14 @@ class CheckedDataset(Dataset):
         return rows.select("object_id", "feature_id", "value", "label")
 
     def wide(self, features: Collection[int]) -> DataFrame:
-        return pivot_onto(self.objects, self.cells(features), features)
+        return _pivot_onto(self.objects, self.cells(features).repartition(*OBJECT_KEY), features)
 
 
-def pivot_onto(objects: DataFrame, cells: DataFrame, features: Collection[int]) -> DataFrame:
-    """Add a column per feature to a table of objects, from at most one cell per object and feature."""
+def _pivot_onto(objects: DataFrame, cells: DataFrame, features: Collection[int]) -> DataFrame:
+    """Add a column per feature to the objects, from at most one cell per object and feature.
+
+    The cells should be partitioned by object. Otherwise each is shuffled as a mostly empty wide row.
+    """
     if not features:
         return objects
     columns = (
