@@ -29,18 +29,19 @@ class TooLargeError(ValueError):
 def collect_bounded(frame: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS) -> list[Row]:
     """Return all rows of a small table; raise rather than fetch more than ``limit``."""
     rows = frame.limit(limit + 1).collect()
-    _check_size(len(rows), what, limit)
+    check_size(len(rows), what, limit)
     return rows
 
 
 def arrow_bounded(frame: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS) -> pa.Table:
     """Like :func:`collect_bounded`, as an Arrow table."""
     table = frame.limit(limit + 1).toArrow()
-    _check_size(table.num_rows, what, limit)
+    check_size(table.num_rows, what, limit)
     return table
 
 
-def _check_size(n_rows: int, what: str, limit: int) -> None:
+def check_size(n_rows: int, what: str, limit: int = MAX_COLLECTED_ROWS) -> None:
+    """Raise :class:`TooLargeError` if ``n_rows`` of ``what`` are too many to hold in memory."""
     if n_rows > limit:
         raise TooLargeError(f"there are more than {limit:,} {what}")
 

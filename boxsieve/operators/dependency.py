@@ -10,7 +10,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxsieve.frames import broadcast_if_small, local_frame
+from boxsieve.frames import broadcast_if_small, check_size, local_frame
 from boxsieve.operators.masks import hypercuboid_masks, masks_per_set, subset_masks
 from boxsieve.operators.table import DecisionTable
 from boxsieve.sources.dataset import Dataset
@@ -48,11 +48,13 @@ def subset_dependency(data: Dataset, subsets: Subsets) -> DataFrame:
 
 def feature_significance(data: Dataset, subsets: Subsets) -> DataFrame:
     """What each subset loses without each member: subset_name, feature_id, n_lost, significance."""
-    omissions = [(name, feature) for name in subsets for feature in sorted(subsets[name])]
+    rests = {(name, f): members - {f} for name, members in subsets.items() for f in sorted(members)}
+    rows = []
     with DecisionTable(data) as table:
-        counts = table.count(each for name, f in omissions for each in (subsets[name], subsets[name] - {f}))
-        losses = [counts[subsets[name]] - counts[subsets[name] - {f}] for name, f in omissions]
-        rows = [(*left_out, lost, table.share(lost)) for left_out, lost in zip(omissions, losses)]
+        counts = table.count([*subsets.values(), *rests.values()])
+        for (name, feature), rest in rests.items():
+            n_lost = counts[subsets[name]] - counts[rest]
+            rows.append((name, feature, n_lost, table.share(n_lost)))
     schema = "subset_name string, feature_id bigint, n_lost bigint, significance double"
     return local_frame(data.spark, rows, schema)
 
@@ -62,17 +64,18 @@ def candidate_gain(data: Dataset, subsets: Subsets) -> DataFrame:
 
     Returns subset_name, feature_id, dependency (of both together), n_gained and gain.
     """
+    check_size(len(subsets) * len(data.feature_ids), "pairs of subset and feature")
     rows = []
     with DecisionTable(data) as table:
         for features in table.features_with_values(beside=set().union(*subsets.values())):
-            proposals = _outsiders(subsets, features)
-            counts = table.count([*subsets.values(), *(subsets[name] | {f} for name, f in proposals)])
-            for name, feature in proposals:
-                n_after = counts[subsets[name] | {feature}]
+            grown = {(name, f): subsets[name] | {f} for name, f in _outsiders(subsets, features)}
+            counts = table.count([*subsets.values(), *grown.values()])
+            for (name, feature), members in grown.items():
+                n_after = counts[members]
                 n_gained = n_after - counts[subsets[name]]
                 rows.append((name, feature, table.share(n_after), n_gained, table.share(n_gained)))
-    schema = "subset_name string, feature_id bigint, dependency double, n_gained bigint, gain double"
-    return local_frame(data.spark, rows, schema)
+    scores = "dependency double, n_gained bigint, gain double"
+    return local_frame(data.spark, rows, f"subset_name string, feature_id bigint, {scores}")
 
 
 def relevance_filter(data: Dataset, subsets: Subsets) -> DataFrame:
@@ -81,6 +84,7 @@ def relevance_filter(data: Dataset, subsets: Subsets) -> DataFrame:
     The threshold is the subset's dependency divided by its number of members. Returns subset_name,
     feature_id, relevance and threshold.
     """
+    check_size(len(subsets) * len(data.feature_ids), "pairs of subset and feature")
     rows = []
     with DecisionTable(data) as table:
         for features in table.features_with_values(beside=set().union(*subsets.values())):
@@ -119,7 +123,7 @@ def class_approximations(data: Dataset, subsets: Subsets) -> DataFrame:
 
 
 def class_confusion(data: Dataset, features: Collection[int]) -> DataFrame:
-    """Count the objects of each class that also fit another: label, other_label, n_confused, share."""
+    """Count each class's objects that also fit another: label, other_label, n_confused, share."""
     fitting = _count_per_fitting_class(data, subset_masks(data, features), "label")
     others = data.classes.lookup.selectExpr("class_index", "label AS other_label")
     return (

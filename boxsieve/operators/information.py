@@ -44,7 +44,8 @@ def boundary_information(data: Dataset, subsets: Subsets) -> DataFrame:
     with DecisionTable(data) as table:
         scores = score_sets(table, list(subsets.values()))
     rows = ((name, score.n_boundary, score.information) for name, score in zip(subsets, scores))
-    return local_frame(data.spark, rows, "subset_name string, n_boundary bigint, information double")
+    schema = "subset_name string, n_boundary bigint, information double"
+    return local_frame(data.spark, rows, schema)
 
 
 def feature_ranking(data: Dataset) -> DataFrame:

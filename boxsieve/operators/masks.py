@@ -96,7 +96,8 @@ def _intersect(data: Dataset, sets: Mapping[int, Collection[int]]) -> DataFrame:
     """Intersect each object's masks over several sets in one aggregate, with a column per word."""
     layout = data.classes.layout
     words = (
-        f"bit_and(mask[{word}]) FILTER (WHERE {is_among('feature_id', members)}) AS s{number}_{word}"
+        f"bit_and(mask[{word}]) FILTER (WHERE {is_among('feature_id', members)})"
+        f" AS s{number}_{word}"
         for number, members in sets.items()
         for word in layout.words
     )

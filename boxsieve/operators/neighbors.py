@@ -45,8 +45,9 @@ def nearest_neighbors(data: Dataset, features: Collection[int], seed: int = 42)
     )
     n_points, means, variances = points.selectExpr(
         "count(*)",
-        array_of(f"avg({name})" for name in columns),
-        array_of(f"if(min({name}) < max({name}), var_pop({name}), double('inf'))" for name in columns),
+        array_of(f"avg({c})" for c in columns),
+        # An infinite variance scales a constant feature away.
+        array_of(f"if(min({c}) < max({c}), var_pop({c}), double('inf'))" for c in columns),
     ).first()
     if n_points < 2 or not columns:
         return local_frame(data.spark, [], schema)
@@ -102,7 +103,7 @@ def nearest_neighbors(data: Dataset, features: Collection[int], seed: int = 42)
 
 
 def _curve_positions(points: np.ndarray, curve: int, seed: int) -> pa.Array:
-    """Give points of the unit ball sortable keys: the curve's number, then their interleaved bits."""
+    """Give points of the unit ball sortable keys: the curve's number, then interleaved bits."""
     n_points, n_dimensions = points.shape
     random = np.random.default_rng([seed, curve])
     rotation, _ = np.linalg.qr(random.normal(size=(n_dimensions, n_dimensions)))

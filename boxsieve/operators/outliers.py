@@ -14,7 +14,7 @@ _RANGE_KEY = ["feature_id", "label"]
 
 
 def range_outliers(data: Dataset) -> DataFrame:
-    """Describe both ends of every class range, and what moving each inwards by one value would free.
+    """Describe both ends of every class range, and what moving each one value inwards would free.
 
     Returns feature_id, label, side ('low' or 'high'), edge, n_at_edge, object_id (the smallest at
     the edge), next_value (the class's nearest other value, if any) and n_freed: the objects of

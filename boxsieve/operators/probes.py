@@ -88,7 +88,8 @@ def measure_probes(
                 if len(usable):
                     chunk = _ProbeChunk(samples, values[usable])
                     kept = {name: rows[name].take(usable) for name in keep}
-                    yield pa.record_batch(kept | {name: getattr(chunk, name)() for name in measures})
+                    measured = {name: getattr(chunk, name)() for name in measures}
+                    yield pa.record_batch(kept | measured)
 
     return probes.select(*dict.fromkeys([*keep, "readings"])).mapInArrow(measure, schema)
 

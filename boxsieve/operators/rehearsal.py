@@ -15,11 +15,15 @@ and never what the result is.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from boxsieve.functions.blocks import Block
 from boxsieve.operators.cohorts import Cohort
 
+#: Two sets on which the pilot has the same number of positive objects.
+Tie = tuple[frozenset[int], frozenset[int]]
+
 
 class Question(NamedTuple):
     """A sum over a cohort's objects. ``measure`` names the method of ``Block`` that gives it."""
@@ -27,18 +31,20 @@ class Question(NamedTuple):
     measure: str
     features: frozenset[int]
 
+    def put_to(self, block: Block) -> float:
+        return getattr(block, self.measure)(self.features)[0]
+
 
+@dataclass
 class Agenda:
-    """What the next pass should find out about one cohort."""
+    """What the rehearsals on one cohort have left open."""
 
-    def __init__(self) -> None:
-        self.questions: set[Question] = set()
-        #: Pairs of sets on which the pilot has the same number of positive objects.
-        self.ties: set[tuple[frozenset[int], frozenset[int]]] = set()
+    questions: set[Question] = field(default_factory=set)
+    ties: set[Tie] = field(default_factory=set)
 
 
 class Pilot:
-    """A sample that stands for all of a cohort's objects, and rare ones that stand for themselves."""
+    """A sample that stands for a whole cohort, and rare objects that stand for themselves."""
 
     def __init__(self, sample: Block, n_objects: int):
         self._n_objects = n_objects
@@ -49,13 +55,11 @@ class Pilot:
 
     def guess(self, question: Question) -> float:
         """Estimate an answer. A set without any ambiguous object gets exactly all objects."""
-        measure, features = question
-        if measure == "positives":
-            return self._n_objects - sum(
-                weight * (block.n_objects - block.positives(features)[0])
-                for block, weight in self._weighted
-            )
-        return sum(weight * block.boundary_weights(features)[0] for block, weight in self._weighted)
+        if question.measure != "positives":
+            return sum(weight * question.put_to(block) for block, weight in self._weighted)
+        return self._n_objects - sum(
+            weight * (block.n_objects - question.put_to(block)) for block, weight in self._weighted
+        )
 
 
 class Rehearsal:

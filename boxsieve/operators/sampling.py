@@ -19,10 +19,15 @@ SAMPLE_OBJECTS = 10_000
 BUCKET_OBJECTS = 100_000
 
 
-def uniform_sample(objects: DataFrame, size: int) -> DataFrame:
-    """Take the ``size`` objects whose ids hash lowest, as the small side of a join."""
-    first = objects.orderBy(F.expr("xxhash64(object_id)"), "object_id").limit(size)
-    return broadcast_if_small(first, 2 * size)
+def uniform_sample(objects: DataFrame, size: int, n_objects: int) -> DataFrame:
+    """Take the ``size`` objects whose ids hash lowest, as the small side of a join.
+
+    Only hashes under a generous cut-off are ranked, so however many partitions there are, a few
+    times ``size`` rows meet in one task.
+    """
+    draw = f"xxhash64(object_id) / {2.0**64!r}D + 0.5"
+    likely = objects.where(f"{draw} <= {(2 * size + 1000) / max(n_objects, 1)!r}D")
+    return broadcast_if_small(likely.orderBy(F.expr(draw), "object_id").limit(size), 2 * size)
 
 
 def stratified_sample(data: Dataset, one_in: int) -> DataFrame:
@@ -64,7 +69,8 @@ def estimate_relevance(data: Dataset, size: int = SAMPLE_OBJECTS) -> DataFrame:
     classes, cells = data.classes, data.cells()
     n_sampled = min(size, classes.n_objects)
     intervals = class_intervals(cells)
-    tested = cells.join(uniform_sample(data.objects, size), OBJECT_KEY)
+    sample = uniform_sample(data.objects, size, classes.n_objects)
+    tested = cells.join(sample, OBJECT_KEY, "left_semi")
     located = locate_values(tested, intervals, classes, len(data.feature_ids))
     estimate = "1D" if len(classes) == 1 else f"count_if(n_classes = 1) / {max(n_sampled, 1)}D"
     # The ranges bring in the features for which no sampled object has a value.
@@ -84,8 +90,9 @@ def estimate_information(data: Dataset, subsets: Subsets, size: int = SAMPLE_OBJ
     rows = []
     for names, features in in_loads(subsets, subsets.get, FEATURES_PER_LOAD):
         with DecisionTable(data) as table:
-            n_sampled = min(size, table.load(features).cohorts[0].n_objects)
-            table.narrow(uniform_sample(table.rows.objects, size), n_sampled)
+            n_objects = table.load(features).cohorts[0].n_objects
+            n_sampled = min(size, n_objects)
+            table.narrow(uniform_sample(table.rows.objects, size, n_objects), n_sampled)
             for name, score in zip(names, score_sets(table, [subsets[name] for name in names])):
                 rows.append((name, score.dependency, score.information, n_sampled))
     estimates = "dependency_estimate double, information_estimate double"

@@ -6,18 +6,17 @@ import logging
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack
-from typing import NamedTuple, TypeVar
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from boxsieve.frames import arrow_bounded, concurrently, session_setting
-from boxsieve.functions.blocks import Block, by_feature
+from boxsieve.functions.blocks import by_feature
 from boxsieve.operators.cohorts import Cohort, summarise
+from boxsieve.operators.passes import Findings, Inquiry, run_pass
 from boxsieve.operators.rehearsal import Agenda, Pilot, Question, Rehearsal, Search
 from boxsieve.sources.dataset import OBJECT_KEY, Dataset
 from boxsieve.sources.wide import WideDataset
@@ -31,9 +30,8 @@ FEATURES_PER_LOAD = 256
 COHORTS_PER_TABLE = 16
 PILOT_OBJECTS = 4096
 MAX_PILOT_SHARE = 0.5
-# For this many of the pilot's ties, a pass brings back this many objects that break them.
+# For this many of the pilot's ties, a pass looks for objects that break them.
 TIES_PER_PASS = 1024
-EXAMPLES_PER_TIE = 16
 
 # The JVM never compiles a longer method, and wide rows easily lead to one. With this limit, Spark
 # splits the generated code instead.
@@ -137,28 +135,28 @@ class DecisionTable:
         known = self._answers[0]
         still_open = [question for question in questions if question not in known]
         for batch, features in in_loads(still_open, lambda q: q.features, self.features_per_load):
-            agenda = Agenda()
-            agenda.questions.update(batch)
-            self.load(features)._run_pass({0: agenda})
+            self.load(features)._run_pass({0: Agenda(set(batch))})
         return [known[question] for question in questions]
 
     def solve(self, searches: Sequence[Search]) -> list:
         """Run searches side by side and return their exact results. See ``rehearsal`` for how."""
         results = {}
-        loads = in_loads(range(len(searches)), lambda n: searches[n].features, self.features_per_load)
-        for unsolved, features in loads:
+        numbers, size = range(len(searches)), self.features_per_load
+        for unsolved, features in in_loads(numbers, lambda n: searches[n].features, size):
             pilots = self._load_with_pilots(features)
             while unsolved:
                 agendas: dict[int, Agenda] = defaultdict(Agenda)
-                for number in list(unsolved):
+                for number in unsolved:
                     _, run, c = searches[number]
                     measures = Rehearsal(self.cohorts[c], self._answers[c], pilots[c], agendas[c])
-                    results[number] = run(measures)
+                    result = run(measures)
                     if not measures.guessed:
-                        unsolved.remove(number)
-                for cohort, rare_objects in self._run_pass(agendas).items():
-                    pilots[cohort].add(rare_objects)
-        return [results[number] for number in range(len(searches))]
+                        results[number] = result
+                unsolved = [number for number in unsolved if number not in results]
+                for c, found in self._run_pass(agendas).items():
+                    if found.tie_breakers:
+                        pilots[c].add(found.tie_breakers)
+        return [results[number] for number in numbers]
 
     def _load_rows(self, features: Collection[int]) -> bool:
         """Make ``features`` cheap to scan. Tell whether anything had to change."""
@@ -183,7 +181,7 @@ class DecisionTable:
         def draw() -> tuple[pa.Table, dict[int, np.ndarray]]:
             fraction = min(MAX_PILOT_SHARE, self._pilot_objects / max(self.rows.objects.count(), 1))
             sample = self.rows.with_rows(self.rows.frame.sample(fraction, seed=0))
-            frame, places = sample.packed(features, self._class_columns)
+            frame, places = sample.packed(self.features, self._class_columns)
             rows = arrow_bounded(frame, "pilot objects", 2 * self._pilot_objects + 1000)
             return rows, by_feature(rows["values"], places)
 
@@ -191,99 +189,22 @@ class DecisionTable:
         (rows, values), *_ = concurrently(self.data.spark, draw, *summaries)
         return [Pilot(cohort.block(rows, values), cohort.n_objects) for cohort in self.cohorts]
 
-    def _run_pass(self, agendas: Mapping[int, Agenda]) -> dict[int, Block]:
-        """Answer the cohorts' questions in one scan, and return the objects that break their ties.
-
-        Objects stay where they are. Each task shuffles one partial sum per question.
-        """
+    def _run_pass(self, agendas: Mapping[int, Agenda]) -> dict[int, Findings]:
+        """Settle the cohorts' open questions in one scan of the columns that they need."""
         n_ties = TIES_PER_PASS // max(len(agendas), 1)
         inquiries = {
-            number: _Inquiry(self.cohorts[number], list(asked.questions), list(asked.ties)[:n_ties])
+            number: Inquiry(self.cohorts[number], list(asked.questions), list(asked.ties)[:n_ties])
             for number, asked in agendas.items()
             if asked.questions
         }
         if not inquiries:
             return {}
-        features = set().union(*(inquiry.features() for inquiry in inquiries.values()))
+        features = set().union(*(inquiry.features for inquiry in inquiries.values()))
         columns = (inquiry.cohort.column for inquiry in inquiries.values())
-        frame, places = self.rows.packed(features, {c: self._class_columns[c] for c in columns})
-        findings = (
-            frame.mapInArrow(_inquire(inquiries, places), from_arrow_schema(_FINDING))
-            .groupBy("cohort", "slot")
-            .agg(F.expr("sum(part) AS total"), F.expr("first(example) AS example"))
-        )
-
-        totals, examples = {}, defaultdict(list)
-        for row in arrow_bounded(findings, "questions").to_pylist():
-            if row["example"] is None:
-                totals[row["cohort"], row["slot"]] = row["total"]
-            else:
-                examples[row["cohort"]].append(row["example"])
-        for number, inquiry in inquiries.items():
-            for slot, question in enumerate(inquiry.questions):
-                self._answers[number][question] = totals.get((number, slot), 0.0)
+        rows, places = self.rows.packed(features, {c: self._class_columns[c] for c in columns})
+        findings = run_pass(rows, places, inquiries)
+        for number, found in findings.items():
+            self._answers[number].update(found.answers)
         self.n_passes += 1
-        log.debug("pass %d answered %d questions", self.n_passes, len(totals))
-        return {number: inquiries[number].block(rows, places) for number, rows in examples.items()}
-
-
-class _Inquiry(NamedTuple):
-    """One cohort's part of a pass."""
-
-    cohort: Cohort
-    questions: list[Question]
-    ties: list[tuple[frozenset[int], frozenset[int]]]
-
-    def features(self) -> set[int]:
-        return set().union(*(q.features for q in self.questions), *(a | b for a, b in self.ties))
-
-    def block(self, examples: list[list[float]], features: Collection[int]) -> Block:
-        """Rebuild objects from rows of their class rank and their values."""
-        own, *columns = np.array(examples).T
-        values = defaultdict(lambda: np.full(len(own), np.nan), zip(features, columns))
-        return Block(own.astype(int), len(self.cohort.labels), values, self.cohort.ranges)
-
-
-# A partial sum has the slot of its question. An example has a negative slot, which it shares with
-# other tasks' examples for the same tie, so that only a bounded number survive the aggregate.
-_FINDING = pa.schema(
-    {
-        "cohort": pa.int32(),
-        "slot": pa.int32(),
-        "part": pa.float64(),
-        "example": pa.list_(pa.float64()),
-    }
-)
-
-
-def _inquire(inquiries: Mapping[int, _Inquiry], places: dict[int, int]) -> Callable:
-    """Return the task of a pass, which turns batches of objects into rows of ``_FINDING``."""
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {number: np.zeros(len(each.questions)) for number, each in inquiries.items()}
-        examples = defaultdict(list)
-        for rows in batches:
-            values = by_feature(rows["values"], places)
-            for number, (cohort, questions, ties) in inquiries.items():
-                block = cohort.block(rows, values)
-                if not block.n_objects:
-                    continue
-                sums[number] += [getattr(block, name)(features)[0] for name, features in questions]
-                for tie, (one, other) in enumerate(ties):
-                    breaking = np.flatnonzero(block.ambiguous(one) != block.ambiguous(other))
-                    found = examples[number, tie]
-                    found += map(block.row, breaking[: EXAMPLES_PER_TIE - len(found)])
-
-        offset = TaskContext.get().partitionId()
-        findings = [
-            {"cohort": number, "slot": slot, "part": part}
-            for number, parts in sums.items()
-            for slot, part in enumerate(parts)
-        ] + [
-            {"cohort": number, "slot": ~(tie * EXAMPLES_PER_TIE + at % EXAMPLES_PER_TIE), "example": row}
-            for (number, tie), found in examples.items()
-            for at, row in enumerate(found, start=offset)
-        ]
-        yield pa.RecordBatch.from_pylist(findings, _FINDING)
-
-    return task
+        log.debug("pass %d read %d features", self.n_passes, len(features))
+        return findings

@@ -16,6 +16,7 @@ log = logging.getLogger(__name__)
 
 CELL_FAULTS = ("unknown", "wrong_label", "bad_value", "conflicting", "repeated")
 
+_CLAIM_KEY = ["object_id", "feature_id", "label"]
 _CLAIM_FAULT = """CASE
     WHEN feature_id IS NULL THEN 'no_feature'
     WHEN own_label IS NULL THEN 'unknown'
@@ -90,9 +91,9 @@ def _with_own_label(rows: DataFrame, objects: DataFrame) -> DataFrame:
 def faulty_claims(data: LongDataset) -> DataFrame:
     """Group the rows by object, feature and label, and keep the groups that are not one good row.
 
-    Returns those three columns, n_rows, n_finite, disagree, and the fault of the whole group, if any.
+    Returns those three columns, n_rows, n_finite, disagree, and the whole group's fault, if any.
     """
-    claims = data.rows.groupBy("object_id", "feature_id", "label").agg(
+    claims = data.rows.groupBy(_CLAIM_KEY).agg(
         F.expr("count(*) AS n_rows"),
         F.expr(f"count({finite('value')}) AS n_finite"),
         F.expr(f"nvl(min({finite('value')}) < max({finite('value')}), false) AS disagree"),
@@ -111,7 +112,7 @@ def rejected_rows(rows: DataFrame, claims: DataFrame) -> DataFrame:
     Mere repeats of an accepted value are harmless and are not among them.
     """
     claims = claims.where("fault IS NOT NULL OR disagree OR n_finite < n_rows")
-    same = " AND ".join(f"row.{key} <=> claim.{key}" for key in ("object_id", "feature_id", "label"))
+    same = " AND ".join(f"row.{key} <=> claim.{key}" for key in _CLAIM_KEY)
     cause = f"coalesce(fault, {_VALUE_FAULT}, if(disagree, 'conflicting', NULL))"
     return (
         rows.alias("row")

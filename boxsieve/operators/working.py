@@ -53,7 +53,7 @@ def drop_features(working: DataFrame, features: Collection[int]) -> DataFrame:
 
 
 def describe_objects(working: DataFrame, layout: MaskLayout) -> DataFrame:
-    """Return object_id, label, feature_ids (those it has a value for) and its mask on them, as text."""
+    """Return object_id, label and, as text, the feature_ids it has a value for and its mask."""
     held = held_features(working)
     present = array_of(f"nvl2({value_column(feature)}, '{feature}', NULL)" for feature in held)
     return working.selectExpr(

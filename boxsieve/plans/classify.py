@@ -114,9 +114,10 @@ def train_classifier(
     """Select features from the objects of ``data``, and save them with a model to ``folder``."""
     with DecisionTable(data) as table:
         selection = select_in(table)
-        model = CenterModel.of(
-            table.cohorts[0], selection.members, standardise=standardise, prefer_fitting=prefer_fitting
-        )
+        (cohort,) = table.cohorts
+    model = CenterModel.of(
+        cohort, selection.members, standardise=standardise, prefer_fitting=prefer_fitting
+    )
     model.save(data.spark, folder, selection)
 
 

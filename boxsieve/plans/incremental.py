@@ -42,7 +42,7 @@ class _Continued(Dataset):
 def update_selection(
     folder: str, run_id: object, arrivals: Dataset, rules: Rules = DEFAULT_RULES
 ) -> Selection:
-    """Continue the selection saved in ``folder`` with the features of ``arrivals``, by ascending id.
+    """Continue the selection saved in ``folder`` with the features of ``arrivals``, in id order.
 
     The objects must stay the same from run to run. Of earlier features only the selected ones are
     needed, and their values are saved, so rejected ones are never read or decided again. A run
@@ -88,8 +88,8 @@ def update_by_day(data: LongDataset, folder: str, rules: Rules = DEFAULT_RULES)
         with Scratch(data.spark) as scratch:
             cleaned = scratch.write(data.wide(features))
             for day in days:
-                arrivals = WideDataset.of_wide(drop_features(cleaned, features - {*due[day]}), due[day])
-                update_selection(folder, day, arrivals, rules)
+                columns = drop_features(cleaned, features.difference(due[day]))
+                update_selection(folder, day, WideDataset.of_wide(columns, due[day]), rules)
     return daily_history(data.spark, folder)
 
 
@@ -99,6 +99,7 @@ def daily_history(spark: SparkSession, folder: str) -> DataFrame:
     for facts in Ledger(spark, folder).history():
         after = Selection.from_json(facts["selection"])
         day = date.fromisoformat(facts["run_id"])
-        rows.append((day, facts["n_new"], id_list(after.members), after.dependency, after.threshold))
+        selected = id_list(after.members)
+        rows.append((day, facts["n_new"], selected, after.dependency, after.threshold))
     schema = "run_date date, n_new bigint, selected string, dependency double, threshold double"
     return local_frame(spark, rows, schema)

@@ -31,26 +31,24 @@ def select_from_folders(
 
     ``output`` is used as by :func:`select_features`. Its subfolder ``input`` gets the parsed lines
     and what was left out of them: ``quarantine`` (bad lines), ``conflicting_labels`` and
-    ``rejected_values``. A resumed job reads the parsed lines instead of the text.
+    ``rejected_rows``. A resumed job reads the parsed lines instead of the text.
     """
     inputs = Ledger(spark, f"{output}/input")
     if inputs.last():
         parsed = inputs.table("parsed")
     else:
         names = [folders.CLASS_FOLDER, *folders.feature_folders(spark, root, n_features)]
-        parsed = folders.store_parsed(folders.read_folders(spark, root, names, n_partitions), inputs)
+        lines = folders.read_folders(spark, root, names, n_partitions)
+        parsed = folders.store_parsed(lines, inputs)
     labels = folders.label_rows(parsed)
     data = LongDataset(labelled_objects(labels), folders.feature_rows(parsed))
 
     def quarantine_conflicts() -> None:
         if not inputs.has("conflicts"):
-            conflicts = {
-                "conflicting_labels": labels.distinct().join(data.objects, "object_id", "left_anti"),
-                "rejected_values": rejected_rows(
-                    data.rows, inputs.write("faulty_claims", faulty_claims(data))
-                ),
-            }
-            inputs.commit(conflicts, key="conflicts")
+            claims = inputs.write("faulty_claims", faulty_claims(data))
+            torn = labels.distinct().join(data.objects, "object_id", "left_anti")
+            rejected = rejected_rows(data.rows, claims)
+            inputs.commit({"conflicting_labels": torn, "rejected_rows": rejected}, key="conflicts")
 
     def select() -> Outcome:
         return select_features(data, output, restarts=restarts, seed=seed)
@@ -101,7 +99,9 @@ def select_from_sparse(
     return select_features(data, output, restarts=restarts, seed=seed, relevance=relevance)
 
 
-def write_reduced_dataset(data: WideDataset, output: str, id_column: str = "object_id") -> DataFrame:
+def write_reduced_dataset(
+    data: WideDataset, output: str, id_column: str = "object_id"
+) -> DataFrame:
     """Select, then store every row, labelled or not, with the selected columns only.
 
     Commits the tables ``reduced`` and ``selected`` to ``output``, where they replace those of an

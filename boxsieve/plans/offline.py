@@ -39,7 +39,9 @@ def prune_subsets(data: Dataset, subsets: Subsets) -> DataFrame:
     )
 
 
-def greedy_forward_selection(data: Dataset, features_per_load: int = FEATURES_PER_LOAD) -> DataFrame:
+def greedy_forward_selection(
+    data: Dataset, features_per_load: int = FEATURES_PER_LOAD
+) -> DataFrame:
     """Keep adding the feature with the best gain, the smallest id among equals, until none gains.
 
     Returns feature_id, step, and n_positive and dependency after that step.
@@ -79,8 +81,5 @@ def core_features(data: Dataset) -> DataFrame:
         selected = select_in(table).members
         losses = zip(data.feature_ids, (whole - count for count in without))
         rows = [(f, n_lost, table.share(n_lost), n_lost > 0, f in selected) for f, n_lost in losses]
-    return local_frame(
-        data.spark,
-        rows,
-        "feature_id bigint, n_lost bigint, significance double, is_core boolean, is_selected boolean",
-    )
+    schema = "feature_id bigint, n_lost bigint, significance double"
+    return local_frame(data.spark, rows, f"{schema}, is_core boolean, is_selected boolean")

@@ -157,9 +157,11 @@ class Rules:
 
         (incumbent,) = replaceable
         if n_after < measures.n_objects:
-            action, duel = "duel_boundary", self.duel_boundary(measures, members, candidate, incumbent)
+            action = "duel_boundary"
+            duel = self.duel_boundary(measures, members, candidate, incumbent)
         else:
-            action, duel = "duel_saturated", self.duel_saturated(measures, candidate, incumbent)
+            action = "duel_saturated"
+            duel = self.duel_saturated(measures, candidate, incumbent)
         return Verdict(action, swapped if duel.kept_id == candidate else members, dependency)
 
     def redundant_subset(

@@ -20,6 +20,8 @@ from boxsieve.storage import Scratch
 # A site with more values than this is never gathered in one task.
 MAX_TASK_VALUES = 1_000_000
 
+_RESULT_COLUMNS = "n_objects bigint, n_classes bigint, selected string, dependency double"
+
 
 def select_per_site(
     data: WideDataset,
@@ -41,7 +43,7 @@ def select_per_site(
     )
     rows = rows.where("site IS NOT NULL")
     site_type = column_type(rows, "site")
-    schema = f"site {site_type}, n_objects bigint, n_classes bigint, selected string, dependency double"
+    schema = f"site {site_type}, {_RESULT_COLUMNS}"
 
     sizes = rows.groupBy("site").count()
     too_large = sizes.where(f"count > {max_task_values // max(len(features), 1)}").select("site")

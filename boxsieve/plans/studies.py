@@ -62,7 +62,8 @@ def arrival_order_study(data: Dataset) -> DataFrame:
         (name, *_result(run), sum(made.action != "irrelevant" for made in run.decisions))
         for name, run in zip(orders, runs)
     )
-    return local_frame(data.spark, rows, f"arrival_order string, {_RESULT_COLUMNS}, n_passed bigint")
+    schema = f"arrival_order string, {_RESULT_COLUMNS}, n_passed bigint"
+    return local_frame(data.spark, rows, schema)
 
 
 def restart_seed_study(
@@ -119,8 +120,8 @@ def select_one_vs_rest(data: Dataset) -> DataFrame:
         (label, size, id_list(selection.members), selection.dependency)
         for label, size, selection in zip(labels, data.classes.sizes, selections)
     )
-    schema = f"label {data.classes.label_type}, n_objects bigint, selected string, dependency double"
-    return local_frame(data.spark, rows, schema)
+    results = "n_objects bigint, selected string, dependency double"
+    return local_frame(data.spark, rows, f"label {data.classes.label_type}, {results}")
 
 
 def select_on_sample(data: LongDataset, one_in: int = 10) -> DataFrame:

@@ -34,7 +34,9 @@ def redundant_subset(
     return _report(data, trials, _joined, judge, "redundant string, n_redundant bigint")
 
 
-def duel_boundary(data: Dataset, trials: Sequence[Trial], rules: Rules = DEFAULT_RULES) -> DataFrame:
+def duel_boundary(
+    data: Dataset, trials: Sequence[Trial], rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Score candidate and incumbent by the information of the set without the other.
 
     Returns trial_id, candidate_score, incumbent_score and kept_id.
@@ -63,13 +65,14 @@ def duel_saturated(
 def eliminate_redundancy(
     data: Dataset, trials: Sequence[Trial], rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Settle each candidate as if it had passed the gate: trial_id, action, selected, dependency."""
+    """Settle each candidate as if it passed the gate: trial_id, action, selected, dependency."""
 
     def judge(trial: Trial, measures: Measures) -> tuple:
         action, members, dependency = rules.settle(measures, trial.members, trial.candidate)
         return action, id_list(members), dependency
 
-    return _report(data, trials, _joined, judge, "action string, selected string, dependency double")
+    columns = "action string, selected string, dependency double"
+    return _report(data, trials, _joined, judge, columns)
 
 
 def largest_redundant_subset(

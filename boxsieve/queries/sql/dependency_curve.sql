@@ -23,6 +23,7 @@ WITH spans AS (
                AS n_positive
     FROM (SELECT DISTINCT feature_id FROM vector_cells), shape
 )
-SELECT feature_id, n_positive, n_positive - lag(n_positive, 1, 0) OVER (ORDER BY feature_id) AS n_new,
+SELECT feature_id, n_positive,
+       n_positive - lag(n_positive, 1, 0) OVER (ORDER BY feature_id) AS n_new,
        n_positive / n AS dependency
 FROM curve

@@ -16,5 +16,6 @@ WITH distances AS (
     FROM relevances LEFT JOIN memberships USING (feature_id), total
     GROUP BY feature_id, relevance, n
 )
-SELECT *, (SELECT 1 + count(*) FROM scores other WHERE other.score - own.score > 1e-12) AS score_rank
+SELECT *,
+       (SELECT 1 + count(*) FROM scores other WHERE other.score - own.score > 1e-12) AS score_rank
 FROM scores own

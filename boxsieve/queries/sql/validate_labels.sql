@@ -10,7 +10,8 @@ SELECT object_id,
             WHEN len(listed.labels) = 0 THEN 'unlabelled'
             WHEN len(listed.labels) > 1 THEN 'conflict'
             WHEN claimed.n IS NULL THEN 'no_cells'
-            WHEN NOT list_has_all(listed.labels, claimed.labels) THEN 'cell_mismatch' END AS problem,
+            WHEN NOT list_has_all(listed.labels, claimed.labels) THEN 'cell_mismatch'
+       END AS problem,
        coalesce(listed.n, 0) AS n_label_rows, coalesce(claimed.n, 0) AS n_cell_rows
 FROM listed FULL JOIN claimed USING (object_id)
 WHERE problem IS NOT NULL

@@ -52,8 +52,12 @@ def trials(spark: SparkSession, data_dir: str) -> list[Trial]:
 def data_and_subsets(
     spark: SparkSession, data_dir: str
 ) -> tuple[LongDataset, dict[str, frozenset[int]]]:
+    """The long data set and the listed sets. The small jobs that describe them run together."""
     data = long_data(spark, data_dir)
-    return tuple(concurrently(spark, data.inspected, lambda: subsets(spark, data_dir)))
+    listed, *_ = concurrently(
+        spark, lambda: subsets(spark, data_dir), lambda: data.classes, lambda: data.has_hot_object
+    )
+    return data, listed
 
 
 def data_and_current(spark: SparkSession, data_dir: str) -> tuple[LongDataset, frozenset[int]]:
@@ -63,7 +67,8 @@ def data_and_current(spark: SparkSession, data_dir: str) -> tuple[LongDataset, f
 
 def data_and_trials(spark: SparkSession, data_dir: str) -> tuple[LongDataset, list[Trial]]:
     data = long_data(spark, data_dir)
-    return data, concurrently(spark, lambda: trials(spark, data_dir), lambda: data.has_hot_object)[0]
+    listed, _ = concurrently(spark, lambda: trials(spark, data_dir), lambda: data.has_hot_object)
+    return data, listed
 
 
 def as_matrix(rows: DataFrame, *carried: str) -> WideDataset:

@@ -12,8 +12,9 @@ SETTINGS = {
     # Split hot join keys even where a later aggregate then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
-    # Iterative jobs come back to the same generated classes.
+    # Iterative jobs and streams keep coming back to the same generated classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

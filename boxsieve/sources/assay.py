@@ -39,7 +39,7 @@ class Samples(NamedTuple):
 
 
 def read_samples(samples: DataFrame) -> Samples:
-    """Read (sample_no, diagnosis), where ``sample_no`` counts from 1. Undiagnosed ones are left out."""
+    """Read the diagnosed rows of (sample_no, diagnosis), where ``sample_no`` counts from 1."""
     labelled = samples.select("diagnosis", "sample_no").dropna()
     rows = arrow_bounded(labelled, "samples", MAX_SAMPLES)
     rows = rows.sort_by([("diagnosis", "ascending"), ("sample_no", "ascending")])

@@ -96,7 +96,7 @@ class Dataset(ABC):
 
 
 def unpivot(wide: DataFrame, features: Collection[int]) -> DataFrame:
-    """Replace the columns of ``features`` by a row of feature_id and value for each, nulls included."""
+    """Replace the columns of ``features`` by rows of feature_id and value, nulls included."""
     features = sorted(features)
     columns = [value_column(feature) for feature in features]
     values = f"cast({array_of(columns)} AS ARRAY<DOUBLE>)"

@@ -95,7 +95,7 @@ def feature_folders(spark: SparkSession, root: str, n_features: int | None = Non
 def read_folders(
     spark: SparkSession, root: str, folders: Sequence[str], n_partitions: int | None = None
 ) -> DataFrame:
-    """Read the named folders only, as :func:`parse_lines` gives them. A missing one has no lines."""
+    """Read only the named folders, through :func:`parse_lines`. A missing one has no lines."""
     present = set(Location(spark, root).children())
     paths = [f"{root.rstrip('/')}/{folder}" for folder in folders if folder in present]
     if paths:
@@ -216,7 +216,7 @@ def exported_root(spark: SparkSession, output: str) -> str:
 
 
 def export_summary(spark: SparkSession, output: str) -> DataFrame:
-    """Read the latest export back as folder, class_code, label, n_lines, and the values' lo and hi."""
+    """Sum up the latest export's files: folder, class_code, label, n_lines, lo, hi."""
     root = exported_root(spark, output)
     parsed = read_folders(spark, root, [CLASS_FOLDER, *feature_folders(spark, root)])
     return (

@@ -47,8 +47,9 @@ class LongDataset(Dataset):
 
     @cached_property
     def feature_ids(self) -> list[int]:
-        named, _ = concurrently(self.spark, lambda: self.rows_per_feature, lambda: self.has_hot_object)
-        return sorted(feature for feature in named if feature is not None)
+        # Whoever lists the features goes on to read them, so probe for skew in the meantime.
+        concurrently(self.spark, lambda: self.rows_per_feature, lambda: self.has_hot_object)
+        return sorted(feature for feature in self.rows_per_feature if feature is not None)
 
     @cached_property
     def has_hot_object(self) -> bool:
@@ -137,7 +138,7 @@ class CheckedDataset(Dataset):
 def _pivot_onto(objects: DataFrame, cells: DataFrame, features: Collection[int]) -> DataFrame:
     """Add a column per feature to the objects, from at most one cell per object and feature.
 
-    The cells should be partitioned by object. Otherwise each is shuffled as a mostly empty wide row.
+    The cells should be partitioned by object, or each is shuffled as a mostly empty wide row.
     """
     if not features:
         return objects

@@ -54,8 +54,8 @@ class WideDataset(Dataset):
         return self.frame.selectExpr(*OBJECT_KEY, *map(quoted, self.carried), *values)
 
     def cells(self, features: Collection[int] | None = None) -> DataFrame:
-        features = self.feature_ids if features is None else features
-        return Dataset.cells(self.with_rows(spread_out(self.frame, len(self.expressions))), features)
+        spread = self.with_rows(spread_out(self.frame, len(self.expressions)))
+        return Dataset.cells(spread, features)
 
     def packed(
         self, features: Collection[int], columns: Mapping[str, Column]

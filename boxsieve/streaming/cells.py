@@ -77,7 +77,8 @@ def start_class_statistics(
         store = FeatureStore(batch.sparkSession, folder)
         touched = store.prepare(batch, objects)
         changed = class_statistics(store.values(touched))
-        store.commit(batch_id, {"statistics": _upsert(store.ledger, "statistics", changed, touched)})
+        statistics = _upsert(store.ledger, "statistics", changed, touched)
+        store.commit(batch_id, {"statistics": statistics})
 
     return commit_batches(rows, folder, drain, handle)
 
@@ -101,13 +102,14 @@ def start_readiness(
         receipts.merge(arrivals, touched, objects.select("object_id"), arrived_at="min")
 
         received = receipts.read(touched)
-        starts = received.groupBy("feature_id").agg(F.expr("min(arrived_at) AS started_at"))
+        deadline = F.expr(f"min(arrived_at) + INTERVAL {late_hours} HOURS AS deadline")
+        deadlines = received.groupBy("feature_id").agg(deadline)
         changed = (
-            received.join(broadcast_if_small(starts, 2 * len(touched)), "feature_id")
+            received.join(broadcast_if_small(deadlines, 2 * len(touched)), "feature_id")
             .groupBy("feature_id")
             .agg(
                 F.expr("count(*) AS n_received"),
-                F.expr(f"count_if(arrived_at > started_at + INTERVAL {late_hours} HOURS) AS n_late"),
+                F.expr("count_if(arrived_at > deadline) AS n_late"),
                 F.expr(f"if(count(*) = {n_objects}L, max(arrived_at), NULL) AS completed_at"),
             )
         )

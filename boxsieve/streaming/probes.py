@@ -59,7 +59,8 @@ def start_probe_selection(
         ledger = Ledger(spark, folder)
         saved = ledger.last()
         values = {probe: np.array(row, float) for probe, row in saved.get("values", [])}
-        selector = ProbeSelector(samples, rules, Selection.from_json(saved.get("selection")), values)
+        selection = Selection.from_json(saved.get("selection"))
+        selector = ProbeSelector(samples, rules, selection, values)
         decisions = selector.advance(batch, order)
         ledger.commit(
             {

@@ -26,4 +26,5 @@ def assigned_classes(
     spark: SparkSession, folder: str, id_type: str = "bigint", label_type: str = "string"
 ) -> DataFrame:
     """Read the stored predictions: object_id, n_fit, predicted."""
-    return appended_rows(spark, folder, f"object_id {id_type}, n_fit bigint, predicted {label_type}")
+    schema = f"object_id {id_type}, n_fit bigint, predicted {label_type}"
+    return appended_rows(spark, folder, schema)

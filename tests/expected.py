@@ -76,9 +76,10 @@ class Tables:
         return self.matrix_rows("label IS NOT NULL")
 
     def matrix_rows(self, condition: str) -> Model:
-        columns = ", ".join(MATRIX_COLUMNS)
-        rows = self.sql(f"SELECT row_id, site_id, label, {columns} FROM decision_matrix WHERE {condition}")
-        model = Model([row[2] for row in rows], {f: [row[2 + f] for row in rows] for f in range(1, 17)})
+        columns = ", ".join(["row_id", "site_id", "label", *MATRIX_COLUMNS])
+        rows = self.sql(f"SELECT {columns} FROM decision_matrix WHERE {condition}")
+        values = {feature: [row[2 + feature] for row in rows] for feature in range(1, 17)}
+        model = Model([row[2] for row in rows], values)
         model.ids, model.sites = [row[0] for row in rows], [row[1] for row in rows]
         return model
 
@@ -87,7 +88,8 @@ class Tables:
         return self.arrays("object_vectors", "features")
 
     def arrays(self, table: str, column: str) -> Model:
-        rows = self.sql(f"SELECT #1, label, coalesce({column}, []) FROM {table} WHERE label IS NOT NULL")
+        everything = self.sql(f"SELECT #1, label, coalesce({column}, []) FROM {table}")
+        rows = [row for row in everything if row[1] is not None]
         width = max((len(array) for *_, array in rows), default=0)
         columns = {f: [_element(array, f) for *_, array in rows] for f in range(1, width + 1)}
         model = Model([label for _, label, _ in rows], columns)
@@ -98,7 +100,7 @@ class Tables:
     def assay(self) -> Model:
         samples = dict(self.sql("SELECT * FROM assay_samples WHERE diagnosis IS NOT NULL"))
         probes = self.sql("SELECT probe_id, coalesce(readings, []) FROM assay_probes")
-        columns = {probe: [_element(array, number) for number in samples] for probe, array in probes}
+        columns = {probe: [_element(array, no) for no in samples] for probe, array in probes}
         return Model(samples.values(), columns)
 
     @cached_property
@@ -148,7 +150,8 @@ class BruteForce:
 
     def update_selection(self):
         model = self.tables.long
-        due = dict(self.tables.sql("SELECT feature_id, max(arrived_at)::DATE FROM feature_cells GROUP BY 1"))
+        last_days = "SELECT feature_id, max(arrived_at)::DATE FROM feature_cells GROUP BY 1"
+        due = dict(self.tables.sql(last_days))
         order = sorted(model.features, key=due.get)
         for day, n_new in Counter(map(due.get, order)).items():
             members, dependency, _ = model.select([f for f in order if due[f] <= day])
@@ -178,10 +181,11 @@ class BruteForce:
     def select_on_sample(self):
         model, chosen = self.tables.long, set()
         for label in model.classes:
-            ids = sorted((key for key, own in zip(model.ids, model.labels) if own == label), key=md5)
-            chosen.update(ids[: math.ceil(len(ids) / 10)])
+            ids = [key for key, own in zip(model.ids, model.labels) if own == label]
+            chosen.update(sorted(ids, key=md5)[: math.ceil(len(ids) / 10)])
         members, dependency, _ = model.part([key in chosen for key in model.ids]).select()
-        yield len(chosen), joined(members), dependency, model.dependency(members) if members else 0.0
+        overall = model.dependency(members) if members else 0.0
+        yield len(chosen), joined(members), dependency, overall
 
     def write_reduced_dataset(self):
         members = self.tables.matrix.select()[0]
@@ -254,7 +258,8 @@ class BruteForce:
     def selection_stability(self):
         model = self.tables.vectors
         full = model.select()[0]
-        parts = [model.part([key % 5 != fold for key in model.ids]).select()[0] for fold in range(5)]
+        folds = np.array(model.ids) % 5
+        parts = [model.part(folds != fold).select()[0] for fold in range(5)]
         return [(f, sum(f in part for part in parts), f in full) for f in full.union(*parts)]
 
     def class_confusion(self):

@@ -53,7 +53,8 @@ class Model:
                 sent[feature, key].add(value)
         agreed = {place: min(values) for place, values in sent.items() if len(values) == 1}
         features = {feature for feature, _ in agreed}
-        model = cls(objects.values(), {f: [agreed.get((f, key)) for key in objects] for f in features})
+        columns = {f: [agreed.get((f, key)) for key in objects] for f in features}
+        model = cls(objects.values(), columns)
         model.ids = list(objects)
         return model
 
@@ -95,7 +96,8 @@ class Model:
     def information(self, features) -> float:
         distances = np.zeros((self.n, len(self.classes)))
         for feature in sorted(features):
-            distances += np.nan_to_num((self.column(feature)[:, None] - self.ranges(feature)[2]) ** 2)
+            *_, centers = self.ranges(feature)
+            distances += np.nan_to_num((self.column(feature)[:, None] - centers) ** 2)
         memberships = []
         for row in np.flatnonzero(self.fits(features).sum(axis=1) > 1):
             touching = distances[row] == 0

@@ -56,118 +56,140 @@ BROKEN_LINES = [
 BROKEN_SPARSE_LINES = [
     "", "  \t ", "# comment", "1", " \t+1\t", "3:1 4:1", "1 3:", "1 :3", "1 3", "1 3:1:2", "1 0:1",
     "1 -2:1", "1 3:1 03:2", "1 3:NaN", "1 3:1e999", "1 3:-1e999", "1.0 3:1", "2147483648 3:1",
-    "1 2147483648:1", "1 3:1 # note", "1 3:1\n", "1 3:1\r", "1\t 9:0  +4:-.5\t2147483647:1 ", "1 50:-0.0",
-    "1 " + " ".join(f"{index}:0" for index in range(100, 3100)),
+    "1 2147483648:1", "1 3:1 # note", "1 3:1\n", "1 3:1\r", "1\t 9:0  +4:-.5\t2147483647:1 ",
+    "1 50:-0.0", "1 " + " ".join(f"{index}:0" for index in range(100, 3100)),
 ]
+# Labels that differ only in case or space, and two that UTF-16 would sort the other way around.
+NAMES = ["b", "B", "b ", "\U0001f600, \u00e9", "\uffef"]
 
 
 def dirty(n_classes: int = 70, seed: int = 7) -> dict[str, list[tuple]]:
-    """Build all tables. The long data set gets ``n_classes``, by default more than one mask word."""
-    chance = random.Random(seed)
+    """Build all tables. Two of them get all ``n_classes``, by default more than one mask word."""
+    maker = _Maker(n_classes, seed)
+    return without_objects() | {
+        "object_labels": maker.object_labels(),
+        "feature_cells": maker.feature_cells(),
+        "folder_lines": maker.folder_lines(),
+        "decision_matrix": maker.decision_matrix(),
+        "object_vectors": maker.vectors(range(-9, 240), n_classes),
+        "embeddings": [(key, array, label) for key, label, array in maker.vectors(range(60), 4)],
+        "sparse_lines": maker.sparse_lines(),
+        "assay_samples": maker.assay_samples(),
+        "assay_probes": maker.assay_probes(),
+    }
+
 
-    def reading(rank: int, feature: int) -> float | None:
+class _Maker(random.Random):
+    def __init__(self, n_classes: int, seed: int):
+        super().__init__(seed)
+        self.n_classes = n_classes
+        self.few = min(n_classes, len(NAMES))
+        self.objects = {2**33 + 3 * n if n % 2 else -n: n % n_classes for n in range(220)}
+
+    def reading(self, rank: int, feature: int) -> float | None:
         """Values on a coarse grid, so that range ends coincide and objects sit on centers."""
-        if chance.random() < 0.04:
-            return chance.choice(UNUSABLE)
+        if self.random() < 0.04:
+            return self.choice(UNUSABLE)
         if feature % 7 == 0:
-            return chance.choice([0.0, -0.0])
+            return self.choice([0.0, -0.0])
         shift = random.Random(f"{rank}:{feature // 2}").randrange(2 + feature % 13 * 3)
-        return (shift + chance.randrange(4)) / 4
-
-    def array(rank: int, features: range) -> list | None:
-        values = [reading(rank, feature) for feature in features]
-        return chance.choices([values, None, [], values[:3], values + [1.0, None]], [20, 1, 1, 1, 1])[0]
-
-    few = min(n_classes, 4)
-    names = ["b", "B", "b ", "é, \U0001f600", "￯"][: min(n_classes, 5)]
-    matrix = []
-    for row_id in range(-20, 130):
-        rank = chance.randrange(len(names))
-        values = [reading(rank, feature) for feature in range(1, 17)]
-        for place in 0, 5, 6, 12:
-            values[place] = None if values[place] in UNUSABLE else int(values[place] * 4)
-        if rank == 1 or len(names) == 1:
-            values[0] = None
-        site = chance.choice([None, 1, 1, 1, 2, -5, 100 + row_id % 9])
-        matrix.append((row_id, site, None if row_id % 7 == 0 else names[rank], *values))
-    matrix += [(200, 3, None, *[None] * 16), (201, 4, names[0], *[None] * 16)]
-    matrix += [(300 + copy, *matrix[1][1:]) for copy in range(20)]
-
-    vectors = [(key, None if key % 11 == 0 else key % n_classes - 3, key % n_classes) for key in range(-9, 240)]
-    diagnoses = {number: number % few for number in [*range(1, 25), 40, 0, -2]}
-    probes = []
-    for probe in chance.sample(range(-50, 5000), 150):
-        feature = chance.randrange(1, 200)
-        readings = [reading(diagnoses[number], feature) for number in range(1, 25)]
-        readings = chance.choices([readings, None, [], readings[:5], readings * 2], [20, 1, 1, 1, 1])[0]
-        arrived = START + timedelta(hours=chance.randrange(40))
-        probes += [(probe, chance.choice([None, "p", "q" * 5000]), arrived, readings)] * chance.choice([1, 1, 3])
-
-    sparse = []
-    for number in range(80):
-        rank = number % min(n_classes, 3)
-        pairs = [f"{i}:{(i % 3 == rank) * 2 + chance.randrange(-1, 3)}" for i in chance.sample(range(2, 14), 4)]
-        sparse.append(" ".join([["1", "-1", "+2"][rank], *pairs, *[f"1:{rank + 1}"] * (rank > 0)]))
-
-    return {
-        **_long_tables(chance, n_classes, reading),
-        "folder_lines": _folder_lines(few, reading),
-        "decision_matrix": matrix,
-        "object_vectors": [(key, label, array(rank, range(1, 11))) for key, label, rank in vectors],
-        "embeddings": [(key, array(key % few, range(4, 12)), key % few if key else None) for key in range(60)],
-        "sparse_lines": list(enumerate(sparse + sparse[:3] + BROKEN_SPARSE_LINES)),
-        "assay_samples": [(number, None if number == 7 else names[rank]) for number, rank in diagnoses.items()],
-        "assay_probes": probes,
-    }
-
-
-def _long_tables(chance: random.Random, n_classes: int, reading) -> dict[str, list[tuple]]:
-    objects = {2**33 + 3 * number if number % 2 else -number: number % n_classes for number in range(220)}
-    labels = [(key, rank - 5) for key, rank in objects.items()]
-    labels += labels[:9] + [(labels[9][0], None), (labels[10][0], 999), (None, -5), (7, None), (9, -5)]
-
-    cells = []
-    for key, rank in objects.items():
-        values = {feature: reading(rank, abs(feature)) for feature in FEATURES}
-        values[4] = values[3]
-        values[6] = None if values[5] is None else values[5] * 8
-        for turn, feature in enumerate(FEATURES):
-            if feature == 2 and rank == 1:
-                continue
-            arrived = START + timedelta(hours=turn * 5, minutes=chance.randrange(420))
-            row = (key, feature, values[feature], rank - 5, arrived)
-            later = arrived + timedelta(hours=chance.choice([0, 30 * (feature == 1)]))
-            faults = [
-                [],
-                [(*row[:4], later)],
-                [(key, feature, 99.0, rank - 5, later)],
-                [(key, feature, math.nan, rank - 5, later)],
-                [(key, feature, 99.0, chance.choice([None, 500]), START)],
-                [(chance.choice([None, 7, 11]), feature, 99.0, -5, later)],
-                [(key, None, 99.0, rank - 5, later)],
-            ]
-            cells += [row, *chance.choices(faults, [200, 6, 1, 1, 1, 1, 1])[0]]
-    cells += [(9, 0, math.nan, -5, START), (0, 500, None, -5, START + timedelta(days=5))]
-    chance.shuffle(cells)
-    return {**without_objects(), "object_labels": labels, "feature_cells": cells}
-
-
-def _folder_lines(n_classes: int, reading) -> list[tuple]:
-    ids = ["01", "1", " 1", "A", "a", "é", "é", *(f"o{number}" for number in range(40))]
-    ranks = {key: place % n_classes for place, key in enumerate(ids)}
-    files = {
-        ("class", "part-0"): [f"{key},{rank - 1:+d}" for key, rank in ranks.items()],
-        ("class", "more labels%20.txt"): ["o5,30", "o6,?", *BROKEN_LINES[:6]],
-        ("class", "_tmp"): ["o7,30"],
-        ("10", "broken"): BROKEN_LINES,
-        ("10", ".hidden"): ["o8,5,0"],
-        ("10", "_a=b"): ["o8,5,0"],
-    }
-    for folder in "1", "2", "9", "10", "11", "123456789012345678", "05", "0", "5_old", "Class", "1" * 19:
-        feature = int(folder[:2]) if folder.isdigit() else 3
-        files[folder, "part-0"] = [f"{key},{reading(r, feature)},{r - 1}" for key, r in ranks.items()]
-    files["2", "part-1"] = [*files["2", "part-0"][:4], "01,77,-1"]
-    return [(*path, number, line) for path, lines in files.items() for number, line in enumerate(lines, 1)]
+        return (shift + self.randrange(4)) / 4
+
+    def ragged(self, values: list) -> list | None:
+        shapes = [values, None, [], values[:3], values + [1.0, None] * 10]
+        return self.choices(shapes, [20, 1, 1, 1, 1])[0]
+
+    def object_labels(self) -> list[tuple]:
+        labels = [(key, rank - 5) for key, rank in self.objects.items()]
+        faults = [(labels[9][0], None), (labels[10][0], 999), (None, -5), (7, None), (9, -5)]
+        return labels + labels[:9] + faults
+
+    def feature_cells(self) -> list[tuple]:
+        cells = [(9, 0, math.nan, -5, START), (0, 500, None, -5, START + timedelta(days=5))]
+        for key, rank in self.objects.items():
+            values = {feature: self.reading(rank, abs(feature)) for feature in FEATURES}
+            values[4] = values[3]
+            values[6] = None if values[5] is None else values[5] * 8
+            if rank == 1:
+                del values[2]
+            for turn, (feature, value) in enumerate(values.items()):
+                arrived = START + timedelta(hours=turn * 5, minutes=self.randrange(420))
+                later = arrived + timedelta(hours=self.choice([0, 30 * (feature == 1)]))
+                cells.append((key, feature, value, rank - 5, arrived))
+                faults = [
+                    (key, feature, value, rank - 5, later),
+                    (key, feature, 99.0, rank - 5, later),
+                    (key, feature, math.nan, rank - 5, later),
+                    (key, feature, 99.0, self.choice([None, 500]), START),
+                    (self.choice([None, 7, 11]), feature, 99.0, -5, later),
+                    (key, None, 99.0, rank - 5, later),
+                ]
+                cells += [fault for fault in faults if self.random() < 0.01]
+        self.shuffle(cells)
+        return cells
+
+    def folder_lines(self) -> list[tuple]:
+        ids = ["01", "1", " 1", "A", "a", "\u00e9", "e\u0301", *(f"o{n}" for n in range(40))]
+        ranks = {key: place % self.few for place, key in enumerate(ids)}
+        files = {
+            ("class", "part-0"): [f"{key},{rank - 1:+d}" for key, rank in ranks.items()],
+            ("class", "more labels%20.txt"): ["o5,30", "o6,?", *BROKEN_LINES[:6]],
+            ("class", "_tmp"): ["o7,30"],
+            ("10", "broken"): BROKEN_LINES,
+            ("10", ".hidden"): ["o8,5,0"],
+            ("10", "_a=b"): ["o8,5,0"],
+        }
+        for folder in "1", "2", "9", "10", "11", "12" * 9, "1" * 19, "05", "0", "5_old", "Class":
+            feature = int(folder[:2]) if folder.isdigit() else 3
+            lines = (f"{key},{self.reading(r, feature)},{r - 1}" for key, r in ranks.items())
+            files[folder, "part-0"] = list(lines)
+        files["2", "part-1"] = [*files["2", "part-0"][:4], "01,77,-1"]
+        return [(*path, *line) for path, lines in files.items() for line in enumerate(lines, 1)]
+
+    def decision_matrix(self) -> list[tuple]:
+        rows = []
+        for row_id in range(-20, 130):
+            rank = self.randrange(self.few)
+            values = [self.reading(rank, feature) for feature in range(1, 17)]
+            for place in 0, 5, 6, 12:
+                values[place] = None if values[place] in UNUSABLE else int(values[place] * 4)
+            if rank == 0:
+                values[0] = None
+            site = self.choice([None, 1, 1, 1, 2, -5, 100 + row_id % 9])
+            rows.append((row_id, site, None if row_id % 7 == 0 else NAMES[rank], *values))
+        rows += [(200, 3, None, *[None] * 16), (201, 4, NAMES[0], *[None] * 16)]
+        return rows + [(300 + copy, *rows[1][1:]) for copy in range(20)]
+
+    def vectors(self, keys: range, n_classes: int) -> list[tuple]:
+        rows = []
+        for key in keys:
+            rank = key % min(n_classes, self.n_classes)
+            values = [self.reading(rank, feature) for feature in range(1, 11)]
+            rows.append((key, None if key % 11 == 0 else rank - 3, self.ragged(values)))
+        return rows
+
+    def sparse_lines(self) -> list[tuple]:
+        lines = []
+        for number in range(80):
+            rank = number % min(self.n_classes, 3)
+            indices = self.sample(range(1, 14), 4)
+            pairs = [f"{i}:{(i % 3 == rank) * 2 + self.randrange(-1, 3)}" for i in indices]
+            # Only the first class omits index 20, so there its zeros are positive.
+            lines.append(" ".join([["1", "-1", "+2"][rank], *pairs, *["20:1"] * (rank > 0)]))
+        return list(enumerate(lines + lines[:3] + BROKEN_SPARSE_LINES))
+
+    def assay_samples(self) -> list[tuple]:
+        return [(n, None if n == 7 else NAMES[n % self.few]) for n in [*range(1, 25), 41, 0, -2]]
+
+    def assay_probes(self) -> list[tuple]:
+        rows = []
+        for probe in self.sample(range(-50, 5000), 150):
+            feature = self.randrange(1, 200)
+            readings = self.ragged([self.reading(n % self.few, feature) for n in range(1, 25)])
+            name = self.choice([None, "p", "q" * 5000])
+            arrived = START + timedelta(hours=self.randrange(40))
+            rows += [(probe, name, arrived, readings)] * self.choice([1, 1, 3])
+        return rows
 
 
 def without_objects() -> dict[str, list[tuple]]:

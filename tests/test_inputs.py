@@ -59,7 +59,7 @@ def test_folder_job_takes_folders_in_numeric_order(spark, root, tmp_path):
     left_out = Ledger(spark, f"{output}/input")
     assert left_out.table("quarantine").count() == 3
     assert_same(left_out.table("conflicting_labels"), [("13", 1), ("13", 2)])
-    assert_same(left_out.table("rejected_values"), [("99", 10, 1.0, 0, "unknown")])
+    assert_same(left_out.table("rejected_rows"), [("99", 10, 1.0, 0, "unknown")])
     assert_same(select_from_folders(spark, root, output).trace, TRACE)
 
 
@@ -83,7 +83,8 @@ def test_sparse_lines_are_rejected_whole(spark, tmp_path):
         "1 2:1 +2:1": "repeated_index",
         "1 2:1 3:1e400": "bad_value",
     }
-    lines = local_frame(spark, enumerate(["+1 7:.5 2:0", "-1", *faults]), "line_id long, line string")
+    texts = ["+1 7:.5 2:0", "-1", *faults]
+    lines = local_frame(spark, enumerate(texts), "line_id bigint, line string")
     rows = read_sparse_lines(lines, str(tmp_path))
     ledger = Ledger(spark, str(tmp_path))
     assert_same(rows.entries(), [(0, 7, 0.5, 1), (0, 2, 0.0, 1)])
@@ -149,6 +150,7 @@ def test_command_line(spark, root, tmp_path, capsys):
     data.rows.write.parquet(str(tmp_path / "rows"))
     long = tmp_path / "rows", "--labels", tmp_path / "labels"
     assert run("long", *long)["selected"] == [8, 11]
-    assert run("check", *long) == {"n_label_problems": 1, "n_rows": 145, "n_values": 144, "n_missing": 0}
+    counts = {"n_label_problems": 1, "n_rows": 145, "n_values": 144, "n_missing": 0}
+    assert run("check", *long) == counts
     with pytest.raises(SystemExit, match="1 unknown"):
         run("check", *long, "--strict")

@@ -99,7 +99,8 @@ def test_trimmed_intervals(spark, tables):
 @every_kind
 def test_largest_redundant_subset(spark, tables):
     model = tables.long
-    found = {key: rest for key, *rest in rows_of(swaps.largest_redundant_subset(spark, tables.folder))}
+    rows = rows_of(swaps.largest_redundant_subset(spark, tables.folder))
+    found = {key: rest for key, *rest in rows}
     assert len(found) == len(tables.trials)
     for key, members, candidate, _ in tables.trials:
         n_largest, listed, n_greedy = found[key]
@@ -118,12 +119,14 @@ def test_classifier_predicts_every_held_out_object(spark, tables):
     training = model.part([key % 5 != 0 for key in model.ids])
     n_features = len(training.select()[0])
     rows = rows_of(evaluation.classifier_on_selection(spark, tables.folder))
-    held_out = [(key, label, n_features) for key, label in zip(model.ids, model.labels) if key % 5 == 0]
+    objects = zip(model.ids, model.labels)
+    held_out = [(key, label, n_features) for key, label in objects if key % 5 == 0]
     assert_same([row[:3] for row in rows], held_out)
     assert {predicted for *_, predicted in rows} <= set(training.classes)
     if training.n >= 1000:
         scores = {row[:2]: row[-1] for row in BruteForce(tables).nearest_center_validation()}
-        assert np.mean([label == guess for _, label, _, guess in rows]) >= scores[0, "selected"] - 0.03
+        accuracy = np.mean([label == guess for _, label, _, guess in rows])
+        assert accuracy >= scores[0, "selected"] - 0.03
 
 
 def test_held_out_labels_influence_nothing(spark, given, tmp_path):
@@ -150,11 +153,12 @@ def check_neighbors(neighbors, ids, model, features):
     for key, label, other, other_label, dist2 in rows:
         assert key != other
         assert (label, other_label) == (model.labels[place[key]], model.labels[place[other]])
-        assert np.isclose(dist2, ((points[place[key]] - points[place[other]]) ** 2).sum(), atol=1e-15)
-    close = [
-        dist2 <= 1.5 * np.partition(((points[complete] - points[place[key]]) ** 2).sum(axis=1), 1)[1]
-        for key, *_, dist2 in rows[:: 1 + len(rows) // 1000]
-    ]
+        gaps = points[place[key]] - points[place[other]]
+        assert np.isclose(dist2, gaps @ gaps, atol=1e-15)
+    close = []
+    for key, *_, dist2 in rows[:: 1 + len(rows) // 1000]:
+        to_all = ((points[complete] - points[place[key]]) ** 2).sum(axis=1)
+        close.append(dist2 <= 1.5 * np.partition(to_all, 1)[1])
     assert np.mean(close) >= 0.9
 
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import inspect
+from functools import partial
 
 import pytest
 
+from boxsieve.frames import concurrently
 from boxsieve.queries import evaluation, inputs, measures, selection, swaps
 from boxsieve.queries.sql import statement
 from tests.expected import BruteForce, assert_same
@@ -27,10 +29,9 @@ def check(spark, name, tables):
     assert_same(QUERIES[name](spark, tables.folder), expected)
 
 
-@pytest.mark.parametrize("tables", ["given", "odd", "empty"], indirect=True)
 @pytest.mark.parametrize("name", EXACT)
-def test_query_result(spark, name, tables):
-    check(spark, name, tables)
+def test_query_result(spark, name, given, odd, empty):
+    concurrently(spark, *(partial(check, spark, name, tables) for tables in (given, odd, empty)))
 
 
 @pytest.mark.parametrize(

@@ -48,10 +48,13 @@ def test_worked_example_reaches_every_action():
 
 def test_duel_scores():
     rules, members = Rules(), frozenset([2, 4])
-    assert rules.duel_boundary(EXAMPLE, members, 6, 2) == pytest.approx((0.154261, 0.191092, 2), abs=1e-6)
-    assert rules.duel_boundary(EXAMPLE, members, 7, 4) == pytest.approx((0.198871, 0.191092, 7), abs=1e-6)
-    assert rules.duel_saturated(EXAMPLE, 10, 9) == pytest.approx((0.826043, 0.888133, 9), abs=1e-6)
-    assert rules.duel_saturated(EXAMPLE, 11, 9) == pytest.approx((0.898423, 0.888133, 11), abs=1e-6)
+    for duel, expected in [
+        (rules.duel_boundary(EXAMPLE, members, 6, 2), (0.154261, 0.191092, 2)),
+        (rules.duel_boundary(EXAMPLE, members, 7, 4), (0.198871, 0.191092, 7)),
+        (rules.duel_saturated(EXAMPLE, 10, 9), (0.826043, 0.888133, 9)),
+        (rules.duel_saturated(EXAMPLE, 11, 9), (0.898423, 0.888133, 11)),
+    ]:
+        assert duel == pytest.approx(expected, abs=1e-6)
 
 
 def test_the_seed_settles_a_tie():

@@ -30,7 +30,7 @@ def plan_of(spark, capsys):
 @pytest.mark.parametrize(
     "operator", [LongDataset.wide, masks.subset_masks, distances.class_membership]
 )
-def test_one_shuffle_by_object_serves_cleaning_joining_and_grouping(spark, given, plan_of, operator):
+def test_one_shuffle_serves_cleaning_joining_and_grouping(spark, given, plan_of, operator):
     plan = plan_of(operator(standard.long_data(spark, given.folder), [2, 4]))
     lines = plan.splitlines()
     by_object = [n for n, line in enumerate(lines) if "Exchange hashpartitioning(object_id" in line]
@@ -61,12 +61,16 @@ def test_lookups_that_are_too_large_are_joined_by_shuffle(spark, plan_of, monkey
 def test_a_hot_object_is_aggregated_before_it_is_shuffled(spark, plan_of):
     calm = worked_example.as_long(spark)
     flood = spark.range(3 * frames.HOT_KEY_ROWS).selectExpr(
-        "1L AS object_id", "2 + id % 2 * 20 AS feature_id", "6D + id % 2 * id AS value", "0 AS label"
+        "1L AS object_id",
+        "if(id % 2 = 0, 2L, 22L) AS feature_id",
+        "if(id % 2 = 0, 6D, double(id)) AS value",
+        "0 AS label",
     )
     flooded = LongDataset(calm.objects, calm.rows.unionByName(flood, allowMissingColumns=True))
     assert flooded.has_hot_object and not calm.has_hot_object
     found = statistics.class_statistics(flooded.cells())
-    assert "REPARTITION_BY_COL" not in plan_of(found)
+    above_the_rows = plan_of(found).partition("Union")[0].splitlines()[-2]
+    assert "partial_min(value" in above_the_rows
     assert_same(found, rows_of(statistics.class_statistics(calm.cells())))
 
 

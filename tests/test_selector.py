@@ -37,6 +37,22 @@ def test_pilot_and_load_sizes_do_not_change_the_trace(spark, options):
     assert_same(run_on(worked_example.as_wide(spark), **options)[0], TRACE)
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_runs_with_their_own_orders_and_screens_share_a_table(spark, seed):
+    random = np.random.default_rng(seed)
+    labels = random.integers(0, 4, 200)
+    values = random.integers(0, 6, (14, 200)) + random.integers(0, 9, (14, 4))[:, labels]
+    columns = dict(enumerate(values.tolist(), start=1))
+    model = Model(labels, columns)
+    relevance = {feature: model.dependency([feature]) for feature in columns}
+    orders = [random.permutation(model.features).tolist() for _ in range(6)]
+    runs = [Run(order, relevance=relevance if seed else {}) for order in orders]
+    with DecisionTable(worked_example.as_wide(spark, labels, columns), pilot_objects=20) as table:
+        complete(table.load(columns), runs)
+    for run, order in zip(runs, orders):
+        assert_same(run.decisions, model.select(order)[2])
+
+
 def test_a_telling_pilot_needs_a_single_pass(spark):
     tiled = {feature: values * 1000 for feature, values in COLUMNS.items()}
     decisions, n_passes = run_on(worked_example.as_wide(spark, LABELS * 1000, tiled))
@@ -50,7 +66,7 @@ def test_gains_of_one_rare_object_each_are_found_in_few_passes(spark):
     columns = {feature: common.copy() for feature in range(1, 13)}
     for feature in range(2, 13):
         columns[feature][4001 + 2 * feature] = 1.0
-    data = worked_example.as_wide(spark, labels.tolist(), {f: v.tolist() for f, v in columns.items()})
+    data = worked_example.as_wide(spark, labels, columns)
     decisions, n_passes = run_on(data, pilot_objects=50)
     assert_same(decisions, Model(labels, columns).select()[2])
     assert {made.action for made in decisions} == {"add"}
@@ -76,7 +92,8 @@ def test_a_stopped_job_resumes_after_its_last_saved_decision(spark, tmp_path, mo
     constant = [1.0] * 12
     arrivals = [*(COLUMNS[f] for f in range(1, 8)), *[constant] * FEATURES_PER_LOAD]
     columns = dict(enumerate([*arrivals, *(COLUMNS[f] for f in range(8, 13))], start=1))
-    rows = local_frame(spark, zip(LABELS, zip(*columns.values())), "label int, values array<double>")
+    arrays = zip(*columns.values())
+    rows = local_frame(spark, zip(LABELS, arrays), "label int, values array<double>")
     decide, asked = Rules.decide, []
 
     def stop_in_the_second_load(rules, measures, before, feature, relevance):
@@ -114,7 +131,8 @@ def test_a_long_table_with_many_features_is_screened_first(spark):
 
 
 def test_columns_that_are_not_numeric_are_refused(spark):
-    rows = local_frame(spark, [("a", 1, "2", ["x"])], "label string, f int, g string, h array<string>")
+    schema = "label string, f int, g string, h array<string>"
+    rows = local_frame(spark, [("a", 1, "2", ["x"])], schema)
     with pytest.raises(TypeError, match="not numeric: g, absent"):
         select_from_matrix(rows, "label", ["f", "g", "absent"])
     with pytest.raises(TypeError, match="array of numbers"):

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import random
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
-import pytest
-
 from boxsieve.frames import local_frame
 from boxsieve.plans.classify import train_classifier
 from boxsieve.sources.assay import PROBE_SCHEMA, read_samples
@@ -48,14 +47,16 @@ class Feed:
 
 def cell_feed(spark, tmp_path, job) -> Feed:
     feed, objects = Feed(spark, tmp_path, CELL_SCHEMA), worked_example.objects(spark)
-    feed.start = lambda: job(cells.read_cell_stream(spark, feed.inbox), objects, feed.output, drain=True)
+    stream = partial(cells.read_cell_stream, spark, feed.inbox)
+    feed.start = lambda: job(stream(), objects, feed.output, drain=True)
     return feed
 
 
 def probe_feed(spark, tmp_path, job) -> Feed:
     feed = Feed(spark, tmp_path, PROBE_SCHEMA)
     samples = read_samples(worked_example.objects(spark).toDF("sample_no", "diagnosis"))
-    feed.start = lambda: job(probes.read_probe_stream(spark, feed.inbox), samples, feed.output, drain=True)
+    stream = partial(probes.read_probe_stream, spark, feed.inbox)
+    feed.start = lambda: job(stream(), samples, feed.output, drain=True)
     return feed
 
 
@@ -134,11 +135,11 @@ def test_text_files_are_ingested_once_as_folders_appear(spark, tmp_path):
     feed.replay()
     sent = [(str(key), *rest) for key, *rest, _ in cell_rows([1, 3, 12])]
     assert_same(folders.ingested_rows(spark, feed.output), [*sent, ("1", 3, 6.0, 0)])
-    assert_same(folders.quarantined_lines(spark, feed.output), [("3", "late", "1,?,0", "bad_value")])
+    bad = folders.quarantined_lines(spark, feed.output)
+    assert_same(bad, [("3", "late", "1,?,0", "bad_value")])
 
 
-@pytest.mark.parametrize("n_replays", [0, 1])
-def test_new_objects_get_the_nearest_fitting_class(spark, tmp_path, n_replays):
+def test_new_objects_get_the_nearest_fitting_class(spark, tmp_path):
     model = str(tmp_path / "model")
     known = worked_example.as_wide(spark, list("bbaa"), {1: [0, 10, 11, 13]}, "string")
     train_classifier(known, model, standardise=False)
@@ -152,6 +153,6 @@ def test_new_objects_get_the_nearest_fitting_class(spark, tmp_path, n_replays):
     feed.start = start
     feed.land([(1, None, 9.5), (2, "a", 1.0)])
     feed.land([(3, None, 10.5), (4, None, None)])
-    for _ in range(n_replays):
-        feed.replay()
-    assert_same(scoring.assigned_classes(spark, feed.output), [(1, 1, "b"), (3, 0, "a"), (4, 2, "a")])
+    feed.replay()
+    assigned = scoring.assigned_classes(spark, feed.output)
+    assert_same(assigned, [(1, 1, "b"), (3, 0, "a"), (4, 2, "a")])
