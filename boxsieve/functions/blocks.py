@@ -6,7 +6,7 @@ would spend longer compiling it than running it. Missing values are NaN througho
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 
 from boxsieve.functions.masks import WORD_BITS
 
+BLOCK_WORDS = 1 << 22
 # Distance matrices are cut to this many entries, so that they stay in the processor's cache.
 DISTANCE_CHUNK = 1 << 16
 
@@ -27,6 +28,16 @@ class Ranges(NamedTuple):
     center: np.ndarray
 
 
+def in_blocks(
+    batches: Iterable[pa.RecordBatch], n_features: int, n_classes: int
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that their masks take bounded memory, however many features and classes."""
+    step = max(1, BLOCK_WORDS // (max(n_features, 1) * (n_classes // WORD_BITS + 1)))
+    for batch in batches:
+        for first in range(0, batch.num_rows, step):
+            yield batch.slice(first, step)
+
+
 def as_values(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Turn a numeric column into doubles, with NaN for nulls and infinities."""
     values = column.to_numpy(zero_copy_only=False).astype(np.float64, copy=False)

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxsieve.frames import local_frame, union_all
-from boxsieve.functions.blocks import by_feature
-from boxsieve.operators.table import FEATURES_PER_LOAD, DecisionTable
+from boxsieve.functions.blocks import by_feature, in_blocks
+from boxsieve.operators.table import DecisionTable
 from boxsieve.sources.dataset import Dataset
 from boxsieve.storage import materialize
 
@@ -33,14 +33,14 @@ def dependency_curve(data: Dataset) -> DataFrame:
     return local_frame(data.spark, rows, schema)
 
 
-def pair_dependency(data: Dataset, features_per_load: int = FEATURES_PER_LOAD) -> DataFrame:
+def pair_dependency(data: Dataset) -> DataFrame:
     """Score every two features together, to find those that are weak alone but strong as a pair.
 
     Returns feature_a, feature_b, n_positive, n_joint_only (positive on the pair but on neither
     alone) and dependency. No row is made per object and pair: each task counts its own objects,
     and only the counts are shuffled. Many features are taken in two slices at a time.
     """
-    ids, size = data.feature_ids, max(1, features_per_load // 2)
+    ids, size = data.feature_ids, max(1, data.features_per_load // 2)
     slices = [ids[first : first + size] for first in range(0, max(len(ids), 1), size)]
     with DecisionTable(data) as table:
         return union_all(
@@ -58,7 +58,7 @@ def _count_pairs(table: DecisionTable, left: list[int], right: list[int]) -> Dat
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(pairs), 2), np.int64)
-        for rows in batches:
+        for rows in in_blocks(batches, len(places), len(cohort.labels)):
             block = cohort.block(rows, by_feature(rows["values"], places))
             rivals = {f: block.rivals([f]) for f in features}
             undecided = {f: rivals[f].any(axis=0) for f in features}

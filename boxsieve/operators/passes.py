@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from boxsieve.frames import arrow_bounded
-from boxsieve.functions.blocks import Block, by_feature
+from boxsieve.functions.blocks import Block, by_feature, in_blocks
 from boxsieve.operators.cohorts import Cohort
 from boxsieve.operators.rehearsal import Question, Tie
 
@@ -85,7 +85,8 @@ def _task(
 ) -> Iterator[pa.RecordBatch]:
     sums = {number: np.zeros(len(inquiry.questions)) for number, inquiry in inquiries.items()}
     examples = defaultdict(list)
-    for rows in batches:
+    n_classes = max(len(inquiry.cohort.labels) for inquiry in inquiries.values())
+    for rows in in_blocks(batches, len(places), n_classes):
         values = by_feature(rows["values"], places)
         for number, (cohort, questions, ties) in inquiries.items():
             block = cohort.block(rows, values)

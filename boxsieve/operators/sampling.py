@@ -10,7 +10,7 @@ from boxsieve.operators.dependency import Subsets
 from boxsieve.operators.information import score_sets
 from boxsieve.operators.masks import locate_values
 from boxsieve.operators.statistics import class_intervals
-from boxsieve.operators.table import FEATURES_PER_LOAD, DecisionTable, in_loads
+from boxsieve.operators.table import DecisionTable, in_loads
 from boxsieve.sources.dataset import OBJECT_KEY, Dataset
 
 # A share estimated from this many objects has a standard error of at most 0.005.
@@ -88,7 +88,7 @@ def estimate_information(data: Dataset, subsets: Subsets, size: int = SAMPLE_OBJ
     Returns subset_name, dependency_estimate, information_estimate and n_sampled.
     """
     rows = []
-    for names, features in in_loads(subsets, subsets.get, FEATURES_PER_LOAD):
+    for names, features in in_loads(subsets, subsets.get, data.features_per_load):
         with DecisionTable(data) as table:
             n_objects = table.load(features).cohorts[0].n_objects
             n_sampled = min(size, n_objects)

@@ -26,7 +26,6 @@ log = logging.getLogger(__name__)
 
 T = TypeVar("T")
 
-FEATURES_PER_LOAD = 256
 COHORTS_PER_TABLE = 16
 PILOT_OBJECTS = 4096
 MAX_PILOT_SHARE = 0.5
@@ -71,11 +70,11 @@ class DecisionTable:
         self,
         data: Dataset,
         cohorts: Sequence[Column] | None = None,
-        features_per_load: int = FEATURES_PER_LOAD,
+        features_per_load: int | None = None,
         pilot_objects: int = PILOT_OBJECTS,
     ):
         self.data = data
-        self.features_per_load = features_per_load
+        self.features_per_load = features_per_load or data.features_per_load
         #: The loaded features, the rows that hold them, and their statistics.
         self.features: frozenset[int] = frozenset()
         self.rows: WideDataset | None = None

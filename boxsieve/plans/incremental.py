@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from boxsieve.frames import collect_bounded, local_frame
 from boxsieve.functions.values import id_list
-from boxsieve.operators.table import FEATURES_PER_LOAD, DecisionTable, in_loads
+from boxsieve.operators.table import DecisionTable, in_loads
 from boxsieve.operators.working import drop_features, held_features
 from boxsieve.plans.rules import DEFAULT_RULES, Rules, Selection
 from boxsieve.plans.selector import Run, complete, decision_trace
@@ -84,7 +84,7 @@ def update_by_day(data: LongDataset, folder: str, rules: Rules = DEFAULT_RULES)
     due = defaultdict(list)
     for feature, day in collect_bounded(finished, "features"):
         due[day].append(feature)
-    for days, features in in_loads(sorted(due), due.get, FEATURES_PER_LOAD):
+    for days, features in in_loads(sorted(due), due.get, data.features_per_load):
         with Scratch(data.spark) as scratch:
             cleaned = scratch.write(data.wide(features))
             for day in days:

@@ -10,7 +10,7 @@ from boxsieve.frames import local_frame
 from boxsieve.functions.values import id_list
 from boxsieve.operators.dependency import Subsets
 from boxsieve.operators.rehearsal import Search
-from boxsieve.operators.table import FEATURES_PER_LOAD, DecisionTable
+from boxsieve.operators.table import DecisionTable
 from boxsieve.plans.rules import Measures, shrink
 from boxsieve.plans.selector import select_in
 from boxsieve.sources.dataset import Dataset
@@ -39,9 +39,7 @@ def prune_subsets(data: Dataset, subsets: Subsets) -> DataFrame:
     )
 
 
-def greedy_forward_selection(
-    data: Dataset, features_per_load: int = FEATURES_PER_LOAD
-) -> DataFrame:
+def greedy_forward_selection(data: Dataset) -> DataFrame:
     """Keep adding the feature with the best gain, the smallest id among equals, until none gains.
 
     Returns feature_id, step, and n_positive and dependency after that step.
@@ -56,8 +54,8 @@ def greedy_forward_selection(
             chosen[outside[after.index(max(after))]] = max(after)
         return chosen
 
-    with DecisionTable(data, features_per_load=features_per_load) as table:
-        if len(data.feature_ids) <= features_per_load:
+    with DecisionTable(data) as table:
+        if len(data.feature_ids) <= data.features_per_load:
             (chosen,) = table.solve([Search(data.feature_ids, grow)])
         else:
             chosen = grow(table)

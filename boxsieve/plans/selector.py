@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boxsieve.frames import collect_bounded, local_frame
 from boxsieve.operators.dependency import feature_relevance
 from boxsieve.operators.rehearsal import Rehearsal, Search
-from boxsieve.operators.table import FEATURES_PER_LOAD, DecisionTable
+from boxsieve.operators.table import DecisionTable
 from boxsieve.plans.rules import DEFAULT_RULES, Decision, Rules, Selection
 from boxsieve.sources.dataset import Dataset
 from boxsieve.storage import Ledger
@@ -144,7 +144,7 @@ def select_features(
     that score too low.
     """
     started = time.monotonic()
-    if relevance is None and data.wide_is_costly and len(data.feature_ids) > FEATURES_PER_LOAD:
+    if relevance is None and data.wide_is_costly and len(data.feature_ids) > data.features_per_load:
         scores = feature_relevance(data).select("feature_id", "relevance")
         relevance = dict(collect_bounded(scores, "features"))
     run = Run(data.feature_ids, Rules(restarts, seed), relevance=relevance or {})

@@ -62,6 +62,8 @@ class Dataset(ABC):
 
     #: Whether the result of :meth:`wide` is worth storing before it is scanned repeatedly.
     wide_is_costly = True
+    #: How many features are worked on at a time.
+    features_per_load = 256
 
     def __init__(self, objects: DataFrame):
         #: One row per object: (object_id, label), neither of them null.

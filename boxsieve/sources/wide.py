@@ -8,11 +8,15 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import ArrayType, NumericType
 
+from boxsieve.frames import MAX_COLLECTED_ROWS
 from boxsieve.functions.masks import array_of
 from boxsieve.functions.values import finite, quoted, value_column
 from boxsieve.sources.dataset import OBJECT_KEY, Dataset
 from boxsieve.storage import spread_out
 
+# Plans do not grow with the length of an array, and every scan reads all of it anyway.
+MAX_ARRAY_LOAD = 2048
+
 
 class WideDataset(Dataset):
     """Objects whose features are expressions over their own row, so no operator has to shuffle."""
@@ -43,7 +47,9 @@ class WideDataset(Dataset):
 
     def with_rows(self, frame: DataFrame) -> WideDataset:
         """Return the same features over other rows, such as a part of ``self.frame``."""
-        return type(self)(frame, self.expressions, self.carried)
+        other = type(self)(frame, self.expressions, self.carried)
+        other.features_per_load = self.features_per_load
+        return other
 
     def wide(self, features: Collection[int]) -> DataFrame:
         return _labelled(self.all_rows(features))
@@ -80,10 +86,13 @@ class _ArrayDataset(WideDataset):
     """Features that are the elements of the column ``vector``."""
 
     def _pack(self, features: list[int]) -> tuple[str, dict[int, int]]:
-        span = range(features[0], features[-1] + 1) if features else range(0)
-        if span.start < 1 or span.stop > len(self.expressions) + 1 or len(span) > 2 * len(features):
-            return super()._pack(features)
-        return f"slice(vector, {span.start}, {len(span)})", {f: f - span.start for f in features}
+        listed, places = super()._pack(features)
+        if not features or not self.expressions.keys() >= set(features):
+            return listed, places
+        first, span = features[0], features[-1] - features[0] + 1
+        if span <= 2 * len(features):
+            return f"slice(vector, {first}, {span})", {f: f - first for f in features}
+        return f"transform({array_of(map(str, features))}, f -> get(vector, f - 1))", places
 
 
 def _labelled(frame: DataFrame) -> DataFrame:
@@ -116,9 +125,12 @@ def from_arrays(
     if not (isinstance(array_type, ArrayType) and isinstance(array_type.elementType, NumericType)):
         raise TypeError(f"column {array_column} is not an array of numbers")
     renamed = frame.selectExpr(*_key(id_column, label_column), f"{quoted(array_column)} AS vector")
-    (width,) = renamed.where("label IS NOT NULL").selectExpr("max(array_size(vector))").first()
-    elements = {place + 1: f"double(get(vector, {place}))" for place in range(width or 0)}
-    return _ArrayDataset(renamed, elements)
+    shape = "nvl(max(array_size(vector)), 0)", "approx_count_distinct(label)"
+    width, n_classes = _labelled(renamed).selectExpr(*shape).first()
+    data = _ArrayDataset(renamed, {at + 1: f"double(get(vector, {at}))" for at in range(width)})
+    # The statistics of a load, one row per class and feature, must stay small enough to collect.
+    data.features_per_load = max(1, min(MAX_ARRAY_LOAD, MAX_COLLECTED_ROWS // (10 * n_classes + 1)))
+    return data
 
 
 def with_differences(data: WideDataset) -> WideDataset:

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from boxsieve.frames import local_frame
-from boxsieve.operators.interactions import pair_dependency
-from boxsieve.operators.table import FEATURES_PER_LOAD, DecisionTable
+from boxsieve.operators.information import feature_ranking
+from boxsieve.operators.interactions import dependency_curve, pair_dependency
+from boxsieve.operators.table import DecisionTable
 from boxsieve.plans.assay import ProbeSelector, with_relevance
 from boxsieve.plans.jobs import select_from_matrix, select_from_vectors, write_reduced_dataset
 from boxsieve.plans.offline import greedy_forward_selection
@@ -89,15 +90,12 @@ def test_outputs_and_report(spark, tmp_path):
 
 
 def test_a_stopped_job_resumes_after_its_last_saved_decision(spark, tmp_path, monkeypatch):
-    constant = [1.0] * 12
-    arrivals = [*(COLUMNS[f] for f in range(1, 8)), *[constant] * FEATURES_PER_LOAD]
-    columns = dict(enumerate([*arrivals, *(COLUMNS[f] for f in range(8, 13))], start=1))
-    arrays = zip(*columns.values())
-    rows = local_frame(spark, zip(LABELS, arrays), "label int, values array<double>")
+    data = worked_example.as_wide(spark)
+    data.features_per_load = 7
     decide, asked = Rules.decide, []
 
     def stop_in_the_second_load(rules, measures, before, feature, relevance):
-        if feature > FEATURES_PER_LOAD:
+        if feature > 7:
             raise InterruptedError
         return decide(rules, measures, before, feature, relevance)
 
@@ -107,18 +105,18 @@ def test_a_stopped_job_resumes_after_its_last_saved_decision(spark, tmp_path, mo
 
     monkeypatch.setattr(Rules, "decide", stop_in_the_second_load)
     with pytest.raises(InterruptedError):
-        select_from_vectors(rows, "label", "values", str(tmp_path))
+        select_features(data, str(tmp_path))
     monkeypatch.setattr(Rules, "decide", record)
-    outcome = select_from_vectors(rows, "label", "values", str(tmp_path))
-    assert min(asked) == FEATURES_PER_LOAD + 1
-    assert_same(outcome.trace, Model(LABELS, columns).select()[2])
+    outcome = select_features(data, str(tmp_path))
+    assert min(asked) == 8
+    assert_same(outcome.trace, TRACE)
     with pytest.raises(ValueError, match="another run"):
-        select_from_vectors(rows, "label", "values", str(tmp_path), seed=1)
+        select_features(data, str(tmp_path), seed=1)
 
 
 def test_a_long_table_with_many_features_is_screened_first(spark):
-    random = np.random.default_rng(5)
-    columns = {f: random.integers(0, 9, 12).tolist() for f in range(FEATURES_PER_LOAD + 50)}
+    random, features = np.random.default_rng(5), range(LongDataset.features_per_load + 50)
+    columns = {f: random.integers(0, 9, 12).tolist() for f in features}
     cells = [
         (key, feature, float(value), label, None)
         for feature, values in columns.items()
@@ -170,6 +168,7 @@ def test_page_size_does_not_change_the_selected_probes(spark, tables, monkeypatc
 
 
 def test_offline_searches_work_a_few_features_at_a_time(spark):
-    data = worked_example.as_wide(spark)
-    for search in pair_dependency, greedy_forward_selection:
-        assert_same(search(data, features_per_load=8), rows_of(search(data)))
+    whole, sliced = worked_example.as_wide(spark), worked_example.as_wide(spark)
+    sliced.features_per_load = 8
+    for search in pair_dependency, greedy_forward_selection, dependency_curve, feature_ranking:
+        assert_same(search(sliced), rows_of(search(whole)))
