@@ -56,7 +56,7 @@ def broadcast_if_small(frame: DataFrame, max_values: int) -> DataFrame:
 
 def has_hot_key(frame: DataFrame, key: str) -> bool:
     """Tell whether some value of ``key`` is on too many rows to send them all to one task."""
-    probe = frame.select(key).sample(HOT_KEY_PROBE_RATE, seed=0).groupBy(key).count()
+    probe = frame.select(key).sample(fraction=HOT_KEY_PROBE_RATE, seed=0).groupBy(key).count()
     return not probe.where(f"count >= {HOT_KEY_ROWS * HOT_KEY_PROBE_RATE}").isEmpty()
 
 

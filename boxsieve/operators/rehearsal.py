@@ -14,7 +14,7 @@ and never what the result is.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -53,17 +53,22 @@ class Pilot:
     def add(self, rare: Block) -> None:
         self._weighted.append((rare, 1.0))
 
-    def guess(self, question: Question) -> float:
-        """Estimate an answer. A set without any ambiguous object gets exactly all objects."""
-        if question.measure != "positives":
-            return sum(weight * question.put_to(block) for block, weight in self._weighted)
-        return self._n_objects - sum(
-            weight * (block.n_objects - question.put_to(block)) for block, weight in self._weighted
+    def n_ambiguous(self, features: Collection[int]) -> float:
+        """Estimate the size of a set's boundary."""
+        return sum(
+            weight * (block.n_objects - block.positives(features)[0])
+            for block, weight in self._weighted
         )
 
+    def boundary_weight(self, features: Collection[int]) -> float:
+        return sum(weight * block.boundary_weights(features)[0] for block, weight in self._weighted)
+
 
 class Rehearsal:
-    """Answers one run of a search: exactly where that is known, and from the pilot otherwise."""
+    """Answers one run of a search: exactly where that is known, and from the pilot otherwise.
+
+    Sets that are asked about together get compared, so their answers are all exact or all guessed.
+    """
 
     def __init__(
         self, cohort: Cohort, known: Mapping[Question, float], pilot: Pilot, agenda: Agenda
@@ -76,27 +81,34 @@ class Rehearsal:
         self._known = known
         self._pilot = pilot
         self._agenda = agenda
+        # The true boundary over the estimated one, where both were last known.
+        self._correction = 1.0
 
     def positives(self, *sets: Collection[int]) -> list[float]:
-        return self._answer([Question("positives", frozenset(each)) for each in sets])
-
-    def boundary_weights(self, *sets: Collection[int]) -> list[float]:
-        return self._answer([Question("boundary_weights", frozenset(each)) for each in sets])
-
-    def _answer(self, questions: list[Question]) -> list[float]:
-        """Sets asked together get compared, so their answers are all exact or all estimated."""
-        still_open = [question for question in questions if question not in self._known]
-        if not still_open:
-            return [self._known[question] for question in questions]
-        self.guessed = True
-        self._agenda.questions.update(still_open)
-        guesses = [self._pilot.guess(question) for question in questions]
+        exact = self._look_up("positives", sets)
+        if None not in exact:
+            return exact
+        guesses = [self._pilot.n_ambiguous(each) for each in sets]
         self._agenda.ties.update(
-            (questions[0].features, other.features)
-            for other, guess in zip(questions[1:], guesses[1:])
-            if other.measure == "positives" and guess == guesses[0]
+            (frozenset(sets[0]), frozenset(other))
+            for other, guess in zip(sets[1:], guesses[1:])
+            if guess == guesses[0]
         )
-        return guesses
+        if exact[0] is not None and exact[0] < self.n_objects and guesses[0] > 0:
+            self._correction = (self.n_objects - exact[0]) / guesses[0]
+        return [self.n_objects - self._correction * guess for guess in guesses]
+
+    def boundary_weights(self, *sets: Collection[int]) -> list[float]:
+        exact = self._look_up("boundary_weights", sets)
+        return exact if None not in exact else [self._pilot.boundary_weight(each) for each in sets]
+
+    def _look_up(self, measure: str, sets: Sequence[Collection[int]]) -> list[float | None]:
+        """Return the known answers, and put the other questions on the agenda."""
+        questions = [Question(measure, frozenset(each)) for each in sets]
+        if still_open := {question for question in questions if question not in self._known}:
+            self.guessed = True
+            self._agenda.questions |= still_open
+        return [self._known.get(question) for question in questions]
 
 
 class Search(NamedTuple):

@@ -179,7 +179,7 @@ class DecisionTable:
     def _load_with_pilots(self, features: Collection[int]) -> list[Pilot]:
         def draw() -> tuple[pa.Table, dict[int, np.ndarray]]:
             fraction = min(MAX_PILOT_SHARE, self._pilot_objects / max(self.rows.objects.count(), 1))
-            sample = self.rows.with_rows(self.rows.frame.sample(fraction, seed=0))
+            sample = self.rows.with_rows(self.rows.frame.sample(fraction=fraction, seed=0))
             frame, places = sample.packed(self.features, self._class_columns)
             rows = arrow_bounded(frame, "pilot objects", 2 * self._pilot_objects + 1000)
             return rows, by_feature(rows["values"], places)

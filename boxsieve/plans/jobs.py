@@ -31,24 +31,26 @@ def select_from_folders(
 
     ``output`` is used as by :func:`select_features`. Its subfolder ``input`` gets the parsed lines
     and what was left out of them: ``quarantine`` (bad lines), ``conflicting_labels`` and
-    ``rejected_rows``. A resumed job reads the parsed lines instead of the text.
+    ``rejected_rows``. A resumed job reads the parsed lines instead of the text, unless
+    further folders have appeared; it then goes on to decide those.
     """
     inputs = Ledger(spark, f"{output}/input")
-    if inputs.last():
-        parsed = inputs.table("parsed")
-    else:
-        names = [folders.CLASS_FOLDER, *folders.feature_folders(spark, root, n_features)]
+    names = [folders.CLASS_FOLDER, *folders.feature_folders(spark, root, n_features)]
+    source = {"root": root, "folders": names}
+    if inputs.last().get("source") != source:
         lines = folders.read_folders(spark, root, names, n_partitions)
-        parsed = folders.store_parsed(lines, inputs)
+        stored = inputs.write("parsed", folders.without_good_text(lines))
+        inputs.commit({"quarantine": folders.bad_lines(stored)}, source=source)
+    parsed = inputs.table("parsed")
     labels = folders.label_rows(parsed)
     data = LongDataset(labelled_objects(labels), folders.feature_rows(parsed))
 
     def quarantine_conflicts() -> None:
-        if not inputs.has("conflicts"):
+        if "rejected_rows" not in inputs.last()["tables"]:
             claims = inputs.write("faulty_claims", faulty_claims(data))
             torn = labels.distinct().join(data.objects, "object_id", "left_anti")
             rejected = rejected_rows(data.rows, claims)
-            inputs.commit({"conflicting_labels": torn, "rejected_rows": rejected}, key="conflicts")
+            inputs.commit({"conflicting_labels": torn, "rejected_rows": rejected}, source=source)
 
     def select() -> Outcome:
         return select_features(data, output, restarts=restarts, seed=seed)

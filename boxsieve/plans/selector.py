@@ -189,7 +189,8 @@ def _keep_journal(run: Run, table: DecisionTable, ledger: Ledger) -> None:
     if saved:
         run.selection = Selection.from_json(saved[-1]["selection"])
         run.decisions = [Decision(*row) for facts in saved for row in facts["decisions"]]
+        same_features = set(run.pending).issuperset(made.feature_id for made in run.decisions)
         run.pending = [f for f in run.pending if f > run.decisions[-1].feature_id]
         table.load(run.upcoming(table.features_per_load))
-        if saved[-1]["setting"] != setting():
+        if not same_features or saved[-1]["setting"] != setting():
             raise ValueError(f"{ledger.root} holds another run, with {saved[-1]['setting']}")

@@ -76,6 +76,11 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return bad.drop("kind", "object_id", "feature_id", "value", "label")
 
 
+def without_good_text(parsed: DataFrame) -> DataFrame:
+    """Empty the column ``line`` wherever the typed columns say the same, before storing it."""
+    return parsed.withColumn("line", F.expr("if(cause IS NULL, NULL, line)"))
+
+
 def located_lines(text: DataFrame) -> DataFrame:
     """Turn the rows of Spark's text source, batch or streaming, into folder, file_name, line."""
     return text.selectExpr(
@@ -105,14 +110,6 @@ def read_folders(
     return parse_lines(lines.repartition(n_partitions) if n_partitions else lines)
 
 
-def store_parsed(parsed: DataFrame, ledger: Ledger) -> DataFrame:
-    """Commit the lines as ``parsed`` and the bad ones as ``quarantine``, reading the text once."""
-    only_bad_text = parsed.withColumn("line", F.expr("if(cause IS NULL, NULL, line)"))
-    stored = ledger.write("parsed", only_bad_text)
-    ledger.commit({"quarantine": bad_lines(stored)})
-    return stored
-
-
 def read_class_labels(
     spark: SparkSession, root: str, quarantine: str | None = None, n_partitions: int | None = None
 ) -> DataFrame:

@@ -65,6 +65,12 @@ def start_selection(
     return commit_batches(rows, folder, drain, handle)
 
 
+def current_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Read what :func:`start_selection` has selected so far; nothing before its first batch."""
+    ledger = Ledger(spark, folder)
+    return ledger.table("selected") if ledger.last() else selected_features(spark, Selection())
+
+
 def start_class_statistics(
     rows: DataFrame, objects: DataFrame, folder: str, drain: bool = False
 ) -> StreamingQuery:

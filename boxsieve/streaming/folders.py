@@ -1,4 +1,4 @@
-"""Ingestion of feature text files as they land in their numbered folders."""
+"""Feature text files, read as they land in their numbered folders."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from boxsieve.sources.folders import located_lines, parse_lines
+from boxsieve.sources.folders import feature_rows, located_lines, parse_lines, without_good_text
 from boxsieve.streaming.sinks import append_rows, appended_rows
 
 _STORED_SCHEMA = (
@@ -15,6 +15,15 @@ _STORED_SCHEMA = (
 )
 
 
+def read_folder_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the good lines under ``root`` as long feature rows, for the jobs in ``cells``."""
+    return feature_rows(_landing_lines(spark, root)).withColumn("arrived_at", F.localtimestamp())
+
+
+def _landing_lines(spark: SparkSession, root: str) -> DataFrame:
+    return parse_lines(located_lines(spark.readStream.text(f"{root.rstrip('/')}/[1-9]*")))
+
+
 def start_folder_ingest(
     spark: SparkSession, root: str, folder: str, drain: bool = False
 ) -> StreamingQuery:
@@ -22,16 +31,8 @@ def start_folder_ingest(
 
     Good and bad lines are two partitions of one table, so a batch commits both or neither.
     """
-    lines = located_lines(spark.readStream.text(f"{root.rstrip('/')}/[1-9]*"))
-    stored = (
-        parse_lines(lines)
-        .where("kind = 'feature'")
-        .selectExpr(
-            "* EXCEPT (kind, line)",
-            "if(cause IS NULL, NULL, line) AS line",
-            "if(cause IS NULL, 'good', 'quarantine') AS status",
-        )
-    )
+    lines = without_good_text(_landing_lines(spark, root).where("kind = 'feature'").drop("kind"))
+    stored = lines.selectExpr("*", "if(cause IS NULL, 'good', 'quarantine') AS status")
     return append_rows(stored, folder, drain, ["status"])
 
 

@@ -53,8 +53,9 @@ def test_one_feature_is_read_without_the_others(spark, root):
     assert missing.dtypes == column.dtypes and missing.count() == 0
 
 
-def test_folder_job_takes_folders_in_numeric_order(spark, root, tmp_path):
+def test_folder_job_continues_through_the_folders_in_numeric_order(spark, root, tmp_path):
     output = str(tmp_path / "output")
+    assert_same(select_from_folders(spark, root, output, n_features=7).trace, TRACE[:7])
     assert_same(select_from_folders(spark, root, output).trace, TRACE)
     left_out = Ledger(spark, f"{output}/input")
     assert left_out.table("quarantine").count() == 3

@@ -10,7 +10,8 @@ from pathlib import Path
 from boxsieve.frames import local_frame
 from boxsieve.plans.classify import train_classifier
 from boxsieve.sources.assay import PROBE_SCHEMA, read_samples
-from boxsieve.sources.long import CELL_SCHEMA
+from boxsieve.sources.folders import read_class_labels
+from boxsieve.sources.long import CELL_SCHEMA, labelled_objects
 from boxsieve.sources.wide import from_columns
 from boxsieve.storage import Ledger
 from boxsieve.streaming import cells, folders, probes, scoring
@@ -139,6 +140,16 @@ def test_text_files_are_ingested_once_as_folders_appear(spark, tmp_path):
     assert_same(bad, [("3", "late", "1,?,0", "bad_value")])
 
 
+def test_selection_follows_text_files_that_land_out_of_order(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "output")
+    for features in range(6, 13), range(1, 6):
+        worked_example.write_folders(inbox, features)
+        objects = labelled_objects(read_class_labels(spark, str(inbox)))
+        rows = folders.read_folder_stream(spark, str(inbox))
+        cells.start_selection(rows, objects, output, drain=True).awaitTermination()
+    assert_same(Ledger(spark, output).table("trace"), TRACE)
+
+
 def test_new_objects_get_the_nearest_fitting_class(spark, tmp_path):
     model = str(tmp_path / "model")
     known = worked_example.as_wide(spark, list("bbaa"), {1: [0, 10, 11, 13]}, "string")
