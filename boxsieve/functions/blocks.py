@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from boxsieve.functions.masks import WORD_BITS
+from boxsieve.functions.values import ON_CENTER
 
 BLOCK_WORDS = 1 << 22
 # Distance matrices are cut to this many entries, so that they stay in the processor's cache.
@@ -104,12 +105,16 @@ def fitting_classes(values: np.ndarray, ranges: Ranges, bits: np.ndarray) -> np.
     return masks.take(np.searchsorted(np.append(edges[order], np.nan), values, "right"), axis=1)
 
 
-def squared_gaps(values: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """Square the differences of two broadcastable arrays; 0 where either side is missing."""
+def squared_gaps(values: np.ndarray, ranges: Ranges) -> np.ndarray:
+    """Square the differences from the centers, which must broadcast against the values.
+
+    The result is 0 where either side is missing, and where a value is on the center.
+    """
     with np.errstate(over="ignore"):
-        gaps = values - centers
+        gaps = values - ranges.center
         gaps *= gaps
-    np.copyto(gaps, 0.0, where=np.isnan(gaps))
+        negligible = np.square(ON_CENTER * (ranges.hi - ranges.lo))
+    np.copyto(gaps, 0.0, where=~(gaps > negligible))
     return gaps
 
 
@@ -182,8 +187,8 @@ class Block:
             rows = boundary[start : start + step]
             distances = np.zeros((self._n_classes, len(rows)))
             for feature in features:
-                centers = self._ranges_of(feature).center
-                distances += squared_gaps(self._values[feature][rows], centers[:, None])
+                as_columns = Ranges(*(part[:, None] for part in self._ranges_of(feature)))
+                distances += squared_gaps(self._values[feature][rows], as_columns)
             weight += float(own_membership(distances, self._own[rows]).sum())
         return weight
 

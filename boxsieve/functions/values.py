@@ -12,6 +12,10 @@ from collections.abc import Iterable
 INTEGER_PATTERN = "[+-]?+[0-9]++"
 DECIMAL_PATTERN = "[+-]?+(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
+# A value this close to a class's mean, as a share of the class's range, is at distance zero.
+# Membership jumps there, and must not hinge on the order in which the mean was added up.
+ON_CENTER = 1e-12
+
 
 def is_finite(value: str) -> str:
     """False for NaN, which Spark ranks above infinity, and for both infinities."""

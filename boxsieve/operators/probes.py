@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boxsieve.frames import broadcast_if_small
-from boxsieve.functions.blocks import own_membership, squared_gaps
+from boxsieve.functions.blocks import Ranges, own_membership, squared_gaps
 from boxsieve.sources.assay import Samples
 
 MEASURE_TYPES = {
@@ -49,7 +49,8 @@ class _ProbeChunk:
         totals = self._per_class(np.add, np.where(self._missing, 0.0, self._values))
         counts = self._per_class(np.add, (~self._missing).astype(np.int64))
         centers = np.clip(totals / np.maximum(counts, 1), self._lo, self._hi)
-        distances = squared_gaps(self._values, centers).reshape(self._samples.n_classes, -1)
+        gaps = squared_gaps(self._values, Ranges(self._lo, self._hi, centers))
+        distances = gaps.reshape(self._samples.n_classes, -1)
         membership = own_membership(distances, np.tile(self._samples.own, len(self._values)))
         return (membership.reshape(self._values.shape) * self._ambiguous).mean(axis=1)
 

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from boxsieve.frames import arrow_bounded
-from boxsieve.functions.blocks import as_values, squared_gaps
+from boxsieve.functions.blocks import Ranges, as_values, squared_gaps
 from boxsieve.functions.values import value_column
 from boxsieve.operators.table import Cohort, DecisionTable
 from boxsieve.plans.rules import Selection
@@ -98,9 +98,10 @@ class CenterModel:
         fits = np.ones(distances.shape, bool)
         for place, (feature, scale) in enumerate(zip(self.features, self.scales)):
             values = as_values(rows[value_column(feature)])
-            fits &= (lo[:, place] <= values) & (values <= hi[:, place]) | np.isnan(values)
+            ranges = Ranges(lo[:, place], hi[:, place], center[:, place])
+            fits &= (ranges.lo <= values) & (values <= ranges.hi) | np.isnan(values)
             if scale > 0:
-                distances += squared_gaps(values, center[:, place]) / scale
+                distances += squared_gaps(values, ranges) / scale
         n_fit = fits.sum(axis=0)
         if self.prefer_fitting:
             distances = np.where(fits | (n_fit == 0), np.nan_to_num(distances), np.inf)

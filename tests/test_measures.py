@@ -58,6 +58,14 @@ def test_objects_on_a_class_center(spark):
     assert_same(information.boundary_information(data, {"one": frozenset([1])}), [("one", 3, 0.25)])
 
 
+def test_rounding_of_a_mean_does_not_move_an_object_off_its_center(spark):
+    assert (0.1 + 0.2 + 0.3) / 3 != 0.2
+    data = worked_example.as_wide(spark, [0, 0, 0, 1], {1: [0.1, 0.2, 0.3, 0.2]})
+    membership = by_object(distances.class_membership(data, [1]), "membership")
+    assert membership == pytest.approx([0.5] * 4)
+    assert_same(information.boundary_information(data, {"one": frozenset([1])}), [("one", 2, 0.25)])
+
+
 @pytest.mark.parametrize("n_classes", [30, 63, 64, 65, 128, 130])
 def test_every_class_has_its_own_bit(spark, n_classes):
     ranks = list(range(n_classes))
