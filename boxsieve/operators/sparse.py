@@ -8,21 +8,18 @@ from pyspark.sql import functions as F
 from boxsieve.frames import concurrently
 from boxsieve.operators.masks import locate_values
 from boxsieve.operators.statistics import class_statistics
-from boxsieve.sources.dataset import Classes
-from boxsieve.sources.sparse import SparseRows
+from boxsieve.sources.sparse import SparseDataset
 
 
-def sparse_feature_relevance(rows: SparseRows) -> DataFrame:
+def sparse_feature_relevance(data: SparseDataset) -> DataFrame:
     """Score every mentioned index: feature_id, n_nonzero, n_positive, relevance.
 
     The written values are located one by one. The zeros of a feature all fit the same classes, so
     they are positive all together or not at all.
     """
-    entries = rows.entries()
+    entries = data.entries()
     mentioned = entries.select("feature_id").distinct()
-    classes, n_features = concurrently(
-        entries.sparkSession, lambda: Classes(rows.labels), mentioned.count
-    )
+    classes, n_features = concurrently(data.spark, lambda: data.classes, mentioned.count)
     intervals = (
         class_statistics(entries)
         .join(classes.lookup, "label")

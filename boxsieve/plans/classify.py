@@ -18,7 +18,8 @@ from boxsieve.functions.blocks import Ranges, as_values, squared_gaps
 from boxsieve.functions.values import value_column
 from boxsieve.operators.table import Cohort, DecisionTable
 from boxsieve.plans.rules import Selection
-from boxsieve.plans.selector import Run, complete, select_in, selected_features
+from boxsieve.plans.runs import Run, complete, select_in
+from boxsieve.plans.selector import selected_features
 from boxsieve.plans.studies import fold_of, without_fold
 from boxsieve.sources.dataset import OBJECT_KEY
 from boxsieve.sources.wide import WideDataset

@@ -14,7 +14,8 @@ from boxsieve.functions.values import id_list
 from boxsieve.operators.table import DecisionTable, in_loads
 from boxsieve.operators.working import drop_features, held_features
 from boxsieve.plans.rules import DEFAULT_RULES, Rules, Selection
-from boxsieve.plans.selector import Run, complete, decision_trace
+from boxsieve.plans.runs import Run, complete
+from boxsieve.plans.selector import decision_trace
 from boxsieve.sources.dataset import OBJECT_KEY, Dataset
 from boxsieve.sources.long import LongDataset
 from boxsieve.sources.wide import WideDataset

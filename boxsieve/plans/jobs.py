@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxsieve.frames import collect_bounded, concurrently
+from boxsieve.frames import concurrently
 from boxsieve.operators.sparse import sparse_feature_relevance
 from boxsieve.operators.validation import faulty_claims, rejected_rows
 from boxsieve.plans.selector import Outcome, select_features
@@ -94,10 +94,8 @@ def select_from_sparse(
     Relevance is found from the written pairs alone, so zeros are filled in only for the few
     features that can pass the gate. Bad lines go to the table ``quarantine`` in ``output/input``.
     """
-    rows = read_sparse_lines(lines, f"{output}/input")
-    scores = sparse_feature_relevance(rows).select("feature_id", "relevance")
-    relevance = dict(collect_bounded(scores, "features"))
-    data = rows.dataset(relevance)
+    data = read_sparse_lines(lines, f"{output}/input")
+    relevance = sparse_feature_relevance(data)
     return select_features(data, output, restarts=restarts, seed=seed, relevance=relevance)
 
 

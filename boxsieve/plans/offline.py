@@ -12,7 +12,7 @@ from boxsieve.operators.dependency import Subsets
 from boxsieve.operators.rehearsal import Search
 from boxsieve.operators.table import DecisionTable
 from boxsieve.plans.rules import Measures, shrink
-from boxsieve.plans.selector import select_in
+from boxsieve.plans.runs import select_in
 from boxsieve.sources.dataset import Dataset
 
 

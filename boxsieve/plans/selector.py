@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxsieve.frames import collect_bounded, local_frame
+from boxsieve.frames import broadcast_if_small, local_frame
+from boxsieve.functions.values import id_list, is_among
 from boxsieve.operators.dependency import feature_relevance
-from boxsieve.operators.rehearsal import Rehearsal, Search
 from boxsieve.operators.table import DecisionTable
-from boxsieve.plans.rules import DEFAULT_RULES, Decision, Rules, Selection
+from boxsieve.plans.rules import Decision, Rules, Selection
+from boxsieve.plans.runs import Run, complete, complete_in_pages
 from boxsieve.sources.dataset import Dataset
-from boxsieve.storage import Ledger
+from boxsieve.storage import Ledger, materialize
 
 log = logging.getLogger(__name__)
 
@@ -24,9 +25,6 @@ TRACE_SCHEMA = (
     " removed string, dependency double, n_selected bigint"
 )
 
-# When guessing which features will pass the gate, allow for this many weak new members.
-GROWTH_ALLOWANCE = 6
-
 
 def selected_features(spark: SparkSession, selection: Selection) -> DataFrame:
     """One row per selected feature, ascending: feature_id, relevance, dependency (of them all)."""
@@ -40,79 +38,6 @@ def decision_trace(spark: SparkSession, decisions: Iterable[Decision]) -> DataFr
     return local_frame(spark, decisions, TRACE_SCHEMA).coalesce(1)
 
 
-@dataclass
-class Run:
-    """A selection in progress."""
-
-    #: The features still to be decided, in arrival order.
-    pending: Sequence[int]
-    rules: Rules = DEFAULT_RULES
-    #: Which of the table's cohorts it selects for.
-    cohort: int = 0
-    selection: Selection = field(default_factory=Selection)
-    decisions: list[Decision] = field(default_factory=list)
-    #: Relevance that is known beforehand. Features that it rules out are never loaded.
-    relevance: Mapping[int, float] = field(default_factory=dict)
-    #: Called with the selection and the new decisions whenever some have become final.
-    on_progress: Callable[[Selection, list[Decision]], None] | None = None
-
-    def upcoming(self, limit: int) -> frozenset[int]:
-        """Return the members, and the next ``limit`` arrivals that are likely to pass the gate.
-
-        Dependency never falls, and it is at least the relevance of every earlier arrival. If the
-        threshold drops further than allowed for, :meth:`advance` stops and another load follows.
-        """
-        contenders: list[int] = []
-        dependency = self.selection.dependency
-        for feature in self.pending:
-            if len(contenders) == limit:
-                break
-            size = len(self.selection.relevance) + min(len(contenders), GROWTH_ALLOWANCE)
-            relevance = self.relevance.get(feature)
-            if relevance is None or relevance > dependency / max(size, 1):
-                contenders.append(feature)
-                dependency = max(dependency, relevance or 0.0)
-        return self.selection.members.union(contenders)
-
-    def advance(self, measures: Rehearsal) -> None:
-        """Go through the arrivals that the table can decide, and keep what rests on no guess."""
-        selection = self.selection
-        final: list[Decision] = []
-        n_done = 0
-        for feature in self.pending:
-            relevance = self.relevance.get(feature)
-            ruled_out = relevance is not None and relevance <= selection.threshold
-            if not ruled_out and feature not in measures.n_values:
-                break
-            if ruled_out or measures.n_values[feature]:
-                selection, decision = self.rules.decide(measures, selection, feature, relevance)
-                if not measures.guessed:
-                    self.selection = selection
-                    final.append(decision)
-            if not measures.guessed:
-                n_done += 1
-        self.pending = self.pending[n_done:]
-        self.decisions += final
-        if final and self.on_progress:
-            self.on_progress(self.selection, final)
-
-
-def complete(table: DecisionTable, runs: Sequence[Run]) -> list[Selection]:
-    """Decide all pending arrivals of several runs, which share every pass over the table."""
-    while active := [run for run in runs if run.pending]:
-        limit = table.features_per_load
-        table.solve([Search(run.upcoming(limit), run.advance, run.cohort) for run in active])
-    table.load(())
-    return [run.selection for run in runs]
-
-
-def select_in(table: DecisionTable, rules: Rules = DEFAULT_RULES) -> Selection:
-    """Select from all features of a table, and leave the selected ones loaded."""
-    (selection,) = complete(table, [Run(table.data.feature_ids, rules)])
-    table.load(selection.members)
-    return selection
-
-
 @dataclass(frozen=True)
 class Outcome:
     """A finished selection."""
@@ -132,7 +57,7 @@ def select_features(
     *,
     restarts: int = 3,
     seed: int = 42,
-    relevance: Mapping[int, float] | None = None,
+    relevance: DataFrame | None = None,
 ) -> Outcome:
     """Select a small set of features that separates the classes, deciding them by ascending id.
 
@@ -140,20 +65,27 @@ def select_features(
     resumes after the last of them. The tables ``selected`` and ``trace`` are committed there at
     the end. A folder belongs to one input: give a new one when the data has changed.
 
-    ``relevance`` may hold exact scores that are already known, which spares loading the features
-    that score too low.
+    ``relevance`` may give (feature_id, relevance) for all features that have a value. Those that
+    score too low are then never loaded. For long rows with many features it is worked out first.
     """
     started = time.monotonic()
+    rules = Rules(restarts, seed)
     if relevance is None and data.wide_is_costly and len(data.feature_ids) > data.features_per_load:
-        scores = feature_relevance(data).select("feature_id", "relevance")
-        relevance = dict(collect_bounded(scores, "features"))
-    run = Run(data.feature_ids, Rules(restarts, seed), relevance=relevance or {})
+        relevance = feature_relevance(data)
+    screened = relevance is not None
+    run = Run([] if screened else data.feature_ids, rules, records_irrelevant=not screened)
     ledger = None if output is None else Ledger(data.spark, output)
 
     with DecisionTable(data) as table:
         if ledger:
             _keep_journal(run, table, ledger)
-        complete(table, [run])
+        if screened:
+            scores = materialize(relevance.select("feature_id", "relevance"))
+            complete_in_pages(table, run, scores)
+            trace = _trace_with_irrelevant(scores, run.decisions)
+        else:
+            complete(table, [run])
+            trace = decision_trace(data.spark, run.decisions)
         cohort = table.cohorts[0]
         report = {
             "n_objects": cohort.n_objects,
@@ -164,7 +96,6 @@ def select_features(
     log.info("selected features %s: %s", sorted(run.selection.members), report)
 
     selected = selected_features(data.spark, run.selection)
-    trace = decision_trace(data.spark, run.decisions)
     if ledger:
         ledger.commit({"selected": selected, "trace": trace}, report=report)
     return Outcome(run.selection, selected, trace, report)
@@ -175,6 +106,31 @@ def saved_features(spark: SparkSession, output: str) -> DataFrame:
     return Ledger(spark, output).table("selected").select("feature_id").orderBy("feature_id")
 
 
+def _trace_with_irrelevant(scores: DataFrame, passed: Sequence[Decision]) -> DataFrame:
+    """Add a row for each other scored feature, with the state left by the last one that passed."""
+    spark, ids = scores.sparkSession, [made.feature_id for made in passed]
+    states = [(0, 0.0, 0)]
+    states += ((step, made.dependency, made.n_selected) for step, made in enumerate(passed, 1))
+    lookup = local_frame(spark, states, "step int, dependency double, n_selected bigint")
+    earlier = f"filter(cast(array({id_list(ids)}) AS ARRAY<BIGINT>), id -> id < feature_id)"
+    irrelevant = (
+        scores.where(f"NOT {is_among('feature_id', ids)}")
+        .selectExpr("*", f"size({earlier}) AS step")
+        .join(broadcast_if_small(lookup, 3 * len(states)), "step")
+        .selectExpr(
+            "feature_id",
+            "relevance",
+            "dependency / greatest(n_selected, 1) AS threshold",
+            "'irrelevant' AS action",
+            "false AS kept",
+            "'' AS removed",
+            "dependency",
+            "n_selected",
+        )
+    )
+    return irrelevant.unionByName(decision_trace(spark, passed))
+
+
 def _keep_journal(run: Run, table: DecisionTable, ledger: Ledger) -> None:
     """Take ``run`` past the decisions saved in ``ledger``, and have it save its further ones."""
 
@@ -189,7 +145,8 @@ def _keep_journal(run: Run, table: DecisionTable, ledger: Ledger) -> None:
     if saved:
         run.selection = Selection.from_json(saved[-1]["selection"])
         run.decisions = [Decision(*row) for facts in saved for row in facts["decisions"]]
-        same_features = set(run.pending).issuperset(made.feature_id for made in run.decisions)
+        decided = {made.feature_id for made in run.decisions}
+        same_features = not run.pending or decided.issubset(run.pending)
         run.pending = [f for f in run.pending if f > run.decisions[-1].feature_id]
         table.load(run.upcoming(table.features_per_load))
         if not same_features or saved[-1]["setting"] != setting():

@@ -13,7 +13,7 @@ from boxsieve.functions.blocks import Block, as_values
 from boxsieve.functions.values import id_list, quoted, value_column
 from boxsieve.operators.table import COHORTS_PER_TABLE, DecisionTable
 from boxsieve.plans.rules import DEFAULT_RULES, Rules, Selection
-from boxsieve.plans.selector import Run, complete
+from boxsieve.plans.runs import Run, complete
 from boxsieve.sources.wide import WideDataset
 from boxsieve.storage import Scratch
 

@@ -17,7 +17,7 @@ from boxsieve.functions.values import id_list
 from boxsieve.operators.sampling import stratified_sample
 from boxsieve.operators.table import COHORTS_PER_TABLE, DecisionTable
 from boxsieve.plans.rules import Rules, digest
-from boxsieve.plans.selector import Run, complete, select_in
+from boxsieve.plans.runs import Run, complete, select_in
 from boxsieve.sources.dataset import Dataset
 from boxsieve.sources.long import LongDataset
 from boxsieve.storage import Scratch

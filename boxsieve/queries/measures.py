@@ -16,7 +16,7 @@ from boxsieve.operators import (
     statistics,
 )
 from boxsieve.queries import tables
-from boxsieve.sources.sparse import SparseRows, parse_sparse_lines
+from boxsieve.sources.sparse import SparseDataset, parse_sparse_lines
 from boxsieve.storage import materialize
 
 
@@ -126,7 +126,7 @@ def dependency_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def sparse_feature_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every index of ``sparse_lines``, counting the omitted zeros."""
     parsed = parse_sparse_lines(tables.read_table(spark, data_dir, "sparse_lines"))
-    return sparse.sparse_feature_relevance(SparseRows(materialize(parsed)))
+    return sparse.sparse_feature_relevance(SparseDataset(materialize(parsed)))
 
 
 def top_probes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from boxsieve.functions.values import DECIMAL_PATTERN, INTEGER_PATTERN, is_finite, matches
-from boxsieve.sources.wide import WideDataset
+from boxsieve.frames import collect_bounded
+from boxsieve.functions.values import (
+    DECIMAL_PATTERN,
+    INTEGER_PATTERN,
+    is_finite,
+    matches,
+    value_column,
+)
+from boxsieve.sources.dataset import OBJECT_KEY, Dataset
 from boxsieve.storage import Ledger, spread_out
 
 PARSE_EFFORT = 100
@@ -49,7 +57,7 @@ def parse_sparse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-class SparseRows:
+class SparseDataset(Dataset):
     """The good lines of a parsed sparse table. Each is an object; an omitted index means 0."""
 
     def __init__(self, parsed: DataFrame):
@@ -58,6 +66,12 @@ class SparseRows:
         self.rejected = parsed.where("cause IS NOT NULL").select("line_id", "line", "cause")
         #: Every good line, also those without pairs: line_id, label.
         self.labels = self._good.select("line_id", "label")
+        super().__init__(self.labels.toDF(*OBJECT_KEY))
+
+    @cached_property
+    def feature_ids(self) -> list[int]:
+        mentioned = self.entries().select("feature_id").distinct()
+        return sorted(feature for (feature,) in collect_bounded(mentioned, "features"))
 
     def entries(self) -> DataFrame:
         """One row per written pair: line_id, feature_id, value, label."""
@@ -66,17 +80,19 @@ class SparseRows:
             "line_id", "bigint(feature_id) AS feature_id", "numbers[place] AS value", "label"
         )
 
-    def dataset(self, feature_ids: Iterable[int]) -> WideDataset:
-        """View the lines as a data set. Zeros are filled in only for the features being read."""
-        frame = self._good.selectExpr(
-            "line_id AS object_id", "label", "map_from_arrays(indices, numbers) AS pairs"
+    def wide(self, features: Collection[int]) -> DataFrame:
+        # An omitted index has position 0, which lands on the zero put before the written values.
+        padded = self._good.selectExpr("*", "array_prepend(numbers, 0D) AS padded")
+        values = (
+            f"get(padded, int(array_position(indices, {feature}))) AS {value_column(feature)}"
+            for feature in sorted(features)
         )
-        return WideDataset(frame, {f: f"nvl(try_element_at(pairs, {f}), 0D)" for f in feature_ids})
+        return padded.selectExpr("line_id AS object_id", "label", *values)
 
 
-def read_sparse_lines(lines: DataFrame, output: str) -> SparseRows:
+def read_sparse_lines(lines: DataFrame, output: str) -> SparseDataset:
     """Parse the lines once into a stored table, with ``labels`` and ``quarantine`` beside it."""
     ledger = Ledger(lines.sparkSession, output)
-    rows = SparseRows(ledger.write("parsed", parse_sparse_lines(lines)))
+    rows = SparseDataset(ledger.write("parsed", parse_sparse_lines(lines)))
     ledger.commit({"labels": rows.labels, "quarantine": rows.rejected})
     return rows

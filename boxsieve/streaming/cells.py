@@ -18,7 +18,8 @@ from boxsieve.functions.values import is_among
 from boxsieve.operators.statistics import class_statistics
 from boxsieve.operators.table import DecisionTable
 from boxsieve.plans.rules import DEFAULT_RULES, Decision, Rules, Selection
-from boxsieve.plans.selector import Run, complete, decision_trace, selected_features
+from boxsieve.plans.runs import Run, complete
+from boxsieve.plans.selector import decision_trace, selected_features
 from boxsieve.plans.store import FeatureFolders, FeatureStore, delivered_features
 from boxsieve.sources.long import CELL_SCHEMA
 from boxsieve.storage import Ledger

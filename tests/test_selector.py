@@ -10,10 +10,16 @@ from boxsieve.operators.information import feature_ranking
 from boxsieve.operators.interactions import dependency_curve, pair_dependency
 from boxsieve.operators.table import DecisionTable
 from boxsieve.plans.assay import ProbeSelector, with_relevance
-from boxsieve.plans.jobs import select_from_matrix, select_from_vectors, write_reduced_dataset
+from boxsieve.plans.jobs import (
+    select_from_matrix,
+    select_from_sparse,
+    select_from_vectors,
+    write_reduced_dataset,
+)
 from boxsieve.plans.offline import greedy_forward_selection
 from boxsieve.plans.rules import Rules
-from boxsieve.plans.selector import Run, complete, saved_features, select_features
+from boxsieve.plans.runs import Run, complete
+from boxsieve.plans.selector import saved_features, select_features
 from boxsieve.plans.sites import select_per_site
 from boxsieve.queries import tables as standard
 from boxsieve.sources.long import CELL_SCHEMA, LongDataset
@@ -128,6 +134,16 @@ def test_a_long_table_with_many_features_is_screened_first(spark):
     assert outcome.report["n_rows_left_out"] == 1
 
 
+def test_sparse_features_are_decided_page_by_page(spark, given, tmp_path, monkeypatch):
+    monkeypatch.setattr("boxsieve.plans.runs.PAGE_FEATURES", 6)
+    lines = standard.read_table(spark, given.folder, "sparse_lines")
+    expected = given.sparse.select()[2]
+    assert_same(select_from_sparse(lines, str(tmp_path)).trace, expected)
+    resumed = select_from_sparse(lines, str(tmp_path))
+    assert_same(resumed.trace, expected)
+    assert resumed.report["n_passes"] == 0
+
+
 def test_columns_that_are_not_numeric_are_refused(spark):
     schema = "label string, f int, g string, h array<string>"
     rows = local_frame(spark, [("a", 1, "2", ["x"])], schema)
