@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 MAX_BROADCAST_VALUES = 4_000_000
 MAX_COLLECTED_ROWS = 2_000_000
+MAX_CONCURRENT_ACTIONS = 8
 
 HOT_KEY_ROWS = 100_000
 HOT_KEY_PROBE_RATE = 0.001
@@ -95,6 +96,6 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     if len(actions) < 2:
         return [action() for action in actions]
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inherit(action)) for action in actions]
         return [future.result() for future in running]

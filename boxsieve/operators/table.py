@@ -81,6 +81,7 @@ class DecisionTable:
         self.cohorts: list[Cohort] = []
         self.n_passes = 0
         classes = [F.col("label")] if cohorts is None else cohorts
+        self.n_cohorts = len(classes)
         self._class_columns = {f"class_{number}": each for number, each in enumerate(classes)}
         self._answers: list[dict[Question, float]] = [{} for _ in classes]
         self._pilot_objects = pilot_objects
@@ -167,7 +168,7 @@ class DecisionTable:
             self.rows = WideDataset.of_wide(self._scratch.write(self.data.wide(features)), features)
         elif self.rows is None:
             self.rows = self.data
-            spread = spread_out(self.data.frame, len(features) * len(self._class_columns))
+            spread = spread_out(self.data.frame, len(features) * self.n_cohorts)
             if spread is not self.data.frame:
                 self.rows = self.data.with_rows(self._scratch.write(spread))
         return True

@@ -18,7 +18,7 @@ from boxsieve.functions.blocks import Ranges, as_values, squared_gaps
 from boxsieve.functions.values import value_column
 from boxsieve.operators.table import Cohort, DecisionTable
 from boxsieve.plans.rules import Selection
-from boxsieve.plans.runs import Run, complete, select_in
+from boxsieve.plans.runs import select_in, select_per_cohort
 from boxsieve.plans.selector import selected_features
 from boxsieve.plans.studies import fold_of, without_fold
 from boxsieve.sources.dataset import OBJECT_KEY
@@ -144,7 +144,7 @@ def nearest_center_validation(data: WideDataset, n_folds: int = 5) -> DataFrame:
     """
     features = data.feature_ids
     with DecisionTable(data, [without_fold(fold, n_folds) for fold in range(n_folds)]) as table:
-        selections = complete(table, [Run(features, cohort=fold) for fold in range(n_folds)])
+        selections = select_per_cohort(table)
         cohorts = table.load(features).cohorts
     models = {
         (fold, name): CenterModel.of(cohort, members, standardise=True, prefer_fitting=False)

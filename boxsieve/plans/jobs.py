@@ -67,7 +67,10 @@ def select_from_matrix(
     restarts: int = 3,
     seed: int = 42,
 ) -> Outcome:
-    """Select among numeric columns, which arrive in the order listed and are numbered from 1."""
+    """Select among numeric columns, which arrive in the order listed and are numbered from 1.
+
+    ``frame`` is scanned a few times, so store it first if it is costly or not repeatable.
+    """
     data = from_columns(frame, None, label_column, feature_columns)
     return select_features(data, output, restarts=restarts, seed=seed)
 

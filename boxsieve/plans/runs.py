@@ -85,9 +85,15 @@ def complete(table: DecisionTable, runs: Sequence[Run]) -> list[Selection]:
     return [run.selection for run in runs]
 
 
+def select_per_cohort(table: DecisionTable, rules: Rules = DEFAULT_RULES) -> list[Selection]:
+    """Select from all features of a table, once for each of its cohorts."""
+    features = table.data.feature_ids
+    return complete(table, [Run(features, rules, cohort) for cohort in range(table.n_cohorts)])
+
+
 def select_in(table: DecisionTable, rules: Rules = DEFAULT_RULES) -> Selection:
-    """Select from all features of a table, and leave the selected ones loaded."""
-    (selection,) = complete(table, [Run(table.data.feature_ids, rules)])
+    """Select for a table's only cohort, and leave the selected features loaded."""
+    (selection,) = select_per_cohort(table, rules)
     table.load(selection.members)
     return selection
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,7 +16,7 @@ from boxsieve.functions.blocks import Block, as_values
 from boxsieve.functions.values import id_list, quoted, value_column
 from boxsieve.operators.table import COHORTS_PER_TABLE, DecisionTable
 from boxsieve.plans.rules import DEFAULT_RULES, Rules, Selection
-from boxsieve.plans.runs import Run, complete
+from boxsieve.plans.runs import select_per_cohort
 from boxsieve.sources.wide import WideDataset
 from boxsieve.storage import Scratch
 
@@ -80,17 +83,21 @@ def select_per_site(
 
 
 def _select_on_cluster(rows: DataFrame, sites: list, features: list[int], rules: Rules) -> list:
-    """Select for a few sites at a time. Stored by ``turn``, each scan reads only their rows."""
-    results = []
+    """Select for a few sites per table. Stored by ``turn``, each table scans only its own rows."""
+
+    def select(stored: DataFrame, turn: int) -> list[tuple]:
+        group = sites[turn * COHORTS_PER_TABLE : (turn + 1) * COHORTS_PER_TABLE]
+        data = WideDataset.of_wide(stored.where(f"turn = {turn}"), features)
+        cohorts = [F.when(F.col("site") == site, F.col("label")) for site in group]
+        with DecisionTable(data, cohorts, pilot_objects=PILOT_OBJECTS * len(group)) as table:
+            selections = select_per_cohort(table, rules)
+        return [
+            (site, cohort.n_objects, len(cohort.labels), id_list(found.members), found.dependency)
+            for site, cohort, found in zip(group, table.cohorts, selections)
+        ]
+
     with Scratch(rows.sparkSession) as scratch:
         stored = scratch.write(rows, ["turn"])
-        for turn, first in enumerate(range(0, len(sites), COHORTS_PER_TABLE)):
-            group = sites[first : first + COHORTS_PER_TABLE]
-            data = WideDataset.of_wide(stored.where(f"turn = {turn}"), features)
-            cohorts = [F.when(F.col("site") == site, F.col("label")) for site in group]
-            with DecisionTable(data, cohorts) as table:
-                runs = [Run(features, rules, cohort=number) for number in range(len(group))]
-                for site, found, cohort in zip(group, complete(table, runs), table.cohorts):
-                    sizes = cohort.n_objects, len(cohort.labels)
-                    results.append((site, *sizes, id_list(found.members), found.dependency))
-    return results
+        turns = range(math.ceil(len(sites) / COHORTS_PER_TABLE))
+        results = concurrently(rows.sparkSession, *(partial(select, stored, n) for n in turns))
+    return [row for group in results for row in group]

@@ -17,7 +17,7 @@ from boxsieve.functions.values import id_list
 from boxsieve.operators.sampling import stratified_sample
 from boxsieve.operators.table import COHORTS_PER_TABLE, DecisionTable
 from boxsieve.plans.rules import Rules, digest
-from boxsieve.plans.runs import Run, complete, select_in
+from boxsieve.plans.runs import Run, complete, select_in, select_per_cohort
 from boxsieve.sources.dataset import Dataset
 from boxsieve.sources.long import LongDataset
 from boxsieve.storage import Scratch
@@ -97,8 +97,7 @@ def selection_stability(data: Dataset, n_folds: int = 5) -> DataFrame:
     """
     cohorts = [F.col("label"), *(without_fold(fold, n_folds) for fold in range(n_folds))]
     with DecisionTable(data, cohorts) as table:
-        runs = [Run(data.feature_ids, cohort=number) for number in range(len(cohorts))]
-        full, *partial = complete(table, runs)
+        full, *partial = select_per_cohort(table)
     votes = Counter(feature for selection in partial for feature in selection.members)
     rows = ((f, votes[f], f in full.members) for f in sorted(full.members.union(votes)))
     return local_frame(data.spark, rows, "feature_id bigint, n_folds int, in_full boolean")
@@ -114,8 +113,7 @@ def select_one_vs_rest(data: Dataset) -> DataFrame:
     for first in range(0, len(labels), COHORTS_PER_TABLE):
         cohorts = [F.col("label") == label for label in labels[first : first + COHORTS_PER_TABLE]]
         with DecisionTable(data, cohorts) as table:
-            runs = [Run(data.feature_ids, cohort=number) for number in range(len(cohorts))]
-            selections += complete(table, runs)
+            selections += select_per_cohort(table)
     rows = (
         (label, size, id_list(selection.members), selection.dependency)
         for label, size, selection in zip(labels, data.classes.sizes, selections)

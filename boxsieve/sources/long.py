@@ -15,6 +15,8 @@ from boxsieve.sources.dataset import OBJECT_KEY, Dataset
 CELL_SCHEMA = (
     "object_id bigint, feature_id bigint, value double, label int, arrived_at timestamp_ntz"
 )
+# Up to this many features, testing each in generated code is faster than Spark's pivot.
+MAX_FILTERED_AGGREGATES = 64
 
 
 def labelled_objects(labels: DataFrame) -> DataFrame:
@@ -142,8 +144,12 @@ def _pivot_onto(objects: DataFrame, cells: DataFrame, features: Collection[int])
     """
     if not features:
         return objects
-    columns = (
-        F.expr(f"max(value) FILTER (WHERE feature_id = {feature}) AS {value_column(feature)}")
-        for feature in sorted(features)
-    )
-    return objects.join(cells.groupBy(OBJECT_KEY).agg(*columns), OBJECT_KEY, "left")
+    columns = {feature: value_column(feature) for feature in sorted(features)}
+    by_object = cells.groupBy(OBJECT_KEY)
+    if len(columns) <= MAX_FILTERED_AGGREGATES:
+        pivoted = by_object.agg(
+            *(F.expr(f"max(value) FILTER (WHERE feature_id = {feature})") for feature in columns)
+        )
+    else:
+        pivoted = by_object.pivot("feature_id", list(columns)).max("value")
+    return objects.join(pivoted.toDF(*OBJECT_KEY, *columns.values()), OBJECT_KEY, "left")

@@ -6,6 +6,7 @@ import pytest
 
 from boxsieve.operators import dependency, distances, information, masks, statistics
 from boxsieve.operators.working import WorkingTable
+from boxsieve.sources.long import MAX_FILTERED_AGGREGATES
 from boxsieve.storage import Ledger
 from tests import worked_example
 from tests.expected import assert_same, rows_of
@@ -84,6 +85,11 @@ def test_more_subsets_than_one_aggregate_takes(spark):
     assert_same(dependency.subset_dependency(worked_example.as_wide(spark), subsets), expected)
 
 
+def test_a_wide_pivot_has_the_same_values(spark):
+    data, features = worked_example.as_long(spark), range(-2, MAX_FILTERED_AGGREGATES)
+    assert_same(data.wide(features), rows_of(worked_example.as_wide(spark).wide(features)))
+
+
 def test_working_table_changes_only_when_it_has_to(spark, tmp_path):
     working = WorkingTable(worked_example.as_long(spark), str(tmp_path))
     working.append([2, 9])
