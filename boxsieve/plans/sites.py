@@ -11,10 +11,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxsieve.frames import broadcast_if_small, collect_bounded, column_type, local_frame
+from boxsieve.frames import (
+    broadcast_if_small,
+    collect_bounded,
+    column_type,
+    concurrently,
+    local_frame,
+)
 from boxsieve.functions.blocks import Block, as_values
 from boxsieve.functions.values import id_list, quoted, value_column
-from boxsieve.operators.table import COHORTS_PER_TABLE, DecisionTable
+from boxsieve.operators.table import COHORTS_PER_TABLE, PILOT_OBJECTS, DecisionTable
 from boxsieve.plans.rules import DEFAULT_RULES, Rules, Selection
 from boxsieve.plans.runs import select_per_cohort
 from boxsieve.sources.wide import WideDataset
