@@ -175,6 +175,14 @@ class Block:
             rivals &= self._masks[feature]
         return rivals
 
+    def confusions(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Count objects by own class and by each other class they fit on all their features."""
+        words = np.ascontiguousarray(self.rivals(self._values).T, "<u8")
+        objects, others = np.nonzero(np.unpackbits(words.view(np.uint8), axis=1, bitorder="little"))
+        codes = self._own[objects].astype(np.int64) * self._n_classes + others
+        pairs, counts = np.unique(codes, return_counts=True)
+        return *np.divmod(pairs, self._n_classes), counts
+
     def row(self, place: int) -> list[float]:
         """Return one object as its class rank followed by its values."""
         return [float(column[place]) for column in (self._own, *self._values.values())]

@@ -5,13 +5,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxsieve.frames import broadcast_if_small, check_size, local_frame
-from boxsieve.operators.masks import hypercuboid_masks, masks_per_set, subset_masks
+from boxsieve.operators.masks import hypercuboid_masks, masks_per_set
 from boxsieve.operators.table import DecisionTable
 from boxsieve.sources.dataset import Dataset
 
@@ -107,47 +107,22 @@ def class_approximations(data: Dataset, subsets: Subsets) -> DataFrame:
 
     Returns subset_name, label, n_objects, n_certain, n_possible and certainty, their ratio.
     """
-    fitting = _count_per_fitting_class(data, masks_per_set(data, list(subsets.values())), "set_no")
     return (
-        fitting.join(broadcast_if_small(_numbered(data, subsets), len(subsets)), "set_no")
-        .join(data.classes.lookup, "class_index")
-        .selectExpr(
-            "subset_name",
-            "label",
-            "n_objects",
-            "n_certain",
-            "n_possible",
-            "n_certain / n_possible AS certainty",
-        )
-    )
-
-
-def class_confusion(data: Dataset, features: Collection[int]) -> DataFrame:
-    """Count each class's objects that also fit another: label, other_label, n_confused, share."""
-    fitting = _count_per_fitting_class(data, subset_masks(data, features), "label")
-    others = data.classes.lookup.selectExpr("class_index", "label AS other_label")
-    return (
-        fitting.join(others, "class_index")
-        .where("label <> other_label")
-        .join(data.classes.lookup.select("label", "n_objects"), "label")
-        .selectExpr(
-            "label", "other_label", "n_possible AS n_confused", "n_possible / n_objects AS share"
-        )
-    )
-
-
-def _count_per_fitting_class(data: Dataset, masks: DataFrame, key: str) -> DataFrame:
-    """Count objects by ``key`` and by each class they fit. Equal masks are unpacked only once."""
-    return (
-        masks.groupBy(key, "mask", "n_classes")
+        masks_per_set(data, list(subsets.values()))
+        # Equal masks are unpacked only once.
+        .groupBy("set_no", "mask", "n_classes")
         .count()
         .selectExpr("*", f"explode({data.classes.ranks}) AS class_index")
         .where(data.classes.layout.holds("mask", "class_index"))
-        .groupBy(key, "class_index")
+        .groupBy("set_no", "class_index")
         .agg(
             F.expr("sum(if(n_classes = 1, count, 0)) AS n_certain"),
             F.expr("sum(count) AS n_possible"),
         )
+        .join(broadcast_if_small(_numbered(data, subsets), len(subsets)), "set_no")
+        .join(data.classes.lookup, "class_index")
+        .select("subset_name", "label", "n_objects", "n_certain", "n_possible")
+        .selectExpr("*", "n_certain / n_possible AS certainty")
     )
 
 

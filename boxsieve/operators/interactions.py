@@ -1,8 +1,8 @@
-"""What features achieve together, whether or not the online selection would keep them."""
+"""What features achieve together, and which classes they still leave confused."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from itertools import accumulate, combinations_with_replacement
 
 import numpy as np
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from boxsieve.frames import local_frame, union_all
 from boxsieve.functions.blocks import by_feature, in_blocks
+from boxsieve.functions.masks import WORD_BITS
 from boxsieve.operators.table import DecisionTable
 from boxsieve.sources.dataset import Dataset
 from boxsieve.storage import materialize
@@ -75,3 +76,25 @@ def _count_pairs(table: DecisionTable, left: list[int], right: list[int]) -> Dat
         .agg(F.expr("sum(positive) AS n_positive"), F.expr("sum(joint_only) AS n_joint_only"))
         .selectExpr("*", f"n_positive / {max(cohort.n_objects, 1)}D AS dependency")
     )
+
+
+def class_confusion(table: DecisionTable, features: Collection[int]) -> DataFrame:
+    """Count each class's objects that also fit another: label, other_label, n_confused, share."""
+    (cohort,) = table.load(features).cohorts
+    frame, places = table.rows.packed(features, {cohort.column: F.col("label")})
+    classes = table.data.classes
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in in_blocks(batches, len(places) + WORD_BITS, len(cohort.labels)):
+            own, other, counts = cohort.block(rows, by_feature(rows["values"], places)).confusions()
+            labels = {"label": cohort.labels.take(own), "other_label": cohort.labels.take(other)}
+            yield pa.record_batch(labels | {"n": counts})
+
+    schema = f"label {classes.label_type}, other_label {classes.label_type}, n long"
+    return materialize(
+        frame.mapInArrow(count, schema)
+        .groupBy("label", "other_label")
+        .agg(F.expr("sum(n) AS n_confused"))
+        .join(classes.lookup, "label")
+        .selectExpr("label", "other_label", "n_confused", "n_confused / n_objects AS share")
+    )

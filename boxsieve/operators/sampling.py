@@ -12,6 +12,7 @@ from boxsieve.operators.masks import locate_values
 from boxsieve.operators.statistics import class_intervals
 from boxsieve.operators.table import DecisionTable, in_loads
 from boxsieve.sources.dataset import OBJECT_KEY, Dataset
+from boxsieve.storage import materialize
 
 # A share estimated from this many objects has a standard error of at most 0.005.
 SAMPLE_OBJECTS = 10_000
@@ -68,7 +69,7 @@ def estimate_relevance(data: Dataset, size: int = SAMPLE_OBJECTS) -> DataFrame:
     """
     classes, cells = data.classes, data.cells()
     n_sampled = min(size, classes.n_objects)
-    intervals = class_intervals(cells)
+    intervals = materialize(class_intervals(cells))
     sample = uniform_sample(data.objects, size, classes.n_objects)
     tested = cells.join(sample, OBJECT_KEY, "left_semi")
     located = locate_values(tested, intervals, classes, len(data.feature_ids))

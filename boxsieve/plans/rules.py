@@ -185,7 +185,7 @@ class Rules:
         """Score each rival by the information of the set that is left when the other one goes."""
         both = members | {candidate, incumbent}
         weights = measures.boundary_weights(both - {incumbent}, both - {candidate})
-        return self._judge(candidate, incumbent, *_shares(measures, weights))
+        return self._pick(candidate, incumbent, *_shares(measures, weights))
 
     def duel_saturated(self, measures: Measures, candidate: int, incumbent: int) -> Duel:
         """Score each rival on its own, by relevance plus information.
@@ -194,9 +194,9 @@ class Rules:
         """
         relevance = _shares(measures, measures.positives({candidate}, {incumbent}))
         information = _shares(measures, measures.boundary_weights({candidate}, {incumbent}))
-        return self._judge(candidate, incumbent, *map(sum, zip(relevance, information)))
+        return self._pick(candidate, incumbent, *map(sum, zip(relevance, information)))
 
-    def _judge(self, candidate: int, incumbent: int, challenge: float, defence: float) -> Duel:
+    def _pick(self, candidate: int, incumbent: int, challenge: float, defence: float) -> Duel:
         if abs(challenge - defence) > SCORE_TOLERANCE:
             candidate_wins = challenge > defence
         else:

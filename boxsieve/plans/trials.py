@@ -27,11 +27,11 @@ def redundant_subset(
 ) -> DataFrame:
     """Find members that each candidate makes unnecessary: trial_id, redundant, n_redundant."""
 
-    def judge(trial: Trial, measures: Measures) -> tuple:
+    def assess(trial: Trial, measures: Measures) -> tuple:
         redundant = rules.redundant_subset(measures, trial.members, trial.candidate)
         return id_list(redundant), len(redundant)
 
-    return _report(data, trials, _joined, judge, "redundant string, n_redundant bigint")
+    return _report(data, trials, _joined, assess, "redundant string, n_redundant bigint")
 
 
 def duel_boundary(
@@ -42,10 +42,10 @@ def duel_boundary(
     Returns trial_id, candidate_score, incumbent_score and kept_id.
     """
 
-    def judge(trial: Trial, measures: Measures) -> tuple:
+    def assess(trial: Trial, measures: Measures) -> tuple:
         return rules.duel_boundary(measures, trial.members, trial.candidate, trial.incumbent)
 
-    return _report(data, trials, lambda t: _joined(t) | {t.incumbent}, judge, _DUEL_COLUMNS)
+    return _report(data, trials, lambda t: _joined(t) | {t.incumbent}, assess, _DUEL_COLUMNS)
 
 
 def duel_saturated(
@@ -56,10 +56,10 @@ def duel_saturated(
     Returns trial_id, candidate_score, incumbent_score and kept_id.
     """
 
-    def judge(trial: Trial, measures: Measures) -> tuple:
+    def assess(trial: Trial, measures: Measures) -> tuple:
         return rules.duel_saturated(measures, trial.candidate, trial.incumbent)
 
-    return _report(data, trials, lambda t: {t.candidate, t.incumbent}, judge, _DUEL_COLUMNS)
+    return _report(data, trials, lambda t: {t.candidate, t.incumbent}, assess, _DUEL_COLUMNS)
 
 
 def eliminate_redundancy(
@@ -67,12 +67,12 @@ def eliminate_redundancy(
 ) -> DataFrame:
     """Settle each candidate as if it passed the gate: trial_id, action, selected, dependency."""
 
-    def judge(trial: Trial, measures: Measures) -> tuple:
+    def assess(trial: Trial, measures: Measures) -> tuple:
         action, members, dependency = rules.settle(measures, trial.members, trial.candidate)
         return action, id_list(members), dependency
 
     columns = "action string, selected string, dependency double"
-    return _report(data, trials, _joined, judge, columns)
+    return _report(data, trials, _joined, assess, columns)
 
 
 def largest_redundant_subset(
@@ -83,13 +83,13 @@ def largest_redundant_subset(
     Returns trial_id, n_largest, redundant and n_greedy.
     """
 
-    def judge(trial: Trial, measures: Measures) -> tuple:
+    def assess(trial: Trial, measures: Measures) -> tuple:
         greedy = rules.redundant_subset(measures, trial.members, trial.candidate)
         largest = _largest_redundant(measures, _joined(trial), trial.candidate, greedy)
         return len(largest), id_list(largest), len(greedy)
 
     columns = "n_largest bigint, redundant string, n_greedy bigint"
-    return _report(data, trials, _joined, judge, columns)
+    return _report(data, trials, _joined, assess, columns)
 
 
 def _largest_redundant(
@@ -139,10 +139,10 @@ def _report(
     data: Dataset,
     trials: Sequence[Trial],
     features_of: Callable[[Trial], Collection[int]],
-    judge: Callable[[Trial, Measures], tuple],
+    assess: Callable[[Trial, Measures], tuple],
     columns: str,
 ) -> DataFrame:
     with DecisionTable(data) as table:
-        results = table.solve([Search(features_of(t), partial(judge, t)) for t in trials])
+        results = table.solve([Search(features_of(t), partial(assess, t)) for t in trials])
     rows = ((trial.trial_id, *result) for trial, result in zip(trials, results))
     return local_frame(data.spark, rows, f"trial_id bigint, {columns}")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxsieve.operators import dependency
+from boxsieve.operators import interactions
 from boxsieve.operators.neighbors import nearest_neighbors
+from boxsieve.operators.table import DecisionTable
 from boxsieve.plans import classify, offline, studies
+from boxsieve.plans.runs import select_in
 from boxsieve.plans.selector import select_features
 from boxsieve.queries import tables
 from boxsieve.storage import shared_folder
@@ -44,8 +46,8 @@ def selection_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which classes the selected vector dimensions still fail to tell apart."""
-    data = tables.vector_data(spark, data_dir)
-    return dependency.class_confusion(data, select_features(data).selection.members)
+    with DecisionTable(tables.vector_data(spark, data_dir)) as table:
+        return interactions.class_confusion(table, select_in(table).members)
 
 
 def nearest_center_validation(spark: SparkSession, data_dir: str) -> DataFrame:

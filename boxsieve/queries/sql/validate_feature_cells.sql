@@ -1,5 +1,5 @@
 -- uses: objects
-WITH judged AS (
+WITH checked AS (
     SELECT feature_id, c.object_id, value,
            CASE WHEN o.label IS NULL THEN 'unknown'
                 WHEN c.label IS DISTINCT FROM o.label THEN 'wrong_label'
@@ -11,7 +11,7 @@ WITH judged AS (
            coalesce(fault, CASE WHEN min(value) OVER same < max(value) OVER same THEN 'conflicting'
                                 WHEN row_number() OVER same > 1 THEN 'repeated'
                                 ELSE 'value' END) AS verdict
-    FROM judged
+    FROM checked
     WINDOW same AS (PARTITION BY feature_id, object_id, fault)
 )
 SELECT feature_id, count(*) AS n_rows,
