@@ -29,6 +29,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         outcome = _select(spark, options)
         members, dependency = sorted(outcome.selection.members), outcome.selection.dependency
         summary = {"selected": members, "dependency": dependency, **outcome.report}
+        if options.command == "matrix":
+            summary["columns"] = [options.columns[feature - 1] for feature in members]
     print(json.dumps(summary))
 
 

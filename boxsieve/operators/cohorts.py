@@ -40,12 +40,11 @@ def summarise(rows: DataFrame, columns: Sequence[str], places: dict[int, int]) -
 
     One aggregate runs by every combination of classes; each cohort merges those summaries.
     """
-    # A null put before the values counts the objects, even those with an empty or null array.
-    padded = "array_prepend(nvl(values, array()), NULL)"
+    # Every object has exactly one row at place 0, even if its array is empty or null.
     summaries = (
-        rows.selectExpr(*columns, f"posexplode({padded}) AS (slot, raw)")
-        .selectExpr(*columns, "slot", f"{finite('double(raw)')} AS value")
-        .groupBy(*columns, "slot")
+        rows.selectExpr(*columns, "posexplode_outer(values) AS (place, raw)")
+        .selectExpr(*columns, "nvl(place, 0) AS place", f"{finite('double(raw)')} AS value")
+        .groupBy(*columns, "place")
         .agg(
             F.expr("count(*) AS n_rows"),
             F.expr("count(value) AS n_values"),
@@ -56,31 +55,30 @@ def summarise(rows: DataFrame, columns: Sequence[str], places: dict[int, int]) -
         )
     )
     table = arrow_bounded(summaries, "pairs of class and loaded feature")
-    slots = {feature: place + 1 for feature, place in places.items()}
-    return [_merge(table, column, slots) for column in columns]
+    return [_merge(table, column, places) for column in columns]
 
 
-def _merge(summaries: pa.Table, column: str, slots: dict[int, int]) -> Cohort:
+def _merge(summaries: pa.Table, column: str, places: dict[int, int]) -> Cohort:
     rows = summaries.filter(pc.is_valid(summaries[column]))
     labels = pc.unique(rows[column]).sort()
     own = pc.index_in(rows[column], labels).to_numpy()
-    slot, n_rows, count, lo, hi, total, spread = (
+    place, n_rows, count, lo, hi, total, spread = (
         rows[name].to_numpy()
-        for name in ("slot", "n_rows", "n_values", "lo", "hi", "total", "variance")
+        for name in ("place", "n_rows", "n_values", "lo", "hi", "total", "variance")
     )
-    n_slots = max(slots.values(), default=0) + 1
-    by_class = merge_ranges((n_slots, len(labels)), (slot, own), lo, hi, total, count)
-    overall = merge_ranges(n_slots, slot, lo, hi, total, count)
-    n_values = np.bincount(slot, count, n_slots)
+    n_places = max(places.values(), default=0) + 1
+    by_class = merge_ranges((n_places, len(labels)), (place, own), lo, hi, total, count)
+    overall = merge_ranges(n_places, place, lo, hi, total, count)
+    n_values = np.bincount(place, count, n_places)
     with np.errstate(invalid="ignore", over="ignore"):
-        squares = count * (spread + (total / count - overall.center[slot]) ** 2)
-        variance = np.bincount(slot, np.where(count > 0, squares, 0.0), n_slots) / n_values
+        squares = count * (spread + (total / count - overall.center[place]) ** 2)
+        variance = np.bincount(place, np.where(count > 0, squares, 0.0), n_places) / n_values
     variance = np.where(overall.lo < overall.hi, variance, 0.0)
     return Cohort(
         column,
         labels,
-        n_objects=int(n_rows[slot == 0].sum()),
-        ranges={f: Ranges(*(part[at] for part in by_class)) for f, at in slots.items()},
-        n_values={f: int(n_values[at]) for f, at in slots.items()},
-        variance={f: float(variance[at]) for f, at in slots.items()},
+        n_objects=int(n_rows[place == 0].sum()),
+        ranges={f: Ranges(*(part[at] for part in by_class)) for f, at in places.items()},
+        n_values={f: int(n_values[at]) for f, at in places.items()},
+        variance={f: float(variance[at]) for f, at in places.items()},
     )

@@ -47,7 +47,7 @@ class Outcome:
     selected: DataFrame
     #: See :func:`decision_trace`.
     trace: DataFrame
-    #: n_objects, n_rows_left_out, n_passes and elapsed_seconds.
+    #: n_objects, n_passes, elapsed_seconds and, for long rows, n_rows_left_out.
     report: dict[str, float]
 
 
@@ -89,7 +89,7 @@ def select_features(
         cohort = table.cohorts[0]
         report = {
             "n_objects": cohort.n_objects,
-            "n_rows_left_out": data.rows_left_out(cohort.n_values),
+            **data.cleaning_report(cohort.n_values),
             "n_passes": table.n_passes,
             "elapsed_seconds": time.monotonic() - started,
         }

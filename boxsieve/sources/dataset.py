@@ -92,9 +92,9 @@ class Dataset(ABC):
         values = unpivot(self.wide(features), features).where("value IS NOT NULL")
         return values.select("object_id", "feature_id", "value", "label")
 
-    def rows_left_out(self, n_values: Mapping[int, int]) -> int:
-        """Count the input rows that cleaning drops. ``n_values`` has the known value counts."""
-        return 0
+    def cleaning_report(self, n_values: Mapping[int, int]) -> dict[str, int]:
+        """Return counts of what cleaning drops, if any. ``n_values`` has known value counts."""
+        return {}
 
 
 def unpivot(wide: DataFrame, features: Collection[int]) -> DataFrame:

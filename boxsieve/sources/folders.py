@@ -101,7 +101,10 @@ def read_folders(
     spark: SparkSession, root: str, folders: Sequence[str], n_partitions: int | None = None
 ) -> DataFrame:
     """Read only the named folders, through :func:`parse_lines`. A missing one has no lines."""
-    present = set(Location(spark, root).children())
+    location = Location(spark, root)
+    if not location.exists():
+        raise FileNotFoundError(f"there is no folder {root}")
+    present = set(location.children())
     paths = [f"{root.rstrip('/')}/{folder}" for folder in folders if folder in present]
     if paths:
         lines = located_lines(spark.read.text(paths))

@@ -79,10 +79,10 @@ class LongDataset(Dataset):
     def wide(self, features: Collection[int]) -> DataFrame:
         return _pivot_onto(self.objects, self._agreed_values(features), features)
 
-    def rows_left_out(self, n_values: Mapping[int, int]) -> int:
+    def cleaning_report(self, n_values: Mapping[int, int]) -> dict[str, int]:
         counted = n_values.keys() >= set(self.feature_ids)
         n_used = sum(n_values.values()) if counted else self.cells().count()
-        return sum(self.rows_per_feature.values()) - n_used
+        return {"n_rows_left_out": sum(self.rows_per_feature.values()) - n_used}
 
     def _agreed_values(self, features: Collection[int] | None) -> DataFrame:
         """Reduce the rows to one per claimed (object, label) and feature, where they agree.

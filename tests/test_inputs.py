@@ -51,6 +51,8 @@ def test_one_feature_is_read_without_the_others(spark, root):
     assert column.count() == 12
     missing = folders.read_feature_column(spark, root, 40)
     assert missing.dtypes == column.dtypes and missing.count() == 0
+    with pytest.raises(FileNotFoundError):
+        folders.read_feature_column(spark, f"{root}-mistyped", 1)
 
 
 def test_folder_job_continues_through_the_folders_in_numeric_order(spark, root, tmp_path):
@@ -138,6 +140,7 @@ def test_command_line(spark, root, tmp_path, capsys):
     wide.write.parquet(str(tmp_path / "wide"))
     matrix = run("matrix", tmp_path / "wide", "--label", "label", "--columns", *names)
     assert (matrix["selected"], matrix["dependency"]) == ([8, 11], 1.0)
+    assert matrix["columns"] == ["f8", "f11"]
     vectors = run("vectors", tmp_path / "wide", "--label", "label", "--column", "all", "--seed", 1)
     assert vectors["selected"] == [8, 12]
 

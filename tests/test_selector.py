@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 import numpy as np
 import pytest
 
@@ -86,6 +88,29 @@ def test_any_label_coding_gives_the_same_trace(spark, names, kind):
     assert_same(select_features(data).trace, TRACE)
 
 
+@pytest.mark.parametrize(
+    "modulus, selected, n_positive, actions",
+    [
+        (1, {1, 8, 23, 34, 39, 45, 51, 53}, 28, {"add": 8, "irrelevant": 56}),
+        (11, {31, 57}, 500, {"add": 2, "irrelevant": 5, "discard": 1, "duel_saturated": 56}),
+    ],
+)
+def test_embeddings_shifted_by_class(spark, given, modulus, selected, n_positive, actions):
+    shifted = f"transform(embedding, (x, i) -> x + 0.5D * ((label + 1) * (i + 1) % {modulus}))"
+    rows = standard.read_table(spark, given.folder, "embeddings")
+    outcome = select_from_vectors(rows.selectExpr("label", f"{shifted} AS x"), "label", "x")
+    assert (outcome.selection.members, outcome.selection.dependency) == (selected, n_positive / 500)
+    assert_same(outcome.trace.groupBy("action").count(), actions.items())
+
+
+def test_letter_frequencies_separate_languages(spark, given):
+    texts = spark.read.parquet(f"{given.folder}/documents.parquet").where("length(text) > 0")
+    letters = list(string.ascii_lowercase)
+    shares = (f"regexp_count(text, '{letter}') / length(text) AS {letter}" for letter in letters)
+    selection = select_from_matrix(texts.selectExpr("lang", *shares), "lang", letters).selection
+    assert (selection.members, selection.dependency) == ({1, 4, 8, 23}, 132 / 200)
+
+
 def test_outputs_and_report(spark, tmp_path):
     stray = [(99, 1, 0.0, 0, None), (1, None, 0.0, 0, None), (1, 1, 6.0, 0, None)]
     outcome = select_features(worked_example.as_long(spark, extra_rows=stray), str(tmp_path))
