@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxsieve.frames import collect_bounded, concurrently, has_hot_key
+from boxsieve.functions.masks import array_of
 from boxsieve.functions.values import is_among, is_finite, value_column
 from boxsieve.sources.dataset import OBJECT_KEY, Dataset
 
@@ -17,6 +18,7 @@ CELL_SCHEMA = (
 )
 # Up to this many features, testing each in generated code is faster than Spark's pivot.
 MAX_FILTERED_AGGREGATES = 64
+SHELF_BITS = 4
 
 
 def labelled_objects(labels: DataFrame) -> DataFrame:
@@ -97,17 +99,38 @@ class LongDataset(Dataset):
             f"object_id IS NOT NULL AND label IS NOT NULL AND {is_finite('value')} AND "
             + ("feature_id IS NOT NULL" if features is None else is_among("feature_id", features))
         )
+        shelf_bits = _shelf_bits(self.feature_ids if features is None else features)
         if self.has_hot_object:
-            return _where_agreed(rows).repartition(*OBJECT_KEY)
-        return _where_agreed(rows.repartition(*OBJECT_KEY))
+            return _where_agreed(rows, shelf_bits=0).repartition(*OBJECT_KEY)
+        return _where_agreed(rows.repartition(*OBJECT_KEY), shelf_bits)
 
 
-def _where_agreed(rows: DataFrame) -> DataFrame:
+def _shelf_bits(features: Collection[int]) -> int:
+    """Use shelves only if these features would leave them at least half full."""
+    n_slots = len({feature >> SHELF_BITS for feature in features}) << SHELF_BITS
+    return SHELF_BITS if n_slots <= 2 * len(features) else 0
+
+
+def _where_agreed(rows: DataFrame, shelf_bits: int) -> DataFrame:
+    """Keep each value that is both the smallest and the largest of its object and feature.
+
+    An object's features are aggregated in shelves of ``2 ** shelf_bits`` consecutive ids. Where
+    most ids are in use, that makes the hash table many times smaller, and so faster to probe.
+    """
+    n_slots = 1 << shelf_bits
+
+    def agreed(slot: int) -> str:
+        lo, hi = (f"{end}(value) FILTER (WHERE slot = {slot})" for end in ("min", "max"))
+        return f"if({lo} = {hi}, {lo}, NULL)"
+
+    place = f"feature_id >> {shelf_bits} AS shelf", f"feature_id & {n_slots - 1} AS slot"
     return (
-        rows.groupBy(*OBJECT_KEY, "feature_id")
-        .agg(F.expr("min(value) AS value"), F.expr("max(value) AS largest"))
-        .where("value = largest")
-        .drop("largest")
+        rows.selectExpr("*", *place)
+        .groupBy(*OBJECT_KEY, "shelf")
+        .agg(F.expr(f"{array_of(map(agreed, range(n_slots)))} AS values"))
+        .selectExpr(*OBJECT_KEY, "shelf", "posexplode(values) AS (slot, value)")
+        .where("value IS NOT NULL")
+        .selectExpr(*OBJECT_KEY, f"(shelf << {shelf_bits}) + slot AS feature_id", "value")
     )
 
 

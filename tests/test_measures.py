@@ -85,6 +85,14 @@ def test_more_subsets_than_one_aggregate_takes(spark):
     assert_same(dependency.subset_dependency(worked_example.as_wide(spark), subsets), expected)
 
 
+@pytest.mark.parametrize("features", [range(-20, 20), range(-(2**63), 2**63, 2**59)], ids=str)
+def test_repeats_count_once_and_conflicts_cancel_for_any_feature_ids(spark, features):
+    sent = [(1, feature, float(place), 0, None) for place, feature in enumerate(features)]
+    conflicts = [(1, feature, -1.0, 0, None) for feature in features[::2]]
+    data = worked_example.as_long(spark, [], extra_rows=sent + sent + conflicts)
+    assert_same(data.cells(), [row[:4] for row in sent[1::2]])
+
+
 def test_a_wide_pivot_has_the_same_values(spark):
     data, features = worked_example.as_long(spark), range(-2, MAX_FILTERED_AGGREGATES)
     assert_same(data.wide(features), rows_of(worked_example.as_wide(spark).wide(features)))
