@@ -54,9 +54,7 @@ def data_and_subsets(
 ) -> tuple[LongDataset, dict[str, frozenset[int]]]:
     """The long data set and the listed sets. The small jobs that describe them run together."""
     data = long_data(spark, data_dir)
-    listed, *_ = concurrently(
-        spark, lambda: subsets(spark, data_dir), lambda: data.classes, lambda: data.has_hot_object
-    )
+    listed, _ = concurrently(spark, lambda: subsets(spark, data_dir), data.inspected)
     return data, listed
 
 
@@ -67,7 +65,7 @@ def data_and_current(spark: SparkSession, data_dir: str) -> tuple[LongDataset, f
 
 def data_and_trials(spark: SparkSession, data_dir: str) -> tuple[LongDataset, list[Trial]]:
     data = long_data(spark, data_dir)
-    listed, _ = concurrently(spark, lambda: trials(spark, data_dir), lambda: data.has_hot_object)
+    listed, _ = concurrently(spark, lambda: trials(spark, data_dir), lambda: data.feature_ids)
     return data, listed
 
 

@@ -19,6 +19,7 @@ CELL_SCHEMA = (
 # Up to this many features, testing each in generated code is faster than Spark's pivot.
 MAX_FILTERED_AGGREGATES = 64
 SHELF_BITS = 4
+MIN_SHELVED_ROWS = 3_000_000
 
 
 def labelled_objects(labels: DataFrame) -> DataFrame:
@@ -70,9 +71,7 @@ class LongDataset(Dataset):
         rows = self.rows
         if not self.has_hot_object:
             rows = rows.join(objects, "object_id", "left_semi")
-        part = LongDataset(objects, rows)
-        part.feature_ids, part.has_hot_object = self.feature_ids, self.has_hot_object
-        return part
+        return LongDataset(objects, rows)
 
     def cells(self, features: Collection[int] | None = None) -> DataFrame:
         known = self._agreed_values(features).join(self.objects, OBJECT_KEY)
@@ -99,16 +98,17 @@ class LongDataset(Dataset):
             f"object_id IS NOT NULL AND label IS NOT NULL AND {is_finite('value')} AND "
             + ("feature_id IS NOT NULL" if features is None else is_among("feature_id", features))
         )
-        shelf_bits = _shelf_bits(self.feature_ids if features is None else features)
+        shelf_bits = self._shelf_bits(features)
         if self.has_hot_object:
             return _where_agreed(rows, shelf_bits=0).repartition(*OBJECT_KEY)
         return _where_agreed(rows.repartition(*OBJECT_KEY), shelf_bits)
 
-
-def _shelf_bits(features: Collection[int]) -> int:
-    """Use shelves only if these features would leave them at least half full."""
-    n_slots = len({feature >> SHELF_BITS for feature in features}) << SHELF_BITS
-    return SHELF_BITS if n_slots <= 2 * len(features) else 0
+    def _shelf_bits(self, features: Collection[int] | None) -> int:
+        """Use shelves only for many rows, of features that leave them at least half full."""
+        named = [f for f in self.feature_ids if features is None or f in features]
+        n_slots = len({feature >> SHELF_BITS for feature in named}) << SHELF_BITS
+        n_rows = sum(self.rows_per_feature[feature] for feature in named)
+        return SHELF_BITS if n_slots <= 2 * len(named) and n_rows >= MIN_SHELVED_ROWS else 0
 
 
 def _where_agreed(rows: DataFrame, shelf_bits: int) -> DataFrame:

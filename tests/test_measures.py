@@ -86,7 +86,8 @@ def test_more_subsets_than_one_aggregate_takes(spark):
 
 
 @pytest.mark.parametrize("features", [range(-20, 20), range(-(2**63), 2**63, 2**59)], ids=str)
-def test_repeats_count_once_and_conflicts_cancel_for_any_feature_ids(spark, features):
+def test_repeats_count_once_and_conflicts_cancel_for_any_ids(spark, features, monkeypatch):
+    monkeypatch.setattr("boxsieve.sources.long.MIN_SHELVED_ROWS", 0)
     sent = [(1, feature, float(place), 0, None) for place, feature in enumerate(features)]
     conflicts = [(1, feature, -1.0, 0, None) for feature in features[::2]]
     data = worked_example.as_long(spark, [], extra_rows=sent + sent + conflicts)

@@ -8,6 +8,7 @@ from boxsieve import frames
 from boxsieve.operators import dependency, distances, masks, statistics
 from boxsieve.queries import measures
 from boxsieve.queries import tables as standard
+from boxsieve.queries.sql import with_parts
 from boxsieve.sources.long import LongDataset
 from tests import worked_example
 from tests.expected import assert_same, rows_of
@@ -58,6 +59,13 @@ def test_lookups_that_are_too_large_are_joined_by_shuffle(spark, plan_of, monkey
     assert_same(relevance.drop("n_positive"), [row[:2] for row in worked_example.TRACE])
 
 
+def test_large_inputs_are_cleaned_in_shelves_with_the_same_result(spark, given, monkeypatch):
+    monkeypatch.setattr("boxsieve.sources.long.MIN_SHELVED_ROWS", 0)
+    cells = standard.long_data(spark, given.folder).cells()
+    expected = with_parts("-- uses: cells\nSELECT object_id, feature_id, value, label FROM cells")
+    assert_same(cells, given.sql(expected))
+
+
 def test_a_hot_object_is_aggregated_before_it_is_shuffled(spark, plan_of):
     calm = worked_example.as_long(spark)
     flood = spark.range(3 * frames.HOT_KEY_ROWS).selectExpr(
