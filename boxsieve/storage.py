@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
-import tempfile
+import os
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager
 from functools import cache, partial
 from itertools import islice
 from typing import Any
@@ -15,9 +16,12 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from boxsieve.frames import concurrently
+from boxsieve.frames import concurrently, session_setting
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+#: The environment variable that may stand in for that setting in a local session.
+LOCAL_FOLDER_VARIABLE = "BOXSIEVE_LOCAL_DIR"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SPREAD_MIN_WORK = 32 << 20
 ROW_GROUP_BYTES = 128 << 20
 
@@ -70,15 +74,14 @@ class Location:
 def shared_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave that setting out, and then gets a temporary folder.
+    A local session without that setting may name its folder in ``BOXSIEVE_LOCAL_DIR`` instead.
     """
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not root and context.master.partition("[")[0] == "local":
+        root = os.environ.get(LOCAL_FOLDER_VARIABLE)
     if not root:
-        master = spark.sparkContext.master
-        if master != "local" and not master.startswith("local["):
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="boxsieve-")
-        spark.sparkContext.setCheckpointDir(root)
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -87,12 +90,25 @@ def materialize(frame: DataFrame) -> DataFrame:
     return write_table(frame, shared_folder(frame.sparkSession, "result"))
 
 
-def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(
+    frame: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    options: Mapping[str, object] | None = None,
+) -> DataFrame:
     """Write a new Parquet table and return it as read back, free of its lineage."""
-    frame.write.parquet(path, partitionBy=list(partition_by))
+    frame.write.options(**(options or {})).parquet(path, partitionBy=list(partition_by))
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a ``with`` block, have each write free its shuffle files as soon as it is done.
+
+    A job of many steps then needs disk for its largest step, not for all of them together.
+    """
+    return session_setting(spark, SHUFFLE_CLEANUP_SETTING, "true")
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """List, as sorted text, the values for which a partitioned table has a folder."""
     prefix = f"{column}="
@@ -128,8 +144,13 @@ class Scratch(Location):
     def new_path(self) -> str:
         return f"{self.path}/{uuid.uuid4().hex}"
 
-    def write(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        return write_table(frame, self.new_path(), partition_by)
+    def write(
+        self,
+        frame: DataFrame,
+        partition_by: Sequence[str] = (),
+        options: Mapping[str, object] | None = None,
+    ) -> DataFrame:
+        return write_table(frame, self.new_path(), partition_by, options)
 
     def clear(self) -> None:
         """Remove the tables written so far."""
