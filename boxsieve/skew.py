@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 N_SALTS = 256
+MAX_BROADCAST_BYTES = 128 << 20
 _SALT = "_skew_salt"
 
 
@@ -44,5 +45,19 @@ def salted_join(
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Like :func:`salted_join`, but measure ``table`` first and broadcast it if it is small."""
+    n_bytes = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if n_bytes <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, spread_by, how)
+
+
 def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     return rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), F.lit(N_SALTS)))
