@@ -191,7 +191,7 @@ class PrefixCoder:
         return last[1:]
 
     def _trace_merges(self, token: str) -> list[tuple[str, str, float]]:
-        """List the first part, last part and next merge of each stage of merging a token's bytes."""
+        """List the first part, last part and next merge at each stage of building a token."""
         parts, stages = list(token), []
         while True:
             ranks = [self._ranks.get(left + right, math.inf) for left, right in pairwise(parts)]

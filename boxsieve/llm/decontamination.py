@@ -46,9 +46,9 @@ UNITS = """mm cm m km meter meters metre metres centimeter centimeters kilometer
 #: These change along with a name, though not one to one: "his" and "him" both become "her".
 PRONOUNS = "he she him her his hers himself herself".split()
 #: Words that are no names although they often begin a sentence.
-SENTENCE_OPENERS = """a after an and as at before but by calculate each every find for from given how
-    i if in is it of on since so suppose that the then there these they this to we what when where
-    which while who why with you""".split()
+SENTENCE_OPENERS = """a after an and as at before but by calculate each every find for from given
+    how i if in is it of on since so suppose that the then there these they this to we what when
+    where which while who why with you""".split()
 
 _CHECKED_SLOTS = ["<number>", "<unit>", "<name>"]
 
@@ -180,7 +180,7 @@ def _with_slot_consistency(hits: DataFrame) -> DataFrame:
 
 
 def _verdicts(passages: DataFrame, matching: Matching) -> DataFrame:
-    """Add up a document's passages of each item. Of an inconsistent one, only verbatim text counts."""
+    """Add up a document's passages of each item; of an inconsistent one, only verbatim text."""
 
     def n_distinct(places: Column) -> Column:
         return F.size(F.array_distinct(F.flatten(F.collect_set(places)))).cast("long")

@@ -12,7 +12,7 @@ from boxsieve.storage import materialize
 
 def ids_and_texts(documents: DataFrame) -> DataFrame:
     """Reduce documents to ``doc_id`` and a ``text`` that is never null."""
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+    return documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
 def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -121,7 +121,8 @@ PARSERS = (
     Parser(
         "iban",
         [letter + digit for letter in string.ascii_lowercase for digit in string.digits],
-        r"\b[a-z]{2}[0-9]{2} ?[a-z0-9]{4}(?: ?(?=[a-z]{0,3}[0-9])[a-z0-9]{4}){1,6}(?: ?[0-9]{1,3})?\b",
+        r"\b[a-z]{2}[0-9]{2} ?[a-z0-9]{4}"
+        r"(?: ?(?=[a-z]{0,3}[0-9])[a-z0-9]{4}){1,6}(?: ?[0-9]{1,3})?\b",
         string.ascii_lowercase,
         _is_iban,
     ),

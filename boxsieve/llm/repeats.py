@@ -184,7 +184,7 @@ def _list_heads(batches: Iterator[pa.RecordBatch], shape: _Shape) -> Iterator[pa
 
 
 def _cut_suffixes(batches: Iterator[pa.RecordBatch], shape: _Shape) -> Iterator[pa.RecordBatch]:
-    """Emit each suffix of a shared head with its *context*: the text of the windows that picked it."""
+    """Emit each suffix of a shared head with its *context*, the text of all its windows."""
     for rows in sliced(batches):
         words = split_words(rows["text"])
         found = _Minimisers.find(words, shape)
@@ -251,7 +251,9 @@ def _match_suffixes(suffixes: pa.RecordBatch, shape: _Shape) -> pa.RecordBatch:
     doc_id, bounds = suffixes["doc_id"].to_numpy(), offsets_of(words.lengths)
     place = (bounds[:-1] + suffixes["n_left"].to_numpy())[:, None]
     window_starts = place - np.arange(shape.n_choices)[::-1]
-    exists = (window_starts >= bounds[:-1, None]) & (window_starts + shape.window <= bounds[1:, None])
+    exists = (bounds[:-1, None] <= window_starts) & (
+        window_starts + shape.window <= bounds[1:, None]
+    )
 
     # Words beyond a context are never part of one of its windows, so they may be anything.
     parts = np.cumsum(_part_starts(suffixes))

@@ -90,15 +90,16 @@ class TokenStore:
         return self.documents().drop("token_ids")
 
     def stretch(self, start: int, stop: int) -> DataFrame:
-        """Return the documents that reach into ``[start, stop)`` of the stream, cut to that part."""
+        """Return the documents that reach into ``[start, stop)`` of the stream, cut to it."""
         reached = self._shards.where(f"greatest(base, {start}) < least(base + n_tokens, {stop})")
         ends = F.struct("shard", "base")
         first, last = reached.agg(F.min(ends), F.max(ends)).first()
         if first is None:
             return self.documents().limit(0)
         touching = self._documents.where(
-            f"""(shard > {first.shard} OR shard = {first.shard} AND shard_end > {start - first.base})
-            AND (shard < {last.shard} OR shard = {last.shard} AND shard_start < {stop - last.base})"""
+            f"shard > {first.shard} OR shard = {first.shard} AND shard_end > {start - first.base}"
+        ).where(
+            f"shard < {last.shard} OR shard = {last.shard} AND shard_start < {stop - last.base}"
         )
         cut_start = F.greatest("start", F.lit(start))
         n_tokens = F.least(F.col("start") + F.col("n_tokens"), F.lit(stop)) - cut_start
@@ -203,4 +204,5 @@ def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, memo: dict) -> pa.Lis
     if len(known) <= MEMO_WORDS and known.nbytes <= MEMO_BYTES:
         memo["known"] = known
     per_word = known["ids"].take(rows).take(words.codes)
-    return pa.ListArray.from_arrays(per_word.offsets.take(offsets_of(words.lengths)), per_word.values)
+    offsets = per_word.offsets.take(offsets_of(words.lengths))
+    return pa.ListArray.from_arrays(offsets, per_word.values)

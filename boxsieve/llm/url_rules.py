@@ -27,7 +27,7 @@ _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
 
 def listed_rules(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
-    """Make ``(host, path, verdict)`` from a short list such as ``{"example.org/ads/": "block"}``."""
+    """Make ``(host, path, verdict)`` from a short list like ``{"example.org/ads/": "block"}``."""
     rules = F.map_from_arrays(F.lit(list(verdicts)), F.lit(list(verdicts.values())))
     entries = spark.range(1).select(F.explode(rules.cast("map<string, string>")))
     return entries.select(

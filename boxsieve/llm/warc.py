@@ -127,7 +127,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         F.expr("record_type IN ('response', 'revisit') AND content_type ILIKE 'application/http%'"),
     )
     records = records.withColumn("content", content)
-    records = records.withColumn("payload", F.expr("if(record_type = 'revisit', NULL, content.payload)"))
+    payload = F.expr("if(record_type = 'revisit', NULL, content.payload)")
+    records = records.withColumn("payload", payload)
     return records.withColumn("payload_digest", F.sha1("payload")).selectExpr(
         "file",
         "record_id",
@@ -195,7 +196,7 @@ def _scan(spark: SparkSession, path: str, segments: bool) -> DataFrame:
 
 
 def _parse_files(batches: Iterator[pa.RecordBatch], segments: bool) -> Iterator[pa.RecordBatch]:
-    """Parse files that arrive cut at blank lines. A gzip file is read in order, by a single task."""
+    """Parse files that arrive cut at blank lines. A gzip file is read in order, by one task."""
     pieces = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     rows, n_bytes = [], 0
     for file, own in groupby(pieces, key=itemgetter(0)):

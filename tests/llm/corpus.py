@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from boxsieve.frames import local_frame
 
 #: Names that the operators use for columns of their own.
-CLASHING = """block shard keys counts size band rank root label head start end starts ends tokens words
-    shape place key kept score spans trusted token_ids decoded digest payload original host path
-    rule verdict own anchor item_id component_id""".split()
+CLASHING = """block shard keys counts size band rank root label head start end starts ends tokens
+    words shape place key kept score spans trusted token_ids decoded digest payload original host
+    path rule verdict own anchor item_id component_id""".split()
 
 ODD_TEXTS = [
     None,
@@ -35,7 +35,9 @@ def prose(seed: int, n_words: int, n_distinct: int = 5000) -> str:
     """Lower-case words of letters only, the same for the same arguments."""
     generator = random.Random(seed)
     letters = str.maketrans("0123456789", "bakelitorz")
-    return " ".join(f"w{generator.randrange(n_distinct)}".translate(letters) for _ in range(n_words))
+    return " ".join(f"w{generator.randrange(n_distinct)}" for _ in range(n_words)).translate(
+        letters
+    )
 
 
 def words_of(text: str | None) -> list[str]:

@@ -45,7 +45,8 @@ def test_query_digests(spark, given, vocabulary):
 def test_odd_rows_round_trip(spark, vocabulary):
     texts = [*ODD_TEXTS, "<|endoftext|> they'll   go\n\n ", " " * 3000, prose(1, 100_000)]
     frame = documents(spark, [*enumerate(texts), (None, "one"), (3, "one")])
-    rows, encode = bpe.decode(bpe.encode(frame, vocabulary), vocabulary), library_encoder(vocabulary)
+    rows = bpe.decode(bpe.encode(frame, vocabulary), vocabulary)
+    encode = library_encoder(vocabulary)
     found = [(row.text or "", row.token_ids, row.decoded) for row in rows.collect()]
     assert len(found) == len(texts) + 2
     assert found == [(text, encode(text), text.encode()) for text, _, _ in found]

@@ -27,7 +27,7 @@ def benchmark(spark, rows):
 
 @pytest.fixture
 def items(spark):
-    rows = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (None, PASSAGE), (4, None), (5, ""), (6, "one")]
+    rows = [*[(1, ORIGINAL)] * 2, (2, SHORT), (None, PASSAGE), (4, None), (5, ""), (6, "one")]
     return benchmark(spark, rows)
 
 
@@ -37,12 +37,13 @@ def test_query_finds_the_items_that_documents_contain(spark, larger):
 
     texts = plain(table_rows(larger, "documents", "doc_id", "text"))
     questions = plain(table_rows(larger, "benchmark", "item_id", "text"))
-    expected = Counter((doc, item) for doc, text in texts for item, part in questions if part in text)
-    assert expected and bag(queries.benchmark_leaks(spark, larger.folder), "doc_id", "item_id") == expected
+    expected = [(doc, item) for doc, text in texts for item, part in questions if part in text]
+    found = queries.benchmark_leaks(spark, larger.folder)
+    assert expected and bag(found, "doc_id", "item_id") == Counter(expected)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 0])
-def test_new_parameters_count_only_if_they_are_consistent(spark, items, monkeypatch, broadcast_bytes):
+def test_new_parameters_count_only_if_consistent(spark, items, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
     renamed = QUESTION.format("Raj", "twelve", "km", "Zoë", "1,200.5", "km", "Raj", "he", "Zoë")
     muddled = QUESTION.format("Raj", 5, "km", "Raj", 5, "feet", "Kim", "he", "Lee")

@@ -55,7 +55,7 @@ def rows(monkeypatch):
             variants.append(words[: len(words) - generator.choice([0, 0, len(words) // 5])])
         texts += map(" ".join, variants)
     exact, long = prose(50, 44).split(), prose(51, 40_000)
-    texts += [" ".join(exact), " ".join(exact[:34]), " ".join(exact[-33:]), long, long.upper()[900:]]
+    texts += [*map(" ".join, [exact, exact[:34], exact[-33:]]), long, long.upper()[900:]]
     ids = generator.sample(range(-100, 2**40), len(texts))
     return [*zip(ids, texts), (None, long), (ids[20], texts[20])]
 
@@ -100,7 +100,8 @@ def test_empty_table(spark):
 
 def test_components_of_a_chain_and_a_star(spark):
     chain = random.Random(2).sample(range(20), 20)
-    links = [*pairwise(chain), *((900, n) for n in range(100, 400)), (50, 50), (None, 3), (101, 900)]
+    star = [(900, n) for n in range(100, 400)]
+    links = [*pairwise(chain), *star, (50, 50), (None, 3), (101, 900)]
     with Scratch(spark) as scratch:
         roots = smallest_reachable(local_frame(spark, links, "a long, b long"), scratch)
         expected = dict.fromkeys(range(1, 20), 0) | dict.fromkeys([*range(101, 400), 900], 100)

@@ -90,7 +90,7 @@ def test_look_alikes_stay(text):
 
 
 def test_query_reports_the_spans_of_the_expressions(spark, given):
-    report = {row.doc_id: row for row in queries.personal_data_report(spark, given.folder).collect()}
+    report = {row[0]: row for row in queries.personal_data_report(spark, given.folder).collect()}
     for id_, text in table_rows(given, "documents", "doc_id", "text"):
         spans, row = by_expressions(text), report.pop(id_)
         listed = [":".join(map(str, span)) for span in spans]

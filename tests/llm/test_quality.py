@@ -44,7 +44,8 @@ def test_without_trusted_text_the_base_rules_decide(spark):
 
 
 def test_score_is_the_mean_log_ratio(spark):
-    texts = [f"{prose(seed, 60, 20)}." for seed in range(6)] + [prose(9, 60, 20).replace(" ", "!! ")]
+    texts = [f"{prose(seed, 60, 20)}." for seed in range(6)]
+    texts.append(prose(9, 60, 20).replace(" ", "!! "))
     tokens = [re.findall(r"\w+|[^\w\s]+", text) for text in texts]
     ngrams = [[*own, *pairwise(own)] for own in tokens]
     corpus, trusted = Counter(sum(ngrams, [])), Counter(sum(ngrams[:3], []))

@@ -38,7 +38,7 @@ def test_query_finds_every_repeat_of_fifty_words(spark, given):
 
 
 @pytest.mark.parametrize("length, part_size", [(10, 2048), (12, 3), (1, 5)])
-def test_tangled_matches_are_exact_also_when_heads_are_divided(spark, monkeypatch, length, part_size):
+def test_tangled_matches_are_exact_also_for_divided_heads(spark, monkeypatch, length, part_size):
     """With three distinct words, the best match is often not a neighbor in suffix order."""
     monkeypatch.setattr(repeats, "PART_SUFFIXES", part_size)
     generator, passage = random.Random(3), prose(0, 40).replace("a", "ä").split()
@@ -55,7 +55,8 @@ def test_tangled_matches_are_exact_also_when_heads_are_divided(spark, monkeypatc
 def test_removal_keeps_the_first_occurrence_only(spark):
     shared, other, long = prose(1, 50), prose(2, 60), prose(3, 50_000)
     untouched = [(1, f"é {shared} {other}"), (4, prose(1, 49)), (5, None), (None, shared)]
-    frame = documents(spark, [*untouched, (2, f"😀 {shared} and {other}"), (3, f"{long} {shared} .")])
+    copies = [(2, f"😀 {shared} and {other}"), (3, f"{long} {shared} .")]
+    frame = documents(spark, [*untouched, *copies])
     result = repeats.remove_repeats(frame)
     assert result.columns == frame.columns
     expected = [*untouched, (2, "😀  and "), (3, f"{long}  .")]

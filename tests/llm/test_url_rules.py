@@ -41,7 +41,7 @@ def mined(spark):
 
 def test_query_follows_the_list_without_python(spark, larger):
     verdicts = queries.url_verdicts(spark, larger.folder)
-    listed = verdicts.selectExpr("page_id", "host", "path", "rule", "if(isnull(rule), NULL, verdict) v")
+    listed = verdicts.selectExpr("page_id", "host", "path", "rule", "nvl2(rule, verdict, NULL) v")
     assert bag(listed) == stated(larger, statements.LISTED_URL_VERDICTS)
     assert not re.search("Python|Arrow|Pandas|ExistingRDD", plan_of(verdicts))
 
@@ -87,7 +87,8 @@ def test_odd_urls(spark, mined):
     }
     listed = url_rules.listed_rules(spark, queries.URL_LIST | {"ab.com/": "allow"})
     frame = pages(spark, [(None, url) for url in expected] * 2)
-    found = bag(url_rules.judge_urls(frame, listed, mined), "url", "host", "path", "rule", "verdict")
+    judged = url_rules.judge_urls(frame, listed, mined)
+    found = bag(judged, "url", "host", "path", "rule", "verdict")
     assert found == Counter((url, *rest) for url, rest in expected.items())
 
 

@@ -50,7 +50,8 @@ def test_odd_pages_round_trip(spark, tmp_path):
     records = warc.resolve_revisits(materialize(warc.read_warc(spark, path)), ["payload"])
     expected = Counter()
     for id_, _, html in rows:
-        kind = ("revisit", last) if html == large and id_ not in (last, None) else ("response", None)
+        revisits = html == large and id_ not in (last, None)
+        kind = ("revisit", last) if revisits else ("response", None)
         expected[(id_, (html or "").encode(), *kind, 200, None)] += 1
     columns = "page_id payload record_type refers_to status problem".split()
     assert bag(records, *columns) == expected
