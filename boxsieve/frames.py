@@ -47,12 +47,17 @@ def check_size(n_rows: int, what: str, limit: int = MAX_COLLECTED_ROWS) -> None:
         raise TooLargeError(f"there are more than {limit:,} {what}")
 
 
+def is_small(max_values: int) -> bool:
+    """Tell whether a table of at most ``max_values`` numbers may be broadcast."""
+    return max_values <= MAX_BROADCAST_VALUES
+
+
 def broadcast_if_small(frame: DataFrame, max_values: int) -> DataFrame:
     """Broadcast a join side that holds at most ``max_values`` numbers, if that is few enough.
 
-    A larger side is left to a shuffle join, whose hot keys adaptive execution splits.
+    A larger side is left to a shuffle join. Where that could have hot keys, use ``skew.look_up``.
     """
-    return F.broadcast(frame) if max_values <= MAX_BROADCAST_VALUES else frame
+    return F.broadcast(frame) if is_small(max_values) else frame
 
 
 def has_hot_key(frame: DataFrame, key: str) -> bool:

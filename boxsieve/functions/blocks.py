@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from boxsieve.functions.masks import WORD_BITS
-from boxsieve.functions.values import ON_CENTER
+from boxsieve.functions.means import mean_of, parts_of
 
 BLOCK_WORDS = 1 << 22
 # Distance matrices are cut to this many entries, so that they stay in the processor's cache.
@@ -67,18 +67,19 @@ def merge_ranges(
     places: np.ndarray | tuple[np.ndarray, ...],
     lo: np.ndarray,
     hi: np.ndarray,
-    total: np.ndarray,
+    parts: np.ndarray,
     count: np.ndarray,
 ) -> Ranges:
-    """Merge the summaries that share a place. Equal values get exactly that value as center."""
+    """Merge the summaries that share a place. Their sums come in parts; see ``means``."""
     lows, highs = np.full((2, *np.atleast_1d(shape)), np.nan)
-    totals, counts = np.zeros((2, *lows.shape))
+    sums, counts = np.zeros((len(parts), *lows.shape)), np.zeros(lows.shape)
     with np.errstate(invalid="ignore", over="ignore"):
         np.fmin.at(lows, places, lo)
         np.fmax.at(highs, places, hi)
-        np.add.at(totals, places, np.where(count > 0, total, 0.0))
+        for total, part in zip(sums, parts):
+            np.add.at(total, places, np.where(count > 0, part, 0.0))
         np.add.at(counts, places, count.astype(np.float64))
-        return Ranges(lows, highs, np.clip(totals / counts, lows, highs))
+    return Ranges(lows, highs, np.clip(mean_of(sums, counts), lows, highs))
 
 
 def class_bits(n_classes: int) -> np.ndarray:
@@ -108,14 +109,12 @@ def fitting_classes(values: np.ndarray, ranges: Ranges, bits: np.ndarray) -> np.
 def squared_gaps(values: np.ndarray, ranges: Ranges) -> np.ndarray:
     """Square the differences from the centers, which must broadcast against the values.
 
-    The result is 0 where either side is missing, and where a value is on the center.
+    The result is 0 where either side is missing.
     """
     with np.errstate(over="ignore"):
         gaps = values - ranges.center
         gaps *= gaps
-        negligible = np.square(ON_CENTER * (ranges.hi - ranges.lo))
-    np.copyto(gaps, 0.0, where=~(gaps > negligible))
-    return gaps
+    return np.fmax(gaps, 0.0, out=gaps)
 
 
 def own_membership(distances: np.ndarray, own: np.ndarray) -> np.ndarray:
@@ -204,6 +203,6 @@ class Block:
         if feature not in self._ranges:
             values = self._values[feature]
             self._ranges[feature] = merge_ranges(
-                self._n_classes, self._own, values, values, values, ~np.isnan(values)
+                self._n_classes, self._own, values, values, parts_of(values), ~np.isnan(values)
             )
         return self._ranges[feature]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from boxsieve.frames import arrow_bounded
 from boxsieve.functions.blocks import Block, Ranges, merge_ranges
+from boxsieve.functions.means import PARTS, parts_sql, sums_sql
 from boxsieve.functions.values import finite
+from boxsieve.operators.statistics import class_statistics
+from boxsieve.sources.dataset import Dataset
 
 
 class Cohort(NamedTuple):
@@ -44,13 +47,14 @@ def summarise(rows: DataFrame, columns: Sequence[str], places: dict[int, int]) -
     summaries = (
         rows.selectExpr(*columns, "posexplode_outer(values) AS (place, raw)")
         .selectExpr(*columns, "nvl(place, 0) AS place", f"{finite('double(raw)')} AS value")
+        .selectExpr("*", *parts_sql("value"))
         .groupBy(*columns, "place")
         .agg(
             F.expr("count(*) AS n_rows"),
             F.expr("count(value) AS n_values"),
             F.expr("min(value) AS lo"),
             F.expr("max(value) AS hi"),
-            F.expr("sum(value) AS total"),
+            *map(F.expr, sums_sql("value")),
             F.expr("var_pop(value) AS variance"),
         )
     )
@@ -58,20 +62,31 @@ def summarise(rows: DataFrame, columns: Sequence[str], places: dict[int, int]) -
     return [_merge(table, column, places) for column in columns]
 
 
+def class_ranges(data: Dataset, features: Collection[int]) -> dict[int, Ranges]:
+    """Return the ranges and centers of all of ``data.classes``, without a table of the objects."""
+    features = sorted(features)
+    statistics = class_statistics(data.cells(features)).join(data.classes.lookup, "label")
+    rows = arrow_bounded(statistics, "pairs of class and loaded feature")
+    table = np.full((len(features), len(Ranges._fields), len(data.classes)), np.nan)
+    place, own = np.searchsorted(features, rows["feature_id"]), rows["class_index"].to_numpy()
+    table[place, :, own] = np.column_stack([rows[name] for name in Ranges._fields])
+    return {feature: Ranges(*ranges) for feature, ranges in zip(features, table)}
+
+
 def _merge(summaries: pa.Table, column: str, places: dict[int, int]) -> Cohort:
     rows = summaries.filter(pc.is_valid(summaries[column]))
     labels = pc.unique(rows[column]).sort()
     own = pc.index_in(rows[column], labels).to_numpy()
-    place, n_rows, count, lo, hi, total, spread = (
+    place, n_rows, count, lo, hi, spread, *parts = (
         rows[name].to_numpy()
-        for name in ("place", "n_rows", "n_values", "lo", "hi", "total", "variance")
+        for name in ("place", "n_rows", "n_values", "lo", "hi", "variance", *PARTS)
     )
     n_places = max(places.values(), default=0) + 1
-    by_class = merge_ranges((n_places, len(labels)), (place, own), lo, hi, total, count)
-    overall = merge_ranges(n_places, place, lo, hi, total, count)
+    by_class = merge_ranges((n_places, len(labels)), (place, own), lo, hi, parts, count)
+    overall = merge_ranges(n_places, place, lo, hi, parts, count)
     n_values = np.bincount(place, count, n_places)
     with np.errstate(invalid="ignore", over="ignore"):
-        squares = count * (spread + (total / count - overall.center[place]) ** 2)
+        squares = count * (spread + (sum(parts) / count - overall.center[place]) ** 2)
         variance = np.bincount(place, np.where(count > 0, squares, 0.0), n_places) / n_values
     variance = np.where(overall.lo < overall.hi, variance, 0.0)
     return Cohort(

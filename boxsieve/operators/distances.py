@@ -7,10 +7,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxsieve.frames import broadcast_if_small
 from boxsieve.functions.masks import array_of
-from boxsieve.functions.values import ON_CENTER, value_column
+from boxsieve.functions.values import value_column
 from boxsieve.operators.statistics import class_statistics
+from boxsieve.skew import look_up
 from boxsieve.sources.dataset import OBJECT_KEY, Dataset
 
 
@@ -21,33 +21,17 @@ def center_distances(data: Dataset, features: Collection[int]) -> DataFrame:
     where the object has no value or the class no mean.
     """
     features = sorted(features)
-
-    def per_feature(value: str) -> str:
-        return array_of(f"max({value}) FILTER (WHERE feature_id = {f})" for f in features)
-
-    def squared_gap(place: int) -> str:
-        gap = f"({value_column(features[place])} - means[{place}])"
-        return f"if(abs({gap}) > slack[{place}], {gap} * {gap}, 0D)"
-
-    centers = (
-        class_statistics(data.cells(features))
-        .groupBy("label")
-        .agg(
-            F.expr(f"{per_feature('center')} AS means"),
-            F.expr(f"{per_feature(f'{ON_CENTER}D * (hi - lo)')} AS slack"),
-        )
-    )
+    means = array_of(f"max(center) FILTER (WHERE feature_id = {f})" for f in features)
+    centers = class_statistics(data.cells(features)).groupBy("label").agg(F.expr(f"{means} means"))
     classes = data.classes.table.join(centers, "label", "left").selectExpr(
-        "class_index", "label AS center_label", "means", "slack"
-    )
-    n_values = 2 * len(data.classes) * (len(features) + 1)
-    dist2 = " + ".join(["0D", *map(squared_gap, range(len(features)))])
-    return (
-        data.wide(features)
-        .selectExpr("*", f"explode({data.classes.ranks}) AS class_index")
-        .join(broadcast_if_small(classes, n_values), "class_index")
-        .selectExpr(*OBJECT_KEY, "center_label", f"{dist2} AS dist2")
+        "class_index", "label AS center_label", "means"
     )
+    gaps = (f"({value_column(f)} - means[{place}])" for place, f in enumerate(features))
+    dist2 = " + ".join(["0D", *(f"nvl({gap} * {gap}, 0D)" for gap in gaps)])
+    pairs = data.wide(features).selectExpr("*", f"explode({data.classes.ranks}) AS class_index")
+    n_values = len(data.classes) * (len(features) + 2)
+    pairs = look_up(pairs, classes, ["class_index"], ["object_id"], max_values=n_values)
+    return pairs.selectExpr(*OBJECT_KEY, "center_label", f"{dist2} AS dist2")
 
 
 def class_membership(data: Dataset, features: Collection[int]) -> DataFrame:

@@ -8,23 +8,29 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from boxsieve.frames import broadcast_if_small
 from boxsieve.functions.blocks import Ranges, own_membership, squared_gaps
+from boxsieve.functions.means import mean_of, parts_of
+from boxsieve.functions.values import digest
 from boxsieve.sources.assay import Samples
+from boxsieve.storage import materialize, spread_out
 
 MEASURE_TYPES = {
     "n_positive": "long",
     "relevance": "double",
     "information": "double",
     "signature": "binary",
+    "shuffled_counts": ArrayType(LongType()),
 }
 
 # How many (class, probe, sample) entries a task works on at a time.
 CHUNK_ENTRIES = 1 << 18
 # Into how many parts a group of equivalent probes is split. Constant probes form a huge one.
 GROUP_SALTS = 1024
+N_SHUFFLES = 100
+SHUFFLE_SEED = 42
 
 
 class _ProbeChunk:
@@ -46,9 +52,10 @@ class _ProbeChunk:
         return self.n_positive() / len(self._samples.own)
 
     def information(self) -> np.ndarray:
-        totals = self._per_class(np.add, np.where(self._missing, 0.0, self._values))
+        parts = parts_of(np.where(self._missing, 0.0, self._values))
+        sums = np.stack([self._per_class(np.add, part) for part in parts])
         counts = self._per_class(np.add, (~self._missing).astype(np.int64))
-        centers = np.clip(totals / np.maximum(counts, 1), self._lo, self._hi)
+        centers = np.clip(mean_of(sums, counts), self._lo, self._hi)
         gaps = squared_gaps(self._values, Ranges(self._lo, self._hi, centers))
         distances = gaps.reshape(self._samples.n_classes, -1)
         membership = own_membership(distances, np.tile(self._samples.own, len(self._values)))
@@ -59,6 +66,15 @@ class _ProbeChunk:
         flags = self._fits.transpose(1, 0, 2).reshape(len(self._values), -1)
         return [packed.tobytes() for packed in np.packbits(flags, axis=1)]
 
+    def shuffled_counts(self) -> list[np.ndarray]:
+        """The positive samples after each of ``N_SHUFFLES`` repeatable shuffles of the classes."""
+        numbers = (self._samples.places + 1).tolist()
+        turns, counts = np.argsort(np.argsort(numbers)), []
+        for shuffle in range(1, N_SHUFFLES + 1):
+            takers = np.argsort([digest(SHUFFLE_SEED, shuffle, number) for number in numbers])
+            counts.append(_ProbeChunk(self._samples, self._values[:, takers[turns]]).n_positive())
+        return list(np.column_stack(counts))
+
     def _per_class(self, reduce: np.ufunc, matrix: np.ndarray) -> np.ndarray:
         """Reduce each class's samples, into the shape (classes, probes, 1)."""
         starts = np.searchsorted(self._samples.own, np.arange(self._samples.n_classes))
@@ -109,6 +125,33 @@ def top_probes(probes: DataFrame, samples: Samples, k: int = 100) -> DataFrame:
     return names.join(broadcast_if_small(placed, 4 * k), "probe_id").distinct()
 
 
+def permutation_test(probes: DataFrame, samples: Samples) -> DataFrame:
+    """Ask how often chance does as well: probe_id, n_positive, p_value, false_discovery_rate.
+
+    With few samples and very many probes, some look relevant by luck. ``p_value`` compares a
+    probe's count of positive samples with its own counts under shuffled classes. The false
+    discovery rate is the number of probes that reach this count in an average shuffle, over the
+    number that truly reach it.
+    """
+    measures = ["n_positive", "shuffled_counts"]
+    counts = measure_probes(spread_out(probes, N_SHUFFLES), samples, measures, ["probe_id"])
+    counts = materialize(counts.distinct())
+    scores = counts.select(F.posexplode(F.array_prepend("shuffled_counts", F.col("n_positive"))))
+    # There is a row for each possible count, so no more than there are samples.
+    tally = scores.groupBy(F.expr("col AS n_positive")).agg(
+        F.expr("count_if(pos > 0) AS n_lucky"), F.expr("count_if(pos = 0) AS n_true")
+    )
+    lucky, true = (f"sum({n}) OVER (ORDER BY n_positive DESC)" for n in ("n_lucky", "n_true"))
+    rates = tally.selectExpr("n_positive", f"try_divide({lucky}, {N_SHUFFLES} * {true}) AS rate")
+    n_as_good = "size(filter(shuffled_counts, count -> count >= n_positive))"
+    return counts.join(broadcast_if_small(rates, 2 * len(samples.own)), "n_positive").selectExpr(
+        "probe_id",
+        "n_positive",
+        f"(1 + {n_as_good}) / {1 + N_SHUFFLES} AS p_value",
+        "least(rate, 1D) AS false_discovery_rate",
+    )
+
+
 def equivalent_probes(probes: DataFrame, samples: Samples) -> DataFrame:
     """Group the probes that leave every sample the same classes: probe_id, group_id, group_size.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boxsieve.functions.means import mean_sql, parts_sql, sums_sql
 from boxsieve.functions.values import finite
 from boxsieve.sources.dataset import Dataset
 
@@ -34,21 +35,21 @@ def dataset_shape(data: Dataset) -> DataFrame:
 
 
 def class_statistics(cells: DataFrame) -> DataFrame:
-    """Return feature_id, label, n_values, lo, hi and center.
-
-    The mean is held within the range, so that rounding cannot move the center of equal values.
-    """
-    return cells.groupBy("feature_id", "label").agg(
-        F.expr("count(*) AS n_values"),
-        F.expr("min(value) AS lo"),
-        F.expr("max(value) AS hi"),
-        F.expr("least(greatest(avg(value), min(value)), max(value)) AS center"),
+    """Return feature_id, label, n_values, lo, hi and center, the mean."""
+    totals = ["count(*) AS n_values", "min(value) AS lo", "max(value) AS hi", *sums_sql("value")]
+    return (
+        cells.selectExpr("*", *parts_sql("value"))
+        .groupBy("feature_id", "label")
+        .agg(*map(F.expr, totals))
+        .selectExpr("*", *mean_sql("n_values"), "least(greatest(mean, lo), hi) AS center")
+        .select("feature_id", "label", "n_values", "lo", "hi", "center")
     )
 
 
 def class_intervals(cells: DataFrame) -> DataFrame:
     """Return each class's closed range on each feature: feature_id, label, lo, hi."""
-    return class_statistics(cells).select("feature_id", "label", "lo", "hi")
+    ends = F.expr("min(value) AS lo"), F.expr("max(value) AS hi")
+    return cells.groupBy("feature_id", "label").agg(*ends)
 
 
 def class_centers(cells: DataFrame) -> DataFrame:

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple, Protocol
 
-from boxsieve.functions.values import id_list
+from boxsieve.functions.values import digest, id_list
 from boxsieve.operators.information import SCORE_TOLERANCE
 
 
@@ -81,11 +80,6 @@ class Duel(NamedTuple):
     kept_id: int
 
 
-def digest(*parts: object) -> str:
-    """A repeatable stand-in for a random draw, the same in Python, Spark and plain SQL."""
-    return hashlib.md5(":".join(map(str, parts)).encode(), usedforsecurity=False).hexdigest()
-
-
 def dispensable(measures: Measures, members: frozenset[int], among: Iterable[int]) -> list[int]:
     """Return those of ``among`` that ``members`` can lose, each by itself, at no cost."""
     among = list(among)

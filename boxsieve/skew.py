@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boxsieve.frames import is_small
+
 N_SALTS = 256
 MAX_BROADCAST_BYTES = 128 << 20
 _SALT = "_skew_salt"
@@ -51,13 +53,21 @@ def look_up(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    max_values: int | None = None,
 ) -> DataFrame:
-    """Like :func:`salted_join`, but measure ``table`` first and broadcast it if it is small."""
-    n_bytes = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if n_bytes <= MAX_BROADCAST_BYTES:
+    """Like :func:`salted_join`, but broadcast ``table`` if it is small.
+
+    ``max_values`` may bound the numbers that it holds. Otherwise it is measured first.
+    """
+    small = _n_bytes(table) <= MAX_BROADCAST_BYTES if max_values is None else is_small(max_values)
+    if small:
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, spread_by, how)
 
 
+def _n_bytes(table: DataFrame) -> int:
+    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
 def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     return rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), F.lit(N_SALTS)))

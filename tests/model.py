@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import statistics
 from collections import defaultdict
 from functools import cache
 
@@ -72,8 +73,7 @@ class Model:
         for rank in range(len(self.classes)):
             mine = values[(self.own == rank) & ~np.isnan(values)]
             if len(mine):
-                lo, hi = mine.min(), mine.max()
-                table[:, rank] = lo, hi, lo if lo == hi else math.fsum(mine) / len(mine)
+                table[:, rank] = mine.min(), mine.max(), statistics.mean(mine.tolist())
         return table
 
     def fits_of(self, feature, values) -> np.ndarray:
