@@ -7,10 +7,11 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxsieve.frames import broadcast_if_small, union_all
-from boxsieve.functions.masks import array_of
+from boxsieve.frames import union_all
+from boxsieve.functions.masks import WORD_BITS, array_of
 from boxsieve.functions.values import is_among
 from boxsieve.operators.statistics import class_intervals
+from boxsieve.skew import look_up
 from boxsieve.sources.dataset import OBJECT_KEY, Classes, Dataset
 
 # A wider aggregate would generate a method that is too long for the JVM to compile.
@@ -38,9 +39,9 @@ def locate_values(
     """
     layout = classes.layout
     index_size = n_features * 2 * (layout.n_classes + 1) * (1 + len(layout.words))
-    index = broadcast_if_small(_range_index(intervals, classes), index_size)
-
-    located = cells.join(index, "feature_id").selectExpr("*", "0 AS started", "0 AS ended")
+    index = _range_index(intervals, classes)
+    located = look_up(cells, index, ["feature_id"], cells.columns, max_values=index_size)
+    located = located.selectExpr("*", "0 AS started", "0 AS ended")
     for power in reversed(range(layout.n_classes.bit_length())):
         step = 1 << power
         located = located.selectExpr(
@@ -48,19 +49,28 @@ def locate_values(
             f"started + if(get(lows, started + {step - 1}) <= value, {step}, 0) AS started",
             f"ended + if(get(highs, ended + {step - 1}) < value, {step}, 0) AS ended",
         )
-    mask = array_of(f"started_{word}[started] ^ ended_{word}[ended]" for word in layout.words)
+    mask = array_of(f"opened[{word}][started] ^ closed[{word}][ended]" for word in layout.words)
     return located.selectExpr(
         *cells.columns, f"{mask} AS mask", "bigint(started - ended) AS n_classes"
     )
 
 
 def _range_index(intervals: DataFrame, classes: Classes) -> DataFrame:
-    """One row per feature: its sorted range ends, and the masks of the first 0, 1, ... of them."""
-    layout = classes.layout
+    """One row per feature: its sorted range ends, and the masks of the first 0, 1, ... of them.
+
+    A word of these masks changes only at the ends of its own 64 classes and is repeated in between,
+    so the index is built in time proportional to its size.
+    """
 
-    def running_masks(edges: str, word: int) -> str:
-        grown = f"element_at(masks, -1) | {layout.class_bit('edge.class_index', word)}"
-        return f"aggregate({edges}, array(0L), (masks, edge) -> concat(masks, array({grown})))"
+    def running_masks(edges: str) -> str:
+        placed = f"transform({edges}, (edge, place) -> named_struct('at', place, 'edge', edge))"
+        by_word = f"""transform(sequence(0, {classes.layout.words[-1]}),
+            word -> filter({placed}, e -> e.edge.class_index div {WORD_BITS} = word))"""
+        bit = f"shiftleft(1L, e.edge.class_index % {WORD_BITS})"
+        after_n = f"aggregate(slice(own, 1, n), 0L, (bits, e) -> bits | {bit})"
+        n_repeats = f"coalesce(get(own, n).at, size({edges})) - coalesce(get(own, n - 1).at, -1)"
+        runs = f"transform(sequence(0, size(own)), n -> array_repeat({after_n}, {n_repeats}))"
+        return f"transform({by_word}, own -> flatten({runs}))"
 
     return (
         intervals.join(classes.lookup, "label")
@@ -73,8 +83,8 @@ def _range_index(intervals: DataFrame, classes: Classes) -> DataFrame:
             "feature_id",
             "starts.lo AS lows",
             "ends.hi AS highs",
-            *(f"{running_masks('starts', word)} AS started_{word}" for word in layout.words),
-            *(f"{running_masks('ends', word)} AS ended_{word}" for word in layout.words),
+            f"{running_masks('starts')} AS opened",
+            f"{running_masks('ends')} AS closed",
         )
     )
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxsieve.frames import broadcast_if_small
 from boxsieve.operators.statistics import class_intervals
+from boxsieve.skew import look_up
 from boxsieve.sources.dataset import Dataset
 from boxsieve.storage import materialize
 
@@ -34,15 +34,15 @@ def range_outliers(data: Dataset) -> DataFrame:
             {inwards}(value) FILTER (WHERE value <> {edge}) AS next_value)"""
 
     ends = materialize(
-        cells.join(broadcast_if_small(class_intervals(cells), 4 * n_ranges), _RANGE_KEY)
+        look_up(cells, class_intervals(cells), _RANGE_KEY, ["object_id"], max_values=4 * n_ranges)
         .groupBy(_RANGE_KEY)
         .agg(F.expr(f"array({end('low', 'lo', 'min')}, {end('high', 'hi', 'max')}) AS ends"))
         .selectExpr(*_RANGE_KEY, "inline(ends)")
     )
     gaps = ends.drop("object_id", "n_at_edge")
+    values = cells.withColumnRenamed("label", "own_label")
     freed = (
-        cells.selectExpr("feature_id", "value", "label AS own_label")
-        .join(broadcast_if_small(gaps, 10 * n_ranges), "feature_id")
+        look_up(values, gaps, ["feature_id"], ["object_id"], max_values=10 * n_ranges)
         .where("value >= edge AND value < next_value OR value <= edge AND value > next_value")
         .where("own_label <> label")
         .groupBy(*_RANGE_KEY, "side")

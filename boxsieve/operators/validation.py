@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from boxsieve.frames import concurrently
 from boxsieve.functions.values import finite, is_finite
+from boxsieve.skew import look_up
 from boxsieve.sources.long import LongDataset
 from boxsieve.storage import Ledger
 
@@ -76,16 +77,20 @@ def validate_labels(labels: DataFrame, rows: DataFrame, output: str) -> DataFram
 
 
 def with_row_faults(rows: DataFrame, objects: DataFrame) -> DataFrame:
-    """Add ``cause``: why a feature row is unusable whatever the other rows say, or null."""
+    """Add ``cause``: why a feature row is unusable whatever the other rows say, or null.
+
+    A cause that a row already has, such as that of a line that could not be parsed, stands.
+    """
+    earlier = "cause" if "cause" in rows.columns else "NULL"
     return (
-        _with_own_label(rows, objects)
-        .withColumn("cause", F.expr(f"coalesce({_CLAIM_FAULT}, {_VALUE_FAULT})"))
+        look_up(rows, _own_labels(objects), ["object_id"], rows.columns, "left")
+        .withColumn("cause", F.expr(f"coalesce({earlier}, {_CLAIM_FAULT}, {_VALUE_FAULT})"))
         .drop("own_label")
     )
 
 
-def _with_own_label(rows: DataFrame, objects: DataFrame) -> DataFrame:
-    return rows.join(objects.selectExpr("object_id", "label AS own_label"), "object_id", "left")
+def _own_labels(objects: DataFrame) -> DataFrame:
+    return objects.selectExpr("object_id", "label AS own_label")
 
 
 def faulty_claims(data: LongDataset) -> DataFrame:
@@ -99,7 +104,7 @@ def faulty_claims(data: LongDataset) -> DataFrame:
         F.expr(f"nvl(min({finite('value')}) < max({finite('value')}), false) AS disagree"),
     )
     return (
-        _with_own_label(claims, data.objects)
+        claims.join(_own_labels(data.objects), "object_id", "left")
         .withColumn("fault", F.expr(_CLAIM_FAULT))
         .where("fault IS NOT NULL OR n_rows > 1 OR n_finite = 0")
         .drop("own_label")
@@ -112,14 +117,12 @@ def rejected_rows(rows: DataFrame, claims: DataFrame) -> DataFrame:
     Mere repeats of an accepted value are harmless and are not among them.
     """
     claims = claims.where("fault IS NOT NULL OR disagree OR n_finite < n_rows")
-    same = " AND ".join(f"row.{key} <=> claim.{key}" for key in _CLAIM_KEY)
-    cause = f"coalesce(fault, {_VALUE_FAULT}, if(disagree, 'conflicting', NULL))"
-    return (
-        rows.alias("row")
-        .join(claims.alias("claim"), F.expr(same))
-        .selectExpr("row.*", f"{cause} AS cause")
-        .where("cause IS NOT NULL")
-    )
+    # Structs are equal also where their fields are null.
+    claim = F.struct(*_CLAIM_KEY).alias("claim")
+    faults = claims.select(claim, "fault", "disagree")
+    cause = f"coalesce(fault, {_VALUE_FAULT}, if(disagree, 'conflicting', NULL)) AS cause"
+    marked = look_up(rows.select("*", claim), faults, ["claim"], rows.columns)
+    return marked.select(*rows.columns, F.expr(cause)).where("cause IS NOT NULL")
 
 
 def validate_feature_cells(data: LongDataset, quarantine: str, strict: bool = False) -> DataFrame:
