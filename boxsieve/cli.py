@@ -13,13 +13,15 @@ from boxsieve.plans import jobs
 from boxsieve.plans.selector import Outcome, select_features
 from boxsieve.session import build_session
 from boxsieve.sources.long import LongDataset, labelled_objects
-from boxsieve.storage import Ledger
+from boxsieve.storage import CHECKPOINT_SETTING, Ledger
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print a line of JSON that sums up its result."""
     options = _parser().parse_args(arguments)
     spark = build_session()
+    if spark.conf.get(CHECKPOINT_SETTING, None) is None:
+        spark.sparkContext.setCheckpointDir(f"{options.output}/scratch")
     if options.command == "check":
         try:
             summary = _check(spark, options)
@@ -81,7 +83,7 @@ def _parser() -> argparse.ArgumentParser:
 
     folders = command("folders", "select from a class folder and numbered folders of text files")
     folders.add_argument("--features", type=int, help="stop after this folder number")
-    folders.add_argument("--partitions", type=int, help="number of tasks that parse the text")
+    folders.add_argument("--partitions", type=int, help="least number of splits of the text files")
 
     matrix = command("matrix", "select among the numeric columns of a Parquet table")
     matrix.add_argument("--label", required=True, help="the class column")

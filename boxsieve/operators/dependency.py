@@ -5,15 +5,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxsieve.frames import broadcast_if_small, check_size, local_frame
+from boxsieve.frames import broadcast_if_small, local_frame
 from boxsieve.operators.masks import hypercuboid_masks, masks_per_set
 from boxsieve.operators.table import DecisionTable
 from boxsieve.sources.dataset import Dataset
+from boxsieve.storage import paged_frame
 
 Subsets = Mapping[str, frozenset[int]]
 
@@ -64,18 +65,19 @@ def candidate_gain(data: Dataset, subsets: Subsets) -> DataFrame:
 
     Returns subset_name, feature_id, dependency (of both together), n_gained and gain.
     """
-    check_size(len(subsets) * len(data.feature_ids), "pairs of subset and feature")
-    rows = []
-    with DecisionTable(data) as table:
+
+    def rows(table: DecisionTable) -> Iterator[tuple]:
         for features in table.features_with_values(beside=set().union(*subsets.values())):
             grown = {(name, f): subsets[name] | {f} for name, f in _outsiders(subsets, features)}
             counts = table.count([*subsets.values(), *grown.values()])
             for (name, feature), members in grown.items():
                 n_after = counts[members]
                 n_gained = n_after - counts[subsets[name]]
-                rows.append((name, feature, table.share(n_after), n_gained, table.share(n_gained)))
-    scores = "dependency double, n_gained bigint, gain double"
-    return local_frame(data.spark, rows, f"subset_name string, feature_id bigint, {scores}")
+                yield name, feature, table.share(n_after), n_gained, table.share(n_gained)
+
+    schema = "subset_name string, feature_id long, dependency double, n_gained long, gain double"
+    with DecisionTable(data) as table:
+        return paged_frame(data.spark, rows(table), schema)
 
 
 def relevance_filter(data: Dataset, subsets: Subsets) -> DataFrame:
@@ -84,18 +86,19 @@ def relevance_filter(data: Dataset, subsets: Subsets) -> DataFrame:
     The threshold is the subset's dependency divided by its number of members. Returns subset_name,
     feature_id, relevance and threshold.
     """
-    check_size(len(subsets) * len(data.feature_ids), "pairs of subset and feature")
-    rows = []
-    with DecisionTable(data) as table:
+
+    def rows(table: DecisionTable) -> Iterator[tuple]:
         for features in table.features_with_values(beside=set().union(*subsets.values())):
             counts = table.count([*subsets.values(), *(frozenset([f]) for f in features)])
             for name, feature in _outsiders(subsets, features):
                 relevance = table.share(counts[frozenset([feature])])
                 threshold = table.share(counts[subsets[name]]) / max(len(subsets[name]), 1)
                 if relevance > threshold:
-                    rows.append((name, feature, relevance, threshold))
+                    yield name, feature, relevance, threshold
+
     schema = "subset_name string, feature_id bigint, relevance double, threshold double"
-    return local_frame(data.spark, rows, schema)
+    with DecisionTable(data) as table:
+        return paged_frame(data.spark, rows(table), schema)
 
 
 def _outsiders(subsets: Subsets, features: Sequence[int]) -> list[tuple[str, int]]:

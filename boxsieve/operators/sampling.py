@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxsieve.frames import broadcast_if_small, local_frame
+from boxsieve.frames import broadcast_if_small, concurrently, local_frame
+from boxsieve.operators.cohorts import class_ranges
 from boxsieve.operators.dependency import Subsets
 from boxsieve.operators.information import score_sets
 from boxsieve.operators.masks import locate_values
@@ -86,14 +89,16 @@ def estimate_relevance(data: Dataset, size: int = SAMPLE_OBJECTS) -> DataFrame:
 def estimate_information(data: Dataset, subsets: Subsets, size: int = SAMPLE_OBJECTS) -> DataFrame:
     """Test a sample against the ranges and centers of all objects, on each subset.
 
-    Returns subset_name, dependency_estimate, information_estimate and n_sampled.
+    Returns subset_name, dependency_estimate, information_estimate and n_sampled. All values go
+    through one aggregate, and only the sample is pivoted and stored.
     """
+    n_sampled = min(size, data.classes.n_objects)
+    sample = data.of_objects(uniform_sample(data.objects, size, data.classes.n_objects))
     rows = []
     for names, features in in_loads(subsets, subsets.get, data.features_per_load):
-        with DecisionTable(data) as table:
-            n_objects = table.load(features).cohorts[0].n_objects
-            n_sampled = min(size, n_objects)
-            table.narrow(uniform_sample(table.rows.objects, size, n_objects), n_sampled)
+        with DecisionTable(sample, features_per_load=len(features) + 1) as table:
+            jobs = partial(class_ranges, data, features), partial(table.load, features)
+            table.measure_against(data.classes.labels, concurrently(data.spark, *jobs)[0])
             for name, score in zip(names, score_sets(table, [subsets[name] for name in names])):
                 rows.append((name, score.dependency, score.information, n_sampled))
     estimates = "dependency_estimate double, information_estimate double"

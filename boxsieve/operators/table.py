@@ -10,15 +10,15 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from boxsieve.frames import arrow_bounded, concurrently, session_setting
-from boxsieve.functions.blocks import by_feature
+from boxsieve.functions.blocks import Ranges, by_feature
 from boxsieve.operators.cohorts import Cohort, summarise
 from boxsieve.operators.passes import Findings, Inquiry, run_pass
 from boxsieve.operators.rehearsal import Agenda, Pilot, Question, Rehearsal, Search
-from boxsieve.sources.dataset import OBJECT_KEY, Dataset
+from boxsieve.sources.dataset import Dataset
 from boxsieve.sources.wide import WideDataset
 from boxsieve.storage import Scratch, spread_out
 
@@ -79,6 +79,8 @@ class DecisionTable:
         self.features: frozenset[int] = frozenset()
         self.rows: WideDataset | None = None
         self.cohorts: list[Cohort] = []
+        #: How many values the first cohort has for each feature that was ever loaded.
+        self.n_values: dict[int, int] = {}
         self.n_passes = 0
         classes = [F.col("label")] if cohorts is None else cohorts
         self.n_cohorts = len(classes)
@@ -102,10 +104,10 @@ class DecisionTable:
             self._summarise()
         return self
 
-    def narrow(self, objects: DataFrame, n_objects: int) -> None:
-        """Measure only some objects against the loaded statistics. Load nothing after this."""
-        self.rows = self.rows.with_rows(self.rows.frame.join(objects, OBJECT_KEY))
-        self.cohorts = [cohort._replace(n_objects=n_objects) for cohort in self.cohorts]
+    def measure_against(self, labels: Sequence, ranges: dict[int, Ranges]) -> None:
+        """Use the classes and ranges of more objects than are loaded. Load nothing after this."""
+        (cohort,) = self.cohorts
+        self.cohorts = [cohort._replace(labels=pa.array(labels, cohort.labels.type), ranges=ranges)]
 
     def features_with_values(self, beside: Collection[int] = ()) -> Iterator[list[int]]:
         """Load all features, a batch at a time, and yield those of each that have any value.
@@ -176,6 +178,7 @@ class DecisionTable:
     def _summarise(self) -> None:
         frame, places = self.rows.packed(self.features, self._class_columns)
         self.cohorts = summarise(frame, list(self._class_columns), places)
+        self.n_values.update(self.cohorts[0].n_values)
 
     def _load_with_pilots(self, features: Collection[int]) -> list[Pilot]:
         def draw() -> tuple[pa.Table, dict[int, np.ndarray]]:

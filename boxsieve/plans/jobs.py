@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from boxsieve.frames import concurrently
 from boxsieve.operators.sparse import sparse_feature_relevance
 from boxsieve.operators.validation import faulty_claims, rejected_rows
-from boxsieve.plans.selector import Outcome, select_features
+from boxsieve.plans.selector import InputVersion, Outcome, select_features
 from boxsieve.sources import folders
 from boxsieve.sources.long import LongDataset, labelled_objects
 from boxsieve.sources.sparse import read_sparse_lines
 from boxsieve.sources.wide import WideDataset, from_arrays, from_columns
-from boxsieve.storage import Ledger
+from boxsieve.storage import Ledger, fingerprint
 
 
 def select_from_folders(
@@ -29,14 +29,15 @@ def select_from_folders(
 ) -> Outcome:
     """Select from the text folders under ``root``, by default from all numbered ones.
 
-    ``output`` is used as by :func:`select_features`. Its subfolder ``input`` gets the parsed lines
-    and what was left out of them: ``quarantine`` (bad lines), ``conflicting_labels`` and
-    ``rejected_rows``. A resumed job reads the parsed lines instead of the text, unless
-    further folders have appeared; it then goes on to decide those.
+    ``root`` may also be the output of an export. ``output`` is used as by :func:`select_features`.
+    Its subfolder ``input`` gets the parsed lines and what was left out of them: ``quarantine`` (bad
+    lines), ``conflicting_labels`` and ``rejected_rows``. A later run reads the parsed lines instead
+    of the text. If files were added, changed or removed, it parses anew and goes back to the first
+    feature that they affect.
     """
-    inputs = Ledger(spark, f"{output}/input")
+    inputs, root = Ledger(spark, f"{output}/input"), folders.exported_root(spark, root)
     names = [folders.CLASS_FOLDER, *folders.feature_folders(spark, root, n_features)]
-    source = {"root": root, "folders": names}
+    source = folders.folder_fingerprints(spark, root, names)
     if inputs.last().get("source") != source:
         lines = folders.read_folders(spark, root, names, n_partitions)
         stored = inputs.write("parsed", folders.without_good_text(lines))
@@ -53,7 +54,9 @@ def select_from_folders(
             inputs.commit({"conflicting_labels": torn, "rejected_rows": rejected}, source=source)
 
     def select() -> Outcome:
-        return select_features(data, output, restarts=restarts, seed=seed)
+        features = {int(name): source[name] for name in names[1:]}
+        version = InputVersion(source[folders.CLASS_FOLDER], features)
+        return select_features(data, output, restarts=restarts, seed=seed, version=version)
 
     return concurrently(spark, select, quarantine_conflicts)[0]
 
@@ -98,8 +101,42 @@ def select_from_sparse(
     features that can pass the gate. Bad lines go to the table ``quarantine`` in ``output/input``.
     """
     data = read_sparse_lines(lines, f"{output}/input")
-    relevance = sparse_feature_relevance(data)
-    return select_features(data, output, restarts=restarts, seed=seed, relevance=relevance)
+    relevance, version = sparse_feature_relevance(data), InputVersion(fingerprint(lines))
+    return select_features(
+        data, output, restarts=restarts, seed=seed, relevance=relevance, version=version
+    )
+
+
+def select_with_report(data: LongDataset, output: str) -> DataFrame:
+    """Select, then commit the one-row table ``report`` beside the selected set, and return it.
+
+    It lets a scheduled run be monitored. Each of the ``n_rows`` is one of the ``n_values``, is
+    ``n_repeated`` (a further row with such a value) or is ``n_left_out``. Of the ``n_decided``
+    features, ``n_irrelevant`` failed the gate and ``n_selected`` remain.
+    """
+
+    def count_values() -> tuple[int, int]:
+        return data.counted_cells().selectExpr("count(*)", "nvl(sum(n_rows), 0)").first()
+
+    outcome, (n_values, n_used) = concurrently(
+        data.inspected().spark, lambda: select_features(data, output), count_values
+    )
+    n_rows, selection = sum(data.rows_per_feature.values()), outcome.selection
+    report = outcome.trace.selectExpr(
+        f"{data.classes.n_objects}L AS n_objects",
+        f"{n_rows}L AS n_rows",
+        f"{n_values}L AS n_values",
+        f"{n_used - n_values}L AS n_repeated",
+        f"{n_rows - n_used}L AS n_left_out",
+        "count(*) AS n_decided",
+        "count_if(action = 'irrelevant') AS n_irrelevant",
+        f"{len(selection.members)}L AS n_selected",
+        f"{selection.dependency}D AS dependency",
+        f"{outcome.report['elapsed_seconds']}D AS elapsed_seconds",
+    )
+    ledger = Ledger(data.spark, output)
+    ledger.commit({"report": report})
+    return ledger.table("report")
 
 
 def write_reduced_dataset(

@@ -44,23 +44,15 @@ def greedy_forward_selection(data: Dataset) -> DataFrame:
 
     Returns feature_id, step, and n_positive and dependency after that step.
     """
-
-    def grow(measures: Measures | DecisionTable) -> dict[int, float]:
-        chosen: dict[int, float] = {}
+    chosen: dict[int, int] = {}
+    with DecisionTable(data) as table:
         while outside := [feature for feature in data.feature_ids if feature not in chosen]:
-            before, *after = measures.positives(set(chosen), *({*chosen, f} for f in outside))
+            *after, before = table.positives(*({*chosen, f} for f in outside), set(chosen))
             if max(after) <= before:
                 break
             chosen[outside[after.index(max(after))]] = max(after)
-        return chosen
-
-    with DecisionTable(data) as table:
-        if len(data.feature_ids) <= data.features_per_load:
-            (chosen,) = table.solve([Search(data.feature_ids, grow)])
-        else:
-            chosen = grow(table)
         rows = [
-            (feature, step, int(n_positive), table.share(n_positive))
+            (feature, step, n_positive, table.share(n_positive))
             for step, (feature, n_positive) in enumerate(chosen.items(), start=1)
         ]
     schema = "feature_id bigint, step int, n_positive bigint, dependency double"

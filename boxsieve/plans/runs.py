@@ -31,8 +31,8 @@ class Run:
     relevance: Mapping[int, float] = field(default_factory=dict)
     #: Whether ``decisions`` also records the features that the gate turns away.
     records_irrelevant: bool = True
-    #: Called with the selection and the new decisions whenever some have become final.
-    on_progress: Callable[[Selection, list[Decision]], None] | None = None
+    #: Called with the new decisions whenever some have become final.
+    on_progress: Callable[[list[Decision]], None] | None = None
 
     def upcoming(self, limit: int) -> frozenset[int]:
         """Return the members, and the next ``limit`` arrivals that are likely to pass the gate.
@@ -73,7 +73,7 @@ class Run:
         self.pending = self.pending[n_done:]
         self.decisions += final
         if final and self.on_progress:
-            self.on_progress(self.selection, final)
+            self.on_progress(final)
 
 
 def complete(table: DecisionTable, runs: Sequence[Run]) -> list[Selection]:

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import logging
+import math
 import time
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import asdict, dataclass, field
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
 from boxsieve.frames import broadcast_if_small, local_frame
-from boxsieve.functions.values import id_list, is_among
+from boxsieve.functions.values import id_list
 from boxsieve.operators.dependency import feature_relevance
 from boxsieve.operators.table import DecisionTable
 from boxsieve.plans.rules import Decision, Rules, Selection
 from boxsieve.plans.runs import Run, complete, complete_in_pages
 from boxsieve.sources.dataset import Dataset
-from boxsieve.storage import Ledger, materialize
+from boxsieve.sources.long import CheckedDataset
+from boxsieve.storage import Ledger, Scratch, materialize
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +54,23 @@ class Outcome:
     report: dict[str, float]
 
 
+@dataclass(frozen=True)
+class InputVersion:
+    """Fingerprints of an input, which tell how many saved decisions still hold."""
+
+    #: Of whatever all decisions rest on.
+    common: str
+    #: Of each feature's own data, where that can be told apart.
+    features: Mapping[int, str] = field(default_factory=dict)
+
+    def first_change(self, other: InputVersion) -> float:
+        """Return the smallest feature whose decision may differ between two versions."""
+        if self.common != other.common:
+            return -math.inf
+        changed = self.features.items() ^ other.features.items()
+        return min((feature for feature, _ in changed), default=math.inf)
+
+
 def select_features(
     data: Dataset,
     output: str | None = None,
@@ -58,41 +78,50 @@ def select_features(
     restarts: int = 3,
     seed: int = 42,
     relevance: DataFrame | None = None,
+    version: InputVersion | None = None,
 ) -> Outcome:
     """Select a small set of features that separates the classes, deciding them by ascending id.
 
-    With an ``output`` folder, decisions are saved as they become final, and a job that was stopped
-    resumes after the last of them. The tables ``selected`` and ``trace`` are committed there at
-    the end. A folder belongs to one input: give a new one when the data has changed.
+    With an ``output`` folder, decisions are saved as they become final, and the tables ``selected``
+    and ``trace`` are committed there at the end. A later run keeps the decisions that still hold
+    for its input's ``version``, by default all of them if the data set's fingerprint is the same,
+    and else none. So it resumes a stopped job, and always equals a fresh run.
 
     ``relevance`` may give (feature_id, relevance) for all features that have a value. Those that
-    score too low are then never loaded. For long rows with many features it is worked out first.
+    score too low are then never loaded. Long rows with more features than one load are cleaned
+    once and scored first.
     """
     started = time.monotonic()
-    rules = Rules(restarts, seed)
-    if relevance is None and data.wide_is_costly and len(data.feature_ids) > data.features_per_load:
-        relevance = feature_relevance(data)
-    screened = relevance is not None
-    run = Run([] if screened else data.feature_ids, rules, records_irrelevant=not screened)
     ledger = None if output is None else Ledger(data.spark, output)
-
-    with DecisionTable(data) as table:
-        if ledger:
-            _keep_journal(run, table, ledger)
+    if ledger and not version:
+        version = InputVersion(data.fingerprint())
+
+    with Scratch(data.spark) as scratch:
+        cleaned, is_raw = data, data.wide_is_costly and relevance is None
+        if is_raw and len(data.inspected().feature_ids) > data.features_per_load:
+            cleaned = CheckedDataset.stored(data, scratch)
+            relevance = feature_relevance(cleaned)
+        screened = relevance is not None
+        run = Run([] if screened else data.feature_ids, Rules(restarts, seed))
+        run.records_irrelevant = not screened
+        with DecisionTable(cleaned) as table:
+            if ledger:
+                _keep_journal(run, table, ledger, version)
+            if screened:
+                scores = materialize(relevance.select("feature_id", "relevance"))
+                complete_in_pages(table, run, scores)
+            else:
+                complete(table, [run])
+        trace = decision_trace(data.spark, run.decisions)
         if screened:
-            scores = materialize(relevance.select("feature_id", "relevance"))
-            complete_in_pages(table, run, scores)
-            trace = _trace_with_irrelevant(scores, run.decisions)
-        else:
-            complete(table, [run])
-            trace = decision_trace(data.spark, run.decisions)
-        cohort = table.cohorts[0]
-        report = {
-            "n_objects": cohort.n_objects,
-            **data.cleaning_report(cohort.n_values),
-            "n_passes": table.n_passes,
-            "elapsed_seconds": time.monotonic() - started,
-        }
+            trace = irrelevant_trace(scores, run.decisions).unionByName(trace)
+        n_values = sum(table.n_values.values()) if cleaned is data else cleaned.cells().count()
+    report = {
+        "n_objects": table.cohorts[0].n_objects,
+        **data.cleaning_report(n_values),
+        "n_passes": table.n_passes,
+        "elapsed_seconds": time.monotonic() - started,
+    }
     log.info("selected features %s: %s", sorted(run.selection.members), report)
 
     selected = selected_features(data.spark, run.selection)
@@ -106,17 +135,20 @@ def saved_features(spark: SparkSession, output: str) -> DataFrame:
     return Ledger(spark, output).table("selected").select("feature_id").orderBy("feature_id")
 
 
-def _trace_with_irrelevant(scores: DataFrame, passed: Sequence[Decision]) -> DataFrame:
-    """Add a row for each other scored feature, with the state left by the last one that passed."""
-    spark, ids = scores.sparkSession, [made.feature_id for made in passed]
+def irrelevant_trace(scores: DataFrame, decisions: Iterable[Decision]) -> DataFrame:
+    """Return the trace of the scored features that the gate turned away, arriving by ascending id.
+
+    Of the ``decisions`` on the others, only the few that changed the selection are needed.
+    """
+    changes = [made for made in decisions if made.kept]
     states = [(0, 0.0, 0)]
-    states += ((step, made.dependency, made.n_selected) for step, made in enumerate(passed, 1))
-    lookup = local_frame(spark, states, "step int, dependency double, n_selected bigint")
-    earlier = f"filter(cast(array({id_list(ids)}) AS ARRAY<BIGINT>), id -> id < feature_id)"
-    irrelevant = (
-        scores.where(f"NOT {is_among('feature_id', ids)}")
-        .selectExpr("*", f"size({earlier}) AS step")
-        .join(broadcast_if_small(lookup, 3 * len(states)), "step")
+    states += ((step, made.dependency, made.n_selected) for step, made in enumerate(changes, 1))
+    schema = "step int, dependency double, n_selected bigint"
+    lookup = broadcast_if_small(local_frame(scores.sparkSession, states, schema), 3 * len(states))
+    ids = f"cast(array({id_list(made.feature_id for made in changes)}) AS ARRAY<BIGINT>)"
+    return (
+        scores.selectExpr("*", f"size(filter({ids}, id -> id < feature_id)) AS step")
+        .join(lookup, "step")
         .selectExpr(
             "feature_id",
             "relevance",
@@ -127,27 +159,34 @@ def _trace_with_irrelevant(scores: DataFrame, passed: Sequence[Decision]) -> Dat
             "dependency",
             "n_selected",
         )
+        .where("relevance <= threshold")
     )
-    return irrelevant.unionByName(decision_trace(spark, passed))
 
 
-def _keep_journal(run: Run, table: DecisionTable, ledger: Ledger) -> None:
-    """Take ``run`` past the decisions saved in ``ledger``, and have it save its further ones."""
+def _keep_journal(run: Run, table: DecisionTable, ledger: Ledger, version: InputVersion) -> None:
+    """Take ``run`` past the saved decisions that still hold, and have it save its further ones."""
+    setting = {**asdict(run.rules), "records_irrelevant": run.records_irrelevant}
 
-    def setting() -> dict:
-        return {**asdict(run.rules), "n_objects": table.cohorts[0].n_objects}
-
-    def save(selection: Selection, decisions: list[Decision]) -> None:
-        ledger.commit(setting=setting(), selection=selection.to_json(), decisions=decisions)
+    def save(decisions: list[Decision]) -> None:
+        ledger.commit(
+            setting=setting,
+            version=[version.common, sorted(version.features.items())],
+            n_earlier=len(run.decisions) - len(decisions),
+            decisions=[(made, table.n_values.get(made.feature_id, 0)) for made in decisions],
+        )
 
     run.on_progress = save
-    saved = [facts for facts in ledger.history() if "decisions" in facts]
-    if saved:
-        run.selection = Selection.from_json(saved[-1]["selection"])
-        run.decisions = [Decision(*row) for facts in saved for row in facts["decisions"]]
-        decided = {made.feature_id for made in run.decisions}
-        same_features = not run.pending or decided.issubset(run.pending)
+    entries, journal = [facts for facts in ledger.history() if "n_earlier" in facts], []
+    if not entries:
+        return
+    saved, (common, features) = entries[-1]["setting"], entries[-1]["version"]
+    if not asdict(run.rules).items() <= saved.items():
+        raise ValueError(f"{ledger.root} holds another run, with {saved}")
+    for facts in entries:
+        journal[facts["n_earlier"] :] = [(Decision(*row), n) for row, n in facts["decisions"]]
+    reopened = version.first_change(InputVersion(common, dict(features)))
+    standing = dict(takewhile(lambda entry: entry[0].feature_id < reopened, journal))
+    if standing and saved == setting:
+        run.decisions, run.selection = list(standing), Selection.after(list(standing))
         run.pending = [f for f in run.pending if f > run.decisions[-1].feature_id]
-        table.load(run.upcoming(table.features_per_load))
-        if not same_features or saved[-1]["setting"] != setting():
-            raise ValueError(f"{ledger.root} holds another run, with {saved[-1]['setting']}")
+        table.n_values.update((made.feature_id, n) for made, n in standing.items())

@@ -65,7 +65,7 @@ def data_and_current(spark: SparkSession, data_dir: str) -> tuple[LongDataset, f
 
 def data_and_trials(spark: SparkSession, data_dir: str) -> tuple[LongDataset, list[Trial]]:
     data = long_data(spark, data_dir)
-    listed, _ = concurrently(spark, lambda: trials(spark, data_dir), lambda: data.feature_ids)
+    listed, _ = concurrently(spark, lambda: trials(spark, data_dir), data.inspected)
     return data, listed
 
 

@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxsieve.frames import broadcast_if_small, collect_bounded, column_type, local_frame
+from boxsieve.frames import (
+    broadcast_if_small,
+    collect_bounded,
+    column_type,
+    concurrently,
+    local_frame,
+)
 from boxsieve.functions.masks import MaskLayout, array_of
 from boxsieve.functions.values import value_column
+from boxsieve.storage import fingerprint
 
 OBJECT_KEY = ["object_id", "label"]
+#: A load of features has statistics for at most this many pairs of class and feature.
+MAX_LOAD_RANGES = 500_000
 
 
 class Classes:
@@ -62,8 +71,8 @@ class Dataset(ABC):
 
     #: Whether the result of :meth:`wide` is worth storing before it is scanned repeatedly.
     wide_is_costly = True
-    #: How many features are worked on at a time.
-    features_per_load = 256
+    #: The most features that are worked on at a time.
+    max_load = 256
 
     def __init__(self, objects: DataFrame):
         #: One row per object: (object_id, label), neither of them null.
@@ -77,6 +86,20 @@ class Dataset(ABC):
     def classes(self) -> Classes:
         return Classes(self.objects)
 
+    @cached_property
+    def features_per_load(self) -> int:
+        """How many features are worked on at a time: the more classes, the fewer."""
+        return max(1, min(self.max_load, MAX_LOAD_RANGES // max(len(self.classes), 1)))
+
+    def inspected(self) -> Dataset:
+        """Look up classes and features side by side, instead of one by one on first use."""
+        concurrently(self.spark, lambda: self.classes, lambda: self.feature_ids)
+        return self
+
+    def fingerprint(self) -> str:
+        """Return a digest that changes whenever the data may have."""
+        return fingerprint(self.objects, self.cells())
+
     @property
     @abstractmethod
     def feature_ids(self) -> list[int]:
@@ -92,8 +115,8 @@ class Dataset(ABC):
         values = unpivot(self.wide(features), features).where("value IS NOT NULL")
         return values.select("object_id", "feature_id", "value", "label")
 
-    def cleaning_report(self, n_values: Mapping[int, int]) -> dict[str, int]:
-        """Return counts of what cleaning drops, if any. ``n_values`` has known value counts."""
+    def cleaning_report(self, n_values: int) -> dict[str, int]:
+        """Return counts of what cleaning drops, if any, given how many values it leaves."""
         return {}
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxsieve.frames import local_frame
-from boxsieve.functions.values import is_finite, matches, parse_decimal, parse_integer
+from boxsieve.functions.values import digest, is_finite, matches, parse_decimal, parse_integer
 from boxsieve.sources.dataset import Dataset
 from boxsieve.storage import Ledger, Location, partition_values, spread_out
 
@@ -100,17 +100,44 @@ def feature_folders(spark: SparkSession, root: str, n_features: int | None = Non
 def read_folders(
     spark: SparkSession, root: str, folders: Sequence[str], n_partitions: int | None = None
 ) -> DataFrame:
-    """Read only the named folders, through :func:`parse_lines`. A missing one has no lines."""
+    """Read only the named folders, through :func:`parse_lines`.
+
+    A missing feature folder has no lines, but a missing root or class folder is an error. With
+    ``n_partitions``, the scan cuts the files into about that many splits, or more for large ones.
+    """
     location = Location(spark, root)
+    present = set(location.children())
     if not location.exists():
         raise FileNotFoundError(f"there is no folder {root}")
-    present = set(location.children())
-    paths = [f"{root.rstrip('/')}/{folder}" for folder in folders if folder in present]
-    if paths:
-        lines = located_lines(spark.read.text(paths))
-    else:
-        lines = local_frame(spark, [], "folder string, file_name string, line string")
-    return parse_lines(lines.repartition(n_partitions) if n_partitions else lines)
+    if CLASS_FOLDER in folders and CLASS_FOLDER not in present:
+        raise FileNotFoundError(f"there is no folder {CLASS_FOLDER!r} in {root}")
+    lines = local_frame(spark, [], "folder string, file_name string, line string")
+    if paths := [f"{root.rstrip('/')}/{folder}" for folder in folders if folder in present]:
+        lines = lines.union(located_lines(_splitting(spark, n_partitions).read.text(paths)))
+    return parse_lines(lines)
+
+
+def _splitting(spark: SparkSession, n_partitions: int | None) -> SparkSession:
+    """A scan takes the size of its splits from the session that opened the files."""
+    if not n_partitions:
+        return spark
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if not key.startswith("spark.") or key.startswith("spark.sql.files."):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.files.minPartitionNum", n_partitions)
+    session.conf.set("spark.sql.files.openCostInBytes", 1)
+    return session
+
+
+def folder_fingerprints(spark: SparkSession, root: str, folders: Sequence[str]) -> dict[str, str]:
+    """Digest the names, sizes and dates of the files in each of the folders that exist."""
+    locations = {name: Location(spark, f"{root.rstrip('/')}/{name}") for name in folders}
+    return {
+        name: digest(location.path, sorted(location.stamps().items()))
+        for name, location in locations.items()
+        if location.exists()
+    }
 
 
 def read_class_labels(
@@ -138,10 +165,14 @@ def read_feature_column(
 
 
 def read_feature_dirs(
-    spark: SparkSession, root: str, n_features: int | None = None, quarantine: str | None = None
+    spark: SparkSession,
+    root: str,
+    n_features: int | None = None,
+    quarantine: str | None = None,
+    n_partitions: int | None = None,
 ) -> DataFrame:
     """Read the numbered folders, up to ``n_features``, as one long table."""
-    parsed = read_folders(spark, root, feature_folders(spark, root, n_features))
+    parsed = read_folders(spark, root, feature_folders(spark, root, n_features), n_partitions)
     return feature_rows(_quarantined(parsed, quarantine))
 
 
@@ -210,15 +241,16 @@ def export_feature_folders(data: Dataset, output: str) -> str:
 
 
 def exported_root(spark: SparkSession, output: str) -> str:
-    """Return the root of the folders last exported to ``output``."""
+    """Return the root of the folders last exported to ``output``; itself if it has no export."""
     ledger = Ledger(spark, output)
-    return ledger.path(ledger.last()["folders"])
+    return ledger.path(ledger.last()["folders"]) if "folders" in ledger.last() else output
 
 
 def export_summary(spark: SparkSession, output: str) -> DataFrame:
     """Sum up the latest export's files: folder, class_code, label, n_lines, lo, hi."""
     root = exported_root(spark, output)
-    parsed = read_folders(spark, root, [CLASS_FOLDER, *feature_folders(spark, root)])
+    names = [name for name in Location(spark, root).children() if name[0] not in "_."]
+    parsed = read_folders(spark, root, names)
     return (
         parsed.where("cause IS NULL")
         .groupBy("folder", F.expr("label AS class_code"))

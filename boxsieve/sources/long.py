@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxsieve.frames import collect_bounded, concurrently, has_hot_key
-from boxsieve.functions.masks import array_of
 from boxsieve.functions.values import is_among, is_finite, value_column
 from boxsieve.sources.dataset import OBJECT_KEY, Dataset
+from boxsieve.storage import Scratch, fingerprint
 
 CELL_SCHEMA = (
     "object_id bigint, feature_id bigint, value double, label int, arrived_at timestamp_ntz"
 )
-# Up to this many features, testing each in generated code is faster than Spark's pivot.
-MAX_FILTERED_AGGREGATES = 64
-SHELF_BITS = 4
-MIN_SHELVED_ROWS = 3_000_000
+_AGREED_VALUE = "if(min(value) = max(value), min(value), NULL) AS value"
 
 
 def labelled_objects(labels: DataFrame) -> DataFrame:
@@ -61,10 +58,8 @@ class LongDataset(Dataset):
         """Whether some object was sent so often that its rows would overload one task."""
         return has_hot_key(self.rows.where("object_id IS NOT NULL"), "object_id")
 
-    def inspected(self) -> LongDataset:
-        """Look up classes, features and skew side by side, instead of one by one on first use."""
-        concurrently(self.spark, lambda: self.classes, lambda: self.feature_ids)
-        return self
+    def fingerprint(self) -> str:
+        return fingerprint(self.objects, self.rows)
 
     def of_objects(self, objects: DataFrame) -> LongDataset:
         """Narrow the data set to some of its objects."""
@@ -74,64 +69,38 @@ class LongDataset(Dataset):
         return LongDataset(objects, rows)
 
     def cells(self, features: Collection[int] | None = None) -> DataFrame:
-        known = self._agreed_values(features).join(self.objects, OBJECT_KEY)
-        return known.select("object_id", "feature_id", "value", "label")
+        return self.counted_cells(features).select("object_id", "feature_id", "value", "label")
+
+    def counted_cells(self, features: Collection[int] | None = None) -> DataFrame:
+        """Like :meth:`cells`, with ``n_rows``: how many rows state the value."""
+        by_cell = self._by_object(features).groupBy(*OBJECT_KEY, "feature_id")
+        agreed = by_cell.agg(F.expr(_AGREED_VALUE), F.expr("sum(n_rows) AS n_rows"))
+        return agreed.where("value IS NOT NULL").join(self.objects, OBJECT_KEY)
 
     def wide(self, features: Collection[int]) -> DataFrame:
-        return _pivot_onto(self.objects, self._agreed_values(features), features)
+        return _pivot_onto(self.objects, self._by_object(features), features)
 
-    def cleaning_report(self, n_values: Mapping[int, int]) -> dict[str, int]:
-        counted = n_values.keys() >= set(self.feature_ids)
-        n_used = sum(n_values.values()) if counted else self.cells().count()
-        return {"n_rows_left_out": sum(self.rows_per_feature.values()) - n_used}
+    def cleaning_report(self, n_values: int) -> dict[str, int]:
+        return {"n_rows_left_out": sum(self.rows_per_feature.values()) - n_values}
 
-    def _agreed_values(self, features: Collection[int] | None) -> DataFrame:
-        """Reduce the rows to one per claimed (object, label) and feature, where they agree.
+    def _by_object(self, features: Collection[int] | None) -> DataFrame:
+        """Partition the usable rows by their claimed (object, label).
 
-        Usually one shuffle by object serves this step, the join with the labels and any grouping
-        by object that follows. With a hot object, the rows are instead aggregated before they are
-        shuffled, which costs a second shuffle but leaves that object one row per feature.
+        Usually this one shuffle serves the cleaning, the join with the labels and any grouping by
+        object that follows. With a hot object, the rows are first reduced to one per feature,
+        which costs a second shuffle.
         """
         rows = self.rows.selectExpr(
-            "object_id", "label", "bigint(feature_id) AS feature_id", "double(value) AS value"
+            *OBJECT_KEY, "bigint(feature_id) AS feature_id", "double(value) AS value"
         ).where(
             f"object_id IS NOT NULL AND label IS NOT NULL AND {is_finite('value')} AND "
             + ("feature_id IS NOT NULL" if features is None else is_among("feature_id", features))
         )
-        shelf_bits = self._shelf_bits(features)
-        if self.has_hot_object:
-            return _where_agreed(rows, shelf_bits=0).repartition(*OBJECT_KEY)
-        return _where_agreed(rows.repartition(*OBJECT_KEY), shelf_bits)
-
-    def _shelf_bits(self, features: Collection[int] | None) -> int:
-        """Use shelves only for many rows, of features that leave them at least half full."""
-        named = [f for f in self.feature_ids if features is None or f in features]
-        n_slots = len({feature >> SHELF_BITS for feature in named}) << SHELF_BITS
-        n_rows = sum(self.rows_per_feature[feature] for feature in named)
-        return SHELF_BITS if n_slots <= 2 * len(named) and n_rows >= MIN_SHELVED_ROWS else 0
-
-
-def _where_agreed(rows: DataFrame, shelf_bits: int) -> DataFrame:
-    """Keep each value that is both the smallest and the largest of its object and feature.
-
-    An object's features are aggregated in shelves of ``2 ** shelf_bits`` consecutive ids. Where
-    most ids are in use, that makes the hash table many times smaller, and so faster to probe.
-    """
-    n_slots = 1 << shelf_bits
-
-    def agreed(slot: int) -> str:
-        lo, hi = (f"{end}(value) FILTER (WHERE slot = {slot})" for end in ("min", "max"))
-        return f"if({lo} = {hi}, {lo}, NULL)"
-
-    place = f"feature_id >> {shelf_bits} AS shelf", f"feature_id & {n_slots - 1} AS slot"
-    return (
-        rows.selectExpr("*", *place)
-        .groupBy(*OBJECT_KEY, "shelf")
-        .agg(F.expr(f"{array_of(map(agreed, range(n_slots)))} AS values"))
-        .selectExpr(*OBJECT_KEY, "shelf", "posexplode(values) AS (slot, value)")
-        .where("value IS NOT NULL")
-        .selectExpr(*OBJECT_KEY, f"(shelf << {shelf_bits}) + slot AS feature_id", "value")
-    )
+        if not self.has_hot_object:
+            return rows.repartition(*OBJECT_KEY).withColumn("n_rows", F.lit(1))
+        by_cell = rows.groupBy(*OBJECT_KEY, "feature_id")
+        reduced = by_cell.agg(F.expr(_AGREED_VALUE), F.expr("count(*) AS n_rows"))
+        return reduced.repartition(*OBJECT_KEY)
 
 
 class CheckedDataset(Dataset):
@@ -141,38 +110,44 @@ class CheckedDataset(Dataset):
         self,
         objects: DataFrame,
         feature_ids: Collection[int],
-        read: Callable[[Collection[int]], DataFrame],
+        read: Callable[[Collection[int] | None], DataFrame],
     ):
-        """``read`` returns the stored rows of the features that it is asked for."""
+        """``read`` returns all stored rows for None, else those of some features, by object."""
         super().__init__(objects)
         self._feature_ids = sorted(feature_ids)
         self._read = read
 
+    @classmethod
+    def stored(cls, data: Dataset, scratch: Scratch) -> CheckedDataset:
+        """Clean a data set once, into files whose order lets a read skip the other features."""
+        cells = scratch.write(data.cells().sortWithinPartitions("feature_id"))
+
+        def read(features: Collection[int] | None) -> DataFrame:
+            if features is None:
+                return cells
+            return cells.where(is_among("feature_id", features)).repartition(*OBJECT_KEY)
+
+        return cls(data.objects, data.feature_ids, read)
+
     @property
     def feature_ids(self) -> list[int]:
         return self._feature_ids
 
     def cells(self, features: Collection[int] | None = None) -> DataFrame:
-        rows = self._read(self._feature_ids if features is None else features)
-        return rows.select("object_id", "feature_id", "value", "label")
+        return self._read(features).select("object_id", "feature_id", "value", "label")
 
     def wide(self, features: Collection[int]) -> DataFrame:
-        return _pivot_onto(self.objects, self.cells(features).repartition(*OBJECT_KEY), features)
+        return _pivot_onto(self.objects, self.cells(features), features)
 
 
 def _pivot_onto(objects: DataFrame, cells: DataFrame, features: Collection[int]) -> DataFrame:
-    """Add a column per feature to the objects, from at most one cell per object and feature.
+    """Add a column per feature to the objects, with the value on which its cells agree.
 
     The cells should be partitioned by object, or each is shuffled as a mostly empty wide row.
     """
     if not features:
         return objects
     columns = {feature: value_column(feature) for feature in sorted(features)}
-    by_object = cells.groupBy(OBJECT_KEY)
-    if len(columns) <= MAX_FILTERED_AGGREGATES:
-        pivoted = by_object.agg(
-            *(F.expr(f"max(value) FILTER (WHERE feature_id = {feature})") for feature in columns)
-        )
-    else:
-        pivoted = by_object.pivot("feature_id", list(columns)).max("value")
+    by_feature = cells.groupBy(OBJECT_KEY).pivot("feature_id", list(columns))
+    pivoted = by_feature.agg(F.expr(_AGREED_VALUE))
     return objects.join(pivoted.toDF(*OBJECT_KEY, *columns.values()), OBJECT_KEY, "left")

@@ -8,14 +8,10 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import ArrayType, NumericType
 
-from boxsieve.frames import MAX_COLLECTED_ROWS
 from boxsieve.functions.masks import array_of
-from boxsieve.functions.values import finite, quoted, value_column
+from boxsieve.functions.values import digest, finite, quoted, value_column
 from boxsieve.sources.dataset import OBJECT_KEY, Dataset
-from boxsieve.storage import spread_out
-
-# Plans do not grow with the length of an array, and every scan reads all of it anyway.
-MAX_ARRAY_LOAD = 2048
+from boxsieve.storage import fingerprint, spread_out
 
 
 class WideDataset(Dataset):
@@ -47,9 +43,14 @@ class WideDataset(Dataset):
 
     def with_rows(self, frame: DataFrame) -> WideDataset:
         """Return the same features over other rows, such as a part of ``self.frame``."""
-        other = type(self)(frame, self.expressions, self.carried)
-        other.features_per_load = self.features_per_load
-        return other
+        return type(self)(frame, self.expressions, self.carried)
+
+    def of_objects(self, objects: DataFrame) -> WideDataset:
+        """Narrow the data set to some of its objects."""
+        return self.with_rows(self.frame.join(objects, OBJECT_KEY, "left_semi"))
+
+    def fingerprint(self) -> str:
+        return digest(fingerprint(self.frame), self.expressions)
 
     def wide(self, features: Collection[int]) -> DataFrame:
         return _labelled(self.all_rows(features))
@@ -85,6 +86,9 @@ class WideDataset(Dataset):
 class _ArrayDataset(WideDataset):
     """Features that are the elements of the column ``vector``."""
 
+    # Plans do not grow with the length of an array, and every scan reads all of it anyway.
+    max_load = 2048
+
     def _pack(self, features: list[int]) -> tuple[str, dict[int, int]]:
         listed, places = super()._pack(features)
         if not features or not self.expressions.keys() >= set(features):
@@ -125,12 +129,8 @@ def from_arrays(
     if not (isinstance(array_type, ArrayType) and isinstance(array_type.elementType, NumericType)):
         raise TypeError(f"column {array_column} is not an array of numbers")
     renamed = frame.selectExpr(*_key(id_column, label_column), f"{quoted(array_column)} AS vector")
-    shape = "nvl(max(array_size(vector)), 0)", "approx_count_distinct(label)"
-    width, n_classes = _labelled(renamed).selectExpr(*shape).first()
-    data = _ArrayDataset(renamed, {at + 1: f"double(get(vector, {at}))" for at in range(width)})
-    # The statistics of a load, one row per class and feature, must stay small enough to collect.
-    data.features_per_load = max(1, min(MAX_ARRAY_LOAD, MAX_COLLECTED_ROWS // (10 * n_classes + 1)))
-    return data
+    (width,) = _labelled(renamed).selectExpr("nvl(max(array_size(vector)), 0)").first()
+    return _ArrayDataset(renamed, {at + 1: f"double(get(vector, {at}))" for at in range(width)})
 
 
 def with_differences(data: WideDataset) -> WideDataset:

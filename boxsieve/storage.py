@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager
 from functools import cache, partial
 from itertools import islice
@@ -16,7 +17,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from boxsieve.frames import concurrently, session_setting
+from boxsieve.frames import concurrently, local_frame, session_setting, union_all
+from boxsieve.functions.values import digest
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 #: The environment variable that may stand in for that setting in a local session.
@@ -24,6 +26,7 @@ LOCAL_FOLDER_VARIABLE = "BOXSIEVE_LOCAL_DIR"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SPREAD_MIN_WORK = 32 << 20
 ROW_GROUP_BYTES = 128 << 20
+PAGE_ROWS = 500_000
 
 
 class Location:
@@ -48,6 +51,13 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def stamps(self) -> dict[str, tuple[int, int]]:
+        """Return the size and the modification time of everything in this folder, by name."""
+        return {
+            status.getPath().getName(): (status.getLen(), status.getModificationTime())
+            for status in self._fs.listStatus(self._path)
+        }
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -90,6 +100,31 @@ def materialize(frame: DataFrame) -> DataFrame:
     return write_table(frame, shared_folder(frame.sparkSession, "result"))
 
 
+def paged_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Make a DataFrame of any number of Python rows, storing every full page of them."""
+    rows, pages = iter(rows), []
+    while len(page := list(islice(rows, PAGE_ROWS))) == PAGE_ROWS:
+        pages.append(materialize(local_frame(spark, page, schema)))
+    return union_all([*pages, local_frame(spark, page, schema)])
+
+
+def fingerprint(*frames: DataFrame) -> str:
+    """Digest the plans of some frames, and the names, sizes and dates of the files that they read.
+
+    A frame that reads no files is scanned for a checksum instead.
+    """
+    parts = []
+    for frame in frames:
+        plan = frame._jdf.queryExecution().analyzed().toJSON()
+        parts.append(re.sub(r'"id":[0-9]+,"jvmId":"[^"]*"', "", plan))
+        stamps = cache(lambda folder: Location(frames[0].sparkSession, folder).stamps())
+        files = [unquote(file).rpartition("/") for file in sorted(frame.inputFiles())]
+        parts += ((folder, name, stamps(folder).get(name)) for folder, _, name in files)
+        if not files:
+            parts += frame.selectExpr("sum(decimal(crc32(to_json(struct(*)))))").first()
+    return digest(*parts)
+
+
 def write_table(
     frame: DataFrame,
     path: str,
@@ -222,12 +257,13 @@ class Ledger:
         """Read the latest committed version of a table."""
         return self._read(name, n_versions=1)
 
-    def appended(self, name: str) -> DataFrame:
-        """Read a table to which every commit adds rows."""
-        return self._read(name, n_versions=None)
+    def appended(self, name: str, key: object = None) -> DataFrame:
+        """Read a table to which every commit adds rows; with a ``key``, only those of that work."""
+        return self._read(name, n_versions=None, key=key)
 
-    def _read(self, name: str, n_versions: int | None) -> DataFrame:
-        versions = filter(None, (facts["tables"].get(name) for facts in self._newest_first()))
+    def _read(self, name: str, n_versions: int | None, key: object = None) -> DataFrame:
+        commits = (each for each in self._newest_first() if key is None or each["key"] == str(key))
+        versions = filter(None, (facts["tables"].get(name) for facts in commits))
         parts = list(islice(versions, n_versions))
         if not parts:
             raise FileNotFoundError(f"no table {name!r} has been committed in {self.root}")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import shutil
 
 import pytest
 
@@ -16,6 +17,7 @@ from boxsieve.sources.sparse import read_sparse_lines
 from boxsieve.storage import Ledger
 from tests import worked_example
 from tests.expected import assert_same, rows_of
+from tests.model import Model
 from tests.worked_example import COLUMNS, LABELS, TRACE
 
 
@@ -66,6 +68,38 @@ def test_folder_job_continues_through_the_folders_in_numeric_order(spark, root,
     assert_same(select_from_folders(spark, root, output).trace, TRACE)
 
 
+def test_folder_job_goes_back_to_late_and_changed_folders(spark, tmp_path):
+    root, output = tmp_path / "input", str(tmp_path / "output")
+    worked_example.write_folders(root, [1, 2, 5])
+    select_from_folders(spark, str(root), output)
+    worked_example.write_folders(tmp_path / "late", [3, 4])
+    for name in "3", "4":
+        shutil.copytree(tmp_path / "late" / name, root / name)
+    assert_same(select_from_folders(spark, str(root), output).trace, TRACE[:5])
+    assert 2 in [facts.get("n_earlier") for facts in Ledger(spark, output).history()]
+
+    (root / "2" / "more").write_text("5,100.0,1\n")
+    sent = [*(row[:4] for row in worked_example.cell_rows(range(1, 6))), (5, 2, 100.0, 1)]
+    outcome = select_from_folders(spark, str(root), output)
+    assert_same(outcome.trace, Model.from_long(worked_example.OBJECTS, sent).select()[2])
+    assert outcome.report["n_rows_left_out"] == 2
+
+
+def test_folder_job_takes_an_export_and_refuses_a_root_without_classes(spark, tmp_path):
+    export, output = str(tmp_path / "export"), str(tmp_path / "output")
+    with pytest.raises(FileNotFoundError, match="'class'"):
+        select_from_folders(spark, str(tmp_path), output)
+    folders.export_feature_folders(worked_example.as_wide(spark), export)
+    assert_same(select_from_folders(spark, export, output).trace, TRACE)
+
+
+def test_partitions_are_splits_of_the_scan(spark, root, capsys):
+    rows = folders.read_feature_dirs(spark, root, n_features=1, n_partitions=6)
+    rows.explain()
+    assert "Exchange" not in capsys.readouterr().out and rows.sparkSession is spark
+    assert len(set(rows_of(rows.selectExpr("spark_partition_id()")))) >= 6 and rows.count() == 12
+
+
 def test_export_reads_back_the_same_doubles_and_replaces_the_last(spark, tmp_path):
     awkward = [0.1 + 0.2, 5e-324, -1.7976931348623157e308, 2e23, math.nan, 1 / 3]
     folders.export_feature_folders(worked_example.as_wide(spark), str(tmp_path))

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import statistics as exact
+
+import numpy as np
 import pytest
 
+from boxsieve.frames import local_frame
+from boxsieve.functions.means import mean_of, parts_of
 from boxsieve.operators import dependency, distances, information, masks, statistics
 from boxsieve.operators.working import WorkingTable
-from boxsieve.sources.long import MAX_FILTERED_AGGREGATES
 from boxsieve.storage import Ledger
 from tests import worked_example
 from tests.expected import assert_same, rows_of
@@ -67,6 +71,34 @@ def test_rounding_of_a_mean_does_not_move_an_object_off_its_center(spark):
     assert_same(information.boundary_information(data, {"one": frozenset([1])}), [("one", 2, 0.25)])
 
 
+def test_a_very_wide_class_range_hides_no_distance(spark):
+    data = worked_example.as_wide(spark, [0, 0, 0, 0, 1, 1], {1: [-1e13, 1e13, 3, -3, 4, 6]})
+    last = distances.center_distances(data, [1]).where("object_id = 6")
+    assert_same(last.select("center_label", "dist2"), [(0, 36.0), (1, 1.0)])
+    membership = by_object(distances.class_membership(data, [1]), "membership")
+    assert membership[5] == pytest.approx(36 / 37)
+    (score,) = rows_of(information.boundary_information(data, {"one": frozenset([1])}))
+    assert score[2] == pytest.approx(0.319, abs=1e-3)
+
+
+def test_means_are_correctly_rounded_in_any_order(spark):
+    values = np.random.default_rng(0).integers(-30, 30, (300, 40)) / 10
+    expected = [exact.mean(row) for row in values.tolist()]
+    assert mean_of(parts_of(values).sum(axis=2), 40).tolist() == expected
+    rows = [(feature, 0, value) for feature, row in enumerate(values.tolist()) for value in row]
+    cells = local_frame(spark, rows, "feature_id long, label int, value double").repartition(7)
+    centers = statistics.class_centers(cells).select("feature_id", "center")
+    assert sorted(rows_of(centers)) == list(enumerate(expected))
+
+
+def test_masks_of_thousands_of_classes(spark):
+    labels = [n // 2 for n in range(8000)]
+    data = worked_example.as_wide(spark, labels, {1: [(n + 1) // 2 for n in range(8000)]})
+    for value, mask in rows_of(masks.hypercuboid_masks(data).select("value", "mask")):
+        bits = int.from_bytes(np.array(mask, "<i8").tobytes(), "little")
+        assert bits == (3 << int(value) >> 1) % (1 << 4000)
+
+
 @pytest.mark.parametrize("n_classes", [30, 63, 64, 65, 128, 130])
 def test_every_class_has_its_own_bit(spark, n_classes):
     ranks = list(range(n_classes))
@@ -86,8 +118,7 @@ def test_more_subsets_than_one_aggregate_takes(spark):
 
 
 @pytest.mark.parametrize("features", [range(-20, 20), range(-(2**63), 2**63, 2**59)], ids=str)
-def test_repeats_count_once_and_conflicts_cancel_for_any_ids(spark, features, monkeypatch):
-    monkeypatch.setattr("boxsieve.sources.long.MIN_SHELVED_ROWS", 0)
+def test_repeats_count_once_and_conflicts_cancel_for_any_ids(spark, features):
     sent = [(1, feature, float(place), 0, None) for place, feature in enumerate(features)]
     conflicts = [(1, feature, -1.0, 0, None) for feature in features[::2]]
     data = worked_example.as_long(spark, [], extra_rows=sent + sent + conflicts)
@@ -95,7 +126,7 @@ def test_repeats_count_once_and_conflicts_cancel_for_any_ids(spark, features, mo
 
 
 def test_a_wide_pivot_has_the_same_values(spark):
-    data, features = worked_example.as_long(spark), range(-2, MAX_FILTERED_AGGREGATES)
+    data, features = worked_example.as_long(spark), range(-2, 64)
     assert_same(data.wide(features), rows_of(worked_example.as_wide(spark).wide(features)))
 
 

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
-from boxsieve import frames
-from boxsieve.operators import dependency, distances, masks, statistics
+from boxsieve import frames, skew
+from boxsieve.operators import dependency, distances, masks, statistics, validation
+from boxsieve.operators.table import DecisionTable
 from boxsieve.queries import measures
 from boxsieve.queries import tables as standard
 from boxsieve.queries.sql import with_parts
 from boxsieve.sources.long import LongDataset
+from boxsieve.sources.wide import from_columns
 from tests import worked_example
 from tests.expected import assert_same, rows_of
 
@@ -59,11 +64,43 @@ def test_lookups_that_are_too_large_are_joined_by_shuffle(spark, plan_of, monkey
     assert_same(relevance.drop("n_positive"), [row[:2] for row in worked_example.TRACE])
 
 
-def test_large_inputs_are_cleaned_in_shelves_with_the_same_result(spark, given, monkeypatch):
-    monkeypatch.setattr("boxsieve.sources.long.MIN_SHELVED_ROWS", 0)
-    cells = standard.long_data(spark, given.folder).cells()
+def test_a_pivot_cleans_the_rows_once_and_lists_no_features(spark, given, plan_of):
+    data = standard.long_data(spark, given.folder)
     expected = with_parts("-- uses: cells\nSELECT object_id, feature_id, value, label FROM cells")
-    assert_same(cells, given.sql(expected))
+    assert_same(data.cells(), given.sql(expected))
+    plan = plan_of(data.wide(range(1, 49)))
+    assert (plan.count("feature_cells.parquet"), plan.count("partial_min(value")) == (1, 1)
+    assert "rows_per_feature" not in vars(data)
+
+
+@pytest.mark.parametrize("hot_id", ["1L", "bigint(NULL)"])
+def test_quarantine_joins_spread_a_third_of_the_rows_on_one_id(spark, monkeypatch, hot_id):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    objects = session.range(30_000).selectExpr("id AS object_id", "0 AS label")
+    rows = session.range(30_000).selectExpr(
+        f"if(id % 3 = 1, {hot_id}, id) AS object_id", "1L feature_id", "double(id) value", "0 label"
+    )
+    marked = validation.with_row_faults(rows, objects)
+    rejected = validation.rejected_rows(rows, validation.faulty_claims(LongDataset(objects, rows)))
+    for joined, n_rows in (marked, 30_000), (rejected, 10_000):
+        sizes = Counter(row[0] for row in rows_of(joined.selectExpr("spark_partition_id()", "*")))
+        assert sizes.total() == n_rows and max(sizes.values()) < n_rows / 4
+
+
+def test_group_totals_equal_those_of_a_window(spark):
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 0, id % 700) AS key")
+    totals = skew.with_group_totals(rows, ["key"], ["id"], total=F.sum("id"))
+    assert_same(totals, rows_of(rows.selectExpr("key", "id", "sum(id) OVER (PARTITION BY key)")))
+
+
+def test_ten_thousand_classes_are_loaded_in_fewer_features(spark):
+    values = (f"double(id % 10000 * {int(f == 250)}) AS f{f}" for f in range(1, 257))
+    rows = spark.range(10_000, numPartitions=2).selectExpr("id", "id % 10000 AS label", *values)
+    with DecisionTable(from_columns(rows, "id", "label", rows.columns[2:])) as table:
+        assert len(next(table.features_with_values())) * 10_000 < frames.MAX_COLLECTED_ROWS
 
 
 def test_a_hot_object_is_aggregated_before_it_is_shuffled(spark, plan_of):
