@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator
-from itertools import accumulate, combinations_with_replacement
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -14,26 +14,64 @@ from boxsieve.frames import local_frame, union_all
 from boxsieve.functions.blocks import by_feature, in_blocks
 from boxsieve.functions.masks import WORD_BITS
 from boxsieve.operators.table import DecisionTable
-from boxsieve.sources.dataset import Dataset
-from boxsieve.storage import materialize
+from boxsieve.sources.dataset import OBJECT_KEY, Dataset
+from boxsieve.storage import Scratch, materialize
 
 
 def dependency_curve(data: Dataset) -> DataFrame:
     """Show the dependency after each arrival if every feature were kept.
 
     No online selection can do better. Returns feature_id, n_positive, n_new and dependency.
+
+    Each object's rival classes are narrowed once per feature, and the objects are counted by the
+    feature that removes their last rival. Only the others are carried on to the next load.
     """
-    with DecisionTable(data) as table:
-        features = [feature for batch in table.features_with_values() for feature in batch]
-        counts = table.positives(*accumulate(({f} for f in features), set.union))
-        rows = [
-            (feature, count, count - before, table.share(count))
-            for feature, count, before in zip(features, counts, [0, *counts])
-        ]
+    rows, n_positive, undecided = [], 0, None
+    with DecisionTable(data) as table, Scratch(data.spark) as scratch:
+        for features in table.features_with_values():
+            narrowed = scratch.write(_narrow_rivals(table, features, undecided))
+            n_new = dict(narrowed.groupBy("decided_by").count().collect())
+            undecided = narrowed.where("decided_by IS NULL").drop("decided_by")
+            for feature in features:
+                n_positive += n_new.get(feature, 0)
+                rows.append((feature, n_positive, n_new.get(feature, 0), table.share(n_positive)))
     schema = "feature_id bigint, n_positive bigint, n_new bigint, dependency double"
     return local_frame(data.spark, rows, schema)
 
 
+def _narrow_rivals(
+    table: DecisionTable, features: list[int], undecided: DataFrame | None
+) -> DataFrame:
+    """Return object_id, label, rivals (a mask) and decided_by (the feature that emptied it)."""
+    cohort, objects = table.cohorts[0]._replace(column="label"), table.rows
+    if undecided is not None:
+        objects = objects.with_rows(objects.frame.join(undecided, OBJECT_KEY))
+    carried = OBJECT_KEY if undecided is None else undecided.columns
+    frame, places = objects.packed(features, {name: F.col(name) for name in carried})
+
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in in_blocks(batches, len(places), len(cohort.labels)):
+            block = cohort.block(rows, by_feature(rows["values"], places))
+            rivals, n_survived = block.rivals([]), np.zeros(len(rows), np.int64)
+            if "rivals" in carried:
+                earlier = rows["rivals"].flatten().to_numpy().view(np.uint64)
+                rivals &= earlier.reshape(len(rows), -1).T
+            for feature in features:
+                rivals &= block.rivals([feature])
+                n_survived += rivals.any(axis=0)
+            words, offsets = rivals.T.ravel().view(np.int64), np.arange(len(rows) + 1) * len(rivals)
+            yield pa.record_batch(
+                {
+                    **{name: rows[name] for name in OBJECT_KEY},
+                    "rivals": pa.ListArray.from_arrays(offsets, words),
+                    "decided_by": pa.array([*features, None], pa.int64()).take(n_survived),
+                }
+            )
+
+    schema = f"{frame.select(OBJECT_KEY).schema.toDDL()}, rivals array<long>, decided_by long"
+    return frame.mapInArrow(narrow, schema)
+
+
 def pair_dependency(data: Dataset) -> DataFrame:
     """Score every two features together, to find those that are weak alone but strong as a pair.
 

@@ -2,8 +2,9 @@
 
 The standardised points are sorted along a few randomly turned and shifted Z-order curves. Points
 that are close in space are mostly close on at least one of the curves, so each is compared only
-with a fixed number of points around it. The work per object is constant, and range partitioning
-splits even a huge group of identical points over many tasks.
+with a fixed number of points around it. The sorted points are cut into overlapping buckets of a
+fixed size. So the work per object is constant, even a huge group of identical points is split over
+many tasks, and the result does not depend on the partitioning.
 """
 
 from __future__ import annotations
@@ -15,18 +16,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxsieve.frames import column_type, local_frame
+from boxsieve.frames import broadcast_if_small, column_type, local_frame
 from boxsieve.functions.masks import array_of
 from boxsieve.functions.values import value_column
 from boxsieve.sources.dataset import OBJECT_KEY, Dataset
-from boxsieve.storage import spread_out
+from boxsieve.storage import materialize, spread_out
 
 N_CURVES = 4
 # Points are taken this many at a time and compared with as many again on either side.
 STRIDE = 256
 GRID_BITS = 32
-MIN_TASK_ROWS = 5_000
-MAX_TASK_ROWS = 2_000_000
+BUCKET_POINTS = 32 * STRIDE
 
 
 def nearest_neighbors(data: Dataset, features: Collection[int], seed: int = 42) -> DataFrame:
@@ -52,6 +52,8 @@ def nearest_neighbors(data: Dataset, features: Collection[int], seed: int = 42)
     if n_points < 2 or not columns:
         return local_frame(data.spark, [], schema)
     means, deviations = np.array(means), np.sqrt(variances)
+    # The search uses rounded scales, since their last digits depend on the order of summation.
+    scales = np.array([float(f"{deviation:.5e}") for deviation in deviations])
 
     def coordinates(rows: pa.RecordBatch) -> np.ndarray:
         return np.column_stack([rows[name].to_numpy() for name in columns])
@@ -60,48 +62,56 @@ def nearest_neighbors(data: Dataset, features: Collection[int], seed: int = 42)
         # No standardised point lies further than this from the origin.
         radius = np.sqrt(n_points * len(columns))
         for rows in batches:
-            in_unit_ball = (coordinates(rows) - means) / deviations / radius
+            in_unit_ball = (coordinates(rows) - means) / scales / radius
             for curve in range(N_CURVES):
                 yield rows.append_column("position", _curve_positions(in_unit_ball, curve, seed))
 
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = None
-        for batch in batches:
-            # The end of the previous batch stays as candidates, so that no row is ever alone.
-            rows = batch if rows is None else pa.concat_batches([rows[-STRIDE:], batch])
-            first = rows.num_rows - batch.num_rows
-            values = coordinates(rows)
-            identities = rows["object_id"].dictionary_encode().indices.to_numpy()
-            found = _closest_nearby(values / deviations, identities, first)
-            gaps = (values[first:] - values[found]) / deviations
-            yield pa.record_batch(
-                {
-                    "object_id": batch["object_id"],
-                    "label": batch["label"],
-                    "neighbor_id": rows["object_id"].take(found),
-                    "neighbor_label": rows["label"].take(found),
-                    "dist2": np.square(gaps).sum(axis=1),
-                }
-            )
-
-    n_rows = N_CURVES * n_points
-    n_cores = data.spark.sparkContext.defaultParallelism
-    n_tasks = max(min(n_cores, n_rows // MIN_TASK_ROWS), n_rows // MAX_TASK_ROWS + 1)
+    def match(key: tuple, bucket: pa.Table) -> pa.Table:
+        rows = bucket.sort_by("rank")
+        own = np.flatnonzero(rows["rank"].to_numpy() // BUCKET_POINTS == key[0].as_py())
+        values = coordinates(rows)
+        identities = rows["object_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+        found = _closest_nearby(values / scales, identities)[own]
+        gaps = values[own] - values[found]
+        return pa.table(
+            {
+                "object_id": rows["object_id"].take(own),
+                "label": rows["label"].take(own),
+                "neighbor_id": rows["object_id"].take(found),
+                "neighbor_label": rows["label"].take(found),
+                "dist2": np.square(gaps / deviations).sum(axis=1),
+                "closeness": np.square(gaps / scales).sum(axis=1),
+            }
+        )
+
     placed = spread_out(points, N_CURVES * len(columns)).mapInArrow(
         place_on_curves, f"{points.schema.toDDL()}, position binary"
     )
+    reach = (f"(rank + {step}) div {BUCKET_POINTS}" for step in (-STRIDE, STRIDE))
     return (
-        placed.repartitionByRange(n_tasks, "position", "object_id")
-        .sortWithinPartitions("position", "object_id")
-        .drop("position")
-        .mapInArrow(match, schema)
+        _ranked(placed, "position", "object_id")
+        .selectExpr("* EXCEPT (position)", f"explode(array_distinct({array_of(reach)})) AS bucket")
+        .groupBy("bucket")
+        .applyInArrow(match, f"{schema}, closeness double")
         .where("neighbor_id <> object_id")
         .groupBy(OBJECT_KEY)
-        .agg(F.expr("min(struct(dist2, neighbor_id, neighbor_label)) AS best"))
+        .agg(F.expr("min(struct(closeness, neighbor_id, neighbor_label, dist2)) AS best"))
         .select(*OBJECT_KEY, "best.neighbor_id", "best.neighbor_label", "best.dist2")
     )
 
 
+def _ranked(rows: DataFrame, *order: str) -> DataFrame:
+    """Add each row's ``rank`` in a total order: the sizes of earlier ranges plus its own place."""
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The low 33 bits of this id count the rows of a partition.
+    place = f"monotonically_increasing_id() % {1 << 33} AS place"
+    stored = materialize(ranges.selectExpr("*", "spark_partition_id() AS part", place))
+    sizes = stored.groupBy("part").count()
+    starts = sizes.selectExpr("part", "sum(count) OVER (ORDER BY part) - count AS start")
+    placed = stored.join(broadcast_if_small(starts, 2 * len(stored.inputFiles())), "part")
+    return placed.selectExpr(*rows.columns, "start + place AS rank")
+
+
 def _curve_positions(points: np.ndarray, curve: int, seed: int) -> pa.Array:
     """Give points of the unit ball sortable keys: the curve's number, then interleaved bits."""
     n_points, n_dimensions = points.shape
@@ -116,10 +126,10 @@ def _curve_positions(points: np.ndarray, curve: int, seed: int) -> pa.Array:
     return fixed.cast(pa.binary())
 
 
-def _closest_nearby(points: np.ndarray, identities: np.ndarray, first: int) -> np.ndarray:
-    """For each point from ``first`` on, find the closest of the different points listed near it."""
+def _closest_nearby(points: np.ndarray, identities: np.ndarray) -> np.ndarray:
+    """For each point, find the closest of the different points listed near it."""
     found = np.empty(len(points), np.int64)
-    for start in range(first, len(points), STRIDE):
+    for start in range(0, len(points), STRIDE):
         own = slice(start, start + STRIDE)
         around = slice(max(0, start - STRIDE), start + 2 * STRIDE)
         # Measured from a point nearby, the products below lose next to no precision.
@@ -128,4 +138,4 @@ def _closest_nearby(points: np.ndarray, identities: np.ndarray, first: int) -> n
         scores = (points[own] - origin) @ (-2 * candidates.T) + np.square(candidates).sum(axis=1)
         scores[identities[own, None] == identities[around]] = np.inf
         found[own] = around.start + scores.argmin(axis=1)
-    return found[first:]
+    return found

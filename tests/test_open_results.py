@@ -176,3 +176,17 @@ def test_neighbors_with_a_third_of_the_objects_identical(spark, n_objects, n_fea
     labels = [number % 3 for number in range(n_objects)]
     neighbors = nearest_neighbors(worked_example.as_wide(spark, labels, columns), list(columns))
     check_neighbors(neighbors, range(1, n_objects + 1), Model(labels, columns), list(columns))
+
+
+def test_neighbors_do_not_depend_on_the_partitioning(spark):
+    columns = dict(enumerate(np.random.default_rng(2).integers(0, 30, (6, 12_000)).tolist(), 1))
+
+    def neighbors(n_partitions):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", n_partitions)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+        data = worked_example.as_wide(session, [0] * 12_000, columns)
+        found = nearest_neighbors(data.with_rows(data.frame.repartition(n_partitions)), columns)
+        return sorted(rows_of(found.select("object_id", "neighbor_id")))
+
+    assert neighbors(1) == neighbors(8)
