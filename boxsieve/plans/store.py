@@ -3,76 +3,127 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boxsieve.frames import collect_bounded, concurrently, local_frame
-from boxsieve.functions.values import is_finite
+from boxsieve.functions.values import is_among, is_finite
 from boxsieve.operators.validation import with_row_faults
 from boxsieve.sources.long import CheckedDataset
-from boxsieve.storage import Ledger, Scratch, partition_values
+from boxsieve.storage import Ledger, Scratch, partition_values, write_table
 
+N_BUCKETS = 256
+#: A feature with more parts than this has some of them compacted.
+MAX_PARTS = 8
 
-class FeatureFolders:
-    """Rows kept in one folder per feature. A merge rewrites only the features that it touches.
 
-    The latest commit of the ledger says which version of each feature's folder is current.
+class _Part(NamedTuple):
+    version: str
+    n_rows: int
+
+
+class FeatureLog:
+    """Rows by feature and object, to which a merge appends only what is new or has changed.
+
+    Each feature has a few *parts*, which the latest commit of the ledger lists and a read combines.
+    A part's files are sorted by a hash *bucket* of the object, so a small merge reads only the
+    pages of its own buckets. Parts of similar size are compacted now and then, which rewrites each
+    row a logarithmic number of times.
     """
 
-    def __init__(self, ledger: Ledger):
-        self._ledger = ledger
+    def __init__(self, ledger: Ledger, **how: str):
+        """``how`` names the aggregate, min or max, of each merged column; the others are the key.
+
+        So merging the same rows twice, or in another order, changes nothing.
+        """
+        self._ledger, self._how = ledger, how
         saved = ledger.last()
-        self._versions: dict[int, str] = dict(saved.get("versions", []))
+        self._parts = {f: [_Part(*part) for part in parts] for f, parts in saved.get("parts", [])}
         self._schema: dict | None = saved.get("schema")
 
     @property
     def feature_ids(self) -> list[int]:
-        return sorted(self._versions)
+        return sorted(self._parts)
 
     @property
     def facts(self) -> dict:
         """What every commit of the ledger must record, for merges to take effect."""
-        return {"versions": sorted(self._versions.items()), "schema": self._schema}
+        return {"parts": sorted(self._parts.items()), "schema": self._schema}
 
     def read(self, features: Collection[int] | None = None) -> DataFrame:
-        """Read the folders of ``features`` (default: all)."""
-        if self._schema is None:
-            raise FileNotFoundError(f"nothing has been stored in {self._ledger.root}")
-        spark, schema = self._ledger.spark, StructType.fromJson(self._schema)
-        stored = self._versions.keys() if features is None else self._versions.keys() & features
-        paths = [self._ledger.path(f"{self._versions[f]}/feature={f}") for f in sorted(stored)]
-        if not paths:
-            return local_frame(spark, [], schema.toDDL())
-        return spark.read.schema(schema).parquet(*paths)
+        """Read the rows of ``features`` (default: all), partitioned by object."""
+        rows = self._scan(self._parts_of(features)).drop("bucket")
+        of_object = [name for name in rows.columns if name not in {*self._how, "feature_id"}]
+        return self._combine(rows.repartition(*of_object))
 
-    def merge(
-        self, rows: DataFrame, features: Collection[int], objects: DataFrame, **how: str
-    ) -> None:
-        """Merge those rows of the given features that match one of ``objects``.
+    def merge(self, rows: DataFrame, objects: DataFrame, watched: Collection[str]) -> list[int]:
+        """Merge the rows that match one of ``objects``.
 
-        ``how`` names the aggregate, min or max, for each merged column; the other columns are the
-        key. So merging the same rows twice, or in another order, changes nothing. The aggregate
+        Returns the features that gained a row or changed in a ``watched`` column. The aggregate
         comes before the join, which then sees even the hottest object only once per feature.
         """
-        if self._versions.keys() & features:
-            rows = rows.unionByName(self.read(features))
-        key = [name for name in rows.columns if name not in how]
-        merged = rows.groupBy(key).agg(*(F.expr(f"{how[name]}({name}) AS {name}") for name in how))
-        merged = merged.join(objects, objects.columns)
-        version = self._ledger.new_version()
-        path = self._ledger.path(version)
-        merged.selectExpr("*", "feature_id AS feature").write.partitionBy("feature").parquet(path)
-        written = partition_values(self._ledger.spark, path, "feature")
-        self._versions.update((int(feature), version) for feature in written)
-        self._schema = merged.schema.jsonValue()
-
+        rows = rows.withColumn("bucket", F.pmod(F.hash("object_id"), F.lit(N_BUCKETS)))
+        self._schema = rows.schema.jsonValue()
+        both = rows.withColumn("stored", F.lit(False)).union(
+            self._stored_near(rows).withColumn("stored", F.lit(True))
+        )
 
-def delivered_features(rows: DataFrame) -> list[int]:
-    """List the features that some rows name."""
-    named = rows.select("feature_id").dropna().distinct()
-    return sorted(feature for (feature,) in collect_bounded(named, "features"))
+        def differs(columns: Collection[str]) -> str:
+            merged = (f"{self._how[name]}({name})" for name in columns)
+            return " OR ".join(f"NOT {each} <=> {each} FILTER (WHERE stored)" for each in merged)
+
+        flags = f"{differs(self._how)} AS changed", f"{differs(watched)} AS matters"
+        changes = self._combine(both, *flags).where("changed").join(objects, objects.columns)
+        return self._append(changes.drop("changed"))
+
+    def compact(self) -> None:
+        """Where a feature has too many parts, merge its latest ones up to the first much larger."""
+        merging = {}
+        for feature, parts in self._parts.items():
+            if len(parts) > MAX_PARTS:
+                latest = merging[feature] = [parts.pop(), parts.pop()]
+                while parts and parts[-1].n_rows <= 2 * sum(part.n_rows for part in latest):
+                    latest.append(parts.pop())
+        if merging:
+            self._append(self._combine(self._scan(merging), "false AS matters"))
+
+    def _stored_near(self, rows: DataFrame) -> DataFrame:
+        """Read the stored rows of those features and buckets that ``rows`` have."""
+        if not self._parts:
+            return self._scan({})
+        features, buckets = rows.agg(F.collect_set("feature_id"), F.collect_set("bucket")).first()
+        return self._scan(self._parts_of(features)).where(is_among("bucket", buckets))
+
+    def _combine(self, rows: DataFrame, *more: str) -> DataFrame:
+        key = [name for name in rows.columns if name not in {*self._how, "stored"}]
+        merged = [f"{how}({name}) AS {name}" for name, how in self._how.items()]
+        return rows.groupBy(key).agg(*map(F.expr, [*merged, *more]))
+
+    def _append(self, rows: DataFrame) -> list[int]:
+        """Write new parts, and return the features that have a row that ``matters``."""
+        version = self._ledger.new_version()
+        rows = rows.withColumn("feature", F.col("feature_id"))
+        rows = rows.sortWithinPartitions("feature", "bucket")
+        written = write_table(rows, self._ledger.path(version), ["feature"]).groupBy("feature")
+        sizes = collect_bounded(written.agg(F.count("*"), F.bool_or("matters")), "features")
+        for feature, n_rows, _ in sizes:
+            self._parts.setdefault(feature, []).append(_Part(version, n_rows))
+        return sorted(feature for feature, _, matters in sizes if matters)
+
+    def _parts_of(self, features: Collection[int] | None) -> dict[int, list[_Part]]:
+        return self._parts if features is None else {f: self._parts.get(f, []) for f in features}
+
+    def _scan(self, parts: Mapping[int, list[_Part]]) -> DataFrame:
+        if self._schema is None:
+            raise FileNotFoundError(f"nothing has been stored in {self._ledger.root}")
+        spark, schema = self._ledger.spark, StructType.fromJson(self._schema)
+        names = [f"{part.version}/feature={f}" for f in sorted(parts) for part in parts[f]]
+        if not names:
+            return local_frame(spark, [], schema.toDDL())
+        return spark.read.schema(schema).parquet(*map(self._ledger.path, names))
 
 
 class FeatureStore:
@@ -84,56 +135,60 @@ class FeatureStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.ledger = Ledger(spark, folder)
-        self._folders = FeatureFolders(self.ledger)
+        self._log = FeatureLog(self.ledger, lo="min", hi="max", arrived_at="min")
 
     def merge(self, delivery: object, rows: DataFrame, objects: DataFrame) -> None:
         """Merge one delivery of (object_id, feature_id, value, label, arrived_at), all or nothing.
 
-        ``delivery`` names it. One that was merged before is skipped.
+        ``delivery`` names it. If it was merged before, only the rows added since have any effect.
         """
-        if not self.ledger.has(delivery):
-            self.prepare(rows, objects)
-            self.commit(delivery)
+        is_known = self.ledger.has(delivery)
+        quarantined = self.ledger.appended("rejected", delivery) if is_known else None
+        self.prepare(rows, objects, quarantined)
+        self.commit(delivery)
 
-    def prepare(self, rows: DataFrame, objects: DataFrame) -> list[int]:
-        """Write the files of a merge and return the features it touches.
+    def prepare(
+        self, rows: DataFrame, objects: DataFrame, quarantined: DataFrame | None = None
+    ) -> list[int]:
+        """Write the files of a merge, and return the features whose values it changes.
 
         This store reads them from now on, and everyone else once :meth:`commit` has been called.
+        Rejected rows that are already ``quarantined`` are not stored again.
         """
-        rejected = with_row_faults(rows, objects).where("cause IS NOT NULL")
         usable = rows.where(f"feature_id IS NOT NULL AND {is_finite('value')}").selectExpr(
             "object_id", "feature_id", "label", "value AS lo", "value AS hi", "arrived_at"
         )
 
         def merge_usable() -> list[int]:
-            features = delivered_features(rows)
-            self._folders.merge(usable, features, objects, lo="min", hi="max", arrived_at="min")
-            return features
+            changed = self._log.merge(usable, objects, watched=["lo", "hi"])
+            self._log.compact()
+            return changed
 
         def keep_rejected() -> None:
+            rejected = with_row_faults(rows, objects).where("cause IS NOT NULL")
+            if quarantined is not None:
+                rejected = rejected.exceptAll(quarantined)
             self.ledger.write("rejected", rejected)
 
         return concurrently(self.ledger.spark, merge_usable, keep_rejected)[0]
 
-    def commit(
-        self, delivery: object, tables: Mapping[str, DataFrame] | None = None, **facts: object
-    ) -> None:
-        """Make a prepared merge visible, together with tables and facts derived from it."""
-        self.ledger.commit(tables, key=delivery, **self._folders.facts, **facts)
+    def commit(self, delivery: object, tables: Mapping[str, DataFrame] | None = None) -> None:
+        """Make a prepared merge visible, together with tables that are derived from it."""
+        self.ledger.commit(tables, key=delivery, **self._log.facts)
 
     def values(self, features: Collection[int] | None = None) -> DataFrame:
         """Read object_id, feature_id, value, label and first_arrived_at."""
-        agreed = self._folders.read(features).where("lo = hi")
+        agreed = self._log.read(features).where("lo = hi")
         return agreed.selectExpr(
             "object_id", "feature_id", "lo AS value", "label", "arrived_at AS first_arrived_at"
         )
 
     def dataset(self, objects: DataFrame) -> CheckedDataset:
-        return CheckedDataset(objects, self._folders.feature_ids, self.values)
+        return CheckedDataset(objects, self._log.feature_ids, self.values)
 
     def quarantine(self) -> DataFrame:
         """Read the rejected rows with their cause. A withdrawn value shows as its two extremes."""
-        withdrawn = self._folders.read().where("lo < hi")
+        withdrawn = self._log.read().where("lo < hi")
         conflicts = withdrawn.selectExpr(
             "* EXCEPT (lo, hi)", "explode(array(lo, hi)) AS value", "'conflicting' AS cause"
         )
@@ -152,7 +207,7 @@ def split_by_day(rows: DataFrame, scratch: Scratch) -> Iterator[tuple[str, DataF
 def load_by_day(rows: DataFrame, objects: DataFrame, folder: str) -> FeatureStore:
     """Merge rows into the store in ``folder``, one calendar day of ``arrived_at`` at a time.
 
-    Days must be complete: those that the store already has are skipped.
+    A day may be loaded again: rows that were added to it are merged, and the rest changes nothing.
     """
     store = FeatureStore(rows.sparkSession, folder)
     with Scratch(rows.sparkSession) as scratch:

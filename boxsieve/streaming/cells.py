@@ -1,34 +1,36 @@
 """Jobs over a stream of long feature rows, against a fixed list of objects.
 
 No row is too late: any of them may contradict a value from long ago. So there is no watermark, and
-the state is a stored table by feature, of which a batch rewrites only the features it touches.
+the state is a stored table by feature, to which a batch appends only what it changes. The objects
+are stored beside it when a job first starts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
-from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from boxsieve.frames import broadcast_if_small
+from boxsieve.frames import broadcast_if_small, collect_bounded
 from boxsieve.functions.values import is_among
 from boxsieve.operators.statistics import class_statistics
 from boxsieve.operators.table import DecisionTable
 from boxsieve.plans.rules import DEFAULT_RULES, Decision, Rules, Selection
 from boxsieve.plans.runs import Run, complete
 from boxsieve.plans.selector import decision_trace, selected_features
-from boxsieve.plans.store import FeatureFolders, FeatureStore, delivered_features
+from boxsieve.plans.store import FeatureLog, FeatureStore
+from boxsieve.sources.dataset import Classes
 from boxsieve.sources.long import CELL_SCHEMA
 from boxsieve.storage import Ledger
+from boxsieve.streaming.files import read_parquet_stream
 from boxsieve.streaming.sinks import commit_batches
 
 
 def read_cell_stream(spark: SparkSession, path: str, schema: str = CELL_SCHEMA) -> DataFrame:
     """Stream the Parquet files of feature rows that land anywhere under ``path``."""
-    return spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True)
+    return read_parquet_stream(spark, path, schema)
 
 
 def start_selection(
@@ -41,19 +43,25 @@ def start_selection(
     """Keep the tables ``selected`` and ``trace`` equal to a selection over all rows so far.
 
     Rows are stored as they land, in whatever order. A decision rests only on its own feature and
-    earlier ones, so after each batch the selection goes back to the first feature that the batch
-    touched and continues from there.
+    earlier ones, so after each batch the selection goes back to the first feature whose values
+    changed and continues from there. A batch of mere repeats decides nothing.
     """
+    objects = _stored(objects, folder)
+    classes = Classes(objects)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         store = FeatureStore(spark, folder)
-        earlier = (Decision(*row) for row in store.ledger.last().get("decisions", []))
-        reopened = min(store.prepare(batch, objects), default=float("inf"))
-        standing = list(takewhile(lambda made: made.feature_id < reopened, earlier))
+        changed, standing = store.prepare(batch, objects), []
+        if store.ledger.last():
+            if not changed:
+                return store.commit(batch_id)
+            earlier = store.ledger.table("trace").where(f"feature_id < {changed[0]}")
+            standing = sorted(Decision(*row) for row in collect_bounded(earlier, "features"))
 
         data = store.dataset(objects)
-        pending = [feature for feature in data.feature_ids if feature >= reopened]
+        data.classes = classes
+        pending = [feature for feature in data.feature_ids if feature >= changed[0]]
         run = Run(pending, rules, selection=Selection.after(standing), decisions=standing)
         with DecisionTable(data) as table:
             complete(table, [run])
@@ -61,7 +69,7 @@ def start_selection(
             "selected": selected_features(spark, run.selection),
             "trace": decision_trace(spark, run.decisions),
         }
-        store.commit(batch_id, published, decisions=run.decisions)
+        return store.commit(batch_id, published)
 
     return commit_batches(rows, folder, drain, handle)
 
@@ -77,15 +85,15 @@ def start_class_statistics(
 ) -> StreamingQuery:
     """Keep the table ``statistics`` current: feature_id, label, n_values, lo, hi, center.
 
-    A withdrawn value may have been the end of a range, so touched features are summed up anew.
+    A withdrawn value may have been the end of a range, so changed features are summed up anew.
     """
+    objects = _stored(objects, folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store = FeatureStore(batch.sparkSession, folder)
-        touched = store.prepare(batch, objects)
-        changed = class_statistics(store.values(touched))
-        statistics = _upsert(store.ledger, "statistics", changed, touched)
-        store.commit(batch_id, {"statistics": statistics})
+        changed = store.prepare(batch, objects)
+        fresh = class_statistics(store.values(changed))
+        store.commit(batch_id, {"statistics": _upsert(store.ledger, "statistics", fresh, changed)})
 
     return commit_batches(rows, folder, drain, handle)
 
@@ -99,14 +107,14 @@ def start_readiness(
     if that is more than ``late_hours`` after the feature's first. ``completed_at`` is when the last
     object was received, and ``waiting_for`` the first incomplete feature up to this one.
     """
+    objects = _stored(objects, folder)
     n_objects = objects.count()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ledger = Ledger(batch.sparkSession, folder)
-        receipts = FeatureFolders(ledger)
-        touched = delivered_features(batch)
+        receipts = FeatureLog(ledger, arrived_at="min")
         arrivals = batch.select("feature_id", "object_id", "arrived_at").dropna()
-        receipts.merge(arrivals, touched, objects.select("object_id"), arrived_at="min")
+        touched = receipts.merge(arrivals, objects.select("object_id"), watched=["arrived_at"])
 
         received = receipts.read(touched)
         deadline = F.expr(f"min(arrived_at) + INTERVAL {late_hours} HOURS AS deadline")
@@ -129,6 +137,14 @@ def start_readiness(
     return commit_batches(rows, folder, drain, handle)
 
 
+def _stored(objects: DataFrame, folder: str) -> DataFrame:
+    """Return the objects as they were stored when the job in ``folder`` first started."""
+    ledger = Ledger(objects.sparkSession, f"{folder}/objects")
+    if not ledger.last():
+        ledger.commit({"objects": objects})
+    return ledger.table("objects")
+
+
 def _upsert(ledger: Ledger, name: str, changed: DataFrame, features: Collection[int]) -> DataFrame:
     """Replace the rows of ``features`` in the latest version of a table."""
     if not ledger.last():

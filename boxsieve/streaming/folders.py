@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from boxsieve.sources.folders import feature_rows, located_lines, parse_lines, without_good_text
+from boxsieve.sources.folders import located_lines, parse_lines, without_good_text
+from boxsieve.streaming.files import landing_files
 from boxsieve.streaming.sinks import append_rows, appended_rows
 
 _STORED_SCHEMA = (
@@ -16,12 +17,19 @@ _STORED_SCHEMA = (
 
 
 def read_folder_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the good lines under ``root`` as long feature rows, for the jobs in ``cells``."""
-    return feature_rows(_landing_lines(spark, root)).withColumn("arrived_at", F.localtimestamp())
+    """Stream the lines under ``root`` as long feature rows, for the jobs in ``cells``.
+
+    A bad line belongs to no object. It keeps its file, text and ``cause``, and so reaches the
+    quarantine of the job's store.
+    """
+    object_id = F.expr("if(cause IS NULL, object_id, NULL)")
+    lines = _landing_lines(spark, root)
+    return lines.withColumns({"object_id": object_id, "arrived_at": F.localtimestamp()})
 
 
 def _landing_lines(spark: SparkSession, root: str) -> DataFrame:
-    return parse_lines(located_lines(spark.readStream.text(f"{root.rstrip('/')}/[1-9]*")))
+    parsed = parse_lines(located_lines(landing_files(spark).text(f"{root.rstrip('/')}/[1-9]*")))
+    return without_good_text(parsed.where("kind = 'feature'").drop("kind"))
 
 
 def start_folder_ingest(
@@ -31,7 +39,7 @@ def start_folder_ingest(
 
     Good and bad lines are two partitions of one table, so a batch commits both or neither.
     """
-    lines = without_good_text(_landing_lines(spark, root).where("kind = 'feature'").drop("kind"))
+    lines = _landing_lines(spark, root)
     stored = lines.selectExpr("*", "if(cause IS NULL, 'good', 'quarantine') AS status")
     return append_rows(stored, folder, drain, ["status"])
 

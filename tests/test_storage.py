@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from boxsieve.frames import local_frame
 from boxsieve.plans.incremental import update_selection
-from boxsieve.plans.store import FeatureStore
+from boxsieve.plans.store import MAX_PARTS, FeatureStore, load_by_day
 from boxsieve.sources.long import CELL_SCHEMA
 from boxsieve.storage import Ledger, Scratch, shared_folder
 from tests import worked_example
@@ -75,6 +76,36 @@ def test_store_inserts_repeats_and_withdraws(spark, tmp_path, monkeypatch):
     assert causes == ["conflicting", "conflicting", "unknown", "wrong_label"]
 
 
+def test_a_merge_writes_only_what_it_changes(spark, tmp_path):
+    objects = spark.range(1000).selectExpr("id AS object_id", "0 AS label")
+    arrival = "TIMESTAMP_NTZ '2024-01-01' AS arrived_at"
+    rows = objects.selectExpr("*", "1L AS feature_id", "1D AS value", arrival)
+    store = FeatureStore(spark, str(tmp_path))
+
+    def n_written(condition):
+        store.merge(condition, rows.where(condition), objects)
+        files = tmp_path.glob("*/feature=1/*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    assert n_written("object_id >= 20") == n_written("object_id >= 500") == 980
+    assert n_written("object_id = 0") == 981
+    assert [n_written(f"object_id <= {n}") for n in range(1, 20)][-1] < 1000 + 2 * 20
+    assert store.values().count() == 1000
+    assert len({file.rpartition("/")[0] for file in store.values().inputFiles()}) <= MAX_PARTS
+
+
+def test_rows_added_to_a_loaded_day_are_merged(spark, tmp_path):
+    def load(rows):
+        frame = local_frame(spark, rows, CELL_SCHEMA)
+        return load_by_day(frame, worked_example.objects(spark), str(tmp_path))
+
+    rows, stray = worked_example.cell_rows([1]), (99, 1, 1.0, 0, datetime(2024, 5, 1))
+    load([*rows[:5], stray])
+    store = load([*rows, stray])
+    assert_same(store.values(), rows)
+    assert store.quarantine().count() == 1
+
+
 def test_runs_continue_from_the_saved_state_alone(spark, tmp_path, monkeypatch):
     def run(name, features):
         return update_selection(str(tmp_path), name, worked_example.as_long(spark, features))
