@@ -1,31 +1,44 @@
 """Selection from very wide data, where the features are many and the objects few.
 
-Spark scores every probe. That is nearly all of the work, because the gate then turns almost every
-probe away. The decisions on the remaining contenders depend on each other, and each looks at only
-a few short arrays. So contenders are fetched in pages of bounded size and settled in memory.
+Spark scores every probe, and the gate then turns most of them away. A decision on one of the
+remaining *contenders* depends on earlier ones only through the selection, which seldom changes. So
+tasks decide all waiting contenders against the selection as it stands, up to the first that changes
+it. From there one small page is fetched and settled in order, since changes tend to come in bursts.
+What is fetched thus follows the number of changes, however many contenders there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from boxsieve.functions.blocks import Block
+from boxsieve.frames import union_all
+from boxsieve.functions.blocks import Block, in_blocks
 from boxsieve.operators.probes import measure_probes
 from boxsieve.plans.rules import DEFAULT_RULES, Decision, Rules, Selection
-from boxsieve.plans.selector import selected_features
+from boxsieve.plans.selector import (
+    TRACE_SCHEMA,
+    decision_trace,
+    irrelevant_trace,
+    selected_features,
+)
 from boxsieve.sources.assay import Samples
-from boxsieve.storage import Ledger, Scratch
+from boxsieve.storage import Ledger, Scratch, materialize
 
-FIRST_PAGE_PROBES = 128
+PAGE_PROBES = 256
 MAX_PAGE_VALUES = 2_000_000
 # A page also holds the probes that would pass the gate after this many weak new members.
 GROWTH_ALLOWANCE = 3
 
+Turn = tuple[int, ...]
+
 
 def with_relevance(probes: DataFrame, samples: Samples, order: Sequence[str]) -> DataFrame:
     """Score the probes of a table or stream, keeping their readings and their arrival order.
@@ -44,59 +57,81 @@ class ProbeSelector:
     rules: Rules = DEFAULT_RULES
     selection: Selection = field(default_factory=Selection)
     values: dict[int, np.ndarray] = field(default_factory=dict)
+    #: The decisions that changed the selection.
+    changes: list[Decision] = field(default_factory=list)
+    n_fetched: int = 0
 
     def advance(
-        self, scored: DataFrame, order: Sequence[str], page_size: int = FIRST_PAGE_PROBES
-    ) -> list[Decision]:
-        """Decide rows of :func:`with_relevance`, and return the decisions on those that passed."""
-        largest_page = max(1, MAX_PAGE_VALUES // self.samples.width)
-        decisions: list[Decision] = []
+        self, scored: DataFrame, order: Sequence[str], page_size: int = PAGE_PROBES
+    ) -> DataFrame:
+        """Decide rows of :func:`with_relevance`, and return the trace of those that passed."""
+        page_size = max(1, min(page_size, MAX_PAGE_VALUES // self.samples.width))
+        turn, settled, skipped = F.array(*order), [], []
         with Scratch(scored.sparkSession) as scratch:
-            # Sorted like this, the files let each page skip the readings of weak probes.
+            # Sorted like this, the files let each step skip the readings of weak probes.
             stored = scratch.write(scored.where("relevance > 0").sortWithinPartitions("relevance"))
             waiting = stored
             while True:
-                page_size = min(page_size, largest_page)
                 floor = self._lowest_likely_threshold()
-                contenders = waiting.where(f"relevance > {floor!r}D").orderBy(*order)
+                contenders = waiting.where(F.col("relevance") > floor).orderBy(*order)
                 page = contenders.limit(page_size).toArrow()
-                last_turn = self._settle_page(page, order, floor, decisions)
-                if page.num_rows < page_size and self.selection.threshold >= floor:
-                    return decisions
-                waiting = stored.where(_comes_after(order, last_turn))
-                page_size *= 4
+                self.n_fetched += len(page)
+                for last_turn, made in self._settle(page, order):
+                    settled += [made] if made else []
+                    if self.selection.threshold < floor:
+                        break
+                if len(page) < page_size and self.selection.threshold >= floor:
+                    break
+                ahead = self._look_ahead(stored.where(turn > F.lit(list(last_turn))), order)
+                (change,) = ahead.where("kept").agg(F.min("turn")).first()
+                if change is None:
+                    skipped.append(ahead)
+                    break
+                skipped.append(ahead.where(F.col("turn") < F.lit(change)))
+                waiting = stored.where(turn >= F.lit(change))
+        self.changes += (made for made in settled if made.kept)
+        traces = (part.drop("turn").distinct() for part in skipped)
+        return union_all([decision_trace(scored.sparkSession, settled), *traces])
 
     def _lowest_likely_threshold(self) -> float:
         dependency = self.selection.dependency
         can_grow = dependency < 1
         return dependency / (len(self.selection.members) + GROWTH_ALLOWANCE * can_grow)
 
-    def _settle_page(
-        self, page: pa.Table, order: Sequence[str], floor: float, decisions: list[Decision]
-    ) -> tuple[int, ...]:
-        """Decide a page up to its end, or until probes that it lacks could pass the gate."""
-        turns = list(zip(*(page[name].to_pylist() for name in order)))
-        values = self.values | dict(
-            zip(page["probe_id"].to_pylist(), self.samples.values(page["readings"]))
-        )
+    def _look_ahead(self, waiting: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Have each task decide its contenders, in order, until one would change the selection."""
+        schema = StructType.fromDDL(f"turn array<bigint>, {TRACE_SCHEMA}")
+        row_type = pa.struct(to_arrow_schema(schema))
+
+        def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            trial = replace(self)
+            for page in in_blocks(batches, self.samples.width, self.samples.n_classes):
+                rows = []
+                for turn, made in trial._settle(page, order):
+                    rows += [(turn, *made)] if made else []
+                    if trial.selection != self.selection:
+                        break
+                yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+                if trial.selection != self.selection:
+                    return
+
+        contenders = waiting.where(F.col("relevance") > self.selection.threshold)
+        return materialize(contenders.sortWithinPartitions(*order).mapInArrow(decide, schema))
+
+    def _settle(
+        self, page: pa.Table | pa.RecordBatch, order: Sequence[str]
+    ) -> Iterator[tuple[Turn, Decision | None]]:
+        """Decide the distinct probes of a sorted page; None for one that the gate turns away."""
+        turns = zip(*(page[name].to_pylist() for name in order))
+        readings = zip(page["probe_id"].to_pylist(), self.samples.values(page["readings"]))
+        values = self.values | dict(readings)
         block = Block(self.samples.own, self.samples.n_classes, values)
-        last_turn: tuple[int, ...] = ()
-        for turn, relevance in zip(turns, page["relevance"].to_pylist()):
-            if turn != last_turn and relevance > self.selection.threshold:
+        for turn, relevance in dict(zip(turns, page["relevance"].to_pylist())).items():
+            made = None
+            if relevance > self.selection.threshold:
                 self.selection, made = self.rules.decide(block, self.selection, turn[-1], relevance)
-                decisions.append(made)
-            last_turn = turn
-            if self.selection.threshold < floor:
-                break
-        self.values = {probe: values[probe].copy() for probe in self.selection.members}
-        return last_turn
-
-
-def _comes_after(columns: Sequence[str], turn: Sequence[int]) -> str:
-    later = f"{columns[0]} > {turn[0]}"
-    if len(columns) == 1:
-        return later
-    return f"({later} OR {columns[0]} = {turn[0]} AND {_comes_after(columns[1:], turn[1:])})"
+                self.values = {probe: values[probe] for probe in self.selection.members}
+            yield turn, made
 
 
 def select_from_probes(
@@ -113,3 +148,25 @@ def select_from_probes(
     if output is not None:
         Ledger(probes.sparkSession, output).commit({"selected": selected})
     return selected
+
+
+def audit_probes(
+    probes: DataFrame, samples: Samples, output: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Commit the decision on every probe to ``output`` as the table ``trace``, and return it.
+
+    Probes that the gate turns away are listed too, with the threshold then in force. One without
+    any value has relevance 0.
+    """
+    scored, selector = with_relevance(probes, samples, ["probe_id"]), ProbeSelector(samples, rules)
+    passed = selector.advance(scored, ["probe_id"])
+    scores = (
+        probes.selectExpr("probe_id AS feature_id", "0D AS relevance")
+        .union(scored.select("probe_id", "relevance"))
+        .groupBy("feature_id")
+        .agg(F.expr("max(relevance) AS relevance"))
+    )
+    trace = irrelevant_trace(scores, selector.changes).unionByName(passed)
+    ledger = Ledger(probes.sparkSession, output)
+    ledger.commit({"trace": trace.withColumnRenamed("feature_id", "probe_id")})
+    return ledger.table("trace")

@@ -1,6 +1,7 @@
 """Jobs over a stream of whole features (probes), against a fixed list of samples.
 
 A probe may be delivered again at any time, so Spark's state store remembers every id it has seen.
+Unless the session chooses otherwise, that state is kept in RocksDB and not on the heap.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from boxsieve.frames import session_setting
 from boxsieve.functions.values import is_among
 from boxsieve.operators.probes import measure_probes
 from boxsieve.plans.assay import ProbeSelector, with_relevance
@@ -17,14 +19,19 @@ from boxsieve.plans.rules import DEFAULT_RULES, Rules, Selection
 from boxsieve.plans.selector import decision_trace, selected_features
 from boxsieve.sources.assay import PROBE_SCHEMA, Samples
 from boxsieve.storage import Ledger
+from boxsieve.streaming.files import read_parquet_stream
 from boxsieve.streaming.sinks import append_rows, appended_rows, commit_batches
 
+_STATE_ON_DISK = (
+    "spark.sql.streaming.stateStore.providerClass",
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+)
 _INSTANT = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', arrived_at)"
 
 
 def read_probe_stream(spark: SparkSession, path: str, schema: str = PROBE_SCHEMA) -> DataFrame:
     """Stream the Parquet files of probes that land anywhere under ``path``."""
-    return spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True)
+    return read_parquet_stream(spark, path, schema)
 
 
 def start_probe_scores(
@@ -32,7 +39,8 @@ def start_probe_scores(
 ) -> StreamingQuery:
     """Store the relevance and information of each probe with any value, once."""
     scores = measure_probes(probes, samples, ["relevance", "information"], ["probe_id"])
-    return append_rows(scores.dropDuplicates(["probe_id"]), folder, drain)
+    with session_setting(probes.sparkSession, *_STATE_ON_DISK):
+        return append_rows(scores.dropDuplicates(["probe_id"]), folder, drain)
 
 
 def probe_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,17 +71,16 @@ def start_probe_selection(
         selector = ProbeSelector(samples, rules, selection, values)
         decisions = selector.advance(batch, order)
         ledger.commit(
-            {
-                "selected": selected_features(spark, selector.selection),
-                "decisions": decision_trace(spark, decisions),
-            },
+            {"selected": selected_features(spark, selector.selection), "decisions": decisions},
             key=batch_id,
             selection=selector.selection.to_json(),
             values=[(probe, row.tolist()) for probe, row in selector.values.items()],
         )
 
     scored = with_relevance(probes.withColumn("instant", F.expr(_INSTANT)), samples, order)
-    return commit_batches(scored.dropDuplicates(["probe_id"]), folder, drain, handle)
+    contenders = scored.where("relevance > 0").dropDuplicates(["probe_id"])
+    with session_setting(probes.sparkSession, *_STATE_ON_DISK):
+        return commit_batches(contenders, folder, drain, handle)
 
 
 def probe_decisions(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,6 +24,7 @@ from boxsieve.plans.runs import Run, complete
 from boxsieve.plans.selector import saved_features, select_features
 from boxsieve.plans.sites import select_per_site
 from boxsieve.queries import tables as standard
+from boxsieve.sources.assay import read_samples
 from boxsieve.sources.long import CELL_SCHEMA, LongDataset
 from boxsieve.storage import Ledger
 from tests import worked_example
@@ -145,8 +146,23 @@ def test_a_stopped_job_resumes_after_its_last_saved_decision(spark, tmp_path, mo
         select_features(data, str(tmp_path), seed=1)
 
 
+def test_changed_input_is_decided_anew(spark, tmp_path):
+    path, output = str(tmp_path / "table"), str(tmp_path / "output")
+
+    def select(columns, rows=None):
+        if rows:
+            local_frame(spark, rows, "label int, a int, b int").write.parquet(path, "append")
+        outcome = select_from_matrix(spark.read.parquet(path), "label", columns, output)
+        return outcome.selection.members, outcome.report["n_passes"] > 0
+
+    assert select("ab", [(0, 0, 5), (1, 1, 5)]) == ({1}, True)
+    assert select("ab") == ({1}, False)
+    assert select("ba") == ({2}, True)
+    assert select("ba", [(0, 1, 5), (1, 0, 6)]) == ({1}, True)
+
+
 def test_a_long_table_with_many_features_is_screened_first(spark):
-    random, features = np.random.default_rng(5), range(LongDataset.features_per_load + 50)
+    random, features = np.random.default_rng(5), range(LongDataset.max_load + 50)
     columns = {f: random.integers(0, 9, 12).tolist() for f in features}
     cells = [
         (key, feature, float(value), label, None)
@@ -208,6 +224,19 @@ def test_page_size_does_not_change_the_selected_probes(spark, tables, monkeypatc
     assert_same(decisions, [row for row in tables.assay.select()[2] if row[3] != "irrelevant"])
 
 
+def test_contenders_that_change_nothing_are_decided_in_the_tasks(spark):
+    samples = read_samples(worked_example.objects(spark).toDF("sample_no", "diagnosis"))
+    cases = {0: 2, 1: 4, 15_000: 9}
+    readings = " ".join(f"WHEN {n} THEN array{tuple(COLUMNS[f])}" for n, f in cases.items())
+    readings = f"CASE id {readings} ELSE array{tuple(COLUMNS[5])} END AS readings"
+    probes = spark.range(20_000).selectExpr("id AS probe_id", readings)
+    scored = with_relevance(probes, samples, ["probe_id"])
+    selector = ProbeSelector(samples)
+    trace = selector.advance(scored, ["probe_id"], page_size=10)
+    assert_same(trace.groupBy("action").count(), [("add", 3), ("discard", 14_998)])
+    assert selector.selection.members == cases.keys() and selector.n_fetched == 20
+
+
 def test_offline_searches_work_a_few_features_at_a_time(spark):
     whole, sliced = worked_example.as_wide(spark), worked_example.as_wide(spark)
     sliced.features_per_load = 8

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
 from datetime import datetime
 from functools import partial
 from pathlib import Path
 
 from boxsieve.frames import local_frame
 from boxsieve.plans.classify import train_classifier
+from boxsieve.plans.store import FeatureStore
 from boxsieve.sources.assay import PROBE_SCHEMA, read_samples
 from boxsieve.sources.folders import read_class_labels
 from boxsieve.sources.long import CELL_SCHEMA, labelled_objects
 from boxsieve.sources.wide import from_columns
 from boxsieve.storage import Ledger
-from boxsieve.streaming import cells, folders, probes, scoring
+from boxsieve.streaming import cells, files, folders, probes, scoring
 from tests import worked_example
 from tests.expected import assert_same
 from tests.model import Model
@@ -22,18 +25,25 @@ from tests.worked_example import COLUMNS, MODEL, TRACE, cell_rows
 
 
 class Feed:
-    """Lands batches in an inbox and runs a job until it has handled them, then stops it."""
+    """Lands batches in an inbox and runs a job until it has handled them, then stops it.
+
+    Every batch after the first is dated a month back, as the files of a backfill would be.
+    """
 
     def __init__(self, spark, folder: Path, schema: str):
         self.spark, self.schema = spark, schema
         self.inbox, self.output = str(folder / "inbox"), str(folder / "output")
-        self.start = None
+        self.start, self._seen = None, set()
 
     def land(self, rows) -> Ledger:
         local_frame(self.spark, rows, self.schema).coalesce(2).write.parquet(self.inbox, "append")
         return self.drain()
 
     def drain(self) -> Ledger:
+        landed = set(Path(self.inbox).rglob("*")) - self._seen
+        for file in landed if self._seen else []:
+            os.utime(file, (time.time(), time.time() - 30 * 24 * 3600))
+        self._seen |= landed
         self.start().awaitTermination()
         return Ledger(self.spark, self.output)
 
@@ -74,6 +84,9 @@ def test_selection_follows_split_repeated_and_disordered_rows(spark, tmp_path):
     feed.land(cell_rows(range(1, 8)) + rest[:30])
     assert_same(feed.land(rest[20:]).table("trace"), TRACE)
     assert len(feed.replay().history()) == 2
+    stored = set(tmp_path.glob("output/*/feature=*"))
+    assert "trace" not in feed.land(cell_rows()).last()["tables"]
+    assert set(tmp_path.glob("output/*/feature=*")) == stored
 
     contradiction = (3, 2, 100.0, 0, datetime(2020, 1, 1))
     sent = [row[:4] for row in [*cell_rows(), contradiction]]
@@ -144,10 +157,15 @@ def test_selection_follows_text_files_that_land_out_of_order(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
     for features in range(6, 13), range(1, 6):
         worked_example.write_folders(inbox, features)
+        # A corrupted line, made up for the test.
+        (inbox / "6" / "damaged").write_text("1,?,0\n")
         objects = labelled_objects(read_class_labels(spark, str(inbox)))
         rows = folders.read_folder_stream(spark, str(inbox))
         cells.start_selection(rows, objects, output, drain=True).awaitTermination()
     assert_same(Ledger(spark, output).table("trace"), TRACE)
+    quarantine = FeatureStore(spark, output).quarantine()
+    expected = [("damaged", "1,?,0", "bad_value")]
+    assert_same(quarantine.select("file_name", "line", "cause"), expected)
 
 
 def test_new_objects_get_the_nearest_fitting_class(spark, tmp_path):
@@ -157,7 +175,7 @@ def test_new_objects_get_the_nearest_fitting_class(spark, tmp_path):
     feed = Feed(spark, tmp_path, "key bigint, label string, x double")
 
     def start():
-        stream = spark.readStream.schema(feed.schema).parquet(feed.inbox)
+        stream = files.read_parquet_stream(spark, feed.inbox, feed.schema)
         arrivals = from_columns(stream, "key", "label", ["x"])
         return scoring.start_class_assignment(arrivals, model, feed.output, drain=True)
 
