@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from boxsieve.operators import interactions
+from boxsieve.operators.drift import site_drift
 from boxsieve.operators.neighbors import nearest_neighbors
 from boxsieve.operators.table import DecisionTable
 from boxsieve.plans import classify, offline, studies
@@ -62,6 +63,12 @@ def classifier_on_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.withColumnRenamed("object_id", "row_id")
 
 
+def site_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the sites whose rows leave the other sites' class ranges on the selected columns."""
+    data = tables.matrix_data(spark, data_dir, "site_id")
+    return site_drift(data, "site_id", select_features(data).selection.members)
+
+
 def neighbor_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each row's nearest neighbor on the selected columns, to see if it shares the label."""
     data = tables.matrix_data(spark, data_dir)

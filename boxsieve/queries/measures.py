@@ -134,6 +134,11 @@ def top_probes(spark: SparkSession, data_dir: str) -> DataFrame:
     return probes.top_probes(*tables.assay(spark, data_dir), k=100)
 
 
+def probe_permutation_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test each probe's relevance against what it would be with shuffled diagnoses."""
+    return probes.permutation_test(*tables.assay(spark, data_dir))
+
+
 def equivalent_probes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the assay's probes that leave every sample the same possible classes."""
     return probes.equivalent_probes(*tables.assay(spark, data_dir))

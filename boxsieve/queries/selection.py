@@ -30,6 +30,12 @@ def selected_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return selector.saved_features(spark, output)
 
 
+def selection_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what a selection from the long data set read, left out and decided."""
+    data, output = tables.long_data(spark, data_dir), shared_folder(spark, "selection")
+    return jobs.select_with_report(data, output).drop("elapsed_seconds")
+
+
 def _select_from_cells(spark: SparkSession, data_dir: str) -> selector.Outcome:
     data = tables.long_data(spark, data_dir)
     return selector.select_features(data, shared_folder(spark, "selection"))
@@ -73,6 +79,11 @@ def select_from_probes(spark: SparkSession, data_dir: str) -> DataFrame:
     return assay.select_from_probes(probes, samples, shared_folder(spark, "selection"))
 
 
+def probe_decision_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say why each of the assay's probes was kept, dropped or swapped for earlier ones."""
+    return assay.audit_probes(*tables.assay(spark, data_dir), shared_folder(spark, "probe-audit"))
+
+
 def select_generated_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the differences of the matrix's columns arrive after the columns themselves."""
     data = with_differences(tables.matrix_data(spark, data_dir))

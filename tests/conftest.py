@@ -11,6 +11,15 @@ from boxsieve.session import build_session
 from tests import odd_tables
 from tests.expected import Tables
 
+# Thousands of tiny jobs are done before the JVM's optimising compiler could pay off.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
+
+def data_folder() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,6 +29,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.driver.memory": "4g",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -29,13 +40,20 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def given() -> Tables:
     """The smallest of the provided sets of tables."""
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return Tables(data_folder() / "sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger() -> Tables:
     """Provided tables with enough rows for statistical claims."""
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return Tables(data_folder() / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def given_dirty() -> list[Tables]:
+    """The provided tables with nulls and repeats, if a folder ``odd`` lies beside the others."""
+    folder = (data_folder() / "sf0.001").resolve().with_name("odd")
+    return [Tables(folder)] if folder.is_dir() else []
 
 
 @pytest.fixture(scope="session")

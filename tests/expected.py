@@ -133,6 +133,68 @@ class BruteForce:
     def decision_trace(self):
         return self.tables.long.select()[2]
 
+    def selection_report(self):
+        model = self.tables.long
+        _, dependency, trace = model.select()
+        values = {
+            (key, feature, value, label)
+            for feature, column in model.columns.items()
+            for key, value, label in zip(model.ids, column.tolist(), model.labels)
+            if not math.isnan(value)
+        }
+        rows = self.tables.sql("SELECT object_id, feature_id, value, label FROM feature_cells")
+        n_used = sum(row in values for row in rows)
+        counts = len(rows), len(values), n_used - len(values), len(rows) - n_used, len(trace)
+        n_irrelevant = sum(row[3] == "irrelevant" for row in trace)
+        yield model.n, *counts, n_irrelevant, len(self.select_features()), dependency
+
+    def probe_decision_trace(self):
+        model = self.tables.assay
+        decided, dependency, size = {row[0]: row for row in model.select()[2]}, 0.0, 0
+        for probe in sorted(model.columns):
+            threshold = dependency / max(size, 1)
+            valueless = probe, 0.0, threshold, "irrelevant", False, "", dependency, size
+            row = decided.get(probe, valueless)
+            *_, dependency, size = row
+            yield row
+
+    def probe_permutation_test(self):
+        model = self.tables.assay
+        listed = self.tables.sql("SELECT sample_no FROM assay_samples WHERE diagnosis IS NOT NULL")
+        truth = {number: own for (number,), own in zip(listed, model.own)}
+        values = np.array([model.columns[probe] for probe in model.features])
+
+        def n_positive(classes):
+            own, n_fit = np.array([classes[number] for number in truth]), 0
+            for rank in range(len(model.classes)):
+                mine = values[:, own == rank]
+                lo, hi = (end.reduce(mine, axis=1)[:, None] for end in (np.fmin, np.fmax))
+                n_fit += (lo <= values) & (values <= hi) | np.isnan(values)
+            return (n_fit == 1).sum(axis=1)
+
+        if model.features:
+            in_order = [truth[number] for number in sorted(truth)]
+            orders = (sorted(truth, key=lambda no: md5(f"42:{r}:{no}")) for r in range(1, 101))
+            lucky = np.array([n_positive(dict(zip(order, in_order))) for order in orders])
+            true = n_positive(truth)
+            for probe, count, own in zip(model.features, true.tolist(), lucky.T):
+                rate = (lucky >= count).sum() / (100 * (true >= count).sum())
+                yield probe, count, float(1 + (own >= count).sum()) / 101, min(1.0, float(rate))
+
+    def site_drift_check(self):
+        matrix = self.tables.matrix
+        selected = matrix.select()[0]
+        for site in set(matrix.sites) - {None}:
+            here = np.array([other == site for other in matrix.sites])
+            tested, rest = matrix.part(here), matrix.part(~here)
+            fits = np.ones((tested.n, len(rest.classes)), bool)
+            for feature in selected:
+                fits &= rest.fits_of(feature, tested.columns[feature])
+            fitting = ({c for c, fit in zip(rest.classes, row) if fit} for row in fits)
+            n = Counter((own in fit, bool(fit - {own})) for own, fit in zip(tested.labels, fitting))
+            counts = n[True, False], n[True, True], n[False, True], n[False, False]
+            yield site, tested.n, *counts, sum(counts[2:]) / tested.n
+
     def select_from_matrix(self):
         return self.tables.matrix.selected_rows()
 

@@ -11,6 +11,7 @@ from boxsieve.frames import concurrently
 from boxsieve.queries import evaluation, inputs, measures, selection, swaps
 from boxsieve.queries.sql import statement
 from tests.expected import BruteForce, assert_same
+from tests.shapes import rows_in_shape
 
 QUERIES = {
     name: query
@@ -26,12 +27,19 @@ EXACT = [name for name in QUERIES if name not in OPEN and not name.startswith("a
 def check(spark, name, tables):
     brute_force = getattr(BruteForce(tables), name, None)
     expected = brute_force() if brute_force else tables.sql(statement(name))
-    assert_same(QUERIES[name](spark, tables.folder), expected)
+    assert_same(rows_in_shape(name, QUERIES[name](spark, tables.folder)), expected)
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_query_result(spark, name, given, odd, empty):
-    concurrently(spark, *(partial(check, spark, name, tables) for tables in (given, odd, empty)))
+def test_query_result(spark, name, given, given_dirty, odd, empty):
+    every_kind = given, *given_dirty, odd, empty
+    concurrently(spark, *(partial(check, spark, name, tables) for tables in every_kind))
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - EXACT))
+def test_shape_of_an_open_result(spark, name, given, given_dirty):
+    for tables in given_dirty or [given]:
+        assert rows_in_shape(name, QUERIES[name](spark, tables.folder))
 
 
 @pytest.mark.parametrize(
