@@ -9,8 +9,8 @@ the benchmark. Template matches count only if their slots are *consistent*: with
 value of the item must stand for one value of the document, and the other way round. That holds for
 a question with new parameters, and not for text that merely has a similar shape.
 
-Everything here is built-in DataFrame functions. With a benchmark small enough to broadcast, the
-documents are scanned once and only the matches are shuffled.
+Everything here is built-in DataFrame functions. The documents are scanned once, and only the
+windows that pass a Bloom filter of fixed size go on to the join, however large the benchmark is.
 """
 
 from __future__ import annotations
@@ -50,6 +50,8 @@ SENTENCE_OPENERS = """a after an and as at before but by calculate each every fi
     how i if in is it of on since so suppose that the then there these they this to we what when
     where which while who why with you""".split()
 
+FILTER_CELLS = 1 << 21
+
 _CHECKED_SLOTS = ["<number>", "<unit>", "<name>"]
 
 
@@ -85,8 +87,9 @@ def find_contamination(
         widths = index.agg(F.collect_set(F.size("item_words"))).first()[0] or [matching.window]
         texts = _canonical(ids_and_texts(documents), "doc_id")
         windows = union_all(_windows(texts, "doc_id", width) for width in widths)
-        hits = look_up(windows.drop("n_tokens"), index, ["key"], ["doc_id", "place"])
-        hits = scratch.write(hits.where("words = item_words OR shape = item_shape").drop("key"))
+        likely = scratch.write(_likely_among(windows.drop("n_tokens"), index))
+        hits = look_up(likely, index, ["key"], ["doc_id", "place"])
+        hits = hits.where("words = item_words OR shape = item_shape")
         return materialize(_verdicts(_with_slot_consistency(hits), matching))
 
 
@@ -154,6 +157,18 @@ def _index(benchmark: DataFrame, matching: Matching) -> DataFrame:
     )
 
 
+def _likely_among(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """Keep the windows whose ``key`` may be in the index: all that are, and very few others.
+
+    A key sets four bits in one of ``FILTER_CELLS`` integers, so the broadcast has no more rows.
+    """
+    cell = f"key & {FILTER_CELLS - 1} AS cell"
+    bits = " | ".join(f"shiftleft(1L, int(key >> {place} & 63))" for place in (32, 38, 44, 50))
+    cells = index.groupBy(F.expr(cell)).agg(F.expr(f"bit_or({bits}) AS bits"))
+    probed = windows.selectExpr("*", cell).join(F.broadcast(cells), "cell")
+    return probed.where(f"(({bits}) & ~bits) = 0").select(windows.columns)
+
+
 def _with_slot_consistency(hits: DataFrame) -> DataFrame:
     """Gather matched windows into passages, each with the item's places that it matches.
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import corpus_pipeline
 from boxsieve.llm import queries
-from tests.llm.corpus import ODD_TEXTS, prose
+from boxsieve.storage import materialize
+from tests.llm.corpus import ODD_TEXTS, bag, documents, prose
 
 CLEAN = {id_: prose(id_, 120, 300) for id_ in range(100, 130)}
 QUESTION = prose(1, 20, 300)
@@ -41,3 +45,13 @@ def test_every_stage_takes_effect(spark, tmp_path, texts, kept):
     for row in rows:
         assert row.round_trips and row.n_tokens == len(row.token_ids) > 0
         assert row.n_chars == len(row.text)
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_stage_on_odd_rows(spark, given, name):
+    good = [(None, prose(1, 60)), *[(-1, prose(2, 20_000))] * 2]
+    rows = [*enumerate(ODD_TEXTS[:4], 1000), *good]
+    frame = documents(spark, rows).withColumn("n_chars", F.lit(None).cast("long"))
+    result = materialize(dict(corpus_pipeline.STAGES)[name](spark, frame, given.folder))
+    assert name == "tokens" or result.dtypes == frame.dtypes
+    assert bag(result, "doc_id", "text") == Counter(good if name == "quality" else rows)
