@@ -1,7 +1,8 @@
 """From raw documents to token ids for training, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of standard tables, and
-works on all that the stage before it kept. All but the last return the columns of their input.
+works on all that the stage before it kept. All but the last return the columns of their input,
+extra ones included, and an empty table stays empty. Texts of any length are read whole.
 """
 
 from __future__ import annotations
@@ -14,27 +15,42 @@ from boxsieve.storage import Scratch, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive or too unlike those labelled as good."""
+    """Drop documents that are too short, too repetitive or too unlike those labelled as good.
+
+    Null and empty texts are too short. Repeated rows and rows without an id are judged like others.
+    """
     return quality.keep_good(docs, quality.fit_log_ratios(docs, queries.trusted_ids(spark, sf_dir)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact or near copies."""
+    """Keep the document with the smallest id of each group of exact or near copies.
+
+    Texts without words and rows without an id stay, and rows that share an id stay or go together.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
+    """Drop documents that contain a benchmark item.
+
+    Null and empty texts and rows without an id stay, and rows that share an id stay or go together.
+    """
     return decontamination.decontaminate(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers, and bring ``n_chars`` up to date."""
+    """Replace personal data by markers, and bring ``n_chars`` up to date.
+
+    Every row stays, and a null text stays null.
+    """
     return pii.redact(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids``, their number, and whether they decode to the text again."""
+    """Add ``token_ids``, their number, and whether they decode to the text again.
+
+    Every row stays, and a null or empty text has no tokens.
+    """
     vocabulary = bpe.Vocabulary.load(queries.tokenizer_file(queries.BYTE_RANKS))
     decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
     checks = {
