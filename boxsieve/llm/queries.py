@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import zlib
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +16,6 @@ from pyspark.sql import functions as F
 from boxsieve.llm import backoff, bpe, jaccard, pii, quality, repeats, url_rules, warc
 from boxsieve.llm.decontamination import find_contamination
 from boxsieve.llm.token_store import write_token_store
-from boxsieve.llm.words import binaries, offsets_of
 from boxsieve.skew import look_up
 from boxsieve.storage import Scratch, materialize, shared_folder, spread_out
 
@@ -92,8 +94,12 @@ def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         END_OF_DOCUMENT,
         by_word=True,
     )
-    checksum = F.crc32(_little_endian("token_ids")).alias("ids_crc32")
-    return store.documents().select("doc_id", "start", "n_tokens", checksum)
+
+    @F.arrow_udf("long")
+    def crc32(ids: pa.Array) -> pa.Array:
+        return pa.array(map(zlib.crc32, _little_endian(ids)), pa.int64())
+
+    return store.documents().withColumn("ids_crc32", crc32("token_ids")).drop("token_ids")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,20 +156,19 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report digests of the ids and of the decoded bytes."""
     vocabulary = bpe.Vocabulary.load(tokenizer_file(BYTE_RANKS))
     encoded = bpe.encode(read_documents(spark, data_dir), vocabulary)
+
+    @F.arrow_udf("string")
+    def sha256(ids: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(row).hexdigest() for row in _little_endian(ids)])
+
     return bpe.decode(encoded, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(_little_endian("token_ids"), 256).alias("ids_sha256"),
+        sha256("token_ids").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
-def _little_endian(column: str) -> Column:
-    """An array of ids as the bytes of unsigned 32-bit integers."""
-
-    @F.arrow_udf("binary")
-    def as_bytes(ids: pa.Array) -> pa.Array:
-        numbers = np.asarray(ids.flatten(), "<u4")
-        return binaries(numbers, numbers.itemsize * offsets_of(ids.value_lengths().to_numpy()))
-
-    return as_bytes(column)
+def _little_endian(ids: pa.Array) -> Iterator[np.ndarray]:
+    """Yield each list of ids as unsigned 32-bit integers, for a checksum."""
+    return (np.asarray(row.values, "<u4") for row in ids)

@@ -15,6 +15,8 @@ documents or a stretch of the stream skips the other pages, and metadata reads t
 
 from __future__ import annotations
 
+import os
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -30,16 +32,18 @@ from tokenizers import Tokenizer
 
 from boxsieve.frames import broadcast_if_small
 from boxsieve.llm.documents import ids_and_texts
-from boxsieve.llm.words import offsets_of, sliced, split_words
+from boxsieve.llm.words import binaries, bytes_of, offsets_of, sliced, split_words
 
-#: A Python worker remembers the ids of this many words, in this many bytes at most.
-MEMO_WORDS = 1 << 21
-MEMO_BYTES = 96 << 20
+#: A Python worker remembers the ids of words in up to this many bytes.
+MEMO_BYTES = 48 << 20
 
 _DOCUMENTS = "shard long, doc_id long, shard_start long, shard_end long, token_ids array<int>"
 _SHARDS = "shard long, base long, n_tokens long"
 _IDS = pa.list_(pa.int32())
-_TEXTS_PER_CALL = 1024
+_TEXTS_PER_CALL = 256
+_IS_STOP, _IS_LETTER = (
+    np.isin(range(256), list(kind.encode())) for kind in (".,;:!?", string.ascii_letters)
+)
 
 
 @dataclass(frozen=True)
@@ -64,6 +68,7 @@ class Layout:
             "parquet.writer.version": "PARQUET_2_0",
             "parquet.enable.dictionary": False,
             "parquet.enable.dictionary#token_ids.list.element": by_dictionary,
+            "parquet.column.statistics.enabled#token_ids.list.element": False,
             "parquet.block.size": self.row_group_bytes,
             "parquet.page.size": self.page_bytes,
             "parquet.page.row.count.limit": self.page_rows,
@@ -129,7 +134,7 @@ def write_token_store(
 
     ``tokenizer_file`` is a file of the tokenizers library, on the machine that submits the job.
     ``by_word`` encodes each distinct word once instead of every text, which is many times faster.
-    It is for tokenizers that drop white space, and others are refused.
+    It is for tokenizers that drop white space and split off punctuation; others are refused.
 
     A null or empty text is the end id alone. Every row is stored: those without an id come first,
     and those that share an id follow each other in the order of their texts.
@@ -138,12 +143,13 @@ def write_token_store(
     tokenizer = Tokenizer.from_file(str(tokenizer_file))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if by_word and not _drops_white_space(tokenizer):
-        raise ValueError(f"{tokenizer_file} encodes white space, so it cannot work word by word")
+    if by_word and not _works_by_word(tokenizer):
+        raise ValueError(f"{tokenizer_file} does not split at white space and punctuation")
     # A worker unpacks a broadcast once, so the words it learns serve its later tasks too.
     shipped = spark.sparkContext.broadcast((tokenizer, {}))
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         (encoder, memo), n_written = shipped.value, 0
         for rows in sliced(batches):
             texts = rows["text"]
@@ -174,15 +180,21 @@ def write_token_store(
     return TokenStore(spark, path)
 
 
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    probe = pa.array([" It's 12 o'clock,\tisn't  it?\r\n\nYes\f- it\vis. "])
+def _works_by_word(tokenizer: Tokenizer) -> bool:
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    probe = pa.array([" It's 1.5 o'clock,\tisn't  it?!\r\n\nYes:\f- it\vis; so. ", *added])
     return _encode(tokenizer, probe) == _encode_by_word(tokenizer, probe, {})
 
 
+def _in_calls(texts: pa.Array) -> Iterator[list[str]]:
+    texts = texts.cast(pa.string())
+    for start in range(0, len(texts), _TEXTS_PER_CALL):
+        yield texts.slice(start, _TEXTS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
+
+
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     parts = [pa.array([], _IDS)]
-    for start in range(0, len(texts), _TEXTS_PER_CALL):
-        some = texts.slice(start, _TEXTS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
+    for some in _in_calls(texts):
         encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
         parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
     return pa.concat_arrays(parts)
@@ -190,19 +202,58 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
 
 def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, memo: dict) -> pa.ListArray:
     """Encode the words that ``memo`` lacks, and assemble the texts from the ids of their words."""
-    words = split_words(texts)
-    known = memo.get("known") or pa.record_batch(
-        {"word": words.vocabulary[:0], "ids": pa.array([], _IDS)}
-    )
-    codes = pc.index_in(known["word"], value_set=words.vocabulary)
-    rows = np.full(len(words.vocabulary), -1)
-    rows[codes.drop_null().to_numpy()] = np.flatnonzero(codes.is_valid())
-    new = words.vocabulary.filter(rows < 0)
-    rows[rows < 0] = len(known) + np.arange(len(new))
-    learnt = pa.record_batch({"word": new, "ids": _encode(tokenizer, new.cast(pa.string()))})
-    known = pa.concat_batches([known, learnt])
-    if len(known) <= MEMO_WORDS and known.nbytes <= MEMO_BYTES:
-        memo["known"] = known
-    per_word = known["ids"].take(rows).take(words.codes)
+    words = split_words(_detach_stops(texts))
+    if not memo:
+        memo["known"] = pa.schema({"word": pa.binary(), "ids": _IDS}).empty_table()
+        memo["ends_word"] = _word_end_flags(tokenizer)
+    codes = pc.index_in(memo["known"]["word"], value_set=words.vocabulary)
+    known = pa.table({"code": codes, "ids": memo["known"]["ids"]}).filter(codes.is_valid())
+    is_new = np.ones(len(words.vocabulary), bool)
+    is_new[known["code"].to_numpy()] = False
+    new_codes, ids = _learn_words(tokenizer, words.vocabulary, is_new, memo["ends_word"])
+    learnt = pa.table({"word": words.vocabulary.take(new_codes), "ids": ids})
+    if memo["known"].nbytes + learnt.nbytes <= MEMO_BYTES:
+        memo["known"] = pa.concat_tables([memo["known"], learnt])
+
+    rows = np.empty(len(is_new), np.int32)
+    rows[np.append(known["code"].to_numpy(), new_codes)] = np.arange(len(rows))
+    per_word = pa.concat_arrays([*known["ids"].chunks, ids]).take(rows[words.codes])
     offsets = per_word.offsets.take(offsets_of(words.lengths))
     return pa.ListArray.from_arrays(offsets, per_word.values)
+
+
+def _detach_stops(texts: pa.Array) -> pa.Array:
+    """Put a space between a letter and a stop, so that "word," is not learnt beside "word"."""
+    data, offsets = bytes_of(texts)
+    stops = np.flatnonzero(np.frombuffer(data.tobytes().translate(_IS_STOP), bool))
+    cuts = stops[_IS_LETTER[data[stops - 1]]]
+    return binaries(np.insert(data, cuts, ord(" ")), offsets + np.searchsorted(cuts, offsets))
+
+
+def _word_end_flags(tokenizer: Tokenizer) -> np.ndarray:
+    """Flag the ids that end a word; none if the tokenizer does not mark them."""
+    ids, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
+    flags = np.zeros(max(ids.values()) + 1, bool)
+    flags[[id_ for token, id_ in ids.items() if suffix and token.endswith(suffix)]] = True
+    return flags
+
+
+def _learn_words(
+    tokenizer: Tokenizer, words: pa.Array, wanted: np.ndarray, ends_word: np.ndarray
+) -> tuple[np.ndarray, pa.ListArray]:
+    """Return the places of the ``wanted`` words, in some order, and their ids.
+
+    A call per word costs more than encoding it. So words of letters are encoded many to a text,
+    whose ids are cut at the word ends, provided that these come out as one per word.
+    """
+    is_plain = np.asarray(pc.utf8_is_alpha(words.view(pa.string()))) & ends_word.any()
+    plain, others = np.flatnonzero(wanted & is_plain), np.flatnonzero(wanted & ~is_plain)
+    parts = [_encode(tokenizer, words.take(others))]
+    for some in _in_calls(words.take(plain)):
+        ids = _encode(tokenizer, pa.array([" ".join(some)])).values
+        ends = np.flatnonzero(ends_word[ids.to_numpy()]) + 1
+        if len(ends) == len(some):
+            parts.append(pa.ListArray.from_arrays(np.append(0, ends), ids))
+        else:
+            parts.append(_encode(tokenizer, pa.array(some)))
+    return np.append(others, plain), pa.concat_arrays(parts)

@@ -6,16 +6,18 @@ import struct
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from boxsieve.llm import queries
+from boxsieve.llm import queries, token_store
 from boxsieve.llm.token_store import Layout, write_token_store
 from tests.llm.corpus import ODD_TEXTS, bag, documents, plan_of, prose, table_rows
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
-TEXTS = [*ODD_TEXTS, "ΟΔΟΣ a<|endoftext|>b ́it's", prose(0, 30_000)]
+TEXTS = [*ODD_TEXTS, prose(0, 30_000)]
+TEXTS += ["ΟΔΟΣ a<|endoftext|>b ́it's", "a.b c.) d…. é, e!'s 1.2", ".x"]
 TEXTS += [prose(seed, 100) for seed in range(1, 300)]
 ROWS = [(None, "no id"), (-1, "again"), (-1, "again"), (-1, "later"), *enumerate(TEXTS)]
 
@@ -73,6 +75,16 @@ def test_odd_rows_in_several_shards(spark, tmp_path, file, by_word, encoding, en
     assert any(encoded_as in group.column(4).encodings for group in groups)
 
 
+@pytest.mark.parametrize("memo_bytes", [token_store.MEMO_BYTES, 2000])
+def test_remembered_words_give_the_same_ids(monkeypatch, memo_bytes):
+    monkeypatch.setattr(token_store, "MEMO_BYTES", memo_bytes)
+    tokenizer, memo = Tokenizer.from_file(str(queries.tokenizer_file(queries.WORD_TOKENIZER))), {}
+    for text in filter(None, TEXTS[:40] * 2):
+        (ids,) = token_store._encode_by_word(tokenizer, pa.array([text]), memo).to_pylist()
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+    assert 0 < memo["known"].nbytes <= memo_bytes
+
+
 def test_word_by_word_is_refused_where_it_would_be_wrong(spark, tmp_path):
     with pytest.raises(ValueError, match="white space"):
         file = queries.tokenizer_file(BYTE_TOKENIZER)
