@@ -12,8 +12,9 @@ another document has the same words in a row.
    the left. That tells how far any match extends either way, and so which windows are repeated.
 4. Repeated windows that overlap are merged into passages.
 
-A head with very many suffixes is sorted in several parts. What a part cannot settle on its own is
-settled by the fingerprints of the windows, so the result is the same.
+A head with very many suffixes is sorted in several parts. Each settles the windows that follow a
+smaller id within it, and only its first holder of a window meets those of the other parts, under
+the window's fingerprint. So the result is the same, and no task sees a whole hot group.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ _HEADS = "doc_id long, head long"
 _SUFFIXES = """head long, n_parts long, doc_id long, start_word long, start long, n_left long,
     context binary"""
 _MATCHES = """doc_id long, start_word long, end_word long, start long, end long,
-    first_doc_id long, last_doc_id long, fingerprint long"""
+    other_doc_id long, fingerprint long"""
 
 
 @dataclass(frozen=True)
@@ -75,7 +76,7 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
     Each row is a longest stretch of repeated windows that overlap or touch, and are of one kind:
     ``is_copy`` if a smaller id has them too, else the first occurrence. The columns are ``doc_id``,
     ``is_copy``, ``start_word``, ``n_words``, ``start`` and ``end`` (code points, end exclusive)
-    and ``first_doc_id``, the smallest id with any of these windows.
+    and ``other_doc_id``, which has some of these windows too; for a copy, it is a smaller id.
 
     A document without such a passage has no row. Repeats within one id do not count, so a repeated
     row changes nothing. Rows without an id take no part.
@@ -122,22 +123,18 @@ def _shared_heads(heads: DataFrame) -> DataFrame:
 
 def _settle_across_parts(matches: DataFrame) -> DataFrame:
     """Compare the windows that parts left open, and keep all that two documents have."""
-    across = with_group_totals(
-        matches.where("fingerprint IS NOT NULL"),
-        ["fingerprint"],
-        ["doc_id"],
-        first=F.min("first_doc_id"),
-        last=F.max("last_doc_id"),
-    )
-    across = across.where("first != last").withColumn("first_doc_id", F.col("first"))
-    return matches.where("fingerprint IS NULL").union(across.select(*matches.columns))
+    equal = Window.partitionBy("fingerprint")
+    first, last = F.min("doc_id").over(equal), F.max("other_doc_id").over(equal)
+    other = F.when(first < F.col("doc_id"), first).otherwise(last)
+    across = matches.where("fingerprint IS NOT NULL").withColumn("other_doc_id", other)
+    return matches.where("fingerprint IS NULL").union(across.where("other_doc_id != doc_id"))
 
 
 def _merge_windows(matches: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("doc_id", "is_copy").orderBy("start_word", "end_word")
     reached = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     numbered = (
-        matches.withColumn("is_copy", F.col("first_doc_id") < F.col("doc_id"))
+        matches.withColumn("is_copy", F.col("other_doc_id") < F.col("doc_id"))
         .withColumn("follows_gap", F.col("start_word") > reached)
         .withColumn("passage", F.count_if("follows_gap").over(in_order))
     )
@@ -146,7 +143,7 @@ def _merge_windows(matches: DataFrame) -> DataFrame:
         (F.max("end_word") - F.min("start_word")).alias("n_words"),
         F.min("start").alias("start"),
         F.max("end").alias("end"),
-        F.min("first_doc_id").alias("first_doc_id"),
+        F.min("other_doc_id").alias("other_doc_id"),
     )
     return passages.drop("passage")
 
@@ -269,10 +266,12 @@ def _match_suffixes(suffixes: pa.RecordBatch, shape: _Shape) -> pa.RecordBatch:
         first[rows, column] = doc_id[rows[opens]][group]
         last[rows, column] = doc_id[rows[np.roll(opens, -1)]][group]
 
-    # Windows of a divided head stay open, one by one. Others are merged into runs at once.
-    is_open = exists & (suffixes["n_parts"].to_numpy() > 1)[:, None]
+    # The first holders in a divided head stay open, window by window. The rest merge into runs.
+    is_copy = first < doc_id[:, None]
+    other = np.where(is_copy, first, last)
+    is_open = exists & ~is_copy & (suffixes["n_parts"].to_numpy() > 1)[:, None]
     repeated = (first != last) & ~is_open
-    goes_on = np.pad(repeated[:, 1:] & repeated[:, :-1] & (np.diff(first) == 0), [(0, 0), (1, 1)])
+    goes_on = np.pad(repeated[:, 1:] & repeated[:, :-1] & (np.diff(other) == 0), [(0, 0), (1, 1)])
     begins, ends = (repeated | is_open) & ~goes_on[:, :-1], (repeated | is_open) & ~goes_on[:, 1:]
     row = np.nonzero(begins)[0]
     start_word, end_word = window_starts[begins], window_starts[ends] + shape.window
@@ -288,8 +287,7 @@ def _match_suffixes(suffixes: pa.RecordBatch, shape: _Shape) -> pa.RecordBatch:
             "end_word": end_word + word_shift,
             "start": start + shift,
             "end": end + shift,
-            "first_doc_id": first[begins],
-            "last_doc_id": last[begins],
+            "other_doc_id": other[begins],
             "fingerprint": _fingerprints(words, end_word, is_open[begins], shape),
         }
     )

@@ -26,15 +26,22 @@ def passages(rows, length):
             for start, ids in enumerate(map(holders.get, windows[id_])):
                 if len(ids) > 1 and (min(ids) < id_) == is_copy:
                     if not runs or start > runs[-1][1]:
-                        runs.append([start, 0, id_])
-                    runs[-1][1:] = start + length, min(runs[-1][2], *ids)
-            for start, end, first in runs:
-                yield id_, is_copy, start, end - start, places[start][0], places[end - 1][1], first
+                        runs.append([start, 0, set()])
+                    runs[-1][1:] = start + length, runs[-1][2] | ids
+            for start, end, ids in runs:
+                passage = id_, is_copy, start, end - start, places[start][0], places[end - 1][1]
+                yield passage, {other for other in ids - {id_} if (other < id_) == is_copy}
+
+
+def assert_passages(frame, rows, length):
+    found, expected = frame.collect(), dict(passages(rows, length))
+    assert found and sorted(row[:-1] for row in found) == sorted(expected)
+    assert all(row.other_doc_id in expected[row[:-1]] for row in found)
 
 
 def test_query_finds_every_repeat_of_fifty_words(spark, given):
-    expected = Counter(passages(table_rows(given, "documents", "doc_id", "text"), 50))
-    assert expected and bag(queries.repeated_passages(spark, given.folder)) == expected
+    rows = table_rows(given, "documents", "doc_id", "text")
+    assert_passages(queries.repeated_passages(spark, given.folder), rows, 50)
 
 
 @pytest.mark.parametrize("length, part_size", [(10, 2048), (12, 3), (1, 5)])
@@ -48,8 +55,7 @@ def test_tangled_matches_are_exact_also_for_divided_heads(spark, monkeypatch, le
         part = gap.join(passage[start : start + generator.randrange(8, 25)])
         texts.append(f"😀 {prose(seed, 7)} {part} {prose(seed + 50, 9)}")
     rows = [*enumerate(texts, -5), (None, texts[20]), (20, texts[25])]
-    found = repeats.repeated_passages(documents(spark, rows), length)
-    assert bag(found) == Counter(passages(rows, length))
+    assert_passages(repeats.repeated_passages(documents(spark, rows), length), rows, length)
 
 
 def test_removal_keeps_the_first_occurrence_only(spark):
