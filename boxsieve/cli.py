@@ -20,7 +20,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print a line of JSON that sums up its result."""
     options = _parser().parse_args(arguments)
     spark = build_session()
-    if spark.conf.get(CHECKPOINT_SETTING, None) is None:
+    if not (spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()):
         spark.sparkContext.setCheckpointDir(f"{options.output}/scratch")
     if options.command == "check":
         try:

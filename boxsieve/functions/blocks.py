@@ -90,20 +90,26 @@ def class_bits(n_classes: int) -> np.ndarray:
     return bits
 
 
-def fitting_classes(values: np.ndarray, ranges: Ranges, bits: np.ndarray) -> np.ndarray:
-    """Return each value's mask, as a (words, values) matrix. A missing value fits every class.
+def fitting_classes(values: np.ndarray, ranges: Ranges, everything: np.ndarray) -> np.ndarray:
+    """Return each value's mask, as a (words, values) matrix. A missing value fits ``everything``.
 
     Along the number line the mask changes only where a range starts or has just ended, so one
-    binary search per value finds it.
+    binary search per value finds its stretch. Masks are built only for stretches that have a value.
     """
-    present = ~np.isnan(ranges.lo)
+    present = np.flatnonzero(~np.isnan(ranges.lo))
     with np.errstate(over="ignore"):
         edges = np.concatenate([ranges.lo[present], np.nextafter(ranges.hi[present], np.inf)])
     order = np.argsort(edges)
-    steps = np.bitwise_xor.accumulate(np.tile(bits[:, present], 2)[:, order], axis=1)
-    everything = np.bitwise_or.reduce(bits, axis=1, keepdims=True)
-    masks = np.hstack([np.zeros_like(everything), steps, everything])
-    return masks.take(np.searchsorted(np.append(edges[order], np.nan), values, "right"), axis=1)
+    stretches = np.searchsorted(np.append(edges[order], np.nan), values, "right")
+    used = np.zeros(len(edges) + 2, bool)
+    used[stretches] = True
+    column = np.cumsum(used) - used
+    word, bit = np.divmod(np.append(present, present)[order].astype(np.uint64), WORD_BITS)
+    flips = np.zeros((len(everything), column[-1] + 1), np.uint64)
+    np.bitwise_xor.at(flips, (word, column[1:-1]), np.uint64(1) << bit)
+    masks = np.bitwise_xor.accumulate(flips, axis=1)
+    masks[:, -1:] = everything
+    return masks.take(column[stretches], axis=1)
 
 
 def squared_gaps(values: np.ndarray, ranges: Ranges) -> np.ndarray:
@@ -147,9 +153,9 @@ class Block:
         self._n_classes = n_classes
         self._values = values
         self._ranges = dict(ranges or {})
-        self._bits = class_bits(n_classes)
-        everything = np.bitwise_or.reduce(self._bits, axis=1, keepdims=True)
-        self._other_classes = everything ^ self._bits.take(own, axis=1)
+        bits = class_bits(n_classes)
+        self._all_classes = np.bitwise_or.reduce(bits, axis=1, keepdims=True)
+        self._other_classes = self._all_classes ^ bits.take(own, axis=1)
         self._masks: dict[int, np.ndarray] = {}
 
     def positives(self, *sets: Collection[int]) -> list[int]:
@@ -169,8 +175,8 @@ class Block:
         rivals = self._other_classes.copy()
         for feature in features:
             if feature not in self._masks:
-                ranges = self._ranges_of(feature)
-                self._masks[feature] = fitting_classes(self._values[feature], ranges, self._bits)
+                values, ranges = self._values[feature], self._ranges_of(feature)
+                self._masks[feature] = fitting_classes(values, ranges, self._all_classes)
             rivals &= self._masks[feature]
         return rivals
 

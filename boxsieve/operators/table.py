@@ -87,11 +87,12 @@ class DecisionTable:
         self._class_columns = {f"class_{number}": each for number, each in enumerate(classes)}
         self._answers: list[dict[Question, float]] = [{} for _ in classes]
         self._pilot_objects = pilot_objects
-        self._scratch = Scratch(data.spark)
+        self._scratch, self._lasting = Scratch(data.spark), Scratch(data.spark)
         self._cleanup = ExitStack()
 
     def __enter__(self) -> DecisionTable:
         self._cleanup.enter_context(self._scratch)
+        self._cleanup.enter_context(self._lasting)
         self._cleanup.enter_context(session_setting(self.data.spark, *_METHOD_SIZE_LIMIT))
         return self
 
@@ -166,6 +167,8 @@ class DecisionTable:
             return False
         self.features = frozenset(features)
         if self.data.wide_is_costly:
+            if self.rows is not None and len(self.data.feature_ids) > self.features_per_load:
+                self.data = self.data.cleaned(self._lasting)
             self._scratch.clear()
             self.rows = WideDataset.of_wide(self._scratch.write(self.data.wide(features)), features)
         elif self.rows is None:
@@ -182,7 +185,8 @@ class DecisionTable:
 
     def _load_with_pilots(self, features: Collection[int]) -> list[Pilot]:
         def draw() -> tuple[pa.Table, dict[int, np.ndarray]]:
-            fraction = min(MAX_PILOT_SHARE, self._pilot_objects / max(self.rows.objects.count(), 1))
+            n_objects = max(self.data.classes.n_objects, 1)
+            fraction = min(MAX_PILOT_SHARE, self._pilot_objects / n_objects)
             sample = self.rows.with_rows(self.rows.frame.sample(fraction=fraction, seed=0))
             frame, places = sample.packed(self.features, self._class_columns)
             rows = arrow_bounded(frame, "pilot objects", 2 * self._pilot_objects + 1000)

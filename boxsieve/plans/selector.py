@@ -18,7 +18,6 @@ from boxsieve.operators.table import DecisionTable
 from boxsieve.plans.rules import Decision, Rules, Selection
 from boxsieve.plans.runs import Run, complete, complete_in_pages
 from boxsieve.sources.dataset import Dataset
-from boxsieve.sources.long import CheckedDataset
 from boxsieve.storage import Ledger, Scratch, materialize
 
 log = logging.getLogger(__name__)
@@ -99,7 +98,7 @@ def select_features(
     with Scratch(data.spark) as scratch:
         cleaned, is_raw = data, data.wide_is_costly and relevance is None
         if is_raw and len(data.inspected().feature_ids) > data.features_per_load:
-            cleaned = CheckedDataset.stored(data, scratch)
+            cleaned = data.cleaned(scratch)
             relevance = feature_relevance(cleaned)
         screened = relevance is not None
         run = Run([] if screened else data.feature_ids, Rules(restarts, seed))

@@ -77,9 +77,11 @@ class FeatureLog:
 
         flags = f"{differs(self._how)} AS changed", f"{differs(watched)} AS matters"
         changes = self._combine(both, *flags).where("changed").join(objects, objects.columns)
-        return self._append(changes.drop("changed"))
+        changed = self._append(changes.drop("changed"))
+        self._compact()
+        return changed
 
-    def compact(self) -> None:
+    def _compact(self) -> None:
         """Where a feature has too many parts, merge its latest ones up to the first much larger."""
         merging = {}
         for feature, parts in self._parts.items():
@@ -160,9 +162,7 @@ class FeatureStore:
         )
 
         def merge_usable() -> list[int]:
-            changed = self._log.merge(usable, objects, watched=["lo", "hi"])
-            self._log.compact()
-            return changed
+            return self._log.merge(usable, objects, watched=["lo", "hi"])
 
         def keep_rejected() -> None:
             rejected = with_row_faults(rows, objects).where("cause IS NOT NULL")

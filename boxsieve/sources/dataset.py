@@ -17,7 +17,7 @@ from boxsieve.frames import (
 )
 from boxsieve.functions.masks import MaskLayout, array_of
 from boxsieve.functions.values import value_column
-from boxsieve.storage import fingerprint
+from boxsieve.storage import Scratch, fingerprint
 
 OBJECT_KEY = ["object_id", "label"]
 #: A load of features has statistics for at most this many pairs of class and feature.
@@ -96,6 +96,10 @@ class Dataset(ABC):
         concurrently(self.spark, lambda: self.classes, lambda: self.feature_ids)
         return self
 
+    def cleaned(self, scratch: Scratch) -> Dataset:
+        """Return the same data in a form that is cheap to read load by load."""
+        return self
+
     def fingerprint(self) -> str:
         """Return a digest that changes whenever the data may have."""
         return fingerprint(self.objects, self.cells())

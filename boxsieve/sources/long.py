@@ -58,6 +58,17 @@ class LongDataset(Dataset):
         """Whether some object was sent so often that its rows would overload one task."""
         return has_hot_key(self.rows.where("object_id IS NOT NULL"), "object_id")
 
+    def cleaned(self, scratch: Scratch) -> CheckedDataset:
+        """Clean all rows once, into files whose order lets a load skip the other features."""
+        cells = scratch.write(self.cells().sortWithinPartitions("feature_id"))
+
+        def read(features: Collection[int] | None) -> DataFrame:
+            if features is None:
+                return cells
+            return cells.where(is_among("feature_id", features)).repartition(*OBJECT_KEY)
+
+        return CheckedDataset(self.objects, self.feature_ids, read)
+
     def fingerprint(self) -> str:
         return fingerprint(self.objects, self.rows)
 
@@ -117,18 +128,6 @@ class CheckedDataset(Dataset):
         self._feature_ids = sorted(feature_ids)
         self._read = read
 
-    @classmethod
-    def stored(cls, data: Dataset, scratch: Scratch) -> CheckedDataset:
-        """Clean a data set once, into files whose order lets a read skip the other features."""
-        cells = scratch.write(data.cells().sortWithinPartitions("feature_id"))
-
-        def read(features: Collection[int] | None) -> DataFrame:
-            if features is None:
-                return cells
-            return cells.where(is_among("feature_id", features)).repartition(*OBJECT_KEY)
-
-        return cls(data.objects, data.feature_ids, read)
-
     @property
     def feature_ids(self) -> list[int]:
         return self._feature_ids

@@ -8,13 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from boxsieve import frames, skew
-from boxsieve.operators import dependency, distances, masks, statistics, validation
-from boxsieve.operators.table import DecisionTable
+from boxsieve.operators import dependency, distances, information, masks, statistics, validation
+from boxsieve.plans.jobs import select_from_matrix
 from boxsieve.queries import measures
 from boxsieve.queries import tables as standard
 from boxsieve.queries.sql import with_parts
 from boxsieve.sources.long import LongDataset
-from boxsieve.sources.wide import from_columns
 from tests import worked_example
 from tests.expected import assert_same, rows_of
 
@@ -96,11 +95,20 @@ def test_group_totals_equal_those_of_a_window(spark):
     assert_same(totals, rows_of(rows.selectExpr("key", "id", "sum(id) OVER (PARTITION BY key)")))
 
 
-def test_ten_thousand_classes_are_loaded_in_fewer_features(spark):
-    values = (f"double(id % 10000 * {int(f == 250)}) AS f{f}" for f in range(1, 257))
-    rows = spark.range(10_000, numPartitions=2).selectExpr("id", "id % 10000 AS label", *values)
-    with DecisionTable(from_columns(rows, "id", "label", rows.columns[2:])) as table:
-        assert len(next(table.features_with_values())) * 10_000 < frames.MAX_COLLECTED_ROWS
+def test_ten_thousand_classes_are_loaded_a_few_features_at_a_time(spark):
+    values = (f"double(id * {int(f == 250)}) AS f{f}" for f in range(1, 257))
+    rows = spark.range(10_000, numPartitions=4).selectExpr("id AS label", *values)
+    selection = select_from_matrix(rows, "label", rows.columns[1:]).selection
+    assert (selection.members, selection.dependency) == ({250}, 1.0)
+
+
+def test_long_rows_are_not_cleaned_again_for_every_load(spark, monkeypatch):
+    data, reads = worked_example.as_long(spark), []
+    data.features_per_load, read = 3, data._by_object
+    monkeypatch.setattr(data, "_by_object", lambda features: reads.append(1) or read(features))
+    ranking = information.feature_ranking(data).select("feature_id", "relevance")
+    assert_same(ranking, [row[:2] for row in worked_example.TRACE])
+    assert len(reads) == 2
 
 
 def test_a_hot_object_is_aggregated_before_it_is_shuffled(spark, plan_of):

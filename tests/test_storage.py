@@ -12,7 +12,7 @@ from boxsieve.frames import local_frame
 from boxsieve.plans.incremental import update_selection
 from boxsieve.plans.store import MAX_PARTS, FeatureStore, load_by_day
 from boxsieve.sources.long import CELL_SCHEMA
-from boxsieve.storage import Ledger, Scratch, shared_folder
+from boxsieve.storage import Ledger, Scratch, paged_frame, shared_folder
 from tests import worked_example
 from tests.expected import assert_same, rows_of
 
@@ -51,6 +51,13 @@ def test_scratch_tables_lie_in_the_shared_folder_and_are_removed(spark):
     assert not scratch.exists()
 
 
+def test_rows_of_any_number_become_a_frame_page_by_page(spark, monkeypatch):
+    monkeypatch.setattr("boxsieve.storage.PAGE_ROWS", 4)
+    frame = paged_frame(spark, zip(range(10)), "n long")
+    assert_same(frame, zip(range(10)))
+    assert frame.inputFiles()
+
+
 def test_store_inserts_repeats_and_withdraws(spark, tmp_path, monkeypatch):
     early, late = datetime(2024, 1, 1), datetime(2024, 1, 2)
 
