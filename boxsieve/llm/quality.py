@@ -88,7 +88,7 @@ def assess(documents: DataFrame, log_ratios: np.ndarray, min_score: float = MIN_
     * ``n_words``, split at ASCII white space, and ``word_chars``, the code points in them.
     * ``n_symbols``: characters of ``SYMBOLS``.
     * ``n_dup_lines``: lines that have a word and equal an earlier line.
-    * ``n_repeat_words``: words in a window of three that occurs more than once.
+    * ``n_repeat_words``: words in a window of three that occurs more than once, by 64-bit hash.
     * ``score``: 0 for a text without words.
     * ``base_failed``: there are under 50 words, or more than half of them are repeated.
     * ``kept``: the base rules hold and the score is ``min_score`` or more.
