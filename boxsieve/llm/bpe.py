@@ -14,6 +14,7 @@ Unicode tables of that library and of the ``regex`` module class them differentl
 from __future__ import annotations
 
 import base64
+import gc
 import math
 from array import array
 from collections.abc import Callable, Iterator, Sequence
@@ -29,14 +30,16 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxsieve.llm.words import binaries, bytes_of, offsets_of, whole_text
+from boxsieve.llm.words import binaries, bytes_of, offsets_of, runs, whole_text
 
 #: The usual split for byte-level vocabularies: contractions, letters, digits, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: A task remembers this many results of each kind, for keys up to this length.
+#: A worker remembers this many results of each kind, for keys up to this length.
 MEMO_ENTRIES = 1 << 19
 MEMO_KEY_LENGTH = 64
+#: About this many ids are worked on at a time.
+BATCH_IDS = 1 << 20
 
 _NO_TOKEN = -1
 
@@ -90,13 +93,18 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     by_id = {rank: token for token, rank in vocabulary.ranks.items()}
     tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
 
-    @F.arrow_udf("binary")
-    def concatenate(ids: pa.Array) -> pa.Array:
+    def spell(ids: pa.Array, lengths: np.ndarray) -> pa.Array:
         parts = tokens.take(ids.flatten())
         if parts.null_count:
             raise ValueError("a token id is null or not in the vocabulary")
         data, offsets = bytes_of(parts)
-        return binaries(data, offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
+        return binaries(data, offsets[offsets_of(lengths)])
+
+    @F.arrow_udf("binary")
+    def concatenate(ids: pa.Array) -> pa.Array:
+        lengths = ids.value_lengths().fill_null(0).to_numpy()
+        pieces = runs(np.cumsum(lengths) // BATCH_IDS)
+        return pa.concat_arrays([spell(ids[piece], lengths[piece]) for piece in pieces])
 
     return encoded.withColumn("decoded", concatenate("token_ids"))
 
@@ -105,23 +113,32 @@ def _with_ids(
     rows: DataFrame, name: str, vocabulary: Vocabulary, method: Callable, *columns: Column
 ) -> DataFrame:
     """Add the column of ids that a method of :class:`PrefixCoder` makes of ``columns``."""
-    shipped = rows.sparkSession.sparkContext.broadcast((vocabulary.ranks, vocabulary.pattern))
+    # A worker unpacks a broadcast once, so what its coder remembers serves its later tasks too.
+    shipped = rows.sparkSession.sparkContext.broadcast((vocabulary.ranks, vocabulary.pattern, []))
 
     @F.arrow_udf("array<int>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = PrefixCoder(Vocabulary(*shipped.value))
+        ranks, pattern, coders = shipped.value
+        if not coders:
+            gc.collect()  # A coder of an earlier job refers to itself through its memos.
+            coders.append(PrefixCoder(Vocabulary(ranks, pattern)))
         for batch in batches:
             ids, ends = array("i"), [0]
-            for row in batch:
-                ids += method(coder, *row.as_py().values())
+            for n_done, row in enumerate(batch, 1):
+                ids += method(coders[0], *row.as_py().values())
                 ends.append(len(ids))
-            yield pa.ListArray.from_arrays(ends, np.frombuffer(ids, np.int32))
+                if len(ids) >= BATCH_IDS or n_done == len(batch):
+                    yield pa.ListArray.from_arrays(ends, np.frombuffer(ids, np.int32))
+                    ids, ends = array("i"), [0]
 
     return rows.withColumn(name, run(F.struct(*columns)))
 
 
 class _Memo(dict):
-    """The results of a function for recent short keys."""
+    """The results of a function for short keys.
+
+    When it is full, the later half goes: frequent keys tend to have come first.
+    """
 
     def __init__(self, compute: Callable):
         self._compute = compute
@@ -129,14 +146,15 @@ class _Memo(dict):
     def __missing__(self, key: Sequence) -> object:
         value = self._compute(key)
         if len(self) >= MEMO_ENTRIES:
-            self.clear()
+            for _ in range(MEMO_ENTRIES // 2):
+                self.popitem()
         if len(key) <= MEMO_KEY_LENGTH:
             self[key] = value
         return value
 
 
 class PrefixCoder:
-    """Fills and reads prefix tables within one task. Bytes are held as Latin-1 strings."""
+    """Fills and reads prefix tables within one worker. Bytes are held as Latin-1 strings."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._split = regex.compile(vocabulary.pattern).findall

@@ -42,7 +42,9 @@ def test_query_digests(spark, given, vocabulary):
     assert bag(queries.bpe_round_trip(spark, given.folder)) == expected
 
 
-def test_odd_rows_round_trip(spark, vocabulary):
+def test_odd_rows_round_trip(spark, vocabulary, monkeypatch):
+    monkeypatch.setattr(bpe, "BATCH_IDS", 1000)
+    monkeypatch.setattr(bpe, "MEMO_ENTRIES", 2000)
     texts = [*ODD_TEXTS, "<|endoftext|> they'll   go\n\n ", " " * 3000, prose(1, 100_000)]
     frame = documents(spark, [*enumerate(texts), (None, "one"), (3, "one")])
     rows = bpe.decode(bpe.encode(frame, vocabulary), vocabulary)
