@@ -21,13 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxsieve.llm.count_tables import (
-    Block,
-    CountTable,
-    count_ngrams,
-    map_with_counts,
-    write_blocks,
-)
+from boxsieve.llm.count_tables import Block, CountTable, Ngrams, write_blocks
 from boxsieve.llm.words import counts_within_texts, ngram_keys, owners, positions
 from boxsieve.storage import Scratch, freeing_shuffles, materialize
 
@@ -54,7 +48,8 @@ def fit_model(corpus: DataFrame, order: int = ORDER, min_count: int = 1) -> Back
     """
     spark = corpus.sparkSession
     with Scratch(spark) as scratch, freeing_shuffles(spark):
-        return _fit(write_blocks(corpus, scratch), order, min_count, Scratch(spark))
+        ngrams = Ngrams(write_blocks(corpus, scratch), partial(_ngrams, order=order), order)
+        return BackoffModel(ngrams.count(min_count), order, ngrams.n_words)
 
 
 def score_documents(
@@ -67,9 +62,7 @@ def score_documents(
     ``perplexity``, which is ``10 ** (-log10_score / n_words)``. A text without words has the score
     0 and a null perplexity.
     """
-    spark = documents.sparkSession
-    with Scratch(spark) as scratch, freeing_shuffles(spark):
-        return _score(write_blocks(documents, scratch), model, penalty, False, scratch)
+    return _score(documents, model.order, penalty, model)
 
 
 def score_against_rest(
@@ -78,30 +71,23 @@ def score_against_rest(
     """Score every document under the model of all the others, as :func:`score_documents` would.
 
     One table serves them all, because a document's own counts are subtracted after the join. So an
-    n-gram that occurs only once tells nothing and is not stored. A repeated row is another
+    n-gram that occurs only once tells nothing and is left out. A repeated row is another
     document, which makes both look fluent.
     """
-    spark = documents.sparkSession
-    with Scratch(spark) as scratch, freeing_shuffles(spark):
-        blocks = write_blocks(documents, scratch)
-        return _score(blocks, _fit(blocks, order, 2, scratch), penalty, True, scratch)
-
-
-def _fit(blocks: DataFrame, order: int, min_count: int, folder: Scratch) -> BackoffModel:
-    counts = count_ngrams(blocks, partial(_ngrams, order=order), order, min_count, folder)
-    return BackoffModel(counts, order, blocks.agg(F.sum("n_words")).first()[0] or 0)
+    return _score(documents, order, penalty, None)
 
 
 def _score(
-    blocks: DataFrame, model: BackoffModel, penalty: float, leave_out: bool, scratch: Scratch
+    documents: DataFrame, order: int, penalty: float, model: BackoffModel | None
 ) -> DataFrame:
-    ngrams = partial(_ngrams, order=model.order)
-    add_up = partial(
-        _sum_scores, order=model.order, total=model.n_words, penalty=penalty, leave_out=leave_out
-    )
-    sums = map_with_counts(blocks, ngrams, model.counts, add_up, _SUMS, scratch)
-    perplexity = F.pow(10.0, -F.try_divide("log10_score", "n_words"))
-    return materialize(sums.withColumn("perplexity", perplexity))
+    spark = documents.sparkSession
+    with Scratch(spark) as scratch, freeing_shuffles(spark):
+        ngrams = Ngrams(write_blocks(documents, scratch), partial(_ngrams, order=order), order)
+        table, total = (model.counts, model.n_words) if model else (None, ngrams.n_words)
+        add_up = partial(_sum_scores, order=order, total=total, penalty=penalty, own=not model)
+        sums = ngrams.map_with_counts(table, add_up, _SUMS, scratch)
+        perplexity = F.pow(10.0, -F.try_divide("log10_score", "n_words"))
+        return materialize(sums.withColumn("perplexity", perplexity))
 
 
 def _ngrams(block: Block, order: int) -> np.ndarray:
@@ -112,18 +98,21 @@ def _ngrams(block: Block, order: int) -> np.ndarray:
 
 
 def _sum_scores(
-    block: Block, counts: np.ndarray, order: int, total: int, penalty: float, leave_out: bool
+    block: Block, counts: np.ndarray, order: int, total: int, penalty: float, own: bool
 ) -> pa.Table:
-    """Score each word by its longest known n-gram, given the counts of :func:`_ngrams`."""
+    """Score each word by its longest known n-gram, given the counts of :func:`_ngrams`.
+
+    ``own`` says that the counts include the block's documents, so that each must be taken out.
+    """
     owner, before = owners(block.lengths), positions(block.lengths)
-    history_counts = (total - leave_out * block.lengths)[owner]
+    history_counts = (total - own * block.lengths)[owner]
     scores = penalty / (history_counts + 1)
     longest_history = np.full(len(owner), -1)
     for history, keys in enumerate(ngram_keys(block.hashes, order)):
         places = np.flatnonzero(before >= history)
         seen = np.zeros(len(owner), np.int64)
         seen[places], counts = counts[: len(places)], counts[len(places) :]
-        if leave_out:
+        if own:
             known = np.flatnonzero(seen)
             seen[known] -= counts_within_texts(keys[known], owner[known])
         known = np.flatnonzero((seen > 0) & (history_counts > 0))

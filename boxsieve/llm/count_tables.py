@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxsieve.frames import union_all
@@ -32,13 +32,14 @@ from boxsieve.llm.documents import ids_and_texts
 from boxsieve.llm.words import (
     binaries,
     bytes_of,
+    dense_ranks,
     offsets_of,
     run_starts,
     runs,
     sliced,
     split_words,
 )
-from boxsieve.storage import Scratch
+from boxsieve.storage import Scratch, shared_folder, write_table
 
 NGRAMS_PER_SHARD = 1 << 20
 MAX_WAVES = 4
@@ -81,6 +82,7 @@ class Block:
 
 #: Lists the n-gram keys of a block, once for every time that they are to be counted.
 NgramsOf = Callable[[Block], np.ndarray]
+Summarize = Callable[[Block, np.ndarray], pa.Table]
 
 
 @dataclass(frozen=True)
@@ -109,55 +111,73 @@ def write_blocks(documents: DataFrame, scratch: Scratch, fold_case: bool = False
     return scratch.write(ids_and_texts(documents).mapInArrow(pack, _BLOCKS), options=LARGE_ROWS)
 
 
-def count_ngrams(
-    blocks: DataFrame, ngrams_of: NgramsOf, ngrams_per_word: int, min_count: int, scratch: Scratch
-) -> CountTable:
-    """Count the n-grams of all blocks, and store those that occur ``min_count`` times or more."""
-    n_words = blocks.agg(F.sum("n_words")).first()[0] or 1
-    n_shards = math.ceil(n_words * ngrams_per_word / NGRAMS_PER_SHARD)
+class Ngrams:
+    """The n-grams of stored blocks, of which there are at most ``per_word`` for every word."""
+
+    def __init__(self, blocks: DataFrame, ngrams_of: NgramsOf, per_word: int):
+        self._blocks, self._ngrams_of = blocks, ngrams_of
+        self.n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
+        self._n_shards = self.n_words * per_word // NGRAMS_PER_SHARD + 1
+
+    def count(self, min_count: int) -> CountTable:
+        """Count the n-grams that occur ``min_count`` times or more, into the shared folder."""
+        parts = []
+        for wave in _waves(self._n_shards):
+            exploded = _explode(self._blocks, self._ngrams_of, self._n_shards, wave)
+            path = shared_folder(exploded.sparkSession, "counts")
+            parts.append(write_table(_count(exploded, min_count), path, options=LARGE_ROWS))
+        return CountTable(union_all(parts), self._n_shards)
+
+    def map_with_counts(
+        self, table: CountTable | None, summarize: Summarize, schema: str, scratch: Scratch
+    ) -> DataFrame:
+        """Join every n-gram to its count, and reduce each block to rows of ``schema``.
+
+        ``summarize`` gets a block and a count for each key that ``ngrams_of`` lists, in that order.
+        It is 0 for a key that the table lacks. Without a ``table``, the n-grams that occur twice or
+        more in the blocks themselves are counted, from the same shuffle that feeds the join.
+        """
+        ngrams_of, n_shards = self._ngrams_of, table.n_shards if table else self._n_shards
+        parts = []
+        for wave in _waves(n_shards):
+            exploded = _explode(self._blocks, ngrams_of, n_shards, wave)
+            in_wave = F.col("shard").between(wave.start, wave.stop - 1)
+            counts = table.shards.where(in_wave) if table else _count(exploded, 2)
+            parts.append(scratch.write(_join(exploded, counts), options=LARGE_ROWS))
+        by_block = self._blocks.groupBy("block").cogroup(union_all(parts).groupBy("block"))
+        return by_block.applyInArrow(
+            lambda rows, joined: _summarize_block(rows, joined, ngrams_of, summarize), schema
+        )
+
+
+def _count(exploded: DataFrame, min_count: int) -> DataFrame:
+    """Add exploded n-grams up to the rows of a count table."""
 
     def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = _sum_by_key(map(_entries, batches))
         kept = counts >= min_count
         yield _packed_rows(keys[kept], counts[kept], np.full(kept.sum(), key[0].as_py()))
 
-    parts = []
-    for wave in _waves(n_shards):
-        exploded = _explode(blocks, ngrams_of, n_shards, wave).drop("block")
-        counted = exploded.groupBy("shard").applyInArrow(add_up, _COUNTS)
-        parts.append(scratch.write(counted, options=LARGE_ROWS))
-    return CountTable(union_all(parts), n_shards)
-
-
-def map_with_counts(
-    blocks: DataFrame,
-    ngrams_of: NgramsOf,
-    table: CountTable,
-    summarize: Callable[[Block, np.ndarray], pa.Table],
-    schema: str,
-    scratch: Scratch,
-) -> DataFrame:
-    """Join every n-gram of the blocks to its count, and reduce each block to rows of ``schema``.
-
-    ``summarize`` gets a block and a count for each key that ``ngrams_of`` lists, in that order. The
-    count is 0 for a key that the table lacks.
-    """
-    parts = []
-    for wave in _waves(table.n_shards):
-        exploded = _explode(blocks, ngrams_of, table.n_shards, wave).drop("counts")
-        known = table.shards.where(F.col("shard").between(wave.start, wave.stop - 1))
-        both = known.unionByName(exploded, allowMissingColumns=True)
-        table_first = both.repartition("shard").sortWithinPartitions("shard", "block")
-        parts.append(scratch.write(table_first.mapInArrow(_join, _JOINED), options=LARGE_ROWS))
+    return exploded.groupBy("shard").applyInArrow(add_up, _COUNTS)
 
-    def summarize_block(rows: pa.Table, joined: pa.Table) -> pa.Table:
-        block = Block.unpack(rows)
-        packed, _ = bytes_of(joined.sort_by("shard")["counts"].combine_chunks())
-        _, places = np.unique(ngrams_of(block), return_inverse=True)
-        return summarize(block, _unpack_numbers(packed)[places])
 
-    by_block = blocks.groupBy("block").cogroup(union_all(parts).groupBy("block"))
-    return by_block.applyInArrow(summarize_block, schema)
+def _join(exploded: DataFrame, counts: DataFrame) -> DataFrame:
+    """Join by shard, and then by key. A shard's large row of counts joins only its first row."""
+    turn = F.row_number().over(Window.partitionBy("shard").orderBy("block"))
+    table = counts.selectExpr("shard AS table_shard", "struct(keys, counts) AS table")
+    joined = exploded.withColumn("turn", turn).join(
+        table.hint("merge"), F.expr("shard = table_shard AND turn = 1"), "left"
+    )
+    return joined.sortWithinPartitions("shard", "block").mapInArrow(_match_keys, _JOINED)
+
+
+def _summarize_block(
+    rows: pa.Table, joined: pa.Table, ngrams_of: NgramsOf, summarize: Summarize
+) -> pa.Table:
+    """Taken in the order of their shards, the joined counts are those of the sorted keys."""
+    block = Block.unpack(rows)
+    packed, _ = bytes_of(joined.sort_by("shard")["counts"].combine_chunks())
+    return summarize(block, _unpack_numbers(packed)[dense_ranks(ngrams_of(block))])
 
 
 def _waves(n_shards: int) -> list[range]:
@@ -182,18 +202,18 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch], fold_case: bool) -> Iterator
 
 def _explode(blocks: DataFrame, ngrams_of: NgramsOf, n_shards: int, wave: range) -> DataFrame:
     """Return the exploded n-grams of one wave, each with its count within its block."""
-    shard_of = partial(_shard_of, n_shards=n_shards)
+    first_key, last_key = _first_key(wave.start, n_shards), _first_key(wave.stop, n_shards) - 1
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (Block.unpack(batch, row) for batch in batches for row in range(len(batch))):
             keys = ngrams_of(block)
-            shards = shard_of(keys)
-            in_wave = (wave.start <= shards) & (shards < wave.stop)
-            keys, counts = np.unique(keys[in_wave], return_counts=True)
-            rows = _packed_rows(keys, counts, shard_of(keys))
+            keys = keys.compress((first_key <= keys) & (keys <= last_key))
+            keys, counts = np.unique(keys, return_counts=True)
+            rows = _packed_rows(keys, counts, _shard_of(keys, n_shards))
             yield rows.add_column(1, "block", pa.array(np.full(len(rows), block.number)))
 
-    return blocks.mapInArrow(explode, _EXPLODED)
+    # With a fixed number of partitions, adaptive execution never splits a shard between tasks.
+    return blocks.mapInArrow(explode, _EXPLODED).repartition(len(wave), "shard")
 
 
 def _shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
@@ -201,15 +221,17 @@ def _shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
     return ((keys >> 32) * np.uint64(n_shards) >> 32).view(np.int64)
 
 
-def _join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _first_key(shard: int, n_shards: int) -> int:
+    return ((shard << 32) + n_shards - 1) // n_shards << 32
+
+
+def _match_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hold one shard of the count table at a time while the exploded n-grams stream past it."""
-    held = {}
-    nothing = np.zeros(1, np.uint64), np.zeros(1, np.int64)
+    known, counts = nothing = np.zeros(1, np.uint64), np.zeros(1, np.int64)
     for rows in (batch[run] for batch in batches for run in runs(batch["shard"].to_numpy())):
-        shard = rows["shard"][0].as_py()
-        if not rows["block"][0].is_valid:
-            held, rows = {shard: _entries(rows[:1])}, rows[1:]
-        known, counts = held.get(shard, nothing)
+        if rows["turn"][0].as_py() == 1:
+            table = pa.RecordBatch.from_struct_array(rows["table"][:1].drop_null())
+            known, counts = _entries(table) if len(table) else nothing
         data, offsets = bytes_of(rows["keys"])
         keys = data.view(np.uint64)
         places = np.searchsorted(known[:-1], keys)
@@ -272,10 +294,9 @@ def _pack_numbers(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _unpack_numbers(packed: np.ndarray) -> np.ndarray:
     """Read varints, each backwards from its last byte."""
-    places = np.flatnonzero(packed < 128)
-    numbers, rows = packed[places].astype(np.int64), np.arange(len(places))
-    while len(rows):
-        more = packed[places - 1] >= 128
-        rows, places = rows[more], places[more] - 1
-        numbers[rows] = numbers[rows] << 7 | packed[places] & 127
+    ends = np.flatnonzero(packed < 128)
+    numbers, widths = packed[ends].astype(np.int64), np.diff(ends, prepend=-1)
+    for back in range(1, widths.max(initial=0)):
+        longer = np.flatnonzero(widths > back)
+        numbers[longer] = numbers[longer] << 7 | packed[ends[longer] - back] & 127
     return numbers

@@ -29,15 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from boxsieve.frames import union_all
 from boxsieve.llm.components import smallest_reachable
-from boxsieve.llm.count_tables import (
-    LARGE_ROWS,
-    Block,
-    count_ngrams,
-    map_with_counts,
-    write_blocks,
-)
+from boxsieve.llm.count_tables import LARGE_ROWS, Block, Ngrams, write_blocks
 from boxsieve.llm.documents import without_ids
 from boxsieve.llm.words import ngram_keys, offsets_of, owners, positions, run_starts, runs
 from boxsieve.skew import salted_join, with_group_totals
@@ -101,7 +94,7 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     documents: DataFrame, percent: int = PERCENT, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """Keep, of each class of near duplicates, the rows with its smallest id; and rows without id."""
+    """Keep the rows with the smallest id of each class of near duplicates, and those without id."""
     classes = near_duplicate_classes(documents, percent, shingle_words)
     return without_ids(documents, classes.where("component_id != doc_id"))
 
@@ -140,7 +133,7 @@ class _Join:
         self.members = scratch.write(_group_members(distinct, scratch))
 
     def roots(self) -> DataFrame:
-        """Connect what each tile can on its own, then compare what large groups still keep apart."""
+        """Connect what each tile can on its own, then compare what large groups keep apart."""
         links = self.compare(_own_tiles(self.members)).select("doc_a", "doc_b")
         roots = smallest_reachable(links.union(self.copies), self.scratch)
         divided = self.members.where("n_members > capacity")
@@ -173,10 +166,8 @@ def _write_sets(
     shingles = partial(_shingle_keys, shingle_words=shingle_words)
     describe = partial(_describe_sets, percent=percent, shingle_words=shingle_words)
     with Scratch(documents.sparkSession) as counting:
-        blocks = write_blocks(documents, counting, fold_case=True)
-        repeated = count_ngrams(blocks, shingles, 1, 2, counting)
-        schema = from_arrow_schema(_SETS).toDDL()
-        sets = map_with_counts(blocks, shingles, repeated, describe, schema, counting)
+        ngrams = Ngrams(write_blocks(documents, counting, fold_case=True), shingles, 1)
+        sets = ngrams.map_with_counts(None, describe, from_arrow_schema(_SETS).toDDL(), counting)
         return scratch.write(sets, options=LARGE_ROWS)
 
 
@@ -283,7 +274,8 @@ def _own_tiles(members: DataFrame) -> DataFrame:
     """Deal every member to one tile of its group, and the group's pivots to all of them."""
     n_tiles = F.ceil(F.col("n_members") / F.col("capacity"))
     is_pivot = F.expr(f"rank = best_rank OR pmod(hash(fingerprint), n_members) < {N_PIVOTS}")
-    tiles = F.when(is_pivot, F.sequence(F.lit(0), n_tiles - 1)).otherwise(F.array(_chunk_of(n_tiles)))
+    every_tile = F.sequence(F.lit(0), n_tiles - 1)
+    tiles = F.when(is_pivot, every_tile).otherwise(F.array(_chunk_of(n_tiles)))
     return members.withColumns({"tile": F.explode(tiles), "label": F.col("doc_id")})
 
 

@@ -142,11 +142,29 @@ def longest_ngram_keys(hashes: np.ndarray, order: int) -> np.ndarray:
     return next(islice(ngram_keys(hashes, order), order - 1, None))
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """Return the permutation that sorts hashed keys.
+
+    Sorting values is several times faster than sorting places. So the places ride along in the low
+    bits, and a second sort, of an almost sorted array, settles the few keys that differ only there.
+    """
+    n_bits = np.uint64(len(keys).bit_length())
+    tagged = np.sort(keys >> n_bits << n_bits | np.arange(len(keys), dtype=np.uint64))
+    order = (tagged & (np.uint64(1) << n_bits) - np.uint64(1)).view(np.int64)
+    return order[np.argsort(keys[order], kind="stable")]
+
+
+def dense_ranks(keys: np.ndarray) -> np.ndarray:
+    """For every hashed key, return its place among the sorted distinct keys."""
+    order, ranks = sort_order(keys), np.empty(len(keys), np.int32)
+    ranks[order] = np.cumsum(run_starts(keys[order]), dtype=np.int32) - 1
+    return ranks
+
+
 def counts_within_texts(keys: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """For every key, count its occurrences in its own text."""
-    salted = _scramble(keys) + texts.astype(np.uint64)
-    _, inverse, counts = np.unique(salted, return_inverse=True, return_counts=True)
-    return counts[inverse]
+    ranks = dense_ranks(_scramble(keys + texts.astype(np.uint64)))
+    return np.bincount(ranks)[ranks]
 
 
 def _scramble(keys: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from operator import attrgetter
 
 import numpy as np
 import pytest
@@ -11,7 +12,8 @@ from hypothesis import given as for_all
 from hypothesis import strategies as st
 
 from boxsieve.llm import backoff, count_tables, queries
-from tests.llm.corpus import ODD_TEXTS, documents, prose, table_rows, words_of
+from boxsieve.storage import Scratch
+from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, table_rows, words_of
 
 
 def count(texts, order):
@@ -62,7 +64,8 @@ def test_odd_rows_over_many_shards_and_waves(spark, monkeypatch):
 def test_a_fitted_model_scores_other_documents(spark):
     corpus = [prose(seed, 200, 8) for seed in range(10)]
     rows = [*enumerate([*ODD_TEXTS, prose(99, 100, 10), corpus[0]])]
-    model, counts = backoff.fit_model(documents(spark, enumerate(corpus)), order=4), count(corpus, 4)
+    model = backoff.fit_model(documents(spark, enumerate(corpus)), order=4)
+    counts = count(corpus, 4)
     stored = sorted(row["count"] for row in model.counts.rows().collect())
     assert stored == sorted(n for gram, n in counts.items() if gram)
     expected = [(id_, *score(text, counts, 4)) for id_, text in rows]
@@ -74,6 +77,14 @@ def test_corpus_without_words(spark, rows):
     assert_scores(backoff.score_against_rest(documents(spark, rows)), against_rest(rows))
 
 
+def test_one_shuffle_feeds_both_the_counts_and_the_join(spark):
+    with Scratch(spark) as scratch:
+        blocks = count_tables.write_blocks(documents(spark, [(1, prose(1, 99, 9))]), scratch)
+        exploded = count_tables._explode(blocks, attrgetter("hashes"), 2, range(2))
+        joined = count_tables._join(exploded, count_tables._count(exploded, 2))
+        assert joined.collect() and "ReusedExchange" in plan_of(joined)
+
+
 @for_all(st.lists(st.integers(0, 2**63 - 1)))
 def test_counts_of_any_size_survive_packing(numbers):
     packed, _ = count_tables._pack_numbers(np.array(numbers, np.int64))
