@@ -16,7 +16,6 @@ documents or a stretch of the stream skips the other pages, and metadata reads t
 from __future__ import annotations
 
 import os
-import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -41,9 +40,8 @@ _DOCUMENTS = "shard long, doc_id long, shard_start long, shard_end long, token_i
 _SHARDS = "shard long, base long, n_tokens long"
 _IDS = pa.list_(pa.int32())
 _TEXTS_PER_CALL = 256
-_IS_STOP, _IS_LETTER = (
-    np.isin(range(256), list(kind.encode())) for kind in (".,;:!?", string.ascii_letters)
-)
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_IS_SIGN = bytes(chr(byte) in '.,;:!?")#$%&*' for byte in range(256))
 
 
 @dataclass(frozen=True)
@@ -168,9 +166,8 @@ def write_token_store(
             )
             n_written += places[-1]
 
-    order = ["doc_id", "text"]
-    shards = ids_and_texts(documents).repartitionByRange("doc_id").sortWithinPartitions(*order)
-    encoded = shards.mapInArrow(encode_shard, _DOCUMENTS)
+    shards = ids_and_texts(documents.repartitionByRange("doc_id"))
+    encoded = shards.sortWithinPartitions("doc_id", "text").mapInArrow(encode_shard, _DOCUMENTS)
     encoded.write.options(**layout.options()).parquet(f"{path}/documents")
 
     stored = spark.read.schema(_DOCUMENTS).parquet(f"{path}/documents")
@@ -182,78 +179,69 @@ def write_token_store(
 
 def _works_by_word(tokenizer: Tokenizer) -> bool:
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    probe = pa.array([" It's 1.5 o'clock,\tisn't  it?!\r\n\nYes:\f- it\vis; so. ", *added])
+    sample = " It's 1.5 o'clock,\tisn't  it?!\r\n\nYes:\f- \vis; (so). mixedCase Éßaÿ, a#b$c%d&e*"
+    probe = pa.array([sample, *added])
     return _encode(tokenizer, probe) == _encode_by_word(tokenizer, probe, {})
 
 
-def _in_calls(texts: pa.Array) -> Iterator[list[str]]:
-    texts = texts.cast(pa.string())
-    for start in range(0, len(texts), _TEXTS_PER_CALL):
-        yield texts.slice(start, _TEXTS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-
-
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     parts = [pa.array([], _IDS)]
-    for some in _in_calls(texts):
+    for start in range(0, len(texts), _TEXTS_PER_CALL):
+        some = _strings(texts.slice(start, _TEXTS_PER_CALL))
         encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
         parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
     return pa.concat_arrays(parts)
 
 
+def _encode_plain(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """Encode words of Latin letters. They skip the splitting, most of a tokenizer's work."""
+    joined, tokenize = " ".join(_strings(words)), tokenizer.model.tokenize
+    if tokenizer.normalizer is not None:
+        joined = tokenizer.normalizer.normalize_str(joined)
+    if tokenizer.pre_tokenizer is not None:
+        # A byte-level model knows each letter by the spelling of its bytes.
+        spell = tokenizer.pre_tokenizer.pre_tokenize_str
+        joined = joined.translate({ord(c): spell(c)[0][0] for c in set(joined) - {" "}})
+    return pa.array(([token.id for token in tokenize(word)] for word in joined.split()), _IDS)
+
+
+def _strings(texts: pa.Array) -> list[str]:
+    return texts.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+
+
 def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, memo: dict) -> pa.ListArray:
     """Encode the words that ``memo`` lacks, and assemble the texts from the ids of their words."""
-    words = split_words(_detach_stops(texts))
-    if not memo:
-        memo["known"] = pa.schema({"word": pa.binary(), "ids": _IDS}).empty_table()
-        memo["ends_word"] = _word_end_flags(tokenizer)
-    codes = pc.index_in(memo["known"]["word"], value_set=words.vocabulary)
-    known = pa.table({"code": codes, "ids": memo["known"]["ids"]}).filter(codes.is_valid())
+    words = split_words(_detach_signs(texts))
+    remembered = memo.get("known") or pa.schema({"word": pa.binary(), "ids": _IDS}).empty_table()
+    codes = pc.index_in(remembered["word"], value_set=words.vocabulary)
+    known = pa.table({"code": codes, "ids": remembered["ids"]}).filter(codes.is_valid())
     is_new = np.ones(len(words.vocabulary), bool)
     is_new[known["code"].to_numpy()] = False
-    new_codes, ids = _learn_words(tokenizer, words.vocabulary, is_new, memo["ends_word"])
-    learnt = pa.table({"word": words.vocabulary.take(new_codes), "ids": ids})
-    if memo["known"].nbytes + learnt.nbytes <= MEMO_BYTES:
-        memo["known"] = pa.concat_tables([memo["known"], learnt])
+
+    unknown = np.flatnonzero(is_new)
+    spellings = words.vocabulary.take(unknown).cast(pa.string())
+    is_plain = np.asarray(pc.match_substring_regex(spellings, f"^[{_LETTERS}]+$"))
+    plain, others = unknown[is_plain], unknown[~is_plain]
+    new = words.vocabulary.take(np.append(plain, others))
+    ids = pa.concat_arrays(
+        [_encode_plain(tokenizer, new[: len(plain)]), _encode(tokenizer, new[len(plain) :])]
+    )
+    if remembered.nbytes + new.nbytes + ids.nbytes <= MEMO_BYTES:
+        memo["known"] = pa.concat_tables([remembered, pa.table({"word": new, "ids": ids})])
 
     rows = np.empty(len(is_new), np.int32)
-    rows[np.append(known["code"].to_numpy(), new_codes)] = np.arange(len(rows))
+    rows[np.concatenate([known["code"].to_numpy(), plain, others])] = np.arange(len(rows))
     per_word = pa.concat_arrays([*known["ids"].chunks, ids]).take(rows[words.codes])
     offsets = per_word.offsets.take(offsets_of(words.lengths))
     return pa.ListArray.from_arrays(offsets, per_word.values)
 
 
-def _detach_stops(texts: pa.Array) -> pa.Array:
-    """Put a space between a letter and a stop, so that "word," is not learnt beside "word"."""
+def _detach_signs(texts: pa.Array) -> pa.Array:
+    """Put a space between a letter and a sign, so that "word," is not learnt beside "word"."""
     data, offsets = bytes_of(texts)
-    stops = np.flatnonzero(np.frombuffer(data.tobytes().translate(_IS_STOP), bool))
-    cuts = stops[_IS_LETTER[data[stops - 1]]]
+    signs = np.flatnonzero(np.frombuffer(data.tobytes().translate(_IS_SIGN), bool))
+    lead, last = data.take(signs - [[2], [1]], mode="clip")
+    # In UTF-8, the characters from U+00C0 to U+00FF are the byte C3 and their code less 0x40.
+    before = np.where(lead == 0xC3, last + 0x40, np.where(last < 0x80, last, 0))
+    cuts = signs[np.isin(before, list(_LETTERS.encode("latin-1")))]
     return binaries(np.insert(data, cuts, ord(" ")), offsets + np.searchsorted(cuts, offsets))
-
-
-def _word_end_flags(tokenizer: Tokenizer) -> np.ndarray:
-    """Flag the ids that end a word; none if the tokenizer does not mark them."""
-    ids, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
-    flags = np.zeros(max(ids.values()) + 1, bool)
-    flags[[id_ for token, id_ in ids.items() if suffix and token.endswith(suffix)]] = True
-    return flags
-
-
-def _learn_words(
-    tokenizer: Tokenizer, words: pa.Array, wanted: np.ndarray, ends_word: np.ndarray
-) -> tuple[np.ndarray, pa.ListArray]:
-    """Return the places of the ``wanted`` words, in some order, and their ids.
-
-    A call per word costs more than encoding it. So words of letters are encoded many to a text,
-    whose ids are cut at the word ends, provided that these come out as one per word.
-    """
-    is_plain = np.asarray(pc.utf8_is_alpha(words.view(pa.string()))) & ends_word.any()
-    plain, others = np.flatnonzero(wanted & is_plain), np.flatnonzero(wanted & ~is_plain)
-    parts = [_encode(tokenizer, words.take(others))]
-    for some in _in_calls(words.take(plain)):
-        ids = _encode(tokenizer, pa.array([" ".join(some)])).values
-        ends = np.flatnonzero(ends_word[ids.to_numpy()]) + 1
-        if len(ends) == len(some):
-            parts.append(pa.ListArray.from_arrays(np.append(0, ends), ids))
-        else:
-            parts.append(_encode(tokenizer, pa.array(some)))
-    return np.append(others, plain), pa.concat_arrays(parts)

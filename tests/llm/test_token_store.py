@@ -9,6 +9,9 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given as for_all
+from hypothesis import settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from boxsieve.llm import queries, token_store
@@ -76,15 +79,27 @@ def test_odd_rows_in_several_shards(spark, tmp_path, file, by_word, encoding, en
 
 
 @pytest.mark.parametrize("memo_bytes", [token_store.MEMO_BYTES, 2000])
-def test_remembered_words_give_the_same_ids(monkeypatch, memo_bytes):
+def test_remembered_words_give_the_same_ids(word_tokenizer, monkeypatch, memo_bytes):
     monkeypatch.setattr(token_store, "MEMO_BYTES", memo_bytes)
-    tokenizer, memo = Tokenizer.from_file(str(queries.tokenizer_file(queries.WORD_TOKENIZER))), {}
+    tokenizer, memo = word_tokenizer, {}
     for text in filter(None, TEXTS[:40] * 2):
         (ids,) = token_store._encode_by_word(tokenizer, pa.array([text]), memo).to_pylist()
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids
     assert 0 < memo["known"].nbytes <= memo_bytes
 
 
+@pytest.fixture(scope="module")
+def word_tokenizer():
+    return Tokenizer.from_file(str(queries.tokenizer_file(queries.WORD_TOKENIZER)))
+
+
+@settings(max_examples=500, deadline=None)
+@for_all(st.lists(st.text(" \n'.,!#)sAbÉßÿ×÷ªİΣ1\u0301\u00a0\u2026漢") | st.text(), min_size=1))
+def test_word_by_word_equals_whole_texts(word_tokenizer, texts):
+    expected = [word_tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert token_store._encode_by_word(word_tokenizer, pa.array(texts), {}).to_pylist() == expected
+
+
 def test_word_by_word_is_refused_where_it_would_be_wrong(spark, tmp_path):
     with pytest.raises(ValueError, match="white space"):
         file = queries.tokenizer_file(BYTE_TOKENIZER)
