@@ -7,8 +7,7 @@ last token for each of its bytes. It is filled from left to right in linear time
 it gives the encoding. An edit leaves all entries valid but those next to it.
 
 A text is first split into *pieces* by a pattern, and each piece is encoded on its own. The ids
-equal those of the tiktoken library without special tokens, except for characters so new that the
-Unicode tables of that library and of the ``regex`` module class them differently.
+equal those of the tiktoken library without special tokens.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ import gc
 import math
 from array import array
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import pairwise
 from os.path import commonprefix
 from pathlib import Path
@@ -26,10 +25,10 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boxsieve.llm.unicode_tables import splitter, too_new_characters
 from boxsieve.llm.words import binaries, bytes_of, offsets_of, runs, whole_text
 
 #: The usual split for byte-level vocabularies: contractions, letters, digits, signs, white space.
@@ -50,6 +49,8 @@ class Vocabulary:
 
     ranks: dict[bytes, int]
     pattern: str = SPLIT_PATTERN
+    #: Characters that the pattern must see as unassigned code points.
+    unassigned: str = field(default_factory=too_new_characters, repr=False)
 
     def __post_init__(self) -> None:
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
@@ -114,14 +115,14 @@ def _with_ids(
 ) -> DataFrame:
     """Add the column of ids that a method of :class:`PrefixCoder` makes of ``columns``."""
     # A worker unpacks a broadcast once, so what its coder remembers serves its later tasks too.
-    shipped = rows.sparkSession.sparkContext.broadcast((vocabulary.ranks, vocabulary.pattern, []))
+    shipped = rows.sparkSession.sparkContext.broadcast((vocabulary, []))
 
     @F.arrow_udf("array<int>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ranks, pattern, coders = shipped.value
+        received, coders = shipped.value
         if not coders:
             gc.collect()  # A coder of an earlier job refers to itself through its memos.
-            coders.append(PrefixCoder(Vocabulary(ranks, pattern)))
+            coders.append(PrefixCoder(received))
         for batch in batches:
             ids, ends = array("i"), [0]
             for n_done, row in enumerate(batch, 1):
@@ -157,7 +158,7 @@ class PrefixCoder:
     """Fills and reads prefix tables within one worker. Bytes are held as Latin-1 strings."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._split = regex.compile(vocabulary.pattern).findall
+        self._split = splitter(vocabulary.pattern, vocabulary.unassigned)
         self._ranks = {token.decode("latin-1"): rank for token, rank in vocabulary.ranks.items()}
         self._tokens = {rank: token for token, rank in self._ranks.items()}
         self._longest = max(map(len, self._ranks))

@@ -7,6 +7,7 @@ import struct
 from collections import Counter
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given as for_all
 from hypothesis import settings
@@ -69,6 +70,14 @@ def test_any_ranks_and_any_edit(tokens, before, old, new, after):
     assert table == coder.table(text) and list(coder.read_back(table)) == encode(text)
 
 
+def test_every_letter_and_digit_splits_as_in_the_library(vocabulary):
+    """A contraction is a piece after a letter or digit, but not after an unassigned code point."""
+    characters = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(0x110000))))
+    text = "'s ".join(characters)
+    coder = bpe.PrefixCoder(vocabulary)
+    assert list(coder.read_back(coder.table(text))) == library_encoder(vocabulary)(text)
+
+
 def test_an_edit_encodes_only_the_piece_that_it_touches(vocabulary, monkeypatch):
     coder, old_text = bpe.PrefixCoder(vocabulary), f"{prose(1, 500)} understand {prose(2, 500)}"
     table, fill, calls = coder.table(old_text), coder._piece_table, []
