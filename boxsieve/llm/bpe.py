@@ -13,10 +13,9 @@ equal those of the tiktoken library without special tokens.
 from __future__ import annotations
 
 import base64
-import gc
 import math
 from array import array
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
 from os.path import commonprefix
@@ -25,19 +24,22 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boxsieve.llm.lexicon import Lexicon, joined_ids
 from boxsieve.llm.unicode_tables import splitter, too_new_characters
-from boxsieve.llm.words import binaries, bytes_of, offsets_of, runs, whole_text
+from boxsieve.llm.words import binaries, bytes_of, offsets_of, runs, slices, whole_text
 
 #: The usual split for byte-level vocabularies: contractions, letters, digits, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: A worker remembers this many results of each kind, for keys up to this length.
-MEMO_ENTRIES = 1 << 19
-MEMO_KEY_LENGTH = 64
-#: About this many ids are worked on at a time.
+#: A worker remembers the ids of pieces in up to this many bytes.
+MEMO_BYTES = 32 << 20
+#: It also remembers whether two tokens fit, for this many pairs. A prime spreads them evenly.
+MEMO_PAIRS = 1_048_573
+#: About this many ids, or bytes of text, are worked on at a time.
 BATCH_IDS = 1 << 20
 
 _NO_TOKEN = -1
@@ -65,10 +67,41 @@ class Vocabulary:
         lines = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
+    def by_id(self) -> pa.Array:
+        """Return the bytes of the tokens at the places of their ids, and null between them."""
+        tokens = {rank: token for token, rank in self.ranks.items()}
+        return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
+
 
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids`` to every row; they are empty for a null text. Nothing is shuffled."""
-    return _with_ids(documents, "token_ids", vocabulary, PrefixCoder.encode, whole_text())
+    coder = _coder_per_worker(documents, vocabulary)
+
+    @F.arrow_udf("array<int>")
+    def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from (coder().encode(texts[some]) for some in slices(texts, BATCH_IDS))
+
+    return documents.withColumn("token_ids", to_ids(whole_text()))
+
+
+def encode_verified(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Like :func:`encode`, and add ``round_trips``: whether the ids decode to the text again.
+
+    The ids are decoded where they are made, which takes far less memory than a later
+    :func:`decode`. A null text counts as empty.
+    """
+    coder, tokens = _coder_per_worker(documents, vocabulary), vocabulary.by_id()
+
+    @F.arrow_udf("token_ids array<int>, round_trips boolean")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in (batch[some] for batch in batches for some in slices(batch, BATCH_IDS)):
+            ids = coder().encode(texts)
+            same = pc.equal(_spell(ids, tokens), texts.cast(pa.binary()))
+            yield pa.record_batch({"token_ids": ids, "round_trips": same}).to_struct_array()
+
+    both = there_and_back(whole_text())
+    return documents.withColumns({name: both[name] for name in ("token_ids", "round_trips")})
 
 
 def with_prefix_tables(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -91,42 +124,53 @@ def edit(documents: DataFrame, vocabulary: Vocabulary, new_text: Column) -> Data
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the bytes of ``token_ids``. Null is empty; an unknown id is an error."""
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
-
-    def spell(ids: pa.Array, lengths: np.ndarray) -> pa.Array:
-        parts = tokens.take(ids.flatten())
-        if parts.null_count:
-            raise ValueError("a token id is null or not in the vocabulary")
-        data, offsets = bytes_of(parts)
-        return binaries(data, offsets[offsets_of(lengths)])
+    tokens = vocabulary.by_id()
 
     @F.arrow_udf("binary")
     def concatenate(ids: pa.Array) -> pa.Array:
-        lengths = ids.value_lengths().fill_null(0).to_numpy()
-        pieces = runs(np.cumsum(lengths) // BATCH_IDS)
-        return pa.concat_arrays([spell(ids[piece], lengths[piece]) for piece in pieces])
+        pieces = runs(np.cumsum(_lengths(ids)) // BATCH_IDS)
+        return pa.concat_arrays([_spell(ids[piece], tokens) for piece in pieces])
 
     return encoded.withColumn("decoded", concatenate("token_ids"))
 
 
+def _lengths(ids: pa.ListArray) -> np.ndarray:
+    return ids.value_lengths().fill_null(0).to_numpy()
+
+
+def _spell(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    parts = tokens.take(ids.flatten())
+    if parts.null_count:
+        raise ValueError("a token id is null or not in the vocabulary")
+    data, offsets = bytes_of(parts)
+    return binaries(data, offsets[offsets_of(_lengths(ids))])
+
+
+def _coder_per_worker(rows: DataFrame, vocabulary: Vocabulary) -> Callable[[], PrefixCoder]:
+    """A worker unpacks a broadcast once, so what its coder remembers serves its later tasks too."""
+    shipped = rows.sparkSession.sparkContext.broadcast((vocabulary, []))
+
+    def coder() -> PrefixCoder:
+        received, coders = shipped.value
+        if not coders:
+            coders.append(PrefixCoder(received))
+        return coders[0]
+
+    return coder
+
+
 def _with_ids(
     rows: DataFrame, name: str, vocabulary: Vocabulary, method: Callable, *columns: Column
 ) -> DataFrame:
-    """Add the column of ids that a method of :class:`PrefixCoder` makes of ``columns``."""
-    # A worker unpacks a broadcast once, so what its coder remembers serves its later tasks too.
-    shipped = rows.sparkSession.sparkContext.broadcast((vocabulary, []))
+    """Add the column of ids that a method of :class:`PrefixCoder` makes of each row's values."""
+    coder = _coder_per_worker(rows, vocabulary)
 
     @F.arrow_udf("array<int>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        received, coders = shipped.value
-        if not coders:
-            gc.collect()  # A coder of an earlier job refers to itself through its memos.
-            coders.append(PrefixCoder(received))
         for batch in batches:
             ids, ends = array("i"), [0]
             for n_done, row in enumerate(batch, 1):
-                ids += method(coders[0], *row.as_py().values())
+                ids += method(coder(), *row.as_py().values())
                 ends.append(len(ids))
                 if len(ids) >= BATCH_IDS or n_done == len(batch):
                     yield pa.ListArray.from_arrays(ends, np.frombuffer(ids, np.int32))
@@ -135,23 +179,12 @@ def _with_ids(
     return rows.withColumn(name, run(F.struct(*columns)))
 
 
-class _Memo(dict):
-    """The results of a function for short keys.
-
-    When it is full, the later half goes: frequent keys tend to have come first.
-    """
-
-    def __init__(self, compute: Callable):
-        self._compute = compute
-
-    def __missing__(self, key: Sequence) -> object:
-        value = self._compute(key)
-        if len(self) >= MEMO_ENTRIES:
-            for _ in range(MEMO_ENTRIES // 2):
-                self.popitem()
-        if len(key) <= MEMO_KEY_LENGTH:
-            self[key] = value
-        return value
+def _as_lists(rows: Iterable[array]) -> pa.ListArray:
+    ids, ends = array("i"), array("i", [0])
+    for row in rows:
+        ids += row
+        ends.append(len(ids))
+    return pa.ListArray.from_arrays(np.array(ends, np.int32), np.array(ids, np.int32))
 
 
 class PrefixCoder:
@@ -166,12 +199,16 @@ class PrefixCoder:
         for token, rank in self._ranks.items():
             self._finder.add_word(token, (rank, len(token)))
         self._finder.make_automaton()
-        self._merges = _Memo(self._trace_merges)
-        self._fits = _Memo(self._stay_apart)
-        self._encoded = _Memo(lambda piece: self.read_back(self._piece_table(piece)).tobytes())
+        self._merges: dict[int, list[tuple[str, str, float]]] = {}
+        self._verdicts = array("q", [0]) * MEMO_PAIRS
+        self._lexicon = Lexicon(MEMO_BYTES)
 
-    def encode(self, text: str) -> array:
-        return array("i", b"".join(map(self._encoded.__getitem__, self._split(text))))
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Encode one or more texts, none of them null. Each distinct piece gets one table."""
+        split = [pa.array(self._split(text), pa.binary()) for text in texts.to_pylist()]
+        pieces = pa.concat_arrays(split).dictionary_encode()
+        ids = self._lexicon.ids_of(pieces.dictionary, self._encode_pieces)
+        return joined_ids(ids.take(pieces.indices), offsets_of(list(map(len, split))))
 
     def table(self, text: str, old_text: str = "", old_table: Sequence[int] | None = None) -> array:
         """Return the prefix table of a text, taking what still holds from an earlier version."""
@@ -197,21 +234,36 @@ class PrefixCoder:
             end -= len(self._tokens[token])
         return ids[::-1]
 
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        spelled = pieces.cast(pa.string()).to_numpy(zero_copy_only=False)
+        return _as_lists(map(self.read_back, map(self._piece_table, spelled)))
+
     def _piece_table(self, piece: str, known: Sequence[int] = ()) -> list[int]:
         """Complete the table of one piece, of which the first entries may be ``known``."""
         data, fits = piece.encode().decode("latin-1"), self._fits
         last, due = [_NO_TOKEN, *known], len(known)
         for end, (token, length) in self._finder.iter(data, max(0, due - self._longest)):
-            if end == due and fits[last[-length], token]:
+            if end == due and fits(last[-length], token):
                 last.append(token)
                 due += 1
         # A whole piece that is a token is taken as such, even if no merges lead to it.
         last[-1] = self._ranks.get(data, last[-1])
         return last[1:]
 
-    def _trace_merges(self, token: str) -> list[tuple[str, str, float]]:
+    def _fits(self, before: int, token: int) -> bool:
+        """Remember :meth:`_stay_apart` in a slot that holds its latest pair, negated for a no."""
+        pair = (before + 2) << 31 | token
+        slot = pair % len(self._verdicts)
+        verdict = self._verdicts[slot]
+        if verdict != pair and verdict != -pair:
+            verdict = self._verdicts[slot] = pair if self._stay_apart(before, token) else -pair
+        return verdict > 0
+
+    def _trace_merges(self, token: int) -> list[tuple[str, str, float]]:
         """List the first part, last part and next merge at each stage of building a token."""
-        parts, stages = list(token), []
+        if token in self._merges:
+            return self._merges[token]
+        parts, stages = list(self._tokens[token]), self._merges.setdefault(token, [])
         while True:
             ranks = [self._ranks.get(left + right, math.inf) for left, right in pairwise(parts)]
             lowest = min(ranks, default=math.inf)
@@ -221,14 +273,13 @@ class PrefixCoder:
             place = ranks.index(lowest)
             parts[place : place + 2] = [self._tokens[lowest]]
 
-    def _stay_apart(self, pair: tuple[int, int]) -> bool:
+    def _stay_apart(self, before: int, token: int) -> bool:
         """Tell whether the second token forms from its bytes when they follow the first token's."""
-        before, token = pair
-        right = self._merges[self._tokens[token]]
+        right = self._trace_merges(token)
         forms = right[-1][0] == self._tokens[token]
         if before == _NO_TOKEN or not forms:
             return forms
-        left, i, j = self._merges[self._tokens[before]], 0, 0
+        left, i, j = self._trace_merges(before), 0, 0
         while True:
             (_, left_end, left_rank), (right_start, _, right_rank) = left[i], right[j]
             across = self._ranks.get(left_end + right_start, math.inf)

@@ -14,7 +14,7 @@ import regex
 import tiktoken
 
 #: A code point that no version of Unicode will ever assign.
-_NEVER_ASSIGNED = "￿"
+_NEVER_ASSIGNED = chr(0xFFFF)
 
 
 @cache

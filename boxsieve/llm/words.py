@@ -28,10 +28,10 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut an array into runs of whole texts, each of ``SLICE_BYTES`` and one text more at most."""
+def slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut an array into runs of whole texts, each of ``n_bytes`` and one text more at most."""
     _, offsets = bytes_of(texts)
-    return runs(offsets[:-1] // SLICE_BYTES)
+    return runs(offsets[:-1] // n_bytes)
 
 
 def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

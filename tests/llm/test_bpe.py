@@ -6,6 +6,7 @@ import hashlib
 import struct
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from boxsieve.frames import local_frame
 from boxsieve.llm import bpe, queries
-from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, table_rows
+from tests.llm.corpus import ODD_TEXTS, bag, documents, plan_of, prose, table_rows
 
 TEXTS = st.text("abc  \n'ls1é😀", max_size=20)
 
@@ -45,7 +46,6 @@ def test_query_digests(spark, given, vocabulary):
 
 def test_odd_rows_round_trip(spark, vocabulary, monkeypatch):
     monkeypatch.setattr(bpe, "BATCH_IDS", 1000)
-    monkeypatch.setattr(bpe, "MEMO_ENTRIES", 2000)
     texts = [*ODD_TEXTS, "<|endoftext|> they'll   go\n\n ", " " * 3000, prose(1, 100_000)]
     frame = documents(spark, [*enumerate(texts), (None, "one"), (3, "one")])
     rows = bpe.decode(bpe.encode(frame, vocabulary), vocabulary)
@@ -56,6 +56,18 @@ def test_odd_rows_round_trip(spark, vocabulary, monkeypatch):
     assert bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary).collect() == []
 
 
+def test_verified_encoding_takes_one_trip_to_python(spark, vocabulary, monkeypatch):
+    monkeypatch.setattr(bpe, "BATCH_IDS", 1000)
+    texts = [*ODD_TEXTS, prose(1, 5000)]
+    frame = documents(spark, [*enumerate(texts), (None, "one"), (3, "one")])
+    rows = bpe.encode_verified(frame.withColumn("round_trips", F.lit(0)), vocabulary)
+    assert plan_of(rows).count("there_and_back(") == 1
+    encode = library_encoder(vocabulary)
+    found = [(row.token_ids, row.round_trips) for row in rows.collect()]
+    assert found == [(encode(text or ""), True) for text in [*texts, "one", "one"]]
+    assert bpe.encode_verified(documents(spark, []), vocabulary).collect() == []
+
+
 @settings(max_examples=400, deadline=None)
 @for_all(st.lists(st.text("abc ", min_size=2, max_size=4), unique=True, min_size=10), *[TEXTS] * 4)
 def test_any_ranks_and_any_edit(tokens, before, old, new, after):
@@ -65,11 +77,21 @@ def test_any_ranks_and_any_edit(tokens, before, old, new, after):
     coder, encode = bpe.PrefixCoder(vocabulary), library_encoder(vocabulary)
     before += "".join(tokens[:6])
     old_text, text = before + old + after, before + new + after
-    assert list(coder.encode(text)) == encode(text)
+    assert coder.encode(pa.array([text])).to_pylist() == [encode(text)]
     table = coder.table(text, old_text, coder.table(old_text))
     assert table == coder.table(text) and list(coder.read_back(table)) == encode(text)
 
 
+def test_full_memos_change_no_id_and_stay_within_their_bounds(vocabulary, monkeypatch):
+    monkeypatch.setattr(bpe, "MEMO_BYTES", 20_000)
+    monkeypatch.setattr(bpe, "MEMO_PAIRS", 101)
+    coder, encode = bpe.PrefixCoder(vocabulary), library_encoder(vocabulary)
+    for seed in range(12):
+        texts = ["", prose(seed, 300), "", prose(seed - 1, 50)]
+        assert coder.encode(pa.array(texts)).to_pylist() == list(map(encode, texts))
+    assert 10_000 < coder._lexicon.n_bytes <= 20_000 and len(coder._verdicts) == 101
+
+
 def test_every_letter_and_digit_splits_as_in_the_library(vocabulary):
     """A contraction is a piece after a letter or digit, but not after an unassigned code point."""
     characters = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(0x110000))))
