@@ -52,12 +52,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Every row stays, and a null or empty text has no tokens.
     """
     vocabulary = bpe.Vocabulary.load(queries.tokenizer_file(queries.BYTE_RANKS))
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
-    checks = {
-        "n_tokens": F.size("token_ids").cast("long"),
-        "round_trips": F.expr("decoded = binary(coalesce(text, ''))"),
-    }
-    return decoded.withColumns(checks).drop("decoded")
+    encoded = bpe.encode_verified(docs, vocabulary)
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [
