@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 from typing import Literal
 
@@ -31,6 +32,7 @@ from tokenizers import Tokenizer
 
 from boxsieve.frames import broadcast_if_small
 from boxsieve.llm.documents import ids_and_texts
+from boxsieve.llm.lexicon import IDS, Lexicon, joined_ids
 from boxsieve.llm.words import binaries, bytes_of, offsets_of, sliced, split_words
 
 #: A Python worker remembers the ids of words in up to this many bytes.
@@ -38,7 +40,6 @@ MEMO_BYTES = 48 << 20
 
 _DOCUMENTS = "shard long, doc_id long, shard_start long, shard_end long, token_ids array<int>"
 _SHARDS = "shard long, base long, n_tokens long"
-_IDS = pa.list_(pa.int32())
 _TEXTS_PER_CALL = 256
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 _IS_SIGN = bytes(chr(byte) in '.,;:!?")#$%&*' for byte in range(256))
@@ -144,7 +145,7 @@ def write_token_store(
     if by_word and not _works_by_word(tokenizer):
         raise ValueError(f"{tokenizer_file} does not split at white space and punctuation")
     # A worker unpacks a broadcast once, so the words it learns serve its later tasks too.
-    shipped = spark.sparkContext.broadcast((tokenizer, {}))
+    shipped = spark.sparkContext.broadcast((tokenizer, Lexicon(MEMO_BYTES)))
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -181,15 +182,15 @@ def _works_by_word(tokenizer: Tokenizer) -> bool:
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     sample = " It's 1.5 o'clock,\tisn't  it?!\r\n\nYes:\f- \vis; (so). mixedCase Éßaÿ, a#b$c%d&e*"
     probe = pa.array([sample, *added])
-    return _encode(tokenizer, probe) == _encode_by_word(tokenizer, probe, {})
+    return _encode(tokenizer, probe) == _encode_by_word(tokenizer, probe, Lexicon(0))
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    parts = [pa.array([], _IDS)]
+    parts = [pa.array([], IDS)]
     for start in range(0, len(texts), _TEXTS_PER_CALL):
         some = _strings(texts.slice(start, _TEXTS_PER_CALL))
         encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
+        parts.append(pa.array([encoding.ids for encoding in encodings], IDS))
     return pa.concat_arrays(parts)
 
 
@@ -202,38 +203,25 @@ def _encode_plain(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
         # A byte-level model knows each letter by the spelling of its bytes.
         spell = tokenizer.pre_tokenizer.pre_tokenize_str
         joined = joined.translate({ord(c): spell(c)[0][0] for c in set(joined) - {" "}})
-    return pa.array(([token.id for token in tokenize(word)] for word in joined.split()), _IDS)
+    return pa.array(([token.id for token in tokenize(word)] for word in joined.split()), IDS)
 
 
 def _strings(texts: pa.Array) -> list[str]:
     return texts.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, memo: dict) -> pa.ListArray:
-    """Encode the words that ``memo`` lacks, and assemble the texts from the ids of their words."""
+def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, lexicon: Lexicon) -> pa.ListArray:
+    """Encode the words that ``lexicon`` lacks, and assemble the texts from their words' ids."""
     words = split_words(_detach_signs(texts))
-    remembered = memo.get("known") or pa.schema({"word": pa.binary(), "ids": _IDS}).empty_table()
-    codes = pc.index_in(remembered["word"], value_set=words.vocabulary)
-    known = pa.table({"code": codes, "ids": remembered["ids"]}).filter(codes.is_valid())
-    is_new = np.ones(len(words.vocabulary), bool)
-    is_new[known["code"].to_numpy()] = False
-
-    unknown = np.flatnonzero(is_new)
-    spellings = words.vocabulary.take(unknown).cast(pa.string())
-    is_plain = np.asarray(pc.match_substring_regex(spellings, f"^[{_LETTERS}]+$"))
-    plain, others = unknown[is_plain], unknown[~is_plain]
-    new = words.vocabulary.take(np.append(plain, others))
-    ids = pa.concat_arrays(
-        [_encode_plain(tokenizer, new[: len(plain)]), _encode(tokenizer, new[len(plain) :])]
-    )
-    if remembered.nbytes + new.nbytes + ids.nbytes <= MEMO_BYTES:
-        memo["known"] = pa.concat_tables([remembered, pa.table({"word": new, "ids": ids})])
-
-    rows = np.empty(len(is_new), np.int32)
-    rows[np.concatenate([known["code"].to_numpy(), plain, others])] = np.arange(len(rows))
-    per_word = pa.concat_arrays([*known["ids"].chunks, ids]).take(rows[words.codes])
-    offsets = per_word.offsets.take(offsets_of(words.lengths))
-    return pa.ListArray.from_arrays(offsets, per_word.values)
+    ids = lexicon.ids_of(words.vocabulary, partial(_encode_words, tokenizer))
+    return joined_ids(ids.take(words.codes), offsets_of(words.lengths))
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    is_plain = np.asarray(pc.match_substring_regex(words.cast(pa.string()), f"^[{_LETTERS}]+$"))
+    plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+    ids = [_encode_plain(tokenizer, words.take(plain)), _encode(tokenizer, words.take(others))]
+    return pa.concat_arrays(ids).take(np.argsort(np.append(plain, others), kind="stable"))
 
 
 def _detach_signs(texts: pa.Array) -> pa.Array:

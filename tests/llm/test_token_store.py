@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from boxsieve.llm import queries, token_store
 from boxsieve.llm.token_store import Layout, write_token_store
+from boxsieve.llm.lexicon import Lexicon
 from tests.llm.corpus import ODD_TEXTS, bag, documents, plan_of, prose, table_rows
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -79,13 +80,12 @@ def test_odd_rows_in_several_shards(spark, tmp_path, file, by_word, encoding, en
 
 
 @pytest.mark.parametrize("memo_bytes", [token_store.MEMO_BYTES, 2000])
-def test_remembered_words_give_the_same_ids(word_tokenizer, monkeypatch, memo_bytes):
-    monkeypatch.setattr(token_store, "MEMO_BYTES", memo_bytes)
-    tokenizer, memo = word_tokenizer, {}
+def test_remembered_words_give_the_same_ids(word_tokenizer, memo_bytes):
+    tokenizer, memo = word_tokenizer, Lexicon(memo_bytes)
     for text in filter(None, TEXTS[:40] * 2):
         (ids,) = token_store._encode_by_word(tokenizer, pa.array([text]), memo).to_pylist()
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids
-    assert 0 < memo["known"].nbytes <= memo_bytes
+    assert 0 < memo.n_bytes <= memo_bytes
 
 
 @pytest.fixture(scope="module")
@@ -97,7 +97,8 @@ def word_tokenizer():
 @for_all(st.lists(st.text(" \n'.,!#)sAbÉßÿ×÷ªİΣ1\u0301\u00a0\u2026漢") | st.text(), min_size=1))
 def test_word_by_word_equals_whole_texts(word_tokenizer, texts):
     expected = [word_tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    assert token_store._encode_by_word(word_tokenizer, pa.array(texts), {}).to_pylist() == expected
+    found = token_store._encode_by_word(word_tokenizer, pa.array(texts), Lexicon(0))
+    assert found.to_pylist() == expected
 
 
 def test_word_by_word_is_refused_where_it_would_be_wrong(spark, tmp_path):
