@@ -108,7 +108,8 @@ class FeatureLog:
         """Write new parts, and return the features that have a row that ``matters``."""
         version = self._ledger.new_version()
         rows = rows.withColumn("feature", F.col("feature_id"))
-        rows = rows.sortWithinPartitions("feature", "bucket")
+        # Otherwise every task would write a small file for every feature. Large ones are split.
+        rows = rows.hint("rebalance", "feature").sortWithinPartitions("feature", "bucket")
         written = write_table(rows, self._ledger.path(version), ["feature"]).groupBy("feature")
         sizes = collect_bounded(written.agg(F.count("*"), F.bool_or("matters")), "features")
         for feature, n_rows, _ in sizes:

@@ -101,6 +101,17 @@ def test_a_merge_writes_only_what_it_changes(spark, tmp_path):
     assert len({file.rpartition("/")[0] for file in store.values().inputFiles()}) <= MAX_PARTS
 
 
+def test_a_merge_writes_one_file_for_each_small_feature(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    objects = session.range(500).selectExpr("id AS object_id", "0 AS label")
+    arrival = "TIMESTAMP_NTZ '2024-01-01' AS arrived_at"
+    rows = objects.selectExpr("*", "explode(sequence(1L, 6L)) feature_id", "1D value", arrival)
+    store = FeatureStore(session, str(tmp_path))
+    store.merge("all", rows, objects)
+    assert (store.values().count(), len(store.values().inputFiles())) == (3000, 6)
+
+
 def test_rows_added_to_a_loaded_day_are_merged(spark, tmp_path):
     def load(rows):
         frame = local_frame(spark, rows, CELL_SCHEMA)
