@@ -68,13 +68,16 @@ def stratified_sample(data: Dataset, one_in: int) -> DataFrame:
 def estimate_relevance(data: Dataset, size: int = SAMPLE_OBJECTS) -> DataFrame:
     """Test a sample against the ranges of all objects: feature_id, estimate, n_sampled.
 
-    Ranges taken from the sample would be too narrow, and would overstate every relevance.
+    Ranges taken from the sample would be too narrow, and would overstate every relevance. All
+    values go through one aggregate, and only those of the sample are cleaned again and located.
     """
-    classes, cells = data.classes, data.cells()
+    classes = data.classes
     n_sampled = min(size, classes.n_objects)
-    intervals = materialize(class_intervals(cells))
-    sample = uniform_sample(data.objects, size, classes.n_objects)
-    tested = cells.join(sample, OBJECT_KEY, "left_semi")
+    sample = data.of_objects(uniform_sample(data.objects, size, classes.n_objects))
+    intervals = class_intervals(data.cells())
+    intervals, tested = concurrently(
+        data.spark, partial(materialize, intervals), partial(materialize, sample.cells())
+    )
     located = locate_values(tested, intervals, classes, len(data.feature_ids))
     estimate = "1D" if len(classes) == 1 else f"count_if(n_classes = 1) / {max(n_sampled, 1)}D"
     # The ranges bring in the features for which no sampled object has a value.

@@ -100,6 +100,10 @@ class Dataset(ABC):
         """Return the same data in a form that is cheap to read load by load."""
         return self
 
+    def of_objects(self, objects: DataFrame) -> Dataset:
+        """Narrow the data set to some of its objects."""
+        return _Narrowed(self, objects)
+
     def fingerprint(self) -> str:
         """Return a digest that changes whenever the data may have."""
         return fingerprint(self.objects, self.cells())
@@ -124,6 +128,27 @@ class Dataset(ABC):
         return {}
 
 
+class _Narrowed(Dataset):
+    """Some objects of a data set that has no cheaper way to leave out the others."""
+
+    def __init__(self, whole: Dataset, objects: DataFrame):
+        super().__init__(objects)
+        self._whole = whole
+
+    @property
+    def feature_ids(self) -> list[int]:
+        return self._whole.feature_ids
+
+    def wide(self, features: Collection[int]) -> DataFrame:
+        return self._narrow(self._whole.wide(features))
+
+    def cells(self, features: Collection[int] | None = None) -> DataFrame:
+        return self._narrow(self._whole.cells(features))
+
+    def _narrow(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.objects, OBJECT_KEY, "left_semi").select(rows.columns)
+
+
 def unpivot(wide: DataFrame, features: Collection[int]) -> DataFrame:
     """Replace the columns of ``features`` by rows of feature_id and value, nulls included."""
     features = sorted(features)

@@ -77,7 +77,9 @@ class LongDataset(Dataset):
         rows = self.rows
         if not self.has_hot_object:
             rows = rows.join(objects, "object_id", "left_semi")
-        return LongDataset(objects, rows)
+        narrowed = LongDataset(objects, rows)
+        narrowed.has_hot_object = self.has_hot_object
+        return narrowed
 
     def cells(self, features: Collection[int] | None = None) -> DataFrame:
         return self.counted_cells(features).select("object_id", "feature_id", "value", "label")

@@ -14,6 +14,7 @@ from boxsieve.operators.sampling import estimate_information, estimate_relevance
 from boxsieve.plans.classify import classify_held_out
 from boxsieve.queries import evaluation, inputs, measures, swaps
 from boxsieve.queries.tables import matrix_data
+from boxsieve.storage import Scratch
 from tests import worked_example
 from tests.expected import BruteForce, assert_same, rows_of
 from tests.model import Model
@@ -68,6 +69,15 @@ def test_estimates_from_a_true_sample_are_close_and_ignore_partitioning(many_obj
     assert_same(estimate_information(moved, subsets), rows_of(information))
 
 
+def test_estimates_are_the_same_from_raw_and_from_stored_rows(spark):
+    raw, subsets = worked_example.as_long(spark), {"pair": frozenset([2, 4])}
+    with Scratch(spark) as scratch:
+        stored = raw.cleaned(scratch)
+        assert_same(estimate_relevance(stored, 5), rows_of(estimate_relevance(raw, 5)))
+        expected = rows_of(estimate_information(raw, subsets, 5))
+        assert_same(estimate_information(stored, subsets, 5), expected)
+
+
 @every_kind
 def test_feature_profile(spark, tables):
     truth = tables.sql("""
