@@ -17,6 +17,7 @@ from boxsieve.operators.dependency import Subsets
 from boxsieve.operators.rehearsal import Question
 from boxsieve.operators.table import DecisionTable
 from boxsieve.sources.dataset import Dataset
+from boxsieve.storage import paged_frame
 
 # Scores are sums of doubles in no fixed order, so those this close count as equal.
 SCORE_TOLERANCE = 1e-12
@@ -65,7 +66,7 @@ def feature_ranking(data: Dataset) -> DataFrame:
         first_higher = bisect_left(ascending, True, key=lambda s: s - score > SCORE_TOLERANCE)
         return 1 + len(ascending) - first_higher
 
-    return local_frame(
+    return paged_frame(
         data.spark,
         ((*row, rank(row[-1])) for row in scored),
         "feature_id bigint, relevance double, information double, score double, score_rank bigint",

@@ -83,7 +83,7 @@ def with_row_faults(rows: DataFrame, objects: DataFrame) -> DataFrame:
     """
     earlier = "cause" if "cause" in rows.columns else "NULL"
     return (
-        look_up(rows, _own_labels(objects), ["object_id"], rows.columns, "left")
+        look_up(rows, _own_labels(objects), ["object_id"], how="left")
         .withColumn("cause", F.expr(f"coalesce({earlier}, {_CLAIM_FAULT}, {_VALUE_FAULT})"))
         .drop("own_label")
     )
@@ -121,7 +121,7 @@ def rejected_rows(rows: DataFrame, claims: DataFrame) -> DataFrame:
     claim = F.struct(*_CLAIM_KEY).alias("claim")
     faults = claims.select(claim, "fault", "disagree")
     cause = f"coalesce(fault, {_VALUE_FAULT}, if(disagree, 'conflicting', NULL)) AS cause"
-    marked = look_up(rows.select("*", claim), faults, ["claim"], rows.columns)
+    marked = look_up(rows.select("*", claim), faults, ["claim"])
     return marked.select(*rows.columns, F.expr(cause)).where("cause IS NOT NULL")
 
 

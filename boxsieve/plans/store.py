@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from boxsieve.frames import collect_bounded, concurrently, local_frame
 from boxsieve.functions.values import is_among, is_finite
 from boxsieve.operators.validation import with_row_faults
-from boxsieve.sources.long import CheckedDataset
+from boxsieve.sources.long import CheckedDataset, pivot_onto
 from boxsieve.storage import Ledger, Scratch, partition_values, write_table
 
 N_BUCKETS = 256
@@ -55,9 +55,13 @@ class FeatureLog:
 
     def read(self, features: Collection[int] | None = None) -> DataFrame:
         """Read the rows of ``features`` (default: all), partitioned by object."""
+        return self._combine(self.entries(features))
+
+    def entries(self, features: Collection[int] | None = None) -> DataFrame:
+        """Like :meth:`read`, but with a row for each part that has the key."""
         rows = self._scan(self._parts_of(features)).drop("bucket")
         of_object = [name for name in rows.columns if name not in {*self._how, "feature_id"}]
-        return self._combine(rows.repartition(*of_object))
+        return rows.repartition(*of_object)
 
     def merge(self, rows: DataFrame, objects: DataFrame, watched: Collection[str]) -> list[int]:
         """Merge the rows that match one of ``objects``.
@@ -185,7 +189,7 @@ class FeatureStore:
         )
 
     def dataset(self, objects: DataFrame) -> CheckedDataset:
-        return CheckedDataset(objects, self._log.feature_ids, self.values)
+        return _StoredDataset(objects, self, self._log)
 
     def quarantine(self) -> DataFrame:
         """Read the rejected rows with their cause. A withdrawn value shows as its two extremes."""
@@ -196,6 +200,18 @@ class FeatureStore:
         return self.ledger.appended("rejected").unionByName(conflicts, allowMissingColumns=True)
 
 
+class _StoredDataset(CheckedDataset):
+    """The values of a store. The aggregate that pivots them also combines their parts."""
+
+    def __init__(self, objects: DataFrame, store: FeatureStore, log: FeatureLog):
+        super().__init__(objects, log.feature_ids, store.values)
+        self._log = log
+
+    def wide(self, features: Collection[int]) -> DataFrame:
+        agreed = "if(min(lo) = max(hi), min(lo), NULL)"
+        return pivot_onto(self.objects, self._log.entries(features), features, agreed)
+
+
 def split_by_day(rows: DataFrame, scratch: Scratch) -> Iterator[tuple[str, DataFrame]]:
     """Yield each value of the date column ``day`` with its rows, in order, from a single scan."""
     path = scratch.new_path()

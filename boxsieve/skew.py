@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxsieve.frames import is_small
+from boxsieve.frames import HOT_KEY_PROBE_RATE, is_small
 
 N_SALTS = 256
+MAX_FLOODED_KEYS = 1024
 MAX_BROADCAST_BYTES = 128 << 20
 _SALT = "_skew_salt"
 
@@ -47,21 +48,46 @@ def salted_join(
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
+def flood_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like :func:`salted_join`, where the rows of a key may be equal in every column.
+
+    A sample names the most frequent keys. Their rows are salted also by the partition that they
+    come from, and ``table`` is copied to all their salts. The sample never affects the result.
+    """
+    # Equal keys hash alike only in a type that both sides share.
+    shared = rows.select(*keys).union(table.select(*keys)).schema
+    digest = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in shared))
+    probe = rows.select(digest.alias("digest")).sample(fraction=HOT_KEY_PROBE_RATE, seed=0)
+    frequent = probe.groupBy("digest").count().where("count > 1").orderBy(F.desc("count"))
+    is_flooded = digest.isin([row.digest for row in frequent.take(MAX_FLOODED_KEYS)])
+
+    own_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(N_SALTS))
+    all_salts = F.sequence(F.lit(0), F.when(is_flooded, N_SALTS - 1).otherwise(0))
+    salted = rows.withColumn(_SALT, F.when(is_flooded, own_salt).otherwise(0))
+    copies = table.withColumn(_SALT, F.explode(all_salts))
+    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+
+
 def look_up(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
-    spread_by: Sequence[str],
+    spread_by: Sequence[str] | None = None,
     how: str = "inner",
     max_values: int | None = None,
 ) -> DataFrame:
     """Like :func:`salted_join`, but broadcast ``table`` if it is small.
 
-    ``max_values`` may bound the numbers that it holds. Otherwise it is measured first.
+    ``max_values`` may bound the numbers that it holds. Otherwise it is measured first. Without
+    columns to ``spread_by``, a large table takes the :func:`flood_join`.
     """
     small = _n_bytes(table) <= MAX_BROADCAST_BYTES if max_values is None else is_small(max_values)
     if small:
         return rows.join(F.broadcast(table), list(keys), how)
+    if spread_by is None:
+        return flood_join(rows, table, keys, how)
     return salted_join(rows, table, keys, spread_by, how)
 
 

@@ -91,7 +91,7 @@ class LongDataset(Dataset):
         return agreed.where("value IS NOT NULL").join(self.objects, OBJECT_KEY)
 
     def wide(self, features: Collection[int]) -> DataFrame:
-        return _pivot_onto(self.objects, self._by_object(features), features)
+        return pivot_onto(self.objects, self._by_object(features), features)
 
     def cleaning_report(self, n_values: int) -> dict[str, int]:
         return {"n_rows_left_out": sum(self.rows_per_feature.values()) - n_values}
@@ -138,11 +138,13 @@ class CheckedDataset(Dataset):
         return self._read(features).select("object_id", "feature_id", "value", "label")
 
     def wide(self, features: Collection[int]) -> DataFrame:
-        return _pivot_onto(self.objects, self.cells(features), features)
+        return pivot_onto(self.objects, self.cells(features), features)
 
 
-def _pivot_onto(objects: DataFrame, cells: DataFrame, features: Collection[int]) -> DataFrame:
-    """Add a column per feature to the objects, with the value on which its cells agree.
+def pivot_onto(
+    objects: DataFrame, cells: DataFrame, features: Collection[int], agreed: str = _AGREED_VALUE
+) -> DataFrame:
+    """Add a column per feature to the objects, with the aggregate ``agreed`` of its cells.
 
     The cells should be partitioned by object, or each is shuffled as a mostly empty wide row.
     """
@@ -150,5 +152,5 @@ def _pivot_onto(objects: DataFrame, cells: DataFrame, features: Collection[int])
         return objects
     columns = {feature: value_column(feature) for feature in sorted(features)}
     by_feature = cells.groupBy(OBJECT_KEY).pivot("feature_id", list(columns))
-    pivoted = by_feature.agg(F.expr(_AGREED_VALUE))
+    pivoted = by_feature.agg(F.expr(agreed))
     return objects.join(pivoted.toDF(*OBJECT_KEY, *columns.values()), OBJECT_KEY, "left")

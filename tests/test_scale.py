@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from boxsieve import frames, skew
 from boxsieve.operators import dependency, distances, information, masks, statistics, validation
 from boxsieve.plans.jobs import select_from_matrix
+from boxsieve.plans.store import FeatureStore
 from boxsieve.queries import measures
 from boxsieve.queries import tables as standard
 from boxsieve.queries.sql import with_parts
@@ -72,15 +73,19 @@ def test_a_pivot_cleans_the_rows_once_and_lists_no_features(spark, given, plan_o
     assert "rows_per_feature" not in vars(data)
 
 
+@pytest.mark.parametrize("value", ["double(id)", "double('NaN')"], ids=["varied", "identical"])
 @pytest.mark.parametrize("hot_id", ["1L", "bigint(NULL)"])
-def test_quarantine_joins_spread_a_third_of_the_rows_on_one_id(spark, monkeypatch, hot_id):
+def test_quarantine_joins_spread_a_third_of_the_rows_on_one_id(spark, monkeypatch, hot_id, value):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     objects = session.range(30_000).selectExpr("id AS object_id", "0 AS label")
-    rows = session.range(30_000).selectExpr(
-        f"if(id % 3 = 1, {hot_id}, id) AS object_id", "1L feature_id", "double(id) value", "0 label"
+    rows = session.range(30_000, numPartitions=64).selectExpr(
+        f"if(id % 3 = 1, {hot_id}, id) AS object_id",
+        "1L AS feature_id",
+        f"if(id % 3 = 1, {value}, double(id)) AS value",
+        "0 AS label",
     )
     marked = validation.with_row_faults(rows, objects)
     rejected = validation.rejected_rows(rows, validation.faulty_claims(LongDataset(objects, rows)))
@@ -89,6 +94,25 @@ def test_quarantine_joins_spread_a_third_of_the_rows_on_one_id(spark, monkeypatc
         assert sizes.total() == n_rows and max(sizes.values()) < n_rows / 4
 
 
+@pytest.mark.parametrize("how, n_rows", [("inner", 40_000), ("left", 40_000), ("left", 9)])
+def test_a_flood_join_equals_a_plain_one_whatever_the_key_types(spark, how, n_rows):
+    rows = spark.range(n_rows).selectExpr("nullif(int(if(id % 2 = 0, 7, id % 9)), 3) AS key")
+    table = spark.range(5, 20).selectExpr("id AS key", "id * 2 AS found")
+    joined = skew.flood_join(rows, table, ["key"], how).groupBy("key", "found").count()
+    assert_same(joined, rows_of(rows.join(table, "key", how).groupBy("key", "found").count()))
+
+
+def test_stored_values_are_combined_once_on_their_way_to_columns(spark, tmp_path, plan_of):
+    data, store = worked_example.as_long(spark), FeatureStore(spark, str(tmp_path))
+    contradicted = data.rows.where("object_id = 1").withColumn("value", F.col("value") + 1)
+    store.merge("first", data.rows, data.objects)
+    store.merge("second", contradicted, data.objects)
+    wide = store.dataset(data.objects).wide([2, 4])
+    assert plan_of(wide).count("partial_max(") == plan_of(data.objects).count("partial_max(") + 1
+    at_once = LongDataset(data.objects, data.rows.union(contradicted))
+    assert_same(wide, rows_of(at_once.wide([2, 4])))
+
+
 def test_group_totals_equal_those_of_a_window(spark):
     rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 0, id % 700) AS key")
     totals = skew.with_group_totals(rows, ["key"], ["id"], total=F.sum("id"))
