@@ -71,6 +71,20 @@ class SimilarPairs:
     #: ``(doc_id, representative)`` for each document whose set also a smaller id has.
     copies: DataFrame
 
+    def link_counts(self) -> DataFrame:
+        """Return ``(doc_id, n_links)``: how many others each document links to, copies included.
+
+        Copies are counted and never paired. A document without a link has no row.
+        """
+        n_copies = self.copies.groupBy("representative").count()
+        both_ways = self.links.selectExpr("stack(2, doc_a, doc_b, doc_b, doc_a)")
+        ends = both_ways.toDF("own", "representative")
+        partners = salted_join(ends, n_copies, ["representative"], ["own"], "left")
+        counts = n_copies.union(partners.selectExpr("own", "1 + nvl(count, 0)"))
+        totals = counts.groupBy("representative").agg(F.sum("count").alias("n_links"))
+        of_copies = salted_join(self.copies, totals, ["representative"], ["doc_id"])
+        return of_copies.select("doc_id", "n_links").union(totals)
+
 
 def near_duplicate_classes(
     documents: DataFrame, percent: int = PERCENT, shingle_words: int = SHINGLE_WORDS

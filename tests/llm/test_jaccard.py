@@ -77,6 +77,8 @@ def test_every_link_between_different_sets_is_found(spark, rows):
     found = jaccard.similar_pairs(documents(spark, rows))
     assert bag(found.links) == Counter(all_links(first.values()))
     assert bag(found.copies) == Counter((a, b) for a, b in copies if a != b)
+    n_links = Counter(id_ for link in all_links(named) for id_ in link[:2])
+    assert bag(found.link_counts()) == Counter(n_links.items())
 
 
 def test_work_for_a_large_family_follows_its_size(spark):
