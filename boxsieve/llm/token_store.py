@@ -33,10 +33,12 @@ from tokenizers import Tokenizer
 from boxsieve.frames import broadcast_if_small
 from boxsieve.llm.documents import ids_and_texts
 from boxsieve.llm.lexicon import IDS, Lexicon, joined_ids
-from boxsieve.llm.words import binaries, bytes_of, offsets_of, sliced, split_words
+from boxsieve.llm.words import binaries, bytes_of, offsets_of, release_memory, sliced, split_words
 
 #: A Python worker remembers the ids of words in up to this many bytes.
 MEMO_BYTES = 48 << 20
+#: Texts are encoded in slices of this size, each of which takes about twenty times as much memory.
+SLICE_BYTES = 1 << 20
 
 _DOCUMENTS = "shard long, doc_id long, shard_start long, shard_end long, token_ids array<int>"
 _SHARDS = "shard long, base long, n_tokens long"
@@ -150,7 +152,7 @@ def write_token_store(
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         (encoder, memo), n_written = shipped.value, 0
-        for rows in sliced(batches):
+        for rows in sliced(batches, SLICE_BYTES):
             texts = rows["text"]
             ids = _encode_by_word(encoder, texts, memo) if by_word else _encode(encoder, texts)
             lengths = ids.value_lengths().to_numpy()
@@ -166,6 +168,7 @@ def write_token_store(
                 }
             )
             n_written += places[-1]
+            release_memory()
 
     shards = ids_and_texts(documents.repartitionByRange("doc_id"))
     encoded = shards.sortWithinPartitions("doc_id", "text").mapInArrow(encode_shard, _DOCUMENTS)

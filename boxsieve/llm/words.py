@@ -34,9 +34,17 @@ def slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return runs(offsets[:-1] // n_bytes)
 
 
-def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sliced(
+    batches: Iterator[pa.RecordBatch], n_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches into the :func:`slices` of their ``text`` column."""
-    return (batch[piece] for batch in batches for piece in slices(batch["text"]))
+    return (batch[piece] for batch in batches for piece in slices(batch["text"], n_bytes))
+
+
+def release_memory() -> None:
+    """Give back what Arrow and NumPy have freed. A reused worker would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def runs(values: np.ndarray) -> Iterator[slice]:
