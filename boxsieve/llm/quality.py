@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxsieve.frames import broadcast_if_small
+from boxsieve.llm.copy_weights import weigh_texts
 from boxsieve.llm.words import (
     PUNCTUATED,
     counts_within_texts,
@@ -30,6 +30,7 @@ from boxsieve.llm.words import (
     split_words,
     whole_text,
 )
+from boxsieve.storage import Scratch
 
 N_BUCKETS = 1 << 18
 PRIOR_COUNT = 10.0
@@ -51,30 +52,31 @@ def fit_log_ratios(
     n_buckets: int = N_BUCKETS,
     prior_count: float = PRIOR_COUNT,
 ) -> np.ndarray:
-    """Return ``log(p_trusted / p_corpus)`` for every bucket, from one scan of all documents.
+    """Return ``log(p_trusted / p_corpus)`` for every bucket, from two scans of all documents.
+
+    In both multinomials, a text counts once however many copies it has, and a family of near copies
+    about once. Otherwise being copied would look like being spam. A text is trusted if any copy is.
 
     ``trusted`` lists the ``doc_id`` of the trusted ones; null, unknown and repeated ids are
     harmless. ``prior_count`` is added both to a bucket's trusted count and to the count that the
     corpus leads one to expect, so thin evidence weighs little. Without any trusted text all ratios
     are 0, and only the base rules reject.
     """
-    ids = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
-    marked = documents.select("doc_id", whole_text().alias("text")).join(
-        broadcast_if_small(ids, ids.count()), "doc_id", "left"
-    )
 
     def count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_all, n_trusted = np.zeros((2, n_buckets), np.int64)
+        n_all, n_trusted = np.zeros((2, n_buckets))
         for rows in sliced(batches):
             buckets, owner = _buckets(rows["text"], n_buckets)
-            is_trusted = np.array(rows["trusted"].is_valid())
-            n_all += np.bincount(buckets, minlength=n_buckets)
-            n_trusted += np.bincount(buckets[is_trusted[owner]], minlength=n_buckets)
+            n_all += np.bincount(buckets, np.array(rows["weight"])[owner], n_buckets)
+            n_trusted += np.bincount(buckets, np.array(rows["trusted_weight"])[owner], n_buckets)
         used = np.flatnonzero(n_all)
         yield pa.record_batch({"bucket": used, "n_all": n_all[used], "n_trusted": n_trusted[used]})
 
-    partial_counts = marked.mapInArrow(count_buckets, "bucket long, n_all long, n_trusted long")
-    totals = partial_counts.groupBy("bucket").sum("n_all", "n_trusted").toArrow()
+    with Scratch(documents.sparkSession) as scratch:
+        partial_counts = weigh_texts(documents, trusted, scratch).mapInArrow(
+            count_buckets, "bucket long, n_all double, n_trusted double"
+        )
+        totals = partial_counts.groupBy("bucket").sum("n_all", "n_trusted").toArrow()
     used, n_all, n_trusted = map(np.array, totals.columns)
     expected = n_all * (n_trusted.sum() / max(n_all.sum(), 1))
     log_ratios = np.zeros(n_buckets)

@@ -40,6 +40,17 @@ def prose(seed: int, n_words: int, n_distinct: int = 5000) -> str:
     )
 
 
+def copies_of(text: str, n_copies: int, n_changes: int) -> list[str]:
+    """Copies of a text, each with words of its own in ``n_changes`` random places."""
+    generator, copies = random.Random(0), []
+    for number in range(n_copies):
+        words = text.split(" ")
+        for place in generator.sample(range(len(words)), n_changes):
+            words[place] = prose(number * len(words) + place, 1, 10**9)
+        copies.append(" ".join(words))
+    return copies
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 

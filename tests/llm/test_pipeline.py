@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 import corpus_pipeline
 from boxsieve.llm import queries
 from boxsieve.storage import materialize
-from tests.llm.corpus import ODD_TEXTS, bag, documents, prose
+from tests.llm.corpus import ODD_TEXTS, bag, copies_of, documents, prose
 
 CLEAN = {id_: prose(id_, 120, 300) for id_ in range(100, 130)}
 QUESTION = prose(1, 20, 300)
@@ -28,9 +28,14 @@ TEXTS = {
     204: f"{prose(204, 90, 300)} jo@example.org",
 }
 KEPT = CLEAN | {204: f"{prose(204, 90, 300)} [EMAIL]"}
+COPIES = dict(enumerate(copies_of(CLEAN[102], 1000, 0) + copies_of(CLEAN[103], 1000, 1), 1000))
 
 
-@pytest.mark.parametrize("texts, kept", [(TEXTS, KEPT), ({}, {})], ids=["cases", "empty"])
+@pytest.mark.parametrize(
+    "texts, kept",
+    [(TEXTS, KEPT), (TEXTS | COPIES, KEPT), ({}, {})],
+    ids=["cases", "many copies", "empty"],
+)
 def test_every_stage_takes_effect(spark, tmp_path, texts, kept):
     tables = {
         "documents": [{"doc_id": id_, "text": text} for id_, text in texts.items()],

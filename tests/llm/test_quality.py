@@ -11,7 +11,16 @@ import pytest
 
 from boxsieve.frames import local_frame
 from boxsieve.llm import quality, queries, statements
-from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, stated, table_rows, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    bag,
+    copies_of,
+    documents,
+    prose,
+    stated,
+    table_rows,
+    words_of,
+)
 
 MEASURES = "n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 
@@ -74,6 +83,36 @@ def test_held_out_labels(spark, larger):
     assert outcomes[0, False] > 10 and outcomes[0, True] <= 1
 
 
+def test_a_text_counts_once_and_is_trusted_if_any_copy_is(spark):
+    rows = [(id_, prose(id_, 60, 300)) for id_ in range(6)]
+    copies = [(None, rows[0][1]), (9, rows[0][1]), rows[1], (None, rows[5][1])] * 100
+    ids = local_frame(spark, [(0,), (1,)], "doc_id long")
+    alone = quality.fit_log_ratios(documents(spark, rows), ids)
+    copied = quality.fit_log_ratios(documents(spark, rows + copies), ids)
+    assert abs(copied - alone).max() < 1e-9
+
+
+def test_clean_texts_with_many_copies_are_kept(spark, larger):
+    rows = table_rows(larger, "documents", "doc_id", "text")
+    trusted = queries.trusted_ids(spark, larger.folder)
+    good = {row.doc_id for row in trusted.collect()}
+    trusted = trusted.where("doc_id % 2 = 0")
+
+    def kept_ids(rows):
+        frame = documents(spark, rows)
+        kept = quality.keep_good(frame, quality.fit_log_ratios(frame, trusted))
+        return {id_ for (id_,) in bag(kept, "doc_id")}
+
+    kept, copies = kept_ids(rows), []
+    clean = [row for row in rows if row[0] in good & kept and len(words_of(row[1])) < 150]
+    for is_held_out in 0, 1:
+        originals = [text for id_, text in clean if id_ % 2 == is_held_out]
+        for n_changes in range(3):
+            copies += copies_of(originals[n_changes], 1000, n_changes)
+    copies = dict(enumerate(copies, 10**9))
+    assert kept_ids([*rows, *copies.items()]) == kept | set(copies)
+
+
 def test_empty_table(spark):
     empty = documents(spark, [])
     assert quality.assess(empty, quality.fit_log_ratios(empty, empty)).collect() == []
