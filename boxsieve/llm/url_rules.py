@@ -9,19 +9,21 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxsieve.frames import union_all
 from boxsieve.skew import look_up
 from boxsieve.storage import Scratch, materialize
 
 MIN_SUPPORT = 0.001
 MIN_COUNT = 5
 MIN_CONFIDENCE = 0.8
-MAX_BASKET = 12
+#: Baskets of more tokens are searched size by size. This affects the work, never the rules.
+SHORT_BASKET = 12
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
@@ -42,7 +44,6 @@ def mine_rules(
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
     min_count: int = MIN_COUNT,
-    max_basket: int = MAX_BASKET,
 ) -> DataFrame:
     """Mine the token sets that mark a URL as bad, from all rows of ``(url, is_bad)``.
 
@@ -51,32 +52,47 @@ def mine_rules(
     A rule that only adds tokens to another is left out. Rows with a null label are ignored, and a
     repeated row counts again.
 
-    One long URL that is sent often would have exponentially many frequent subsets. So each bad URL
-    proposes sets from its ``max_basket`` most telling tokens; they are measured on whole URLs.
+    Every such rule is found, although one long URL that is sent often has exponentially many
+    frequent subsets. A token that is confident alone is a rule and part of no other. Of the rest,
+    *twins*, which occur in exactly the same URLs, are searched as one. What remains of a URL is its
+    *basket*. FP-growth mines the short baskets, and :func:`_grown_sets` the long ones.
 
     Returns ``tokens`` (sorted), ``anchor`` (the rarest of them), ``support`` and ``confidence``.
     """
     with Scratch(labelled.sparkSession) as scratch:
-        urls = labelled.select(_tokens().alias("own"), "is_bad").dropna()
-        urls = scratch.write(urls.withColumn("row", F.monotonically_increasing_id()))
+        urls = labelled.select(
+            _tokens().alias("own"), F.lit(1).alias("n"), F.col("is_bad").cast("int").alias("n_bad")
+        )
+        urls = scratch.write(urls.dropna().withColumn("row", F.monotonically_increasing_id()))
         n_urls = urls.count()
         least = max(min_count, math.ceil(min_support * n_urls), 1)
-        singles = _tally(urls.withColumn("token", F.explode("own")), "token")
-        frequent = scratch.write(singles.where(F.col("n_bad") >= least))
+        confident = F.col("confidence") >= min_confidence
+        entries = urls.select("row", "n", "n_bad", F.explode("own").alias("token"))
+        frequent = scratch.write(_frequent_tokens(entries, least))
+
+        weak = look_up(entries, frequent.where(~confident).select("token"), ["token"], ["row"])
+        own = F.sort_array(F.collect_list("token")).alias("own")
+        baskets = scratch.write(weak.groupBy("row", "n", "n_bad").agg(own))
+        distinct = scratch.write(_tally(baskets, "own").drop("confidence"))
+        is_bad, is_short = F.col("n_bad") > 0, F.size("own") <= SHORT_BASKET
 
-        itemsets = _frequent_sets(urls.where("is_bad"), frequent, least, max_basket, scratch)
+        itemsets = _frequent_sets(baskets.where(is_bad & is_short), least).where("size(tokens) > 1")
         members = itemsets.withColumn("token", F.explode("tokens"))
         rarest = F.min_by("token", F.struct("n", "token")).alias("anchor")
         candidates = look_up(members, frequent, ["token"], ["tokens"]).groupBy("tokens").agg(rarest)
+        mined = _tally(_matches(distinct, scratch.write(candidates), "own"), "tokens", "anchor")
 
-        measured = _tally(_matches(urls, scratch.write(candidates), "row"), "tokens", "anchor")
-        rules = measured.where(F.col("confidence") >= min_confidence).select(
-            "tokens", "anchor", (F.col("n_bad") / max(n_urls, 1)).alias("support"), "confidence"
+        singles = frequent.selectExpr(
+            "array(token) AS tokens", "token AS anchor", "n", "n_bad", "confidence"
         )
-        rules = scratch.write(rules)
+        long = distinct.where(is_bad & ~is_short).select("own")
+        grown = _grown_sets(singles, long, distinct, least, confident, scratch)
+        rules = union_all([singles, mined, *grown]).where(confident).dropDuplicates(["tokens"])
+        rules = scratch.write(rules.withColumn("support", F.col("n_bad") / max(n_urls, 1)))
         nested = _matches(rules.select(F.col("tokens").alias("own")), rules, "own")
         redundant = nested.where("own != tokens").select(F.col("own").alias("tokens"))
-        return materialize(rules.join(redundant, "tokens", "left_anti"))
+        rules = scratch.write(rules.join(redundant, "tokens", "left_anti"))
+        return materialize(_with_every_twin(rules, frequent))
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:
@@ -140,26 +156,77 @@ def _tokens() -> Column:
     return F.array_distinct(F.concat(marked(1, "host:"), marked(2, "path:"), marked(3, "query:")))
 
 
-def _tally(urls: DataFrame, *keys: str) -> DataFrame:
-    counts = urls.groupBy(*keys).agg(F.count("*").alias("n"), F.count_if("is_bad").alias("n_bad"))
+def _tally(urls: DataFrame, *keys: str, **others: Column) -> DataFrame:
+    totals = {"n": F.sum("n"), "n_bad": F.sum("n_bad"), **others}
+    counts = urls.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
     return counts.withColumn("confidence", F.col("n_bad") / F.col("n"))
 
 
-def _frequent_sets(
-    bad: DataFrame, frequent: DataFrame, least: int, max_basket: int, scratch: Scratch
-) -> DataFrame:
-    """Run FP-growth for the sets of tokens that ``least`` or more of the bad URLs propose."""
-    tokens = look_up(bad.withColumn("token", F.explode("own")), frequent, ["token"], ["row"])
-    ranked = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)
-    baskets = tokens.groupBy("row").agg(F.slice(ranked["token"], 1, max_basket).alias("items"))
-    baskets = scratch.write(baskets)
+def _frequent_tokens(entries: DataFrame, least: int) -> DataFrame:
+    """Tally the tokens of ``least`` or more bad URLs, with one ``token`` for all its ``twins``.
+
+    Twins are known by their counts and a 128-bit checksum of their rows.
+    """
+    checksum = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "row", "row")) for seed in range(2)))
+    tokens = _tally(entries, "token", checksum=checksum).where(F.col("n_bad") >= least)
+    alike = tokens.groupBy("checksum", "n", "n_bad", "confidence")
+    merged = alike.agg(F.min("token").alias("token"), F.collect_list("token").alias("twins"))
+    return merged.drop("checksum")
+
+
+def _frequent_sets(baskets: DataFrame, least: int) -> DataFrame:
+    """Run FP-growth for the sets of tokens that ``least`` or more of the baskets hold."""
     n_baskets = baskets.count()
-    if not n_baskets:
-        return baskets.select(F.col("items").alias("tokens"))
-    model = FPGrowth(minSupport=(least - 0.5) / n_baskets).fit(baskets)
+    if n_baskets < least:
+        return baskets.select(F.col("own").alias("tokens")).limit(0)
+    model = FPGrowth(itemsCol="own", minSupport=(least - 0.5) / n_baskets).fit(baskets)
     return model.freqItemsets.select(F.array_sort("items").alias("tokens"))
 
 
+def _grown_sets(
+    sets: DataFrame,
+    long: DataFrame,
+    baskets: DataFrame,
+    least: int,
+    confident: Column,
+    scratch: Scratch,
+) -> Iterator[DataFrame]:
+    """Grow ``sets`` token by token within the ``long`` baskets, tallying them on all ``baskets``.
+
+    FP-growth prunes by support alone. Here a set also stops growing once it is confident, or if
+    one of its tokens excludes no good URL: any rule that held it would do without that token.
+    """
+    while not (long.isEmpty() or sets.where(~confident).isEmpty()):
+        parents = sets.where(~confident).selectExpr("tokens", "anchor", "n - n_bad AS n_good")
+        added = F.explode(F.array_except("own", "tokens")).alias("token")
+        steps = _matches(long, parents, "own").select(*parents.columns, added).distinct()
+        steps = steps.withColumn("tokens", F.array_sort(F.array_append("tokens", F.col("token"))))
+        candidates = steps.groupBy("tokens").agg(
+            F.count("*").alias("n_parents"),
+            F.min("n_good").alias("n_good_before"),
+            F.min_by("anchor", F.struct("n_good", "anchor")).alias("anchor"),
+        )
+        candidates = scratch.write(candidates.where("n_parents = size(tokens)").drop("n_parents"))
+        measured = _tally(_matches(baskets, candidates, "own"), *candidates.columns)
+        useful = measured.where(F.col("n_bad") >= least).where("n - n_bad < n_good_before")
+        sets = scratch.write(useful.drop("n_good_before"))
+        yield sets
+
+
+def _with_every_twin(rules: DataFrame, frequent: DataFrame) -> DataFrame:
+    """State each rule once for every way to choose among the twins of its tokens."""
+    longest = rules.agg(F.max(F.size("tokens"))).first()[0] or 1
+    rule, picks = ["tokens", "support", "confidence"], [f"pick_{n}" for n in range(longest)]
+    members = rules.select(*rule, F.explode("tokens").alias("token"))
+    members = look_up(members, frequent.select("token", "n", "twins"), ["token"], ["tokens"])
+    rarest_first = F.sort_array(F.collect_list(F.struct("n", "token", "twins")))["twins"]
+    chosen = members.groupBy(*rule).agg(rarest_first.alias("choices"))
+    for place, pick in enumerate(picks):
+        chosen = chosen.withColumn(pick, F.explode_outer(F.get("choices", place)))
+    tokens = F.array_sort(F.array_compact(F.array(*picks))).alias("tokens")
+    return chosen.select(tokens, F.col(picks[0]).alias("anchor"), "support", "confidence")
+
+
 def _matches(rows: DataFrame, rules: DataFrame, spread_by: str) -> DataFrame:
     """Pair rows with the rules whose tokens are all among their ``own``.
 

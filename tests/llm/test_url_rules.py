@@ -14,6 +14,9 @@ from boxsieve.frames import local_frame
 from boxsieve.llm import queries, statements, url_rules
 from tests.llm.corpus import bag, plan_of, stated, with_clashing_columns
 
+WORDS = [a + b for a in "abcdefgh" for b in "abcdefgh"]
+LONG_URL = "http://spam.net/" + "/".join(WORDS)
+
 
 def labelled_urls(seed, n):
     """URLs are bad on one host, and on another only under one path; a few labels are wrong."""
@@ -93,9 +96,44 @@ def test_odd_urls(spark, mined):
 
 
 def test_a_long_url_that_is_sent_often_does_not_explode(spark):
-    url = "http://spam.net/" + "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
-    rules = mine(spark, [(url, True), ("http://news.net/", False)] * 50, max_basket=4).collect()
-    assert [len(rule.tokens) for rule in rules] == [1] * 4
+    rules = mine(spark, [(LONG_URL, True), ("http://news.net/", False)] * 50)
+    expected = [["host:spam"], *([f"path:{word}"] for word in WORDS)]
+    assert sorted(rule.tokens for rule in rules.collect()) == expected
+    other, no_list = pages(spark, [(1, "http://spam.net/other")]), url_rules.listed_rules(spark, {})
+    assert url_rules.judge_urls(other, no_list, rules).first().verdict == "block"
+
+
+def test_tokens_that_always_occur_together_each_get_their_rule(spark):
+    good = ["http://spam.net/", LONG_URL.replace("spam", "news")]
+    rules = mine(spark, [(LONG_URL, True), *((url, False) for url in good)] * 50).collect()
+    assert sorted(r.tokens for r in rules) == [["host:spam", f"path:{word}"] for word in WORDS]
+
+
+def test_a_long_url_of_common_words_does_not_explode(spark):
+    rows = [(LONG_URL, True), *((f"http://spam.net/{word}", False) for word in WORDS)] * 5
+    expected = [[f"path:{a}", f"path:{b}"] for a, b in combinations(WORDS, 2)]
+    assert sorted(rule.tokens for rule in mine(spark, rows).collect()) == expected
+
+
+def test_long_and_short_urls_give_all_the_smallest_rules(spark):
+    generator, rows, n_all, n_bad = random.Random(3), [], Counter(), Counter()
+    for _ in range(60):
+        words = generator.sample(WORDS[:14], generator.choice([3, 5, 7, 9, 13]))
+        words += ["twin"] * ("aa" in words)
+        is_bad = generator.random() < len(words) / 15
+        rows.append(("http:///" + "/".join(words), is_bad))
+        tokens = sorted(f"path:{word}" for word in words)
+        subsets = [some for n in range(len(tokens)) for some in combinations(tokens, n + 1)]
+        n_all.update(subsets)
+        n_bad.update(subsets * is_bad)
+    expected = []
+    for tokens in sorted(n_bad, key=len):
+        n, confidence = n_bad[tokens], n_bad[tokens] / n_all[tokens]
+        if n >= 5 and confidence >= 0.8 and not any({*r[0]} < {*tokens} for r in expected):
+            expected.append((list(tokens), n / len(rows), confidence))
+    assert max(len(rule[0]) for rule in expected) > 2
+    found = [(r.tokens, r.support, r.confidence) for r in mine(spark, rows).collect()]
+    assert sorted(found) == sorted(expected)
 
 
 def test_empty_tables(spark):
