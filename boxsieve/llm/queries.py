@@ -13,7 +13,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxsieve.llm import backoff, bpe, jaccard, pii, quality, repeats, url_rules, warc
+from boxsieve.llm import (
+    backoff,
+    bpe,
+    clustering,
+    jaccard,
+    pii,
+    quality,
+    repeats,
+    simhash,
+    url_rules,
+    warc,
+)
 from boxsieve.llm.decontamination import find_contamination
 from boxsieve.llm.token_store import write_token_store
 from boxsieve.skew import look_up
@@ -24,6 +35,7 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
     "benchmark": "item_id bigint, text string",
     "labels": "doc_id bigint, quality int, toxic int",
+    "embeddings": "vec_id bigint, embedding array<float>",
 }
 
 #: Files in the folder that the environment variable ``TOKENIZER_DIR`` names.
@@ -42,6 +54,7 @@ URL_LIST = {
 #: The kinds of personal data that the report counts and digests.
 BASE_KINDS = ["email", "ip", "card", "phone"]
 SEGMENT_BYTES = 16 << 10
+EMBEDDING_COMPONENTS = 64
 #: Roughly how much work a byte of text is, for :func:`~boxsieve.storage.spread_out`.
 _TEXT_EFFORT = 16
 
@@ -169,6 +182,26 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its SimHash, and the smallest id that close fingerprints lead to."""
+    classes = simhash.near_duplicate_classes(read_documents(spark, data_dir))
+    return classes.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster all embeddings, and report each one's cluster, its distance and the inertia."""
+    vectors = clustering.quantize(read_table(spark, data_dir, "embeddings"), EMBEDDING_COMPONENTS)
+    found = clustering.cluster_vectors(vectors, clustering.first_centroids(vectors))
+    clusters = found.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        found.clusters.agg(F.sum("inertia")).scalar().alias("inertia"),
+        F.expr("sha2(array_join(cast(centroid AS array<string>), ','), 256) AS centroid_sha256"),
+    )
+    described = look_up(found.assignments, clusters, ["cluster"], ["vec_id"])
+    return described.select("vec_id", "cluster", "distance", *clusters.columns[1:])
+
+
 def _little_endian(ids: pa.Array) -> Iterator[np.ndarray]:
     """Yield each list of ids as unsigned 32-bit integers, for a checksum."""
     return (np.asarray(row.values, "<u4") for row in ids)

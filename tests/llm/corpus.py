@@ -15,7 +15,8 @@ from boxsieve.frames import local_frame
 #: Names that the operators use for columns of their own.
 CLASHING = """block shard keys counts size band rank root label head start end starts ends tokens
     words shape place key kept score spans trusted token_ids decoded digest payload original host
-    path rule verdict own anchor item_id component_id""".split()
+    path rule verdict own anchor item_id component_id fingerprint mask group bucket vector cluster
+    previous expiry distance phrase count word row pattern n_tokens round_trips""".split()
 
 ODD_TEXTS = [
     None,
