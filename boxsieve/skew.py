@@ -10,8 +10,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from boxsieve.frames import HOT_KEY_PROBE_RATE, is_small
+from boxsieve.functions.values import quoted
 
 N_SALTS = 256
 MAX_FLOODED_KEYS = 1024
@@ -92,7 +94,15 @@ def look_up(
 
 
 def _n_bytes(table: DataFrame) -> int:
-    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    """Measure a table as rows. Only the columns whose values vary in size are read."""
+    sizes = [F.lit(8 * len(table.columns))]
+    for field in table.schema:
+        column = F.col(quoted(field.name))
+        if isinstance(field.dataType, StringType | BinaryType):
+            sizes.append(F.zeroifnull(F.octet_length(column)))
+        elif isinstance(field.dataType, ArrayType | MapType | StructType):
+            sizes.append(F.zeroifnull(F.octet_length(F.to_json(column))))
+    return table.agg(F.sum(sum(sizes))).first()[0] or 0
 
 
 def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
