@@ -17,6 +17,7 @@ from boxsieve.llm import (
     backoff,
     bpe,
     clustering,
+    collocations,
     jaccard,
     pii,
     quality,
@@ -54,6 +55,7 @@ URL_LIST = {
 #: The kinds of personal data that the report counts and digests.
 BASE_KINDS = ["email", "ip", "card", "phone"]
 SEGMENT_BYTES = 16 << 10
+COLLOCATIONS_PER_LANGUAGE = 2000
 EMBEDDING_COMPONENTS = 64
 #: Roughly how much work a byte of text is, for :func:`~boxsieve.storage.spread_out`.
 _TEXT_EFFORT = 16
@@ -182,6 +184,13 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each language's strongest collocations of two or three words, with their counts."""
+    counts = collocations.count_phrases(read_documents(spark, data_dir))
+    best = collocations.rank_collocations(counts).where(F.col("rank") <= COLLOCATIONS_PER_LANGUAGE)
+    return best.toDF("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
 def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash, and the smallest id that close fingerprints lead to."""
     classes = simhash.near_duplicate_classes(read_documents(spark, data_dir))

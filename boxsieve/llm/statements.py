@@ -90,3 +90,42 @@ SELECT page_id, host, path, arg_max(domain || prefix, length(domain || prefix))
 FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
 GROUP BY ALL
 """
+
+TOP_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+), split AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words, unnest([1, 2, 3]) AS width
+    FROM pieces
+), counts AS (
+    SELECT lang, words, count(*) AS f
+    FROM (
+        SELECT lang,
+            unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS words
+        FROM split
+    ) GROUP BY ALL
+), candidates AS (
+    SELECT lang, words, f AS a FROM counts WHERE len(words) > 1 AND f >= 10
+), inside AS (
+    SELECT lang, unnest([words[:2], words[2:]]) AS words, a FROM candidates WHERE len(words) = 3
+), cuts AS (
+    SELECT lang, words, a, unnest(range(1, len(words))) AS k FROM candidates c
+    WHERE NOT EXISTS (
+        FROM inside i WHERE i.lang = c.lang AND i.words = c.words AND 100 * i.a >= 50 * c.a)
+), scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, a, head.f AS l, rest.f AS r,
+        (1000000::HUGEINT * a * a // (head.f::HUGEINT * rest.f))::BIGINT AS score
+    FROM cuts c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN counts rest ON rest.lang = c.lang AND rest.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+), totals AS (
+    SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang) QUALIFY rank <= 2000
+"""
