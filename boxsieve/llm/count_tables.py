@@ -1,21 +1,12 @@
 """Count tables of n-grams, partitioned by hash, and the join of documents' n-grams to them.
 
-A corpus has several n-grams for every word, and a Spark row for each would outweigh the text many
-times over. So the relations here hold their columns packed, many entries to a row:
-
-* A *block* is a few megabytes of documents, with their words replaced by hashes.
-* A *shard* is a range of the 64-bit n-gram keys, sized to fit in a task's memory.
-* The *exploded n-grams* have one row per block and shard, with the block's distinct keys in that
-  shard. However frequent an n-gram is, a block sends it only once.
-* A *count table* has one row per shard, with its sorted keys and their counts.
-
-The shards are worked through in a few *waves*, so that only a part of the exploded n-grams is on
-disk at any time.
+A *block* is a few megabytes of documents, with their words replaced by hashes. Its n-grams are
+exploded into 64-bit keys, which ``waves`` counts and joins shard by shard. A *count table* has one
+row per shard, with its sorted keys and their counts.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -24,60 +15,38 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxsieve.frames import union_all
 from boxsieve.llm.documents import ids_and_texts
-from boxsieve.llm.words import (
-    binaries,
-    bytes_of,
-    dense_ranks,
-    offsets_of,
-    run_starts,
-    runs,
-    sliced,
-    split_words,
-)
+from boxsieve.llm.packing import LARGE_ROWS, Entries, entries_of, pack_numbers, unpack_numbers
+from boxsieve.llm.waves import Shards, Wave, answers_to, waves
+from boxsieve.llm.words import sliced, split_words
 from boxsieve.storage import Scratch, shared_folder, write_table
 
 NGRAMS_PER_SHARD = 1 << 20
-MAX_WAVES = 4
-MIN_SHARDS_PER_WAVE = 48
-
-#: Parquet options for rows of a megabyte or more, which must not pile up in a row group.
-LARGE_ROWS = {
-    "compression": "zstd",
-    "parquet.block.size": 16 << 20,
-    "parquet.enable.dictionary": False,
-    "parquet.page.size.row.check.min": 1,
-}
 
 _BLOCKS = (
     "block long, n_words long, doc_ids array<long>, lengths binary, vocabulary binary, codes binary"
 )
-_EXPLODED = "shard long, block long, keys binary, counts binary"
-_COUNTS = "shard long, keys binary, counts binary"
-_JOINED = "shard long, block long, counts binary"
 
 
 @dataclass(frozen=True)
 class Block:
     """Consecutive documents, as tasks see them."""
 
-    number: int
     doc_ids: pa.Array
     lengths: np.ndarray  # the number of words of each document
     hashes: np.ndarray  # the words of all of them
 
     @classmethod
-    def unpack(cls, rows: pa.RecordBatch | pa.Table, row: int = 0) -> Block:
+    def unpack(cls, row: pa.RecordBatch | pa.Table) -> Block:
         def numbers(name: str, kind: type) -> np.ndarray:
-            return np.frombuffer(rows[name][row].as_buffer(), kind)
+            return np.frombuffer(row[name][0].as_buffer(), kind)
 
-        hashes = numbers("vocabulary", np.uint64)[_unpack_numbers(numbers("codes", np.uint8))]
-        doc_ids = rows["doc_ids"][row].values
-        return cls(rows["block"][row].as_py(), doc_ids, numbers("lengths", np.int64), hashes)
+        hashes = numbers("vocabulary", np.uint64)[unpack_numbers(numbers("codes", np.uint8))]
+        return cls(row["doc_ids"][0].values, numbers("lengths", np.int64), hashes)
 
 
 #: Lists the n-gram keys of a block, once for every time that they are to be counted.
@@ -96,7 +65,7 @@ class CountTable:
         """Return the table unpacked, as ``(key, count)``."""
 
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for keys, counts in map(_entries, batches):
+            for keys, counts in map(entries_of, batches):
                 yield pa.record_batch({"key": keys.view(np.int64), "count": counts})
 
         return self.shards.mapInArrow(unpack, "key long, count long")
@@ -117,15 +86,21 @@ class Ngrams:
     def __init__(self, blocks: DataFrame, ngrams_of: NgramsOf, per_word: int):
         self._blocks, self._ngrams_of = blocks, ngrams_of
         self.n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
-        self._n_shards = self.n_words * per_word // NGRAMS_PER_SHARD + 1
+        self._n_ngrams = self.n_words * per_word
+        self._n_shards = self._n_ngrams // NGRAMS_PER_SHARD + 1
+
+    def exploded(self, n_shards: int) -> Iterator[Wave]:
+        """Yield the blocks' distinct n-grams, each with its count within its block, by waves."""
+        tally = partial(_tally, ngrams_of=self._ngrams_of)
+        return waves(self._blocks, tally, _EqualRanges(n_shards), self._n_ngrams)
 
     def count(self, min_count: int) -> CountTable:
         """Count the n-grams that occur ``min_count`` times or more, into the shared folder."""
-        parts = []
-        for wave in _waves(self._n_shards):
-            exploded = _explode(self._blocks, self._ngrams_of, self._n_shards, wave)
-            path = shared_folder(exploded.sparkSession, "counts")
-            parts.append(write_table(_count(exploded, min_count), path, options=LARGE_ROWS))
+        spark = self._blocks.sparkSession
+        parts = [
+            write_table(wave.count(min_count), shared_folder(spark, "counts"), options=LARGE_ROWS)
+            for wave in self.exploded(self._n_shards)
+        ]
         return CountTable(union_all(parts), self._n_shards)
 
     def map_with_counts(
@@ -137,52 +112,39 @@ class Ngrams:
         It is 0 for a key that the table lacks. Without a ``table``, the n-grams that occur twice or
         more in the blocks themselves are counted, from the same shuffle that feeds the join.
         """
-        ngrams_of, n_shards = self._ngrams_of, table.n_shards if table else self._n_shards
-        parts = []
-        for wave in _waves(n_shards):
-            exploded = _explode(self._blocks, ngrams_of, n_shards, wave)
-            in_wave = F.col("shard").between(wave.start, wave.stop - 1)
-            counts = table.shards.where(in_wave) if table else _count(exploded, 2)
-            parts.append(scratch.write(_join(exploded, counts), options=LARGE_ROWS))
-        by_block = self._blocks.groupBy("block").cogroup(union_all(parts).groupBy("block"))
-        return by_block.applyInArrow(
-            lambda rows, joined: _summarize_block(rows, joined, ngrams_of, summarize), schema
-        )
+        ngrams_of = self._ngrams_of
 
+        def summarize_block(row: pa.Table, answers: pa.Table) -> pa.Table:
+            block = Block.unpack(row)
+            return summarize(block, answers_to(ngrams_of(block), answers))
 
-def _count(exploded: DataFrame, min_count: int) -> DataFrame:
-    """Add exploded n-grams up to the rows of a count table."""
+        parts = [
+            scratch.write(wave.join(table.shards if table else wave.count(2)), options=LARGE_ROWS)
+            for wave in self.exploded(table.n_shards if table else self._n_shards)
+        ]
+        by_block = self._blocks.groupBy("block").cogroup(union_all(parts).groupBy("block"))
+        return by_block.applyInArrow(summarize_block, schema)
 
-    def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = _sum_by_key(map(_entries, batches))
-        kept = counts >= min_count
-        yield _packed_rows(keys[kept], counts[kept], np.full(kept.sum(), key[0].as_py()))
 
-    return exploded.groupBy("shard").applyInArrow(add_up, _COUNTS)
+@dataclass(frozen=True)
+class _EqualRanges(Shards):
+    """Hashed keys are spread evenly, so their shards are equally wide."""
 
+    n_shards: int
 
-def _join(exploded: DataFrame, counts: DataFrame) -> DataFrame:
-    """Join by shard, and then by key. A shard's large row of counts joins only its first row."""
-    turn = F.row_number().over(Window.partitionBy("shard").orderBy("block"))
-    table = counts.selectExpr("shard AS table_shard", "struct(keys, counts) AS table")
-    joined = exploded.withColumn("turn", turn).join(
-        table.hint("merge"), F.expr("shard = table_shard AND turn = 1"), "left"
-    )
-    return joined.sortWithinPartitions("shard", "block").mapInArrow(_match_keys, _JOINED)
+    def __len__(self) -> int:
+        return self.n_shards
 
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys >> 32) * np.uint64(self.n_shards) >> 32).view(np.int64)
 
-def _summarize_block(
-    rows: pa.Table, joined: pa.Table, ngrams_of: NgramsOf, summarize: Summarize
-) -> pa.Table:
-    """Taken in the order of their shards, the joined counts are those of the sorted keys."""
-    block = Block.unpack(rows)
-    packed, _ = bytes_of(joined.sort_by("shard")["counts"].combine_chunks())
-    return summarize(block, _unpack_numbers(packed)[dense_ranks(ngrams_of(block))])
+    def first_key(self, shard: int) -> int:
+        return ((shard << 32) + self.n_shards - 1) // self.n_shards << 32
 
 
-def _waves(n_shards: int) -> list[range]:
-    width = max(MIN_SHARDS_PER_WAVE, math.ceil(n_shards / MAX_WAVES))
-    return [range(start, min(start + width, n_shards)) for start in range(0, n_shards, width)]
+def _tally(row: pa.RecordBatch, first_key: int, last_key: int, ngrams_of: NgramsOf) -> Entries:
+    keys = ngrams_of(Block.unpack(row))
+    return np.unique(keys.compress((first_key <= keys) & (keys <= last_key)), return_counts=True)
 
 
 def _pack_blocks(batches: Iterator[pa.RecordBatch], fold_case: bool) -> Iterator[pa.RecordBatch]:
@@ -195,108 +157,6 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch], fold_case: bool) -> Iterator
                 "doc_ids": pa.ListArray.from_arrays([0, len(documents)], documents["doc_id"]),
                 "lengths": [words.lengths.tobytes()],
                 "vocabulary": [words.vocabulary_hashes().tobytes()],
-                "codes": [_pack_numbers(words.codes)[0].tobytes()],
+                "codes": [pack_numbers(words.codes)[0].tobytes()],
             }
         )
-
-
-def _explode(blocks: DataFrame, ngrams_of: NgramsOf, n_shards: int, wave: range) -> DataFrame:
-    """Return the exploded n-grams of one wave, each with its count within its block."""
-    first_key, last_key = _first_key(wave.start, n_shards), _first_key(wave.stop, n_shards) - 1
-
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (Block.unpack(batch, row) for batch in batches for row in range(len(batch))):
-            keys = ngrams_of(block)
-            keys = keys.compress((first_key <= keys) & (keys <= last_key))
-            keys, counts = np.unique(keys, return_counts=True)
-            rows = _packed_rows(keys, counts, _shard_of(keys, n_shards))
-            yield rows.add_column(1, "block", pa.array(np.full(len(rows), block.number)))
-
-    # With a fixed number of partitions, adaptive execution never splits a shard between tasks.
-    return blocks.mapInArrow(explode, _EXPLODED).repartition(len(wave), "shard")
-
-
-def _shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
-    """Shards are equal ranges of the keys, so sorted keys are in the order of their shards."""
-    return ((keys >> 32) * np.uint64(n_shards) >> 32).view(np.int64)
-
-
-def _first_key(shard: int, n_shards: int) -> int:
-    return ((shard << 32) + n_shards - 1) // n_shards << 32
-
-
-def _match_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hold one shard of the count table at a time while the exploded n-grams stream past it."""
-    known, counts = nothing = np.zeros(1, np.uint64), np.zeros(1, np.int64)
-    for rows in (batch[run] for batch in batches for run in runs(batch["shard"].to_numpy())):
-        if rows["turn"][0].as_py() == 1:
-            table = pa.RecordBatch.from_struct_array(rows["table"][:1].drop_null())
-            known, counts = _entries(table) if len(table) else nothing
-        data, offsets = bytes_of(rows["keys"])
-        keys = data.view(np.uint64)
-        places = np.searchsorted(known[:-1], keys)
-        packed, starts = _pack_numbers(np.where(known[places] == keys, counts[places], 0))
-        found = binaries(packed, starts[offsets // keys.itemsize])
-        yield pa.record_batch({"shard": rows["shard"], "block": rows["block"], "counts": found})
-
-
-def _sum_by_key(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Add up counts by key, merging as they come so that memory follows the distinct keys."""
-
-    def merged(pending: list) -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = map(np.concatenate, zip(*pending))
-        order = np.argsort(keys, kind="stable")
-        keys = keys[order]
-        starts = np.flatnonzero(run_starts(keys))
-        return keys[starts], np.add.reduceat(counts[order], starts)
-
-    pending, n_new = [], 0
-    for keys, counts in parts:
-        if n_new > NGRAMS_PER_SHARD:
-            pending, n_new = [merged(pending)], 0
-        pending.append((keys, counts))
-        n_new += len(keys)
-    return merged(pending)
-
-
-def _packed_rows(keys: np.ndarray, counts: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
-    """Pack sorted keys and their counts into one row for each shard that occurs."""
-    bounds = np.append(np.flatnonzero(run_starts(shards)), len(keys))
-    packed, starts = _pack_numbers(counts)
-    return pa.record_batch(
-        {
-            "shard": shards[bounds[:-1]],
-            "keys": binaries(keys, bounds * keys.itemsize),
-            "counts": binaries(packed, starts[bounds]),
-        }
-    )
-
-
-def _entries(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The inverse of :func:`_packed_rows`."""
-    keys, counts = (bytes_of(rows[name])[0] for name in ("keys", "counts"))
-    return keys.view(np.uint64), _unpack_numbers(counts)
-
-
-def _pack_numbers(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Write non-negative integers as base-128 varints; also return where each begins."""
-    widths = np.ones(len(numbers), np.int8)
-    for bits in range(7, int(numbers.max(initial=0)).bit_length(), 7):
-        widths += numbers >= 1 << bits
-    starts = offsets_of(widths)
-    packed, places = np.empty(starts[-1], np.uint8), starts[:-1]
-    while len(numbers):
-        more = numbers >= 128
-        packed[places] = numbers & 127 | more.view(np.uint8) << 7
-        places, numbers = places[more] + 1, numbers[more] >> 7
-    return packed, starts
-
-
-def _unpack_numbers(packed: np.ndarray) -> np.ndarray:
-    """Read varints, each backwards from its last byte."""
-    ends = np.flatnonzero(packed < 128)
-    numbers, widths = packed[ends].astype(np.int64), np.diff(ends, prepend=-1)
-    for back in range(1, widths.max(initial=0)):
-        longer = np.flatnonzero(widths > back)
-        numbers[longer] = numbers[longer] << 7 | packed[ends[longer] - back] & 127
-    return numbers

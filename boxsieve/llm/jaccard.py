@@ -9,8 +9,10 @@ more. Shingles are compared by 64-bit hashes; nothing else is approximate.
    prefixes in this order meet (Xiao et al., 2008), and most prefixes meet none.
 2. Sets whose prefixes meet are gathered around a *hub*, and by *bands* of sizes so narrow that
    links stay within a band or reach the next. A hub's band is cut into *tiles* of bounded size.
-3. In a tile, each set is hashed into a bitmap. The bits in which two bitmaps differ bound the
-   overlap from above (Sandes et al., 2020), and only pairs that pass intersect their sorted arrays.
+3. A set enters a tile as a *signature*: its size, a hashed bitmap and its places at its hubs. Those
+   places, and the bits in which two bitmaps differ, bound the overlap from above (Sandes et al.,
+   2020). A pair that passes under several hubs is left to the smallest.
+4. Only the sets of surviving pairs are fetched, and their sorted arrays intersected.
 
 For classes, pairs that are already connected are skipped, within tiles and between them. So a
 family of near copies costs in proportion to its members, not to their pairs.
@@ -25,13 +27,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from boxsieve.llm.components import smallest_reachable
-from boxsieve.llm.count_tables import LARGE_ROWS, Block, Ngrams, write_blocks
+from boxsieve.llm.count_tables import Block, Ngrams, write_blocks
 from boxsieve.llm.documents import without_ids
+from boxsieve.llm.packing import LARGE_ROWS
 from boxsieve.llm.words import ngram_keys, offsets_of, owners, positions, run_starts, runs
 from boxsieve.skew import salted_join, with_group_totals
 from boxsieve.storage import Scratch, freeing_shuffles, materialize
@@ -39,13 +42,21 @@ from boxsieve.storage import Scratch, freeing_shuffles, materialize
 SHINGLE_WORDS = 5
 PERCENT = 75
 
-#: A side of a tile holds about this many shingles, and this many sets at most.
+#: A side of a tile stands for about this many shingles, and this many sets at most.
 TILE_SHINGLES = 1 << 20
 TILE_SETS = 128
+#: Few pairs survive where a group's tiles are crossed, so those take this many times the sets.
+CROSSING_WIDTH = 8
 #: About this many sets of a large group go to all of its tiles, to tie them together.
 N_PIVOTS = 4
+#: One task copies a set to a *portion* of its group's tiles, which is this many at most.
+PORTION_TILES = 64
+#: A bitmap has this many bits per shingle, or up to twice as many.
+BITS_PER_SHINGLE = 4
 
+_SET = ["fingerprint", "doc_id"]
 _GROUP = ["hub", "band"]
+_TILE = [*_GROUP, "tile"]
 _SETS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -55,10 +66,13 @@ _SETS = pa.schema(
         "fingerprint": pa.binary(),
         "n_unique": pa.int64(),
         "shared": pa.binary(),
+        "bitmap": pa.binary(),
         "prefix": pa.list_(pa.int64()),
         "n_leading": pa.int64(),
     }
 )
+_SURVIVORS = """hub long, band long, tile long, portion long, fingerprint binary, doc_id long,
+    label long, slot long, partners binary"""
 _LINKS = pa.schema(dict.fromkeys(["doc_a", "doc_b", "n_common", "n_union"], pa.int64()))
 
 
@@ -124,7 +138,7 @@ def similar_pairs(
     with Scratch(spark) as scratch, freeing_shuffles(spark):
         join = _Join(documents, percent, shingle_words, scratch)
         tiles = _crossing_tiles(join.members.withColumn("label", F.col("doc_id")), scratch)
-        links = join.compare(tiles, every_link=True).distinct()
+        links = join.compare(tiles, every_link=True)
         return SimilarPairs(materialize(links), materialize(join.copies))
 
 
@@ -143,8 +157,11 @@ class _Join:
         equal = scratch.write(equal)
         self.copies = equal.where("doc_id != representative").select("doc_id", "representative")
         distinct = equal.where("doc_id = representative")
-        distinct = self.sets.join(distinct, ["fingerprint", "doc_id"], "left_semi")
+        distinct = self.sets.drop("shared").join(distinct, _SET, "left_semi").dropDuplicates(_SET)
+        distinct = scratch.write(distinct.withColumn("rank", _rank()))
         self.members = scratch.write(_group_members(distinct, scratch))
+        hubs = self.members.groupBy(*_SET).agg(F.expr("collect_set(struct(hub, n_rest)) AS hubs"))
+        self.signatures = distinct.select(*_SET, "size", "n_unique", "bitmap").join(hubs, _SET)
 
     def roots(self) -> DataFrame:
         """Connect what each tile can on its own, then compare what large groups keep apart."""
@@ -159,19 +176,30 @@ class _Join:
         links = self.scratch.write(links)
         return roots if links.isEmpty() else smallest_reachable(links.union(roots), self.scratch)
 
+    def screen(self, tiles: DataFrame) -> DataFrame:
+        """Keep the members of tiles whose signatures leave them ``partners`` of another label."""
+        percent = self.percent
+        tiles = tiles.select(*_TILE, "portion", *_SET, "label", "leads", "follows")
+        filled = _fill(tiles, self.signatures)
+        return filled.applyInArrow(lambda members: _screen_tile(members, percent), _SURVIVORS)
+
     def compare(self, tiles: DataFrame, every_link: bool = False) -> DataFrame:
-        """Fetch the sets of the tiles' members, and find links between different labels."""
-        key, tile = ["fingerprint", "doc_id"], [*_GROUP, "tile"]
-        places = tiles.groupBy(*key, "label").agg(F.collect_set(F.struct(*tile)).alias("places"))
-        filled = places.join(self.sets.select(*key, "size", "n_unique", "shared"), key)
-        filled = filled.select(F.inline("places"), "doc_id", "label", "size", "n_unique", "shared")
+        """Fetch the sets that pass :meth:`screen`, and find links between different labels."""
         percent = self.percent
 
-        def compare_tile(members: pa.Table) -> pa.Table:
-            links = _links_in_tile(members.sort_by("n_unique"), percent, every_link)
+        def compare_tile(survivors: pa.Table) -> pa.Table:
+            links = _links_in_tile(survivors.sort_by("slot"), percent, every_link)
             return pa.table(list(np.array(list(links), np.int64).reshape(-1, 4).T), schema=_LINKS)
 
-        return filled.groupBy(*tile).applyInArrow(compare_tile, from_arrow_schema(_LINKS))
+        arrays = self.sets.select(*_SET, "size", "shared").dropna().dropDuplicates(_SET)
+        filled = _fill(self.scratch.write(self.screen(tiles)), arrays)
+        return filled.applyInArrow(compare_tile, from_arrow_schema(_LINKS))
+
+
+def _fill(tiles: DataFrame, sets: DataFrame) -> GroupedData:
+    """Bring columns of the sets to their tiles: first a copy per portion, then one per tile."""
+    copies = tiles.select(*_SET, "portion").distinct().join(sets, _SET)
+    return tiles.join(copies.repartition(*_SET, "portion"), [*_SET, "portion"]).groupBy(*_TILE)
 
 
 def _write_sets(
@@ -226,6 +254,7 @@ def _describe_sets(block: Block, counts: np.ndarray, percent: int, shingle_words
             fingerprint=xxhash.xxh3_128_digest(own),
             n_unique=n_unique[i],
             shared=own[frequency > 0].tobytes(),
+            bitmap=bitmap_of(own[frequency > 0]),
             prefix=rarest_first[: n_prefix[i]].view(np.int64),
             n_leading=n_leading[i],
         )
@@ -240,33 +269,34 @@ def _band_edges(percent: int, largest: int) -> list[int]:
     return edges
 
 
+def _rank() -> Column:
+    """Sets with little text of their own rank best."""
+    share_unique = (F.col("n_unique") * 255 / F.col("size")).cast("long")
+    return F.shiftleft(share_unique, 55) + F.shiftrightunsigned(F.xxhash64("fingerprint"), 9)
+
+
 def _group_members(sets: DataFrame, scratch: Scratch) -> DataFrame:
     """Place sets in groups, so that any two that link meet where the smaller one *leads*.
 
-    A prefix shingle's hub is the best-ranked set that has it in its leading part, and sets with
-    little text of their own rank best. A family's many shingles thus lead to a few hubs, and its
-    sets travel to a few groups. Each set also visits the band below its own.
+    A prefix shingle's hub is the best-ranked set that has it in its leading part. A family's many
+    shingles thus lead to a few hubs, and its sets travel to a few groups. Each set also visits the
+    band below its own. ``n_rest`` counts its shingles from the first one of that hub on.
     """
-    share_unique = (F.col("n_unique") * 255 / F.col("size")).cast("long")
-    rank = F.shiftleft(share_unique, 55) + F.shiftrightunsigned(F.xxhash64("fingerprint"), 9)
-    described = ["rank", "fingerprint", "doc_id", "band", "band_below"]
-    ranked = scratch.write(sets.withColumn("rank", rank).select(*described, "prefix", "n_leading"))
-
-    entries = ranked.select("rank", "n_leading", F.posexplode("prefix").alias("place", "shingle"))
-    entries = entries.selectExpr("shingle", "rank", "place < n_leading AS leads")
+    entries = sets.select("rank", "n_leading", F.posexplode("prefix").alias("place", "shingle"))
+    entries = entries.selectExpr("shingle", "rank", "place", "place < n_leading AS leads")
     entries = with_group_totals(
         entries,
         ["shingle"],
         ["rank"],
         hub=F.when(F.count("*") > 1, F.min(F.when(F.col("leads"), F.col("rank")))),
     )
-    spokes = entries.dropna().groupBy("hub", "rank").agg(F.bool_or("leads").alias("leads"))
-    members = spokes.join(ranked.select(*described), "rank").selectExpr(
+    spokes = entries.dropna().groupBy("hub", "rank").agg(F.min("place").alias("place"))
+    members = spokes.join(sets, "rank").selectExpr(
         "hub",
         "rank",
-        "fingerprint",
-        "doc_id",
-        "stack(2, band, leads, band_below, false) AS (band, leads)",
+        *_SET,
+        "size - n_unique - place AS n_rest",
+        "stack(2, band, place < n_leading, band_below, false) AS (band, leads)",
     )
     members = with_group_totals(
         scratch.write(members),
@@ -276,8 +306,11 @@ def _group_members(sets: DataFrame, scratch: Scratch) -> DataFrame:
         is_led=F.bool_or("leads"),
         best_rank=F.min("rank"),
     )
-    capacity = F.least(F.lit(TILE_SETS), F.ceil(TILE_SHINGLES / (F.col("band") + 1)) + 1)
-    return members.where("is_led AND n_members > 1").withColumn("capacity", capacity)
+    return members.where("is_led AND n_members > 1").withColumn("capacity", _capacity(TILE_SETS))
+
+
+def _capacity(max_sets: int) -> Column:
+    return F.least(F.lit(max_sets), F.ceil(TILE_SHINGLES / (F.col("band") + 1)) + 1)
 
 
 def _chunk_of(n_chunks: Column) -> Column:
@@ -288,9 +321,18 @@ def _own_tiles(members: DataFrame) -> DataFrame:
     """Deal every member to one tile of its group, and the group's pivots to all of them."""
     n_tiles = F.ceil(F.col("n_members") / F.col("capacity"))
     is_pivot = F.expr(f"rank = best_rank OR pmod(hash(fingerprint), n_members) < {N_PIVOTS}")
-    every_tile = F.sequence(F.lit(0), n_tiles - 1)
-    tiles = F.when(is_pivot, every_tile).otherwise(F.array(_chunk_of(n_tiles)))
-    return members.withColumns({"tile": F.explode(tiles), "label": F.col("doc_id")})
+    first = F.when(is_pivot, 0).otherwise(_chunk_of(n_tiles))
+    dealt = _in_portions(members, "tile", first, F.when(is_pivot, n_tiles - 1).otherwise(first))
+    return dealt.withColumns({"label": F.col("doc_id"), "follows": F.lit(True)})
+
+
+def _in_portions(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
+    """Repeat each row for the numbers from ``first`` to ``last``, one ``portion`` per task."""
+    portions = F.sequence(*(F.floor(end / PORTION_TILES) for end in (first, last)))
+    start = F.col("portion") * PORTION_TILES
+    numbers = F.sequence(F.greatest(start, first), F.least(start + PORTION_TILES - 1, last))
+    spread = rows.withColumn("portion", F.explode(portions)).repartition(*_SET, "portion")
+    return spread.withColumn(name, F.explode(numbers))
 
 
 def _crossing_tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
@@ -298,9 +340,9 @@ def _crossing_tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
 
     A label with many members forms a *pile* of its own, and the other members share a mixed pile.
     """
-    members = scratch.write(members)
+    members = scratch.write(members.withColumn("capacity", _capacity(CROSSING_WIDTH * TILE_SETS)))
     counted = with_group_totals(members, [*_GROUP, "label"], ["fingerprint"], n_alike=F.count("*"))
-    mixed = F.col("n_alike") * 2 <= F.col("capacity")
+    mixed = F.col("n_alike") * 2 <= F.least("capacity", "n_members")
     sides = counted.withColumns(
         {
             "mixed": mixed,
@@ -316,41 +358,98 @@ def _crossing_tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
     facing = salted_join(sides, piles, _GROUP, ["fingerprint"]).where(
         "as_leader != other.as_leader AND (mixed OR other.mixed OR pile != other.pile)"
     )
-    facing = facing.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("other.n") - 1)))
+    facing = _in_portions(facing, "chunk", F.lit(0), F.col("other.n") - 1)
     own = F.xxhash64(*pile, _chunk_of(F.col("n")))
     other = F.xxhash64(*(f"other.{name}" for name in pile), "chunk")
-    return facing.withColumn("tile", own.bitwiseXOR(other))
-
-
-def _links_in_tile(members: pa.Table, percent: int, every_link: bool) -> Iterator[tuple]:
-    """Yield the links between differently labelled members, or just enough to connect them."""
-    sets = [np.frombuffer(shared, np.uint64) for shared in members["shared"].to_pylist()]
-    ids, labels, sizes = (np.array(members[name]) for name in ("doc_id", "label", "size"))
-    n_shared = sizes - np.array(members["n_unique"])
-    bitmaps = bitmap_signatures(sets)
-    for i in range(len(sets) - 1):
-        others = i + 1 + np.flatnonzero(labels[i + 1 :] != labels[i])
-        needed = -(percent * (sizes[i] + sizes[others]) // -(100 + percent))
+    roles = {"leads": F.col("as_leader"), "follows": ~F.col("as_leader")}
+    return facing.withColumns({"tile": own.bitwiseXOR(other), **roles})
+
+
+def _needed_overlap(size: np.ndarray, other_size: np.ndarray, percent: int) -> np.ndarray:
+    return -(percent * (size + other_size) // -(100 + percent))
+
+
+def _screen_tile(members: pa.Table, percent: int) -> pa.Table:
+    """Pair each member that leads with the larger ones that follow, and keep those in a pair.
+
+    A survivor's ``slot`` is its place among the survivors, and its ``partners`` are a bit per slot.
+    """
+    members = members.sort_by([("size", "ascending"), ("fingerprint", "ascending")])
+    labels, sizes, n_unique, leads, follows = (
+        np.array(members[name]) for name in ("label", "size", "n_unique", "leads", "follows")
+    )
+    n_shared, bitmaps = sizes - n_unique, folded(members["bitmap"].to_pylist())
+    hubs = _Hubs(members["hubs"].combine_chunks(), members["hub"][0].as_py())
+    paired = np.zeros((len(members), len(members)), bool)
+    for i in np.flatnonzero(leads):
+        needed = _needed_overlap(sizes[i], sizes, percent)
+        possible = follows & (labels != labels[i]) & (hubs.bounds_here(i) >= needed)
+        others = i + 1 + np.flatnonzero(possible[i + 1 :])
         n_apart = np.bitwise_count(bitmaps[others] ^ bitmaps[i]).sum(axis=1, dtype=np.int64)
-        n_apart = np.maximum(n_apart, abs(n_shared[others] - n_shared[i]))
-        possible = (n_shared[others] + n_shared[i] - n_apart) // 2 >= needed
-        for j, least in zip(others[possible], needed[possible]):
-            if labels[j] != labels[i] and (n_common := _overlap(sets[i], sets[j])) >= least:
+        others = others[(n_shared[others] + n_shared[i] - n_apart) // 2 >= needed[others]]
+        if len(others):
+            paired[i, others] = hubs.bounds_at_smaller(i)[others] < needed[others]
+    kept = np.flatnonzero(paired.any(axis=0) | paired.any(axis=1))
+    partners = [row.tobytes() for row in np.packbits(paired[np.ix_(kept, kept)], axis=1)]
+    survivors = members.select([*_TILE, "portion", *_SET, "label"]).take(kept)
+    survivors = survivors.append_column("slot", pa.array(np.arange(len(kept))))
+    return survivors.append_column("partners", pa.array(partners, pa.binary()))
+
+
+class _Hubs:
+    """The hubs of a tile's members.
+
+    If the first shingle that two sets share leads to a hub, then they share no more than the
+    smaller of their ``n_rest`` there. So a pair that links passes that bound under one hub at
+    least.
+    """
+
+    def __init__(self, lists: pa.ListArray, own_hub: int):
+        hubs, n_rest = map(np.array, lists.flatten().flatten())
+        self._offsets = offsets_of(np.array(lists.value_lengths()))
+        self._here, self._at_smaller = n_rest[hubs == own_hub], np.where(hubs < own_hub, n_rest, 0)
+        _, self._codes = np.unique(hubs, return_inverse=True)
+
+    def bounds_here(self, member: int) -> np.ndarray:
+        """Bound a member's overlap with each member, under the tile's own hub."""
+        return np.minimum(self._here, self._here[member])
+
+    def bounds_at_smaller(self, member: int) -> np.ndarray:
+        """Return the largest such bound under any smaller hub that both have."""
+        own, entries = np.zeros_like(self._at_smaller), slice(*self._offsets[member : member + 2])
+        own[self._codes[entries]] = self._at_smaller[entries]
+        bounds = np.minimum(own[self._codes], self._at_smaller)
+        return np.maximum.reduceat(bounds, self._offsets[:-1])
+
+
+def _links_in_tile(survivors: pa.Table, percent: int, every_link: bool) -> Iterator[tuple]:
+    """Yield the links between partners, or just enough of them to connect their labels."""
+    sets = [np.frombuffer(shared, np.uint64) for shared in survivors["shared"].to_pylist()]
+    ids, labels, sizes = (np.array(survivors[name]) for name in ("doc_id", "label", "size"))
+    for i, bits in enumerate(survivors["partners"].to_pylist()):
+        others = np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8)))
+        others = others[labels[others] != labels[i]]
+        for j, needed in zip(others, _needed_overlap(sizes[i], sizes[others], percent)):
+            if labels[j] != labels[i] and (n_common := _overlap(sets[i], sets[j])) >= needed:
                 yield *sorted((ids[i], ids[j])), n_common, sizes[i] + sizes[j] - n_common
                 if not every_link:
                     labels = np.where(labels == labels[j], labels[i], labels)
 
 
-def bitmap_signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """Hash sets of keys into rows of 64-bit words, with four bits per key of the largest set.
+def bitmap_of(keys: np.ndarray) -> bytes:
+    """Hash a set of keys into a bitmap, in which each key flips one bit.
 
-    Two sets differ in at least as many keys as their bitmaps differ in bits.
+    Shared keys cancel, so two sets differ in at least as many keys as their bitmaps in bits.
     """
-    sizes = np.array([len(keys) for keys in sets])
-    n_bits = 64 * (sizes.max() // 16 + 1)
-    bits = np.zeros((len(sets), n_bits), bool)
-    bits[owners(sizes), np.concatenate(sets) % np.uint64(n_bits)] = True
-    return np.packbits(bits, axis=1).view(np.uint64)
+    n_bits = max(64, 1 << (BITS_PER_SHINGLE * len(keys) - 1).bit_length())
+    return np.packbits(np.bincount((keys % n_bits).view(np.int64), None, n_bits) & 1).tobytes()
+
+
+def folded(bitmaps: list[bytes]) -> np.ndarray:
+    """Fold bitmaps to the width of the narrowest, as rows of 64-bit words."""
+    n_words = min(map(len, bitmaps)) // 8
+    rows = (np.frombuffer(bitmap, np.uint64).reshape(-1, n_words) for bitmap in bitmaps)
+    return np.array([np.bitwise_xor.reduce(words) for words in rows])
 
 
 def _overlap(first: np.ndarray, second: np.ndarray) -> int:

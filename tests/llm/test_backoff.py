@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 from hypothesis import given as for_all
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from boxsieve.llm import backoff, count_tables, queries
+from boxsieve.llm import backoff, count_tables, packing, queries, waves
 from boxsieve.storage import Scratch
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, table_rows, words_of
 
@@ -80,12 +81,32 @@ def test_corpus_without_words(spark, rows):
 def test_one_shuffle_feeds_both_the_counts_and_the_join(spark):
     with Scratch(spark) as scratch:
         blocks = count_tables.write_blocks(documents(spark, [(1, prose(1, 99, 9))]), scratch)
-        exploded = count_tables._explode(blocks, attrgetter("hashes"), 2, range(2))
-        joined = count_tables._join(exploded, count_tables._count(exploded, 2))
+        (wave,) = count_tables.Ngrams(blocks, attrgetter("hashes"), 1).exploded(2)
+        joined = wave.join(wave.count(2))
         assert joined.collect() and "ReusedExchange" in plan_of(joined)
 
 
+def test_partitions_and_rows_stay_bounded_as_shards_multiply(spark):
+    frame = documents(spark, [(seed, prose(seed, 2000, 10**9)) for seed in range(40)])
+    with Scratch(spark) as scratch:
+        blocks = count_tables.write_blocks(frame.repartition(40), scratch)
+        ngrams = count_tables.Ngrams(blocks, attrgetter("hashes"), 1)
+        for n_shards in 8, 800:
+            rows = next(ngrams.exploded(n_shards)).rows
+            assert rows.rdd.getNumPartitions() <= max(8, spark.sparkContext.defaultParallelism)
+            assert rows.agg(F.avg(F.length("keys") / 8)).first()[0] >= waves.MIN_ROW_KEYS
+
+
+def test_relays_leave_the_scores_as_they_are(spark, monkeypatch):
+    """Rows this long and relays this small take two hops, with buckets that straddle the waves."""
+    monkeypatch.setattr(count_tables, "NGRAMS_PER_SHARD", 200)
+    monkeypatch.setattr(waves, "MIN_ROW_KEYS", 2000)
+    monkeypatch.setattr(waves, "RELAY_KEYS", 16_000)
+    rows = list(enumerate([*ODD_TEXTS, *(prose(seed, 200, 30) for seed in range(30))]))
+    assert_scores(backoff.score_against_rest(documents(spark, rows)), against_rest(rows))
+
+
 @for_all(st.lists(st.integers(0, 2**63 - 1)))
 def test_counts_of_any_size_survive_packing(numbers):
-    packed, _ = count_tables._pack_numbers(np.array(numbers, np.int64))
-    assert count_tables._unpack_numbers(packed).tolist() == numbers
+    packed, _ = packing.pack_numbers(np.array(numbers, np.int64))
+    assert packing.unpack_numbers(packed).tolist() == numbers

@@ -44,6 +44,8 @@ def classes(rows):
 def rows(monkeypatch):
     """Families whose similarities lie on both sides of the threshold, too large for one tile."""
     monkeypatch.setattr(jaccard, "TILE_SETS", 4)
+    monkeypatch.setattr(jaccard, "CROSSING_WIDTH", 1)
+    monkeypatch.setattr(jaccard, "PORTION_TILES", 2)
     monkeypatch.setattr(jaccard, "N_PIVOTS", 0)
     generator, texts = random.Random(1), list(ODD_TEXTS)
     for family in range(6):
@@ -81,8 +83,9 @@ def test_every_link_between_different_sets_is_found(spark, rows):
     assert bag(found.link_counts()) == Counter(n_links.items())
 
 
-def test_work_for_a_large_family_follows_its_size(spark):
+def test_work_for_a_large_family_follows_its_size(spark, monkeypatch):
     """One family holds a third of the rows, and another third shares a passage but is not alike."""
+    monkeypatch.setattr(jaccard, "PORTION_TILES", 3)
     base, passage = prose(1, 150), prose(2, 80)
     texts = [f"{base} mark{n}" for n in range(1500)]
     texts += [f"{passage} {prose(n, 22)}" for n in range(3, 1503)]
@@ -91,9 +94,31 @@ def test_work_for_a_large_family_follows_its_size(spark):
         join = jaccard._Join(documents(spark, enumerate(texts)), 75, 5, scratch)
         tiles = bag(jaccard._own_tiles(join.members), "hub", "band", "tile")
         assert tiles.total() < 2 * 1500 and max(tiles.values()) < 2 * jaccard.TILE_SETS
+        assert max(bag(jaccard._own_tiles(join.members), "hub", "doc_id", "portion").values()) == 3
         assert bag(join.roots()) == Counter((n, 0) for n in range(1, 1500))
 
 
+def test_only_the_sets_of_surviving_pairs_are_fetched_for_a_form(spark):
+    """Each shingle is in a quarter of the forms or more, so prefixes tell them apart badly."""
+    generator, fields = random.Random(3), [prose(n, 4, 10**6) for n in range(40)]
+    rows = [
+        (n, " ".join(f"{field} {generator.choice(['yes', 'no'])}" for field in fields))
+        for n in range(2000)
+    ]
+    rows.append((2000, rows[0][1].replace("yes", "no", 2)))
+    sets = [shingles(text) for _, text in rows]
+    universe = sorted(frozenset().union(*sets))
+    held = np.array([[shingle in own for shingle in universe] for own in sets], np.float32)
+    n_common = held @ held.T
+    similarity = np.triu(n_common / (2 * len(sets[0]) - n_common), 1)
+    with Scratch(spark) as scratch:
+        join = jaccard._Join(documents(spark, rows), 75, 5, scratch)
+        tiles = jaccard._crossing_tiles(join.members.selectExpr("*", "doc_id AS label"), scratch)
+        assert join.screen(tiles).count() <= 2 * (similarity >= 0.7).sum() < 200
+        links = bag(join.compare(tiles, every_link=True), "doc_a", "doc_b")
+    assert links == Counter(map(tuple, np.argwhere(similarity >= 0.75).tolist())) != Counter()
+
+
 def test_empty_table(spark):
     empty = documents(spark, [])
     kept = jaccard.drop_near_duplicates(empty)
@@ -112,5 +137,5 @@ def test_components_of_a_chain_and_a_star(spark):
 
 @for_all(*[st.sets(st.integers(0, 3000), min_size=1)] * 2)
 def test_bitmaps_never_overstate_the_difference(a, b):
-    first, second = jaccard.bitmap_signatures([np.array(sorted(s), np.uint64) for s in (a, b)])
+    first, second = jaccard.folded([jaccard.bitmap_of(np.array([*s], np.uint64)) for s in (a, b)])
     assert np.bitwise_count(first ^ second).sum() <= len(a ^ b)
