@@ -1,16 +1,21 @@
 """Benchmark items that leaked into documents, also with other numbers, names or units.
 
-A text's *tokens* are its numbers, words and unit signs; case, punctuation and spacing do not count.
-Its *template* has a typed placeholder, a *slot*, in place of each number, unit, name and personal
-pronoun. "Ann walks 3 miles" and "Raj walks 12 km" are both ``<name> walks <number> <unit>``.
-
-Every window of a few tokens is hashed, as it stands and as a template, and joined to the windows of
-the benchmark. Template matches count only if their slots are *consistent*: within a passage, each
-value of the item must stand for one value of the document, and the other way round. That holds for
-a question with new parameters, and not for text that merely has a similar shape.
-
-Everything here is built-in DataFrame functions. The documents are scanned once, and only the
-windows that pass a Bloom filter of fixed size go on to the join, however large the benchmark is.
+An item's template (see ``templates``) is cut into *windows* of a few tokens. A window matches where
+a document has its fixed words, a number, unit or pronoun for each such slot, and any token for each
+name. The document's case plays no part. A window with too few fixed words is *literal*: it must
+match word for word.
+
+1. Each window has an *anchor*, its first two neighboring tokens that are no names. Wherever a
+   document has an anchor, the tokens around it are hashed in the *shapes* of that anchor's windows,
+   which leave out the names. These 64-bit keys pass a Bloom filter and join the benchmark's.
+2. A window that many items share, such as a line of instructions, is *common*. Its tokens are no
+   evidence, and it is looked up only for items that a rarer window has pointed to.
+3. Matches are gathered into passages, whose slots must be *consistent*: each name or unit of the
+   item stands for one of the document, and the other way round. That holds for a question with new
+   parameters, and not for text of a similar shape. Numbers are often equal by chance, and are free.
+
+Everything here is built-in DataFrame functions. The documents are scanned once, and each place in
+them matches one place of an item at most, however repetitive both are.
 """
 
 from __future__ import annotations
@@ -20,54 +25,39 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxsieve.frames import union_all
+from boxsieve.frames import concurrently, is_small
+from boxsieve.llm import templates
 from boxsieve.llm.documents import ids_and_texts, without_ids
+from boxsieve.llm.templates import NAME, UNIT, WordLists, is_slot
 from boxsieve.llm.words import whole_text
-from boxsieve.skew import look_up
+from boxsieve.skew import look_up, with_group_totals
 from boxsieve.storage import Scratch, materialize
 
-#: A number, a word, a character of a script that has no spaces, or a currency or unit sign.
-TOKEN_PATTERN = (
-    r"(?:[a-zA-Z]++|[\p{L}\p{M}&&[^\x{3040}-\x{9fff}]])++|[0-9]++(?:[.,][0-9]++)*+"
-    r"|[\x{3040}-\x{9fff}\p{Sc}%°]"
-)
-
-NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen
-    fourteen fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy
-    eighty ninety hundred thousand million billion dozen""".split()
-#: Units of length, mass, volume, time, speed, money and proportion.
-UNITS = """mm cm m km meter meters metre metres centimeter centimeters kilometer kilometers
-    kilometre kilometres inch inches foot feet ft yard yards mile miles
-    mg g kg gram grams kilogram kilograms ton tons ounce ounces oz pound pounds lb lbs
-    ml liter liters litre litres gallon gallons cup cups
-    second seconds minute minutes hour hours day days week weeks month months year years mph kph
-    $ € £ ¥ ₹ dollar dollars euro euros cent cents yen rupee rupees
-    % percent ° degree degrees""".split()
-#: These change along with a name, though not one to one: "his" and "him" both become "her".
-PRONOUNS = "he she him her his hers himself herself".split()
-#: Words that are no names although they often begin a sentence.
-SENTENCE_OPENERS = """a after an and as at before but by calculate each every find for from given
-    how i if in is it of on since so suppose that the then there these they this to we what when
-    where which while who why with you""".split()
-
+#: The two broadcasts have no more rows than these, however large the benchmark is.
 FILTER_CELLS = 1 << 21
-
-_CHECKED_SLOTS = ["<number>", "<unit>", "<name>"]
+ANCHOR_CELLS = 1 << 19
 
 
 @dataclass(frozen=True)
 class Matching:
     """When a document counts as containing an item."""
 
-    #: The tokens in a window. A shorter item is matched whole.
+    #: The tokens in a window. A shorter item is one window.
     window: int = 8
-    #: An item, and the fixed part of a template window, needs this many tokens to rule out chance.
+    #: An item, the fixed part of a window and any evidence need this many tokens to beat chance.
     min_fixed: int = 4
-    #: A passage's distinct values, on the side that has fewer, per distinct pair of values.
+    #: A window or a whole template is common if more different items than this have it.
+    max_items: int = 3
+    #: A passage's consistency is 1, less its conflicting values per slot.
     min_consistency: float = 0.8
-    #: The document must match this many tokens of the item, or else this share of them.
+    #: The evidence must be this many tokens, or else this share of those in no common window.
     min_tokens: int = 13
     min_coverage: float = 0.5
+    word_lists: WordLists = WordLists()
+
+    def __post_init__(self) -> None:
+        if not 2 <= self.min_fixed <= self.window <= 16:
+            raise ValueError("matching needs 2 <= min_fixed <= window <= 16")
 
 
 def find_contamination(
@@ -75,22 +65,28 @@ def find_contamination(
 ) -> DataFrame:
     """Return a row for each document and each item of ``(item_id, text)`` that it contains.
 
-    The columns are ``doc_id``, ``item_id``, ``n_matched`` (tokens of the item), ``coverage`` (their
-    share), ``slot_consistency`` (that of the least consistent passage) and ``reparameterised``
-    (some of the tokens match as a template only). Clean documents have no row.
+    A document contains an item if it has enough *evidence*: matched tokens that are in no common
+    window and are no changed names. It also does if it matches all windows, unless only names have
+    changed. Copies of an item count as one, and are all listed. Items with a common template are
+    told apart word for word, and new parameters for it are listed under the first of them.
+
+    The columns are ``doc_id``, ``item_id``, ``n_matched`` (tokens of the item), ``n_evidence``,
+    ``coverage`` (the matched share), ``slot_consistency`` (that of the least consistent passage)
+    and ``reparameterised`` (some slot has another value). Clean documents have no row.
 
     A value equal to a threshold reaches it. Null, empty and too short texts match nothing. Rows
-    that share an id, or lack one, are reported as one; so repeated rows change nothing.
+    that share an id, or lack one, are matched apart and reported by their best; so repeats change
+    nothing.
     """
     with Scratch(documents.sparkSession) as scratch:
-        index = scratch.write(_index(benchmark, matching))
-        widths = index.agg(F.collect_set(F.size("item_words"))).first()[0] or [matching.window]
-        texts = _canonical(ids_and_texts(documents), "doc_id")
-        windows = union_all(_windows(texts, "doc_id", width) for width in widths)
-        likely = scratch.write(_likely_among(windows.drop("n_tokens"), index))
-        hits = look_up(likely, index, ["key"], ["doc_id", "place"])
-        hits = hits.where("words = item_words OR shape = item_shape")
-        return materialize(_verdicts(_with_slot_consistency(hits), matching))
+        index = _Index(benchmark, matching, scratch)
+        found = scratch.write(index.likely_windows(documents))
+        tallies = _tallies(_passages(index.matches(found)), matching)
+        leaks = _contained(look_up(tallies, index.patterns, ["pattern"], ["row"]), matching)
+        measures = ["n_matched", "n_evidence", "coverage", "slot_consistency", "reparameterised"]
+        by_item = look_up(leaks, index.items, ["pattern"], ["row"]).groupBy("doc_id", "item_id")
+        best = by_item.agg(F.max(F.struct(*measures)).alias("best"))
+        return materialize(best.select("doc_id", "item_id", "best.*"))
 
 
 def decontaminate(
@@ -100,114 +96,247 @@ def decontaminate(
     return without_ids(documents, find_contamination(documents, benchmark, matching))
 
 
-def _placeholder(token: Column, word: Column) -> Column:
-    """What stands in the template for a token, given also in lower case."""
-    return (
-        F.when((word >= "0") & (word < ":") | word.isin(NUMBER_WORDS), "<number>")
-        .when(word.isin(UNITS), "<unit>")
-        .when(word.isin(PRONOUNS), "<pronoun>")
-        .when((token != word) & ~word.isin(SENTENCE_OPENERS), "<name>")
-        .otherwise(word)
+class _Index:
+    """The stored windows of a benchmark's *patterns*: its distinct items, with slots or without."""
+
+    def __init__(self, benchmark: DataFrame, matching: Matching, scratch: Scratch):
+        self._matching, self._scratch = matching, scratch
+        items = scratch.write(_patterns(benchmark, matching, scratch))
+        windows = scratch.write(_item_windows(items.dropDuplicates(["pattern"]), matching))
+        windows = with_group_totals(windows, ["key"], ["text"], n_items=F.count_distinct("text"))
+        self._windows = windows = scratch.write(windows.where("is_used"))
+
+        is_common, place = F.col("n_items") > matching.max_items, F.col("place")
+        covered = F.when(is_common, F.sequence(place, place + F.col("shape.width") - 1))
+        patterns = windows.groupBy("pattern", "n_tokens").agg(
+            F.array_distinct(F.flatten(F.collect_list(covered))).alias("common"),
+            F.min_by("key", F.struct("n_items", "n_fixed", "key")).alias("rarest_key"),
+        )
+        each = F.expr("struct(place AS item_place, words AS item_words, template)")
+        by_key = windows.groupBy("pattern", "key", is_common.alias("is_common"))
+        by_key = by_key.agg(F.sort_array(F.collect_list(each)).alias("windows"))
+        #: ``(pattern, n_tokens, common)``, where ``common`` lists the tokens of common windows.
+        self.patterns, self._by_key = concurrently(
+            benchmark.sparkSession, lambda: scratch.write(patterns), lambda: scratch.write(by_key)
+        )
+        self.items = items.select("pattern", "item_id").distinct()
+
+    def likely_windows(self, documents: DataFrame) -> DataFrame:
+        """List the windows of the documents that match one of the benchmark, and very few others.
+
+        A key sets four bits in one cell of the filter. Only a template window needs its ``place``.
+        """
+        shapes, n_cells = self._shapes_by_anchor()
+        texts = ids_and_texts(documents).withColumn("row", F.monotonically_increasing_id())
+        texts = _tokenized(texts, self._matching).drop("text")
+        at, place, width = F.col("at"), F.col("place"), F.col("shape.width")
+        anchors = texts.withColumn("at", F.explode(_places(F.lit(2))))
+        anchors = anchors.withColumn("anchor", _anchor(at).bitwiseAND(n_cells - 1))
+        windows = (
+            anchors.join(F.broadcast(shapes), "anchor")
+            .withColumn("shape", F.explode("shapes"))
+            .withColumn("place", at - F.col("shape.lead"))
+            .where((place >= 0) & (place + width <= F.size("words")))
+            .withColumn("key", _key(self._matching))
+        )
+
+        cell = f"key & {FILTER_CELLS - 1} AS cell"
+        bits = " | ".join(f"shiftleft(1L, int(key >> {low} & 63))" for low in (32, 38, 44, 50))
+        cells = self._by_key.groupBy(F.expr(cell)).agg(F.expr(f"bit_or({bits}) AS bits"))
+        probed = windows.selectExpr("*", cell).join(F.broadcast(cells), "cell")
+        return probed.where(f"(({bits}) & ~bits) = 0").select(
+            "row",
+            "doc_id",
+            "key",
+            F.when(~F.col("shape.is_literal"), place).alias("place"),
+            F.slice("words", place + 1, width).alias("words"),
+        )
+
+    def matches(self, found: DataFrame) -> DataFrame:
+        """Pair the :meth:`likely_windows` of each row with those of the patterns that it suggests.
+
+        If an item has a window several times, a row's occurrences stand for these in turn. Those of
+        a literal window are all alike, so they travel as one row with their number.
+        """
+        telling = self._by_key.where("NOT is_common").select("pattern", "key")
+        telling = telling.union(self.patterns.select("pattern", "rarest_key"))
+        suspects = look_up(found.select("row", "key"), telling, ["key"], ["row"])
+        suspects = suspects.select("row", "pattern").distinct()
+        wanted = look_up(suspects, self._by_key, ["pattern"], ["row"])
+
+        turn = F.row_number().over(Window.partitionBy("row", "key").orderBy("place")) - 1
+        counted = found.groupBy(*found.columns).count().withColumn("turn", turn)
+        own = "inline(slice(windows, turn % size(windows) + 1, int(count)))"
+        return counted.join(wanted, ["row", "key"]).selectExpr(*found.columns, "pattern", own)
+
+    def _shapes_by_anchor(self) -> tuple[DataFrame, int]:
+        """List the shapes under the low bits of their anchors, as many bits as a broadcast allows.
+
+        With fewer bits, more shapes are tried in vain, but none is missed.
+        """
+        n_cells = ANCHOR_CELLS
+        while True:
+            cell = F.col("anchor").bitwiseAND(n_cells - 1).alias("anchor")
+            entries = self._scratch.write(self._windows.select(cell, "shape").distinct())
+            if n_cells == 1 or is_small(5 * entries.count()):
+                return entries.groupBy("anchor").agg(F.expr("collect_list(shape) shapes")), n_cells
+            n_cells = max(n_cells // 4, 1)
+
+
+def _tokenized(texts: DataFrame, matching: Matching) -> DataFrame:
+    words = texts.withColumn("words", templates.words_of("text"))
+    return words.withColumn("nameless", templates.nameless_template("words", matching.word_lists))
+
+
+def _places(width: Column) -> Column:
+    """The places of ``words`` at which that many tokens begin."""
+    return F.when(F.size("words") >= width, F.sequence(F.lit(0), F.size("words") - width))
+
+
+def _anchor(place: Column) -> Column:
+    return F.xxhash64(F.get("nameless", place), F.get("nameless", place + 1))
+
+
+def _key(matching: Matching) -> Column:
+    """Hash those tokens from ``place`` on that have their bit in the ``shape``'s mask."""
+    token = "if(shape.is_literal, get(words, place + {0}), get(nameless, place + {0}))"
+    compared = f"if(getbit(shape.mask, {{0}}) = 1, {token}, NULL)"
+    tokens = ", ".join(map(compared.format, range(matching.window)))
+    return F.expr(f"xxhash64(shape.is_literal, shape.width, shape.mask, {tokens})")
+
+
+def _patterns(benchmark: DataFrame, matching: Matching, scratch: Scratch) -> DataFrame:
+    """Give every item its template as a pattern, and where that is common, a literal one too.
+
+    Of the patterns of a common template, only that of the first item ``is_used``. In an item of one
+    window, a slot weighs too much for the capital of the first word to make one.
+    """
+    items = _tokenized(benchmark.select("item_id", whole_text().alias("text")), matching)
+    first_name = f"int(size(words) <= {matching.window})"
+    template = templates.with_name_slots("nameless", "text", matching.word_lists, first_name)
+    items = items.withColumn("template", template).where(F.size("words") >= matching.min_fixed)
+    items = items.withColumns({"text": F.xxhash64("words"), "family": F.xxhash64("template")})
+    items = with_group_totals(
+        scratch.write(items),
+        ["family"],
+        ["text"],
+        is_common=F.count_distinct("text") > matching.max_items,
+        first_text=F.min_by("text", F.struct("item_id", "text")),
     )
-
-
-def _canonical(texts: DataFrame, id_column: str) -> DataFrame:
-    """Turn ``text`` into ``words``, its lower-cased tokens, and ``shape``, its template."""
-    tokens = F.regexp_extract_all("text", F.lit(TOKEN_PATTERN), 0)
-    return (
-        texts.select(id_column, tokens.alias("tokens"))
-        .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
-        .select(id_column, "words", F.zip_with("tokens", "words", _placeholder).alias("shape"))
+    return items.selectExpr(
+        "item_id",
+        "text",
+        "words",
+        "nameless",
+        "template",
+        "is_common AND text != first_text AS is_later",
+        "explode(array_distinct(array(false, is_common))) AS is_literal",
+    ).selectExpr(
+        "*",
+        "xxhash64(text, template, is_literal) AS pattern",
+        "is_literal OR NOT is_later AS is_used",
     )
 
 
-def _windows(texts: DataFrame, id_column: str, width: int) -> DataFrame:
-    """List every window twice, under the ``key`` of its words and under that of its template."""
-    place, n_tokens = F.col("place"), F.size("words")
-    starts = F.when(n_tokens >= width, F.sequence(F.lit(0), n_tokens - width))
-
-    def key(name: str) -> Column:
-        return F.xxhash64(F.lit(name), *(F.col(name)[place + i] for i in range(width)))
-
-    keyed = texts.withColumn("place", F.explode(starts)).withColumn(
-        "key", F.explode(F.array(key("words"), key("shape")))
+def _item_windows(patterns: DataFrame, matching: Matching) -> DataFrame:
+    """List every window with its ``shape``, whose ``lead`` is the place of its anchor within it."""
+    place, width = F.col("place"), F.least(F.size("words"), F.lit(matching.window))
+    template, lead, is_literal = F.col("template"), F.col("lead"), F.col("is_literal")
+    is_compared = [F.nvl(F.get(template, i), F.lit(NAME)) != NAME for i in range(matching.window)]
+    is_vague = lead.isNull() | (F.col("n_fixed") < matching.min_fixed)
+    leads = (F.when(a & b, i) for i, (a, b) in enumerate(zip(is_compared, is_compared[1:])))
+    mask = sum(flag.cast("int") * (1 << i) for i, flag in enumerate(is_compared))
+    shape = F.struct(
+        is_literal,
+        width.alias("width"),
+        F.when(is_literal, 0).otherwise(lead).alias("lead"),
+        F.when(is_literal, F.pow(2, width).cast("int") - 1).otherwise(mask).alias("mask"),
     )
-    parts = (F.slice(name, place + 1, width).alias(name) for name in ("words", "shape"))
-    return keyed.select(id_column, n_tokens.alias("n_tokens"), "place", "key", *parts)
-
-
-def _index(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """List the benchmark's windows. A template with too many slots is null, and matches nothing."""
-    items = benchmark.select("item_id", whole_text().alias("text")).distinct()
-    items = _canonical(items, "item_id")
-    own_width = F.least(F.size("words"), F.lit(matching.window))
-    widths = items.where(own_width >= matching.min_fixed).agg(F.collect_set(own_width)).first()[0]
-    windows = union_all(
-        _windows(items.where(own_width == width), "item_id", width)
-        for width in widths or [matching.window]
-    )
-    n_fixed = F.size(F.filter("shape", lambda token: ~token.startswith("<")))
-    return windows.select(
-        "key",
-        "item_id",
-        "n_tokens",
-        F.col("place").alias("item_place"),
-        F.col("words").alias("item_words"),
-        F.when(n_fixed >= matching.min_fixed, F.col("shape")).alias("item_shape"),
+    return (
+        patterns.withColumn("place", F.explode(_places(width)))
+        .withColumn("template", F.slice(template, place + 1, width))
+        .withColumn("n_fixed", width - F.size(F.filter(template, is_slot)))
+        .withColumn("lead", F.coalesce(*leads))
+        .withColumn("is_literal", is_literal | is_vague)
+        .withColumn("shape", shape)
+        .select(
+            *["pattern", "is_used", "text", "place", "template", "n_fixed", "shape"],
+            F.size("words").alias("n_tokens"),
+            _key(matching).alias("key"),
+            _anchor(place + F.col("shape.lead")).alias("anchor"),
+            F.slice("words", place + 1, width).alias("words"),
+        )
     )
 
 
-def _likely_among(windows: DataFrame, index: DataFrame) -> DataFrame:
-    """Keep the windows whose ``key`` may be in the index: all that are, and very few others.
+def _passages(matches: DataFrame) -> DataFrame:
+    """Gather matched windows into passages, each with sets of the item's places that it matches.
 
-    A key sets four bits in one of ``FILTER_CELLS`` integers, so the broadcast has no more rows.
+    The windows of a passage lie at about the same offset from the item, give or take a few tokens
+    that were inserted or dropped. The literal windows together are one more passage.
     """
-    cell = f"key & {FILTER_CELLS - 1} AS cell"
-    bits = " | ".join(f"shiftleft(1L, int(key >> {place} & 63))" for place in (32, 38, 44, 50))
-    cells = index.groupBy(F.expr(cell)).agg(F.expr(f"bit_or({bits}) AS bits"))
-    probed = windows.selectExpr("*", cell).join(F.broadcast(cells), "cell")
-    return probed.where(f"(({bits}) & ~bits) = 0").select(windows.columns)
+    offset = F.col("place") - F.col("item_place")
+    in_order = Window.partitionBy("row", "pattern").orderBy(offset)
+    follows_gap = offset - F.lag(offset).over(in_order) > F.size("words")
+    number = F.when(offset.isNotNull(), F.count_if("follows_gap").over(in_order))
+    numbered = matches.withColumn("follows_gap", follows_gap).withColumn("passage", number)
+    tokens = numbered.select("*", F.posexplode("template").alias("i", "part"))
 
+    place, part = F.col("item_place") + F.col("i"), F.col("part")
+    is_same = F.expr("item_words[i] = words[i]")
 
-def _with_slot_consistency(hits: DataFrame) -> DataFrame:
-    """Gather matched windows into passages, each with the item's places that it matches.
+    def places(condition: Column) -> Column:
+        return F.collect_set(F.when(condition, place))
 
-    The windows of a passage lie at about the same offset from the item, give or take a few tokens
-    that were inserted or dropped.
-    """
-    offset = F.col("place") - F.col("item_place")
-    in_order = Window.partitionBy("doc_id", "item_id").orderBy(offset)
-    numbered = hits.withColumn(
-        "follows_gap", offset - F.lag(offset).over(in_order) > F.size("words")
-    ).withColumn("passage", F.count_if("follows_gap").over(in_order))
-    tokens = numbered.select("*", F.posexplode("shape").alias("i", "kind"))
-    place = F.col("item_place") + F.col("i")
-    binding = F.expr("struct(item_words[i] AS theirs, words[i] AS ours)")
-    passages = tokens.groupBy("doc_id", "item_id", "passage").agg(
-        F.max("n_tokens").alias("n_tokens"),
+    def value(words: str) -> Column:
+        """A unit counts as one with its regular plural, since that follows the number."""
+        word = F.col(words)[F.col("i")]
+        return F.when(part == UNIT, F.rtrim(word, F.lit("s"))).otherwise(word).alias(words)
+
+    binding = F.when(part.isin(NAME, UNIT), F.struct(value("item_words"), value("words")))
+    passages = tokens.groupBy("row", "pattern", "doc_id", "passage").agg(
         F.collect_set(place).alias("matched"),
-        F.collect_set(F.when(F.col("words") == F.col("item_words"), place)).alias("verbatim"),
-        F.collect_set(F.when(F.col("kind").isin(_CHECKED_SLOTS), binding)).alias("bindings"),
+        places(is_same | (part != NAME)).alias("confirmed"),
+        places(is_same).alias("same"),
+        places(F.expr("item_words = words")).alias("verbatim"),
+        F.collect_set("item_place").alias("starts"),
+        places(F.expr("item_words = words AND i = 0")).alias("verbatim_starts"),
+        F.size(places(is_slot(part))).alias("n_slots"),
+        F.collect_set(binding).alias("bindings"),
     )
-    n_values = (F.size(F.array_distinct(f"bindings.{side}")) for side in ("theirs", "ours"))
-    consistency = F.coalesce(F.try_divide(F.least(*n_values), F.size("bindings")), F.lit(1.0))
-    return passages.withColumn("slot_consistency", consistency)
+    n_values = (F.size(F.array_distinct(f"bindings.{side}")) for side in ("item_words", "words"))
+    conflicts = (F.size("bindings") - F.least(*n_values)) / F.greatest("n_slots", F.lit(1))
+    return passages.withColumn("slot_consistency", F.greatest(1 - conflicts, F.lit(0.0)))
 
 
-def _verdicts(passages: DataFrame, matching: Matching) -> DataFrame:
-    """Add up a document's passages of each item; of an inconsistent one, only verbatim text."""
+def _tallies(passages: DataFrame, matching: Matching) -> DataFrame:
+    """Unite a row's passages of each pattern; of an inconsistent one, only the verbatim windows."""
+    is_consistent = F.col("slot_consistency") >= matching.min_consistency
 
-    def n_distinct(places: Column) -> Column:
-        return F.size(F.array_distinct(F.flatten(F.collect_set(places)))).cast("long")
+    def united(places: str, verbatim: str = "verbatim") -> Column:
+        counted = F.when(is_consistent, F.col(places)).otherwise(F.col(verbatim))
+        return F.array_distinct(F.flatten(F.collect_set(F.sort_array(counted)))).alias(places)
 
-    is_consistent = F.col("slot_consistency") >= matching.min_consistency
-    n_matched = n_distinct(F.when(is_consistent, F.col("matched")).otherwise(F.col("verbatim")))
-    pairs = passages.groupBy("doc_id", "item_id").agg(
-        n_matched.alias("n_matched"),
-        (n_matched / F.max("n_tokens")).alias("coverage"),
+    return passages.groupBy("row", "pattern", "doc_id").agg(
+        *map(united, ["matched", "confirmed", "same"]),
+        united("starts", "verbatim_starts"),
         F.min("slot_consistency").alias("slot_consistency"),
-        (n_matched > n_distinct(F.col("verbatim"))).alias("reparameterised"),
-    )
-    return pairs.where(
-        (F.col("n_matched") >= matching.min_tokens) | (F.col("coverage") >= matching.min_coverage)
     )
+
+
+def _contained(tallies: DataFrame, matching: Matching) -> DataFrame:
+    """Measure tallies that have the columns of their pattern, and keep those that are leaks."""
+    n_tokens, n_evidence = F.col("n_tokens"), F.col("n_evidence")
+    n_matched, n_confirmed, n_same = map(F.size, ["matched", "confirmed", "same"])
+    share = (n_tokens - F.size("common")) * matching.min_coverage
+    n_needed = F.least(F.greatest(share, F.lit(matching.min_fixed)), F.lit(matching.min_tokens))
+    has_all_windows = F.size("starts") > F.greatest(n_tokens - matching.window, F.lit(0))
+    is_whole = has_all_windows & ((n_same == n_tokens) | (n_confirmed > n_same))
+    return tallies.withColumns(
+        {
+            "n_matched": n_matched.cast("long"),
+            "n_evidence": F.size(F.array_except("confirmed", "common")).cast("long"),
+            "coverage": n_matched / n_tokens,
+            "reparameterised": n_matched > n_same,
+        }
+    ).where((n_evidence >= n_needed) | is_whole)

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
 import pytest
 
-from boxsieve import skew
+from boxsieve import frames, skew
 from boxsieve.frames import local_frame
 from boxsieve.llm import decontamination, queries
-from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, table_rows
+from boxsieve.llm.decontamination import Matching
+from boxsieve.llm.templates import WordLists
+from boxsieve.storage import Scratch
+from tests.llm import leaks_model
+from tests.llm.corpus import ODD_TEXTS, bag, documents, plan_of, prose, table_rows
 
 QUESTION = (
     "{} walks {} {} to the market while {} rides {} {} to the mill. "
@@ -19,6 +24,9 @@ QUESTION = (
 ORIGINAL = QUESTION.format("Ann", 3, "miles", "Ben", 8, "miles", "Ann", "she", "Ben")
 SHORT = "Which gas do green plants absorb?"
 PASSAGE = prose(1, 60)
+INSTRUCTION = (
+    "Read the question below with care and then give the best answer that you can think of."
+)
 
 
 def benchmark(spark, rows):
@@ -72,6 +80,94 @@ def test_new_parameters_count_only_if_consistent(spark, items, monkeypatch, broa
     )
 
 
+def leaks(spark, texts, questions, matching=Matching()):
+    tables = documents(spark, enumerate(texts)), benchmark(spark, enumerate(questions))
+    found = decontamination.find_contamination(*tables, matching)
+    return sorted(bag(found, "doc_id", "item_id", "reparameterised"))
+
+
+def test_a_shared_instruction_is_no_evidence(spark):
+    questions = [f"{INSTRUCTION} {prose(n, 12)}?" for n in range(200)]
+    questions += [questions[9].upper()] * 2 + [questions[9]] * 4
+    questions += [f"{INSTRUCTION} {n} + {n * n}" for n in range(206, 226)]
+    questions += [f"{INSTRUCTION} Define Osmosis.", f"{INSTRUCTION} why"]
+    dirty = [questions[7], questions[9], questions[210], f"{INSTRUCTION} 1 + 1", questions[226]]
+    clean = [f"{prose(n, 20)} {INSTRUCTION} {prose(n + 1, 20)}" for n in range(1000, 1200)]
+    clean += [f"{INSTRUCTION} {prose(5, 3)}"]
+    copies = [(1, item, False) for item in (9, *range(200, 206))]
+    expected = [(0, 7, False), *copies, (2, 206, True), (2, 210, False), (3, 206, True)]
+    assert leaks(spark, dirty + clean, questions) == [*expected, (4, 226, False)]
+
+
+def test_equal_numbers_are_free_and_names_need_no_capitals(spark):
+    shop = "A shop sells {} pens for {} dollars and {} books for {} dollars. What do {} pens cost?"
+    names = QUESTION.format("raj", 5, "km", "mark", 1, "km", "raj", "he", "mark").lower()
+    french = "{} parcourt {} {} chaque matin pour aller à son travail. Quelle est sa vitesse ?"
+    texts = [shop.format(5, 7, 3, 9, 4), f"Some Title. {names}", french.format("léa", 9, "mètres")]
+    texts += ["Light drives the process of photosynthesis."]
+    questions = [shop.format(*[2] * 5), ORIGINAL, french.format("Paul", "douze", "kilomètres")]
+    questions += ["Describe the process of photosynthesis."]
+    assert leaks(spark, texts, questions) == [(0, 0, True), (1, 1, True), (2, 2, True)]
+
+
+def test_word_lists_are_a_parameter(spark):
+    question = "o tanque recebe {} {} de água e perde {} {} por dia de calor"
+    texts = [question.format("três", "baldes", "oito", "baldes")]
+    questions = [question.format("dois", "copos", "sete", "copos")]
+    lists = WordLists(["dois", "três", "sete", "oito"], ["baldes", "copos"], [], [])
+    assert leaks(spark, texts, questions, Matching(word_lists=lists)) == [(0, 0, True)]
+
+
+def generated_questions(generator):
+    """Yield questions from a few forms, often with muddled or repeated values."""
+    values = {
+        "name": ["Ann", "Ben", "Kim", "Lee", "Raj", "Zoë"],
+        "unit": ["km", "mile", "miles", "$", "hours"],
+        "number": ["2", "2", "7", "1,200.5", "twelve"],
+        "pronoun": ["he", "she"],
+    }
+    slots = [(kind, n) for kind in values for n in range(2)]
+    parts = [*prose(7, 14).split(), *slots]
+    forms = [generator.choices(parts, k=generator.randrange(3, 30)) for _ in range(25)]
+    forms += [[*INSTRUCTION.split(), *form[:9]] for form in forms[:8]]
+    forms += [[*forms[0], *["0"] * 20], forms[1][:9] * 3]
+    while True:
+        chosen = {slot: generator.choice(values[slot[0]]) for slot in slots}
+        muddled, words = generator.random() < 0.3, []
+        for part in generator.choice(forms):
+            is_drawn = muddled and part in chosen
+            words.append(generator.choice(values[part[0]]) if is_drawn else chosen.get(part, part))
+        yield words
+
+
+@pytest.mark.parametrize("max_broadcast", [frames.MAX_BROADCAST_VALUES, 1500])
+def test_generated_questions_agree_with_brute_force(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_VALUES", max_broadcast)
+    generator = random.Random(max_broadcast)
+    source, rows = generated_questions(generator), []
+    questions = [(n, " ".join(next(source))) for n in range(80)]
+    for n in range(150):
+        words = [*next(source), *generator.choice(questions)[1].split(), *next(source)]
+        words.insert(generator.randrange(len(words)), "stray")
+        text = " ".join(words[generator.randrange(12) :])
+        rows.append((n % 140, generator.choice([str, str.lower, str.upper])(text)))
+    expected = leaks_model.leaks(rows, questions)
+    assert {row[-1] for row in expected} == {row[-2] < 0.8 for row in expected} == {True, False}
+    found = decontamination.find_contamination(documents(spark, rows), benchmark(spark, questions))
+    assert bag(found) == Counter(expected)
+
+
+def test_one_scan_and_few_matches_for_a_long_run_of_zeros(spark):
+    questions = [f"Find the rank of this matrix: {'0 ' * 100}", *(prose(n, n) for n in range(4, 9))]
+    with Scratch(spark) as scratch:
+        index = decontamination._Index(benchmark(spark, enumerate(questions)), Matching(), scratch)
+        windows = index.likely_windows(scratch.write(documents(spark, [(1, "0 " * 500_000)])))
+        plan = plan_of(windows)
+        assert len(re.findall(r"FileScan parquet \[doc_id", plan)) == 1
+        assert plan.count("regexp_extract_all") == 1 and not re.search("Python|Arrow|Pandas", plan)
+        assert index.matches(scratch.write(windows)).count() == 100 - 8 + 1
+
+
 def test_filter_keeps_clean_rows_as_they_are(spark, items):
     clean = [(1, None), (2, prose(5, 99)), (2, prose(5, 99)), (None, "no id")]
     frame = documents(spark, [*clean, (3, ORIGINAL)])

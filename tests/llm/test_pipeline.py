@@ -17,17 +17,19 @@ from boxsieve.storage import materialize
 from tests.llm.corpus import ODD_TEXTS, bag, copies_of, documents, prose
 
 CLEAN = {id_: prose(id_, 120, 300) for id_ in range(100, 130)}
-QUESTION = prose(1, 20, 300)
+INSTRUCTION = prose(0, 17, 300)
+QUESTIONS = {id_: f"{INSTRUCTION} {prose(id_, 20, 300)}" for id_ in range(1, 20)}
 TEXTS = {
     **dict(enumerate(ODD_TEXTS)),
     **CLEAN,
     200: prose(200, 120, 300).replace(" ", "$$$ "),
     201: CLEAN[100],
     202: f"{CLEAN[101]} and more",
-    203: f"{prose(203, 90, 300)} {QUESTION}",
+    203: f"{prose(203, 90, 300)} {QUESTIONS[1]}",
     204: f"{prose(204, 90, 300)} jo@example.org",
+    205: f"{INSTRUCTION} {prose(205, 90, 300)}",
 }
-KEPT = CLEAN | {204: f"{prose(204, 90, 300)} [EMAIL]"}
+KEPT = CLEAN | {204: f"{prose(204, 90, 300)} [EMAIL]", 205: TEXTS[205]}
 COPIES = dict(enumerate(copies_of(CLEAN[102], 1000, 0) + copies_of(CLEAN[103], 1000, 1), 1000))
 
 
@@ -40,7 +42,7 @@ def test_every_stage_takes_effect(spark, tmp_path, texts, kept):
     tables = {
         "documents": [{"doc_id": id_, "text": text} for id_, text in texts.items()],
         "labels": [{"doc_id": id_, "quality": 1, "toxic": 0} for id_ in range(100, 120)],
-        "benchmark": [{"item_id": 1, "text": QUESTION}],
+        "benchmark": [{"item_id": id_, "text": text} for id_, text in QUESTIONS.items()],
     }
     for name, rows in tables.items():
         schema = to_arrow_schema(StructType.fromDDL(queries.SCHEMAS[name]))
@@ -58,5 +60,10 @@ def test_a_stage_on_odd_rows(spark, given, name):
     rows = [*enumerate(ODD_TEXTS[:4], 1000), *good]
     frame = documents(spark, rows).withColumn("n_chars", F.lit(None).cast("long"))
     result = materialize(dict(corpus_pipeline.STAGES)[name](spark, frame, given.folder))
-    assert name == "tokens" or result.dtypes == frame.dtypes
+    if name == "tokens":
+        assert {"n_tokens", "round_trips", "token_ids"} < set(frame.columns)
+        assert result.columns == frame.columns
+        assert result.where("round_trips AND n_tokens = size(token_ids)").count() == len(rows)
+    else:
+        assert result.dtypes == frame.dtypes
     assert bag(result, "doc_id", "text") == Counter(good if name == "quality" else rows)
