@@ -23,10 +23,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from boxsieve.frames import broadcast_if_small, concurrently
 from boxsieve.llm import warc_format
+from boxsieve.llm.packing import LARGE_ROWS
 from boxsieve.skew import salted_join, with_group_totals
-from boxsieve.storage import Location, Scratch
+from boxsieve.storage import Location, Scratch, shared_folder, write_table
 
 _BATCH_BYTES = 8 << 20
+_COPIES_PER_TASK = 500
+#: With this codec, Hadoop hands over a file as it is stored, in order and to a single task.
+_RAW_CODEC = "org.apache.hadoop.io.compress.PassthroughCodec"
 _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\n"
     b"Content-Type: text/html; charset=utf-8\r\n"
@@ -73,8 +77,8 @@ def write_warc(pages: DataFrame, path: str, options: WarcOptions | None = None)
 
     Of the pages with one large payload, that with the largest id is a ``response`` and the others
     ``revisit`` it. Null html is an empty payload, and a null URL is written as ``about:blank``. A
-    page without an id is a response that none refers to. A repeated row repeats its record, under
-    the same record id. Other columns are ignored.
+    page without an id is a response that none refers to. Every occurrence of a repeated row is a
+    record with its own id, in further files. Other columns are ignored.
     """
     spark, options = pages.sparkSession, options or WarcOptions()
     captures = pages.select(
@@ -82,13 +86,15 @@ def write_warc(pages: DataFrame, path: str, options: WarcOptions | None = None)
         F.make_valid_utf8("url").alias("url"),
         F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"),
     ).withColumn("digest", F.sha1("payload"))
+    identity = F.md5(F.to_json(F.struct("page_id", "url", "digest")))
+    captures = captures.withColumn("identity", identity)
     with Scratch(spark) as scratch:
-        large = captures.where(F.length("payload") >= options.min_revisit_bytes)
-        large = scratch.write(large.select("page_id", "digest"))
-        equal = with_group_totals(large, ["digest"], ["page_id"], original=F.max("page_id"))
-        revisits = scratch.write(equal.where("page_id != original").distinct())
-        revisits = broadcast_if_small(revisits, 8 * revisits.count())
-        marked = captures.join(revisits, ["page_id", "digest"], "left")
+        special = _revisits_and_repeats(captures, options.min_revisit_bytes, scratch)
+        n_special, n_repeated = special.agg(F.count("*"), F.count("n_rows")).first()
+        joined = captures.join(broadcast_if_small(special, 12 * n_special), "identity", "left")
+        marked = joined.where("n_rows IS NULL").withColumn("occurrence", F.lit(0))
+        if n_repeated:
+            marked = marked.unionByName(_occurrences(joined.where("n_rows > 1")))
         members = marked.mapInArrow(partial(_compress_pages, options=options), "member binary")
         members.select(F.col("member").cast("string")).write.text(path, lineSep="\0")
 
@@ -99,20 +105,45 @@ def write_warc(pages: DataFrame, path: str, options: WarcOptions | None = None)
     concurrently(spark, *(partial(rename, name) for name in names))
 
 
+def _revisits_and_repeats(captures: DataFrame, min_bytes: int, scratch: Scratch) -> DataFrame:
+    """List the identities that revisit an ``original``, or are repeated in ``n_rows``."""
+    may_revisit = F.col("page_id").isNotNull() & (F.length("payload") >= min_bytes)
+    digest = F.when(may_revisit, F.col("digest")).alias("digest")
+    distinct = scratch.write(captures.groupBy("identity", "page_id", digest).count())
+    last = F.max(F.struct("page_id", "identity"))
+    equal = with_group_totals(distinct, ["digest"], ["identity"], last=last)
+    revisits = equal.where("page_id != last.page_id")
+    revisits = revisits.selectExpr("identity", "last.identity AS original")
+    repeats = distinct.where("count > 1").selectExpr("identity", "count AS n_rows")
+    return scratch.write(revisits.join(repeats, "identity", "full"))
+
+
+def _occurrences(repeated: DataFrame) -> DataFrame:
+    """Number equal rows from 0, by making them anew from one of them, some hundreds to a task."""
+    firsts = F.expr(f"explode(sequence(0, n_rows - 1, {_COPIES_PER_TASK}))")
+    numbers = F.expr(f"explode(sequence(first, least(first + {_COPIES_PER_TASK}, n_rows) - 1))")
+    spread = repeated.dropDuplicates(["identity"]).withColumn("first", firsts)
+    return spread.repartition("identity", "first").withColumn("occurrence", numbers).drop("first")
+
+
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """Read the ``.warc.gz`` and ``.warc`` files under ``path``, with a row for each whole record.
 
-    Segments may lie in any files and any order, and may be repeated. Only they are shuffled.
-    Compressed files are streamed, while an uncompressed one must fit in a task's memory.
+    Each file is streamed and parsed once, into a table in the shared folder. Segments may lie in
+    any files and any order, and may be repeated. Only they are shuffled.
 
     The columns are ``file``, ``record_id``, ``record_type``, ``url``, ``captured_at``, ``page_id``,
     ``refers_to_record``, the HTTP ``status``, ``payload`` (an HTTP response's body without chunk
     framing, else the block), ``payload_bytes``, ``payload_digest`` (hexadecimal SHA-1) and
     ``problem``. A revisit has no payload; see :func:`resolve_revisits`. A damaged record is not
     dropped: ``problem`` says what is wrong, and its payload is null unless only the digest differs.
+    A cut or corrupt stretch of a gzip file is one such row, and the sound members around it are
+    read.
     """
-    whole = _scan(spark, path, segments=False).drop(*_SEGMENT_FIELDS)
-    records = whole.unionByName(_reassemble(_scan(spark, path, segments=True)))
+    stored = write_table(_scan(spark, path), shared_folder(spark, "records"), options=LARGE_ROWS)
+    is_segment = F.expr("origin IS NOT NULL AND number IS NOT NULL")
+    whole = stored.where(~is_segment).drop(*_SEGMENT_FIELDS)
+    records = whole.unionByName(_reassemble(stored.where(is_segment)))
 
     @F.arrow_udf(from_arrow_schema(_RESPONSE))
     def unwrap(blocks: pa.Array, are_responses: pa.Array) -> pa.Array:
@@ -181,30 +212,42 @@ def _reassemble(segments: DataFrame) -> DataFrame:
     return records.withColumn("record_id", F.col("origin")).drop("number", "origin")
 
 
-def _scan(spark: SparkSession, path: str, segments: bool) -> DataFrame:
-    """Return either the segments or the other records of the files, as they are stored."""
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    """Return the records and segments of the files, as they are stored.
 
-    def files(pattern: str):
-        return spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    Spark would give up on a damaged gzip file, so it only cuts the raw bytes into pieces.
+    """
 
-    compressed = files("*.warc.gz").text(path, lineSep=warc_format.BLANK_LINE.decode())
-    plain = files("*.warc").format("binaryFile").load(path)
-    pieces = compressed.selectExpr("_metadata.file_path", "binary(value)").union(
-        plain.select("path", "content")
-    )
-    return pieces.mapInArrow(partial(_parse_files, segments=segments), from_arrow_schema(_RECORDS))
+    def pieces(suffix: str, separator: str) -> DataFrame:
+        options = {
+            "pathGlobFilter": f"*{suffix}",
+            "recursiveFileLookup": True,
+            "io.compression.codecs": _RAW_CODEC,
+            # The setting's name depends on how Hadoop was packaged.
+            getattr(spark._jvm, _RAW_CODEC).OPT_EXTENSION: suffix[suffix.rindex(".") :],
+        }
+        lines = spark.read.options(**options).text(path, lineSep=separator)
+        piece = F.concat("value", F.lit(separator)).cast("binary")
+        return lines.select("_metadata.file_path", "_metadata.file_size", piece)
+
+    files = pieces(".warc.gz", "\r\n").union(pieces(".warc", warc_format.BLANK_LINE.decode()))
+    return files.mapInArrow(_parse_files, from_arrow_schema(_RECORDS))
+
+
+def _content(pieces: Iterator[tuple], n_bytes: int) -> Iterator[bytes]:
+    """Yield a file's bytes. Its last piece may have been given a separator that it did not have."""
+    for *_, piece in pieces:
+        yield piece[:n_bytes]
+        n_bytes -= len(piece)
 
 
-def _parse_files(batches: Iterator[pa.RecordBatch], segments: bool) -> Iterator[pa.RecordBatch]:
-    """Parse files that arrive cut at blank lines. A gzip file is read in order, by one task."""
+def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pieces = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     rows, n_bytes = [], 0
-    for file, own in groupby(pieces, key=itemgetter(0)):
-        restored = (piece + warc_format.BLANK_LINE for _, piece in own)
-        for fields, block, problem in warc_format.parse_records(restored):
-            origin = fields.get("warc-segment-origin-id") or fields.get("warc-record-id")
-            if segments != bool(origin and "warc-segment-number" in fields):
-                continue
+    for (file, size), own in groupby(pieces, key=itemgetter(0, 1)):
+        parse = warc_format.parse_compressed if file.endswith(".gz") else warc_format.parse_records
+        for fields, block, problem in parse(_content(own, size)):
+            origin = fields.get("warc-segment-origin-id") or fields.get("warc-record-id") or None
             row = {column: fields.get(name) for column, name in (_FIELDS | _SEGMENT_FIELDS).items()}
             row["stated_digest"] = warc_format.parse_digest(row["stated_digest"] or "")
             rows.append(row | {"file": file, "origin": origin, "problem": problem, "block": block})
@@ -232,10 +275,9 @@ def _compress_pages(
 
 def _format_page(page: dict, options: WarcOptions) -> Iterator[bytes]:
     url = re.sub(r"[\x00-\x20\x7f]", lambda odd: quote(odd[0]), page["url"] or "about:blank")
-    identity = url if page["page_id"] is None else page["page_id"]
     fields = {
         "WARC-Type": "response" if page["original"] is None else "revisit",
-        "WARC-Record-ID": warc_format.record_id(identity, page["digest"]),
+        "WARC-Record-ID": warc_format.record_id(page["identity"], page["occurrence"]),
         "WARC-Date": f"{options.captured_at.astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}",
         "WARC-Target-URI": url,
         "WARC-Payload-Digest": warc_format.format_digest(page["digest"]),
@@ -247,5 +289,5 @@ def _format_page(page: dict, options: WarcOptions) -> Iterator[bytes]:
         yield from warc_format.format_segments(fields, block, options.segment_bytes)
     else:
         fields["WARC-Profile"] = warc_format.IDENTICAL_PAYLOAD
-        fields["WARC-Refers-To"] = warc_format.record_id(page["original"], page["digest"])
+        fields["WARC-Refers-To"] = warc_format.record_id(page["original"], 0)
         yield warc_format.format_record(fields, _HTTP_HEAD)

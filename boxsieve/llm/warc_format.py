@@ -6,7 +6,9 @@ import base64
 import io
 import re
 import uuid
+import zlib
 from collections.abc import Iterator, Mapping
+from itertools import groupby
 
 BLANK_LINE = b"\r\n\r\n"
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -17,6 +19,12 @@ _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _STATUS = re.compile(rb"HTTP/\S+ +([0-9]{3})")
 _CHUNKED = re.compile(rb"(?im)^transfer-encoding:.*chunked")
 _READ_BYTES = 1 << 20
+_GZIP_MAGIC = b"\x1f\x8b\x08"
+# Compressed bytes are taken in such steps, since each can inflate a thousandfold.
+_INFLATE_BYTES = 8 << 10
+
+#: A record's fields by lower-case name, its block, and any problem with it.
+Record = tuple[dict[str, str], bytes, str | None]
 
 
 def record_id(*parts: object) -> str:
@@ -82,9 +90,63 @@ class _Concatenation(io.RawIOBase):
         buffer[:n_bytes], self._rest = rest[:n_bytes], rest[n_bytes:]
         return n_bytes
 
+    def unread(self, data: bytes) -> None:
+        self._rest = memoryview(bytes(data) + self._rest)
+
+
+def parse_compressed(pieces: Iterator[bytes]) -> Iterator[Record]:
+    """Like :func:`parse_records` for a gzip file, of which any members may be cut or corrupt.
+
+    Each damaged stretch is reported once: by the record that it cuts off, or else on its own.
+    """
+    problem = None
+    for is_sound, stretch in groupby(_inflate(_Concatenation(pieces)), bool):
+        if is_sound:
+            for fields, block, problem in parse_records(stretch):
+                yield fields, block, problem
+        elif not problem:
+            yield {}, b"", "damaged gzip member"
+
 
-def parse_records(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes, str | None]]:
-    """Yield the fields, by lower-case name, the block and any problem of each record of a file.
+def _inflate(file: _Concatenation) -> Iterator[bytes | None]:
+    """Yield the content of gzip members, and None for a damaged one.
+
+    A member's content is held back until its checksum is right, unless it grows large. A damaged
+    member may have swallowed sound ones, so the search for the next goes back over what it took.
+    """
+    data = b""
+    while data or (data := file.read(_INFLATE_BYTES)):
+        if not (data := data.lstrip(b"\0")):
+            continue
+        member, content, taken = zlib.decompressobj(31), bytearray(), bytearray()
+        try:
+            while data and not member.eof:
+                if len(content) > _READ_BYTES:
+                    yield bytes(content)
+                    content, taken = bytearray(), bytearray()
+                taken += data
+                content += member.decompress(data)
+                data = member.unused_data or file.read(_INFLATE_BYTES)
+        except zlib.error:
+            content.clear()
+        if content:
+            yield bytes(content)
+        if not member.eof:
+            yield None
+            data = b""
+            _skip_to_member(file, taken[1:])
+
+
+def _skip_to_member(file: _Concatenation, data: bytes) -> None:
+    """Leave the file where a member may begin, be that in ``data``, which was read last."""
+    while (start := data.find(_GZIP_MAGIC)) < 0 and (more := file.read(_READ_BYTES)):
+        data = data[1 - len(_GZIP_MAGIC) :] + more
+    if start >= 0:
+        file.unread(data[start:])
+
+
+def parse_records(pieces: Iterator[bytes]) -> Iterator[Record]:
+    """Yield the records of a file.
 
     A stretch of bytes that is no record is reported once, and reading resumes at the next record.
     """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import random
 import zlib
 from collections import Counter
 
@@ -11,7 +12,7 @@ import pytest
 from boxsieve.frames import local_frame
 from boxsieve.llm import queries, statements, warc, warc_format
 from boxsieve.storage import materialize
-from tests.llm.corpus import ODD_TEXTS, bag, prose, stated, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, bag, plan_of, prose, stated, with_clashing_columns
 
 CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
 
@@ -43,7 +44,7 @@ def test_odd_pages_round_trip(spark, tmp_path):
     lure = "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n0\r\n\r\n\r\r\n\r\n\r\n"
     htmls = [*ODD_TEXTS, lure, lure * 99, prose(1, 100_000), small, small, *[large] * 20]
     rows = [(n, f"http://example.org/{n}\r\nWARC-Type: x", html) for n, html in enumerate(htmls)]
-    rows += [(None, None, large), rows[3]]
+    rows += [(None, None, large), rows[3], rows[11], *[rows[12]] * 3, rows[-1], rows[-2]]
     path, last = str(tmp_path / "archive"), len(htmls) - 1
     warc.write_warc(pages(spark, rows), path, warc.WarcOptions(segment_bytes=700, chunk_bytes=64))
 
@@ -55,9 +56,10 @@ def test_odd_pages_round_trip(spark, tmp_path):
         expected[(id_, (html or "").encode(), *kind, 200, None)] += 1
     columns = "page_id payload record_type refers_to status problem".split()
     assert bag(records, *columns) == expected
+    assert len(bag(records, "record_id")) == len(rows)
 
     files = list((tmp_path / "archive").glob("*.warc.gz"))
-    assert len(files) == 3
+    assert len(files) == 3 + 1  # the partitions of the input, and one of repeated rows
     for rest in (file.read_bytes() for file in files):
         while rest:
             member = zlib.decompressobj(31)
@@ -91,6 +93,52 @@ def test_segments_in_any_order_and_damaged_records(spark, tmp_path):
     )
 
 
+def members(n_records):
+    """Gzip members of one record each, whose id is its number."""
+    blocks = [prose(number, 300).encode() for number in range(n_records)]
+    records = (warc_format.format_record({"WARC-Record-ID": n}, b) for n, b in enumerate(blocks))
+    return [gzip.compress(record, mtime=0) for record in records]
+
+
+def test_damaged_gzip_files_yield_their_sound_records(spark, tmp_path):
+    a, b, c = members(3)
+    files = {
+        "sound": a + b + c + bytes(9),
+        "cut": a + b + c[:-200],
+        "corrupt": a + b[:100] + bytes(50) + b[150:] + c,
+        "spliced": a + b[:-200] + c,
+        "solid": gzip.compress(gzip.decompress(a + b + c))[:-200],
+        "plain": b"not compressed\r\n",
+        "empty": b"",
+    }
+    for name, content in files.items():
+        (tmp_path / f"{name}.warc.gz").write_bytes(content)
+    records = warc.read_warc(spark, str(tmp_path))
+    assert "Scan text" not in plan_of(records)
+    found = {name: [] for name in files}
+    for file, record_id, problem in bag(records, "file", "record_id", "problem").elements():
+        found[file.rpartition("/")[2].partition(".")[0]].append("!" if problem else record_id)
+    expected = ["012", "!01", "!02", "!02", "!01", "!", ""]
+    assert ["".join(sorted(marks)) for marks in found.values()] == expected
+
+
+def test_a_gzip_file_may_be_cut_anywhere():
+    a, b = members(2)
+    for length in range(1, len(b)):
+        content = a + b[:length]
+        pieces = (content[at : at + 100] for at in range(0, len(content), 100))
+        problems = [problem for *_, problem in warc_format.parse_compressed(pieces)]
+        assert problems[0] is None and sum(map(bool, problems)) == 1
+
+
+def test_large_members_and_records_that_span_members():
+    block = random.Random(1).randbytes(3 << 20)
+    record = warc_format.format_record({}, block)
+    content = b"".join(gzip.compress(part, 1) for part in (record, record[:9], record[9:]))
+    records = warc_format.parse_compressed(iter([content]))
+    assert [each[1:] for each in records] == [(block, None)] * 2
+
+
 @pytest.mark.parametrize(
     "body, payload",
     [
