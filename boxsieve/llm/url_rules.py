@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import string
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,19 @@ SHORT_BASKET = 12
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
 
+@dataclass(frozen=True)
+class MinedRules:
+    """Rules over classes of *twins*: tokens that occur in exactly the same labelled URLs.
+
+    Any twin serves for its class, so one rule stands for every way to choose among them.
+    """
+
+    #: ``tokens`` (sorted, one per class), ``anchor`` (the rarest), ``support`` and ``confidence``.
+    rules: DataFrame
+    #: Every ``twin`` of a class in some rule, with the ``token`` by which that class is known.
+    twins: DataFrame
+
+
 def listed_rules(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
     """Make ``(host, path, verdict)`` from a short list like ``{"example.org/ads/": "block"}``."""
     rules = F.map_from_arrays(F.lit(list(verdicts)), F.lit(list(verdicts.values())))
@@ -44,7 +58,7 @@ def mine_rules(
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
     min_count: int = MIN_COUNT,
-) -> DataFrame:
+) -> MinedRules:
     """Mine the token sets that mark a URL as bad, from all rows of ``(url, is_bad)``.
 
     A rule's *support* is the share of all labelled URLs that have its tokens and are bad; they must
@@ -54,10 +68,8 @@ def mine_rules(
 
     Every such rule is found, although one long URL that is sent often has exponentially many
     frequent subsets. A token that is confident alone is a rule and part of no other. Of the rest,
-    *twins*, which occur in exactly the same URLs, are searched as one. What remains of a URL is its
-    *basket*. FP-growth mines the short baskets, and :func:`_grown_sets` the long ones.
-
-    Returns ``tokens`` (sorted), ``anchor`` (the rarest of them), ``support`` and ``confidence``.
+    twins are searched as one. What remains of a URL is its *basket*. FP-growth mines the short
+    baskets, and :func:`_grown_sets` the long ones.
     """
     with Scratch(labelled.sparkSession) as scratch:
         urls = labelled.select(
@@ -91,11 +103,12 @@ def mine_rules(
         rules = scratch.write(rules.withColumn("support", F.col("n_bad") / max(n_urls, 1)))
         nested = _matches(rules.select(F.col("tokens").alias("own")), rules, "own")
         redundant = nested.where("own != tokens").select(F.col("own").alias("tokens"))
-        rules = scratch.write(rules.join(redundant, "tokens", "left_anti"))
-        return materialize(_with_every_twin(rules, frequent))
+        rules = materialize(rules.join(redundant, "tokens", "left_anti").drop("n", "n_bad"))
+        used = frequent.join(rules.select(F.explode("tokens").alias("token")).distinct(), "token")
+        return MinedRules(rules, materialize(used.selectExpr("explode(twins) AS twin", "token")))
 
 
-def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:
+def judge_urls(pages: DataFrame, listed: DataFrame, mined: MinedRules) -> DataFrame:
     """Return a verdict, ``allow`` or ``block``, for each distinct ``(page_id, url)``.
 
     The ``host`` follows the first ``://``, with A-Z lower-cased, and the ``path`` runs from there
@@ -103,7 +116,8 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
 
     ``rule`` is the longest listed rule that fits; of equally long ones, that with the longer host,
     and then one that blocks. Without one, a URL is blocked if it has a ``mined_rule``, which is the
-    most confident of those that match. Null ids are kept, and other columns are ignored.
+    most confident of those that match, in the URL's own tokens. Null ids are kept, and other
+    columns are ignored.
     """
     urls, listed = pages.select("page_id", "url"), listed.select("host", "path", "verdict").dropna()
     n_labels = listed.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
@@ -117,12 +131,9 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
     by_list = fitting.where(_part(2).startswith(F.col("path"))).withColumn(
         "listed", F.struct(F.length(rule), F.length("host"), "verdict", rule.alias("rule"))
     )
-    by_tokens = _matches(urls.withColumn("own", _tokens()), mined, "page_id").withColumn(
-        "mined", F.struct("confidence", "support", F.array_join("tokens", " ").alias("rule"))
-    )
 
     findings = urls
-    for found, name in (by_list, "listed"), (by_tokens, "mined"):
+    for found, name in (by_list, "listed"), (_with_mined_rules(urls, mined), "mined"):
         findings = findings.unionByName(found.select(*urls.columns, name), allowMissingColumns=True)
     best = findings.groupBy(*urls.columns).agg(*(F.max(c).alias(c) for c in ("listed", "mined")))
     return best.select(
@@ -137,6 +148,18 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
     )
 
 
+def _with_mined_rules(urls: DataFrame, mined: MinedRules) -> DataFrame:
+    """Map each URL's tokens to their classes, and pair it with each ``mined`` rule that fits."""
+    entries = urls.withColumn("twin", F.explode(_tokens()))
+    classes = look_up(entries, mined.twins, ["twin"], urls.columns).groupBy(*urls.columns)
+    classes = classes.agg(F.collect_set(F.struct("token", "twin")).alias("held"))
+    classes = classes.withColumn("own", F.array_distinct("held.token"))
+    met = _matches(classes, mined.rules, "page_id")
+    spelled = "transform(tokens, token -> array_min(filter(held, each -> each.token = token).twin))"
+    rule = F.array_join(F.array_sort(F.expr(spelled)), " ").alias("rule")
+    return met.withColumn("mined", F.struct("confidence", "support", rule))
+
+
 def _part(number: int) -> Column:
     """The host as written (1), the path (2) or the query (3) of ``url``."""
     return F.regexp_extract(F.coalesce("url", F.lit("")), _URL_PARTS, number)
@@ -213,20 +236,6 @@ def _grown_sets(
         yield sets
 
 
-def _with_every_twin(rules: DataFrame, frequent: DataFrame) -> DataFrame:
-    """State each rule once for every way to choose among the twins of its tokens."""
-    longest = rules.agg(F.max(F.size("tokens"))).first()[0] or 1
-    rule, picks = ["tokens", "support", "confidence"], [f"pick_{n}" for n in range(longest)]
-    members = rules.select(*rule, F.explode("tokens").alias("token"))
-    members = look_up(members, frequent.select("token", "n", "twins"), ["token"], ["tokens"])
-    rarest_first = F.sort_array(F.collect_list(F.struct("n", "token", "twins")))["twins"]
-    chosen = members.groupBy(*rule).agg(rarest_first.alias("choices"))
-    for place, pick in enumerate(picks):
-        chosen = chosen.withColumn(pick, F.explode_outer(F.get("choices", place)))
-    tokens = F.array_sort(F.array_compact(F.array(*picks))).alias("tokens")
-    return chosen.select(tokens, F.col(picks[0]).alias("anchor"), "support", "confidence")
-
-
 def _matches(rows: DataFrame, rules: DataFrame, spread_by: str) -> DataFrame:
     """Pair rows with the rules whose tokens are all among their ``own``.
 

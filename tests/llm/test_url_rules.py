@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import random
 import re
-from collections import Counter
-from itertools import combinations
+from collections import Counter, defaultdict
+from itertools import combinations, product
 
 import pytest
 
@@ -37,6 +37,18 @@ def mine(spark, rows, **limits):
     return url_rules.mine_rules(local_frame(spark, rows, "url string, is_bad boolean"), **limits)
 
 
+def spelled_out(mined):
+    """Every rule, once for each choice among its twins, as (tokens, support, confidence)."""
+    twins = defaultdict(list)
+    for twin, token in mined.twins.collect():
+        twins[token].append(twin)
+    return sorted(
+        (sorted(chosen), rule.support, rule.confidence)
+        for rule in mined.rules.collect()
+        for chosen in product(*map(twins.get, rule.tokens))
+    )
+
+
 @pytest.fixture(scope="module")
 def mined(spark):
     return mine(spark, [*(row[:2] for row in labelled_urls(1, 999)), (None, True), ("x", None)])
@@ -62,7 +74,7 @@ def test_mined_rules_are_the_smallest_confident_sets(mined):
         if not any(other < tokens for other in rules)
     }
     assert len(expected) == 2
-    assert {frozenset(r.tokens): (r.support, r.confidence) for r in mined.collect()} == expected
+    assert {frozenset(rule[0]): rule[1:] for rule in spelled_out(mined)} == expected
 
 
 def test_held_out_accuracy_when_nothing_is_broadcast(spark, mined, monkeypatch):
@@ -98,24 +110,37 @@ def test_odd_urls(spark, mined):
 def test_a_long_url_that_is_sent_often_does_not_explode(spark):
     rules = mine(spark, [(LONG_URL, True), ("http://news.net/", False)] * 50)
     expected = [["host:spam"], *([f"path:{word}"] for word in WORDS)]
-    assert sorted(rule.tokens for rule in rules.collect()) == expected
+    assert [rule[0] for rule in spelled_out(rules)] == expected
     other, no_list = pages(spark, [(1, "http://spam.net/other")]), url_rules.listed_rules(spark, {})
     assert url_rules.judge_urls(other, no_list, rules).first().verdict == "block"
 
 
 def test_tokens_that_always_occur_together_each_get_their_rule(spark):
     good = ["http://spam.net/", LONG_URL.replace("spam", "news")]
-    rules = mine(spark, [(LONG_URL, True), *((url, False) for url in good)] * 50).collect()
-    assert sorted(r.tokens for r in rules) == [["host:spam", f"path:{word}"] for word in WORDS]
+    rules = spelled_out(mine(spark, [(LONG_URL, True), *((url, False) for url in good)] * 50))
+    assert [rule[0] for rule in rules] == [["host:spam", f"path:{word}"] for word in WORDS]
+
+
+def test_a_rule_over_six_classes_of_twins_is_stored_once(spark):
+    classes = [WORDS[first : first + 8] for first in range(0, 48, 8)]
+    urls = ["http:///" + "/".join(sum(classes[:n] + classes[n + 1 :], [])) for n in range(7)]
+    mined = mine(spark, [(urls[6], True)] * 5 + [(url, False) for url in urls[:6]] * 2)
+    assert (mined.rules.count(), mined.twins.count()) == (1, 48)
+
+    chosen = [twins[n] for n, twins in enumerate(classes)]
+    frame = pages(spark, enumerate(["http:///" + "/".join(chosen), urls[0]]))
+    judged = url_rules.judge_urls(frame, url_rules.listed_rules(spark, {}), mined)
+    expected = [("block", " ".join(f"path:{word}" for word in chosen)), ("allow", None)]
+    assert bag(judged, "verdict", "mined_rule") == Counter(expected)
 
 
 def test_a_long_url_of_common_words_does_not_explode(spark):
     rows = [(LONG_URL, True), *((f"http://spam.net/{word}", False) for word in WORDS)] * 5
     expected = [[f"path:{a}", f"path:{b}"] for a, b in combinations(WORDS, 2)]
-    assert sorted(rule.tokens for rule in mine(spark, rows).collect()) == expected
+    assert [rule[0] for rule in spelled_out(mine(spark, rows))] == expected
 
 
-def test_long_and_short_urls_give_all_the_smallest_rules(spark):
+def test_long_and_short_urls_give_all_the_smallest_rules_and_their_verdicts(spark):
     generator, rows, n_all, n_bad = random.Random(3), [], Counter(), Counter()
     for _ in range(60):
         words = generator.sample(WORDS[:14], generator.choice([3, 5, 7, 9, 13]))
@@ -132,8 +157,18 @@ def test_long_and_short_urls_give_all_the_smallest_rules(spark):
         if n >= 5 and confidence >= 0.8 and not any({*r[0]} < {*tokens} for r in expected):
             expected.append((list(tokens), n / len(rows), confidence))
     assert max(len(rule[0]) for rule in expected) > 2
-    found = [(r.tokens, r.support, r.confidence) for r in mine(spark, rows).collect()]
-    assert sorted(found) == sorted(expected)
+    mined = mine(spark, rows)
+    assert spelled_out(mined) == sorted(expected)
+
+    paths = [generator.sample([*WORDS[:15], "twin"], generator.randrange(6)) for _ in range(300)]
+    frame = pages(spark, enumerate("http:///" + "/".join(words) for words in paths))
+    judged = url_rules.judge_urls(frame, url_rules.listed_rules(spark, {}), mined).collect()
+    assert len(judged) == 300 and {row.verdict for row in judged} == {"allow", "block"}
+    for row in judged:
+        own = {f"path:{word}" for word in paths[row.page_id]}
+        met = {" ".join(rule[0]): rule[2] for rule in expected if {*rule[0]} <= own}
+        assert row.verdict == ("block" if met else "allow")
+        assert row.confidence == met.get(row.mined_rule) == max(met.values(), default=None)
 
 
 def test_empty_tables(spark):
