@@ -48,9 +48,9 @@ MIN_WORDS = 50
 PART_SUFFIXES = 2048
 
 _HEADS = "doc_id long, head long"
-_SUFFIXES = """head long, n_parts long, doc_id long, start_word long, start long, n_left long,
-    context binary"""
-_MATCHES = """doc_id long, start_word long, end_word long, start long, end long,
+_SUFFIXES = """head long, n_parts long, doc_id long, digest long, start_word long, start long,
+    n_left long, context binary"""
+_MATCHES = """doc_id long, digest long, start_word long, end_word long, start long, end long,
     other_doc_id long, fingerprint long"""
 
 
@@ -79,12 +79,19 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
     and ``other_doc_id``, which has some of these windows too; for a copy, it is a smaller id.
 
     A document without such a passage has no row. Repeats within one id do not count, so a repeated
-    row changes nothing. Rows without an id take no part.
+    row changes nothing, and different texts of one id each have their own rows. Rows without an id
+    take no part.
     """
+    return _passages_by_text(documents, min_words).drop("digest")
+
+
+def _passages_by_text(documents: DataFrame, min_words: int) -> DataFrame:
+    """Return the repeated passages, each with the ``digest`` of the text that its places are in."""
     spark, shape = documents.sparkSession, _Shape(min_words)
     texts = ids_and_texts(documents).dropna()
     with Scratch(spark) as scratch, freeing_shuffles(spark):
         heads = scratch.write(texts.mapInArrow(partial(_list_heads, shape=shape), _HEADS))
+        texts = texts.withColumn("digest", F.xxhash64("text"))
         suffixes = texts.join(scratch.write(_shared_heads(heads)), "doc_id").mapInArrow(
             partial(_cut_suffixes, shape=shape), _SUFFIXES
         )
@@ -95,9 +102,12 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
 
 
 def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Cut every repeated passage out of all texts but that of the smallest id. All rows stay."""
-    copies = repeated_passages(documents, min_words).where("is_copy")
-    cuts = copies.groupBy("doc_id").agg(
+    """Cut every repeated passage out of all texts but that of the smallest id.
+
+    All rows stay. Where rows share an id, each loses only what its own text repeats.
+    """
+    copies = _passages_by_text(documents, min_words).where("is_copy")
+    cuts = copies.groupBy("doc_id", "digest").agg(
         F.array_sort(F.collect_list("start")).alias("starts"),
         F.array_sort(F.collect_list("end")).alias("ends"),
     )
@@ -107,9 +117,10 @@ def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
         F.array_append(cuts["starts"], F.length(text)),
         lambda start, end: text.substr((start + 1).cast("int"), (end - start).cast("int")),
     )
-    untouched = cuts["doc_id"].isNull() | documents["text"].isNull()
+    untouched = cuts["doc_id"].isNull()
     shortened = F.when(untouched, documents["text"]).otherwise(F.array_join(remains, ""))
-    joined = documents.join(cuts, documents["doc_id"] == cuts["doc_id"], "left")
+    is_own = (documents["doc_id"] == cuts["doc_id"]) & (F.xxhash64(text) == cuts["digest"])
+    joined = documents.join(cuts, is_own, "left")
     return joined.withColumn("text", shortened).drop(*(cuts[name] for name in cuts.columns))
 
 
@@ -123,22 +134,22 @@ def _shared_heads(heads: DataFrame) -> DataFrame:
 
 def _settle_across_parts(matches: DataFrame) -> DataFrame:
     """Compare the windows that parts left open, and keep all that two documents have."""
-    equal = Window.partitionBy("fingerprint")
-    first, last = F.min("doc_id").over(equal), F.max("other_doc_id").over(equal)
-    other = F.when(first < F.col("doc_id"), first).otherwise(last)
-    across = matches.where("fingerprint IS NOT NULL").withColumn("other_doc_id", other)
-    return matches.where("fingerprint IS NULL").union(across.where("other_doc_id != doc_id"))
+    ends = {"first_id": F.min("doc_id"), "last_id": F.max("other_doc_id")}
+    across = with_group_totals(matches, ["fingerprint"], ["doc_id", "start"], **ends)
+    across = across.withColumn("other_doc_id", F.expr("if(first_id < doc_id, first_id, last_id)"))
+    across = across.where("other_doc_id != doc_id").select(matches.columns)
+    return matches.where("fingerprint IS NULL").union(across)
 
 
 def _merge_windows(matches: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("doc_id", "is_copy").orderBy("start_word", "end_word")
+    in_order = Window.partitionBy("doc_id", "digest", "is_copy").orderBy("start_word", "end_word")
     reached = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     numbered = (
         matches.withColumn("is_copy", F.col("other_doc_id") < F.col("doc_id"))
         .withColumn("follows_gap", F.col("start_word") > reached)
         .withColumn("passage", F.count_if("follows_gap").over(in_order))
     )
-    passages = numbered.groupBy("doc_id", "is_copy", "passage").agg(
+    passages = numbered.groupBy("doc_id", "digest", "is_copy", "passage").agg(
         F.min("start_word").alias("start_word"),
         (F.max("end_word") - F.min("start_word")).alias("n_words"),
         F.min("start").alias("start"),
@@ -197,6 +208,7 @@ def _cut_suffixes(batches: Iterator[pa.RecordBatch], shape: _Shape) -> Iterator[
                 "head": found.head,
                 "n_parts": n_parts[listed],
                 "doc_id": rows["doc_id"].take(found.owner),
+                "digest": rows["digest"].take(found.owner),
                 "start_word": found.first_window - offsets_of(words.lengths)[found.owner],
                 "start": context_start - text_start,
                 "n_left": found.place - found.first_window,
@@ -283,6 +295,7 @@ def _match_suffixes(suffixes: pa.RecordBatch, shape: _Shape) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "doc_id": doc_id[row],
+            "digest": suffixes["digest"].take(row),
             "start_word": start_word + word_shift,
             "end_word": end_word + word_shift,
             "start": start + shift,

@@ -69,5 +69,13 @@ def test_removal_keeps_the_first_occurrence_only(spark):
     assert bag(result, "doc_id", "text") == Counter(expected)
 
 
+def test_rows_that_share_an_id_lose_only_their_own_repeats(spark):
+    shared, unrelated = prose(1, 60), prose(2, 70)
+    untouched = [(1, shared), (2, unrelated), (2, None)]
+    frame = documents(spark, [*untouched, (2, f"{shared} end"), (2, f"{unrelated} {shared}")])
+    expected = [*untouched, (2, " end"), (2, f"{unrelated} ")]
+    assert bag(repeats.remove_repeats(frame), "doc_id", "text") == Counter(expected)
+
+
 def test_empty_table(spark):
     assert repeats.repeated_passages(documents(spark, [])).count() == 0
