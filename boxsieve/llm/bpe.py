@@ -112,8 +112,9 @@ def with_prefix_tables(documents: DataFrame, vocabulary: Vocabulary) -> DataFram
 def edit(documents: DataFrame, vocabulary: Vocabulary, new_text: Column) -> DataFrame:
     """Change ``text`` to ``new_text``, and set ``last_tokens`` and ``token_ids`` to match.
 
-    Only the pieces between the first and the last change are encoded again, so an append such as
-    ``concat(text, more)`` costs what it adds. A null or misfitting table is built anew.
+    Only the pieces between the first and the last change are encoded again; for an append such as
+    ``concat(text, more)``, that is the last piece and what is added. Both texts are still split
+    whole, since a pattern may look any distance ahead. A null or misfitting table is built anew.
     """
     new_text = F.coalesce(F.make_valid_utf8(new_text), F.lit(""))
     columns = new_text, whole_text(), F.col("last_tokens")

@@ -2,8 +2,8 @@
 
 Exact copies are counted by a 64-bit hash. The size of a distinct text's *family* of near copies is
 estimated from its *marks*, each of two min-hashes of all its shingles (Broder, 1997). Texts of
-Jaccard similarity ``s`` share a mark with probability ``s ** 2``. Texts are counted by mark and never
-paired, so a family costs in proportion to its members.
+Jaccard similarity ``s`` share a mark with probability ``s ** 2``. Texts are counted by mark and
+never paired, so a family costs in proportion to its members.
 """
 
 from __future__ import annotations

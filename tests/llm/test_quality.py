@@ -9,8 +9,11 @@ from itertools import pairwise
 
 import pytest
 
+from boxsieve import skew
 from boxsieve.frames import local_frame
 from boxsieve.llm import quality, queries, statements
+from boxsieve.llm.copy_weights import weigh_texts
+from boxsieve.storage import Scratch
 from tests.llm.corpus import (
     ODD_TEXTS,
     bag,
@@ -92,6 +95,21 @@ def test_a_text_counts_once_and_is_trusted_if_any_copy_is(spark):
     assert abs(copied - alone).max() < 1e-9
 
 
+@pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, -1])
+def test_weights_follow_the_true_sizes_of_families(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    families = [copies_of(prose(size, 400), size, 1) for size in (1, 2, 7, 60)]
+    texts = [*sum(families, []), *families[0] * 3000]
+    trusted = local_frame(spark, [(0,), (3,), (4,)], "doc_id long")
+    with Scratch(spark) as scratch:
+        weighed = weigh_texts(documents(spark, enumerate(texts)), trusted, scratch)
+        totals = {text: sums for text, *sums in weighed.groupBy("text").sum().collect()}
+    for family, n_trusted in zip(families, [1, 0, 2, 0]):
+        for number, text in enumerate(family):
+            expected = 1 / len(family), 1 / n_trusted if number < n_trusted else 0
+            assert totals[text] == pytest.approx(expected, rel=0.05)
+
+
 def test_clean_texts_with_many_copies_are_kept(spark, larger):
     rows = table_rows(larger, "documents", "doc_id", "text")
     trusted = queries.trusted_ids(spark, larger.folder)
