@@ -63,7 +63,8 @@ class DecisionTable:
     """Measures feature sets over all objects of a data set. Use it in a ``with`` block.
 
     Each of ``cohorts`` is a column that gives an object's class, or null if the object takes no
-    part. That lets several studies of the same rows, such as folds, share every scan.
+    part. That lets several studies of the same rows, such as folds, share every scan. ``on_load``
+    is told the first cohort's statistics whenever features have been loaded.
     """
 
     def __init__(
@@ -72,6 +73,7 @@ class DecisionTable:
         cohorts: Sequence[Column] | None = None,
         features_per_load: int | None = None,
         pilot_objects: int = PILOT_OBJECTS,
+        on_load: Callable[[Cohort], None] | None = None,
     ):
         self.data = data
         self.features_per_load = features_per_load or data.features_per_load
@@ -86,7 +88,7 @@ class DecisionTable:
         self.n_cohorts = len(classes)
         self._class_columns = {f"class_{number}": each for number, each in enumerate(classes)}
         self._answers: list[dict[Question, float]] = [{} for _ in classes]
-        self._pilot_objects = pilot_objects
+        self._pilot_objects, self._on_load = pilot_objects, on_load
         self._scratch, self._lasting = Scratch(data.spark), Scratch(data.spark)
         self._cleanup = ExitStack()
 
@@ -99,6 +101,11 @@ class DecisionTable:
     def __exit__(self, *error: object) -> None:
         self._cleanup.close()
 
+    @property
+    def answers(self) -> dict[Question, float]:
+        """What is known about the first cohort. Sums that are added here are not measured again."""
+        return self._answers[0]
+
     def load(self, features: Collection[int]) -> DecisionTable:
         """Bring ``features`` into the table, with their statistics, unless they are there."""
         if self._load_rows(features):
@@ -135,7 +142,7 @@ class DecisionTable:
 
     def answer(self, questions: Sequence[Question]) -> list[float]:
         """Answer questions about the first cohort, in one pass per load of features."""
-        known = self._answers[0]
+        known = self.answers
         still_open = [question for question in questions if question not in known]
         for batch, features in in_loads(still_open, lambda q: q.features, self.features_per_load):
             self.load(features)._run_pass({0: Agenda(set(batch))})
@@ -182,6 +189,8 @@ class DecisionTable:
         frame, places = self.rows.packed(self.features, self._class_columns)
         self.cohorts = summarise(frame, list(self._class_columns), places)
         self.n_values.update(self.cohorts[0].n_values)
+        if self._on_load:
+            self._on_load(self.cohorts[0])
 
     def _load_with_pilots(self, features: Collection[int]) -> list[Pilot]:
         def draw() -> tuple[pa.Table, dict[int, np.ndarray]]:

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from boxsieve.frames import collect_bounded, concurrently, local_frame
+from boxsieve.frames import broadcast_if_small, collect_bounded, concurrently, local_frame
 from boxsieve.functions.values import is_among, is_finite
 from boxsieve.operators.validation import with_row_faults
+from boxsieve.sources.dataset import OBJECT_KEY
 from boxsieve.sources.long import CheckedDataset, pivot_onto
 from boxsieve.storage import Ledger, Scratch, partition_values, write_table
 
@@ -19,12 +20,22 @@ N_BUCKETS = 256
 #: A feature with more parts than this has some of them compacted.
 MAX_PARTS = 8
 
+_AGREED = "if(min(lo) = max(hi), min(lo), NULL)"
+
 
 class _Part(NamedTuple):
     version: str
     n_rows: int
 
 
+class _Merge(NamedTuple):
+    """The parts before a merge, its rows that matter, and how many each feature has of those."""
+
+    earlier: dict[int, list[_Part]]
+    rows: DataFrame
+    n_rows: dict[int, int]
+
+
 class FeatureLog:
     """Rows by feature and object, to which a merge appends only what is new or has changed.
 
@@ -43,6 +54,7 @@ class FeatureLog:
         saved = ledger.last()
         self._parts = {f: [_Part(*part) for part in parts] for f, parts in saved.get("parts", [])}
         self._schema: dict | None = saved.get("schema")
+        self._merge: _Merge | None = None
 
     @property
     def feature_ids(self) -> list[int]:
@@ -63,10 +75,12 @@ class FeatureLog:
         of_object = [name for name in rows.columns if name not in {*self._how, "feature_id"}]
         return rows.repartition(*of_object)
 
-    def merge(self, rows: DataFrame, objects: DataFrame, watched: Collection[str]) -> list[int]:
+    def merge(
+        self, rows: DataFrame, objects: DataFrame, watched: Collection[str]
+    ) -> dict[int, int]:
         """Merge the rows that match one of ``objects``.
 
-        Returns the features that gained a row or changed in a ``watched`` column. The aggregate
+        Counts, by feature, the rows that are new or changed in a ``watched`` column. The aggregate
         comes before the join, which then sees even the hottest object only once per feature.
         """
         rows = rows.withColumn("bucket", F.pmod(F.hash("object_id"), F.lit(N_BUCKETS)))
@@ -81,9 +95,25 @@ class FeatureLog:
 
         flags = f"{differs(self._how)} AS changed", f"{differs(watched)} AS matters"
         changes = self._combine(both, *flags).where("changed").join(objects, objects.columns)
-        changed = self._append(changes.drop("changed"))
+        self._merge = self._append(changes.drop("changed"))
         self._compact()
-        return changed
+        return self._merge.n_rows
+
+    def revisions(self, changed: Collection[int], features: Collection[int]) -> DataFrame:
+        """Read ``features`` for the objects that the last merge changed in one of ``changed``.
+
+        The rows from before the merge are ``stored``, and its own for ``changed`` are not.
+        """
+        earlier, rows, n_rows = self._merge
+        news = rows.where(is_among("feature", changed))
+        located = news.agg(F.collect_set("bucket"), F.min("object_id"), F.max("object_id"))
+        buckets, *ends = located.first()
+        stored = self._scan({f: earlier.get(f, []) for f in features})
+        stored = stored.where(is_among("bucket", buckets)).where(F.col("object_id").between(*ends))
+        objects = broadcast_if_small(news.select("object_id"), sum(map(n_rows.get, changed)))
+        stored = stored.join(objects, "object_id", "left_semi")
+        news = news.select(stored.columns).withColumn("stored", F.lit(False))
+        return stored.withColumn("stored", F.lit(True)).union(news)
 
     def _compact(self) -> None:
         """Where a feature has too many parts, merge its latest ones up to the first much larger."""
@@ -108,17 +138,20 @@ class FeatureLog:
         merged = [f"{how}({name}) AS {name}" for name, how in self._how.items()]
         return rows.groupBy(key).agg(*map(F.expr, [*merged, *more]))
 
-    def _append(self, rows: DataFrame) -> list[int]:
-        """Write new parts, and return the features that have a row that ``matters``."""
+    def _append(self, rows: DataFrame) -> _Merge:
+        """Write new parts from rows that say whether each ``matters``."""
+        earlier = {feature: list(parts) for feature, parts in self._parts.items()}
         version = self._ledger.new_version()
         rows = rows.withColumn("feature", F.col("feature_id"))
         # Otherwise every task would write a small file for every feature. Large ones are split.
-        rows = rows.hint("rebalance", "feature").sortWithinPartitions("feature", "bucket")
-        written = write_table(rows, self._ledger.path(version), ["feature"]).groupBy("feature")
-        sizes = collect_bounded(written.agg(F.count("*"), F.bool_or("matters")), "features")
+        rows = rows.hint("rebalance", "feature")
+        rows = rows.sortWithinPartitions("feature", "bucket", "object_id")
+        written = write_table(rows, self._ledger.path(version), ["feature"])
+        sizes = written.groupBy("feature").agg(F.count("*"), F.count_if("matters"))
+        sizes = sorted(collect_bounded(sizes, "features"))
         for feature, n_rows, _ in sizes:
             self._parts.setdefault(feature, []).append(_Part(version, n_rows))
-        return sorted(feature for feature, _, matters in sizes if matters)
+        return _Merge(earlier, written.where("matters"), {f: n for f, _, n in sizes if n})
 
     def _parts_of(self, features: Collection[int] | None) -> dict[int, list[_Part]]:
         return self._parts if features is None else {f: self._parts.get(f, []) for f in features}
@@ -156,8 +189,8 @@ class FeatureStore:
 
     def prepare(
         self, rows: DataFrame, objects: DataFrame, quarantined: DataFrame | None = None
-    ) -> list[int]:
-        """Write the files of a merge, and return the features whose values it changes.
+    ) -> dict[int, int]:
+        """Write the files of a merge, and count by feature the values that it changes, if any.
 
         This store reads them from now on, and everyone else once :meth:`commit` has been called.
         Rejected rows that are already ``quarantined`` are not stored again.
@@ -188,6 +221,18 @@ class FeatureStore:
             "object_id", "feature_id", "lo AS value", "label", "arrived_at AS first_arrived_at"
         )
 
+    def revisions(self, changed: Collection[int], features: Collection[int]) -> DataFrame:
+        """Show what the prepared merge does to some objects, as far as it affects ``changed``.
+
+        Returns object_id, label, feature_id, before and after, for all ``features`` of the objects
+        that it changes there. Of other objects, only those in the same pages are read.
+        """
+        rows = self._log.revisions(changed, features).repartition(*OBJECT_KEY)
+        lo, hi = "min(lo) FILTER (WHERE stored)", "max(hi) FILTER (WHERE stored)"
+        return rows.groupBy(*OBJECT_KEY, "feature_id").agg(
+            F.expr(f"if({lo} = {hi}, {lo}, NULL) AS before"), F.expr(f"{_AGREED} AS after")
+        )
+
     def dataset(self, objects: DataFrame) -> CheckedDataset:
         return _StoredDataset(objects, self, self._log)
 
@@ -208,8 +253,7 @@ class _StoredDataset(CheckedDataset):
         self._log = log
 
     def wide(self, features: Collection[int]) -> DataFrame:
-        agreed = "if(min(lo) = max(hi), min(lo), NULL)"
-        return pivot_onto(self.objects, self._log.entries(features), features, agreed)
+        return pivot_onto(self.objects, self._log.entries(features), features, _AGREED)
 
 
 def split_by_day(rows: DataFrame, scratch: Scratch) -> Iterator[tuple[str, DataFrame]]:

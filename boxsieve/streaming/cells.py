@@ -13,15 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from boxsieve.frames import broadcast_if_small, collect_bounded
+from boxsieve.frames import broadcast_if_small
 from boxsieve.functions.values import is_among
 from boxsieve.operators.statistics import class_statistics
-from boxsieve.operators.table import DecisionTable
-from boxsieve.plans.rules import DEFAULT_RULES, Decision, Rules, Selection
-from boxsieve.plans.runs import Run, complete
-from boxsieve.plans.selector import decision_trace, selected_features
+from boxsieve.plans.live import LiveSelection
+from boxsieve.plans.rules import DEFAULT_RULES, Rules, Selection
+from boxsieve.plans.selector import selected_features
 from boxsieve.plans.store import FeatureLog, FeatureStore
-from boxsieve.sources.dataset import Classes
 from boxsieve.sources.long import CELL_SCHEMA
 from boxsieve.storage import Ledger
 from boxsieve.streaming.files import read_parquet_stream
@@ -42,34 +40,17 @@ def start_selection(
 ) -> StreamingQuery:
     """Keep the tables ``selected`` and ``trace`` equal to a selection over all rows so far.
 
-    Rows are stored as they land, in whatever order. A decision rests only on its own feature and
-    earlier ones, so after each batch the selection goes back to the first feature whose values
-    changed and continues from there. A batch of mere repeats decides nothing.
+    Rows are stored as they land, in whatever order. The work of a batch follows what it changes:
+    mere repeats decide nothing, and a few late values only correct saved counts (``plans.live``).
     """
     objects = _stored(objects, folder)
-    classes = Classes(objects)
+    selection = LiveSelection(Ledger(rows.sparkSession, folder), objects, rules)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        store = FeatureStore(spark, folder)
-        changed, standing = store.prepare(batch, objects), []
-        if store.ledger.last():
-            if not changed:
-                return store.commit(batch_id)
-            earlier = store.ledger.table("trace").where(f"feature_id < {changed[0]}")
-            standing = sorted(Decision(*row) for row in collect_bounded(earlier, "features"))
-
-        data = store.dataset(objects)
-        data.classes = classes
-        pending = [feature for feature in data.feature_ids if feature >= changed[0]]
-        run = Run(pending, rules, selection=Selection.after(standing), decisions=standing)
-        with DecisionTable(data) as table:
-            complete(table, [run])
-        published = {
-            "selected": selected_features(spark, run.selection),
-            "trace": decision_trace(spark, run.decisions),
-        }
-        return store.commit(batch_id, published)
+        store = FeatureStore(batch.sparkSession, folder)
+        changes = store.prepare(batch, objects)
+        is_due = changes or not store.ledger.last()
+        store.commit(batch_id, selection.follow(store, changes) if is_due else None)
 
     return commit_batches(rows, folder, drain, handle)
 

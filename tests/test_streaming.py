@@ -9,7 +9,10 @@ from datetime import datetime
 from functools import partial
 from pathlib import Path
 
+import pytest
+
 from boxsieve.frames import local_frame
+from boxsieve.plans import store
 from boxsieve.plans.classify import train_classifier
 from boxsieve.plans.store import FeatureStore
 from boxsieve.sources.assay import PROBE_SCHEMA, read_samples
@@ -96,6 +99,56 @@ def test_selection_follows_split_repeated_and_disordered_rows(spark, tmp_path):
     assert_same(published.table("selected"), model.selected_rows())
 
 
+@pytest.fixture
+def pivoted(monkeypatch) -> set[int]:
+    """Gathers the features that are pivoted from a store."""
+    seen, pivot_onto = set(), store.pivot_onto
+
+    def spy(objects, rows, features, agreed):
+        seen.update(features)
+        return pivot_onto(objects, rows, features, agreed)
+
+    monkeypatch.setattr(store, "pivot_onto", spy)
+    return seen
+
+
+def test_a_late_row_loads_only_what_it_can_affect(spark, tmp_path, pivoted):
+    feed, sent = cell_feed(spark, tmp_path, cells.start_selection), []
+    rows = {row[:2]: row for row in cell_rows([1, 8, 9, 10])}
+
+    def land(*late):
+        pivoted.clear()
+        sent.extend(row[:4] for row in late)
+        expected = Model.from_long(worked_example.OBJECTS, sent).select()[2]
+        assert_same(feed.land(late).table("trace"), expected)
+        return expected
+
+    inside, flipping, of_a_rival, outside = map(rows.pop, [(6, 8), (9, 10), (4, 10), (7, 1)])
+    before = land(*rows.values())
+    assert land(inside) != before and pivoted == set()
+    assert land(flipping)[-1][3] == "duel_saturated" != before[-1][3] and pivoted == {8, 9, 10}
+    assert land(of_a_rival) and pivoted == {9, 10}
+    assert land(outside) and pivoted == {1}
+    contradiction = (6, 8, 5.0, 1, None)
+    assert land(contradiction) and pivoted == set()
+
+
+def test_scattered_late_rows_keep_the_selection_exact(spark, given, tmp_path):
+    rows = given.sql("SELECT * FROM feature_cells WHERE feature_id <= 24 ORDER BY ALL")
+    labels = given.sql("SELECT object_id, label FROM object_labels")
+    random.Random(1).shuffle(rows)
+    (key, label), feed = labels[0], Feed(spark, tmp_path, CELL_SCHEMA)
+    objects = labelled_objects(local_frame(spark, labels, "object_id long, label int"))
+    stream = partial(cells.read_cell_stream, spark, feed.inbox)
+    feed.start = lambda: cells.start_selection(stream(), objects, feed.output, drain=True)
+    withdrawals = [(*row[:2], -1.25, *row[3:]) for row in rows[-8:]]
+    lone = [(key, 30, value, label, None) for value in (1.0, 2.0)]
+    sent = []
+    for batch in [*rows[40:], lone[0]], rows[:20], [*withdrawals, lone[1]], rows[20:40]:
+        sent += (row[:4] for row in batch)
+        assert_same(feed.land(batch).table("trace"), Model.from_long(labels, sent).select()[2])
+
+
 def test_statistics_shrink_when_values_are_withdrawn(spark, tmp_path):
     feed, now = cell_feed(spark, tmp_path, cells.start_class_statistics), datetime(2024, 1, 1)
     feed.land([(1, 1, 1.0, 0, now), (2, 1, 9.0, 0, now), (5, 1, 4.0, 1, now), (1, 2, 7.0, 0, now)])
