@@ -49,7 +49,8 @@ class Outcome:
     selected: DataFrame
     #: See :func:`decision_trace`.
     trace: DataFrame
-    #: n_objects, n_passes, elapsed_seconds and, for long rows, n_rows_left_out.
+    #: n_objects, n_passes and elapsed_seconds. Long rows add n_rows, n_values and the rest,
+    #: n_repeated_or_left_out, which ``jobs.select_with_report`` tells apart.
     report: dict[str, float]
 
 

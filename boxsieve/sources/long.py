@@ -94,7 +94,8 @@ class LongDataset(Dataset):
         return pivot_onto(self.objects, self._by_object(features), features)
 
     def cleaning_report(self, n_values: int) -> dict[str, int]:
-        return {"n_rows_left_out": sum(self.rows_per_feature.values()) - n_values}
+        n_rows = sum(self.rows_per_feature.values())
+        return {"n_rows": n_rows, "n_values": n_values, "n_repeated_or_left_out": n_rows - n_values}
 
     def _by_object(self, features: Collection[int] | None) -> DataFrame:
         """Partition the usable rows by their claimed (object, label).

@@ -82,7 +82,7 @@ def test_folder_job_goes_back_to_late_and_changed_folders(spark, tmp_path):
     sent = [*(row[:4] for row in worked_example.cell_rows(range(1, 6))), (5, 2, 100.0, 1)]
     outcome = select_from_folders(spark, str(root), output)
     assert_same(outcome.trace, Model.from_long(worked_example.OBJECTS, sent).select()[2])
-    assert outcome.report["n_rows_left_out"] == 2
+    assert outcome.report["n_repeated_or_left_out"] == 2
 
 
 def test_folder_job_takes_an_export_and_refuses_a_root_without_classes(spark, tmp_path):

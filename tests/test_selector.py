@@ -117,7 +117,7 @@ def test_outputs_and_report(spark, tmp_path):
     outcome = select_features(worked_example.as_long(spark, extra_rows=stray), str(tmp_path))
     assert rows_of(saved_features(spark, str(tmp_path))) == [(8,), (11,)]
     assert_same(Ledger(spark, str(tmp_path)).table("trace"), TRACE)
-    assert (outcome.report["n_objects"], outcome.report["n_rows_left_out"]) == (12, 3)
+    assert (outcome.report["n_objects"], outcome.report["n_repeated_or_left_out"]) == (12, 3)
     assert Ledger(spark, str(tmp_path)).last()["report"]["elapsed_seconds"] > 0
 
 
@@ -172,7 +172,7 @@ def test_a_long_table_with_many_features_is_screened_first(spark):
     rows = local_frame(spark, [*cells, (1, -1, None, 0, None)], CELL_SCHEMA)
     outcome = select_features(LongDataset(worked_example.objects(spark), rows))
     assert_same(outcome.trace, Model(LABELS, columns).select()[2])
-    assert outcome.report["n_rows_left_out"] == 1
+    assert outcome.report["n_repeated_or_left_out"] == 1
 
 
 def test_sparse_features_are_decided_page_by_page(spark, given, tmp_path, monkeypatch):
