@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boxsieve.operators import class_rules as rules
 from boxsieve.operators import interactions
+from boxsieve.operators.correlations import rank_correlations
 from boxsieve.operators.drift import site_drift
 from boxsieve.operators.neighbors import nearest_neighbors
 from boxsieve.operators.table import DecisionTable
@@ -51,6 +53,18 @@ def class_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
         return interactions.class_confusion(table, select_in(table).members)
 
 
+def class_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restate the selected vector dimensions as one rule of value ranges per class."""
+    with DecisionTable(tables.vector_data(spark, data_dir)) as table:
+        return rules.class_rules(table, select_in(table).members)
+
+
+def selection_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, by rank correlation, which selected features each long feature resembles."""
+    data = tables.long_data(spark, data_dir)
+    return rank_correlations(data, select_features(data).selection.members)
+
+
 def nearest_center_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate nearest centers on the matrix's selected columns against all columns."""
     return classify.nearest_center_validation(tables.matrix_data(spark, data_dir))

@@ -333,6 +333,36 @@ class BruteForce:
                 if count and other != label:
                     yield label, other, count, count / len(mine)
 
+    def class_rules(self):
+        model = self.tables.vectors
+        selected = sorted(model.select()[0])
+        for rank, label in enumerate(model.classes):
+            covered, size = np.ones(model.n, bool), model.labels.count(label)
+            yield label, 0, None, None, None, model.n, size / model.n
+            for step in range(1, len(selected) + 1):
+                left = {f: covered & model.single_fits(f)[:, rank] for f in selected}
+                n_covered, feature = min((int(each.sum()), f) for f, each in left.items())
+                if n_covered == covered.sum():
+                    break
+                covered, ends = left[feature], model.ranges(feature)[:2, rank].tolist()
+                ends = [None if math.isnan(end) else end for end in ends]
+                yield label, step, feature, *ends, n_covered, size / n_covered
+
+    def selection_correlations(self):
+        model, ranks = self.tables.long, {}
+        selected = model.select()[0]
+        for feature in model.features:
+            values = model.column(feature)
+            below, equal = values[:, None] > values, values[:, None] == values
+            ranks[feature] = below.sum(axis=1) + (equal.sum(axis=1) + 1) / 2 + 0 * values
+        for feature, other in product(model.features, selected):
+            both = ~np.isnan(ranks[feature] + ranks[other])
+            x, y = ranks[feature][both], ranks[other][both]
+            varied = len(set(x)) > 1 and len(set(y)) > 1
+            if feature != other:
+                correlation = float(np.corrcoef(x, y)[0, 1]) if varied else None
+                yield feature, other, feature in selected, len(x), correlation
+
     def nearest_center_validation(self):
         model = self.tables.matrix
         for fold in {key % 5 for key in model.ids}:

@@ -27,6 +27,8 @@ SHAPES = {
     "class_index": "*label int, class_index int, n_objects bigint",
     "class_intervals": "*feature_id bigint, *label int, lo double, hi double",
     "class_membership": "*object_id bigint, label int, membership double",
+    "class_rules": """*label int, *step int, feature_id bigint, lo double, hi double,
+        n_covered bigint, confidence double""",
     "classifier_on_selection": "*row_id bigint, label string, n_features bigint, predicted string",
     "core_features": """*feature_id bigint, n_lost bigint, significance double, is_core boolean,
         is_selected boolean""",
@@ -96,6 +98,8 @@ SHAPES = {
     "select_per_site": """*site_id bigint, n_objects bigint, n_classes bigint, selected string,
         dependency double""",
     "selected_features": "*feature_id bigint",
+    "selection_correlations": """*feature_id bigint, *selected_id bigint, is_selected boolean,
+        n_objects bigint, correlation double""",
     "selection_report": """n_objects bigint, n_rows bigint, n_values bigint, n_repeated bigint,
         n_left_out bigint, n_decided bigint, n_irrelevant bigint, n_selected bigint,
         dependency double""",
