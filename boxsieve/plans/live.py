@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import suppress
-from itertools import accumulate
+from itertools import accumulate, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -81,8 +81,12 @@ class LiveSelection:
     def _corrected(
         self, store: FeatureStore, changes: Mapping[int, int], features_per_load: int
     ) -> dict[Question, float]:
-        """Return the saved sums that still hold after a merge, or that can be made to."""
-        counted = sorted((f for f in changes if _alone(f) in self._sums), key=changes.get)
+        """Return the saved sums that still hold after a merge, or that can be made to.
+
+        Whatever comes after a new feature is measured anyway, so correcting it would save nothing.
+        """
+        counted = takewhile(lambda feature: _alone(feature) in self._sums, sorted(changes))
+        counted = sorted(counted, key=changes.get)
         budget = MAX_CORRECTED_SHARE * self._classes.n_objects
         few = {f for f, n in zip(counted, accumulate(map(changes.get, counted))) if n <= budget}
         standing, touched = {}, []

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from boxsieve import frames, skew
 from boxsieve.operators import dependency, distances, information, masks, statistics, validation
+from boxsieve.operators.correlations import value_ranks
 from boxsieve.plans.jobs import select_from_matrix
 from boxsieve.plans.store import FeatureStore
 from boxsieve.queries import measures
 from boxsieve.queries import tables as standard
 from boxsieve.queries.sql import with_parts
 from boxsieve.sources.long import LongDataset
+from boxsieve.storage import Scratch
 from tests import worked_example
 from tests.expected import assert_same, rows_of
 
@@ -164,3 +166,14 @@ def test_a_borrowed_setting_is_given_back_and_never_overrides(spark):
         with frames.session_setting(spark, key, "8000"):
             assert spark.conf.get(key) == "9000"
     assert spark.conf.get(key, None) is None
+
+
+def test_one_feature_is_ranked_by_many_tasks_although_most_values_tie(spark):
+    cells = spark.range(3000).selectExpr(
+        "id AS object_id", "7L AS feature_id", "if(id < 2000, (id % 2 - 0.5D) * 0, id) AS value"
+    )
+    uncoalesced = "spark.sql.adaptive.coalescePartitions.enabled", "false"
+    with frames.session_setting(spark, *uncoalesced), Scratch(spark) as scratch:
+        ranks = value_ranks(cells, scratch)
+        assert_same(ranks, [(n, 7, 1000.5 if n < 2000 else n + 1.0) for n in range(3000)])
+        assert max(spark.read.parquet(file).count() for file in ranks.inputFiles()) < 1000

@@ -127,7 +127,7 @@ def test_a_late_row_loads_only_what_it_can_affect(spark, tmp_path, pivoted):
     before = land(*rows.values())
     assert land(inside) != before and pivoted == set()
     assert land(flipping)[-1][3] == "duel_saturated" != before[-1][3] and pivoted == {8, 9, 10}
-    assert land(of_a_rival) and pivoted == {9, 10}
+    assert land(of_a_rival) and pivoted == {10}
     assert land(outside) and pivoted == {1}
     contradiction = (6, 8, 5.0, 1, None)
     assert land(contradiction) and pivoted == set()
