@@ -12,7 +12,7 @@ from hypothesis import given as for_all
 from hypothesis import strategies as st
 
 from boxsieve.frames import TooLargeError, local_frame
-from boxsieve.llm import collocations, pair_tiles, queries, statements
+from boxsieve.llm import collocations, pair_tiles, queries, statements, waves
 from tests.llm.corpus import ODD_TEXTS, bag, prose, stated, with_clashing_columns
 
 
@@ -60,9 +60,10 @@ def test_query_equals_its_statement(spark, larger):
     assert {kind for name, kind in found.dtypes if name not in ("lang", "phrase")} == {"bigint"}
 
 
-def test_odd_rows_and_longer_phrases_over_many_tiles(spark, monkeypatch):
+def test_odd_rows_and_longer_phrases_over_many_tiles_and_relays(spark, monkeypatch):
     monkeypatch.setattr(pair_tiles, "PAIRS_PER_TILE", 1500)
     monkeypatch.setattr(pair_tiles, "MAX_BAND_IDS", 500)
+    monkeypatch.setattr(waves, "MIN_ROW_KEYS", 1000)
     generator = random.Random(1)
     parts = ["of the", "New York City", "a\tb  c d", *".,;:!?\n\v"] * 20
     parts += prose(1, 900, 10**6).split()
