@@ -84,10 +84,11 @@ class LiveSelection:
         """Return the saved sums that still hold after a merge, or that can be made to.
 
         Whatever comes after a new feature is measured anyway, so correcting it would save nothing.
+        Nor would correcting more values than a class has objects, since some will move a range.
         """
         counted = takewhile(lambda feature: _alone(feature) in self._sums, sorted(changes))
         counted = sorted(counted, key=changes.get)
-        budget = MAX_CORRECTED_SHARE * self._classes.n_objects
+        budget = self._classes.n_objects / max(len(self._classes), 1 / MAX_CORRECTED_SHARE)
         few = {f for f, n in zip(counted, accumulate(map(changes.get, counted))) if n <= budget}
         standing, touched = {}, []
         for question, total in self._sums.items():

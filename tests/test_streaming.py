@@ -134,8 +134,10 @@ def test_a_late_row_loads_only_what_it_can_affect(spark, tmp_path, pivoted):
 
 
 def test_scattered_late_rows_keep_the_selection_exact(spark, given, tmp_path):
-    rows = given.sql("SELECT * FROM feature_cells WHERE feature_id <= 24 ORDER BY ALL")
-    labels = given.sql("SELECT object_id, label FROM object_labels")
+    """With the classes merged into three, most late values move no range."""
+    merged = "SELECT * REPLACE (least(abs(label) // 12, 2) AS label) FROM {} ORDER BY ALL"
+    rows = given.sql(merged.format("feature_cells WHERE feature_id <= 24"))
+    labels = given.sql(merged.format("object_labels"))
     random.Random(1).shuffle(rows)
     (key, label), feed = labels[0], Feed(spark, tmp_path, CELL_SCHEMA)
     objects = labelled_objects(local_frame(spark, labels, "object_id long, label int"))
@@ -206,7 +208,7 @@ def test_text_files_are_ingested_once_as_folders_appear(spark, tmp_path):
     assert_same(bad, [("3", "late", "1,?,0", "bad_value")])
 
 
-def test_selection_follows_text_files_that_land_out_of_order(spark, tmp_path):
+def test_selection_follows_text_files_that_land_out_of_order(spark, tmp_path, pivoted):
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
     for features in range(6, 13), range(1, 6):
         worked_example.write_folders(inbox, features)
@@ -220,6 +222,14 @@ def test_selection_follows_text_files_that_land_out_of_order(spark, tmp_path):
     expected = [("damaged", "1,?,0", "bad_value")]
     assert_same(quarantine.select("file_name", "line", "cause"), expected)
 
+    pivoted.clear()
+    (inbox / "3" / "late").write_text("3,5.0,0\n")
+    cells.start_selection(rows, objects, output, drain=True).awaitTermination()
+    sent = [*(row[:4] for row in cell_rows()), (3, 3, 5.0, 0)]
+    trace = Model.from_long(worked_example.OBJECTS, sent).select()[2]
+    assert "trace" in Ledger(spark, output).last()["tables"] and pivoted == set()
+    assert_same(Ledger(spark, output).table("trace"), trace)
+
 
 def test_new_objects_get_the_nearest_fitting_class(spark, tmp_path):
     model = str(tmp_path / "model")
