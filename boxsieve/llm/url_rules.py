@@ -97,8 +97,7 @@ def mine_rules(
         singles = frequent.selectExpr(
             "array(token) AS tokens", "token AS anchor", "n", "n_bad", "confidence"
         )
-        long = distinct.where(is_bad & ~is_short).select("own")
-        grown = _grown_sets(singles, long, distinct, least, confident, scratch)
+        grown = _grown_sets(singles, distinct, least, confident, scratch)
         rules = union_all([singles, mined, *grown]).where(confident).dropDuplicates(["tokens"])
         rules = scratch.write(rules.withColumn("support", F.col("n_bad") / max(n_urls, 1)))
         nested = _matches(rules.select(F.col("tokens").alias("own")), rules, "own")
@@ -207,23 +206,27 @@ def _frequent_sets(baskets: DataFrame, least: int) -> DataFrame:
 
 
 def _grown_sets(
-    sets: DataFrame,
-    long: DataFrame,
-    baskets: DataFrame,
-    least: int,
-    confident: Column,
-    scratch: Scratch,
+    sets: DataFrame, baskets: DataFrame, least: int, confident: Column, scratch: Scratch
 ) -> Iterator[DataFrame]:
-    """Grow ``sets`` token by token within the ``long`` baskets, tallying them on all ``baskets``.
+    """Grow ``sets`` token by token within the long bad ``baskets``, and tally them on all.
 
     FP-growth prunes by support alone. Here a set also stops growing once it is confident, or if
-    one of its tokens excludes no good URL: any rule that held it would do without that token.
+    one of its tokens excludes no good URL: any rule that held it would do without that token. The
+    bad baskets give the support first, so only frequent sets are looked for in the good ones.
     """
-    while not (long.isEmpty() or sets.where(~confident).isEmpty()):
+    bad = baskets.where("n_bad > 0")
+    bad = bad.selectExpr("own", "n_bad", f"size(own) > {SHORT_BASKET} AS is_long")
+    while not (bad.where("is_long").isEmpty() or sets.where(~confident).isEmpty()):
         parents = sets.where(~confident).selectExpr("tokens", "anchor", "n - n_bad AS n_good")
-        added = F.explode(F.array_except("own", "tokens")).alias("token")
-        steps = _matches(long, parents, "own").select(*parents.columns, added).distinct()
-        steps = steps.withColumn("tokens", F.array_sort(F.array_append("tokens", F.col("token"))))
+        added = F.explode(F.array_except("own", "tokens"))
+        steps = (
+            _matches(bad, parents, "own")
+            .withColumn("token", added)
+            .groupBy(*parents.columns, "token")
+            .agg(F.expr(f"sum(n_bad) >= {least} AND bool_or(is_long) AS is_wanted"))
+            .where("is_wanted")
+            .withColumn("tokens", F.array_sort(F.array_append("tokens", F.col("token"))))
+        )
         candidates = steps.groupBy("tokens").agg(
             F.count("*").alias("n_parents"),
             F.min("n_good").alias("n_good_before"),
@@ -231,8 +234,7 @@ def _grown_sets(
         )
         candidates = scratch.write(candidates.where("n_parents = size(tokens)").drop("n_parents"))
         measured = _tally(_matches(baskets, candidates, "own"), *candidates.columns)
-        useful = measured.where(F.col("n_bad") >= least).where("n - n_bad < n_good_before")
-        sets = scratch.write(useful.drop("n_good_before"))
+        sets = scratch.write(measured.where("n - n_bad < n_good_before").drop("n_good_before"))
         yield sets
 
 
@@ -240,8 +242,9 @@ def _matches(rows: DataFrame, rules: DataFrame, spread_by: str) -> DataFrame:
     """Pair rows with the rules whose tokens are all among their ``own``.
 
     The rules form an inverted index, each filed under its rarest token. So a row meets only the
-    rules that are filed under one of its own tokens.
+    rules that are filed under one of its own tokens. Most of those fail a quick test of their ends.
     """
     probes = rows.withColumn("anchor", F.explode_outer("own"))
     met = look_up(probes, rules, ["anchor"], [spread_by])
-    return met.where("size(array_except(tokens, own)) = 0")
+    has_ends = "array_contains(own, tokens[0]) AND array_contains(own, element_at(tokens, -1))"
+    return met.where(f"{has_ends} AND size(array_except(tokens, own)) = 0")
