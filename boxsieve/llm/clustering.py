@@ -37,6 +37,8 @@ MAX_SQUARED_LENGTH = 2.0**60
 MAX_RUNS = 8
 #: A task holds about this many components and distances at a time.
 BATCH_VALUES = 1 << 20
+#: About this many vectors compete on the driver to be the first centroids.
+MAX_DRAWN_ROWS = 1 << 17
 
 # Square roots are rounded. This relative margin keeps every bound on its safe side.
 _MARGIN = 1e-12
@@ -76,8 +78,13 @@ def first_centroids(vectors: DataFrame, n_clusters: int = N_CLUSTERS, seed: int
     There are fewer if the table has fewer rows. Rows without an id come last, and rows that share
     one are ordered by their vectors.
     """
+    if n_clusters < 1:
+        raise ValueError(f"there must be a cluster at least, not {n_clusters}")
     check_size(n_clusters, "clusters")
     lot = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
+    # Each task sends its own first rows to the driver, so there must not be one for every file.
+    n_cores = vectors.sparkSession.sparkContext.defaultParallelism
+    vectors = vectors.coalesce(max(MAX_DRAWN_ROWS // n_clusters, n_cores))
     drawn = vectors.orderBy(lot.asc_nulls_last(), "vector").limit(n_clusters).collect()
     return np.array([row.vector for row in drawn], np.int64)
 
