@@ -85,6 +85,8 @@ class LiveSelection:
 
         Whatever comes after a new feature is measured anyway, so correcting it would save nothing.
         Nor would correcting more values than a class has objects, since some will move a range.
+        And a correction takes jobs of its own, so it must spare more features than are ``due`` for
+        a load in any case. Otherwise they ride along, which at most doubles that load.
         """
         counted = takewhile(lambda feature: _alone(feature) in self._sums, sorted(changes))
         counted = sorted(counted, key=changes.get)
@@ -98,8 +100,11 @@ class LiveSelection:
             elif question.measure == "positives" and changed <= few:
                 touched.append(question)
 
+        due = changes.keys() - few
+        if len({f for question in touched for f in question.features} - due) <= len(due):
+            return standing
         loads = in_loads(touched, lambda question: question.features, features_per_load)
-        for questions, features in loads if touched else ():
+        for questions, features in loads:
             ranges = _saved_ranges(store.ledger, features)
             revised = store.revisions(few & features, features)
             gains = _gains(revised, self._classes.labels, ranges, questions)

@@ -133,6 +133,15 @@ def test_a_late_row_loads_only_what_it_can_affect(spark, tmp_path, pivoted):
     assert land(contradiction) and pivoted == set()
 
 
+def test_a_late_row_rides_along_with_many_new_features(spark, tmp_path, monkeypatch):
+    feed = cell_feed(spark, tmp_path, cells.start_selection)
+    early = cell_rows([1, 2, 3])
+    late = early.pop(1)
+    feed.land(early)
+    monkeypatch.delattr(FeatureStore, "revisions")
+    assert_same(feed.land([late, *cell_rows(range(4, 13))]).table("trace"), TRACE)
+
+
 def test_scattered_late_rows_keep_the_selection_exact(spark, given, tmp_path):
     """With the classes merged into three, most late values move no range."""
     merged = "SELECT * REPLACE (least(abs(label) // 12, 2) AS label) FROM {} ORDER BY ALL"
