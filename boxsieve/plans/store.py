@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Mapping
+from functools import reduce
+from itertools import accumulate
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from boxsieve.frames import broadcast_if_small, collect_bounded, concurrently, local_frame
+from boxsieve.frames import broadcast_if_small, collect_bounded, concurrently, is_small, local_frame
+from boxsieve.functions.masks import WORD_BITS
 from boxsieve.functions.values import is_among, is_finite
 from boxsieve.operators.validation import with_row_faults
 from boxsieve.sources.dataset import OBJECT_KEY
@@ -19,6 +23,8 @@ from boxsieve.storage import Ledger, Scratch, partition_values, write_table
 N_BUCKETS = 256
 #: A feature with more parts than this has some of them compacted.
 MAX_PARTS = 8
+#: A merge *patches* a feature if it brings at most this share of the rows that are stored for it.
+PATCH_SHARE = 0.125
 
 _AGREED = "if(min(lo) = max(hi), min(lo), NULL)"
 
@@ -28,6 +34,14 @@ class _Part(NamedTuple):
     n_rows: int
 
 
+class _Arrival(NamedTuple):
+    """What a merge brings for one feature. Its ``buckets`` are the bits of a number."""
+
+    n_rows: int
+    feature: int
+    buckets: int
+
+
 class _Merge(NamedTuple):
     """The parts before a merge, its rows that matter, and how many each feature has of those."""
 
@@ -127,11 +141,30 @@ class FeatureLog:
             self._append(self._combine(self._scan(merging), "false AS matters"))
 
     def _stored_near(self, rows: DataFrame) -> DataFrame:
-        """Read the stored rows of those features and buckets that ``rows`` have."""
+        """Read the stored rows that ``rows`` could meet, and few others.
+
+        Late rows usually come beside a large delivery of other features. So patched features are
+        read by their own buckets, and only the objects that they name go on to the shuffle. That
+        holds for as many patches as one broadcast takes, the smallest first.
+        """
         if not self._parts:
             return self._scan({})
-        features, buckets = rows.agg(F.collect_set("feature_id"), F.collect_set("bucket")).first()
-        return self._scan(self._parts_of(features)).where(is_among("bucket", buckets))
+        arrivals = _arrivals(rows.where(is_among("feature_id", self._parts)))
+        n_stored = {f: sum(part.n_rows for part in parts) for f, parts in self._parts.items()}
+        patches = [each for each in arrivals if each.n_rows <= PATCH_SHARE * n_stored[each.feature]]
+        n_keys = accumulate(each.n_rows for each in patches)
+        patches = {each for each, n in zip(patches, n_keys) if is_small(2 * n)}
+        stored = self._scan_buckets([each for each in arrivals if each not in patches])
+        if not patches:
+            return stored
+        keys = rows.where(is_among("feature_id", [each.feature for each in patches]))
+        keys = F.broadcast(keys.select("object_id", "feature_id"))
+        return stored.unionByName(self._scan_buckets(patches).join(keys, keys.columns, "left_semi"))
+
+    def _scan_buckets(self, arrivals: Collection[_Arrival]) -> DataFrame:
+        bits = reduce(or_, (each.buckets for each in arrivals), 0)
+        stored = self._scan(self._parts_of([each.feature for each in arrivals]))
+        return stored.where(is_among("bucket", [n for n in range(N_BUCKETS) if bits >> n & 1]))
 
     def _combine(self, rows: DataFrame, *more: str) -> DataFrame:
         key = [name for name in rows.columns if name not in {*self._how, "stored"}]
@@ -166,6 +199,18 @@ class FeatureLog:
         return spark.read.schema(schema).parquet(*map(self._ledger.path, names))
 
 
+def _arrivals(rows: DataFrame) -> list[_Arrival]:
+    """Sum up rows by feature, those with the fewest first."""
+    starts = range(0, N_BUCKETS, WORD_BITS)
+    bit = f"if(bucket - bucket % {WORD_BITS} = {{}}, shiftleft(1L, bucket % {WORD_BITS}), 0L)"
+    words = (F.bit_or(F.expr(bit.format(start))) for start in starts)
+    totals = collect_bounded(rows.groupBy("feature_id").agg(F.count("*"), *words), "features")
+    return sorted(
+        _Arrival(n, f, sum(word % 2**WORD_BITS << start for start, word in zip(starts, own)))
+        for f, n, *own in totals
+    )
+
+
 class FeatureStore:
     """One checked value per object and feature, kept up to date delivery by delivery.
 

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 
 from boxsieve.frames import local_frame
 from boxsieve.plans.incremental import update_selection
-from boxsieve.plans.store import MAX_PARTS, FeatureStore, load_by_day
+from boxsieve.plans.store import MAX_PARTS, FeatureLog, FeatureStore, load_by_day
 from boxsieve.sources.long import CELL_SCHEMA
 from boxsieve.storage import Ledger, Scratch, paged_frame, shared_folder
 from tests import worked_example
@@ -101,6 +101,28 @@ def test_a_merge_writes_only_what_it_changes(spark, tmp_path):
     assert len({file.rpartition("/")[0] for file in store.values().inputFiles()}) <= MAX_PARTS
 
 
+@pytest.mark.parametrize(("max_broadcast", "least", "most"), [(6, 3, 3), (2, 4, 60)])
+def test_late_rows_beside_a_large_delivery_shuffle_few_stored_ones(
+    spark, tmp_path, monkeypatch, max_broadcast, least, most
+):
+    objects = spark.range(2000).selectExpr("id AS object_id", "0 AS label")
+    arrival = "TIMESTAMP_NTZ '2024-01-01' AS arrived_at"
+    rows = objects.selectExpr("*", "explode(sequence(1L, 3L)) feature_id", "1D value", arrival)
+    store, met, stored_near = FeatureStore(spark, str(tmp_path)), [], FeatureLog._stored_near
+    store.merge("early", rows.where("feature_id < 3"), objects)
+
+    def spy(log, arriving):
+        met.append(stored_near(log, arriving))
+        return met[-1]
+
+    monkeypatch.setattr(FeatureLog, "_stored_near", spy)
+    monkeypatch.setattr("boxsieve.frames.MAX_BROADCAST_VALUES", max_broadcast)
+    later = rows.where("feature_id = 3 OR object_id < feature_id").replace(1.0, 2.0, "value")
+    assert store.prepare(later, objects) == {1: 1, 2: 2, 3: 2000}
+    assert least <= met[0].count() <= most
+    assert store.values().count() == 6000 - 3
+
+
 def test_a_merge_writes_one_file_for_each_small_feature(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
