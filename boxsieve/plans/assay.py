@@ -49,6 +49,15 @@ def with_relevance(probes: DataFrame, samples: Samples, order: Sequence[str]) ->
     return measure_probes(rows, samples, ["relevance"], rows.columns)
 
 
+def store_scores(scored: DataFrame, scratch: Scratch) -> DataFrame:
+    """Store rows of :func:`with_relevance`, in an order that lets a scan skip the weak probes.
+
+    A probe without any relevance passes no gate, so its readings are dropped.
+    """
+    readings = F.when(F.col("relevance") > 0, F.col("readings"))
+    return scratch.write(scored.withColumn("readings", readings).sortWithinPartitions("relevance"))
+
+
 @dataclass
 class ProbeSelector:
     """A selection of probes, together with the members' values, which later decisions need."""
@@ -65,33 +74,37 @@ class ProbeSelector:
         self, scored: DataFrame, order: Sequence[str], page_size: int = PAGE_PROBES
     ) -> DataFrame:
         """Decide rows of :func:`with_relevance`, and return the trace of those that passed."""
+        with Scratch(scored.sparkSession) as scratch:
+            return self.advance_stored(store_scores(scored, scratch), order, page_size)
+
+    def advance_stored(
+        self, stored: DataFrame, order: Sequence[str], page_size: int = PAGE_PROBES
+    ) -> DataFrame:
+        """Like :meth:`advance`, for the table of :func:`store_scores`."""
         page_size = max(1, min(page_size, MAX_PAGE_VALUES // self.samples.width))
         turn, settled, skipped = F.array(*order), [], []
-        with Scratch(scored.sparkSession) as scratch:
-            # Sorted like this, the files let each step skip the readings of weak probes.
-            stored = scratch.write(scored.where("relevance > 0").sortWithinPartitions("relevance"))
-            waiting = stored
-            while True:
-                floor = self._lowest_likely_threshold()
-                contenders = waiting.where(F.col("relevance") > floor).orderBy(*order)
-                page = contenders.limit(page_size).toArrow()
-                self.n_fetched += len(page)
-                for last_turn, made in self._settle(page, order):
-                    settled += [made] if made else []
-                    if self.selection.threshold < floor:
-                        break
-                if len(page) < page_size and self.selection.threshold >= floor:
-                    break
-                ahead = self._look_ahead(stored.where(turn > F.lit(list(last_turn))), order)
-                (change,) = ahead.where("kept").agg(F.min("turn")).first()
-                if change is None:
-                    skipped.append(ahead)
+        waiting = stored
+        while True:
+            floor = self._lowest_likely_threshold()
+            contenders = waiting.where(F.col("relevance") > floor).orderBy(*order)
+            page = contenders.limit(page_size).toArrow()
+            self.n_fetched += len(page)
+            for last_turn, made in self._settle(page, order):
+                settled += [made] if made else []
+                if self.selection.threshold < floor:
                     break
-                skipped.append(ahead.where(F.col("turn") < F.lit(change)))
-                waiting = stored.where(turn >= F.lit(change))
+            if len(page) < page_size and self.selection.threshold >= floor:
+                break
+            ahead = self._look_ahead(stored.where(turn > F.lit(list(last_turn))), order)
+            (change,) = ahead.where("kept").agg(F.min("turn")).first()
+            if change is None:
+                skipped.append(ahead)
+                break
+            skipped.append(ahead.where(F.col("turn") < F.lit(change)))
+            waiting = stored.where(turn >= F.lit(change))
         self.changes += (made for made in settled if made.kept)
         traces = (part.drop("turn").distinct() for part in skipped)
-        return union_all([decision_trace(scored.sparkSession, settled), *traces])
+        return union_all([decision_trace(stored.sparkSession, settled), *traces])
 
     def _lowest_likely_threshold(self) -> float:
         dependency = self.selection.dependency
@@ -158,15 +171,16 @@ def audit_probes(
     Probes that the gate turns away are listed too, with the threshold then in force. One without
     any value has relevance 0.
     """
-    scored, selector = with_relevance(probes, samples, ["probe_id"]), ProbeSelector(samples, rules)
-    passed = selector.advance(scored, ["probe_id"])
-    scores = (
-        probes.selectExpr("probe_id AS feature_id", "0D AS relevance")
-        .union(scored.select("probe_id", "relevance"))
-        .groupBy("feature_id")
-        .agg(F.expr("max(relevance) AS relevance"))
-    )
-    trace = irrelevant_trace(scores, selector.changes).unionByName(passed)
-    ledger = Ledger(probes.sparkSession, output)
-    ledger.commit({"trace": trace.withColumnRenamed("feature_id", "probe_id")})
+    selector, ledger = ProbeSelector(samples, rules), Ledger(probes.sparkSession, output)
+    with Scratch(probes.sparkSession) as scratch:
+        stored = store_scores(with_relevance(probes, samples, ["probe_id"]), scratch)
+        passed = selector.advance_stored(stored, ["probe_id"])
+        scores = (
+            probes.selectExpr("probe_id AS feature_id", "0D AS relevance")
+            .union(stored.select("probe_id", "relevance"))
+            .groupBy("feature_id")
+            .agg(F.expr("max(relevance) AS relevance"))
+        )
+        trace = irrelevant_trace(scores, selector.changes).unionByName(passed)
+        ledger.commit({"trace": trace.withColumnRenamed("feature_id", "probe_id")})
     return ledger.table("trace")

@@ -11,7 +11,7 @@ from boxsieve.frames import local_frame
 from boxsieve.operators.information import feature_ranking
 from boxsieve.operators.interactions import dependency_curve, pair_dependency
 from boxsieve.operators.table import DecisionTable
-from boxsieve.plans.assay import ProbeSelector, with_relevance
+from boxsieve.plans.assay import ProbeSelector, audit_probes, with_relevance
 from boxsieve.plans.jobs import (
     select_from_matrix,
     select_from_sparse,
@@ -237,6 +237,25 @@ def test_contenders_that_change_nothing_are_decided_in_the_tasks(spark):
     assert selector.selection.members == cases.keys() and selector.n_fetched == 20
 
 
+def test_an_audit_scores_each_probe_once(spark, tmp_path, monkeypatch):
+    samples = read_samples(worked_example.objects(spark).toDF("sample_no", "diagnosis"))
+    probes = local_frame(spark, COLUMNS.items(), "probe_id bigint, readings array<double>")
+    n_scored = spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            n_scored.add(len(batch))
+            yield batch
+
+    def counted(*arguments):
+        scored = with_relevance(*arguments)
+        return scored.mapInArrow(tally, scored.schema)
+
+    monkeypatch.setattr("boxsieve.plans.assay.with_relevance", counted)
+    assert_same(audit_probes(probes, samples, str(tmp_path)), TRACE)
+    assert n_scored.value == len(COLUMNS)
+
+
 def test_offline_searches_work_a_few_features_at_a_time(spark):
     whole, sliced = worked_example.as_wide(spark), worked_example.as_wide(spark)
     sliced.features_per_load = 8
