@@ -4,24 +4,26 @@ The ids of each side are cut into *bands* of about equally many occurrences, and
 *tile*. So tiles take about equally much work, but differ widely in area. Those of frequent ids are
 small and full, and are counted by direct address. Those of rare ids are vast and nearly empty, and
 are kept as sorted coordinates. A pair's *key* is its address when the tiles are laid end to end, so
-no pair is ever hashed.
+no pair is ever hashed. A matrix with more cells than 64 bits can address is cut between bands into
+*panels*, which are counted one after the other.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxsieve.frames import TooLargeError, union_all
 from boxsieve.llm.packing import LARGE_ROWS, Entries, entries_of, packed_rows, sum_by_key
-from boxsieve.llm.waves import TABLE, Shards, answers_to, waves
+from boxsieve.llm.waves import TABLE, Shards, Wave, answers_to, waves
 from boxsieve.ordering import numbered
 from boxsieve.storage import Scratch
 
@@ -32,6 +34,7 @@ MAX_BAND_IDS = 1 << 20
 MAX_DENSE_CELLS = 1 << 22
 #: Within one block, only the pairs of ids below this are frequent enough for a dense count.
 DENSE_CORNER = 512
+MAX_PANEL_CELLS = (1 << 64) - 1
 
 #: Lists the left and the right ids of all pairs in a block, which is given as a batch of one row.
 PairsOf = Callable[[pa.RecordBatch | pa.Table], tuple[np.ndarray, np.ndarray]]
@@ -44,7 +47,7 @@ def ranked(counts: DataFrame, key: list[str], scratch: Scratch) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tiling(Shards):
-    """Tiles in reading order. Within one, addresses run down the columns."""
+    """The tiles of one panel, in reading order. Within one, addresses run down the columns."""
 
     #: The first id of each band, and then one more than the last id, as unsigned integers.
     rows: np.ndarray
@@ -52,7 +55,7 @@ class Tiling(Shards):
 
     def __post_init__(self) -> None:
         if self.first_key(len(self)) >> 64:
-            raise TooLargeError("there are over 2 ** 64 pairs of frequent ids; raise the min_count")
+            raise TooLargeError("a panel must have fewer than 2 ** 64 cells")
 
     def __len__(self) -> int:
         return (len(self.rows) - 1) * (len(self.columns) - 1)
@@ -60,21 +63,24 @@ class Tiling(Shards):
     def first_key(self, shard: int) -> int:
         row, column = divmod(shard, len(self.columns) - 1)
         height = int(self.rows[row + 1] - self.rows[row]) if column else 0
-        return int(self.rows[row]) * int(self.columns[-1]) + int(self.columns[column]) * height
+        n_above = int(self.rows[row] - self.rows[0])
+        return n_above * int(self.columns[-1]) + int(self.columns[column]) * height
+
+    def holds(self, left: np.ndarray) -> np.ndarray:
+        """Tell which left ids belong to this panel."""
+        return (int(self.rows[0]) <= left) & (left < int(self.rows[-1]))
 
     def keys(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Return the address of every pair."""
+        """Return the address of every pair, all of which the panel must hold."""
         left, right = left.astype(np.uint64), right.astype(np.uint64)
         row = np.searchsorted(self.rows[1:], left, "right")
-        top = self.rows[row]
-        return top * self.columns[-1] + right * np.diff(self.rows)[row] + (left - top)
+        return self._origins()[row] + right * np.diff(self.rows)[row] + (left - self.rows[row])
 
     def pairs(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The inverse of :meth:`keys`."""
-        row = np.searchsorted(self.rows[1:] * self.columns[-1], keys, "right")
-        top = self.rows[row]
-        right, down = np.divmod(keys - top * self.columns[-1], np.diff(self.rows)[row])
-        return top + down, right
+        row = np.searchsorted(self._origins()[1:], keys, "right")
+        right, down = np.divmod(keys - self._origins()[row], np.diff(self.rows)[row])
+        return self.rows[row] + down, right
 
     def of(self, keys: np.ndarray) -> np.ndarray:
         left, right = self.pairs(keys)
@@ -82,11 +88,19 @@ class Tiling(Shards):
         return row * (len(self.columns) - 1) + np.searchsorted(self.columns[1:], right, "right")
 
     def tally(self, left: np.ndarray, right: np.ndarray, first_key: int, last_key: int) -> Entries:
-        """Count the pairs of one block whose keys lie in a range."""
+        """Count the pairs of one block whose keys lie in a range.
+
+        Only the pairs in the bands of that range are given an address at all.
+        """
 
         def wanted(keys: np.ndarray) -> np.ndarray:
             return (first_key <= keys) & (keys <= last_key)
 
+        ends = np.array([first_key, last_key], np.uint64)
+        first, last = np.searchsorted(self._origins()[1:-1], ends, "right")
+        top, bottom = int(self.rows[first]), int(self.rows[last + 1])
+        in_bands = np.flatnonzero((top <= left) & (left < bottom))
+        left, right = left[in_bands], right[in_bands]
         is_dense = np.maximum(left, right) < DENSE_CORNER
         corner = np.bincount(left[is_dense] * DENSE_CORNER + right[is_dense])
         cells = np.flatnonzero(corner)
@@ -105,35 +119,36 @@ class Tiling(Shards):
         cells = np.flatnonzero(tile)
         return cells.view(np.uint64) + origin, tile[cells]
 
+    def _origins(self) -> np.ndarray:
+        """The first address of each band of rows, and then the number of cells."""
+        return (self.rows - self.rows[0]) * self.columns[-1]
+
+
+def panels(rows: np.ndarray, columns: np.ndarray) -> Iterator[Tiling]:
+    """Cut the bands of rows into as few panels as ``MAX_PANEL_CELLS`` allows."""
+    edges, height, first = rows.tolist(), MAX_PANEL_CELLS // int(columns[-1]), 0
+    while first < len(edges) - 1:
+        last = max(bisect_right(edges, edges[first] + height) - 1, first + 1)
+        yield Tiling(rows[first : last + 1], columns)
+        first = last
+
 
 class Pairs:
     """The pairs in stored rows of ``block`` and ``n_pairs``, whose ids are :func:`ranked`."""
 
     def __init__(self, blocks: DataFrame, pairs_of: PairsOf, lefts: DataFrame, rights: DataFrame):
-        n_pairs = blocks.agg(F.sum("n_pairs")).first()[0] or 0
-        n_bands = math.isqrt(n_pairs // PAIRS_PER_TILE) + 1
-        self.tiling = tiling = Tiling(_band_edges(lefts, n_bands), _band_edges(rights, n_bands))
         self._blocks, self._pairs_of = blocks, pairs_of
-
-        def tally(block: pa.RecordBatch, first_key: int, last_key: int) -> Entries:
-            return tiling.tally(*pairs_of(block), first_key, last_key)
-
-        self._waves = partial(waves, blocks, tally, tiling, n_pairs)
+        self._n_pairs = blocks.agg(F.sum("n_pairs")).first()[0] or 0
+        n_bands = math.isqrt(self._n_pairs // PAIRS_PER_TILE) + 1
+        self._panels = list(panels(_band_edges(lefts, n_bands), _band_edges(rights, n_bands)))
 
     def count(self, min_count: int, scratch: Scratch) -> DataFrame:
-        """Return ``(shard, left, right, count)`` for the pairs of ``min_count`` or more."""
-        tiling = self.tiling
-
-        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for tile in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-                keys, counts = entries_of(tile)
-                left, right = (ids.view(np.int64) for ids in tiling.pairs(keys))
-                columns = {"shard": tiling.of(keys), "left": left, "right": right, "count": counts}
-                yield pa.record_batch(columns)
-
-        schema = "shard long, left long, right long, count long"
-        tiles = (wave.count(min_count) for wave in self._waves())
-        return union_all(scratch.write(each.mapInArrow(unpack, schema)) for each in tiles)
+        """Return ``(panel, shard, left, right, count)`` for the pairs of ``min_count`` or more."""
+        return union_all(
+            scratch.write(_unpacked(wave.count(min_count), tiling).withColumn("panel", F.lit(n)))
+            for n, tiling in enumerate(self._panels)
+            for wave in self._waves(tiling)
+        )
 
     def map_with_ids(
         self,
@@ -146,22 +161,56 @@ class Pairs:
 
         ``frequent`` is the :func:`ranked` result of :meth:`count`. Any other pair has the id 0.
         """
-        tiling, pairs_of = self.tiling, self._pairs_of
-
-        def pack(tile: pa.Table) -> pa.Table:
-            tile = tile.sort_by([("right", "ascending"), ("left", "ascending")])
-            shard, left, right, ids = map(np.array, tile.columns)
-            return pa.Table.from_batches([packed_rows(tiling.keys(left, right), ids, shard)])
+        tilings, pairs_of, parts = self._panels, self._pairs_of, []
 
         def rewrite_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-            return rewrite(block, answers_to(tiling.keys(*pairs_of(block)), answers))
-
-        by_tile = frequent.select("shard", "left", "right", "id").groupBy("shard")
-        table = scratch.write(by_tile.applyInArrow(pack, TABLE), options=LARGE_ROWS)
-        parts = [scratch.write(wave.join(table), options=LARGE_ROWS) for wave in self._waves()]
+            left, right = pairs_of(block)
+            ids = np.zeros(len(left), np.int64)
+            for n in answers["panel"].unique().to_pylist():
+                held, own = tilings[n].holds(left), answers.filter(pc.equal(answers["panel"], n))
+                ids[held] = answers_to(tilings[n].keys(left[held], right[held]), own)
+            return rewrite(block, ids)
+
+        for n, tiling in enumerate(tilings):
+            table = scratch.write(_id_table(frequent.where(f"panel = {n}"), tiling), (), LARGE_ROWS)
+            for wave in self._waves(tiling):
+                answered = wave.join(table).withColumn("panel", F.lit(n))
+                parts.append(scratch.write(answered, options=LARGE_ROWS))
         by_block = self._blocks.groupBy("block").cogroup(union_all(parts).groupBy("block"))
         return by_block.applyInArrow(rewrite_block, schema)
 
+    def _waves(self, tiling: Tiling) -> Iterator[Wave]:
+        pairs_of = self._pairs_of
+
+        def tally(block: pa.RecordBatch, first_key: int, last_key: int) -> Entries:
+            return tiling.tally(*pairs_of(block), first_key, last_key)
+
+        return waves(self._blocks, tally, tiling, self._n_pairs)
+
+
+def _unpacked(table: DataFrame, tiling: Tiling) -> DataFrame:
+    """Spell out a table of packed counts, with a row for each pair."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+            keys, counts = entries_of(tile)
+            left, right = (ids.view(np.int64) for ids in tiling.pairs(keys))
+            columns = {"shard": tiling.of(keys), "left": left, "right": right, "count": counts}
+            yield pa.record_batch(columns)
+
+    return table.mapInArrow(unpack, "shard long, left long, right long, count long")
+
+
+def _id_table(pairs: DataFrame, tiling: Tiling) -> DataFrame:
+    """Pack the ids of ranked pairs into a row for each tile."""
+
+    def pack(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([("right", "ascending"), ("left", "ascending")])
+        shard, left, right, ids = map(np.array, tile.columns)
+        return pa.Table.from_batches([packed_rows(tiling.keys(left, right), ids, shard)])
+
+    return pairs.select("shard", "left", "right", "id").groupBy("shard").applyInArrow(pack, TABLE)
+
 
 def _band_edges(ids: DataFrame, n_bands: int) -> np.ndarray:
     """Cut ranked ids into bands of about equal counts, from a histogram of a few thousand rows."""

@@ -79,6 +79,20 @@ def test_odd_rows_and_longer_phrases_over_many_tiles_and_relays(spark, monkeypat
     assert bag(collocations.rank_collocations(found)) == Counter(ranking(counts, 3))
 
 
+def test_counts_are_the_same_over_several_panels(spark, monkeypatch):
+    panels, made = pair_tiles.panels, []
+    monkeypatch.setattr(pair_tiles, "MAX_BAND_IDS", 5)
+    monkeypatch.setattr(pair_tiles, "MAX_PANEL_CELLS", 140)
+    monkeypatch.setattr(pair_tiles, "panels", lambda *e: made.append([*panels(*e)]) or made[-1])
+    texts = ["a b c d e f g h i j k l", "l k j i h g f e d c b a", "a c e", "k l k l", "b d"]
+    rows = [("en", text) for n, text in enumerate(texts) for _ in range(6 - n)]
+    found = collocations.count_phrases(corpus(spark, rows), min_count=3)
+    counts = all_phrases(rows, 3)
+    frequent = [(lang, " ".join(ws), len(ws), n) for (lang, ws), n in counts.items() if n >= 3]
+    assert bag(found.phrases) == Counter(frequent)
+    assert [len(level) for level in made] == [2, 3]
+
+
 def test_scores_are_exact_beyond_64_bits_and_ties_take_the_first_cut(spark):
     n = 10**15
     listed = {"a": 3 * n, "b": 3 * n + 1, "c": 3 * n + 7, "a b": 3 * n, "b c": 2 * n, "a b c": n}
@@ -112,6 +126,18 @@ def test_dense_and_sparse_tiles_count_alike(pairs):
     assert found == Counter(pairs * 2)
 
 
+@for_all(st.lists(st.tuples(st.integers(1, 2**36 - 1), st.integers(1, 2**31 - 1)), min_size=1))
+def test_panels_count_a_matrix_beyond_64_bits(pairs):
+    rows, columns = np.arange(65, dtype=np.uint64) << 30, np.array([0, 99, 2**31], np.uint64)
+    found = Counter()
+    for tiling in pair_tiles.panels(rows, columns):
+        middle, end = tiling.first_key(len(tiling) // 2), tiling.first_key(len(tiling))
+        for wave in (0, middle - 1), (middle, end - 1):
+            keys, counts = tiling.tally(*np.array(pairs).T, *wave)
+            found.update(dict(zip(zip(*(ids.tolist() for ids in tiling.pairs(keys))), counts)))
+    assert found == Counter(pairs)
+
+
 def test_addresses_never_wrap_around():
     edges = np.array([0, 2**32], np.uint64)
     with pytest.raises(TooLargeError):
