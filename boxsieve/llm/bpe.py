@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import math
 from array import array
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
@@ -25,6 +26,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +45,8 @@ MEMO_PAIRS = 1_048_573
 BATCH_IDS = 1 << 20
 
 _NO_TOKEN = -1
+#: ``SPLIT_PATTERN`` neither joins two such characters nor looks past the *seam* between them.
+_SEAM = r"\S\s"
 
 
 @dataclass(frozen=True)
@@ -113,8 +117,9 @@ def edit(documents: DataFrame, vocabulary: Vocabulary, new_text: Column) -> Data
     """Change ``text`` to ``new_text``, and set ``last_tokens`` and ``token_ids`` to match.
 
     Only the pieces between the first and the last change are encoded again; for an append such as
-    ``concat(text, more)``, that is the last piece and what is added. Both texts are still split
-    whole, since a pattern may look any distance ahead. A null or misfitting table is built anew.
+    ``concat(text, more)``, that is the last piece and what is added. With ``SPLIT_PATTERN``, only
+    the words around them are split, and the rest is just compared and copied. Any other pattern may
+    look any distance ahead, and splits both texts whole. A null or misfitting table is built anew.
     """
     new_text = F.coalesce(F.make_valid_utf8(new_text), F.lit(""))
     columns = new_text, whole_text(), F.col("last_tokens")
@@ -188,11 +193,23 @@ def _as_lists(rows: Iterable[array]) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.array(ends, np.int32), np.array(ids, np.int32))
 
 
+def _same_ends(text: str, other: str) -> tuple[int, int]:
+    """Count the characters that two texts share before a seam, and those after a later one."""
+    n = min(len(text), len(other))
+    n_head = bisect_left(range(1, n + 1), True, key=lambda k: not other.startswith(text[:k]))
+    lengths = range(1, n - n_head + 1)
+    n_tail = bisect_left(lengths, True, key=lambda k: not other.endswith(text[-k:]))
+    before = regex.search(_SEAM, text, regex.REVERSE, endpos=n_head)
+    after = regex.search(_SEAM, text, pos=len(text) - n_tail)
+    return before.start() + 1 if before else 0, len(text) - after.start() - 1 if after else 0
+
+
 class PrefixCoder:
     """Fills and reads prefix tables within one worker. Bytes are held as Latin-1 strings."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._split = splitter(vocabulary.pattern, vocabulary.unassigned)
+        self._has_seams = vocabulary.pattern == SPLIT_PATTERN
         self._ranks = {token.decode("latin-1"): rank for token, rank in vocabulary.ranks.items()}
         self._tokens = {rank: token for token, rank in self._ranks.items()}
         self._longest = max(map(len, self._ranks))
@@ -215,6 +232,23 @@ class PrefixCoder:
         """Return the prefix table of a text, taking what still holds from an earlier version."""
         if not old_table or len(old_table) != len(old_text.encode()):
             old_text, old_table = "", []
+        n_head, n_tail = _same_ends(text, old_text) if self._has_seams else (0, 0)
+        new, old = (each[n_head : len(each) - n_tail] for each in (text, old_text))
+        table, start = array("i", old_table), len(text[:n_head].encode())
+        changed = slice(start, start + len(old.encode()))
+        table[changed] = self._revised_table(new, old, table[changed])
+        return table
+
+    def read_back(self, table: Sequence[int]) -> array:
+        """Follow the last tokens from the end of a table to its start."""
+        ids, end = array("i"), len(table)
+        while end:
+            ids.append(token := table[end - 1])
+            end -= len(self._tokens[token])
+        return ids[::-1]
+
+    def _revised_table(self, text: str, old_text: str, old_table: array) -> array:
+        """Split both texts, and fill in the pieces from the first that differs to the last."""
         pieces, old_pieces = self._split(text), self._split(old_text)
         head = commonprefix([pieces, old_pieces])
         tail = commonprefix([pieces[len(head) :][::-1], old_pieces[len(head) :][::-1]])
@@ -227,14 +261,6 @@ class PrefixCoder:
         table.extend(old_table[len(old_table) - len("".join(tail).encode()) :])
         return table
 
-    def read_back(self, table: Sequence[int]) -> array:
-        """Follow the last tokens from the end of a table to its start."""
-        ids, end = array("i"), len(table)
-        while end:
-            ids.append(token := table[end - 1])
-            end -= len(self._tokens[token])
-        return ids[::-1]
-
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         spelled = pieces.cast(pa.string()).to_numpy(zero_copy_only=False)
         return _as_lists(map(self.read_back, map(self._piece_table, spelled)))

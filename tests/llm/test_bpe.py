@@ -108,6 +108,23 @@ def test_an_edit_encodes_only_the_piece_that_it_touches(vocabulary, monkeypatch)
     assert [(piece, len(known)) for piece, known in calls] == [(" understood", 7)]
 
 
+def test_an_edit_splits_only_the_words_around_it(vocabulary, monkeypatch):
+    coder, old_text = bpe.PrefixCoder(vocabulary), f"{prose(1, 500)} we'l  \u3000é {prose(2, 500)}"
+    texts = old_text.replace("we'l ", "we'll"), old_text + "s and more", "So" + old_text, old_text
+    table, fresh, split, seen = coder.table(old_text), [*map(coder.table, texts)], coder._split, []
+    monkeypatch.setattr(coder, "_split", lambda text: seen.append(text) or split(text))
+    assert [coder.table(text, old_text, table) for text in texts] == fresh
+    assert max(map(len, seen)) < 40
+
+
+def test_an_edit_under_a_pattern_that_looks_far_ahead(vocabulary):
+    coder = bpe.PrefixCoder(bpe.Vocabulary(vocabulary.ranks, r" ?\w+(?=.*!)|."))
+    old_text, text = "the long way home", "the long way home!"
+    old_table = coder.table(old_text)
+    assert coder.table(text, old_text, old_table) == coder.table(text)
+    assert coder.table(text)[:3] != old_table[:3]
+
+
 def test_appending_to_stored_tables(spark, vocabulary):
     stored = bpe.with_prefix_tables(documents(spark, enumerate([*ODD_TEXTS, "we'l"])), vocabulary)
     edited = bpe.edit(stored, vocabulary, F.concat_ws("", "text", F.lit("l go"))).collect()
