@@ -129,3 +129,43 @@ SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, p
     phrase, a, l, r, n, score
 FROM scored JOIN totals USING (lang) QUALIFY rank <= 2000
 """
+
+_ASSIGNMENT = """
+assigned_{n} AS MATERIALIZED (
+    SELECT vec_id, vector, cluster, centroid,
+        list_sum([(x - centroid[i]) * (x - centroid[i]) FOR x, i IN vector])::BIGINT AS distance
+    FROM vectors, centroids_{n}
+    QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY distance, cluster) = 1
+)"""
+
+_NEW_CENTROIDS = """
+centroids_{next} AS (
+    SELECT cluster, coalesce(means, centroid) AS centroid
+    FROM centroids_{n} LEFT JOIN (
+        SELECT cluster, list(((total - (total % n + n) % n) // n)::BIGINT ORDER BY place) AS means
+        FROM (
+            SELECT cluster, place, sum(x) AS total, count(*) AS n
+            FROM (SELECT cluster, unnest(vector) AS x, unnest(range(64)) AS place FROM assigned_{n})
+            GROUP BY ALL
+        ) GROUP BY cluster
+    ) USING (cluster)
+)"""
+
+_LLOYD_ROUNDS = (f"{_ASSIGNMENT},{_NEW_CENTROIDS},".format(n=n, next=n + 1) for n in range(3))
+
+EMBEDDING_CLUSTERS = f"""
+WITH vectors AS MATERIALIZED (
+    SELECT vec_id, [floor(64 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector,
+        row_number() OVER () AS row_no
+    FROM embeddings WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+), centroids_0 AS (
+    SELECT (row_number() OVER (ORDER BY sha256('1:' || vec_id), vector) - 1)::INT AS cluster,
+        vector AS centroid
+    FROM vectors QUALIFY cluster < 16
+),{"".join(_LLOYD_ROUNDS)}{_ASSIGNMENT.format(n=3)}
+SELECT vec_id, cluster, distance,
+    (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+    (sum(distance) OVER ())::BIGINT AS inertia,
+    sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM assigned_3
+"""

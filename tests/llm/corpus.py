@@ -77,9 +77,9 @@ def table_rows(tables, name: str, *columns: str) -> list[tuple]:
 
 
 def stated(tables, statement: str) -> Counter:
-    """The rows of a DuckDB statement over the provided documents and pages."""
+    """The rows of a DuckDB statement over the provided documents, pages and embeddings."""
     connection = duckdb.connect()
-    for name in "documents", "pages":
+    for name in "documents", "pages", "embeddings":
         connection.execute(f"CREATE VIEW {name} AS FROM '{tables.folder}/{name}.parquet'")
     return Counter(connection.execute(statement).fetchall())
 

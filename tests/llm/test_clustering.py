@@ -12,9 +12,9 @@ import pytest
 from pyspark.errors import PythonException
 
 from boxsieve.frames import local_frame
-from boxsieve.llm import clustering, queries
+from boxsieve.llm import clustering, queries, statements
 from boxsieve.storage import Scratch
-from tests.llm.corpus import bag, plan_of, table_rows, with_clashing_columns
+from tests.llm.corpus import bag, plan_of, stated, table_rows, with_clashing_columns
 
 
 def sha256(text):
@@ -72,7 +72,7 @@ def test_query_equals_lloyd(spark, larger, given_dirty):
             for id_, owner, distance in assignments
         )
         found = queries.embedding_clusters(spark, tables.folder)
-        assert expected and bag(found) == expected
+        assert expected and bag(found) == expected == stated(tables, statements.EMBEDDING_CLUSTERS)
         assert [kind for _, kind in found.dtypes] == ["bigint", "int", *["bigint"] * 3, "string"]
 
 
