@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
-from typing import Any
+from math import ceil
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -19,6 +20,8 @@ MAX_BROADCAST_VALUES = 4_000_000
 MAX_COLLECTED_ROWS = 2_000_000
 MAX_CONCURRENT_ACTIONS = 8
 
+#: About how many narrow rows one task groups, joins or sorts.
+ROWS_PER_TASK = 500_000
 HOT_KEY_ROWS = 100_000
 HOT_KEY_PROBE_RATE = 0.001
 
@@ -60,10 +63,42 @@ def broadcast_if_small(frame: DataFrame, max_values: int) -> DataFrame:
     return F.broadcast(frame) if is_small(max_values) else frame
 
 
-def has_hot_key(frame: DataFrame, key: str) -> bool:
-    """Tell whether some value of ``key`` is on too many rows to send them all to one task."""
-    probe = frame.select(key).sample(fraction=HOT_KEY_PROBE_RATE, seed=0).groupBy(key).count()
-    return not probe.where(f"count >= {HOT_KEY_ROWS * HOT_KEY_PROBE_RATE}").isEmpty()
+class Census(NamedTuple):
+    """About how many rows have a key, and the keys with too many to send them all to one task."""
+
+    n_rows: int
+    hot_keys: list
+
+
+def take_census(frame: DataFrame, key: str) -> Census:
+    """Estimate from a sample how rows spread over ``key``. Those where it is null do not count."""
+    keys = frame.select(key).where(f"{key} IS NOT NULL")
+    probe = keys.sample(fraction=HOT_KEY_PROBE_RATE, seed=0).rollup(key).count()
+    telling = probe.where(f"{key} IS NULL OR count >= {HOT_KEY_ROWS * HOT_KEY_PROBE_RATE}")
+    counts = dict(collect_bounded(telling, "hot keys"))
+    return Census(round(counts.pop(None, 0) / HOT_KEY_PROBE_RATE), list(counts))
+
+
+def fits_one_task(n_rows: int) -> bool:
+    """Tell whether so many rows are few enough for any number of partitions to do."""
+    return n_rows <= ROWS_PER_TASK
+
+
+def n_tasks(spark: SparkSession, n_rows: int) -> int:
+    """Return how many tasks so many rows take, in a number that keeps all cores busy."""
+    n_cores = spark.sparkContext.defaultParallelism
+    return n_cores * ceil(n_rows / (n_cores * ROWS_PER_TASK))
+
+
+def partitioned(frame: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Partition about ``n_rows`` rows by ``keys``, so that more rows make more tasks, not larger.
+
+    Spark itself goes by compressed bytes, of which numbers take very few, and never makes more
+    partitions than the session names.
+    """
+    if fits_one_task(n_rows):
+        return frame.repartition(*keys)
+    return frame.repartition(n_tasks(frame.sparkSession, n_rows), *keys)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -8,7 +8,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxsieve.frames import collect_bounded, concurrently, has_hot_key
+from boxsieve.frames import (
+    Census,
+    collect_bounded,
+    concurrently,
+    fits_one_task,
+    partitioned,
+    take_census,
+)
 from boxsieve.functions.values import is_among, is_finite, value_column
 from boxsieve.sources.dataset import OBJECT_KEY, Dataset
 from boxsieve.storage import Scratch, fingerprint
@@ -50,13 +57,18 @@ class LongDataset(Dataset):
     @cached_property
     def feature_ids(self) -> list[int]:
         # Whoever lists the features goes on to read them, so probe for skew in the meantime.
-        concurrently(self.spark, lambda: self.rows_per_feature, lambda: self.has_hot_object)
+        concurrently(self.spark, lambda: self.rows_per_feature, lambda: self.census)
         return sorted(feature for feature in self.rows_per_feature if feature is not None)
 
     @cached_property
+    def census(self) -> Census:
+        """About how many rows name an object, and which objects are hot."""
+        return take_census(self.rows, "object_id")
+
+    @property
     def has_hot_object(self) -> bool:
         """Whether some object was sent so often that its rows would overload one task."""
-        return has_hot_key(self.rows.where("object_id IS NOT NULL"), "object_id")
+        return bool(self.census.hot_keys)
 
     def cleaned(self, scratch: Scratch) -> CheckedDataset:
         """Clean all rows once, into files whose order lets a load skip the other features."""
@@ -65,7 +77,8 @@ class LongDataset(Dataset):
         def read(features: Collection[int] | None) -> DataFrame:
             if features is None:
                 return cells
-            return cells.where(is_among("feature_id", features)).repartition(*OBJECT_KEY)
+            wanted = cells.where(is_among("feature_id", features))
+            return partitioned(wanted, self._n_rows(features), *OBJECT_KEY)
 
         return CheckedDataset(self.objects, self.feature_ids, read)
 
@@ -77,9 +90,7 @@ class LongDataset(Dataset):
         rows = self.rows
         if not self.has_hot_object:
             rows = rows.join(objects, "object_id", "left_semi")
-        narrowed = LongDataset(objects, rows)
-        narrowed.has_hot_object = self.has_hot_object
-        return narrowed
+        return LongDataset(objects, rows)
 
     def cells(self, features: Collection[int] | None = None) -> DataFrame:
         return self.counted_cells(features).select("object_id", "feature_id", "value", "label")
@@ -101,8 +112,8 @@ class LongDataset(Dataset):
         """Partition the usable rows by their claimed (object, label).
 
         Usually this one shuffle serves the cleaning, the join with the labels and any grouping by
-        object that follows. With a hot object, the rows are first reduced to one per feature,
-        which costs a second shuffle.
+        object that follows. The rows of a hot object are first reduced to one per feature, which
+        costs a second scan unless there are so few rows that all can be.
         """
         rows = self.rows.selectExpr(
             *OBJECT_KEY, "bigint(feature_id) AS feature_id", "double(value) AS value"
@@ -110,11 +121,20 @@ class LongDataset(Dataset):
             f"object_id IS NOT NULL AND label IS NOT NULL AND {is_finite('value')} AND "
             + ("feature_id IS NOT NULL" if features is None else is_among("feature_id", features))
         )
+        n_rows = self._n_rows(features)
         if not self.has_hot_object:
-            return rows.repartition(*OBJECT_KEY).withColumn("n_rows", F.lit(1))
-        by_cell = rows.groupBy(*OBJECT_KEY, "feature_id")
+            return partitioned(rows, n_rows, *OBJECT_KEY).withColumn("n_rows", F.lit(1))
+        is_reduced = F.col("object_id").isin(self.census.hot_keys) | F.lit(fits_one_task(n_rows))
+        by_cell = rows.where(is_reduced).groupBy(*OBJECT_KEY, "feature_id")
         reduced = by_cell.agg(F.expr(_AGREED_VALUE), F.expr("count(*) AS n_rows"))
-        return reduced.repartition(*OBJECT_KEY)
+        others = rows.where(~is_reduced).withColumn("n_rows", F.lit(1))
+        return partitioned(reduced.unionByName(others), n_rows, *OBJECT_KEY)
+
+    def _n_rows(self, features: Collection[int] | None) -> int:
+        """About how many rows ``features`` have at most. No features are listed to find out."""
+        if features is None or "rows_per_feature" not in vars(self):
+            return self.census.n_rows
+        return sum(self.rows_per_feature.get(feature, 0) for feature in features)
 
 
 class CheckedDataset(Dataset):
