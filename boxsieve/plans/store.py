@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Mapping
-from functools import reduce
+from functools import partial, reduce
 from itertools import accumulate
 from operator import or_
 from typing import NamedTuple
@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from boxsieve.frames import broadcast_if_small, collect_bounded, concurrently, is_small, local_frame
+from boxsieve.frames import (
+    broadcast_if_small,
+    collect_bounded,
+    concurrently,
+    is_small,
+    local_frame,
+    partitioned,
+    take_census,
+)
 from boxsieve.functions.masks import WORD_BITS
 from boxsieve.functions.values import is_among, is_finite
 from boxsieve.operators.validation import with_row_faults
@@ -69,6 +77,8 @@ class FeatureLog:
         self._parts = {f: [_Part(*part) for part in parts] for f, parts in saved.get("parts", [])}
         self._schema: dict | None = saved.get("schema")
         self._merge: _Merge | None = None
+        #: About how many stored rows the latest merge met, at most.
+        self._n_near = 0
 
     @property
     def feature_ids(self) -> list[int]:
@@ -85,23 +95,32 @@ class FeatureLog:
 
     def entries(self, features: Collection[int] | None = None) -> DataFrame:
         """Like :meth:`read`, but with a row for each part that has the key."""
-        rows = self._scan(self._parts_of(features)).drop("bucket")
-        of_object = [name for name in rows.columns if name not in {*self._how, "feature_id"}]
-        return rows.repartition(*of_object)
+        parts = self._parts_of(features)
+        return self._by_object(self._scan(parts).drop("bucket"), _n_rows(parts))
 
     def merge(
         self, rows: DataFrame, objects: DataFrame, watched: Collection[str]
     ) -> dict[int, int]:
         """Merge the rows that match one of ``objects``.
 
-        Counts, by feature, the rows that are new or changed in a ``watched`` column. The aggregate
-        comes before the join, which then sees even the hottest object only once per feature.
+        Counts, by feature, the rows that are new or changed in a ``watched`` column. One shuffle
+        by object serves the aggregate and the join. A hot object enters it only once per feature.
         """
         rows = rows.withColumn("bucket", F.pmod(F.hash("object_id"), F.lit(N_BUCKETS)))
         self._schema = rows.schema.jsonValue()
+        rows = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in objects.columns))
+        census, stored = concurrently(
+            self._ledger.spark,
+            partial(take_census, rows, "object_id"),
+            partial(self._stored_near, rows),
+        )
+        if census.hot_keys:
+            is_hot = F.col("object_id").isin(census.hot_keys)
+            rows = rows.where(~is_hot).unionByName(self._combine(rows.where(is_hot)))
         both = rows.withColumn("stored", F.lit(False)).union(
-            self._stored_near(rows).withColumn("stored", F.lit(True))
+            stored.withColumn("stored", F.lit(True))
         )
+        both = self._by_object(both, census.n_rows + self._n_near)
 
         def differs(columns: Collection[str]) -> str:
             merged = (f"{self._how[name]}({name})" for name in columns)
@@ -116,7 +135,8 @@ class FeatureLog:
     def revisions(self, changed: Collection[int], features: Collection[int]) -> DataFrame:
         """Read ``features`` for the objects that the last merge changed in one of ``changed``.
 
-        The rows from before the merge are ``stored``, and its own for ``changed`` are not.
+        The rows from before the merge are ``stored``, and its own for ``changed`` are not. They are
+        partitioned by object.
         """
         earlier, rows, n_rows = self._merge
         news = rows.where(is_among("feature", changed))
@@ -124,10 +144,16 @@ class FeatureLog:
         buckets, *ends = located.first()
         stored = self._scan({f: earlier.get(f, []) for f in features})
         stored = stored.where(is_among("bucket", buckets)).where(F.col("object_id").between(*ends))
-        objects = broadcast_if_small(news.select("object_id"), sum(map(n_rows.get, changed)))
+        n_news = sum(map(n_rows.get, changed))
+        objects = broadcast_if_small(news.select("object_id"), n_news)
         stored = stored.join(objects, "object_id", "left_semi")
         news = news.select(stored.columns).withColumn("stored", F.lit(False))
-        return stored.withColumn("stored", F.lit(True)).union(news)
+        both = stored.withColumn("stored", F.lit(True)).union(news)
+        return self._by_object(both, n_news * (len(features) + 1))
+
+    def _by_object(self, rows: DataFrame, n_rows: int) -> DataFrame:
+        others = {*self._how, "feature_id", "bucket", "stored"}
+        return partitioned(rows, n_rows, *(name for name in rows.columns if name not in others))
 
     def _compact(self) -> None:
         """Where a feature has too many parts, merge its latest ones up to the first much larger."""
@@ -138,7 +164,8 @@ class FeatureLog:
                 while parts and parts[-1].n_rows <= 2 * sum(part.n_rows for part in latest):
                     latest.append(parts.pop())
         if merging:
-            self._append(self._combine(self._scan(merging), "false AS matters"))
+            rows = self._by_object(self._scan(merging), _n_rows(merging))
+            self._append(self._combine(rows, "false AS matters"))
 
     def _stored_near(self, rows: DataFrame) -> DataFrame:
         """Read the stored rows that ``rows`` could meet, and few others.
@@ -154,6 +181,9 @@ class FeatureLog:
         patches = [each for each in arrivals if each.n_rows <= PATCH_SHARE * n_stored[each.feature]]
         n_keys = accumulate(each.n_rows for each in patches)
         patches = {each for each, n in zip(patches, n_keys) if is_small(2 * n)}
+        self._n_near = sum(
+            each.n_rows if each in patches else n_stored[each.feature] for each in arrivals
+        )
         stored = self._scan_buckets([each for each in arrivals if each not in patches])
         if not patches:
             return stored
@@ -199,6 +229,10 @@ class FeatureLog:
         return spark.read.schema(schema).parquet(*map(self._ledger.path, names))
 
 
+def _n_rows(parts: Mapping[int, list[_Part]]) -> int:
+    return sum(part.n_rows for own in parts.values() for part in own)
+
+
 def _arrivals(rows: DataFrame) -> list[_Arrival]:
     """Sum up rows by feature, those with the fewest first."""
     starts = range(0, N_BUCKETS, WORD_BITS)
@@ -272,7 +306,7 @@ class FeatureStore:
         Returns object_id, label, feature_id, before and after, for all ``features`` of the objects
         that it changes there. Of other objects, only those in the same pages are read.
         """
-        rows = self._log.revisions(changed, features).repartition(*OBJECT_KEY)
+        rows = self._log.revisions(changed, features)
         lo, hi = "min(lo) FILTER (WHERE stored)", "max(hi) FILTER (WHERE stored)"
         return rows.groupBy(*OBJECT_KEY, "feature_id").agg(
             F.expr(f"if({lo} = {hi}, {lo}, NULL) AS before"), F.expr(f"{_AGREED} AS after")
@@ -304,7 +338,8 @@ class _StoredDataset(CheckedDataset):
 def split_by_day(rows: DataFrame, scratch: Scratch) -> Iterator[tuple[str, DataFrame]]:
     """Yield each value of the date column ``day`` with its rows, in order, from a single scan."""
     path = scratch.new_path()
-    rows.write.partitionBy("day").parquet(path)
+    # A task sorts what it writes by day, so it should get less than a whole input split.
+    rows.hint("rebalance", "day").write.partitionBy("day").parquet(path)
     reader = rows.sparkSession.read.schema(rows.drop("day").schema)
     for day in partition_values(rows.sparkSession, path, "day"):
         yield day, reader.parquet(f"{path}/day={day}")
