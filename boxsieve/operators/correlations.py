@@ -4,15 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from boxsieve.frames import partitioned
 from boxsieve.functions.values import id_list, is_among
 from boxsieve.ordering import numbered
-from boxsieve.skew import look_up, with_group_totals
+from boxsieve.skew import look_up
 from boxsieve.sources.dataset import Dataset
 from boxsieve.storage import Scratch, materialize
 
+#: Ties are settled within stretches of this many places.
+STRETCH = 4096
+
+_TIE = ["feature_id", "value"]
+
 
 def rank_correlations(data: Dataset, selected: Collection[int]) -> DataFrame:
     """Correlate every feature that has a value with each ``selected`` one other than itself.
@@ -23,9 +29,10 @@ def rank_correlations(data: Dataset, selected: Collection[int]) -> DataFrame:
     """
     with Scratch(data.spark) as scratch:
         ranks = scratch.write(value_ranks(scratch.write(data.cells().drop("label")), scratch))
-        chosen = ranks.where(is_among("feature_id", selected)).groupBy("object_id")
+        by_object = partitioned(ranks, ranks.count(), "object_id")
+        chosen = by_object.where(is_among("feature_id", selected)).groupBy("object_id")
         chosen = chosen.agg(F.expr("collect_list(struct(feature_id, rank)) AS chosen"))
-        paired = ranks.join(chosen, "object_id").selectExpr(
+        paired = by_object.join(chosen.hint("merge"), "object_id").selectExpr(
             "feature_id", "rank AS x", "inline(chosen) AS (selected_id, y)"
         )
         measured = paired.groupBy("feature_id", "selected_id").agg(
@@ -50,11 +57,23 @@ def value_ranks(cells: DataFrame, scratch: Scratch) -> DataFrame:
     """Return object_id, feature_id and rank: a value's ascending place, from 1, in its feature.
 
     Equal values share the mean of their places. A feature is sorted by the whole cluster, and a
-    value that most objects have is spread over it too.
+    value that most objects have is spread over it too. ``cells`` is scanned more than once.
     """
-    placed = numbered(cells, ["feature_id", "value", "object_id"], "place", scratch)
+    n_cells = cells.count()
+    # Adding zero turns -0.0 into 0.0.
+    cells = cells.withColumn("value", F.col("value") + 0.0)
+    placed = numbered(cells, [*_TIE, "object_id"], "place", scratch, n_cells)
     starts = scratch.write(placed.groupBy("feature_id").agg(F.expr("min(place) - 1 AS n_earlier")))
-    middle = F.expr("(min(place) + max(place)) / 2")
-    tied = with_group_totals(placed, ["feature_id", "value"], ["object_id"], middle=middle)
+
+    # Equal values are neighbors, so a tie that leaves its stretch holds the next one's first place.
+    at_edges = scratch.write(placed.where(f"place % {STRETCH} = 0").select(_TIE).distinct())
+    crossing = look_up(placed, at_edges, _TIE, ["object_id"]).groupBy(_TIE)
+    crossing = scratch.write(crossing.agg(F.expr("(min(place) + max(place)) / 2 AS across")))
+
+    stretches = placed.selectExpr("*", f"place div {STRETCH} AS stretch")
+    tie = Window.partitionBy("stretch", *_TIE)
+    within = (F.min("place").over(tie) + F.max("place").over(tie)) / 2
+    tied = partitioned(stretches, n_cells, "stretch").withColumn("within", within)
+    tied = look_up(tied, crossing, _TIE, ["object_id"], "left")
     ranks = look_up(tied, starts, ["feature_id"], ["object_id"])
-    return ranks.selectExpr("object_id", "feature_id", "middle - n_earlier AS rank")
+    return ranks.selectExpr("object_id", "feature_id", "nvl(across, within) - n_earlier AS rank")

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxsieve.frames import broadcast_if_small, collect_bounded, local_frame
+from boxsieve.frames import broadcast_if_small, collect_bounded, fits_one_task, local_frame, n_tasks
 from boxsieve.storage import Scratch
 
 # Spark's increasing ids count a partition's rows in this many low bits.
@@ -16,14 +16,20 @@ _ROW_BITS = 33
 
 
 def numbered(
-    rows: DataFrame, order: Sequence[Column | str], name: str, scratch: Scratch
+    rows: DataFrame, order: Sequence[Column | str], name: str, scratch: Scratch, n_rows: int = 0
 ) -> DataFrame:
     """Add the column ``name``: each row's place, from 1, in an ``order`` that has no ties.
 
     The rows are sorted by range and stored in ``scratch``, so the places hold whatever is retried.
-    Only the sizes of the ranges reach the driver.
+    Only the sizes of the ranges reach the driver. Given ``n_rows``, the more there are, the more
+    ranges; otherwise the session decides.
     """
-    stored = scratch.write(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    if fits_one_task(n_rows):
+        ordered = rows.orderBy(*order)
+    else:
+        ranges = rows.repartitionByRange(n_tasks(rows.sparkSession, n_rows), *order)
+        ordered = ranges.sortWithinPartitions(*order)
+    stored = scratch.write(ordered.withColumn(name, F.monotonically_increasing_id()))
     stored = stored.withColumn("_range", F.shiftright(name, _ROW_BITS))
     sizes = dict(sorted(collect_bounded(stored.groupBy("_range").count(), "sorted ranges")))
     firsts = accumulate(sizes.values(), initial=1)
