@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from boxsieve.frames import concurrently
 from boxsieve.functions.values import finite, is_finite
-from boxsieve.skew import look_up
+from boxsieve.skew import flood_join, look_up
 from boxsieve.sources.long import LongDataset
 from boxsieve.storage import Ledger
 
@@ -80,10 +80,13 @@ def with_row_faults(rows: DataFrame, objects: DataFrame) -> DataFrame:
     """Add ``cause``: why a feature row is unusable whatever the other rows say, or null.
 
     A cause that a row already has, such as that of a line that could not be parsed, stands.
+
+    This runs for every delivery, so the objects are shuffled: a broadcast would take them all
+    through the driver each time.
     """
     earlier = "cause" if "cause" in rows.columns else "NULL"
     return (
-        look_up(rows, _own_labels(objects), ["object_id"], how="left")
+        flood_join(rows, _own_labels(objects).hint("merge"), ["object_id"], "left", narrow=True)
         .withColumn("cause", F.expr(f"coalesce({earlier}, {_CLAIM_FAULT}, {_VALUE_FAULT})"))
         .drop("own_label")
     )

@@ -127,6 +127,8 @@ class FeatureLog:
             return " OR ".join(f"NOT {each} <=> {each} FILTER (WHERE stored)" for each in merged)
 
         flags = f"{differs(self._how)} AS changed", f"{differs(watched)} AS matters"
+        # A broadcast would take all objects through the driver again for every merge.
+        objects = objects.hint("merge")
         changes = self._combine(both, *flags).where("changed").join(objects, objects.columns)
         self._merge = self._append(changes.drop("changed"))
         self._compact()

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from boxsieve.frames import HOT_KEY_PROBE_RATE, is_small
+from boxsieve.frames import HOT_KEY_PROBE_RATE, fits_one_task, is_small, partitioned
 from boxsieve.functions.values import quoted
 
 N_SALTS = 256
@@ -51,23 +51,28 @@ def salted_join(
 
 
 def flood_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", narrow: bool = False
 ) -> DataFrame:
     """Like :func:`salted_join`, where the rows of a key may be equal in every column.
 
     A sample names the most frequent keys. Their rows are salted also by the partition that they
     come from, and ``table`` is copied to all their salts. The sample never affects the result.
+    ``narrow`` rows, of a few numbers each, are dealt to tasks by their count, not by their bytes.
     """
     # Equal keys hash alike only in a type that both sides share.
     shared = rows.select(*keys).union(table.select(*keys)).schema
     digest = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in shared))
     probe = rows.select(digest.alias("digest")).sample(fraction=HOT_KEY_PROBE_RATE, seed=0)
-    frequent = probe.groupBy("digest").count().where("count > 1").orderBy(F.desc("count"))
-    is_flooded = digest.isin([row.digest for row in frequent.take(MAX_FLOODED_KEYS)])
+    frequent = probe.rollup("digest").count().where("count > 1").orderBy(F.desc("count"))
+    counts = dict(frequent.take(MAX_FLOODED_KEYS + 1))
+    n_rows = round(counts.pop(None, 0) / HOT_KEY_PROBE_RATE)
+    is_flooded = digest.isin(list(counts))
 
     own_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(N_SALTS))
     all_salts = F.sequence(F.lit(0), F.when(is_flooded, N_SALTS - 1).otherwise(0))
     salted = rows.withColumn(_SALT, F.when(is_flooded, own_salt).otherwise(0))
+    if narrow and not fits_one_task(n_rows):
+        salted = partitioned(salted, n_rows, *keys, _SALT)
     copies = table.withColumn(_SALT, F.explode(all_salts))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
