@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from boxsieve.frames import concurrently
+from boxsieve.frames import concurrently, partitioned
 from boxsieve.functions.values import finite, is_finite
 from boxsieve.skew import flood_join, look_up
 from boxsieve.sources.long import LongDataset
@@ -100,14 +100,24 @@ def faulty_claims(data: LongDataset) -> DataFrame:
     """Group the rows by object, feature and label, and keep the groups that are not one good row.
 
     Returns those three columns, n_rows, n_finite, disagree, and the whole group's fault, if any.
+
+    One shuffle by object serves the grouping and the join with the labels. The rows of hot objects
+    and those without an id would crowd a task, so they are grouped before they are shuffled.
     """
-    claims = data.rows.groupBy(_CLAIM_KEY).agg(
+    is_crowded = F.col("object_id").isNull() | F.col("object_id").isin(data.census.hot_keys)
+    spread = partitioned(data.rows.where(~is_crowded), data.census.n_rows, "object_id")
+    crowded = data.rows.where(is_crowded)
+    return _faulty_claims(spread, data.objects).union(_faulty_claims(crowded, data.objects))
+
+
+def _faulty_claims(rows: DataFrame, objects: DataFrame) -> DataFrame:
+    claims = rows.groupBy(_CLAIM_KEY).agg(
         F.expr("count(*) AS n_rows"),
         F.expr(f"count({finite('value')}) AS n_finite"),
         F.expr(f"nvl(min({finite('value')}) < max({finite('value')}), false) AS disagree"),
     )
     return (
-        claims.join(_own_labels(data.objects), "object_id", "left")
+        claims.join(_own_labels(objects).hint("merge"), "object_id", "left")
         .withColumn("fault", F.expr(_CLAIM_FAULT))
         .where("fault IS NOT NULL OR n_rows > 1 OR n_finite = 0")
         .drop("own_label")
@@ -124,7 +134,7 @@ def rejected_rows(rows: DataFrame, claims: DataFrame) -> DataFrame:
     claim = F.struct(*_CLAIM_KEY).alias("claim")
     faults = claims.select(claim, "fault", "disagree")
     cause = f"coalesce(fault, {_VALUE_FAULT}, if(disagree, 'conflicting', NULL)) AS cause"
-    marked = look_up(rows.select("*", claim), faults, ["claim"])
+    marked = look_up(rows.select("*", claim), faults, ["claim"], narrow=True)
     return marked.select(*rows.columns, F.expr(cause)).where("cause IS NOT NULL")
 
 

@@ -84,17 +84,18 @@ def look_up(
     spread_by: Sequence[str] | None = None,
     how: str = "inner",
     max_values: int | None = None,
+    narrow: bool = False,
 ) -> DataFrame:
     """Like :func:`salted_join`, but broadcast ``table`` if it is small.
 
     ``max_values`` may bound the numbers that it holds. Otherwise it is measured first. Without
-    columns to ``spread_by``, a large table takes the :func:`flood_join`.
+    columns to ``spread_by``, a large table takes the :func:`flood_join`, told of ``narrow`` rows.
     """
     small = _n_bytes(table) <= MAX_BROADCAST_BYTES if max_values is None else is_small(max_values)
     if small:
         return rows.join(F.broadcast(table), list(keys), how)
     if spread_by is None:
-        return flood_join(rows, table, keys, how)
+        return flood_join(rows, table, keys, how, narrow)
     return salted_join(rows, table, keys, spread_by, how)
 
 
