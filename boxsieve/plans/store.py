@@ -210,7 +210,8 @@ class FeatureLog:
         rows = rows.withColumn("feature", F.col("feature_id"))
         # Otherwise every task would write a small file for every feature. Large ones are split.
         rows = rows.hint("rebalance", "feature")
-        rows = rows.sortWithinPartitions("feature", "bucket", "object_id")
+        # A bucket seldom fills a page, so ordering its objects would hardly let a read skip more.
+        rows = rows.sortWithinPartitions("feature", "bucket")
         written = write_table(rows, self._ledger.path(version), ["feature"])
         sizes = written.groupBy("feature").agg(F.count("*"), F.count_if("matters"))
         sizes = sorted(collect_bounded(sizes, "features"))
