@@ -99,7 +99,9 @@ class LongDataset(Dataset):
         """Like :meth:`cells`, with ``n_rows``: how many rows state the value."""
         by_cell = self._by_object(features).groupBy(*OBJECT_KEY, "feature_id")
         agreed = by_cell.agg(F.expr(_AGREED_VALUE), F.expr("sum(n_rows) AS n_rows"))
-        return agreed.where("value IS NOT NULL").join(self.objects, OBJECT_KEY)
+        # Labels compress so well that Spark would broadcast millions of objects to every task. This
+        # way a task gets only its own, unless they are marked for broadcast, as a sample is.
+        return agreed.where("value IS NOT NULL").hint("merge").join(self.objects, OBJECT_KEY)
 
     def wide(self, features: Collection[int]) -> DataFrame:
         return pivot_onto(self.objects, self._by_object(features), features)
