@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from boxsieve.frames import partitioned
+from boxsieve.frames import is_small, partitioned
 from boxsieve.functions.values import id_list, is_among
 from boxsieve.ordering import numbered
 from boxsieve.skew import look_up
@@ -27,13 +27,15 @@ def rank_correlations(data: Dataset, selected: Collection[int]) -> DataFrame:
     correlation. That is Pearson's, over those objects, of their :func:`value_ranks` among all
     objects. It is null if either feature is constant on them, as it is on fewer than two.
     """
+    is_selected = is_among("feature_id", selected)
     with Scratch(data.spark) as scratch:
-        ranks = scratch.write(value_ranks(scratch.write(data.cells().drop("label")), scratch))
-        by_object = partitioned(ranks, ranks.count(), "object_id")
-        chosen = by_object.where(is_among("feature_id", selected)).groupBy("object_id")
-        chosen = chosen.agg(F.expr("collect_list(struct(feature_id, rank)) AS chosen"))
-        paired = by_object.join(chosen.hint("merge"), "object_id").selectExpr(
-            "feature_id", "rank AS x", "inline(chosen) AS (selected_id, y)"
+        cells, n_cells = _write_counted(data.cells().drop("label"), scratch)
+        ranks = partitioned(value_ranks(cells, scratch, n_cells), n_cells, "object_id")
+        chosen = F.collect_list(F.expr(f"if({is_selected}, struct(feature_id, rank), NULL)"))
+        ranks = ranks.withColumn("chosen", chosen.over(Window.partitionBy("object_id")))
+        # Objects without a selected value stay, so that every feature is among the measured ones.
+        paired = ranks.selectExpr(
+            "feature_id", "rank AS x", "inline_outer(chosen) AS (selected_id, y)"
         )
         measured = paired.groupBy("feature_id", "selected_id").agg(
             F.expr("count(*) AS n_objects"),
@@ -42,38 +44,53 @@ def rank_correlations(data: Dataset, selected: Collection[int]) -> DataFrame:
                     covar_pop(x, y) / sqrt(var_pop(x) * var_pop(y)), NULL) AS correlation"""
             ),
         )
-        features = ranks.select("feature_id").distinct()
+        measured = scratch.write(measured)
+        features = measured.select("feature_id").distinct()
         pairs = features.selectExpr(
             "feature_id",
             f"explode(cast(array({id_list(selected)}) AS ARRAY<BIGINT>)) AS selected_id",
-            f"{is_among('feature_id', selected)} AS is_selected",
+            f"{is_selected} AS is_selected",
         )
         pairs = pairs.where("feature_id != selected_id")
         found = pairs.join(measured, ["feature_id", "selected_id"], "left")
         return materialize(found.fillna(0, "n_objects"))
 
 
-def value_ranks(cells: DataFrame, scratch: Scratch) -> DataFrame:
+def value_ranks(cells: DataFrame, scratch: Scratch, n_cells: int | None = None) -> DataFrame:
     """Return object_id, feature_id and rank: a value's ascending place, from 1, in its feature.
 
     Equal values share the mean of their places. A feature is sorted by the whole cluster, and a
     value that most objects have is spread over it too. ``cells`` is scanned more than once.
+    ``n_cells`` only sizes the tasks; without it, the cells are counted first.
     """
-    n_cells = cells.count()
+    if n_cells is None:
+        n_cells = cells.count()
     # Adding zero turns -0.0 into 0.0.
     cells = cells.withColumn("value", F.col("value") + 0.0)
     placed = numbered(cells, [*_TIE, "object_id"], "place", scratch, n_cells)
-    starts = scratch.write(placed.groupBy("feature_id").agg(F.expr("min(place) - 1 AS n_earlier")))
+    stretches = placed.selectExpr("*", f"place div {STRETCH} AS stretch")
 
-    # Equal values are neighbors, so a tie that leaves its stretch holds the next one's first place.
-    at_edges = scratch.write(placed.where(f"place % {STRETCH} = 0").select(_TIE).distinct())
-    crossing = look_up(placed, at_edges, _TIE, ["object_id"]).groupBy(_TIE)
-    crossing = scratch.write(crossing.agg(F.expr("(min(place) + max(place)) / 2 AS across")))
+    # A head is a feature's smallest value in a stretch. Every feature starts with one. Equal values
+    # are neighbors, so a tie that leaves its stretch is a head of the next.
+    heads = stretches.groupBy("stretch", "feature_id").agg(F.expr("min(value) AS value"))
+    heads, n_heads = _write_counted(heads.select(_TIE).distinct(), scratch)
+    # No lookup below holds over three numbers a head, so only large ones have to be measured.
+    bound = 3 * n_heads if is_small(3 * n_heads) else None
+    spans = look_up(placed, heads, _TIE, ["object_id"], max_values=bound).groupBy(_TIE)
+    spans = scratch.write(spans.agg(F.expr("min(place) AS lo"), F.expr("max(place) AS hi")))
+    crossing = spans.selectExpr(*_TIE, "(lo + hi) / 2 AS across")
+    starts = spans.groupBy("feature_id").agg(F.expr("min(lo) - 1 AS n_earlier"))
 
-    stretches = placed.selectExpr("*", f"place div {STRETCH} AS stretch")
     tie = Window.partitionBy("stretch", *_TIE)
     within = (F.min("place").over(tie) + F.max("place").over(tie)) / 2
     tied = partitioned(stretches, n_cells, "stretch").withColumn("within", within)
-    tied = look_up(tied, crossing, _TIE, ["object_id"], "left")
-    ranks = look_up(tied, starts, ["feature_id"], ["object_id"])
+    tied = look_up(tied, crossing, _TIE, ["object_id"], "left", max_values=bound)
+    ranks = look_up(tied, starts, ["feature_id"], ["object_id"], max_values=bound)
     return ranks.selectExpr("object_id", "feature_id", "nvl(across, within) - n_earlier AS rank")
+
+
+def _write_counted(frame: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+    """Store a frame, and count its rows as they are written."""
+    written = Observation()
+    stored = scratch.write(frame.observe(written, F.expr("count(*) AS n_rows")))
+    return stored, written.get["n_rows"]
