@@ -68,15 +68,27 @@ class Census(NamedTuple):
 
     n_rows: int
     hot_keys: list
+    #: The keys with the most rows, hot or not, if they were asked for.
+    frequent_keys: Sequence = ()
 
 
-def take_census(frame: DataFrame, key: str) -> Census:
-    """Estimate from a sample how rows spread over ``key``. Those where it is null do not count."""
+def take_census(frame: DataFrame, key: str, n_frequent: int = 0) -> Census:
+    """Estimate from a sample how rows spread over ``key``. Those where it is null do not count.
+
+    Up to ``n_frequent`` keys that recur in the sample are named as well.
+    """
     keys = frame.select(key).where(f"{key} IS NOT NULL")
     probe = keys.sample(fraction=HOT_KEY_PROBE_RATE, seed=0).rollup(key).count()
-    telling = probe.where(f"{key} IS NULL OR count >= {HOT_KEY_ROWS * HOT_KEY_PROBE_RATE}")
-    counts = dict(collect_bounded(telling, "hot keys"))
-    return Census(round(counts.pop(None, 0) / HOT_KEY_PROBE_RATE), list(counts))
+    hot_count, top = HOT_KEY_ROWS * HOT_KEY_PROBE_RATE, {}
+    if n_frequent:
+        top = dict(probe.where("count > 1").orderBy(F.desc("count")).take(n_frequent + 1))
+    counts = {each: n for each, n in top.items() if each is None or n >= hot_count}
+    # The frequent keys include all hot ones, unless those fill the list.
+    if not n_frequent or len(counts) > n_frequent:
+        telling = probe.where(f"{key} IS NULL OR count >= {hot_count}")
+        counts = dict(collect_bounded(telling, "hot keys"))
+    n_rows = round(counts.pop(None, 0) / HOT_KEY_PROBE_RATE)
+    return Census(n_rows, list(counts), [each for each in top if each is not None])
 
 
 def fits_one_task(n_rows: int) -> bool:

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from boxsieve.frames import concurrently, partitioned
+from boxsieve.frames import Census, concurrently, partitioned
 from boxsieve.functions.values import finite, is_finite
 from boxsieve.skew import flood_join, look_up
 from boxsieve.sources.long import LongDataset
@@ -76,17 +76,18 @@ def validate_labels(labels: DataFrame, rows: DataFrame, output: str) -> DataFram
     return findings
 
 
-def with_row_faults(rows: DataFrame, objects: DataFrame) -> DataFrame:
+def with_row_faults(rows: DataFrame, objects: DataFrame, census: Census | None = None) -> DataFrame:
     """Add ``cause``: why a feature row is unusable whatever the other rows say, or null.
 
     A cause that a row already has, such as that of a line that could not be parsed, stands.
 
     This runs for every delivery, so the objects are shuffled: a broadcast would take them all
-    through the driver each time.
+    through the driver each time. A ``census`` of the rows by object spares one scan of them.
     """
     earlier = "cause" if "cause" in rows.columns else "NULL"
+    labels = _own_labels(objects).hint("merge")
     return (
-        flood_join(rows, _own_labels(objects).hint("merge"), ["object_id"], "left", narrow=True)
+        flood_join(rows, labels, ["object_id"], "left", narrow=True, census=census)
         .withColumn("cause", F.expr(f"coalesce({earlier}, {_CLAIM_FAULT}, {_VALUE_FAULT})"))
         .drop("own_label")
     )

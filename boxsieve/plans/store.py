@@ -8,11 +8,12 @@ from itertools import accumulate
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boxsieve.frames import (
+    Census,
     broadcast_if_small,
     collect_bounded,
     concurrently,
@@ -24,6 +25,7 @@ from boxsieve.frames import (
 from boxsieve.functions.masks import WORD_BITS
 from boxsieve.functions.values import is_among, is_finite
 from boxsieve.operators.validation import with_row_faults
+from boxsieve.skew import MAX_FLOODED_KEYS
 from boxsieve.sources.dataset import OBJECT_KEY
 from boxsieve.sources.long import CheckedDataset, pivot_onto
 from boxsieve.storage import Ledger, Scratch, partition_values, write_table
@@ -99,19 +101,24 @@ class FeatureLog:
         return self._by_object(self._scan(parts).drop("bucket"), _n_rows(parts))
 
     def merge(
-        self, rows: DataFrame, objects: DataFrame, watched: Collection[str]
+        self,
+        rows: DataFrame,
+        objects: DataFrame,
+        watched: Collection[str],
+        census: Census | None = None,
     ) -> dict[int, int]:
         """Merge the rows that match one of ``objects``.
 
         Counts, by feature, the rows that are new or changed in a ``watched`` column. One shuffle
         by object serves the aggregate and the join. A hot object enters it only once per feature.
+        A ``census`` by object, of these rows or more, is taken unless it is given.
         """
         rows = rows.withColumn("bucket", F.pmod(F.hash("object_id"), F.lit(N_BUCKETS)))
         self._schema = rows.schema.jsonValue()
         rows = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in objects.columns))
         census, stored = concurrently(
             self._ledger.spark,
-            partial(take_census, rows, "object_id"),
+            lambda: census or take_census(rows, "object_id"),
             partial(self._stored_near, rows),
         )
         if census.hot_keys:
@@ -248,6 +255,17 @@ def _arrivals(rows: DataFrame) -> list[_Arrival]:
     )
 
 
+def _delivery_census(rows: DataFrame) -> Census:
+    """Take one census by object for the merge and the quarantine. Rows without an id count too."""
+
+    def ids(keys: Collection[Row]) -> list:
+        return [key.object_id for key in keys if key.object_id is not None]
+
+    # A struct is not null where its field is.
+    census = take_census(rows.selectExpr("struct(object_id) AS key"), "key", MAX_FLOODED_KEYS)
+    return Census(census.n_rows, ids(census.hot_keys), ids(census.frequent_keys))
+
+
 class FeatureStore:
     """One checked value per object and feature, kept up to date delivery by delivery.
 
@@ -280,12 +298,13 @@ class FeatureStore:
         usable = rows.where(f"feature_id IS NOT NULL AND {is_finite('value')}").selectExpr(
             "object_id", "feature_id", "label", "value AS lo", "value AS hi", "arrived_at"
         )
+        census = _delivery_census(rows)
 
         def merge_usable() -> list[int]:
-            return self._log.merge(usable, objects, watched=["lo", "hi"])
+            return self._log.merge(usable, objects, watched=["lo", "hi"], census=census)
 
         def keep_rejected() -> None:
-            rejected = with_row_faults(rows, objects).where("cause IS NOT NULL")
+            rejected = with_row_faults(rows, objects, census).where("cause IS NOT NULL")
             if quarantined is not None:
                 rejected = rejected.exceptAll(quarantined)
             self.ledger.write("rejected", rejected)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from boxsieve.frames import HOT_KEY_PROBE_RATE, fits_one_task, is_small, partitioned
+from boxsieve.frames import HOT_KEY_PROBE_RATE, Census, fits_one_task, is_small, partitioned
 from boxsieve.functions.values import quoted
 
 N_SALTS = 256
@@ -51,22 +51,27 @@ def salted_join(
 
 
 def flood_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", narrow: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    narrow: bool = False,
+    census: Census | None = None,
 ) -> DataFrame:
     """Like :func:`salted_join`, where the rows of a key may be equal in every column.
 
     A sample names the most frequent keys. Their rows are salted also by the partition that they
     come from, and ``table`` is copied to all their salts. The sample never affects the result.
     ``narrow`` rows, of a few numbers each, are dealt to tasks by their count, not by their bytes.
+
+    With a single key, a ``census`` that names the frequent ones spares the sample. Null is then
+    taken to be among them.
     """
-    # Equal keys hash alike only in a type that both sides share.
-    shared = rows.select(*keys).union(table.select(*keys)).schema
-    digest = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in shared))
-    probe = rows.select(digest.alias("digest")).sample(fraction=HOT_KEY_PROBE_RATE, seed=0)
-    frequent = probe.rollup("digest").count().where("count > 1").orderBy(F.desc("count"))
-    counts = dict(frequent.take(MAX_FLOODED_KEYS + 1))
-    n_rows = round(counts.pop(None, 0) / HOT_KEY_PROBE_RATE)
-    is_flooded = digest.isin(list(counts))
+    if census is None:
+        n_rows, is_flooded = _probe_floods(rows, table, keys)
+    else:
+        (key,) = map(F.col, keys)
+        n_rows, is_flooded = census.n_rows, key.isNull() | key.isin(list(census.frequent_keys))
 
     own_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(N_SALTS))
     all_salts = F.sequence(F.lit(0), F.when(is_flooded, N_SALTS - 1).otherwise(0))
@@ -99,6 +104,18 @@ def look_up(
     return salted_join(rows, table, keys, spread_by, how)
 
 
+def _probe_floods(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[int, Column]:
+    """Estimate from a sample how many ``rows`` there are, and whether a key is frequent there."""
+    # Equal keys hash alike only in a type that both sides share.
+    shared = rows.select(*keys).union(table.select(*keys)).schema
+    digest = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in shared))
+    probe = rows.select(digest.alias("digest")).sample(fraction=HOT_KEY_PROBE_RATE, seed=0)
+    frequent = probe.rollup("digest").count().where("count > 1").orderBy(F.desc("count"))
+    counts = dict(frequent.take(MAX_FLOODED_KEYS + 1))
+    n_rows = round(counts.pop(None, 0) / HOT_KEY_PROBE_RATE)
+    return n_rows, digest.isin(list(counts))
+
+
 def _n_bytes(table: DataFrame) -> int:
     """Measure a table as rows. Only the columns whose values vary in size are read."""
     sizes = [F.lit(8 * len(table.columns))]

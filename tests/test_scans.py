@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow.parquet as pq
 import pytest
 
 from boxsieve import frames, skew
 from boxsieve.frames import local_frame
 from boxsieve.operators import correlations
+from boxsieve.plans.store import FeatureStore, load_by_day
 from boxsieve.sources.long import CELL_SCHEMA, LongDataset
 from boxsieve.storage import Scratch, write_table
-from tests.expected import assert_same
+from tests.expected import assert_same, rows_of
 
 N_OBJECTS, N_FEATURES = 1000, 20
 N_CELLS = N_OBJECTS * N_FEATURES
@@ -81,3 +83,34 @@ def test_ranks_of_features_that_start_anywhere_in_a_stretch(spark, monkeypatch,
     cells = local_frame(spark, cells, "object_id long, feature_id long, value double")
     with Scratch(spark) as scratch:
         assert_same(correlations.value_ranks(cells, scratch), expected)
+
+
+def test_a_delivery_is_sampled_once(spark, data, tmp_path):
+    # One pass each splits the days, samples, merges, quarantines and counts the new parts.
+    assert 1 <= n_passes(spark, lambda: load_by_day(data.rows, data.objects, str(tmp_path))) <= 5
+
+
+@pytest.mark.parametrize("n_frequent", [0, 1, 2, 5])
+def test_a_census_names_all_hot_keys_however_few_frequent_ones(spark, n_frequent):
+    rows = spark.range(620_000).selectExpr("int(id >= 400000) + int(id >= 600000) AS key")
+    census = frames.take_census(rows, "key", n_frequent)
+    assert census.n_rows == pytest.approx(620_000, rel=0.2)
+    assert (sorted(census.hot_keys), census.frequent_keys) == ([0, 1], [0, 1, 2][:n_frequent])
+
+
+@pytest.mark.parametrize("n_copies", [frames.HOT_KEY_ROWS // 5, 2 * frames.HOT_KEY_ROWS])
+@pytest.mark.parametrize("hot_id, cause", [("1L", "bad_value"), ("bigint(NULL)", "unknown")])
+def test_one_sample_spreads_a_flood_and_loses_no_row_beside_it(
+    spark, data, tmp_path, monkeypatch, hot_id, cause, n_copies
+):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", n_copies // 16)
+    flood = spark.range(n_copies, numPartitions=64).selectExpr(
+        hot_id, "1L", "double('NaN')", "1", "TIMESTAMP_NTZ '2024-01-01'"
+    )
+    store = FeatureStore(spark, str(tmp_path))
+    store.merge("empty", data.rows.limit(0), data.objects)
+    store.merge("flooded", data.rows.union(data.rows).union(flood), data.objects)
+    assert_same(store.values(), rows_of(data.rows))
+    assert_same(store.quarantine().groupBy("cause").count(), [(cause, n_copies)])
+    files = store.ledger.appended("rejected").inputFiles()
+    assert max(pq.read_metadata(file).num_rows for file in files) < n_copies / 3
