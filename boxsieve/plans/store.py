Stop combining merged rows again in stream_class_statistics

Symptom: For every batch, stream_class_statistics shuffled and grouped by object the very rows that the merge had just grouped by object.
Evidence: On 7.25 M input rows, the statistics of three batches shuffled 8.1 M rows (146 MB), although most changed features lay in one stored part, which holds each key once.
Fix: Reading a store's values combines only features with several parts and scans the others as they are; the merge drops repeated objects, so a part never repeats a key.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 932 -> 733 s, shuffle 6.30 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 5.92 -> 4.94 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4267 -> 3281 s, shuffle 39.24 -> 31.26 GB, spill 17.43 -> 13.97 GB, read 35.56 -> 29.49 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 973 -> 1007 MB; with hot keys, at 1 GB of input CPU 861 -> 716 s, shuffle 5.52 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 6.23 -> 5.33 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -8,7 +8,7 @@ from itertools import accumulate
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -95,6 +95,16 @@ class FeatureLog:
         """Read the rows of ``features`` (default: all), partitioned by object."""
         return self._combine(self.entries(features))
 
+    def read_unpartitioned(self, features: Collection[int] | None = None) -> DataFrame:
+        """Like :meth:`read`, for a caller that has no use for the shuffle by object.
+
+        A part holds each key once, so only features with several parts are shuffled and combined.
+        """
+        parts = self._parts_of(features)
+        single = {feature: own for feature, own in parts.items() if len(own) == 1}
+        combined = self.read(parts.keys() - single.keys())
+        return combined.unionByName(self._scan(single).drop("bucket"))
+
     def entries(self, features: Collection[int] | None = None) -> DataFrame:
         """Like :meth:`read`, but with a row for each part that has the key."""
         parts = self._parts_of(features)
@@ -127,15 +137,19 @@ class FeatureLog:
         both = rows.withColumn("stored", F.lit(False)).union(
             stored.withColumn("stored", F.lit(True))
         )
-        both = self._by_object(both, census.n_rows + self._n_near)
+        n_rows = census.n_rows + self._n_near
+        both = self._by_object(both, n_rows)
 
         def differs(columns: Collection[str]) -> str:
             merged = (f"{self._how[name]}({name})" for name in columns)
             return " OR ".join(f"NOT {each} <=> {each} FILTER (WHERE stored)" for each in merged)
 
         flags = f"{differs(self._how)} AS changed", f"{differs(watched)} AS matters"
+        # A repeated object must not repeat a key in the part. This shares the join's own sort.
+        copy = F.row_number().over(Window.partitionBy(objects.columns).orderBy("object_id"))
+        objects = self._by_object(objects, n_rows).withColumn("copy", copy).where("copy = 1")
         # A broadcast would take all objects through the driver again for every merge.
-        objects = objects.hint("merge")
+        objects = objects.drop("copy").hint("merge")
         changes = self._combine(both, *flags).where("changed").join(objects, objects.columns)
         self._merge = self._append(changes.drop("changed"))
         self._compact()
@@ -317,7 +331,7 @@ class FeatureStore:
 
     def values(self, features: Collection[int] | None = None) -> DataFrame:
         """Read object_id, feature_id, value, label and first_arrived_at."""
-        agreed = self._log.read(features).where("lo = hi")
+        agreed = self._log.read_unpartitioned(features).where("lo = hi")
         return agreed.selectExpr(
             "object_id", "feature_id", "lo AS value", "label", "arrived_at AS first_arrived_at"
         )

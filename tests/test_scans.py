@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from boxsieve import frames, skew
 from boxsieve.frames import local_frame
 from boxsieve.operators import correlations
+from boxsieve.operators.statistics import class_statistics
 from boxsieve.plans.store import FeatureStore, load_by_day
 from boxsieve.sources.long import CELL_SCHEMA, LongDataset
 from boxsieve.storage import Scratch, write_table
@@ -114,3 +116,30 @@ def test_one_sample_spreads_a_flood_and_loses_no_row_beside_it(
     assert_same(store.quarantine().groupBy("cause").count(), [(cause, n_copies)])
     files = store.ledger.appended("rejected").inputFiles()
     assert max(pq.read_metadata(file).num_rows for file in files) < n_copies / 3
+
+
+def test_statistics_combine_only_the_features_with_several_parts(spark, data, tmp_path, capsys):
+    store, is_late = FeatureStore(spark, str(tmp_path)), "(feature_id = 2 AND object_id < 9)"
+    store.merge("early", data.rows.where(f"NOT {is_late}"), data.objects)
+    store.merge("late", data.rows.where(is_late), data.objects)
+    for features, n_shuffles in ([1, 3], 0), ([1, 2], 1):
+        statistics = class_statistics(store.values(features))
+        statistics.explain()
+        assert capsys.readouterr().out.count("hashpartitioning(object_id") == n_shuffles
+        assert_same(statistics, rows_of(class_statistics(data.cells(features))))
+
+
+def test_one_part_holds_each_value_once_despite_repeats_and_nulls(spark, tmp_path):
+    early, late = datetime(2024, 1, 1), datetime(2024, 1, 2)
+    listed = [(1, 0), (1, 0), (2, 0), (3, None), (None, 0)]
+    objects = local_frame(spark, listed, "object_id long, label int")
+    rows = [(1, 1, 5.0, 0, late), (1, 1, 5.0, 0, early), (1, 2, 7.0, 0, None)]
+    rows += [(2, 1, 6.0, 0, late), (2, 1, 6.5, 0, late), (2, 2, None, 0, late)]
+    rows += [(None, 1, 1.0, 0, late), (3, 1, 1.0, None, late), (1, None, 1.0, 0, late)]
+    store = FeatureStore(spark, str(tmp_path))
+    store.merge("only", local_frame(spark, rows, CELL_SCHEMA), objects)
+    assert_same(store.values(), [(1, 1, 5.0, 0, early), (1, 2, 7.0, 0, None)])
+    assert_same(store.values([2, 9]), [(1, 2, 7.0, 0, None)])
+    assert_same(store.values([]), [])
+    conflicts = store.quarantine().where("cause = 'conflicting'")
+    assert_same(conflicts.select("object_id", "value"), [(2, 6.0), (2, 6.5)])
